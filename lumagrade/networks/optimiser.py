@@ -1,0 +1,44 @@
+"""The loss and the weight update for one mini-batch."""
+
+import numpy as np
+
+from lumagrade.networks.layers import Weights
+
+# Adam's usual constants (Kingma and Ba, 2015).
+_MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
+_CHUNK_VALUES = 1 << 16
+
+
+def classification_loss(logits: np.ndarray, labels: np.ndarray) -> tuple[float, int, np.ndarray]:
+    """Mean cross-entropy, number of correct predictions and the gradient by the logits.
+
+    A single logit per row is that of label 1 against 0, which makes the loss binary cross-entropy.
+    """
+    scores = np.c_[np.zeros(len(logits)), logits] if logits.shape[1] == 1 else logits.astype(np.float64)
+    log_probabilities = scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
+    is_label = labels[:, None] == np.arange(scores.shape[1])
+    gradient = (np.exp(log_probabilities) - is_label)[:, -logits.shape[1] :] / len(logits)
+    n_correct = np.count_nonzero(scores.argmax(axis=1) == labels)
+    return float(-log_probabilities[is_label].mean()), int(n_correct), gradient.astype(logits.dtype)
+
+
+class Adam:
+    def __init__(self, learning_rate: float):
+        self._learning_rate, self._n_steps = learning_rate, 0
+        self._moments: Weights = {}
+
+    def step(self, weights: Weights, gradients: Weights) -> None:
+        """Update, in place, the contiguous tensors that have a gradient; in chunks that stay in the cache."""
+        self._n_steps += 1
+        rate = self._learning_rate / (1 - _MEAN_DECAY**self._n_steps)
+        correction = 1 / (1 - _SQUARE_DECAY**self._n_steps)
+        for name, gradient in gradients.items():
+            if name not in self._moments:
+                self._moments[name] = np.zeros((2, gradient.size), np.float32)
+            values, slopes = weights[name].reshape(-1), gradient.reshape(-1)
+            for first in range(0, len(values), _CHUNK_VALUES):
+                chunk = slice(first, first + _CHUNK_VALUES)
+                mean, square = self._moments[name][:, chunk]
+                mean += (1 - _MEAN_DECAY) * (slopes[chunk] - mean)
+                square += (1 - _SQUARE_DECAY) * (slopes[chunk] ** 2 - square)
+                values[chunk] -= rate * mean / (np.sqrt(square * correction) + _EPSILON)

@@ -1,0 +1,78 @@
+"""A published Parquet table that also takes upserts."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lumagrade.operators.joins import broadcast_if_small
+from lumagrade.sources.outputs import commit, current_version, next_folder, read_parquet, write_parquet
+
+_MAX_PENDING_CHANGES = 16
+
+
+class KeyedTable:
+    """A snapshot plus the batches of changes since, merged by key when read.
+
+    An upsert writes only the changed rows and shows all of them or none. Repeating one is
+    harmless, which is what lets a stream replay a micro-batch after a stop.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str],
+                 partition_by: Sequence[str] = ()):
+        self._spark, self._path, self._key, self._partition_by = spark, path, list(key), partition_by
+        self._schema = StructType.fromDDL(schema)
+        self._change_schema = StructType.fromDDL(f"{schema}, withdrawn boolean")
+
+    def exists(self) -> bool:
+        return current_version(self._spark, self._path) is not None
+
+    def read(self) -> DataFrame:
+        snapshot, changes = self._parts()
+        parts = []
+        if changes:
+            numbered = (self._read_changes(name).withColumn("_batch", F.lit(n)) for n, name in enumerate(changes))
+            changed = reduce(DataFrame.unionByName, numbered)
+            latest = changed.groupBy(*self._key).agg(F.max_by(F.struct("*"), "_batch").alias("row"))
+            parts.append(latest.select("row.*").where("NOT withdrawn").select(*self._schema.names))
+        if snapshot:
+            kept = read_parquet(self._spark, f"{self._path}/{snapshot}", self._schema)
+            if changes:
+                kept = kept.join(broadcast_if_small(changed.select(*self._key)), self._key, "left_anti")
+            parts.append(kept)
+        return reduce(DataFrame.unionByName, parts) if parts else self._spark.createDataFrame([], self._schema)
+
+    def replace(self, rows: DataFrame) -> None:
+        name = self._write(rows.select(*self._schema.names))
+        self._commit(name, snapshot=name, changes=[])
+
+    def upsert(self, rows: DataFrame, withdrawn: Column | None = None) -> DataFrame:
+        """Insert or replace one row per key, remove the keys where ``withdrawn``, and return the changes."""
+        snapshot, changes = self._parts()
+        flag = F.lit(False) if withdrawn is None else withdrawn
+        name = self._write(rows.select(*self._schema.names, flag.alias("withdrawn")))
+        self._commit(name, snapshot, [*changes, name])
+        if len(changes) >= _MAX_PENDING_CHANGES:
+            self.compact()
+        return self._read_changes(name)
+
+    def compact(self) -> None:
+        """Fold the changes into a new snapshot, which any Parquet reader can take as it is."""
+        self.replace(self.read())
+
+    def _parts(self) -> tuple[str | None, list[str]]:
+        version = current_version(self._spark, self._path)
+        return (version.facts["snapshot"], version.facts["changes"]) if version else (None, [])
+
+    def _read_changes(self, name: str) -> DataFrame:
+        return read_parquet(self._spark, f"{self._path}/{name}", self._change_schema)
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = next_folder(self._spark, self._path)
+        write_parquet(rows, folder, self._partition_by)
+        return folder.rpartition("/")[2]
+
+    def _commit(self, name: str, snapshot: str | None, changes: list[str]) -> None:
+        commit(self._spark, f"{self._path}/{name}", {"snapshot": snapshot, "changes": changes})
