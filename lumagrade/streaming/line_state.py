@@ -1,0 +1,38 @@
+"""Stream state for logs whose lines may arrive late, twice or rewritten."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType, StructField, StructType
+
+
+def current_blocks(lines: DataFrame, block: Sequence[str], line: str, values: Sequence[str]) -> DataFrame:
+    """Whenever a delivery touches a block of lines, emit all of the block's current lines.
+
+    The state holds one version per ``line`` of a ``block``: that with the highest ``log_id``. So a
+    delivery costs what the blocks it touches hold, however long the log has grown, and a large run
+    is shared among tasks by its blocks. No line is too late, hence there is no watermark.
+    Integer ``values`` must not be null.
+    """
+    kept = [line, "log_id", *values]
+    state_schema = StructType([StructField(name, ArrayType(lines.schema[name].dataType)) for name in kept])
+
+    def keep_current(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        columns = state.get if state.exists else [[]] * len(kept)
+        for frame in arrivals:
+            arrived = [frame[name].to_numpy() for name in kept]
+            columns = [np.concatenate([np.array(old, new.dtype), new]) for old, new in zip(columns, arrived)]
+            line_keys, log_ids = columns[:2]
+            newest_first = np.argsort(log_ids)[::-1]
+            current = newest_first[np.unique(line_keys[newest_first], return_index=True)[1]]
+            columns = [column[current] for column in columns]
+        state.update(tuple(column.tolist() for column in columns))
+        yield pd.DataFrame(dict(zip([*block, *kept], [*key, *columns])))
+
+    narrow = lines.select(*block, *kept)
+    return narrow.groupBy(*block).applyInPandasWithState(
+        keep_current, narrow.schema, state_schema, "update", GroupStateTimeout.NoTimeout
+    )
