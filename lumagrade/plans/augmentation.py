@@ -20,6 +20,18 @@ from lumagrade.runtime import materialise, ship_package, spread
 from lumagrade.settings import BATCH_SIZE, SEED
 from lumagrade.sources.outputs import publish
 
+__all__ = [
+    "random_rotate_shear",
+    "random_affine_shift",
+    "random_flips",
+    "random_colour_jitter",
+    "random_crop",
+    "training_transform",
+    "full_augmentation",
+    "balanced_augmented_epoch",
+    "preview_training_batch",
+]
+
 _TRAINING_STEPS = model_input([TRAINING_AUGMENTATION])
 
 

@@ -21,6 +21,8 @@ from lumagrade.sources.checkpoints import reload_checkpoint
 from lumagrade.sources.outputs import RunFolder, publish, publish_csv
 from lumagrade.sources.tables import read_table
 
+__all__ = ["cross_validate_submission"]
+
 log = logging.getLogger(__name__)
 
 _PREVIEW_ROWS = 5

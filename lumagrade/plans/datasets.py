@@ -18,6 +18,8 @@ from lumagrade.settings import BATCH_SIZE
 from lumagrade.sources.outputs import publish, publish_with_quarantine
 from lumagrade.sources.tables import read_table
 
+__all__ = ["manifest_tensors", "preview_class_images", "sequence_dataset_check", "embed_sequences"]
+
 _PREVIEW_MARGIN = 4
 
 

@@ -24,6 +24,8 @@ from lumagrade.sources.checkpoints import load_checkpoint
 from lumagrade.sources.outputs import RunFolder
 from lumagrade.sources.tables import read_table
 
+__all__ = ["train_convnet", "finetune_deep_backbone"]
+
 
 def train_network(photographs: DataFrame, network: Layer, start: Weights, schedule: Schedule, target: str,
                   image_size: int = IMAGE_SIZE, min_shards: int = 8) -> TrainingRun:

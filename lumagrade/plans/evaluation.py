@@ -18,6 +18,18 @@ from lumagrade.settings import N_FOLDS
 from lumagrade.sources.outputs import publish_csv, publish_with_quarantine
 from lumagrade.sources.tables import read_table
 
+__all__ = [
+    "predictions_and_losses",
+    "validation_loss_accuracy",
+    "confusion_counts",
+    "macro_f1_by_epoch",
+    "best_epoch_class_report",
+    "fold_validation_metrics",
+    "out_of_fold_predictions",
+    "threshold_sweep",
+    "fold_ensemble_submission",
+]
+
 _RUN_EPOCH = ["run_id", "epoch"]
 
 

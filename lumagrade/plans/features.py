@@ -16,6 +16,8 @@ from lumagrade.sources.checkpoints import load_checkpoint
 from lumagrade.sources.outputs import publish, publish_with_quarantine
 from lumagrade.sources.tables import read_table
 
+__all__ = ["frozen_stem_features", "convnet_trunk_features"]
+
 _TRUNK_FEATURE_BYTES = 4 * 48 * 33 * 33
 
 

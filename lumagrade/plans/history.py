@@ -15,6 +15,19 @@ from lumagrade.settings import FOLD_REPORT_EVERY, REPORT_EVERY, STOP_LOOKBACK
 from lumagrade.sources.outputs import publish
 from lumagrade.sources.tables import read_table
 
+__all__ = [
+    "epoch_loss_from_batches",
+    "running_loss_reports",
+    "batch_report_lines",
+    "approx_loss_quantiles",
+    "checkpoint_epochs",
+    "early_stop_epochs",
+    "best_epochs",
+    "epoch_report_lines",
+    "run_summaries",
+    "combined_history",
+]
+
 # Quantiles are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 2000
 

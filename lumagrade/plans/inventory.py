@@ -17,6 +17,16 @@ from lumagrade.sources.manifests import delivered_lines
 from lumagrade.sources.outputs import publish, publish_with_quarantine
 from lumagrade.sources.tables import read_table
 
+__all__ = [
+    "list_input_files",
+    "list_folder",
+    "read_manifest_csv",
+    "decode_png_files",
+    "decode_folder",
+    "index_class_folders",
+    "manifest_file_audit",
+]
+
 _SIZE = "bigint(coalesce(octet_length(file_bytes), 0)) AS n_bytes"
 
 

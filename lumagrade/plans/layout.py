@@ -20,6 +20,8 @@ from lumagrade.sources.manifests import delivered_lines, read_manifest
 from lumagrade.sources.outputs import publish
 from lumagrade.sources.tables import read_table, table_path
 
+__all__ = ["sort_images", "sort_images_by_class", "merge_regrades_into_layout", "crop_resize_dataset"]
+
 
 def sort_images(spark: SparkSession, manifest: str, source: str, target: str, folder: str = "") -> DataFrame:
     """Copy the files ``<folder>/<id_code>.png`` of a source into a class layout, and report on every listed id.

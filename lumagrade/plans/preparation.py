@@ -21,6 +21,16 @@ from lumagrade.settings import DARK_TOLERANCE, IMAGE_SIZE, TRAINING_MEAN, TRAINI
 from lumagrade.sources.outputs import publish
 from lumagrade.sources.tables import read_table
 
+__all__ = [
+    "rasters_to_rgb",
+    "rasters_to_grey",
+    "crop_dark_margins",
+    "resize_bilinear",
+    "resize_antialiased",
+    "normalised_tensors",
+    "denormalise_for_display",
+]
+
 
 def rasters_to_rgb(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Bring every sound raster to the channels R, G, B. Unsound ones go to ``<out>/quarantine`` as they are."""

@@ -18,6 +18,18 @@ from lumagrade.runtime import materialise
 from lumagrade.settings import BATCH_SIZE, N_FOLDS, N_GRADES, SEED
 from lumagrade.sources.tables import read_table
 
+__all__ = [
+    "split_train_validation",
+    "split_dataset_sizes",
+    "row_sampling_weights",
+    "run_training_class_weights",
+    "balanced_epoch_sample",
+    "shuffled_epoch_batches",
+    "ordered_test_batches",
+    "stratified_folds",
+    "fold_dataset_sizes",
+]
+
 
 def split_train_validation(spark: SparkSession, tables: str, sizes: Mapping[str, int | float] = HOLD_OUT_A_FIFTH,
                            seed: int = SEED) -> DataFrame:
