@@ -1,6 +1,5 @@
-"""Heads that MLlib fits to convergence, on rows of ``label`` and ``features``."""
+"""Heads that MLlib fits on rows of ``label`` and ``features``."""
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -12,11 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumagrade.networks.layers import Weights
-from lumagrade.operators.labels import class_weight, per_class
-from lumagrade.settings import N_GRADES, SEED
-
-# The bias of a class without training rows, which makes its probability 0.
-_NEVER = -1e30
+from lumagrade.settings import SEED
 
 
 class FittedHead(NamedTuple):
@@ -26,31 +21,6 @@ class FittedHead(NamedTuple):
     objectives: list[float]
 
 
-def fit_balanced_head(rows: DataFrame, sizes: Mapping[int, int], penalty: float, standardise: bool,
-                      max_iterations: int, tolerance: float = 1e-6, n_classes: int = N_GRADES) -> FittedHead:
-    """Minimise the class-balanced mean cross-entropy plus ``penalty`` times the sum of squared weights.
-
-    ``sizes`` counts the rows per class. With ``standardise`` the penalty applies to the weights of
-    standardised features; the head that is returned takes the raw ones either way.
-    """
-    if not sizes:
-        raise ValueError("there are no rows to train on")
-    classes = list(sizes)
-    instances = rows.select(
-        per_class({value: index for index, value in enumerate(classes)}, "label").alias("label"),
-        class_weight(sizes, "label").alias("weight"),
-        array_to_vector(F.col("features")).alias("features"),
-    )
-    model = LogisticRegression(
-        family="multinomial", weightCol="weight", regParam=2 * penalty, standardization=standardise,
-        maxIter=max_iterations, tol=tolerance,
-    ).fit(instances)
-    matrix, bias = np.zeros((n_classes, model.numFeatures), np.float32), np.full(n_classes, _NEVER, np.float32)
-    matrix[classes] = model.coefficientMatrix.toArray()
-    bias[classes] = model.interceptVector.toArray() if len(classes) > 1 else 0
-    return FittedHead({"fc.weight": matrix, "fc.bias": bias}, model.summary.objectiveHistory)
-
-
 def fit_binary_head(rows: DataFrame, penalty: float = 1e-4, max_iterations: int = 30) -> FittedHead:
     """Minimise the mean binary cross-entropy. The head has one logit, that of label 1."""
     instances = rows.select("label", array_to_vector(F.col("features")).alias("features"))

@@ -29,7 +29,8 @@ def manifest_tensors(spark: SparkSession, tables: str, out: str | None = None) -
     Lines whose file is missing or unreadable are reported in the quarantine of ``<out>/tensors``.
     The tensors themselves are stored there if ``out`` is given.
     """
-    outputs = [SIZE, measure("value_sum double", np.sum), WEIGHTED_SUM, *(TENSOR if out else ())]
+    size = measure("height int, width int", lambda tensor: tensor.shape[1], lambda tensor: tensor.shape[2])
+    outputs = [size, measure("value_sum double", np.sum), WEIGHTED_SUM, *(TENSOR if out else ())]
 
     def dataset(manifest: str, folder: str) -> DataFrame:
         lines, store = read_table(spark, tables, manifest), image_store(spark, tables, folder)

@@ -44,6 +44,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: list[dict], rel: fl
         assert row == wanted or row == {name: loosened(value) for name, value in wanted.items()}
 
 
+def assert_plausible_count(count: int, trials: int, chance: float) -> None:
+    """Within five standard deviations of what independent trials give on average."""
+    assert abs(count - trials * chance) <= 5 * (trials * chance * (1 - chance)) ** 0.5
+
+
 def run_sql(sql: str, tables: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
