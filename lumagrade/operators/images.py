@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from lumagrade.functions.png import UnreadableImage, decode_png
 from lumagrade.operators.image_outputs import Output
 from lumagrade.operators.steps import Compose, Steps
-from lumagrade.runtime import ship_package
+from lumagrade.runtime import ship_package, task_count
 
 _OUTPUT_BATCH_BYTES = 8 << 20
 _HEAP_RESERVE_BYTES = 31 << 20
@@ -105,7 +105,7 @@ def tensor_batches(rows: DataFrame, source: Source, steps: Steps, label: str, or
         values = [batch["batch_no"][0].as_py(), batch[label].to_pylist(), tensors.shape, tensors.ravel()]
         return pa.table([[value] for value in values], schema=arrow_schema)
 
-    return rows.groupBy("batch_no").applyInArrow(collate, schema)
+    return rows.repartition(task_count(rows.sparkSession), "batch_no").groupBy("batch_no").applyInArrow(collate, schema)
 
 
 def reserve_heap() -> None:

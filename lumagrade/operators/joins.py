@@ -1,25 +1,25 @@
-"""Joins for a large table with hot keys and a lookup table of unknown size."""
+"""Joins between a large table with hot keys and a table of unknown size that has one row per key."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumagrade.runtime import byte_setting, collect_at_most, task_count
 
-def _broadcast_limit(table: DataFrame) -> int:
-    return table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _estimated_small(table: DataFrame) -> bool:
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _broadcast_limit(table)
+_STREAM_SALTS = 16
+_MIN_HOT_ROWS = 256
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a narrow table is within the session's broadcast limit, measuring it if the estimate says no."""
-    if _estimated_small(table):
-        return True
-    measured = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (measured or 0) <= _broadcast_limit(table)
+    """Measure whether a narrow table is within the session's broadcast limit.
+
+    Spark's own estimate goes by file size, which says little about a few columns beside photographs.
+    """
+    measured = table.agg(F.expr("sum(octet_length(to_json(struct(*))))")).first()[0]
+    return (measured or 0) <= byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -28,24 +28,46 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which one key may be very common, to a ``table`` with one row per key.
+    """Join narrow ``rows``, in which one key may be very common, to a narrow ``table``.
 
     Spark broadcasts a small table by itself. Otherwise adaptive execution splits hot keys, but
     only between two fresh shuffles; rebalancing provides one where the table was just grouped
     by the key.
     """
-    return rows.join(table if _estimated_small(table) else table.hint("rebalance"), key, how)
+    return rows.join(table.hint("rebalance"), key, how)
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salt_by: str, n_salts: int = 16) -> DataFrame:
+def stream_lookup(rows: DataFrame, table: DataFrame, key: str, salt_by: str) -> DataFrame:
     """An inner ``lookup`` for stateful streams, which have no adaptive execution to split hot keys."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key)
+    return _salted_join(rows, table, key, salt_by, F.lit(_STREAM_SALTS), "inner")
+
+
+def wide_lookup(rows: DataFrame, table: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
+    """A ``lookup`` in a table of photographs, which cuts keys with more than a task's share of rows into parts.
+
+    Adaptive execution weighs the narrow rows, not the photograph that each of them is about to
+    get, and would split such a key far too late. There are fewer such keys than tasks, so their
+    list can be broadcast, and only their photographs are repeated.
+    """
+    spark, key_hash = rows.sparkSession, F.xxhash64(key)
+    n_tasks = task_count(spark)
+    share = max(_MIN_HOT_ROWS, math.ceil(rows.count() / n_tasks))
+    hot = dict(collect_at_most(rows.groupBy(key_hash).count().where(F.col("count") > share), n_tasks, "hot keys"))
+    if not hot:
+        return rows.join(table, key, how)
+    parts = spark.createDataFrame(pa.table({"_hash": list(hot), "_parts": [4 * n // share for n in hot.values()]}))
+    rows, table = (side.withColumn("_hash", key_hash).join(F.broadcast(parts), "_hash", "left") for side in (rows, table))
+    return _salted_join(rows, table, key, salt_by, F.expr("coalesce(_parts, 1)"), how).drop("_hash", "_parts")
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, salt_by: str, n_salts: Column, how: str) -> DataFrame:
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), n_salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
-    return salted.join(repeated, [key, "_salt"]).drop("_salt")
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def subset(rows: DataFrame, ids: DataFrame, key: str, keep: bool = True) -> DataFrame:
     """The rows whose key is among ``ids``, or with ``keep=False`` all the others."""
-    return rows.join(ids.select(key), key, "left_semi" if keep else "left_anti")
+    return lookup(rows, ids.select(key).distinct(), key, "left_semi" if keep else "left_anti")

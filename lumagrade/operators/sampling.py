@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lumagrade.functions.randomness import seeded_hash
 from lumagrade.operators.labels import per_class
 from lumagrade.operators.ordering import RandomOrder
-from lumagrade.runtime import task_count
+from lumagrade.runtime import scatter
 from lumagrade.settings import BATCH_SIZE, N_FOLDS, SEED
 
 HOLD_OUT_A_FIFTH = {"val": 0.2, "train": 0.8}
@@ -106,4 +106,4 @@ def attach_draws(photographs: DataFrame, draws: DataFrame, key: str) -> DataFram
     part = F.pmod(F.xxhash64("epoch", "draw_no"), F.ceil(F.col("expected_copies") / _COPIES_PER_ROW)).alias("_part")
     copy = F.struct(*(name for name in draws.columns if name not in (key, "expected_copies")))
     copies = draws.groupBy(key, part).agg(F.collect_list(copy).alias("copies"))
-    return photographs.join(copies, key).repartition(task_count(draws.sparkSession), key, "_part").drop("_part")
+    return scatter(photographs.join(copies, key), key, "_part").drop("_part")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lumagrade.functions.paths import image_path, is_png
 from lumagrade.operators.image_outputs import Output
 from lumagrade.operators.images import PNG_FILES, transform_images
-from lumagrade.operators.joins import broadcast_if_small, fits_broadcast, lookup
+from lumagrade.operators.joins import broadcast_if_small, fits_broadcast, lookup, wide_lookup
 from lumagrade.operators.ordering import with_position
 from lumagrade.operators.steps import Steps
 from lumagrade.runtime import spread
@@ -88,7 +88,7 @@ def image_dataset(manifest: DataFrame, store: DataFrame, steps: Steps, outputs:
 
     The join comes first here, so that compressed files are shuffled and tensors never are.
     """
-    lines = manifest.join(store.withColumn("_found", F.lit(True)), "id_code", "left")
+    lines = wide_lookup(manifest, store.withColumn("_found", F.lit(True)), "id_code", salt_by="row_no", how="left")
     status = F.expr("CASE WHEN _found IS NULL THEN 'missing' WHEN fault IS NULL THEN 'ok' ELSE 'unreadable' END")
     return transform_images(spread(lines), PNG_FILES, steps, outputs).withColumn("status", status).drop("_found")
 

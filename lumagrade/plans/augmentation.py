@@ -8,7 +8,7 @@ from lumagrade.functions.pixels import tile, to_rgb
 from lumagrade.functions.png import encode_png
 from lumagrade.operators.image_outputs import ENERGY, PIXELS, SIZE, TENSOR, VALUE_COUNT
 from lumagrade.operators.images import RASTERS, stack_tensors, tensor_batches, transform_images
-from lumagrade.operators.joins import broadcast_if_small
+from lumagrade.operators.joins import broadcast_if_small, wide_lookup
 from lumagrade.operators.labels import is_graded
 from lumagrade.operators.sampling import attach_draws, balanced_draws, batch_number
 from lumagrade.operators.steps import (
@@ -99,7 +99,8 @@ def balanced_augmented_epoch(spark: SparkSession, tables: str, out: str | None =
     """
     rasters, draws = sound_rasters(spark, tables), _epoch_draws(spark, tables, seed, epoch)
     if out:
-        batches = tensor_batches(draws.join(rasters, "raster_id"), RASTERS, _TRAINING_STEPS, "diagnosis", "draw_no")
+        drawn = wide_lookup(draws, rasters, "raster_id", salt_by="draw_no")
+        batches = tensor_batches(drawn, RASTERS, _TRAINING_STEPS, "diagnosis", "draw_no")
         publish(batches, f"{out}/batches", row_bytes=BATCH_SIZE * TENSOR_BYTES)
     copies = attach_draws(rasters, draws, "raster_id")
     return transform_images(copies, RASTERS, _TRAINING_STEPS, [ENERGY], copies="copies").select(

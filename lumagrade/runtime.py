@@ -2,6 +2,7 @@
 
 import io
 import logging
+import re
 import tempfile
 import threading
 import uuid
@@ -12,6 +13,7 @@ from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from lumagrade.sources.filesystem import write_bytes
 
@@ -81,6 +83,12 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A size in the session's settings, such as ``128m``, in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to cut compute-heavy work into."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -97,11 +105,20 @@ def spread(rows: DataFrame) -> DataFrame:
     if not rows.isStreaming:
         scans = rows._jdf.queryExecution().analyzed().collectLeaves()
         largest = max(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
-        if largest >= cores * spark._jconf.filesMaxPartitionBytes():
+        if largest >= cores * byte_setting(spark, "spark.sql.files.maxPartitionBytes"):
             return rows
     return rows.repartition(cores)
 
 
+def scatter(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows out to all tasks by a unique key, whatever their size.
+
+    The key is hashed first: rows that were just grouped by it would otherwise not be shuffled
+    again, and adaptive execution would merge them into a few tasks.
+    """
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*key))
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a summary that must be small, and fail rather than run out of memory if it is not."""
     collected = rows.take(limit + 1)

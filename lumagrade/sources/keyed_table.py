@@ -31,18 +31,19 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         snapshot, changes = self._parts()
-        parts = []
-        if changes:
-            numbered = (self._read_changes(name).withColumn("_batch", F.lit(n)) for n, name in enumerate(changes))
-            changed = reduce(DataFrame.unionByName, numbered)
-            latest = changed.groupBy(*self._key).agg(F.max_by(F.struct("*"), "_batch").alias("row"))
-            parts.append(latest.select("row.*").where("NOT withdrawn").select(*self._schema.names))
         if snapshot:
-            kept = read_parquet(self._spark, f"{self._path}/{snapshot}", self._schema)
-            if changes:
-                kept = kept.join(broadcast_if_small(changed.select(*self._key)), self._key, "left_anti")
-            parts.append(kept)
-        return reduce(DataFrame.unionByName, parts) if parts else self._spark.createDataFrame([], self._schema)
+            rows = read_parquet(self._spark, f"{self._path}/{snapshot}", self._schema)
+        else:
+            rows = self._spark.createDataFrame([], self._schema).limit(0)
+        if not changes:
+            return rows
+        numbered = (self._read_changes(name).withColumn("_batch", F.lit(n)) for n, name in enumerate(changes))
+        changed = reduce(DataFrame.unionByName, numbered)
+        values = F.struct(*(name for name in self._change_schema.names if name not in self._key))
+        latest = changed.groupBy(*self._key).agg(F.max_by(values, "_batch").alias("row")).select(*self._key, "row.*")
+        if snapshot:
+            rows = rows.join(broadcast_if_small(changed.select(*self._key)), self._key, "left_anti")
+        return rows.unionByName(latest.where("NOT withdrawn").drop("withdrawn")).select(*self._schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         name = self._write(rows.select(*self._schema.names))

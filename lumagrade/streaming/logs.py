@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lumagrade.functions.scores import all_finite, argmax, finite_or_null
 from lumagrade.operators.history import early_stop
-from lumagrade.operators.joins import salted_lookup
+from lumagrade.operators.joins import stream_lookup
 from lumagrade.operators.labels import manifest_labels
 from lumagrade.operators.log_lines import EPOCH, RUN, scored_test_rows
 from lumagrade.operators.metrics import average_folds, loss_totals, with_mean_loss
@@ -83,7 +83,7 @@ def follow_validation_accuracy(image_logits: DataFrame, manifest: DataFrame, tar
 
     prediction = F.when(all_finite("logits"), argmax("logits")).alias("prediction")
     predicted = image_logits.select(*group, "id_code", "log_id", prediction)
-    lines = salted_lookup(predicted, labels, "id_code", salt_by="log_id").selectExpr(
+    lines = stream_lookup(predicted, labels, "id_code", salt_by="log_id").selectExpr(
         "*",
         f"pmod(xxhash64(id_code), {n_blocks}) AS block",
         "prediction IS NOT NULL AS usable",
