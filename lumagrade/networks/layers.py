@@ -200,8 +200,11 @@ def _patches(image: np.ndarray, output: np.ndarray, size: int, stride: int) -> I
     Only the columns are unrolled. Patches of neighbouring output rows overlap in memory, which
     keeps a strip small enough for the processor's cache.
     """
-    unrolled = sliding_window_view(image, size, axis=2)[:, :, ::stride].transpose(1, 0, 3, 2)
     n_out, height, width = output.shape
+    if size == 1:
+        yield image[:, ::stride, ::stride].reshape(1, len(image), -1), output.reshape(1, n_out, -1)
+        return
+    unrolled = sliding_window_view(image, size, axis=2)[:, :, ::stride].transpose(1, 0, 3, 2)
     for top in range(0, height, _STRIP_ROWS):
         n_rows = min(_STRIP_ROWS, height - top)
         strip = np.ascontiguousarray(unrolled[top * stride : (top + n_rows - 1) * stride + size])

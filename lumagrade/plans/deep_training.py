@@ -1,79 +1,97 @@
 """Train all layers of a network on the class folders, with the mini-batches spread over the cluster.
 
 These jobs cost some tenths of a second of processor time per photograph and epoch, so they
-default to a single epoch. Started again on the same ``out``, they continue where they stopped.
+default to a single epoch. Started again on the same ``out``, also with more epochs, they
+continue where they stopped.
 """
 
-from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumagrade.networks.architectures import STEM, convnet, initial_weights, residual_network
-from lumagrade.networks.layers import Layer, Weights
+from lumagrade.networks.layers import Chain, Weights
 from lumagrade.operators.epochs import Schedule, TrainingRun, run_epochs
+from lumagrade.operators.image_outputs import network_output
 from lumagrade.operators.images import PNG_FILES, transform_images
 from lumagrade.operators.joins import broadcast_if_small
 from lumagrade.operators.labels import absent_classes, class_sizes
 from lumagrade.operators.sampling import split_exact
+from lumagrade.operators.scoring import Grader
+from lumagrade.operators.steps import model_input
 from lumagrade.operators.stores import graded_photographs
 from lumagrade.operators.trainers import NetworkTrainer
+from lumagrade.plans.training import train_on_samples
 from lumagrade.runtime import output_folder, spread
 from lumagrade.settings import IMAGE_SIZE, SEED
-from lumagrade.sources.checkpoints import load_checkpoint
+from lumagrade.sources.checkpoints import load_checkpoint, reload_checkpoint
 from lumagrade.sources.outputs import RunFolder
 from lumagrade.sources.tables import read_table
 
 __all__ = ["train_convnet", "finetune_deep_backbone"]
 
+# How the head alone is trained on the several hundred features of a backbone.
+_HEAD_EPOCHS, _HEAD_LEARNING_RATE = 8, 0.01
 
-def train_network(photographs: DataFrame, network: Layer, start: Weights, schedule: Schedule, target: str,
-                  image_size: int = IMAGE_SIZE, min_shards: int = 8) -> TrainingRun:
+
+def train_network(photographs: DataFrame, network: Chain, start: Weights, schedule: Schedule, target: str,
+                  image_size: int = IMAGE_SIZE, head_first: bool = False, min_shards: int = 8) -> TrainingRun:
     """Train from the weights ``start`` on rows of ``file_path``, ``label`` and ``file_bytes``, holding a fifth out.
 
-    The best epoch is saved to ``<target>/best``. ``<target>/files`` gives the fault of each unreadable file.
+    With ``head_first`` the last layer ``fc`` is trained alone beforehand, so that a new head's
+    large errors do not distort the layers below (Kumar et al., 2022). The best epoch is saved to
+    ``<target>/best``. ``<target>/files`` gives the fault of each unreadable file.
     """
-    run = RunFolder(photographs.sparkSession, target, {"image_size": image_size} | asdict(schedule))
-    decoded = transform_images(spread(photographs), PNG_FILES, [], [])
-    readable = run.table("files", lambda: decoded.select("file_path", "label", "fault")).where("fault IS NULL")
-    split = run.table("split", lambda: split_exact(readable, "file_path", seed=schedule.seed))
-    sizes = class_sizes(split.where("split = 'train'"), "label")
+    run = RunFolder(photographs.sparkSession, target, {"image_size": image_size} | schedule.fixed_settings())
+    steps, outputs = [], []
+    if head_first:
+        backbone = partial(Chain(*network.layers[:-1]).predict, start)
+        steps, outputs = model_input(size=image_size), [network_output("features", backbone)]
+    files = run.table("files", lambda: transform_images(spread(photographs), PNG_FILES, steps, outputs))
+    samples = run.table("split", lambda: split_exact(files.where("fault IS NULL"), "file_path", seed=schedule.seed))
+    if head_first:
+        head_run, head_schedule = RunFolder(run.spark, run / "head", {}), Schedule(_HEAD_EPOCHS, _HEAD_LEARNING_RATE, schedule.seed)
+        head = train_on_samples(head_run, Grader({}), photographs, samples, head_schedule, augment=False)
+        start = start | reload_checkpoint(run.spark, head.run.best_checkpoint)
+
+    sizes = class_sizes(samples.where("split = 'train'"), "label")
     absent_classes(sizes)
-    assigned = photographs.join(broadcast_if_small(split.select("file_path", "split")), "file_path")
+    assigned = photographs.join(broadcast_if_small(samples.select("file_path", "split")), "file_path")
     training, validation = (assigned.where(F.col("split") == name).drop("split") for name in ("train", "val"))
     n_train = sum(sizes.values())
     trainer = NetworkTrainer(network, start, training, validation, n_train, schedule, image_size, min_shards)
     return run_epochs(run.spark, target, trainer, schedule)
 
 
-def _learning_curve(spark: SparkSession, tables: str, out: str | None, network: Layer, start: Weights,
-                    schedule: Schedule, image_size: int) -> DataFrame:
-    photographs = graded_photographs(read_table(spark, tables, "input_files"))
-    run = train_network(photographs, network, start, schedule, output_folder(spark, out), image_size)
+def _learning_curve(spark: SparkSession, run: TrainingRun) -> DataFrame:
     return run.history_table(spark).selectExpr(
-        "epoch", f"{sum(values.size for values in start.values())}L AS n_weights",
-        "train_loss", "train_metric AS train_accuracy", "val_loss", "val_metric AS val_accuracy", "saved",
+        "epoch", "train_loss", "train_metric AS train_accuracy", "val_loss", "val_metric AS val_accuracy", "saved"
     )
 
 
 def train_convnet(spark: SparkSession, tables: str, out: str | None = None, epochs: int = 1,
                   learning_rate: float = 1e-4, seed: int = SEED, image_size: int = IMAGE_SIZE) -> DataFrame:
     """Train the six convolutions and the two dense layers from scratch, and return the learning curve."""
-    network, schedule = convnet(image_size), Schedule(epochs, learning_rate, seed)
-    return _learning_curve(spark, tables, out, network, initial_weights(network, seed), schedule, image_size)
+    photographs = graded_photographs(read_table(spark, tables, "input_files"))
+    network, schedule, out = convnet(image_size), Schedule(epochs, learning_rate, seed), output_folder(spark, out)
+    run = train_network(photographs, network, initial_weights(network, seed), schedule, out, image_size)
+    return _learning_curve(spark, run)
 
 
 def finetune_deep_backbone(spark: SparkSession, tables: str, out: str | None = None, epochs: int = 1,
-                           learning_rate: float = 1e-3, seed: int = SEED, image_size: int = IMAGE_SIZE,
+                           learning_rate: float = 3e-5, seed: int = SEED, image_size: int = IMAGE_SIZE,
                            checkpoint_name: str = "pretrained") -> DataFrame:
     """Fine-tune every block of the 101-layer residual network under a new head, and return the learning curve.
 
     The stem comes from the checkpoint and stays frozen. Blocks start from the checkpoint too
     where it has them, and otherwise as their shortcuts.
     """
-    network, schedule = residual_network(), Schedule(epochs, learning_rate, seed)
-    backbone = {name: shape for name, shape in network.shapes().items() if not name.startswith("fc.")}
+    photographs = graded_photographs(read_table(spark, tables, "input_files"))
+    network, schedule, out = residual_network(), Schedule(epochs, learning_rate, seed), output_folder(spark, out)
+    backbone = Chain(*network.layers[:-1]).shapes()
     blocks = backbone.keys() - STEM.shapes().keys()
     pretrained = load_checkpoint(read_table(spark, tables, "checkpoints"), checkpoint_name, backbone, optional=blocks)
     start = initial_weights(network, seed) | pretrained
-    return _learning_curve(spark, tables, out, network, start, schedule, image_size)
+    run = train_network(photographs, network, start, schedule, out, image_size, head_first=True)
+    return _learning_curve(spark, run)
