@@ -1 +1 @@
-"""Network definitions, evaluated on one mini-batch at a time inside Spark tasks."""
+"""The networks, declared as ONNX graphs. ONNX Runtime runs them on one mini-batch at a time inside Spark tasks."""

@@ -7,7 +7,16 @@ from itertools import pairwise
 import numpy as np
 
 from lumagrade.networks.layers import (
-    Chain, Convolution, Dense, Frozen, Layer, MeanPool, Relu, Residual, Weights, max_pool,
+    Chain,
+    Convolution,
+    Dense,
+    Frozen,
+    Layer,
+    MaxPool,
+    MeanPool,
+    Relu,
+    Residual,
+    Weights,
 )
 from lumagrade.settings import IMAGE_SIZE, N_GRADES
 
@@ -18,8 +27,7 @@ CONVNET_HIDDEN_UNITS = 1000
 # Bottleneck blocks per stage of the 101-layer residual network (He et al., 2016).
 RESIDUAL_101_BLOCKS = (3, 4, 23, 3)
 
-# Pooling before the rectifier gives the same result on a quarter of the values.
-STEM = Chain(Convolution("conv1", 3, STEM_CHANNELS, 7, stride=2, padding=3, norm="bn1"), max_pool(3, 2, 1), Relu())
+STEM = Chain(Convolution("conv1", 3, STEM_CHANNELS, 7, stride=2, padding=3, norm="bn1"), Relu(), MaxPool(3, 2, 1))
 STEM_FEATURES = Chain(STEM, MeanPool())
 GRADER_HEAD = Dense("fc", STEM_CHANNELS, N_GRADES)
 
@@ -28,7 +36,8 @@ def convnet_trunk(channels: Sequence[int] = CONVNET_CHANNELS) -> Layer:
     """Rectified convolutions without padding, halving the size after every second one."""
     layers = []
     for number, (n_in, n_out) in enumerate(pairwise(channels), 1):
-        pooling = [] if number % 2 else [max_pool(2, 2)]
+        # Pooling before the rectifier gives the same result on a quarter of the values.
+        pooling = [] if number % 2 else [MaxPool(2, 2)]
         layers += [Convolution(f"conv{number}", n_in, n_out, 5), *pooling, Relu()]
     return Chain(*layers)
 

@@ -1,22 +1,22 @@
-"""The few layers that the grading networks are made of, as NumPy steps on one mini-batch.
+"""The few layers that the grading networks are made of, each stated as ONNX operators.
 
-A layer holds no weights. Calling it with a weight dictionary and a batch returns the output
-and a function ``back(gradient, gradients)`` that files the layer's weight gradients and
-returns the gradient of its input. Image batches are ordered by image, channel, row, column.
+A layer holds no weights; it refers to them by their names in a checkpoint. Image batches are
+ordered by image, channel, row, column.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from numpy.lib.stride_tricks import as_strided, sliding_window_view
+
+from lumagrade.networks.graph import FLOAT, Graph
 
 Shapes = dict[str, tuple[int, ...]]
 Weights = dict[str, np.ndarray]
-Back = Callable[[np.ndarray, Weights], np.ndarray | None]
+# Takes the gradient of a layer's output, files the gradients of the layer's weights under their
+# names, and returns the gradient of its input.
+Backward = Callable[[str, dict[str, str]], str | None]
 
-_STRIP_ROWS = 32
-_NARROW = 64
 _VARIANCE_FLOOR = 1e-5
 
 
@@ -25,61 +25,66 @@ class Layer:
         """Name and shape of every tensor that a checkpoint must hold for this layer."""
         return {}
 
-    def __call__(self, weights: Weights, batch: np.ndarray) -> tuple[np.ndarray, Back]:
+    def build(self, graph: Graph, batch: str) -> tuple[str, Backward]:
+        """Add the layer to ``graph``. Returns its output, and a function that adds its gradients."""
         raise NotImplementedError
 
-    def predict(self, weights: Weights, batch: np.ndarray) -> np.ndarray:
-        return self(weights, batch)[0]
-
 
 class Chain(Layer):
+    """Layers one after the other."""
+
     def __init__(self, *layers: Layer):
         self.layers = layers
 
     def shapes(self):
         return {name: shape for layer in self.layers for name, shape in layer.shapes().items()}
 
-    def __call__(self, weights, batch):
-        backs = []
+    def build(self, graph, batch):
+        steps = []
         for layer in self.layers:
-            batch, step_back = layer(weights, batch)
-            backs.append(step_back)
+            batch, step = layer.build(graph, batch)
+            steps.append(step)
 
-        def back(gradient, gradients):
-            while backs:
-                gradient = backs.pop()(gradient, gradients)
+        def backward(gradient, gradients):
+            for step in reversed(steps):
+                gradient = step(gradient, gradients)
             return gradient
 
-        return batch, back
-
-    def predict(self, weights, batch):
-        for layer in self.layers:
-            batch = layer.predict(weights, batch)
-        return batch
+        return batch, backward
 
 
 class Frozen(Chain):
     """Leading layers whose weights training leaves alone."""
 
-    def __call__(self, weights, batch):
-        return self.predict(weights, batch), lambda gradient, gradients: None
+    def build(self, graph, batch):
+        output, _ = super().build(graph, batch)
+        return output, lambda gradient, gradients: None
 
 
 @dataclass(frozen=True)
 class Residual(Layer):
+    """The sum of two paths from the same input."""
+
     branch: Layer
     shortcut: Layer
 
     def shapes(self):
         return self.branch.shapes() | self.shortcut.shapes()
 
-    def __call__(self, weights, batch):
-        (branch, branch_back), (shortcut, shortcut_back) = self.branch(weights, batch), self.shortcut(weights, batch)
-        return branch + shortcut, lambda *arguments: branch_back(*arguments) + shortcut_back(*arguments)
+    def build(self, graph, batch):
+        branch, through_branch = self.branch.build(graph, batch)
+        shortcut, through_shortcut = self.shortcut.build(graph, batch)
+
+        def backward(gradient, gradients):
+            return graph.add("Add", through_branch(gradient, gradients), through_shortcut(gradient, gradients))
+
+        return graph.add("Add", branch, shortcut), backward
 
 
 @dataclass(frozen=True)
 class Dense(Layer):
+    """A fully connected layer on the flattened input."""
+
     name: str
     n_in: int
     n_out: int
@@ -87,64 +92,63 @@ class Dense(Layer):
     def shapes(self):
         return {f"{self.name}.weight": (self.n_out, self.n_in), f"{self.name}.bias": (self.n_out,)}
 
-    def __call__(self, weights, batch):
+    def build(self, graph, batch):
         weight, bias = self.shapes()
-        rows = batch.reshape(len(batch), -1)
+        rows = graph.add("Flatten", batch)
 
-        def back(gradient, gradients):
-            gradients[weight], gradients[bias] = gradient.T @ rows, gradient.sum(axis=0)
-            return (gradient @ weights[weight]).reshape(batch.shape)
+        def backward(gradient, gradients):
+            gradients[weight] = graph.add("Gemm", gradient, rows, transA=1)
+            gradients[bias] = graph.add("ReduceSum", gradient, [0], keepdims=0)
+            return graph.add("Reshape", graph.add("Gemm", gradient, weight), graph.add("Shape", batch))
 
-        return rows @ weights[weight].T + weights[bias], back
+        return graph.add("Gemm", rows, weight, bias, transB=1), backward
 
 
 class Relu(Layer):
-    def __call__(self, weights, batch):
-        output = np.maximum(batch, np.zeros(batch.shape[-1], batch.dtype))
-        return output, lambda gradient, _: gradient * (output > 0)
+    """Negative values become 0."""
+
+    def build(self, graph, batch):
+        output = graph.add("Relu", batch)
+
+        def backward(gradient, gradients):
+            return graph.add("Mul", gradient, graph.add("Cast", graph.add("Greater", output, 0.0), to=FLOAT))
+
+        return output, backward
 
 
 class MeanPool(Layer):
-    def __call__(self, weights, batch):
-        area = batch[0, 0].size
-        return (
-            batch.mean(axis=(2, 3)),
-            lambda gradient, _: np.broadcast_to(gradient[:, :, None, None] / area, batch.shape),
-        )
+    """The mean of each channel."""
+
+    def build(self, graph, batch):
+        def backward(gradient, gradients):
+            area = graph.add("Cast", graph.add("ReduceProd", graph.add("Shape", batch, start=2)), to=FLOAT)
+            share = graph.add("Unsqueeze", graph.add("Div", gradient, area), [2, 3])
+            return graph.add("Expand", share, graph.add("Shape", batch))
+
+        return graph.add("Flatten", graph.add("GlobalAveragePool", batch)), backward
 
 
 @dataclass(frozen=True)
-class _MaxAlong(Layer):
-    axis: int
+class MaxPool(Layer):
+    """The maximum over square windows."""
+
     size: int
     stride: int
-    padding: int
-
-    def __call__(self, weights, batch):
-        length, lead = batch.shape[self.axis], (slice(None),) * self.axis
-        n_out = (length + 2 * self.padding - self.size) // self.stride + 1
-        taps = []
-        for offset in sorted(range(-self.padding, self.size - self.padding), key=abs):
-            first, end = int(offset < 0), min(n_out, (length - 1 - offset) // self.stride + 1)
-            source = slice(first * self.stride + offset, end * self.stride + offset, self.stride)
-            taps.append(((*lead, slice(first, end)), (*lead, source)))
-        output = batch[taps[0][1]].copy()
-        for target, source in taps[1:]:
-            np.maximum(output[target], batch[source], out=output[target])
-
-        def back(gradient, _):
-            result, unclaimed = np.zeros_like(batch), gradient.copy()
-            for target, source in taps:
-                claimed = unclaimed[target] * (batch[source] == output[target])
-                result[source] += claimed
-                unclaimed[target] -= claimed
-            return result
+    padding: int = 0
 
-        return output, back
+    def build(self, graph, batch):
+        window = _window(self.size, self.stride, self.padding)
 
+        def backward(gradient, gradients):
+            winners, shape = graph.add("MaxPool", batch, output=1, **window), graph.add("Shape", batch)
+            if self.size <= self.stride:
+                return graph.add("MaxUnpool", gradient, winners, shape, **window)
+            # Overlapping windows can have the same winner, whose gradients then add up.
+            zeros = graph.add("ConstantOfShape", graph.add("ReduceProd", shape))
+            flat = [graph.add("Reshape", values, [-1]) for values in (winners, gradient)]
+            return graph.add("Reshape", graph.add("ScatterElements", zeros, *flat, reduction="add"), shape)
 
-def max_pool(size: int, stride: int, padding: int = 0) -> Layer:
-    return Chain(_MaxAlong(2, size, stride, padding), _MaxAlong(3, size, stride, padding))
+        return graph.add("MaxPool", batch, **window), backward
 
 
 @dataclass(frozen=True)
@@ -164,72 +168,62 @@ class Convolution(Layer):
         parts = ("weight", "bias", "running_mean", "running_var") if self.norm else ("bias",)
         return kernel | {f"{self.norm or self.name}.{part}": (self.n_out,) for part in parts}
 
-    def __call__(self, weights, batch):
-        raw_kernel, bias = weights[f"{self.name}.weight"], weights[f"{self.norm or self.name}.bias"]
-        scale = np.ones_like(bias)
-        if self.norm:
-            mean = weights[f"{self.norm}.running_mean"]
-            deviation = np.sqrt(weights[f"{self.norm}.running_var"] + _VARIANCE_FLOOR)
-            scale = weights[f"{self.norm}.weight"] / deviation
-            bias = bias - mean * scale
-        kernel, edge = raw_kernel * scale[:, None, None, None], self.padding
-        padded = np.pad(batch, ((0, 0), (0, 0), (edge, edge), (edge, edge))) if edge else batch
-        output = _correlate(padded, kernel, self.stride)
-        output += bias[:, None, None]
-
-        def back(gradient, gradients):
-            by_kernel = _kernel_gradient(padded, gradient, self.size, self.stride)
-            by_bias = gradient.sum(axis=(0, 2, 3))
-            gradients[f"{self.name}.weight"] = by_kernel * scale[:, None, None, None]
-            gradients[f"{self.norm or self.name}.bias"] = by_bias
-            if self.norm:
-                by_scale = (by_kernel * raw_kernel).sum(axis=(1, 2, 3)) - mean * by_bias
-                gradients[f"{self.norm}.weight"] = by_scale / deviation
-            height, width = (length - 2 * edge + self.size - 1 for length in padded.shape[2:])
-            spread, start = np.zeros((*gradient.shape[:2], height, width), gradient.dtype), self.size - 1 - edge
-            places = spread[:, :, start :: self.stride, start :: self.stride]
-            places[:, :, : gradient.shape[2], : gradient.shape[3]] = gradient
-            return _correlate(spread, kernel[:, :, ::-1, ::-1].swapaxes(0, 1), 1)
-
-        return output, back
-
-
-def _patches(image: np.ndarray, output: np.ndarray, size: int, stride: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pair strips of input patches with the matching views of ``output``, as stacks of matrices.
-
-    Only the columns are unrolled. Patches of neighbouring output rows overlap in memory, which
-    keeps a strip small enough for the processor's cache.
-    """
-    n_out, height, width = output.shape
-    if size == 1:
-        yield image[:, ::stride, ::stride].reshape(1, len(image), -1), output.reshape(1, n_out, -1)
-        return
-    unrolled = sliding_window_view(image, size, axis=2)[:, :, ::stride].transpose(1, 0, 3, 2)
-    for top in range(0, height, _STRIP_ROWS):
-        n_rows = min(_STRIP_ROWS, height - top)
-        strip = np.ascontiguousarray(unrolled[top * stride : (top + n_rows - 1) * stride + size])
-        steps = (stride * strip[0].nbytes, width * strip.itemsize, strip.itemsize)
-        patches = as_strided(strip, (n_rows, size * len(image) * size, width), steps, writeable=False)
-        if width < _NARROW:
-            patches = patches.swapaxes(0, 1).reshape(1, -1, n_rows * width)
-        yield patches, output[:, top : top + n_rows].reshape(n_out, len(patches), -1).swapaxes(0, 1)
-
-
-def _correlate(batch: np.ndarray, kernel: np.ndarray, stride: int) -> np.ndarray:
-    size = kernel.shape[2]
-    height, width = ((length - size) // stride + 1 for length in batch.shape[2:])
-    matrix = kernel.swapaxes(1, 2).reshape(len(kernel), -1).astype(batch.dtype, order="C")
-    outputs = np.empty((len(batch), len(kernel), height, width), batch.dtype)
-    for image, output in zip(batch, outputs):
-        for patches, target in _patches(image, output, size, stride):
-            np.matmul(matrix, patches, out=target)
-    return outputs
-
-
-def _kernel_gradient(batch: np.ndarray, gradients: np.ndarray, size: int, stride: int) -> np.ndarray:
-    total = sum(
-        (part @ patches.swapaxes(1, 2)).sum(axis=0)
-        for image, gradient in zip(batch, np.ascontiguousarray(gradients))
-        for patches, part in _patches(image, gradient, size, stride)
-    )
-    return total.reshape(len(total), size, -1, size).swapaxes(1, 2)
+    def build(self, graph, batch):
+        return (self._convolve_and_norm if self.norm else self._convolve)(graph, batch, *self.shapes())
+
+    def _convolve(self, graph: Graph, batch: str, kernel: str, bias: str) -> tuple[str, Backward]:
+        window = _window(self.size, self.stride, self.padding)
+
+        def backward(gradient, gradients):
+            gradients[kernel] = self._kernel_gradient(graph, batch, gradient)
+            gradients[bias] = graph.add("ReduceSum", gradient, [0, 2, 3], keepdims=0)
+            if self.stride == 1:
+                return graph.add("ConvTranspose", gradient, kernel, **window)
+            # A stride may have skipped the last rows and columns, so restore too many and cut back.
+            margins = {"pads": [self.padding, self.padding, 0, 0], "output_padding": [self.stride - 1] * 2}
+            restored = graph.add("ConvTranspose", gradient, kernel, **(window | margins))
+            return graph.add("Slice", restored, [0, 0, 0, 0], graph.add("Shape", batch))
+
+        return graph.add("Conv", batch, kernel, bias, **window), backward
+
+    def _convolve_and_norm(
+        self, graph: Graph, batch: str, kernel: str, gain: str, bias: str, mean: str, variance: str
+    ) -> tuple[str, Backward]:
+        """The norm is folded into the kernel and a bias, which saves a pass over the output."""
+        deviation = graph.add("Sqrt", graph.add("Add", variance, _VARIANCE_FLOOR))
+        scale = graph.add("Div", gain, deviation)
+        kernel_scale = graph.add("Unsqueeze", scale, [1, 2, 3])
+        folded_kernel = graph.add("Mul", kernel, kernel_scale)
+        folded_bias = graph.add("Sub", bias, graph.add("Mul", mean, scale))
+        output, through_convolution = self._convolve(graph, batch, folded_kernel, folded_bias)
+
+        def backward(gradient, gradients):
+            folded = {}
+            input_gradient = through_convolution(gradient, folded)
+            by_scale = graph.add("ReduceSum", graph.add("Mul", folded[folded_kernel], kernel), [1, 2, 3], keepdims=0)
+            by_scale = graph.add("Sub", by_scale, graph.add("Mul", mean, folded[folded_bias]))
+            gradients[kernel] = graph.add("Mul", folded[folded_kernel], kernel_scale)
+            gradients[gain] = graph.add("Div", by_scale, deviation)
+            gradients[bias] = folded[folded_bias]
+            return input_gradient
+
+        return output, backward
+
+    def _kernel_gradient(self, graph: Graph, batch: str, gradient: str) -> str:
+        """Slide the output's gradient over the input, whose channels are laid side by side in each row."""
+        channels_last = graph.add("Transpose", batch, perm=[0, 2, 3, 1])
+        images = graph.add("Unsqueeze", graph.add("Reshape", channels_last, [0, 0, -1]), [0])
+        sums = graph.add(
+            "Conv",
+            images,
+            graph.add("Transpose", gradient, perm=[1, 0, 2, 3]),
+            dilations=[self.stride, self.stride * self.n_in],
+            pads=[self.padding, self.padding * self.n_in] * 2,
+        )
+        within_kernel = graph.add("Slice", sums, [0, 0], [self.size, self.size * self.n_in], [2, 3])
+        by_position = graph.add("Reshape", within_kernel, [self.n_out, self.size, self.size, self.n_in])
+        return graph.add("Transpose", by_position, perm=[0, 3, 1, 2])
+
+
+def _window(size: int, stride: int, padding: int) -> dict[str, list[int]]:
+    return {"kernel_shape": [size] * 2, "strides": [stride] * 2, "pads": [padding] * 4}

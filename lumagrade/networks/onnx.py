@@ -1,29 +1,84 @@
-"""Networks trained elsewhere and exported to ONNX. Needs the optional ``onnxruntime`` package on the workers."""
+"""Run networks with ONNX Runtime: those declared in this package, and those exported from elsewhere."""
 
+import os
 from functools import cached_property
 
 import numpy as np
 
+from lumagrade.networks.graph import Graph
+from lumagrade.networks.layers import Layer, Weights
+
+# Unless this is set before it loads, ONNX Runtime stores a device id and reports usage to its makers.
+os.environ.setdefault("ORT_DISABLE_TELEMETRY", "1")
+
+
+def _open_session(model: bytes):
+    """A session with one thread, because a task has one core. Only processes that run a network load the runtime."""
+    import onnxruntime
+
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    options.enable_mem_pattern = False
+    return onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
+
 
 class OnnxNetwork:
     """A function from a batch of tensors to the model's first output, for ``network_output``.
 
-    Only the model's bytes travel to the workers. Each task opens its own single-threaded session.
+    It travels to the workers as the model's bytes, and each task opens its own session.
+    ``weights`` are passed with every batch to the model's inputs of the same names.
     """
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, weights: Weights | None = None):
         self._model = model
+        self._weights = weights or {}
 
-    def __getstate__(self) -> dict:
-        return {"_model": self._model}
+    def __reduce__(self):
+        return OnnxNetwork, (self._model, self._weights)
 
     @cached_property
     def _session(self):
-        import onnxruntime
-
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = 1
-        return onnxruntime.InferenceSession(self._model, options, providers=["CPUExecutionProvider"])
+        return _open_session(self._model)
 
     def __call__(self, batch: np.ndarray) -> np.ndarray:
-        return self._session.run(None, {self._session.get_inputs()[0].name: batch})[0]
+        (name,) = (entry.name for entry in self._session.get_inputs() if entry.name not in self._weights)
+        return self._session.run(None, {name: np.asarray(batch, np.float32), **self._weights})[0]
+
+
+def predictor(network: Layer, weights: Weights) -> OnnxNetwork:
+    """The network with fixed weights.
+
+    Kernels are built into the model, so that the runtime can lay them out for the processor.
+    Dense matrices can be hundreds of megabytes, and are used where they lie.
+    """
+    used = {name: np.asarray(weights[name], np.float32) for name in network.shapes()}
+    matrices = {name: values for name, values in used.items() if values.ndim == 2}
+    graph = Graph({name: values for name, values in used.items() if name not in matrices})
+    output, _ = network.build(graph, "batch")
+    return OnnxNetwork(graph.to_model([output]), matrices)
+
+
+class LossGradient:
+    """Inside a task: a mini-batch's logits, and the gradient of their mean cross-entropy by each trained tensor.
+
+    A single logit per row is that of label 1 against 0, which makes the loss binary cross-entropy.
+    """
+
+    def __init__(self, network: Layer):
+        *_, (n_logits,) = network.shapes().values()
+        self._targets = np.float32([[0], [1]] if n_logits == 1 else np.eye(n_logits))
+        graph = Graph()
+        logits, backward = network.build(graph, "batch")
+        errors = graph.add("Sub", graph.add("Sigmoid" if n_logits == 1 else "Softmax", logits), "targets")
+        self._outputs: dict[str, str] = {}
+        backward(graph.add("Div", errors, "n_rows"), self._outputs)
+        self._session = _open_session(graph.to_model([logits, *self._outputs.values()]))
+
+    def __call__(self, weights: Weights, batch: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, Weights]:
+        inputs = {
+            "batch": np.asarray(batch, np.float32),
+            "targets": self._targets[labels],
+            "n_rows": np.float32([len(batch)]),
+        }
+        logits, *gradients = self._session.run(None, inputs | weights)
+        return logits, dict(zip(self._outputs, gradients, strict=True))

@@ -9,17 +9,15 @@ _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 _CHUNK_VALUES = 1 << 16
 
 
-def classification_loss(logits: np.ndarray, labels: np.ndarray) -> tuple[float, int, np.ndarray]:
-    """Mean cross-entropy, number of correct predictions and the gradient by the logits.
+def classification_loss(logits: np.ndarray, labels: np.ndarray) -> tuple[float, int]:
+    """The mean cross-entropy and the number of correct predictions.
 
     A single logit per row is that of label 1 against 0, which makes the loss binary cross-entropy.
     """
     scores = np.c_[np.zeros(len(logits)), logits] if logits.shape[1] == 1 else logits.astype(np.float64)
     log_probabilities = scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
-    is_label = labels[:, None] == np.arange(scores.shape[1])
-    gradient = (np.exp(log_probabilities) - is_label)[:, -logits.shape[1] :] / len(logits)
-    n_correct = np.count_nonzero(scores.argmax(axis=1) == labels)
-    return float(-log_probabilities[is_label].mean()), int(n_correct), gradient.astype(logits.dtype)
+    loss = -log_probabilities[np.arange(len(labels)), labels].mean()
+    return float(loss), int(np.count_nonzero(scores.argmax(axis=1) == labels))
 
 
 class Adam:

@@ -6,7 +6,7 @@ expressions on its sixteen features, the same ones that validate a head during t
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lumagrade.functions.scores import argmax, linear_logits, softmax
 from lumagrade.networks.architectures import GRADER_HEAD, STEM_FEATURES
 from lumagrade.networks.layers import Weights
+from lumagrade.networks.onnx import OnnxNetwork, predictor
 from lumagrade.operators.channel_stats import ChannelConstants
 from lumagrade.operators.image_outputs import Output, network_output
 from lumagrade.operators.images import Source, transform_images
@@ -37,6 +38,10 @@ class Grader:
 
     weights: Weights
 
+    @cached_property
+    def _stem(self) -> OnnxNetwork:
+        return predictor(STEM_FEATURES, self.weights)
+
     @property
     def constants(self) -> ChannelConstants:
         mean, std = self.weights.get("input.mean", TRAINING_MEAN), self.weights.get("input.std", TRAINING_STD)
@@ -49,11 +54,11 @@ class Grader:
         return model_input(augmentation, *self.constants)
 
     def feature_output(self, name: str = "features") -> Output:
-        return network_output(name, partial(STEM_FEATURES.predict, self.weights))
+        return network_output(name, self._stem)
 
     def __call__(self, batch: np.ndarray) -> np.ndarray:
         """The logits of a batch of tensors, for use wherever a network is a plain function."""
-        return GRADER_HEAD.predict(self.weights, STEM_FEATURES.predict(self.weights, batch).astype(np.float64))
+        return self._stem(batch).astype(np.float64) @ self.weights["fc.weight"].T + self.weights["fc.bias"]
 
     def features(self, rows: DataFrame, source: Source, augmentation: Steps = (),
                  copies: str | None = None) -> DataFrame:

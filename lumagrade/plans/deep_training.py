@@ -5,13 +5,12 @@ default to a single epoch. Started again on the same ``out``, also with more epo
 continue where they stopped.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumagrade.networks.architectures import STEM, convnet, initial_weights, residual_network
 from lumagrade.networks.layers import Chain, Weights
+from lumagrade.networks.onnx import predictor
 from lumagrade.operators.epochs import Schedule, TrainingRun, run_epochs
 from lumagrade.operators.image_outputs import network_output
 from lumagrade.operators.images import PNG_FILES, transform_images
@@ -46,7 +45,7 @@ def train_network(photographs: DataFrame, network: Chain, start: Weights, schedu
     run = RunFolder(photographs.sparkSession, target, {"image_size": image_size} | schedule.fixed_settings())
     steps, outputs = [], []
     if head_first:
-        backbone = partial(Chain(*network.layers[:-1]).predict, start)
+        backbone = predictor(Chain(*network.layers[:-1]), start)
         steps, outputs = model_input(size=image_size), [network_output("features", backbone)]
     files = run.table("files", lambda: transform_images(spread(photographs), PNG_FILES, steps, outputs))
     samples = run.table("split", lambda: split_exact(files.where("fault IS NULL"), "file_path", seed=schedule.seed))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumagrade.networks.architectures import convnet_trunk
+from lumagrade.networks.onnx import predictor
 from lumagrade.operators.image_outputs import TENSOR, WEIGHTED_SUM, measure
 from lumagrade.operators.images import PNG_FILES, RASTERS, transform_images
 from lumagrade.operators.scoring import Grader, load_stem
@@ -43,7 +44,8 @@ def convnet_trunk_features(spark: SparkSession, tables: str, out: str | None = N
     trunk = convnet_trunk()
     weights = load_checkpoint(read_table(spark, tables, "checkpoints"), checkpoint_name, trunk.shapes())
     files = folder_files(read_table(spark, tables, "input_files"), TEST_STORE, ".png").select("file_path", "file_bytes")
-    steps = [*model_input(), lambda tensor: trunk.predict(weights, tensor[None])[0].astype(np.float64)]
+    network = predictor(trunk, weights)
+    steps = [*model_input(), lambda tensor: network(tensor[None])[0].astype(np.float64)]
     summary = measure("n_features int, feature_sum double, feature_max double", np.size, np.sum, np.max)
     stored = publish_with_quarantine(
         transform_images(spread(files), PNG_FILES, steps, [*TENSOR, summary, WEIGHTED_SUM]).drop("faulty_bytes"),

@@ -1,28 +1,58 @@
+"""The layers and their gradients, against a double-precision forward pass."""
+
 import math
+import pickle
 
 import numpy as np
 import pytest
 
 from lumagrade.networks.architectures import STEM, convnet, initial_weights, residual_network
-from lumagrade.networks.layers import Chain, Convolution, Dense, Relu, max_pool
+from lumagrade.networks.layers import Chain, Convolution, Dense, MaxPool, MeanPool, Relu, Residual
+from lumagrade.networks.onnx import LossGradient, predictor
 from lumagrade.networks.optimiser import Adam, classification_loss
 from tests.support import brute_force
 from tests.support.builders import random_weights
 
 
+def forward(layer, weights, values):
+    """One image through a layer, straight from the definitions."""
+    match layer:
+        case Chain():
+            for inner in layer.layers:
+                values = forward(inner, weights, values)
+            return values
+        case Residual(branch, shortcut):
+            return forward(branch, weights, values) + forward(shortcut, weights, values)
+        case Dense(name):
+            return weights[f"{name}.weight"] @ values.ravel() + weights[f"{name}.bias"]
+        case Relu():
+            return np.maximum(values, 0)
+        case MeanPool():
+            return values.mean(axis=(1, 2))
+        case MaxPool(size, stride, padding):
+            return brute_force.rectify_and_pool(values - values.min(), size, stride, padding) + values.min()
+        case Convolution(name, norm=norm):
+            sums = brute_force.convolve(values, weights[f"{name}.weight"], layer.stride, layer.padding).T
+            if norm:
+                sums = (sums - weights[f"{norm}.running_mean"]) / np.sqrt(weights[f"{norm}.running_var"] + 1e-5)
+                sums *= weights[f"{norm}.weight"]
+            return (sums + weights[f"{norm or name}.bias"]).T
+
+
 @pytest.mark.parametrize(("size", "stride", "padding"), [(1, 1, 0), (1, 2, 0), (3, 2, 1), (5, 1, 0), (7, 2, 3)])
 @pytest.mark.parametrize("shape", [(9, 12), (75, 140)])
 def test_convolution_matches_its_definition(size, stride, padding, shape):
-    layer = Convolution("c", 3, 4, size, stride, padding)
-    weights, image = random_weights(layer.shapes(), 0), np.random.default_rng(1).normal(size=(3, *shape))
-    expected = brute_force.convolve(image, weights["c.weight"], stride, padding) + weights["c.bias"][:, None, None]
-    np.testing.assert_allclose(layer.predict(weights, image[None])[0], expected, atol=1e-9)
+    # Small whole numbers make single precision exact.
+    layer, generator = Convolution("c", 3, 4, size, stride, padding), np.random.default_rng(1)
+    weights = {name: generator.integers(-99, 100, dimensions) for name, dimensions in layer.shapes().items()}
+    image = generator.integers(-99, 100, (3, *shape))
+    np.testing.assert_array_equal(predictor(layer, weights)(image[None])[0], forward(layer, weights, image))
 
 
 @pytest.mark.parametrize("pooling", [(2, 2, 0), (3, 2, 1)])
 def test_pooling_matches_its_definition(pooling):
-    image = np.random.default_rng(1).normal(size=(2, 7, 10))
-    pooled = Chain(max_pool(*pooling), Relu()).predict({}, image[None])[0]
+    image = np.random.default_rng(1).standard_normal((2, 7, 10), np.float32)
+    pooled = predictor(Chain(MaxPool(*pooling), Relu()), {})(image[None])[0]
     np.testing.assert_array_equal(pooled, brute_force.rectify_and_pool(image, *pooling))
 
 
@@ -30,27 +60,34 @@ def test_pooling_matches_its_definition(pooling):
     ("network", "side"),
     [
         (convnet(70, channels=(3, 2, 3), hidden_units=4), 70),
+        (convnet(19, channels=(3, 2, 3), hidden_units=4), 19),
         (residual_network(blocks=(2, 1)), 20),
-        (Chain(Convolution("c", 3, 2, 3, 2, 1), max_pool(3, 2, 1), Dense("fc", 18, 1)), 10),
+        (residual_network(blocks=(1, 1)), 24),
+        (Chain(Convolution("c", 3, 2, 3, 2, 1), MaxPool(3, 2, 1), Dense("fc", 18, 1)), 10),
     ],
-    ids=["convnet", "residual", "binary"],
+    ids=["convnet", "convnet of odd size", "residual", "residual of even size", "binary"],
 )
 def test_gradients_match_finite_differences(network, side):
-    generator = np.random.default_rng(2)
-    weights = {name: values.astype(float) for name, values in random_weights(network.shapes(), 3).items()}
-    batch, labels, gradients = generator.normal(size=(3, 3, side, side)), np.array([0, 1, 1]), {}
-    logits, back = network(weights, batch)
-    back(classification_loss(logits, labels)[2], gradients)
+    generator, weights = np.random.default_rng(2), random_weights(network.shapes(), 3)
+    batch, labels = generator.normal(size=(3, 3, side, side)), np.array([0, 1, 1])
+    _, gradients = LossGradient(network)(weights, batch, labels)
+
+    def loss_after(name, step):
+        nudged = {key: values.astype(float) + (step if key == name else 0) for key, values in weights.items()}
+        return classification_loss(np.array([forward(network, nudged, image) for image in batch]), labels)[0]
 
     frozen = STEM.shapes() if "bn1.weight" in weights else ()
     assert set(gradients) == {name for name in weights if "running" not in name and name not in frozen}
     for name, gradient in gradients.items():
         nudge = 1e-7 * generator.normal(size=gradient.shape)
-        up, down = (
-            classification_loss(network.predict(weights | {name: weights[name] + step}, batch), labels)[0]
-            for step in (nudge, -nudge)
-        )
-        assert (gradient * nudge).sum() == pytest.approx((up - down) / 2, rel=1e-4, abs=1e-13), name
+        expected = (loss_after(name, nudge) - loss_after(name, -nudge)) / 2
+        assert (gradient * nudge).sum() == pytest.approx(expected, rel=1e-4, abs=1e-13), name
+
+
+def test_a_network_that_has_run_can_still_be_sent_to_tasks():
+    network, batch = predictor(STEM, random_weights(STEM.shapes(), 0)), np.ones((1, 3, 9, 9))
+    expected = network(batch)
+    np.testing.assert_array_equal(pickle.loads(pickle.dumps(network))(batch), expected)
 
 
 def test_the_convnet_has_52272_features_and_1000_hidden_units():
@@ -65,7 +102,7 @@ def test_the_residual_network_has_101_layers():
 
 def test_a_new_network_is_undecided():
     network = residual_network()
-    logits = network.predict(initial_weights(network, 0), np.ones((1, 3, 32, 32), np.float32))
+    logits = predictor(network, initial_weights(network, 0))(np.ones((1, 3, 32, 32), np.float32))
     assert classification_loss(logits, np.array([3]))[0] == pytest.approx(math.log(5))
 
 
