@@ -9,8 +9,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from lumagrade.plans import (
-    augmentation, colour, cross_validation, datasets, deep_training, end_to_end, evaluation, features, fitting, history,
-    inventory, layout, preparation, sampling, scoring, training,
+    augmentation,
+    colour,
+    cross_validation,
+    datasets,
+    deep_training,
+    end_to_end,
+    evaluation,
+    features,
+    fitting,
+    history,
+    inventory,
+    layout,
+    preparation,
+    sampling,
+    scoring,
+    training,
 )
 from lumagrade.runtime import session_builder
 from lumagrade.sources.outputs import publish

@@ -75,7 +75,8 @@ def encode_png(image: np.ndarray) -> bytes:
         b"IDAT" + deflater.compress(lines) + deflater.flush(),
         b"IEND",
     )
-    return SIGNATURE + b"".join((len(chunk) - 4).to_bytes(4) + chunk + zlib.crc32(chunk).to_bytes(4) for chunk in chunks)
+    framed = ((len(chunk) - 4).to_bytes(4) + chunk + zlib.crc32(chunk).to_bytes(4) for chunk in chunks)
+    return SIGNATURE + b"".join(framed)
 
 
 def _read_chunks(data: bytes | None) -> dict[bytes, bytes]:

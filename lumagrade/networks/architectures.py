@@ -24,15 +24,22 @@ STEM_CHANNELS = 16
 # Channels into and out of the six 5 x 5 convolutions, and the width of the dense layer after them.
 CONVNET_CHANNELS = (3, 8, 16, 24, 32, 40, 48)
 CONVNET_HIDDEN_UNITS = 1000
-# Bottleneck blocks per stage of the 101-layer residual network (He et al., 2016).
+# Bottleneck blocks per stage of the 101-layer residual network, and its stem's usual width (He et al., 2016).
 RESIDUAL_101_BLOCKS = (3, 4, 23, 3)
+FULL_STEM_CHANNELS = 64
 
-STEM = Chain(Convolution("conv1", 3, STEM_CHANNELS, 7, stride=2, padding=3, norm="bn1"), Relu(), MaxPool(3, 2, 1))
+
+def stem(n_channels: int = STEM_CHANNELS) -> Chain:
+    """The first layers of a residual network, which shrink an image to a quarter of its side."""
+    return Chain(Convolution("conv1", 3, n_channels, 7, stride=2, padding=3, norm="bn1"), Relu(), MaxPool(3, 2, 1))
+
+
+STEM = stem()
 STEM_FEATURES = Chain(STEM, MeanPool())
 GRADER_HEAD = Dense("fc", STEM_CHANNELS, N_GRADES)
 
 
-def convnet_trunk(channels: Sequence[int] = CONVNET_CHANNELS) -> Layer:
+def convnet_trunk(channels: Sequence[int] = CONVNET_CHANNELS) -> Chain:
     """Rectified convolutions without padding, halving the size after every second one."""
     layers = []
     for number, (n_in, n_out) in enumerate(pairwise(channels), 1):
@@ -42,8 +49,9 @@ def convnet_trunk(channels: Sequence[int] = CONVNET_CHANNELS) -> Layer:
     return Chain(*layers)
 
 
-def convnet(image_size: int = IMAGE_SIZE, channels: Sequence[int] = CONVNET_CHANNELS,
-            hidden_units: int = CONVNET_HIDDEN_UNITS) -> Layer:
+def convnet(
+    image_size: int = IMAGE_SIZE, channels: Sequence[int] = CONVNET_CHANNELS, hidden_units: int = CONVNET_HIDDEN_UNITS
+) -> Chain:
     """The trunk and two dense layers: by default 52,272 features, 1,000 units and five logits."""
     side = image_size
     for number in range(1, len(channels)):
@@ -52,18 +60,31 @@ def convnet(image_size: int = IMAGE_SIZE, channels: Sequence[int] = CONVNET_CHAN
     return Chain(convnet_trunk(channels), *head)
 
 
-def residual_network(blocks: Sequence[int] = RESIDUAL_101_BLOCKS) -> Layer:
+def residual_network(blocks: Sequence[int] = RESIDUAL_101_BLOCKS, stem_channels: int = STEM_CHANNELS) -> Chain:
     """The frozen stem, stages of bottleneck blocks that start at the stem's width, and a five-way head."""
-    layers, n_in = [Frozen(STEM)], STEM_CHANNELS
+    layers = [Frozen(stem(stem_channels))]
+    n_in = stem_channels
     for stage, n_blocks in enumerate(blocks):
-        width = STEM_CHANNELS << stage
+        width = stem_channels * 2**stage
         for block in range(n_blocks):
-            stride = 2 if stage and not block else 1
+            stride = 2 if stage > 0 and block == 0 else 1
             layers += [_bottleneck(f"layer{stage + 1}.{block}", n_in, width, stride), Relu()]
             n_in = 4 * width
     return Chain(*layers, MeanPool(), Dense("fc", n_in, N_GRADES))
 
 
+def whole_network(architecture: str, image_size: int = IMAGE_SIZE) -> Chain:
+    """A network by name: ``convnet``, ``residual`` on the 16-channel stem, or ``full_residual`` on 64 channels."""
+    networks = {
+        "convnet": convnet(image_size),
+        "residual": residual_network(),
+        "full_residual": residual_network(stem_channels=FULL_STEM_CHANNELS),
+    }
+    if architecture not in networks:
+        raise ValueError(f"there is no architecture {architecture}; choose from {', '.join(networks)}")
+    return networks[architecture]
+
+
 def _bottleneck(name: str, n_in: int, width: int, stride: int) -> Layer:
     branch = Chain(
         Convolution(f"{name}.conv1", n_in, width, 1, norm=f"{name}.bn1"),
@@ -82,7 +103,8 @@ def initial_weights(network: Layer, seed: int) -> Weights:
     The last norm of each residual branch also starts at zero, so a block starts as its shortcut
     and a deep stack trains without batch statistics (Goyal et al., 2017).
     """
-    generator, shapes = np.random.default_rng(seed), network.shapes()
+    generator = np.random.default_rng(seed)
+    shapes = network.shapes()
     last_layer = list(shapes)[-1].rpartition(".")[0]
     weights = {}
     for name, shape in shapes.items():

@@ -104,6 +104,21 @@ class Dense(Layer):
         return graph.add("Gemm", rows, weight, bias, transB=1), backward
 
 
+@dataclass(frozen=True)
+class Standardise(Layer):
+    """A first layer that subtracts a fixed mean from each feature and divides by a fixed deviation."""
+
+    name: str
+    n_features: int
+
+    def shapes(self):
+        return {f"{self.name}.mean": (self.n_features,), f"{self.name}.std": (self.n_features,)}
+
+    def build(self, graph, batch):
+        mean, std = self.shapes()
+        return graph.add("Div", graph.add("Sub", batch, mean), std), lambda gradient, gradients: None
+
+
 class Relu(Layer):
     """Negative values become 0."""
 
@@ -125,7 +140,9 @@ class MeanPool(Layer):
             share = graph.add("Unsqueeze", graph.add("Div", gradient, area), [2, 3])
             return graph.add("Expand", share, graph.add("Shape", batch))
 
-        return graph.add("Flatten", graph.add("GlobalAveragePool", batch)), backward
+        # One axis at a time, because a single long sum loses too many digits in single precision.
+        row_means = graph.add("ReduceMean", batch, axes=[3], keepdims=0)
+        return graph.add("ReduceMean", row_means, axes=[2], keepdims=0), backward
 
 
 @dataclass(frozen=True)

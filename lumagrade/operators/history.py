@@ -1,62 +1,112 @@
 """Checkpointing, early stopping and best-epoch rules over recorded runs.
 
-A history has one row per run and ``epoch``, so a window over one run holds as many rows as the
-run had epochs, however often its lines were delivered.
+A history has one row per run and ``epoch``. The rules that look back run within blocks of
+consecutive epochs, and only a few rows per block are compared across the run, so even a run
+that holds much of the table is shared among tasks.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lumagrade.functions.formatting import fixed_point, minutes_and_seconds
 from lumagrade.settings import STOP_LOOKBACK
 
+BLOCK_EPOCHS = 16_384
 
-def mark_improvements(history: DataFrame, by: Sequence[str], metric: str = "metric") -> DataFrame:
+
+def mark_improvements(
+    history: DataFrame, by: Sequence[str], metric: str = "metric", block_epochs: int = BLOCK_EPOCHS
+) -> DataFrame:
     """Add ``best_before``, at least 0, and whether the epoch ``improved`` on it. A tie does not."""
-    earlier = Window.partitionBy(*by).orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)
-    marked = history.withColumn("best_before", F.greatest(F.lit(0.0), F.max(metric).over(earlier)))
-    return marked.withColumn("improved", F.expr(f"{metric} > best_before"))
+    blocks = history.withColumn("_block", F.floor(F.col("epoch") / block_epochs))
+    earlier_blocks = _all_earlier(Window.partitionBy(*by).orderBy("_block"))
+    earlier_in_block = _all_earlier(Window.partitionBy(*by, "_block").orderBy("epoch"))
+    carried = (
+        blocks.groupBy(*by, "_block")
+        .agg(F.max(metric).alias("_best"))
+        .select(*by, "_block", F.max("_best").over(earlier_blocks).alias("_carried"))
+        .where("_carried IS NOT NULL")
+    )
+    return (
+        blocks.join(carried, [*by, "_block"], "left")
+        .withColumn("best_before", F.greatest(F.lit(0.0), "_carried", F.max(metric).over(earlier_in_block)))
+        .withColumn("improved", F.col(metric) > F.col("best_before"))
+        .drop("_block", "_carried")
+    )
 
 
 def best_epoch(history: DataFrame, by: Sequence[str], metric: str = "metric") -> DataFrame:
     """Each run's row with the highest metric, the earliest on ties. Runs that never exceed 0 have none."""
-    others = [name for name in history.columns if name not in by]
-    best = F.expr(f"min_by(struct({', '.join(others)}), struct(-{metric}, epoch)) AS best")
-    return history.where(f"{metric} > 0").groupBy(*by).agg(best).select(*by, "best.*")
-
-
-def early_stop(history: DataFrame, by: Sequence[str], metric: str = "metric",
-               lookback: int = STOP_LOOKBACK) -> DataFrame:
+    row = F.struct(*(name for name in history.columns if name not in by))
+    best = F.min_by(row, F.struct(-F.col(metric), "epoch")).alias("best")
+    return history.where(F.col(metric) > 0).groupBy(*by).agg(best).select(*by, "best.*")
+
+
+def early_stop(
+    history: DataFrame,
+    by: Sequence[str],
+    metric: str = "metric",
+    lookback: int = STOP_LOOKBACK,
+    block_epochs: int = BLOCK_EPOCHS,
+) -> DataFrame:
     """Per run: the first epoch strictly below each of the ``lookback`` before it, and the best one until then.
 
     ``n_kept`` and ``n_saved`` count the epochs up to and after the stop. Epochs whose metric is
     null are passed over.
     """
-    in_order = Window.partitionBy(*by).orderBy(F.isnull(metric), "epoch")
-    previous = in_order.rowsBetween(-lookback, -1)
-    falls = (F.count(metric).over(previous) == lookback) & (F.col(metric) < F.min(metric).over(previous))
-    marked = history.withColumn("fall_epoch", F.when(falls, F.col("epoch")))
-    stopped = marked.withColumn("stop_epoch", F.min("fall_epoch").over(in_order))
-    kept = "coalesce(epoch <= stop_epoch, true)"
+    scores = history.select(*by, "epoch", F.col(metric).alias("metric"), F.isnull(metric).alias("unscored"))
+    in_run = Window.partitionBy(*by).orderBy("unscored", "epoch")
     return (
-        stopped.groupBy(*by)
+        _deciding_epochs(scores, by, lookback, block_epochs)
+        .withColumn("falls", F.coalesce("falls", _falls(in_run, lookback)))
+        .withColumn("stop_epoch", F.expr("min(if(falls, epoch, NULL))").over(in_run))
+        .withColumn("kept", F.expr("coalesce(epoch <= stop_epoch, true)"))
+        .groupBy(*by)
         .agg(
             F.expr("min(stop_epoch) AS stop_epoch"),
-            F.expr(f"int(count({metric}) FILTER (WHERE {kept})) AS n_kept"),
-            F.expr(f"int(count({metric}) FILTER (WHERE NOT {kept})) AS n_saved"),
-            F.expr(f"min(struct(-{metric} AS shortfall, epoch)) FILTER (WHERE {kept} AND {metric} > 0) AS best"),
+            F.expr("int(sum(if(kept, n_epochs, 0))) AS n_kept"),
+            F.expr("int(sum(if(kept, 0, n_epochs))) AS n_saved"),
+            F.expr("min_by(epoch, struct(-metric, epoch)) FILTER (WHERE kept AND metric > 0) AS best_epoch"),
+            F.expr("max(metric) FILTER (WHERE kept AND metric > 0) AS best_metric"),
         )
-        .selectExpr(*by, "stop_epoch", "n_kept", "n_saved", "best.epoch AS best_epoch", "-best.shortfall AS best_metric")
     )
 
 
-def append_tagged(frames: Mapping[str | int, DataFrame], tag: str) -> DataFrame:
-    """Append results, keeping duplicates, with each one's name in a leading column. Absent columns are null."""
-    tagged = (frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items())
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+def _deciding_epochs(scores: DataFrame, by: Sequence[str], lookback: int, block_epochs: int) -> DataFrame:
+    """Thin each block out to the epochs that can decide a run's stop and its best epoch.
+
+    Those are both ends of the block, the first epoch that ``falls`` within it, and the best one
+    before that. ``n_epochs`` counts a remaining epoch and those dropped just before it.
+    """
+    block = Window.partitionBy(*by, "block", "unscored")
+    in_block = block.orderBy("epoch")
+    return (
+        scores.withColumn("block", F.floor(F.col("epoch") / block_epochs))
+        .withColumns(
+            {
+                "place": F.row_number().over(in_block),
+                "near_end": F.lead("epoch", lookback).over(in_block).isNull(),
+                "falls": _falls(in_block, lookback),
+            }
+        )
+        .withColumn("first_fall", F.expr("min(if(falls, epoch, NULL))").over(in_block))
+        .withColumn("best", F.expr("min_by(epoch, if(first_fall IS NULL, struct(-metric, epoch), NULL))").over(block))
+        .where(f"place <= {lookback} OR near_end OR epoch = first_fall OR epoch = best")
+        .withColumn("n_epochs", F.col("place") - F.lag("place", default=0).over(in_block))
+        .selectExpr(*by, "epoch", "metric", "unscored", "falls", "if(unscored, 0, n_epochs) AS n_epochs")
+    )
+
+
+def _falls(in_order: WindowSpec, lookback: int) -> Column:
+    """Whether the ``metric`` is below each of the previous ``lookback``; null where there are fewer."""
+    previous = in_order.rowsBetween(-lookback, -1)
+    return F.when(F.count("metric").over(previous) == lookback, F.col("metric") < F.min("metric").over(previous))
+
+
+def _all_earlier(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def running_loss(batches: DataFrame, by: Sequence[str], every: Column | int) -> DataFrame:
@@ -65,30 +115,42 @@ def running_loss(batches: DataFrame, by: Sequence[str], every: Column | int) ->
     Batch 0 is reported alone. Batches are grouped by their number, so lost lines shrink a report
     but never shift it, and no long epoch has to be sorted.
     """
-    marked = batches.withColumn("_every", F.lit(every)).selectExpr(
-        *by, "batch_no", "loss",
-        "batch_no div _every + int(batch_no % _every > 0) AS report", "batch_no % _every = 0 AS is_due",
-    )
-    reports = marked.groupBy(*by, "report").agg(
-        F.expr("max(if(is_due, batch_no, NULL)) AS batch_no"),
-        F.expr("max(if(is_due, loss, NULL)) AS batch_loss"),
-        F.expr("int(count(*)) AS n_batches"),
-        F.expr("avg(loss) AS mean_loss"),
+    return (
+        batches.withColumn("_every", F.lit(every))
+        .withColumn("_is_due", F.expr("batch_no % _every = 0"))
+        .groupBy(*by, F.expr("batch_no div _every + int(batch_no % _every > 0) AS _report"))
+        .agg(
+            F.expr("max(if(_is_due, batch_no, NULL)) AS batch_no"),
+            F.expr("max(if(_is_due, loss, NULL)) AS batch_loss"),
+            F.expr("int(count(*)) AS n_batches"),
+            F.expr("avg(loss) AS mean_loss"),
+        )
+        .where("batch_no IS NOT NULL")
+        .drop("_report")
     )
-    return reports.where("batch_no IS NOT NULL").drop("report")
 
 
 def epoch_report_line() -> Column:
     """An epoch line as ``Epoch 003/025 | val Loss: 0.4120 Acc: 0.8500 | 12m 5s``; with a fold, F1 replaces Acc."""
     return F.format_string(
-        "Epoch %03d/%03d | %s Loss: %s %s: %s | %s", "epoch", "n_epochs", "phase", fixed_point("loss"),
-        F.expr("if(fold = 0, 'Acc', 'F1')"), fixed_point("metric"), minutes_and_seconds("elapsed_s"),
+        "Epoch %03d/%03d | %s Loss: %s %s: %s | %s",
+        "epoch",
+        "n_epochs",
+        "phase",
+        fixed_point("loss"),
+        F.expr("if(fold = 0, 'Acc', 'F1')"),
+        fixed_point("metric"),
+        minutes_and_seconds("elapsed_s"),
     )
 
 
 def batch_report_line(batches_per_epoch: Column) -> Column:
     """A ``running_loss`` row as ``Epoch 001 | Batch: 021/184 | Cost: 0.9000 | Avg Loss: 1.2000``, counting from 1."""
     return F.format_string(
-        "Epoch %03d | Batch: %03d/%03d | Cost: %s | Avg Loss: %s", "epoch", F.col("batch_no") + 1, batches_per_epoch,
-        fixed_point("batch_loss"), fixed_point("mean_loss"),
+        "Epoch %03d | Batch: %03d/%03d | Cost: %s | Avg Loss: %s",
+        "epoch",
+        F.col("batch_no") + 1,
+        batches_per_epoch,
+        fixed_point("batch_loss"),
+        fixed_point("mean_loss"),
     )

@@ -14,10 +14,9 @@ from pyspark.sql.types import StructType
 from lumagrade.functions.png import UnreadableImage, decode_png
 from lumagrade.operators.image_outputs import Output
 from lumagrade.operators.steps import Compose, Steps
-from lumagrade.runtime import ship_package, task_count
+from lumagrade.runtime import reserve_heap, ship_package, task_count
 
 _OUTPUT_BATCH_BYTES = 8 << 20
-_HEAP_RESERVE_BYTES = 31 << 20
 
 
 @dataclass(frozen=True)
@@ -68,8 +67,14 @@ def is_sound() -> Column:
     )
 
 
-def transform_images(rows: DataFrame, source: Source, steps: Steps, outputs: Sequence[Output], batch_size: int = 1,
-                     copies: str | None = None) -> DataFrame:
+def transform_images(
+    rows: DataFrame,
+    source: Source,
+    steps: Steps,
+    outputs: Sequence[Output],
+    batch_size: int = 1,
+    copies: str | None = None,
+) -> DataFrame:
     """Replace the image columns of ``rows`` by ``outputs`` of the image after ``steps``.
 
     Other columns pass through, so select only those that are needed. Random steps take their
@@ -108,16 +113,18 @@ def tensor_batches(rows: DataFrame, source: Source, steps: Steps, label: str, or
     return rows.repartition(task_count(rows.sparkSession), "batch_no").groupBy("batch_no").applyInArrow(collate, schema)
 
 
-def reserve_heap() -> None:
-    """Inside a task: free one large block, after which glibc reuses image-sized buffers instead of unmapping them."""
-    np.empty(_HEAP_RESERVE_BYTES, np.uint8)
-
-
 class _ImagePass:
     """The part of ``transform_images`` that runs in the Python workers."""
 
-    def __init__(self, schema: StructType, source: Source, steps: Compose, outputs: Sequence[Output], batch_size: int,
-                 copies: str | None):
+    def __init__(
+        self,
+        schema: StructType,
+        source: Source,
+        steps: Compose,
+        outputs: Sequence[Output],
+        batch_size: int,
+        copies: str | None,
+    ):
         self.source, self.batch_size, self.copies = source, batch_size, copies
         self.shared_steps = Compose(list(takewhile(lambda step: not step.draws(), steps.steps)))
         self.own_steps = Compose(steps.steps[len(self.shared_steps.steps) :])

@@ -1,7 +1,8 @@
-"""Joins between a large table with hot keys and a table of unknown size that has one row per key."""
+"""Combine tables: chiefly a large one with hot keys and one of unknown size that has one row per key."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from lumagrade.runtime import byte_setting, collect_at_most, task_count
 
 _STREAM_SALTS = 16
 _MIN_HOT_ROWS = 256
+# A hot key is cut finer than one part per task's share, because parts land on tasks by hash.
+_PARTS_PER_SHARE = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -22,9 +25,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (measured or 0) <= byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Prepare the narrow side of a join with photographs, so that they are shuffled only if they must be."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+def narrow_side(table: DataFrame) -> DataFrame:
+    """Prepare the narrow side of a join with photographs.
+
+    If it fits, it is broadcast and the photographs stay where they are. Otherwise both sides are
+    shuffled, and each task looks its photographs up in a hash table instead of sorting them.
+    """
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("shuffle_hash")
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,6 +44,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
     return rows.join(table.hint("rebalance"), key, how)
 
 
+def subset(rows: DataFrame, ids: DataFrame, key: str, keep: bool = True) -> DataFrame:
+    """The rows whose key is among ``ids``, or with ``keep=False`` all the others."""
+    return lookup(rows, ids.select(key).distinct(), key, "left_semi" if keep else "left_anti")
+
+
 def stream_lookup(rows: DataFrame, table: DataFrame, key: str, salt_by: str) -> DataFrame:
     """An inner ``lookup`` for stateful streams, which have no adaptive execution to split hot keys."""
     if fits_broadcast(table):
@@ -51,14 +63,17 @@ def wide_lookup(rows: DataFrame, table: DataFrame, key: str, salt_by: str, how:
     get, and would split such a key far too late. There are fewer such keys than tasks, so their
     list can be broadcast, and only their photographs are repeated.
     """
-    spark, key_hash = rows.sparkSession, F.xxhash64(key)
+    spark = rows.sparkSession
+    key_hash = F.xxhash64(key)
     n_tasks = task_count(spark)
     share = max(_MIN_HOT_ROWS, math.ceil(rows.count() / n_tasks))
     hot = dict(collect_at_most(rows.groupBy(key_hash).count().where(F.col("count") > share), n_tasks, "hot keys"))
     if not hot:
         return rows.join(table, key, how)
-    parts = spark.createDataFrame(pa.table({"_hash": list(hot), "_parts": [4 * n // share for n in hot.values()]}))
-    rows, table = (side.withColumn("_hash", key_hash).join(F.broadcast(parts), "_hash", "left") for side in (rows, table))
+
+    n_parts = [_PARTS_PER_SHARE * n_rows // share for n_rows in hot.values()]
+    parts = F.broadcast(spark.createDataFrame(pa.table({"_hash": list(hot), "_parts": n_parts})))
+    rows, table = (side.withColumn("_hash", key_hash).join(parts, "_hash", "left") for side in (rows, table))
     return _salted_join(rows, table, key, salt_by, F.expr("coalesce(_parts, 1)"), how).drop("_hash", "_parts")
 
 
@@ -68,6 +83,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, salt_by: str, n_sa
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def subset(rows: DataFrame, ids: DataFrame, key: str, keep: bool = True) -> DataFrame:
-    """The rows whose key is among ``ids``, or with ``keep=False`` all the others."""
-    return lookup(rows, ids.select(key).distinct(), key, "left_semi" if keep else "left_anti")
+def append_tagged(frames: Mapping[str | int, DataFrame], tag: str) -> DataFrame:
+    """Append results, keeping duplicates, with each one's name in a leading column. Absent columns are null."""
+    tagged = (frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items())
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)

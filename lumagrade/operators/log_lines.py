@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumagrade.functions.scores import all_finite, argmax, is_finite
+from lumagrade.functions.scores import all_finite, argmax, finite_or_null, is_finite
 from lumagrade.operators.joins import lookup
 from lumagrade.settings import N_FOLDS, N_GRADES
 
@@ -23,29 +23,40 @@ def current_lines(log: DataFrame, key: Sequence[str], values: Sequence[str]) ->
 
 
 def epoch_lines(epoch_log: DataFrame) -> DataFrame:
+    """One line per run, fold, epoch and phase."""
     return current_lines(epoch_log, [*EPOCH, "phase"], ["n_epochs", "loss", "metric", "elapsed_s"])
 
 
+def phase_value(phase: str, name: str) -> Column:
+    """Aggregate over an epoch's rows: the value ``name`` of one phase's current line, as ``<phase>_<name>``."""
+    return F.max_by(finite_or_null(name), F.when(F.col("phase") == phase, F.col("log_id"))).alias(f"{phase}_{name}")
+
+
 def validation_scores(epoch_log: DataFrame) -> DataFrame:
     """The validation lines that have a finite metric, one per run, fold and epoch."""
-    return epoch_lines(epoch_log.where("phase = 'val'")).where(is_finite("metric"))
+    return current_lines(epoch_log.where("phase = 'val'"), EPOCH, ["metric"]).where(is_finite("metric"))
 
 
 def batch_lines(batch_log: DataFrame) -> DataFrame:
+    """One line per run, fold, epoch and batch."""
     return current_lines(batch_log, [*EPOCH, "batch_no"], ["n_rows", "loss"])
 
 
+def usable_prediction(n_classes: int = N_GRADES) -> Column:
+    """The class with the largest of the ``logits``; null unless they are one finite number per class."""
+    return F.when(all_finite("logits", n_classes), argmax("logits"))
+
+
 def image_predictions(image_logits: DataFrame, n_classes: int = N_GRADES) -> DataFrame:
-    """The current lines that hold a finite logit per class, with their ``prediction``."""
-    # As separate columns the logits fit a hash aggregate, and malformed lists are not shuffled.
-    names = [f"logit_{index}" for index in range(n_classes)]
-    usable = image_logits.withColumn("usable", all_finite("logits", n_classes))
-    unpacked = usable.selectExpr(
-        *IMAGE_LINE, "log_id", *(f"if(usable, logits[{index}], NULL) AS {name}" for index, name in enumerate(names))
-    )
-    lines = current_lines(unpacked, IMAGE_LINE, names).where(F.isnotnull(names[0]))
-    packed = lines.selectExpr(*IMAGE_LINE, f"array({', '.join(names)}) AS logits")
-    return packed.withColumn("prediction", argmax("logits"))
+    """The current lines that hold a finite logit per class, with their ``prediction``.
+
+    As separate columns the logits fit a hash aggregate. Malformed lists are never shuffled, and
+    no logits are if the caller only uses the prediction.
+    """
+    logits = {f"logit_{k}": F.expr(f"if(prediction IS NULL, NULL, logits[{k}])") for k in range(n_classes)}
+    unpacked = image_logits.withColumn("prediction", usable_prediction(n_classes)).withColumns(logits)
+    lines = current_lines(unpacked, IMAGE_LINE, ["prediction", *logits]).where("prediction IS NOT NULL")
+    return lines.select(*IMAGE_LINE, F.array(*logits).alias("logits"), "prediction")
 
 
 def held_out_lines(fold_logits: DataFrame, labels: DataFrame) -> DataFrame:

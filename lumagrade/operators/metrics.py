@@ -13,6 +13,7 @@ SCORE_DECIMALS = 9
 
 
 def correct_count(label: str, prediction: str = "prediction") -> Column:
+    """Aggregate: the number of correct predictions."""
     return F.expr(f"count_if({prediction} = {label})")
 
 
@@ -63,6 +64,7 @@ def f1(outcome: Column) -> Column:
 
 
 def occurring_f1s(outcomes: Column | str) -> Column:
+    """The F1 of each class that is a label or a prediction."""
     return F.array_compact(F.transform(outcomes, f1))
 
 
@@ -84,24 +86,32 @@ def sweep_thresholds(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
     ``histogram`` holds counts of ``positives`` and ``negatives`` per group and ``threshold_rank``
     (as ``rank``), so rows are counted once rather than once per threshold.
     """
-    ranks = histogram.groupBy(*by, "rank").agg(F.expr("struct(sum(positives) AS pos, sum(negatives) AS neg) AS counts"))
-    groups = ranks.groupBy(*by).agg(F.expr("map_from_entries(collect_list(struct(rank, counts))) AS counts"))
-    dense = groups.selectExpr(*by, "counts", "explode(sequence(0, 99)) AS threshold_pct")
-    ordered = Window.partitionBy(*by).orderBy("threshold_pct")
-    above = ordered.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    below = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    cells = {"tp": ("pos", above), "fp": ("neg", above), "fn": ("pos", below), "tn": ("neg", below)}
-    counted = dense.select(
-        *by,
-        "threshold_pct",
-        *(
-            F.coalesce(F.expr(f"sum(counts[threshold_pct].{side})").over(frame), F.lit(0)).alias(name)
-            for name, (side, frame) in cells.items()
-        ),
+    group = Window.partitionBy(*by)
+    below = group.orderBy("rank")
+    best_first = group.orderBy(F.round("macro_f1", SCORE_DECIMALS).desc(), "threshold_pct")
+    every_rank = (
+        histogram.groupBy(*by, "rank")
+        .agg(F.expr("struct(sum(positives) AS positives, sum(negatives) AS negatives) AS counts"))
+        .groupBy(*by)
+        .agg(F.expr("map_from_entries(collect_list(struct(rank, counts))) AS counts"))
+        .withColumn("rank", F.expr("explode(sequence(0, 99))"))
+        .withColumns({name: F.expr(f"coalesce(counts[rank].{name}, 0)") for name in ("positives", "negatives")})
+    )
+    false_negatives = F.sum("positives").over(below)
+    true_negatives = F.sum("negatives").over(below)
+    return (
+        every_rank.select(
+            *by,
+            F.expr("rank + 1 AS threshold_pct"),
+            (F.sum("positives").over(group) - false_negatives).alias("tp"),
+            (F.sum("negatives").over(group) - true_negatives).alias("fp"),
+            false_negatives.alias("fn"),
+            true_negatives.alias("tn"),
+        )
+        .where("threshold_pct < 100")
+        .withColumn("macro_f1", macro_f1(binary_outcomes()))
+        .withColumn("is_best", F.row_number().over(best_first) == 1)
     )
-    scored = counted.where("threshold_pct > 0").withColumn("macro_f1", macro_f1(binary_outcomes()))
-    best_first = Window.partitionBy(*by).orderBy(F.round("macro_f1", SCORE_DECIMALS).desc(), "threshold_pct")
-    return scored.withColumn("is_best", F.row_number().over(best_first) == 1)
 
 
 def loss_totals(batches: DataFrame, by: Sequence[str]) -> DataFrame:

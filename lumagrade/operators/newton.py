@@ -24,8 +24,14 @@ _MAX_WEIGHTS = 1000
 _MAX_PASSES = 100
 
 
-def fit_balanced_head(rows: DataFrame, sizes: Mapping[int, int], n_features: int, penalty: float,
-                      tolerance: float = 1e-7, n_classes: int = N_GRADES) -> FittedHead:
+def fit_balanced_head(
+    rows: DataFrame,
+    sizes: Mapping[int, int],
+    n_features: int,
+    penalty: float,
+    tolerance: float = 1e-7,
+    n_classes: int = N_GRADES,
+) -> FittedHead:
     """Minimise the class-balanced mean cross-entropy plus ``penalty`` times the sum of squared weights.
 
     ``rows`` hold ``label`` and ``features``, and ``sizes`` counts them per class. The fit ends when

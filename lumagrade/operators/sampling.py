@@ -18,8 +18,9 @@ HOLD_OUT_A_FIFTH = {"val": 0.2, "train": 0.8}
 _COPIES_PER_ROW = 32
 
 
-def split_exact(rows: DataFrame, key: str, sizes: Mapping[str, int | float] = HOLD_OUT_A_FIFTH,
-                seed: int = SEED) -> DataFrame:
+def split_exact(
+    rows: DataFrame, key: str, sizes: Mapping[str, int | float] = HOLD_OUT_A_FIFTH, seed: int = SEED
+) -> DataFrame:
     """Add a random, unstratified ``split`` column with exactly the given sizes.
 
     Sizes are row counts that add up to the table's, or fractions that add up to 1. Fractions
@@ -59,8 +60,9 @@ def batch_count(n_rows: str, batch_size: int = BATCH_SIZE) -> Column:
     return F.expr(f"({n_rows} + {batch_size - 1}) div {batch_size}")
 
 
-def shuffled_batches(rows: DataFrame, key: str, epochs: Sequence[int], seed: int = SEED,
-                     batch_size: int = BATCH_SIZE) -> DataFrame:
+def shuffled_batches(
+    rows: DataFrame, key: str, epochs: Sequence[int], seed: int = SEED, batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """Every row once per ``epoch``, with its ``sample_no``, ``batch_no`` and that batch's ``batch_rows``."""
     repeated = rows.withColumn("epoch", F.explode(F.lit(list(epochs))))
     order = RandomOrder(repeated, [key, "epoch"], seed, "shuffle", group="epoch")
@@ -72,8 +74,9 @@ def shuffled_batches(rows: DataFrame, key: str, epochs: Sequence[int], seed: int
     )
 
 
-def balanced_draws(rows: DataFrame, key: str, label: str, epochs: Sequence[int], seed: int = SEED,
-                   n_draws: int | None = None) -> DataFrame:
+def balanced_draws(
+    rows: DataFrame, key: str, label: str, epochs: Sequence[int], seed: int = SEED, n_draws: int | None = None
+) -> DataFrame:
     """Draw rows with replacement, every class equally likely; by default as many per epoch as there are.
 
     Each draw picks a class and a place within it, and is joined to the row at that place. Adds

@@ -1,40 +1,38 @@
-"""Run saved graders over tables of images.
+"""Load saved graders and run them over tables of images."""
 
-Only the stem runs in Python. The head, the probabilities and the choice of grade are Spark
-expressions on its sixteen features, the same ones that validate a head during training.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumagrade.functions.scores import argmax, linear_logits, softmax
-from lumagrade.networks.architectures import GRADER_HEAD, STEM_FEATURES
+from lumagrade.functions.scores import argmax, softmax
+from lumagrade.networks.architectures import GRADER_HEAD, STEM_FEATURES, whole_network
 from lumagrade.networks.layers import Weights
 from lumagrade.networks.onnx import OnnxNetwork, predictor
 from lumagrade.operators.channel_stats import ChannelConstants
+from lumagrade.operators.heads import head_logits
 from lumagrade.operators.image_outputs import Output, network_output
 from lumagrade.operators.images import Source, transform_images
 from lumagrade.operators.steps import Steps, model_input
-from lumagrade.settings import N_GRADES, TRAINING_MEAN, TRAINING_STD
-from lumagrade.sources.checkpoints import load_checkpoint, load_checkpoints
+from lumagrade.settings import IMAGE_SIZE, N_GRADES, TRAINING_MEAN, TRAINING_STD
+from lumagrade.sources.checkpoints import load_checkpoint, load_checkpoints, open_checkpoints
+from lumagrade.sources.filesystem import read_bytes
 
 GRADER_SHAPES = STEM_FEATURES.shapes() | GRADER_HEAD.shapes()
 # A checkpoint may carry the channel constants it was trained with; otherwise the defaults apply.
 _CONSTANT_SHAPES = {"input.mean": (3,), "input.std": (3,)}
 
 
-def head_logits(weights: Weights, features: str = "features") -> Column:
-    return linear_logits(features, weights["fc.weight"], weights["fc.bias"])
-
-
 @dataclass(frozen=True)
 class Grader:
-    """The weights of a stem, of its input constants and, once trained, of its head."""
+    """The weights of a stem, of its input constants and, once trained, of its head.
+
+    The stem's ``features`` can be stored and graded later, so that a head is trained and
+    validated without decoding a photograph again.
+    """
 
     weights: Weights
 
@@ -44,11 +42,12 @@ class Grader:
 
     @property
     def constants(self) -> ChannelConstants:
-        mean, std = self.weights.get("input.mean", TRAINING_MEAN), self.weights.get("input.std", TRAINING_STD)
+        mean = self.weights.get("input.mean", TRAINING_MEAN)
+        std = self.weights.get("input.std", TRAINING_STD)
         return ChannelConstants([float(value) for value in mean], [float(value) for value in std])
 
     def with_constants(self, constants: ChannelConstants) -> "Grader":
-        return Grader(self.weights | dict(zip(_CONSTANT_SHAPES, np.array(constants, np.float32))))
+        return Grader(self.weights | {"input.mean": np.float32(constants.mean), "input.std": np.float32(constants.std)})
 
     def input_steps(self, augmentation: Steps = ()) -> Steps:
         return model_input(augmentation, *self.constants)
@@ -60,8 +59,9 @@ class Grader:
         """The logits of a batch of tensors, for use wherever a network is a plain function."""
         return self._stem(batch).astype(np.float64) @ self.weights["fc.weight"].T + self.weights["fc.bias"]
 
-    def features(self, rows: DataFrame, source: Source, augmentation: Steps = (),
-                 copies: str | None = None) -> DataFrame:
+    def features(
+        self, rows: DataFrame, source: Source, augmentation: Steps = (), copies: str | None = None
+    ) -> DataFrame:
         """Replace the images by the stem's ``features``."""
         return transform_images(rows, source, self.input_steps(augmentation), [self.feature_output()], copies=copies)
 
@@ -71,9 +71,24 @@ class Grader:
         return features.withColumn("logits", logits).withColumn("prediction", argmax("logits")).drop("features")
 
     def score(self, rows: DataFrame, source: Source) -> DataFrame:
+        """Replace the images by ``logits`` and the ``prediction``."""
         return self.grade(self.features(rows, source))
 
 
+@dataclass(frozen=True)
+class NetworkGrader:
+    """Any function from a batch of normalised tensors to logits, with the size of image that it takes."""
+
+    network: Callable[[np.ndarray], np.ndarray]
+    image_size: int = IMAGE_SIZE
+
+    def input_steps(self, augmentation: Steps = ()) -> Steps:
+        return model_input(augmentation, size=self.image_size)
+
+    def __call__(self, batch: np.ndarray) -> np.ndarray:
+        return self.network(batch)
+
+
 def load_stem(checkpoints: DataFrame, name: str = "pretrained") -> Grader:
     """The checkpoint's stem alone, whatever head it has."""
     return Grader(load_checkpoint(checkpoints, name, STEM_FEATURES.shapes()))
@@ -86,9 +101,23 @@ def load_graders(checkpoints: DataFrame, names: Sequence[str]) -> list[Grader]:
 
 
 def load_grader(checkpoints: DataFrame, name: str = "best") -> Grader:
+    """Load one grader, or raise ``CheckpointError``."""
     return load_graders(checkpoints, [name])[0]
 
 
+def open_grader(
+    spark: SparkSession, path: str, name: str = "best", architecture: str = "stem", image_size: int = IMAGE_SIZE
+) -> Grader | NetworkGrader:
+    """Load an ``.onnx`` file, or a checkpoint of a ``stem`` with its head or of any ``whole_network``."""
+    if path.endswith(".onnx"):
+        return NetworkGrader(OnnxNetwork(read_bytes(spark, path)), image_size)
+    checkpoints = open_checkpoints(spark, path)
+    if architecture == "stem":
+        return load_grader(checkpoints, name)
+    network = whole_network(architecture, image_size)
+    return NetworkGrader(predictor(network, load_checkpoint(checkpoints, name, network.shapes())), image_size)
+
+
 def score_with_each(rows: DataFrame, source: Source, graders: Sequence[Grader]) -> DataFrame:
     """Replace the images by ``logits_0``, ``logits_1``, ..., one list per grader.
 
@@ -97,13 +126,13 @@ def score_with_each(rows: DataFrame, source: Source, graders: Sequence[Grader])
     if any(grader.constants != graders[0].constants for grader in graders):
         raise ValueError("graders that are scored together must normalise their input alike")
     stems = [b"".join(grader.weights[name].tobytes() for name in STEM_FEATURES.shapes()) for grader in graders]
-    columns = [f"_features_{stems.index(stem)}" for stem in stems]
-    outputs = [grader.feature_output(column) for column, grader in dict(zip(columns, graders)).items()]
-    logits = {
-        f"logits_{index}": F.when(F.isnotnull(column), head_logits(grader.weights, column))
-        for index, (grader, column) in enumerate(zip(graders, columns))
-    }
-    return transform_images(rows, source, graders[0].input_steps(), outputs).withColumns(logits).drop(*columns)
+    outputs, logits = {}, {}
+    for index, grader in enumerate(graders):
+        features = f"_features_{stems.index(stems[index])}"
+        outputs.setdefault(features, grader.feature_output(features))
+        logits[f"logits_{index}"] = F.when(F.isnotnull(features), head_logits(grader.weights, features))
+    scored = transform_images(rows, source, graders[0].input_steps(), list(outputs.values()))
+    return scored.withColumns(logits).drop(*outputs)
 
 
 def mean_probabilities(logits: Sequence[str], n_classes: int = N_GRADES) -> Column:

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +14,14 @@ _MAX_BROADCAST_BYTES = 256 << 20
 
 def token_fault(length: int = SEQUENCE_LENGTH, vocabulary: int = VOCABULARY_SIZE) -> Column:
     """Why ``tokens`` cannot go into a rectangular dataset; null if they can."""
-    return F.expr(
-        f"CASE WHEN tokens IS NULL THEN 'no_tokens' WHEN size(tokens) != {length} THEN 'bad_length' "
-        f"WHEN sort_array(tokens)[0] >= 0 AND array_max(tokens) < {vocabulary} THEN NULL ELSE 'bad_token' END"
+    in_range = (F.array_min("tokens") >= 0) & (F.array_max("tokens") < vocabulary)
+    # A search for something that is absent gives null, rather than false, if the list holds a null.
+    has_no_null = F.array_contains("tokens", -1).isNotNull()
+    return (
+        F.when(F.isnull("tokens"), "no_tokens")
+        .when(F.size("tokens") != length, "bad_length")
+        .when(in_range & has_no_null, None)
+        .otherwise("bad_token")
     )
 
 
@@ -24,50 +30,62 @@ def binary_labelled(rows: DataFrame) -> DataFrame:
     return rows.where("label IN (0, 1)").withColumn("label", F.expr("int(label = 1)"))
 
 
-def embed(rows: DataFrame, vectors: DataFrame, vocabulary: int = VOCABULARY_SIZE,
-          max_broadcast_bytes: int = _MAX_BROADCAST_BYTES) -> DataFrame:
-    """Replace valid ``tokens`` by ``n_words`` and ``features``, the mean vector of the words.
-
-    Words are the tokens other than the padding 0 that have a vector; without any, the mean is
-    all zero. Vectors that fit the limit are broadcast, larger ones are joined.
-    """
-    words = vectors.where(f"token BETWEEN 1 AND {vocabulary - 1}")
-    width = words.agg(F.max(F.size("embedding"))).first()[0] or 1
-    words = words.selectExpr(
-        "token", f"transform(sequence(0, {width - 1}), i -> coalesce(double(get(embedding, i)), 0D)) AS embedding"
-    )
-    if 8 * vocabulary * (width + 1) <= max_broadcast_bytes:
-        return _embed_by_broadcast(rows, words, vocabulary, width)
-    return _embed_by_join(rows, words, width)
-
-
-def _embed_by_broadcast(rows: DataFrame, words: DataFrame, vocabulary: int, width: int) -> DataFrame:
-    fetched = words.toArrow()
-    # The last column is 1 for a word, so that summing a row's entries also counts its words.
-    table = np.zeros((vocabulary, width + 1))
-    embeddings = fetched["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    table[fetched["token"].to_numpy()] = np.c_[embeddings, np.ones(len(embeddings))]
-    shared = rows.sparkSession.sparkContext.broadcast(table)
-
-    @F.arrow_udf("struct<n_words: int, features: array<double>>")
-    def mean_vector(tokens: pa.Array) -> pa.Array:
-        totals = np.zeros((len(tokens), width + 1))
-        for position in np.sort(tokens.flatten().to_numpy().reshape(len(tokens), -1)).T:
-            totals += shared.value[position]
-        means = totals[:, :width] / np.maximum(totals[:, width:], 1)
-        features = pa.ListArray.from_arrays(np.arange(len(tokens) + 1, dtype=np.int32) * width, means.ravel())
-        return pa.StructArray.from_arrays([totals[:, width].astype(np.int32), features], ["n_words", "features"])
-
-    return rows.withColumn("_mean", mean_vector("tokens")).select("*", "_mean.*").drop("_mean", "tokens")
-
-
-def _embed_by_join(rows: DataFrame, words: DataFrame, width: int) -> DataFrame:
-    keyed = rows.withColumn("_text", F.expr("unhex(sha2(string(sort_array(tokens)), 256))"))
-    occurrences = keyed.dropDuplicates(["_text"]).selectExpr("_text", "explode(array_remove(tokens, 0)) AS token")
-    means = lookup(occurrences, words, "token").groupBy("_text").agg(
-        F.expr("int(count(*)) AS n_words"),
-        F.expr(f"array({', '.join(f'avg(embedding[{index}])' for index in range(width))}) AS features"),
-    )
-    return lookup(keyed, means, "_text", "left").drop("_text", "tokens").withColumns(
-        {"n_words": F.expr("coalesce(n_words, 0)"), "features": F.expr(f"coalesce(features, array_repeat(0D, {width}))")}
-    )
+class WordVectors:
+    """A table of ``token`` and ``embedding``. It is broadcast if it fits the limit, and joined otherwise."""
+
+    def __init__(
+        self, vectors: DataFrame, vocabulary: int = VOCABULARY_SIZE, max_broadcast_bytes: int = _MAX_BROADCAST_BYTES
+    ):
+        words = vectors.where(F.col("token").between(1, vocabulary - 1))
+        self._width = words.agg(F.max(F.size("embedding"))).first()[0] or 1
+        padded = f"transform(sequence(0, {self._width - 1}), i -> coalesce(double(get(embedding, i)), 0D))"
+        self._words = words.select("token", F.expr(padded).alias("embedding"))
+        fits = 8 * vocabulary * (self._width + 1) <= max_broadcast_bytes
+        self._table = self._broadcast(vocabulary) if fits else None
+
+    def embed(self, rows: DataFrame) -> DataFrame:
+        """Replace valid ``tokens`` by ``n_words`` and ``features``, the mean vector of the words.
+
+        Words are the tokens other than the padding 0 that have a vector. Without any, the mean is all zero.
+        """
+        return self._embed_by_join(rows) if self._table is None else self._embed_by_broadcast(rows)
+
+    def _broadcast(self, vocabulary: int) -> Broadcast:
+        """A matrix with a row per token. Its last column is 1 for a word, so that a sum also counts the words."""
+        fetched = self._words.toArrow()
+        embeddings = fetched["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, self._width)
+        table = np.zeros((vocabulary, self._width + 1))
+        table[fetched["token"].to_numpy()] = np.c_[embeddings, np.ones(len(embeddings))]
+        return self._words.sparkSession.sparkContext.broadcast(table)
+
+    def _embed_by_broadcast(self, rows: DataFrame) -> DataFrame:
+        table = self._table
+        width = self._width
+
+        @F.arrow_udf("struct<n_words: int, features: array<double>>")
+        def mean_vector(tokens: pa.Array) -> pa.Array:
+            totals = np.zeros((len(tokens), width + 1))
+            # Sorted, so that the order of the words does not even change the last bit.
+            for position in np.sort(tokens.flatten().to_numpy().reshape(len(tokens), -1)).T:
+                totals += table.value.take(position, axis=0)
+            means = totals[:, :width] / np.maximum(totals[:, width:], 1)
+            features = pa.ListArray.from_arrays(np.arange(len(tokens) + 1, dtype=np.int32) * width, means.ravel())
+            return pa.StructArray.from_arrays([totals[:, width].astype(np.int32), features], ["n_words", "features"])
+
+        return rows.withColumn("_mean", mean_vector("tokens")).select("*", "_mean.*").drop("_mean", "tokens")
+
+    def _embed_by_join(self, rows: DataFrame) -> DataFrame:
+        """Each distinct text is looked up once, however many rows repeat it."""
+        keyed = rows.withColumn("_text", F.expr("unhex(sha2(string(sort_array(tokens)), 256))"))
+        occurrences = keyed.dropDuplicates(["_text"]).selectExpr("_text", "explode(array_remove(tokens, 0)) AS token")
+        mean = F.array(*(F.avg(F.col("embedding")[index]) for index in range(self._width)))
+        means = (
+            lookup(occurrences, self._words, "token")
+            .groupBy("_text")
+            .agg(F.count("*").cast("int").alias("n_words"), mean.alias("features"))
+        )
+        without_words = {
+            "n_words": F.coalesce("n_words", F.lit(0)),
+            "features": F.coalesce("features", F.array_repeat(F.lit(0.0), self._width)),
+        }
+        return lookup(keyed, means, "_text", "left").drop("_text", "tokens").withColumns(without_words)

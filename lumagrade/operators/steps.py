@@ -254,7 +254,11 @@ class Denormalise(Step):
 TRAINING_AUGMENTATION = Sometimes([RandomAffine()], chance=0.5)
 
 
-def model_input(augmentation: Steps = (), mean: Sequence[float] = TRAINING_MEAN, std: Sequence[float] = TRAINING_STD,
-                size: int = IMAGE_SIZE) -> Steps:
+def model_input(
+    augmentation: Steps = (),
+    mean: Sequence[float] = TRAINING_MEAN,
+    std: Sequence[float] = TRAINING_STD,
+    size: int = IMAGE_SIZE,
+) -> Steps:
     """The steps from a decoded photograph to what a network takes."""
     return [pixels.to_rgb, Resize(size, size), *augmentation, ToTensor(), Normalise(mean, std)]

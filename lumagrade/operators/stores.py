@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lumagrade.functions.paths import image_path, is_png
 from lumagrade.operators.image_outputs import Output
 from lumagrade.operators.images import PNG_FILES, transform_images
-from lumagrade.operators.joins import broadcast_if_small, fits_broadcast, lookup, wide_lookup
+from lumagrade.operators.joins import fits_broadcast, lookup, narrow_side, wide_lookup
 from lumagrade.operators.ordering import with_position
 from lumagrade.operators.steps import Steps
 from lumagrade.runtime import spread
@@ -58,7 +58,7 @@ def graded_photographs(files: DataFrame, root: str = CLASS_ROOT) -> DataFrame:
 
 def sort_by_class(store: DataFrame, labels: DataFrame) -> DataFrame:
     """The labelled files of a flat store that have bytes, each with its ``file_path`` in a class layout."""
-    labelled = store.where("file_bytes IS NOT NULL").join(broadcast_if_small(labels), "id_code")
+    labelled = store.where("file_bytes IS NOT NULL").join(narrow_side(labels), "id_code")
     return labelled.withColumn("file_path", image_path(CLASS_ROOT, "id_code", "diagnosis"))
 
 

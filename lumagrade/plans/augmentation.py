@@ -8,12 +8,21 @@ from lumagrade.functions.pixels import tile, to_rgb
 from lumagrade.functions.png import encode_png
 from lumagrade.operators.image_outputs import ENERGY, PIXELS, SIZE, TENSOR, VALUE_COUNT
 from lumagrade.operators.images import RASTERS, stack_tensors, tensor_batches, transform_images
-from lumagrade.operators.joins import broadcast_if_small, wide_lookup
+from lumagrade.operators.joins import narrow_side, wide_lookup
 from lumagrade.operators.labels import is_graded
 from lumagrade.operators.sampling import attach_draws, balanced_draws, batch_number
 from lumagrade.operators.steps import (
-    TRAINING_AUGMENTATION, ColourJitter, Denormalise, RandomAffine, RandomCrop, RandomFlips, Sometimes, Step,
-    Steps, model_input, with_draws,
+    TRAINING_AUGMENTATION,
+    ColourJitter,
+    Denormalise,
+    RandomAffine,
+    RandomCrop,
+    RandomFlips,
+    Sometimes,
+    Step,
+    Steps,
+    model_input,
+    with_draws,
 )
 from lumagrade.plans.inputs import TENSOR_BYTES, deliver, sound_rasters
 from lumagrade.runtime import materialise, ship_package, spread
@@ -62,14 +71,21 @@ def random_colour_jitter(spark: SparkSession, tables: str, seed: int = SEED, epo
     return _augmented(spark, tables, Sometimes([ColourJitter()]), seed, epoch, *parameters)
 
 
-def random_crop(spark: SparkSession, tables: str, height: int = 16, width: int = 16, seed: int = SEED,
-                epoch: int = 1) -> DataFrame:
+def random_crop(
+    spark: SparkSession, tables: str, height: int = 16, width: int = 16, seed: int = SEED, epoch: int = 1
+) -> DataFrame:
     """Cut a window out of every photograph at a random place."""
     return _augmented(spark, tables, RandomCrop(height, width), seed, epoch, "top_row", "left_column")
 
 
-def training_transform(spark: SparkSession, tables: str, out: str | None = None, steps: Steps = _TRAINING_STEPS,
-                       seed: int = SEED, epoch: int = 1) -> DataFrame:
+def training_transform(
+    spark: SparkSession,
+    tables: str,
+    out: str | None = None,
+    steps: Steps = _TRAINING_STEPS,
+    seed: int = SEED,
+    epoch: int = 1,
+) -> DataFrame:
     """Apply steps that end in a tensor: by default resize, sometimes rotate and shear, scale and normalise.
 
     Reports each photograph's random parameters. Given ``out``, the tensors go to ``<out>/images``.
@@ -78,8 +94,9 @@ def training_transform(spark: SparkSession, tables: str, out: str | None = None,
     return deliver(drawn, steps, TENSOR, [VALUE_COUNT, ENERGY], out).drop("shape", "values")
 
 
-def full_augmentation(spark: SparkSession, tables: str, out: str | None = None, window: int = 288, seed: int = SEED,
-                      epoch: int = 1) -> DataFrame:
+def full_augmentation(
+    spark: SparkSession, tables: str, out: str | None = None, window: int = 288, seed: int = SEED, epoch: int = 1
+) -> DataFrame:
     """The training transform with every optional step: crop, both flips, and jitter and warp under one gate."""
     steps = model_input([RandomCrop(window, window), RandomFlips(), Sometimes([ColourJitter(), RandomAffine()])])
     return training_transform(spark, tables, out, steps, seed, epoch).drop("top_fraction", "left_fraction")
@@ -91,8 +108,9 @@ def _epoch_draws(spark: SparkSession, tables: str, seed: int, epoch: int, n_draw
     return with_draws(draws, _TRAINING_STEPS, "draw_no", seed, epoch).withColumn("batch_no", batch_number("draw_no"))
 
 
-def balanced_augmented_epoch(spark: SparkSession, tables: str, out: str | None = None, seed: int = SEED,
-                             epoch: int = 1) -> DataFrame:
+def balanced_augmented_epoch(
+    spark: SparkSession, tables: str, out: str | None = None, seed: int = SEED, epoch: int = 1
+) -> DataFrame:
     """Make one epoch of class-balanced draws, each resized, augmented on its own and normalised.
 
     Given ``out``, the stacked tensors and labels go to ``<out>/batches``, one row per batch.
@@ -118,6 +136,6 @@ def preview_training_batch(spark: SparkSession, tables: str, seed: int = SEED, e
         return pa.table({"n_images": [len(batch)], "title": [title], "png": [encode_png(grid)]})
 
     ship_package(spark)
-    draws = broadcast_if_small(materialise(_epoch_draws(spark, tables, seed, epoch, n_draws=BATCH_SIZE)))
+    draws = narrow_side(materialise(_epoch_draws(spark, tables, seed, epoch, n_draws=BATCH_SIZE)))
     batch = sound_rasters(spark, tables).join(draws, "raster_id").groupBy("batch_no")
     return batch.applyInArrow(draw_grid, "n_images bigint, title string, png binary")

@@ -1,21 +1,23 @@
 """Cross-validate a binary classifier on token rows, and predict the test rows with all folds together."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumagrade.functions.scores import mean_in_order, sigmoid, threshold
-from lumagrade.operators.epochs import Schedule, TrainingRun, run_epochs
-from lumagrade.operators.history import append_tagged
-from lumagrade.operators.sampling import fold_views, with_folds
-from lumagrade.operators.scoring import head_logits
-from lumagrade.operators.sequences import embed
-from lumagrade.operators.trainers import BinaryHeadTrainer, FeatureScale, feature_scale
+from lumagrade.networks.layers import Weights
+from lumagrade.operators.epochs import Schedule
+from lumagrade.operators.fold_training import train_binary_folds
+from lumagrade.operators.heads import head_logits
+from lumagrade.operators.joins import append_tagged
+from lumagrade.operators.sampling import with_folds
+from lumagrade.operators.sequences import WordVectors
 from lumagrade.plans.datasets import checked_sequences
-from lumagrade.runtime import map_concurrently, output_folder
+from lumagrade.runtime import output_folder
 from lumagrade.settings import N_FOLDS, SEED
 from lumagrade.sources.checkpoints import reload_checkpoint
 from lumagrade.sources.outputs import RunFolder, publish, publish_csv
@@ -28,37 +30,42 @@ log = logging.getLogger(__name__)
 _PREVIEW_ROWS = 5
 
 
-def cross_validate_submission(spark: SparkSession, tables: str, out: str | None = None, n_folds: int = N_FOLDS,
-                              epochs: int = 3, cut: float = 0.5, seed: int = SEED,
-                              learning_rate: float = 0.1) -> DataFrame:
+def cross_validate_submission(
+    spark: SparkSession,
+    tables: str,
+    out: str | None = None,
+    n_folds: int = N_FOLDS,
+    epochs: int = 3,
+    cut: float = 0.5,
+    seed: int = SEED,
+    learning_rate: float = 0.1,
+) -> DataFrame:
     """Train a logistic classifier on mean word vectors per stratified fold, and average the test probabilities.
 
-    Each fold keeps its epoch with the best held-out macro-F1 in ``<out>/fold_<k>/best``. Folds
-    train side by side, and a restart skips the finished ones. A test row is predicted 1 above the
-    threshold ``cut``. ``<out>/submission`` gets the CSV, ``<out>/history`` each epoch's loss and
-    score, and ``<out>/set_aside`` the rows with bad tokens, labels or ids.
+    Each fold keeps its epoch with the best held-out macro-F1 in ``<out>/fold_<k>/best``, and a
+    restart skips the finished folds. A test row is predicted 1 above the threshold ``cut``.
+    ``<out>/submission`` gets the CSV, ``<out>/history`` each epoch's loss and score, and
+    ``<out>/set_aside`` the rows with bad tokens, labels or ids.
     """
-    schedule, folds = Schedule(epochs, learning_rate, seed, decay_every=1, decay=0.5), range(1, n_folds + 1)
+    schedule = Schedule(epochs, learning_rate, seed, decay_every=1, decay=0.5)
     run = RunFolder(spark, output_folder(spark, out), {"tables": tables, "n_folds": n_folds} | asdict(schedule))
     checked = checked_sequences(spark, tables)
     run.table("set_aside", lambda: checked.where("status != 'ok'"))
-    usable = checked.where("status = 'ok'").select("dataset", "row_no", "qid", "label", "tokens")
-    vectors = run.table("vectors", lambda: embed(usable, read_table(spark, tables, "token_vectors")))
-    labelled = vectors.where("dataset = 'train'").select("row_no", "label", "features")
-    folded = run.table("folds", lambda: with_folds(labelled, "row_no", "label", n_folds, seed))
+    training = checked.where("status = 'ok' AND dataset = 'train'").select("row_no", "label", "tokens")
+    test = checked.where("status = 'ok' AND dataset = 'test'").select("row_no", "qid", "tokens")
+    vectors = WordVectors(read_table(spark, tables, "token_vectors"))
 
-    fold_runs, models = zip(*map_concurrently(spark, lambda fold: _train_fold(run, folded, fold, schedule), folds))
-    histories = {fold: fold_run.history_table(spark) for fold, fold_run in zip(folds, fold_runs)}
+    def embed_in_folds() -> DataFrame:
+        embedded = vectors.embed(with_folds(training, "row_no", "label", n_folds, seed))
+        return embedded.select("row_no", "label", "fold", F.col("features").cast("array<float>"))
+
+    fold_runs = train_binary_folds(run, run.table("folds", embed_in_folds), n_folds, schedule)
+    histories = {fold: fold_run.history_table() for fold, fold_run in fold_runs.items()}
     run.table("history", lambda: append_tagged(histories, "fold").coalesce(1))
 
-    scored = vectors.where("dataset = 'test'").select("row_no", "qid", F.array(*models).alias("fold_probabilities"))
-    averaged = scored.withColumn("probability", mean_in_order([F.col("fold_probabilities")[k] for k in range(n_folds)]))
-    decided = averaged.withColumns(
-        {
-            "prediction": threshold(F.col("probability"), cut),
-            "cv_macro_f1": F.lit(fmean(fold_run.best["val_metric"] or 0.0 for fold_run in fold_runs)),
-        }
-    )
+    heads = [reload_checkpoint(spark, fold_run.best_checkpoint) for fold_run in fold_runs.values()]
+    score = fmean(fold_run.best["val_metric"] or 0.0 for fold_run in fold_runs.values())
+    decided = _predict_together(vectors.embed(test), heads, cut).withColumn("cv_macro_f1", F.lit(score))
     predictions = publish(decided, run / "predictions")
     publish_csv(predictions, run / "submission", ["qid", "prediction"], ["row_no"])
     first = predictions.orderBy("row_no").select("qid", "prediction").take(_PREVIEW_ROWS)
@@ -66,10 +73,10 @@ def cross_validate_submission(spark: SparkSession, tables: str, out: str | None
     return predictions
 
 
-def _train_fold(run: RunFolder, folded: DataFrame, fold: int, schedule: Schedule) -> tuple[TrainingRun, Column]:
-    """Train one fold unless it is finished. Returns its run and its reloaded best model's probability of label 1."""
-    name, (training, validation) = f"fold_{fold}", fold_views(folded, fold)
-    facts = run.facts(f"{name}/training_set", lambda: {"n_train": training.count(), "scale": feature_scale(training)})
-    trainer = BinaryHeadTrainer(training, validation, facts["n_train"], FeatureScale(*facts["scale"]), schedule)
-    fold_run = run_epochs(run.spark, run / name, trainer, schedule)
-    return fold_run, sigmoid(head_logits(reload_checkpoint(run.spark, fold_run.best_checkpoint))[0])
+def _predict_together(test: DataFrame, heads: Sequence[Weights], cut: float) -> DataFrame:
+    probabilities = F.array(*(sigmoid(head_logits(head)[0]) for head in heads))
+    return (
+        test.select("row_no", "qid", probabilities.alias("fold_probabilities"))
+        .withColumn("probability", mean_in_order([F.col("fold_probabilities")[k] for k in range(len(heads))]))
+        .withColumn("prediction", threshold(F.col("probability"), cut))
+    )

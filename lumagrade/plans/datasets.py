@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumagrade.functions.pixels import to_rgb
-from lumagrade.operators.history import append_tagged
 from lumagrade.operators.image_outputs import CHECKSUM, SIZE, TENSOR, WEIGHTED_SUM, measure
+from lumagrade.operators.joins import append_tagged
 from lumagrade.operators.labels import is_graded
 from lumagrade.operators.ordering import first_rows
-from lumagrade.operators.sequences import embed, token_fault
+from lumagrade.operators.sequences import WordVectors, token_fault
 from lumagrade.operators.steps import ToTensor
 from lumagrade.operators.stores import TEST_STORE, TRAIN_STORE, image_dataset, measure_listed
 from lumagrade.plans.inputs import TENSOR_BYTES, image_store
@@ -96,8 +96,8 @@ def sequence_dataset_check(spark: SparkSession, tables: str, out: str | None = N
 def embed_sequences(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Reduce every valid token row to the mean of its word vectors, stored in ``<out>/vectors``."""
     valid = checked_sequences(spark, tables).where(token_fault().isNull()).select("dataset", "row_no", "tokens")
-    vectors = publish(embed(valid, read_table(spark, tables, "token_vectors")), f"{output_folder(spark, out)}/vectors")
-    return vectors.selectExpr(
+    embedded = WordVectors(read_table(spark, tables, "token_vectors")).embed(valid)
+    return publish(embedded, f"{output_folder(spark, out)}/vectors").selectExpr(
         "dataset",
         "row_no",
         "n_words",

@@ -5,16 +5,16 @@ default to a single epoch. Started again on the same ``out``, also with more epo
 continue where they stopped.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lumagrade.networks.architectures import STEM, convnet, initial_weights, residual_network
+from lumagrade.networks.architectures import STEM, convnet, initial_weights, whole_network
 from lumagrade.networks.layers import Chain, Weights
 from lumagrade.networks.onnx import predictor
 from lumagrade.operators.epochs import Schedule, TrainingRun, run_epochs
 from lumagrade.operators.image_outputs import network_output
 from lumagrade.operators.images import PNG_FILES, transform_images
-from lumagrade.operators.joins import broadcast_if_small
 from lumagrade.operators.labels import absent_classes, class_sizes
 from lumagrade.operators.sampling import split_exact
 from lumagrade.operators.scoring import Grader
@@ -22,7 +22,7 @@ from lumagrade.operators.steps import model_input
 from lumagrade.operators.stores import graded_photographs
 from lumagrade.operators.trainers import NetworkTrainer
 from lumagrade.plans.training import train_on_samples
-from lumagrade.runtime import output_folder, spread
+from lumagrade.runtime import output_folder, pack, spread
 from lumagrade.settings import IMAGE_SIZE, SEED
 from lumagrade.sources.checkpoints import load_checkpoint, reload_checkpoint
 from lumagrade.sources.outputs import RunFolder
@@ -30,12 +30,22 @@ from lumagrade.sources.tables import read_table
 
 __all__ = ["train_convnet", "finetune_deep_backbone"]
 
+log = logging.getLogger(__name__)
+
 # How the head alone is trained on the several hundred features of a backbone.
 _HEAD_EPOCHS, _HEAD_LEARNING_RATE = 8, 0.01
 
 
-def train_network(photographs: DataFrame, network: Chain, start: Weights, schedule: Schedule, target: str,
-                  image_size: int = IMAGE_SIZE, head_first: bool = False, min_shards: int = 8) -> TrainingRun:
+def train_network(
+    photographs: DataFrame,
+    network: Chain,
+    start: Weights,
+    schedule: Schedule,
+    target: str,
+    image_size: int = IMAGE_SIZE,
+    head_first: bool = False,
+    min_shards: int = 8,
+) -> TrainingRun:
     """Train from the weights ``start`` on rows of ``file_path``, ``label`` and ``file_bytes``, holding a fifth out.
 
     With ``head_first`` the last layer ``fc`` is trained alone beforehand, so that a new head's
@@ -45,52 +55,82 @@ def train_network(photographs: DataFrame, network: Chain, start: Weights, schedu
     run = RunFolder(photographs.sparkSession, target, {"image_size": image_size} | schedule.fixed_settings())
     steps, outputs = [], []
     if head_first:
-        backbone = predictor(Chain(*network.layers[:-1]), start)
-        steps, outputs = model_input(size=image_size), [network_output("features", backbone)]
-    files = run.table("files", lambda: transform_images(spread(photographs), PNG_FILES, steps, outputs))
+        steps = model_input(size=image_size)
+        outputs = [network_output("features", predictor(_backbone(network), start))]
+
+    def decode_all() -> DataFrame:
+        return pack(transform_images(spread(photographs), PNG_FILES, steps, outputs).drop("faulty_bytes"))
+
+    files = run.table("files", decode_all)
     samples = run.table("split", lambda: split_exact(files.where("fault IS NULL"), "file_path", seed=schedule.seed))
     if head_first:
-        head_run, head_schedule = RunFolder(run.spark, run / "head", {}), Schedule(_HEAD_EPOCHS, _HEAD_LEARNING_RATE, schedule.seed)
-        head = train_on_samples(head_run, Grader({}), photographs, samples, head_schedule, augment=False)
-        start = start | reload_checkpoint(run.spark, head.run.best_checkpoint)
-
+        start = start | _train_head_alone(run, photographs, samples, schedule.seed)
     sizes = class_sizes(samples.where("split = 'train'"), "label")
     absent_classes(sizes)
-    assigned = photographs.join(broadcast_if_small(samples.select("file_path", "split")), "file_path")
-    training, validation = (assigned.where(F.col("split") == name).drop("split") for name in ("train", "val"))
-    n_train = sum(sizes.values())
-    trainer = NetworkTrainer(network, start, training, validation, n_train, schedule, image_size, min_shards)
+    contents = photographs.select("file_path", "file_bytes")
+    trainer = NetworkTrainer(network, start, contents, samples, sum(sizes.values()), schedule, image_size, min_shards)
     return run_epochs(run.spark, target, trainer, schedule)
 
 
-def _learning_curve(spark: SparkSession, run: TrainingRun) -> DataFrame:
-    return run.history_table(spark).selectExpr(
-        "epoch", "train_loss", "train_metric AS train_accuracy", "val_loss", "val_metric AS val_accuracy", "saved"
-    )
-
-
-def train_convnet(spark: SparkSession, tables: str, out: str | None = None, epochs: int = 1,
-                  learning_rate: float = 1e-4, seed: int = SEED, image_size: int = IMAGE_SIZE) -> DataFrame:
+def train_convnet(
+    spark: SparkSession,
+    tables: str,
+    out: str | None = None,
+    epochs: int = 1,
+    learning_rate: float = 1e-4,
+    seed: int = SEED,
+    image_size: int = IMAGE_SIZE,
+) -> DataFrame:
     """Train the six convolutions and the two dense layers from scratch, and return the learning curve."""
     photographs = graded_photographs(read_table(spark, tables, "input_files"))
-    network, schedule, out = convnet(image_size), Schedule(epochs, learning_rate, seed), output_folder(spark, out)
-    run = train_network(photographs, network, initial_weights(network, seed), schedule, out, image_size)
-    return _learning_curve(spark, run)
-
-
-def finetune_deep_backbone(spark: SparkSession, tables: str, out: str | None = None, epochs: int = 1,
-                           learning_rate: float = 3e-5, seed: int = SEED, image_size: int = IMAGE_SIZE,
-                           checkpoint_name: str = "pretrained") -> DataFrame:
+    network = convnet(image_size)
+    start = initial_weights(network, seed)
+    schedule = Schedule(epochs, learning_rate, seed)
+    return _learning_curve(train_network(photographs, network, start, schedule, output_folder(spark, out), image_size))
+
+
+def finetune_deep_backbone(
+    spark: SparkSession,
+    tables: str,
+    out: str | None = None,
+    epochs: int = 1,
+    learning_rate: float = 3e-5,
+    seed: int = SEED,
+    image_size: int = IMAGE_SIZE,
+    checkpoint_name: str = "pretrained",
+    full_width: bool = False,
+) -> DataFrame:
     """Fine-tune every block of the 101-layer residual network under a new head, and return the learning curve.
 
-    The stem comes from the checkpoint and stays frozen. Blocks start from the checkpoint too
-    where it has them, and otherwise as their shortcuts.
+    The stem comes from the checkpoint and stays frozen. It has 16 channels, or with ``full_width``
+    the usual 64. Blocks start from the checkpoint too where it has them, and otherwise as their
+    shortcuts.
     """
     photographs = graded_photographs(read_table(spark, tables, "input_files"))
-    network, schedule, out = residual_network(), Schedule(epochs, learning_rate, seed), output_folder(spark, out)
-    backbone = Chain(*network.layers[:-1]).shapes()
-    blocks = backbone.keys() - STEM.shapes().keys()
-    pretrained = load_checkpoint(read_table(spark, tables, "checkpoints"), checkpoint_name, backbone, optional=blocks)
+    network = whole_network("full_residual" if full_width else "residual")
+    shapes = _backbone(network).shapes()
+    blocks = shapes.keys() - STEM.shapes().keys()
+    pretrained = load_checkpoint(read_table(spark, tables, "checkpoints"), checkpoint_name, shapes, optional=blocks)
+    if untrained := blocks - pretrained.keys():
+        log.warning("'%s' lacks %d of the blocks' tensors, which start untrained", checkpoint_name, len(untrained))
     start = initial_weights(network, seed) | pretrained
-    run = train_network(photographs, network, start, schedule, out, image_size, head_first=True)
-    return _learning_curve(spark, run)
+    schedule = Schedule(epochs, learning_rate, seed)
+    run = train_network(photographs, network, start, schedule, output_folder(spark, out), image_size, head_first=True)
+    return _learning_curve(run)
+
+
+def _backbone(network: Chain) -> Chain:
+    return Chain(*network.layers[:-1])
+
+
+def _train_head_alone(run: RunFolder, photographs: DataFrame, samples: DataFrame, seed: int) -> Weights:
+    folder = RunFolder(run.spark, run / "head", {})
+    schedule = Schedule(_HEAD_EPOCHS, _HEAD_LEARNING_RATE, seed)
+    head = train_on_samples(folder, Grader({}), photographs, samples, schedule, augment=False)
+    return reload_checkpoint(run.spark, head.run.best_checkpoint)
+
+
+def _learning_curve(run: TrainingRun) -> DataFrame:
+    return run.history_table().selectExpr(
+        "epoch", "train_loss", "train_metric AS train_accuracy", "val_loss", "val_metric AS val_accuracy", "saved"
+    )

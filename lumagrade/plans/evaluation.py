@@ -8,8 +8,19 @@ from lumagrade.operators.history import best_epoch
 from lumagrade.operators.joins import lookup
 from lumagrade.operators.log_lines import EPOCH, IMAGE_LINE, RUN, held_out_lines, image_predictions, scored_test_rows
 from lumagrade.operators.metrics import (
-    SCORE_DECIMALS, accuracy, average_folds, binary_counts, binary_outcomes, class_outcomes, confusion_cells,
-    correct_count, f1, macro_f1, occurring_f1s, sweep_thresholds, threshold_rank,
+    SCORE_DECIMALS,
+    accuracy,
+    average_folds,
+    binary_counts,
+    binary_outcomes,
+    class_outcomes,
+    confusion_cells,
+    correct_count,
+    f1,
+    macro_f1,
+    occurring_f1s,
+    sweep_thresholds,
+    threshold_rank,
 )
 from lumagrade.operators.sequences import binary_labelled
 from lumagrade.plans.inputs import training_labels
@@ -106,15 +117,22 @@ def out_of_fold_predictions(spark: SparkSession, tables: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, tables: str) -> DataFrame:
     """Choose each run's output threshold by the macro-F1 of its folds' last held-out probabilities."""
-    histogram = _held_out(spark, tables).groupBy(*EPOCH, threshold_rank(sigmoid("logit")).alias("rank")).agg(
-        F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
+    # An epoch's histogram has at most 100 ranks, however many rows it held out.
+    last_histograms = (
+        _held_out(spark, tables)
+        .groupBy(*EPOCH, threshold_rank(sigmoid("logit")).alias("rank"))
+        .agg(F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives"))
+        .groupBy(*EPOCH)
+        .agg(F.expr("collect_list(struct(rank, positives, negatives)) AS histogram"))
+        .groupBy(*RUN)
+        .agg(F.max_by("histogram", "epoch").alias("histogram"))
     )
-    last = histogram.withColumn("last_epoch", F.expr("max(epoch) OVER (PARTITION BY run_id, fold)"))
-    return sweep_thresholds(last.where("epoch = last_epoch"), ["run_id"])
+    return sweep_thresholds(last_histograms.select("run_id", F.inline("histogram")), ["run_id"])
 
 
-def fold_ensemble_submission(spark: SparkSession, tables: str, out: str | None = None, n_folds: int = N_FOLDS,
-                             cut: float = 0.5) -> DataFrame:
+def fold_ensemble_submission(
+    spark: SparkSession, tables: str, out: str | None = None, n_folds: int = N_FOLDS, cut: float = 0.5
+) -> DataFrame:
     """Average each run's saved test probabilities over its folds, and apply the threshold.
 
     ``<out>/submission`` gets a CSV per run. Ids that lack a fold are left out of it, and reported

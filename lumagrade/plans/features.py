@@ -12,7 +12,7 @@ from lumagrade.operators.scoring import Grader, load_stem
 from lumagrade.operators.steps import model_input
 from lumagrade.operators.stores import TEST_STORE, folder_files
 from lumagrade.plans.inputs import sound_rasters
-from lumagrade.runtime import output_folder, spread
+from lumagrade.runtime import output_folder, pack, spread
 from lumagrade.sources.checkpoints import load_checkpoint
 from lumagrade.sources.outputs import publish, publish_with_quarantine
 from lumagrade.sources.tables import read_table
@@ -24,19 +24,22 @@ _TRUNK_FEATURE_BYTES = 4 * 48 * 33 * 33
 
 def publish_raster_features(spark: SparkSession, tables: str, stem: Grader, out: str) -> DataFrame:
     """Store ``raster_id``, ``diagnosis`` and the stem's ``features`` of every sound raster in ``<out>/features``."""
-    return publish(stem.features(spread(sound_rasters(spark, tables, "diagnosis")), RASTERS), f"{out}/features")
+    features = stem.features(spread(sound_rasters(spark, tables, "diagnosis")), RASTERS)
+    return publish(pack(features), f"{out}/features")
 
 
-def frozen_stem_features(spark: SparkSession, tables: str, out: str | None = None,
-                         checkpoint_name: str = "pretrained") -> DataFrame:
+def frozen_stem_features(
+    spark: SparkSession, tables: str, out: str | None = None, checkpoint_name: str = "pretrained"
+) -> DataFrame:
     """Compute and store the pretrained stem's sixteen features of every photograph."""
     stem = load_stem(read_table(spark, tables, "checkpoints"), checkpoint_name)
     stored = publish_raster_features(spark, tables, stem, output_folder(spark, out))
     return stored.selectExpr("raster_id", "posexplode(cast(features AS array<double>)) AS (feature_no, feature_value)")
 
 
-def convnet_trunk_features(spark: SparkSession, tables: str, out: str | None = None,
-                           checkpoint_name: str = "convnet") -> DataFrame:
+def convnet_trunk_features(
+    spark: SparkSession, tables: str, out: str | None = None, checkpoint_name: str = "convnet"
+) -> DataFrame:
     """Run the six convolutions over the test photographs and store 52,272 features each in ``<out>/features``.
 
     Unreadable files are reported in that table's quarantine.

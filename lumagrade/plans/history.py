@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from lumagrade.functions.scores import finite_or_null, is_finite
 from lumagrade.operators.history import (
-    append_tagged, batch_report_line, best_epoch, early_stop, epoch_report_line, mark_improvements, running_loss,
+    batch_report_line,
+    best_epoch,
+    early_stop,
+    epoch_report_line,
+    mark_improvements,
+    running_loss,
 )
-from lumagrade.operators.joins import lookup
-from lumagrade.operators.log_lines import EPOCH, RUN, batch_lines, epoch_lines, validation_scores
+from lumagrade.operators.joins import append_tagged, lookup
+from lumagrade.operators.log_lines import EPOCH, RUN, batch_lines, epoch_lines, phase_value, validation_scores
 from lumagrade.operators.metrics import loss_totals, with_mean_loss
 from lumagrade.runtime import output_folder
 from lumagrade.settings import FOLD_REPORT_EVERY, REPORT_EVERY, STOP_LOOKBACK
@@ -68,7 +73,7 @@ def approx_loss_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def checkpoint_epochs(spark: SparkSession, tables: str) -> DataFrame:
     """Mark the epochs at which each run would save a checkpoint."""
-    return mark_improvements(validation_scores(read_table(spark, tables, "epoch_log")).select(*EPOCH, "metric"), RUN)
+    return mark_improvements(validation_scores(read_table(spark, tables, "epoch_log")), RUN)
 
 
 def early_stop_epochs(spark: SparkSession, tables: str, lookback: int = STOP_LOOKBACK) -> DataFrame:
@@ -78,11 +83,8 @@ def early_stop_epochs(spark: SparkSession, tables: str, lookback: int = STOP_LOO
 
 def best_epochs(spark: SparkSession, tables: str) -> DataFrame:
     """Select the best validation epoch of every run and fold, beside that epoch's training metric."""
-    epochs = _finite_epoch_lines(spark, tables).groupBy(*EPOCH).agg(
-        F.expr("max(if(phase = 'val', metric, NULL)) AS val_metric"),
-        F.expr("max(if(phase = 'val', loss, NULL)) AS val_loss"),
-        F.expr("max(if(phase = 'train', metric, NULL)) AS train_metric"),
-    )
+    values = [phase_value("val", "metric"), phase_value("val", "loss"), phase_value("train", "metric")]
+    epochs = read_table(spark, tables, "epoch_log").groupBy(*EPOCH).agg(*values)
     return best_epoch(epochs, RUN, "val_metric").withColumnRenamed("epoch", "best_epoch")
 
 

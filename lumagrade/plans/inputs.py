@@ -29,8 +29,9 @@ def image_store(spark: SparkSession, tables: str, folder: str) -> DataFrame:
     return flat_store(read_table(spark, tables, "input_files"), folder)
 
 
-def deliver(rasters: DataFrame, steps: Steps, product: Sequence[Output], summary: Sequence[Output],
-            out: str | None) -> DataFrame:
+def deliver(
+    rasters: DataFrame, steps: Steps, product: Sequence[Output], summary: Sequence[Output], out: str | None
+) -> DataFrame:
     """Transform rasters and return their ``summary``. With ``out``, publish the ``product`` to ``<out>/images``.
 
     Transformed images are many times larger than their sources, so they are stored only on request.

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from lumagrade.functions.paths import extension, is_png, parent_folder
 from lumagrade.functions.pixels import to_rgb
-from lumagrade.operators.history import append_tagged
 from lumagrade.operators.image_outputs import CHECKSUM, IMAGE
 from lumagrade.operators.images import PNG_FILES, transform_images
-from lumagrade.operators.joins import lookup
+from lumagrade.operators.joins import append_tagged, lookup
 from lumagrade.operators.ordering import with_position
 from lumagrade.operators.stores import TEST_STORE, TRAIN_STORE, class_files, class_index, flat_store, refuse_unusable
 from lumagrade.runtime import output_folder, spread

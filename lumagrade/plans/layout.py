@@ -74,8 +74,9 @@ def merge_regrades_into_layout(spark: SparkSession, tables: str, out: str | None
     return merged.selectExpr("id_code", "old_diagnosis", "diagnosis", action)
 
 
-def crop_resize_dataset(spark: SparkSession, tables: str, out: str | None = None, size: int = IMAGE_SIZE,
-                        tolerance: int = DARK_TOLERANCE) -> DataFrame:
+def crop_resize_dataset(
+    spark: SparkSession, tables: str, out: str | None = None, size: int = IMAGE_SIZE, tolerance: int = DARK_TOLERANCE
+) -> DataFrame:
     """Crop the dark margins off the labelled photographs, resize them and store them by class.
 
     ``<out>/images`` holds them as PNG files, in the form that the training jobs read. Their

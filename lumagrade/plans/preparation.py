@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lumagrade.functions.pixels import to_grey, to_rgb
 from lumagrade.operators.image_outputs import (
-    CHANNEL_COUNT, CHECKSUM, ENERGY, IMAGE, SIZE, TENSOR, VALUE_COUNT, WEIGHTED_SUM, measure,
+    CHANNEL_COUNT,
+    CHECKSUM,
+    ENERGY,
+    IMAGE,
+    SIZE,
+    TENSOR,
+    VALUE_COUNT,
+    WEIGHTED_SUM,
+    measure,
 )
 from lumagrade.operators.images import is_sound
 from lumagrade.operators.steps import CropDark, Denormalise, Normalise, Resize, ToTensor
@@ -42,39 +50,48 @@ def rasters_to_rgb(spark: SparkSession, tables: str, out: str | None = None) ->
     )
 
 
-def rasters_to_grey(spark: SparkSession, tables: str, out: str | None = None,
-                    tolerance: int = DARK_TOLERANCE) -> DataFrame:
+def rasters_to_grey(
+    spark: SparkSession, tables: str, out: str | None = None, tolerance: int = DARK_TOLERANCE
+) -> DataFrame:
     """Convert photographs to grey and count the pixels above the darkness tolerance."""
     n_lit = measure("n_lit bigint", lambda grey: np.count_nonzero(grey > tolerance))
     converted = deliver(sound_rasters(spark, tables), [to_grey], IMAGE, [SIZE, n_lit, CHECKSUM], out)
     return converted.select("raster_id", "height", "width", "n_lit", "checksum")
 
 
-def crop_dark_margins(spark: SparkSession, tables: str, out: str | None = None,
-                      tolerance: int = DARK_TOLERANCE) -> DataFrame:
+def crop_dark_margins(
+    spark: SparkSession, tables: str, out: str | None = None, tolerance: int = DARK_TOLERANCE
+) -> DataFrame:
     """Cut the dark rows and columns out of every photograph. Grey ones stay grey."""
     cropped = deliver(sound_rasters(spark, tables), [CropDark(tolerance)], IMAGE, [SIZE, CHANNEL_COUNT, CHECKSUM], out)
     return cropped.select("raster_id", "all_dark", "height", "width", "channels", "checksum")
 
 
-def resize_bilinear(spark: SparkSession, tables: str, out: str | None = None, height: int = IMAGE_SIZE,
-                    width: int = IMAGE_SIZE) -> DataFrame:
+def resize_bilinear(
+    spark: SparkSession, tables: str, out: str | None = None, height: int = IMAGE_SIZE, width: int = IMAGE_SIZE
+) -> DataFrame:
     """Resize photographs without antialiasing, as is done for channel statistics."""
     steps = [to_rgb, Resize(height, width, antialias=False)]
     resized = deliver(spread(sound_rasters(spark, tables)), steps, IMAGE, [SIZE, CHECKSUM], out)
     return resized.select("raster_id", "height", "width", "checksum")
 
 
-def resize_antialiased(spark: SparkSession, tables: str, out: str | None = None, height: int = IMAGE_SIZE,
-                       width: int = IMAGE_SIZE) -> DataFrame:
+def resize_antialiased(
+    spark: SparkSession, tables: str, out: str | None = None, height: int = IMAGE_SIZE, width: int = IMAGE_SIZE
+) -> DataFrame:
     """Resize photographs with antialiasing where they shrink, as is done for training and scoring."""
     rasters = sound_rasters(spark, tables).selectExpr("*", f"height > {height} OR width > {width} AS shrunk")
     resized = deliver(spread(rasters), [to_rgb, Resize(height, width)], IMAGE, [SIZE, CHECKSUM], out)
     return resized.select("raster_id", "shrunk", "height", "width", "checksum")
 
 
-def normalised_tensors(spark: SparkSession, tables: str, out: str | None = None,
-                       mean: Sequence[float] = TRAINING_MEAN, std: Sequence[float] = TRAINING_STD) -> DataFrame:
+def normalised_tensors(
+    spark: SparkSession,
+    tables: str,
+    out: str | None = None,
+    mean: Sequence[float] = TRAINING_MEAN,
+    std: Sequence[float] = TRAINING_STD,
+) -> DataFrame:
     """Turn photographs, at their own size, into normalised channel-first tensors."""
     steps = [to_rgb, ToTensor("float64"), Normalise(mean, std)]
     extremes = measure("min_value double, max_value double", np.min, np.max)

@@ -10,7 +10,13 @@ from lumagrade.operators.labels import absent_classes, class_sizes, class_weight
 from lumagrade.operators.log_lines import RUN
 from lumagrade.operators.ordering import with_position
 from lumagrade.operators.sampling import (
-    HOLD_OUT_A_FIFTH, balanced_draws, batch_count, batch_number, shuffled_batches, split_exact, with_folds,
+    HOLD_OUT_A_FIFTH,
+    balanced_draws,
+    batch_count,
+    batch_number,
+    shuffled_batches,
+    split_exact,
+    with_folds,
 )
 from lumagrade.operators.sequences import binary_labelled
 from lumagrade.plans.inputs import training_labels
@@ -31,8 +37,9 @@ __all__ = [
 ]
 
 
-def split_train_validation(spark: SparkSession, tables: str, sizes: Mapping[str, int | float] = HOLD_OUT_A_FIFTH,
-                           seed: int = SEED) -> DataFrame:
+def split_train_validation(
+    spark: SparkSession, tables: str, sizes: Mapping[str, int | float] = HOLD_OUT_A_FIFTH, seed: int = SEED
+) -> DataFrame:
     """Split the labelled ids into sets of exact sizes, and weight those in ``train`` by their class."""
     split = split_exact(materialise(training_labels(spark, tables)), "id_code", sizes, seed)
     is_training = F.expr("split = 'train'")
@@ -80,8 +87,9 @@ def run_training_class_weights(spark: SparkSession, tables: str) -> DataFrame:
     return counted.select("run_id", "diagnosis", "n_train", "n_val", weight.alias("weight"))
 
 
-def balanced_epoch_sample(spark: SparkSession, tables: str, epochs: int = 2, seed: int = SEED,
-                          batch_size: int = BATCH_SIZE) -> DataFrame:
+def balanced_epoch_sample(
+    spark: SparkSession, tables: str, epochs: int = 2, seed: int = SEED, batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """For each epoch, draw as many labelled ids as exist, every class equally likely, and cut them into batches."""
     labels = materialise(training_labels(spark, tables))
     draws = balanced_draws(labels, "id_code", "diagnosis", range(1, epochs + 1), seed)
@@ -89,8 +97,9 @@ def balanced_epoch_sample(spark: SparkSession, tables: str, epochs: int = 2, see
     return draws.select("epoch", "draw_no", batch_no, "id_code", "diagnosis")
 
 
-def shuffled_epoch_batches(spark: SparkSession, tables: str, epochs: int = 2, seed: int = SEED,
-                           batch_size: int = BATCH_SIZE) -> DataFrame:
+def shuffled_epoch_batches(
+    spark: SparkSession, tables: str, epochs: int = 2, seed: int = SEED, batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """Give the training manifest a new random order in each epoch, and cut it into batches."""
     rows = read_table(spark, tables, "train_manifest").select("row_no")
     shuffled = shuffled_batches(rows, "row_no", range(1, epochs + 1), seed, batch_size)

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ log = logging.getLogger(__name__)
 
 _PACKAGE = Path(__file__).parent
 _MAX_CONCURRENT_JOBS = 8
+_HEAP_RESERVE_BYTES = 31 << 20
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
@@ -30,6 +32,8 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("lumagrade").config(
         map={
             "spark.ui.enabled": "false",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.parquet.columnarReaderBatchSize": "128",
             "spark.sql.streaming.stateStore.providerClass": (
@@ -83,6 +87,11 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def reserve_heap() -> None:
+    """Inside a task: free one large block, after which glibc reuses image-sized buffers instead of unmapping them."""
+    np.empty(_HEAP_RESERVE_BYTES, np.uint8)
+
+
 def byte_setting(spark: SparkSession, name: str) -> int:
     """A size in the session's settings, such as ``128m``, in bytes."""
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
@@ -119,6 +128,15 @@ def scatter(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*key))
 
 
+def pack(rows: DataFrame) -> DataFrame:
+    """Gather narrow rows into partitions of a normal size before they are stored.
+
+    A scan of photographs has a task per few dozen of them. Left like that, a table of their
+    labels or features would be countless tiny files, which every later pass would have to open.
+    """
+    return rows.hint("rebalance")
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a summary that must be small, and fail rather than run out of memory if it is not."""
     collected = rows.take(limit + 1)

@@ -6,6 +6,7 @@ A very large tensor is cut into several rows, numbered by ``part``.
 import math
 from collections import defaultdict
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumagrade.networks.layers import Shapes, Weights
-from lumagrade.sources.filesystem import write_bytes
+from lumagrade.sources.filesystem import copy_file, write_bytes
 from lumagrade.sources.outputs import Version, commit, current_version, next_folder, version_at
 from lumagrade.sources.tables import SCHEMAS
 
+_FILE = "weights.parquet"
 _PART_VALUES = 1 << 20
 
 
@@ -31,9 +33,27 @@ def open_checkpoints(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["checkpoints"]).parquet(version.folder if version else location)
 
 
-def save_checkpoint(spark: SparkSession, path: str, weights: Weights, name: str = "best",
-                    facts: dict | None = None) -> Version:
-    """Publish ``weights`` as the next version at ``path``; the earlier one stays usable meanwhile."""
+@dataclass(frozen=True)
+class WrittenWeights:
+    """Weights in the folder of a new version, which readers pass over until it is committed."""
+
+    spark: SparkSession
+    folder: str
+    name: str
+    shapes: Shapes
+
+    def copy_to(self, path: str) -> "WrittenWeights":
+        """The same weights as the next version at another path."""
+        copy = replace(self, folder=next_folder(self.spark, path))
+        copy_file(self.spark, f"{self.folder}/{_FILE}", f"{copy.folder}/{_FILE}")
+        return copy
+
+    def commit(self, facts: dict) -> Version:
+        return commit(self.spark, self.folder, facts | {"checkpoint_name": self.name, "shapes": self.shapes})
+
+
+def write_weights(spark: SparkSession, path: str, weights: Weights, name: str = "best") -> WrittenWeights:
+    """The first half of ``save_checkpoint``, for weights that are to be saved in more than one place."""
     parts = [
         {
             "checkpoint_name": [name],
@@ -50,9 +70,15 @@ def save_checkpoint(spark: SparkSession, path: str, weights: Weights, name: str
     table = pa.concat_tables(map(pa.table, parts))
     pq.write_table(table, buffer, row_group_size=_PART_VALUES // largest, use_dictionary=False, compression=None)
     folder = next_folder(spark, path)
-    write_bytes(spark, f"{folder}/weights.parquet", buffer.getvalue().to_pybytes())
-    shapes = {tensor: values.shape for tensor, values in weights.items()}
-    return commit(spark, folder, {**(facts or {}), "checkpoint_name": name, "shapes": shapes})
+    write_bytes(spark, f"{folder}/{_FILE}", buffer.getvalue().to_pybytes())
+    return WrittenWeights(spark, folder, name, {tensor: values.shape for tensor, values in weights.items()})
+
+
+def save_checkpoint(
+    spark: SparkSession, path: str, weights: Weights, name: str = "best", facts: dict | None = None
+) -> Version:
+    """Publish ``weights`` as the next version at ``path``; the earlier one stays usable meanwhile."""
+    return write_weights(spark, path, weights, name).commit(facts or {})
 
 
 def reload_checkpoint(spark: SparkSession, folder: str) -> Weights:
@@ -64,8 +90,9 @@ def reload_checkpoint(spark: SparkSession, folder: str) -> Weights:
     return load_checkpoint(rows, version.facts["checkpoint_name"], version.facts["shapes"])
 
 
-def load_checkpoints(checkpoints: DataFrame, names: Sequence[str], shapes: Shapes,
-                     optional: Collection[str] = ()) -> list[Weights]:
+def load_checkpoints(
+    checkpoints: DataFrame, names: Sequence[str], shapes: Shapes, optional: Collection[str] = ()
+) -> list[Weights]:
     """Fetch the tensors in ``shapes`` for each name, or raise naming all that are missing or misshapen.
 
     Only values that fit the expected shapes are fetched, so the network bounds what is collected.

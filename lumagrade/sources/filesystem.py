@@ -53,3 +53,11 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         stream.close()
     if system.exists(location) or not system.rename(unfinished, location):
         raise FileExistsError(path)
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a path that does not exist yet, also on another file system."""
+    delete_source = overwrite = False
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+        *_locate(spark, source), *_locate(spark, target), delete_source, overwrite, spark._jsc.hadoopConfiguration()
+    )

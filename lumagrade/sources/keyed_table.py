@@ -1,13 +1,12 @@
-"""A published Parquet table that also takes upserts."""
+"""A published Parquet table that also takes upserts, for clusters without a table format that has ``MERGE``."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lumagrade.operators.joins import broadcast_if_small
+from lumagrade.operators.joins import append_tagged, narrow_side
 from lumagrade.sources.outputs import commit, current_version, next_folder, read_parquet, write_parquet
 
 _MAX_PENDING_CHANGES = 16
@@ -20,9 +19,13 @@ class KeyedTable:
     harmless, which is what lets a stream replay a micro-batch after a stop.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str],
-                 partition_by: Sequence[str] = ()):
-        self._spark, self._path, self._key, self._partition_by = spark, path, list(key), partition_by
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partition_by: Sequence[str] = ()
+    ):
+        self._spark = spark
+        self._path = path
+        self._key = list(key)
+        self._partition_by = partition_by
         self._schema = StructType.fromDDL(schema)
         self._change_schema = StructType.fromDDL(f"{schema}, withdrawn boolean")
 
@@ -30,22 +33,33 @@ class KeyedTable:
         return current_version(self._spark, self._path) is not None
 
     def read(self) -> DataFrame:
+        """The current rows; none if nothing was written yet."""
         snapshot, changes = self._parts()
         if snapshot:
             rows = read_parquet(self._spark, f"{self._path}/{snapshot}", self._schema)
         else:
-            rows = self._spark.createDataFrame([], self._schema).limit(0)
+            rows = self._spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self._schema))
         if not changes:
             return rows
-        numbered = (self._read_changes(name).withColumn("_batch", F.lit(n)) for n, name in enumerate(changes))
-        changed = reduce(DataFrame.unionByName, numbered)
-        values = F.struct(*(name for name in self._change_schema.names if name not in self._key))
-        latest = changed.groupBy(*self._key).agg(F.max_by(values, "_batch").alias("row")).select(*self._key, "row.*")
+        changed = self._latest(changes)
         if snapshot:
-            rows = rows.join(broadcast_if_small(changed.select(*self._key)), self._key, "left_anti")
-        return rows.unionByName(latest.where("NOT withdrawn").drop("withdrawn")).select(*self._schema.names)
+            rows = rows.join(narrow_side(changed.select(*self._key)), self._key, "left_anti")
+        return rows.unionByName(changed.where("NOT withdrawn").drop("withdrawn")).select(*self._schema.names)
+
+    def read_groups(self, groups: DataFrame) -> DataFrame:
+        """The current rows that match a row of ``groups``, whose columns are the leading ones of the key.
+
+        Files outside the range of the first column are skipped, so old groups are not read again and again.
+        """
+        rows = self.read()
+        snapshot, _ = self._parts()
+        if snapshot:
+            leading = F.col(self._key[0])
+            rows = rows.where(leading.between(*groups.agg(F.min(leading), F.max(leading)).first()))
+        return rows.join(groups, groups.columns, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
         name = self._write(rows.select(*self._schema.names))
         self._commit(name, snapshot=name, changes=[])
 
@@ -60,13 +74,24 @@ class KeyedTable:
         return self._read_changes(name)
 
     def compact(self) -> None:
-        """Fold the changes into a new snapshot, which any Parquet reader can take as it is."""
-        self.replace(self.read())
+        """Fold the changes into a new snapshot, which any Parquet reader can take as it is.
+
+        A table without partition folders is written in key order, for ``read_groups``.
+        """
+        self.replace(self.read() if self._partition_by else self.read().orderBy(*self._key))
 
     def _parts(self) -> tuple[str | None, list[str]]:
         version = current_version(self._spark, self._path)
         return (version.facts["snapshot"], version.facts["changes"]) if version else (None, [])
 
+    def _latest(self, changes: list[str]) -> DataFrame:
+        """Per changed key, its row in the last batch that has it."""
+        if len(changes) == 1:
+            return self._read_changes(changes[0])
+        versions = append_tagged(dict(enumerate(map(self._read_changes, changes))), "_batch")
+        values = [name for name in self._change_schema.names if name not in self._key]
+        return versions.groupBy(*self._key).agg(*(F.expr(f"max_by({name}, _batch) AS {name}") for name in values))
+
     def _read_changes(self, name: str) -> DataFrame:
         return read_parquet(self._spark, f"{self._path}/{name}", self._change_schema)
 

@@ -83,8 +83,9 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = (), row_by
     return read_parquet(spark, folder, rows.schema)
 
 
-def publish_with_quarantine(rows: DataFrame, path: str, rejected: Column, partition_by: Sequence[str] = (),
-                            row_bytes: int | None = None) -> DataFrame:
+def publish_with_quarantine(
+    rows: DataFrame, path: str, rejected: Column, partition_by: Sequence[str] = (), row_bytes: int | None = None
+) -> DataFrame:
     """Publish in one pass, with the rejected rows apart in the folder ``quarantined=true``."""
     return publish(rows.withColumn("quarantined", rejected), path, ("quarantined", *partition_by), row_bytes)
 
@@ -96,8 +97,14 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, version.folder, StructType.fromJson(version.facts["schema"]))
 
 
-def publish_csv(rows: DataFrame, path: str, columns: Sequence[str], order: Sequence[str],
-                partition_by: Sequence[str] = (), single_file: bool = False) -> str:
+def publish_csv(
+    rows: DataFrame,
+    path: str,
+    columns: Sequence[str],
+    order: Sequence[str],
+    partition_by: Sequence[str] = (),
+    single_file: bool = False,
+) -> str:
     """Replace the CSV at ``path`` and return the folder that holds it.
 
     Text is written unchanged. Each part file has the header, and the parts follow each other in

@@ -1,38 +1,61 @@
-"""Stream state for logs whose lines may arrive late, twice or rewritten."""
+"""Stream state for logs whose lines may arrive late, twice or rewritten.
 
+The state holds one version per line, that with the highest ``log_id``, in blocks of bounded
+size. So a delivery costs what the blocks it touches hold, however long the log has grown, and a
+large run is shared among tasks by its blocks. No line is too late, hence there is no watermark.
+"""
+
+import warnings
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 
+def current_slots(lines: DataFrame, by: Sequence[str], line: str, value: str, n_slots: int = 32) -> DataFrame:
+    """For few lines with consecutive numbers: a plain aggregate that has a slot per line.
+
+    Each row holds the ``values`` of the lines from ``first_line`` on; null for those not seen.
+    """
+    slotted = lines.withColumn("_slot", F.pmod(line, n_slots))
+    slots = ", ".join(f"max_by({value}, if(_slot = {slot}, log_id, NULL))" for slot in range(n_slots))
+    return slotted.groupBy(*by, F.expr(f"{line} - _slot AS first_line")).agg(F.expr(f"array({slots}) AS values"))
+
+
 def current_blocks(lines: DataFrame, block: Sequence[str], line: str, values: Sequence[str]) -> DataFrame:
-    """Whenever a delivery touches a block of lines, emit all of the block's current lines.
+    """For many lines with any key: whenever a delivery touches a ``block``, emit all of its current lines.
 
-    The state holds one version per ``line`` of a ``block``: that with the highest ``log_id``. So a
-    delivery costs what the blocks it touches hold, however long the log has grown, and a large run
-    is shared among tasks by its blocks. No line is too late, hence there is no watermark.
     Integer ``values`` must not be null.
     """
     kept = [line, "log_id", *values]
     state_schema = StructType([StructField(name, ArrayType(lines.schema[name].dataType)) for name in kept])
 
+    def drop_superseded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Ahead of the shuffle, so that a flood of versions of one line does not meet in one task."""
+        for frame in frames:
+            yield frame.sort_values("log_id").drop_duplicates([*block, line], keep="last")
+
     def keep_current(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # PySpark pads these frames with empty rows, about which pandas would warn in every task.
+        warnings.filterwarnings("ignore", "The behavior of DataFrame concatenation", FutureWarning, "pyspark")
         columns = state.get if state.exists else [[]] * len(kept)
         for frame in arrivals:
             arrived = [frame[name].to_numpy() for name in kept]
             columns = [np.concatenate([np.array(old, new.dtype), new]) for old, new in zip(columns, arrived)]
             line_keys, log_ids = columns[:2]
             newest_first = np.argsort(log_ids)[::-1]
-            current = newest_first[np.unique(line_keys[newest_first], return_index=True)[1]]
-            columns = [column[current] for column in columns]
+            _, first_of_line = np.unique(line_keys[newest_first], return_index=True)
+            columns = [column[newest_first[first_of_line]] for column in columns]
         state.update(tuple(column.tolist() for column in columns))
         yield pd.DataFrame(dict(zip([*block, *kept], [*key, *columns])))
 
     narrow = lines.select(*block, *kept)
-    return narrow.groupBy(*block).applyInPandasWithState(
-        keep_current, narrow.schema, state_schema, "update", GroupStateTimeout.NoTimeout
+    return (
+        narrow.mapInPandas(drop_superseded, narrow.schema)
+        .groupBy(*block)
+        .applyInPandasWithState(keep_current, narrow.schema, state_schema, "update", GroupStateTimeout.NoTimeout)
     )

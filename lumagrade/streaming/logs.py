@@ -10,18 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumagrade.functions.scores import all_finite, argmax, finite_or_null
+from lumagrade.functions.scores import finite_or_null
 from lumagrade.operators.history import early_stop
 from lumagrade.operators.joins import stream_lookup
 from lumagrade.operators.labels import manifest_labels
-from lumagrade.operators.log_lines import EPOCH, RUN, scored_test_rows
+from lumagrade.operators.log_lines import EPOCH, RUN, scored_test_rows, usable_prediction
 from lumagrade.operators.metrics import average_folds, loss_totals, with_mean_loss
 from lumagrade.runtime import materialise
 from lumagrade.settings import N_FOLDS, STOP_LOOKBACK
 from lumagrade.sources.keyed_table import KeyedTable
 from lumagrade.sources.outputs import RunFolder
 from lumagrade.streaming.jobs import StreamJob, upserting
-from lumagrade.streaming.line_state import current_blocks
+from lumagrade.streaming.line_state import current_blocks, current_slots
 
 BLOCK_LINES = 4096
 
@@ -30,7 +30,7 @@ def _add_up_blocks(subtotals: KeyedTable, changed: DataFrame, group: Sequence[st
     """Store the changed blocks' subtotals, and return the new totals of the groups that they belong to."""
     touched = subtotals.upsert(changed).select(*group)
     amounts = [F.sum(name).alias(name) for name in changed.columns if name not in (*group, "block")]
-    return subtotals.read().join(touched, list(group), "left_semi").groupBy(*group).agg(*amounts)
+    return subtotals.read_groups(touched).groupBy(*group).agg(*amounts)
 
 
 def follow_epoch_loss(batch_log: DataFrame, target: str, block_lines: int = BLOCK_LINES) -> StreamJob:
@@ -42,47 +42,56 @@ def follow_epoch_loss(batch_log: DataFrame, target: str, block_lines: int = BLOC
     lines = batch_log.fillna({"n_rows": 0}).withColumn("block", F.expr(f"batch_no div {block_lines}"))
 
     def apply(blocks: DataFrame) -> None:
-        table.upsert(with_mean_loss(_add_up_blocks(subtotals, loss_totals(blocks, [*EPOCH, "block"]), EPOCH)))
+        totals = _add_up_blocks(subtotals, loss_totals(blocks, [*EPOCH, "block"]), EPOCH)
+        table.upsert(with_mean_loss(totals))
 
     return upserting(current_blocks(lines, [*EPOCH, "block"], "batch_no", ["n_rows", "loss"]), target, table, apply)
 
 
 def follow_early_stop(epoch_log: DataFrame, target: str, lookback: int = STOP_LOOKBACK) -> StreamJob:
     """Keep each run and fold's best epoch and stop decision up to date. Late or rewritten lines revise them."""
+    run = RunFolder(epoch_log.sparkSession, target, {"lookback": lookback})
+    block_schema = "run_id bigint, fold int, first_line int, values array<double>"
     schema = "run_id bigint, fold int, n_lines int, stop_epoch int, best_epoch int, best_metric double"
-    table = KeyedTable(epoch_log.sparkSession, f"{target}/results", schema, RUN)
+    scores = KeyedTable(run.spark, run / "blocks", block_schema, [*RUN, "first_line"])
+    table = KeyedTable(run.spark, run / "results", schema, RUN)
 
-    def apply(histories: DataFrame) -> None:
-        decisions = early_stop(histories.withColumn("metric", finite_or_null("metric")), RUN, lookback=lookback)
-        table.upsert(decisions.withColumn("n_lines", F.expr("n_kept + n_saved")), withdrawn=F.expr("n_lines = 0"))
+    def apply(blocks: DataFrame) -> None:
+        touched = scores.upsert(blocks).select(*RUN)
+        lines = scores.read_groups(touched).select("*", F.posexplode("values").alias("slot", "metric"))
+        history = lines.withColumns({"epoch": F.expr("first_line + slot"), "metric": finite_or_null("metric")})
+        decisions = early_stop(history, RUN, lookback=lookback).withColumn("n_lines", F.expr("n_kept + n_saved"))
+        table.upsert(decisions, withdrawn=F.expr("n_lines = 0"))
 
-    return upserting(current_blocks(epoch_log.where("phase = 'val'"), RUN, "epoch", ["metric"]), target, table, apply)
+    return upserting(current_slots(epoch_log.where("phase = 'val'"), RUN, "epoch", "metric"), target, table, apply)
 
 
 def follow_fold_ensemble(fold_logits: DataFrame, target: str, n_folds: int = N_FOLDS, cut: float = 0.5) -> StreamJob:
     """Publish a test row's averaged prediction once all folds have scored it; a rewritten line may withdraw it."""
-    key, schema = ["run_id", "qid"], "run_id bigint, qid string, probability double, prediction int"
+    key = ["run_id", "qid"]
+    schema = "run_id bigint, qid string, probability double, prediction int"
     table = KeyedTable(fold_logits.sparkSession, f"{target}/results", schema, key)
     averaged = average_folds(scored_test_rows(fold_logits, n_folds), key, n_folds, cut)
     return upserting(averaged, target, table, lambda rows: table.upsert(rows, withdrawn=F.isnull("probability")))
 
 
-def follow_validation_accuracy(image_logits: DataFrame, manifest: DataFrame, target: str,
-                               block_lines: int = BLOCK_LINES) -> StreamJob:
+def follow_validation_accuracy(
+    image_logits: DataFrame, manifest: DataFrame, target: str, block_lines: int = BLOCK_LINES
+) -> StreamJob:
     """Keep every run and epoch's validation accuracy up to date.
 
     An epoch has at most one line per labelled id, so the manifest's size at the first start
     tells how many blocks keep the state of each one small.
     """
-    run, group = RunFolder(image_logits.sparkSession, target, {"block_lines": block_lines}), ["run_id", "epoch"]
+    run = RunFolder(image_logits.sparkSession, target, {"block_lines": block_lines})
+    group = ["run_id", "epoch"]
     labels = materialise(manifest_labels(manifest))
     n_blocks = run.facts("sizing", lambda: {"n_blocks": max(1, math.ceil(labels.count() / block_lines))})["n_blocks"]
     counts = "run_id bigint, epoch int, n_images bigint, n_correct bigint"
     subtotals = KeyedTable(run.spark, run / "blocks", f"{counts}, block bigint", [*group, "block"])
     table = KeyedTable(run.spark, run / "results", f"{counts}, accuracy_pct double", group)
 
-    prediction = F.when(all_finite("logits"), argmax("logits")).alias("prediction")
-    predicted = image_logits.select(*group, "id_code", "log_id", prediction)
+    predicted = image_logits.select(*group, "id_code", "log_id", usable_prediction().alias("prediction"))
     lines = stream_lookup(predicted, labels, "id_code", salt_by="log_id").selectExpr(
         "*",
         f"pmod(xxhash64(id_code), {n_blocks}) AS block",

@@ -7,7 +7,7 @@ from lumagrade.functions.paths import is_png
 from lumagrade.functions.pixels import to_rgb
 from lumagrade.operators.channel_stats import CHANNEL_SUMS, channel_stats
 from lumagrade.operators.images import PNG_FILES, transform_images
-from lumagrade.operators.joins import broadcast_if_small
+from lumagrade.operators.joins import narrow_side
 from lumagrade.operators.labels import manifest_labels
 from lumagrade.operators.scoring import Grader
 from lumagrade.operators.stores import TEST_STORE, TRAIN_STORE, flat_store
@@ -28,7 +28,7 @@ def grade_arrivals(files: DataFrame, grader: Grader, target: str, folder: str =
 
 def sort_arrivals(files: DataFrame, manifest: DataFrame, target: str, folder: str = TRAIN_STORE) -> StreamJob:
     """File each new photograph, unchanged, in its class's folder; those without a label go to class -1."""
-    labels = broadcast_if_small(materialise(manifest_labels(manifest)))
+    labels = narrow_side(materialise(manifest_labels(manifest)))
     photographs = flat_store(files, folder, nested=False).where("file_bytes IS NOT NULL")
     return appending(photographs.join(labels, "id_code", "left").fillna({"diagnosis": NO_CLASS}), target, "diagnosis")
 

@@ -12,8 +12,15 @@ from lumagrade.streaming.jobs import StreamJob, read_arrivals
 __all__ = ["watch"]
 
 
-def watch(spark: SparkSession, job: str, arrivals: str, tables: str, target: str, files_per_batch: int = 1000,
-          every: str | None = None) -> DataFrame:
+def watch(
+    spark: SparkSession,
+    job: str,
+    arrivals: str,
+    tables: str,
+    target: str,
+    files_per_batch: int = 1000,
+    every: str | None = None,
+) -> DataFrame:
     """Keep ``<target>/results`` up to date with the Parquet files that are delivered to ``arrivals``.
 
     ``job`` is grades, class_folders, channel_stats, epoch_loss, early_stop, fold_ensemble or

@@ -59,8 +59,13 @@ def png_chunk(kind: bytes, body: bytes) -> bytes:
     return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
 
 
-def png(samples: np.ndarray, filters: Sequence[int] = (0, 1, 2, 3, 4), depth: int = 8,
-        palette: np.ndarray | None = None, interlaced: bool = False) -> bytes:
+def png(
+    samples: np.ndarray,
+    filters: Sequence[int] = (0, 1, 2, 3, 4),
+    depth: int = 8,
+    palette: np.ndarray | None = None,
+    interlaced: bool = False,
+) -> bytes:
     """Encode samples of any kind that PNG allows, cycling through ``filters`` row by row."""
     height, width, channels = samples.shape
     passes = np.array([[int(_INTERLACE_TILE[y % 8][x % 8]) * interlaced for x in range(width)] for y in range(height)])

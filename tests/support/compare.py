@@ -28,8 +28,9 @@ def table_rows(tables: str, name: str) -> list[dict]:
     return pq.read_table(f"{tables}/{name}.parquet").to_pylist()
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: list[dict], rel: float = 1e-9,
-                     margin: float = 1e-12) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: list[dict], rel: float = 1e-9, margin: float = 1e-12
+) -> None:
     """Floats may differ by the relative or the absolute tolerance; the other columns must identify a row."""
 
     def exact_values(row: dict) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from lumagrade.operators.image_outputs import PIXELS
 from lumagrade.operators.images import RASTERS, is_sound, transform_images
-from lumagrade.operators.sequences import embed, token_fault
+from lumagrade.operators.sequences import WordVectors, token_fault
 from lumagrade.plans import datasets, evaluation, history, inventory, layout
 from lumagrade.sources import checkpoints, keyed_table
 from lumagrade.sources.checkpoints import load_checkpoint, open_checkpoints, reload_checkpoint, save_checkpoint
@@ -79,7 +79,8 @@ def test_usable_token_rows_get_a_folder_per_dataset(spark, odd_tables, tmp_path)
 def test_word_vectors_too_large_to_broadcast_give_the_same_means(spark, tables):
     rows = read_table(spark, tables, "train_sequences").where(token_fault().isNull()).drop("label")
     vectors = read_table(spark, tables, "token_vectors")
-    broadcast, joined = (keyed(embed(rows, vectors, max_broadcast_bytes=limit), "row_no") for limit in (1 << 30, 0))
+    broadcast = keyed(WordVectors(vectors).embed(rows), "row_no")
+    joined = keyed(WordVectors(vectors, max_broadcast_bytes=0).embed(rows), "row_no")
     assert joined == {key: row | {"features": pytest.approx(row["features"])} for key, row in broadcast.items()}
 
 

@@ -10,14 +10,15 @@ import pytest
 from lumagrade.networks.architectures import STEM, convnet, initial_weights
 from lumagrade.networks.layers import Dense
 from lumagrade.operators import descent
-from lumagrade.operators.descent import Learner, descend
-from lumagrade.operators.epochs import Schedule, Scores, run_epochs
+from lumagrade.operators.descent import Learner, descend, descend_folds
+from lumagrade.operators.epochs import Schedule, Scores, TrainingRun, run_epochs
+from lumagrade.operators.heads import FeatureScale
 from lumagrade.operators.history import early_stop, mark_improvements
 from lumagrade.operators.images import PNG_FILES
 from lumagrade.operators.scoring import load_grader, load_stem
 from lumagrade.operators.steps import TRAINING_AUGMENTATION
 from lumagrade.operators.stores import graded_photographs
-from lumagrade.operators.trainers import FeatureScale, GraderTrainer
+from lumagrade.operators.trainers import GraderTrainer
 from lumagrade.plans import cross_validation, deep_training, end_to_end, scoring, training
 from lumagrade.sources.checkpoints import open_checkpoints, reload_checkpoint
 from lumagrade.sources.outputs import current_version, read_published
@@ -113,6 +114,20 @@ def test_descent_averages_what_each_shard_learns(spark, configure, monkeypatch,
     assert trained.loss == pytest.approx(np.average([losses[n] for n in range(5)], weights=[16] * 4 + [6]), abs=1e-5)
 
 
+def test_a_fold_never_learns_from_its_own_rows(spark):
+    def trained(label, models):
+        rows = spark.range(200).selectExpr(
+            "id AS position", "int(id % 2 + 1) AS fold", f"int({label}) AS label", "array(sin(id)) AS features"
+        )
+        starts = dict.fromkeys(models, {"fc.weight": np.zeros((1, 1)), "fc.bias": np.zeros(1)})
+        epochs = descend_folds(rows, 200, Learner(Dense("fc", 1, 1)), starts, 0.1)
+        return {fold: epoch.weights["fc.bias"].item() for fold, epoch in epochs.items()}
+
+    together = trained("id % 2", models=[1, 2])
+    assert together[1] > 0 > together[2]
+    assert trained("1", models=[1]) == {1: together[1]}
+
+
 def test_every_epoch_draws_and_augments_anew(spark, odd_tables):
     stem = load_stem(read_table(spark, odd_tables, "checkpoints"))
     rows = [(f"{label}.png", label, png(noise(5, 5, seed=label))) for label in (0, 1)]
@@ -211,10 +226,12 @@ def test_the_whole_chain_reports_its_problems(spark, odd_tables, tmp_path):
 
 
 def test_cross_validation_averages_the_best_model_of_each_fold(spark, learnable_tables, tmp_path):
-    with stop_at(cross_validation, "run_epochs", call=5), pytest.raises(Stopped):
+    # Four folds have finished their three epochs when the job is stopped.
+    with stop_at(TrainingRun, "record", call=15), pytest.raises(Stopped):
         cross_validation.cross_validate_submission(spark, learnable_tables, str(tmp_path))
     rows = keyed(cross_validation.cross_validate_submission(spark, learnable_tables, str(tmp_path)), "row_no")
     assert Counter(path.name for path in tmp_path.glob("fold_?/state/*")) == {f"v00000{n}": 5 for n in (1, 2, 3)}
+    assert rows == keyed(cross_validation.cross_validate_submission(spark, learnable_tables), "row_no")
 
     best = read_published(spark, f"{tmp_path}/history").groupBy("fold").max("val_metric").collect()
     (score,) = {row["cv_macro_f1"] for row in rows.values()}
