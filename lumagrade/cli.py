@@ -31,8 +31,23 @@ from lumagrade.sources.outputs import publish
 from lumagrade.streaming import watch
 
 _MODULES = (
-    inventory, layout, datasets, sampling, preparation, colour, augmentation, features, training, fitting,
-    cross_validation, deep_training, scoring, end_to_end, evaluation, history, watch,
+    inventory,
+    layout,
+    datasets,
+    sampling,
+    preparation,
+    colour,
+    augmentation,
+    features,
+    training,
+    fitting,
+    cross_validation,
+    deep_training,
+    scoring,
+    end_to_end,
+    evaluation,
+    history,
+    watch,
 )
 _PLAIN_TYPES = (str, int, float, bool)
 
@@ -43,6 +58,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A sub-command per job, described by the job's own docstring."""
     parser = argparse.ArgumentParser(prog="lumagrade", description="Run a job and show the first rows of its report.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
@@ -56,6 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """A parameter without a default becomes positional. Those that cannot be typed in are left out."""
     optional = type(None) in typing.get_args(parameter.annotation)
     kind = typing.get_args(parameter.annotation)[0] if optional else parameter.annotation
     if kind not in _PLAIN_TYPES:
@@ -69,9 +86,13 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
-    job, report_path = options.pop("run"), options.pop("report")
+    job = options.pop("run")
+    report_path = options.pop("report")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lumagrade").setLevel(logging.INFO)
     report = job(session_builder().getOrCreate(), **options)
-    (publish(report, report_path) if report_path else report).show(truncate=80)
+    if report_path:
+        report = publish(report, report_path)
+    report.show(truncate=80)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 
 def file_name(path: Column | str) -> Column:
+    """Everything after the last slash."""
     return F.substring_index(path, "/", -1)
 
 

@@ -1,5 +1,6 @@
 """Arithmetic on one image, a uint8 array ordered by row, column and channel."""
 
+import math
 from functools import lru_cache
 
 import numpy as np
@@ -7,7 +8,8 @@ import numpy as np
 # Weights of red, green and blue in a grey value, in thousandths.
 LUMA = np.array([299, 587, 114])
 
-_BAND = 32
+# A resize is computed in bands of at most this many target and source pixels, to skip the zero weights.
+_BAND_TARGETS, _BAND_SOURCES = 32, 256
 
 
 def to_rgb(image: np.ndarray) -> np.ndarray:
@@ -26,36 +28,41 @@ def resize(image: np.ndarray, height: int, width: int, antialias: bool) -> np.nd
     """Bilinear resize whose exact result over both axes is rounded once, halves up."""
     if image.size == 0:
         raise ValueError("an empty image cannot be resized")
-    source_height, source_width, channels = image.shape
-    row_bands, row_denominator = _bands(source_height, height, antialias)
-    column_bands, column_denominator = _bands(source_width, width, antialias)
-
-    columns = image.transpose(1, 0, 2).reshape(source_width, -1)
-    stretched = np.concatenate([weights @ columns[source] for _, source, weights in column_bands])
-    rows = stretched.reshape(width, source_height, channels).transpose(1, 0, 2).reshape(source_height, -1)
+    row_bands, row_denominator = _bands(image.shape[0], height, antialias)
+    column_bands, column_denominator = _bands(image.shape[1], width, antialias)
     # Exact results are fractions over the two denominators. A quarter of their spacing lifts
     # true halves over floating-point error and cannot lift anything else.
-    rows += 0.5 + 0.25 / (row_denominator * column_denominator)
-    result = np.empty((height, width * channels), np.uint8)
-    for target, source, weights in row_bands:
-        result[target] = weights @ rows[source]
-    return result.reshape(height, width, channels)
+    half = 0.5 + 0.25 / (row_denominator * column_denominator)
+    # Columns are resampled by way of a transposed copy, so that is done while the image has fewer rows.
+    if image.shape[0] > height:
+        lower = _resample_rows(image, row_bands, np.float64) + half
+        return np.ascontiguousarray(_resample_rows(lower.swapaxes(0, 1), column_bands, np.uint8).swapaxes(0, 1))
+    stretched = _resample_rows(image.swapaxes(0, 1), column_bands, np.float64) + half
+    return _resample_rows(stretched.swapaxes(0, 1), row_bands, np.uint8)
+
+
+def _resample_rows(image: np.ndarray, bands: list[tuple[slice, np.ndarray]], dtype: type) -> np.ndarray:
+    rows = image.reshape(len(image), -1)
+    resampled = [(weights @ rows[source]).astype(dtype, copy=False) for source, weights in bands]
+    return np.concatenate(resampled).reshape(-1, *image.shape[1:])
 
 
 @lru_cache(maxsize=256)
-def _bands(n_source: int, n_target: int, antialias: bool) -> tuple[list[tuple[slice, slice, np.ndarray]], int]:
-    """The non-zero blocks of one axis's weight matrix, and the largest denominator in it."""
-    reach = 2 * (max(n_source, n_target) if antialias else n_target)
+def _bands(n_source: int, n_target: int, antialias: bool) -> tuple[list[tuple[slice, np.ndarray]], int]:
+    """Per band of target pixels, the source pixels it uses and their weights; and the largest denominator."""
+    # Positions are counted in steps of 1 / (2 * n_target) source pixels, which makes every weight whole.
+    unit = 2 * n_target
+    reach = 2 * max(n_source, n_target) if antialias else unit
     centres = (2 * np.arange(n_target) + 1) * n_source - n_target
-    weights = np.maximum(0, reach - abs(2 * n_target * np.arange(n_source) - centres[:, None]))
-    totals = weights.sum(axis=1, keepdims=True)
-    bands = []
-    for start in range(0, n_target, _BAND):
-        target = slice(start, start + _BAND)
-        used = np.flatnonzero(weights[target].any(axis=0))
-        source = slice(used[0], used[-1] + 1)
-        bands.append((target, source, weights[target, source] / totals[target]))
-    return bands, int(totals.max())
+    n_bands = min(n_target, max(math.ceil(n_target / _BAND_TARGETS), n_source // _BAND_SOURCES))
+    bands, denominator = [], 1
+    for band in np.array_split(centres, n_bands):
+        used = np.arange(max(0, (band[0] - reach) // unit + 1), min(n_source, (band[-1] + reach) // unit + 1))
+        weights = np.maximum(0, reach - abs(unit * used - band[:, None]))
+        totals = weights.sum(axis=1, keepdims=True)
+        bands.append((slice(used[0], used[-1] + 1), weights / totals))
+        denominator = max(denominator, int(totals.max()))
+    return bands, denominator
 
 
 def warp(image: np.ndarray, angle: float, shear: float, shift_x: int = 0, shift_y: int = 0) -> np.ndarray:
@@ -74,11 +81,13 @@ def warp(image: np.ndarray, angle: float, shear: float, shift_x: int = 0, shift_
 
 def jitter(image: np.ndarray, brightness: float, contrast: float, saturation: float) -> np.ndarray:
     """Scale each RGB value's distance from black, from the mean grey and from its pixel's grey."""
-    values = (image * float(brightness)).clip(0, 255)
-    mean = (values @ LUMA).mean() / 1000
-    values = (mean + contrast * (values - mean)).clip(0, 255)
-    grey = (values @ LUMA)[:, :, None] / 1000
-    return np.rint((grey + saturation * (values - grey)).clip(0, 255)).astype(np.uint8)
+    shares = np.float32(LUMA / 1000)
+    planes = np.multiply(image.reshape(-1, 3).T, brightness, dtype=np.float32, order="C").clip(0, 255)
+    mean = float(planes.mean(axis=1, dtype=np.float64) @ LUMA / 1000)
+    planes = (mean + contrast * (planes - mean)).clip(0, 255)
+    grey = shares @ planes
+    planes = np.rint(grey + saturation * (planes - grey)).clip(0, 255).astype(np.uint8)
+    return np.stack(planes, axis=-1).reshape(image.shape)
 
 
 def tile(images: np.ndarray, per_row: int = 8, gap: int = 2) -> np.ndarray:

@@ -9,6 +9,7 @@ import zlib
 from functools import cache
 
 import numpy as np
+from numpy.lib.stride_tricks import as_strided
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 MAX_PIXELS = 1 << 28
@@ -22,6 +23,7 @@ _PASSES = {
     1: [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)],
 }
 _NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+_BAND_ROWS = 1024
 
 
 class UnreadableImage(ValueError):
@@ -37,7 +39,8 @@ def decode_png(data: bytes | None) -> np.ndarray:
         raise UnreadableImage("invalid header")
 
     image = np.empty((height, width, samples), np.uint8)
-    inflater, compressed = zlib.decompressobj(), chunks.get(b"IDAT", b"")
+    inflater = zlib.decompressobj()
+    compressed = chunks.get(b"IDAT", b"")
     for top, left, down, across in _PASSES[interlace]:
         target = image[top::down, left::across]
         if target.size == 0:
@@ -111,39 +114,58 @@ def _unpack(lines: np.ndarray, depth: int) -> np.ndarray:
 
 def _unfilter(lines: np.ndarray, pixel_bytes: int) -> np.ndarray:
     """Undo the row filters. The first byte of each line names its filter."""
-    kinds, rows = lines[:, 0], lines[:, 1:].reshape(len(lines), -1, pixel_bytes).copy()
+    kinds = lines[:, 0]
     if kinds.max() > _PAETH:
         raise UnreadableImage("unknown row filter")
-    if kinds.max() >= _AVERAGE:
-        return _unfilter_by_diagonals(kinds, rows).reshape(len(lines), -1)
-    rows[kinds == _SUB] = rows[kinds == _SUB].cumsum(axis=1, dtype=np.uint8)
-    for y in np.flatnonzero(kinds[1:] == _UP):
-        rows[y + 1] += rows[y]
-    return rows.reshape(len(lines), -1)
-
-
-def _unfilter_by_diagonals(kinds: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """A pixel depends only on those left of and above it, so a whole diagonal is restored at once."""
-    height, width, pixel_bytes = rows.shape
-    rows[kinds == _NONE, 1:] = np.diff(rows[kinds == _NONE], axis=1)
-    table = np.maximum(kinds, _SUB).astype(np.intp)[:, None] - _SUB
-    framed = np.zeros((height + 1, width + 1, pixel_bytes), np.int16)
-    framed[1:, 1:] = rows
-    flat, predictions = framed.reshape(-1, pixel_bytes), _predictions()
-    corners, aboves, lefts, pixels = flat, flat[1:], flat[width + 1 :], flat[width + 2 :]
-    for diagonal in range(height + width - 1):
-        first, last = max(0, diagonal - width + 1), min(height - 1, diagonal)
-        at = slice(diagonal + first * width, diagonal + last * width + 1, width)
-        corner = corners[at]
-        predicted = predictions[table[first : last + 1], lefts[at] - corner, aboves[at] - corner]
-        pixels[at] = (pixels[at] + corner + predicted) & 255
-    return framed[1:, 1:].astype(np.uint8)
+    # A row of zeros stands above the first one.
+    rows = np.zeros((len(lines) + 1, (lines.shape[1] - 1) // pixel_bytes, pixel_bytes), np.uint8)
+    rows[1:] = lines[:, 1:].reshape(rows[1:].shape)
+    for top in range(0, len(lines), _BAND_ROWS):
+        band_kinds = kinds[top : top + _BAND_ROWS]
+        restore = _restore_by_rows if band_kinds.max() <= _UP else _restore_by_diagonals
+        restore(band_kinds, rows[top : top + _BAND_ROWS + 1])
+    return rows[1:].reshape(len(lines), -1)
+
+
+def _restore_by_rows(kinds: np.ndarray, rows: np.ndarray) -> None:
+    """Restore the rows after the first in place, where each filter looks only left or only up."""
+    for kind, above, row in zip(kinds.tolist(), rows, rows[1:]):
+        if kind == _SUB:
+            row.cumsum(axis=0, dtype=np.uint8, out=row)
+        elif kind == _UP:
+            row += above
+
+
+def _restore_by_diagonals(kinds: np.ndarray, rows: np.ndarray) -> None:
+    """The same for any filters. A pixel depends only on those left of and above it, so a diagonal is done at once."""
+    height, width, step = rows.shape
+    # A sheared copy, in which each diagonal of the image is one contiguous row.
+    diagonals = np.zeros((height + width, height * step), np.uint8)
+    image = as_strided(diagonals[1:], rows.shape, ((height + 1) * step, height * step, 1))
+    for channel in range(step):
+        image[:, :, channel] = rows[:, :, channel]
+    # Unfiltered rows are restated as differences from the left, which leaves four kinds of prediction.
+    unfiltered = 1 + np.flatnonzero(kinds == _NONE)
+    image[unfiltered, 1:] -= rows[unfiltered, :-1]
+
+    predictions = _predictions()
+    centres = np.ravel_multi_index((np.maximum(kinds, _SUB) - _SUB, 255, 255), predictions.shape).repeat(step)
+    per_left = np.array(predictions.shape[2])
+    corner = np.zeros(len(centres), np.intp)
+    for previous, corner_bytes, current in zip(diagonals[1:], diagonals[:, :-step], diagonals[2:, step:]):
+        neighbours = previous.astype(np.intp)
+        left, above = neighbours[step:], neighbours[:-step]
+        current += corner_bytes + predictions.take((left - corner) * per_left + (above - corner) + centres)
+        corner = above
+    for channel in range(step):
+        rows[:, :, channel] = image[:, :, channel]
 
 
 @cache
 def _predictions() -> np.ndarray:
     """What Sub, Up, Average and Paeth predict from (left, above), all relative to the corner pixel."""
-    differences = np.r_[0:256, -255:0].astype(np.int16)
+    differences = np.arange(-255, 256, dtype=np.int16)
     left, above = np.meshgrid(differences, differences, indexing="ij")
     nearest = np.argmin([abs(above), abs(left), abs(left + above)], axis=0)
-    return np.stack([left, above, (left + above) >> 1, np.choose(nearest, [left, above, np.zeros_like(left)])])
+    paeth = np.choose(nearest, [left, above, np.zeros_like(left)])
+    return np.stack([left, above, (left + above) >> 1, paeth]).astype(np.uint8)

@@ -21,6 +21,7 @@ def is_finite(value: Column | str) -> Column:
 
 
 def finite_or_null(name: str) -> Column:
+    """The column's value, with null in place of NaN and the infinities."""
     return F.when(is_finite(name), F.col(name))
 
 
@@ -36,6 +37,7 @@ def argmax(scores: Column | str) -> Column:
 
 
 def sigmoid(logit: Column | str) -> Column:
+    """The probability that a single logit stands for."""
     return 1 / (1 + F.exp(F.negative(logit)))
 
 
@@ -45,8 +47,11 @@ def threshold(probability: Column, cut: float = 0.5) -> Column:
 
 
 def softmax(logits: str, n_classes: int = N_GRADES) -> Column:
+    """The list of class probabilities."""
     terms = _shifted_exponentials(logits, n_classes)
-    return F.expr(f"array({', '.join(f'{term} / ({" + ".join(terms)})' for term in terms)})")
+    total = " + ".join(terms)
+    shares = ", ".join(f"{term} / ({total})" for term in terms)
+    return F.expr(f"array({shares})")
 
 
 def cross_entropy(logits: str, label: str, n_classes: int = N_GRADES) -> Column:
@@ -56,6 +61,7 @@ def cross_entropy(logits: str, label: str, n_classes: int = N_GRADES) -> Column:
 
 
 def binary_cross_entropy(logit: str, label: str) -> Column:
+    """The loss of one logit against a label of 0 or 1."""
     return F.expr(f"greatest(double({logit}), 0D) - double({logit}) * {label} + log1p(exp(-abs({logit})))")
 
 

@@ -157,7 +157,8 @@ class MaxPool(Layer):
         window = _window(self.size, self.stride, self.padding)
 
         def backward(gradient, gradients):
-            winners, shape = graph.add("MaxPool", batch, output=1, **window), graph.add("Shape", batch)
+            winners = graph.add("MaxPool", batch, output=1, **window)
+            shape = graph.add("Shape", batch)
             if self.size <= self.stride:
                 return graph.add("MaxUnpool", gradient, winners, shape, **window)
             # Overlapping windows can have the same winner, whose gradients then add up.

@@ -21,8 +21,11 @@ def classification_loss(logits: np.ndarray, labels: np.ndarray) -> tuple[float,
 
 
 class Adam:
+    """Gradient steps scaled by running averages of each weight's gradient and its square."""
+
     def __init__(self, learning_rate: float):
-        self._learning_rate, self._n_steps = learning_rate, 0
+        self._learning_rate = learning_rate
+        self._n_steps = 0
         self._moments: Weights = {}
 
     def step(self, weights: Weights, gradients: Weights) -> None:
@@ -33,7 +36,8 @@ class Adam:
         for name, gradient in gradients.items():
             if name not in self._moments:
                 self._moments[name] = np.zeros((2, gradient.size), np.float32)
-            values, slopes = weights[name].reshape(-1), gradient.reshape(-1)
+            values = weights[name].reshape(-1)
+            slopes = gradient.reshape(-1)
             for first in range(0, len(values), _CHUNK_VALUES):
                 chunk = slice(first, first + _CHUNK_VALUES)
                 mean, square = self._moments[name][:, chunk]

@@ -38,23 +38,29 @@ def channel_stats(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Takes one row per image with the ``CHANNEL_SUMS`` output. Works on streams too.
     """
     per_channel = sums.selectExpr(
-        *by, "n_pixels", f"inline(arrays_zip(array{CHANNELS}, channel_sums, channel_squares)) AS (channel, s, q)"
+        *by,
+        "n_pixels",
+        f"inline(arrays_zip(array{CHANNELS}, channel_sums, channel_squares)) AS (channel, total, squares)",
     )
     totals = per_channel.groupBy(*by, "channel").agg(
         F.expr("count(*) AS n_images"),
         F.expr("sum(n_pixels) AS n_pixels"),
-        F.expr("sum(cast(s AS decimal(20, 0))) AS s"),
-        F.expr("sum(cast(q AS decimal(20, 0))) AS q"),
+        F.expr("sum(cast(total AS decimal(20, 0))) AS total"),
+        F.expr("sum(cast(squares AS decimal(20, 0))) AS squares"),
     )
     # Centring on the whole part of the mean is exact, so one colour has a deviation of exactly 0.
-    centred = totals.withColumn("centre", F.expr("s div n_pixels")).selectExpr(
+    centred = totals.withColumn("centre", F.expr("total div n_pixels")).selectExpr(
         "*",
-        "double(s - centre * n_pixels) / n_pixels AS offset",
-        "double(q - centre * (2 * s - centre * n_pixels)) / n_pixels AS square",
+        "double(total - centre * n_pixels) / n_pixels AS offset",
+        "double(squares - centre * (2 * total - centre * n_pixels)) / n_pixels AS square",
     )
     return centred.selectExpr(
-        *by, "channel", "n_images", "n_pixels",
-        "centre + offset AS mean_255", "sqrt(greatest(0D, square - offset * offset)) AS std_255",
+        *by,
+        "channel",
+        "n_images",
+        "n_pixels",
+        "centre + offset AS mean_255",
+        "sqrt(greatest(0D, square - offset * offset)) AS std_255",
     ).selectExpr("*", "mean_255 / 255 AS mean_unit", "std_255 / 255 AS std_unit")
 
 

@@ -1,7 +1,5 @@
 """Heads that MLlib fits on rows of ``label`` and ``features``."""
 
-from typing import NamedTuple
-
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
@@ -10,21 +8,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumagrade.networks.layers import Weights
+from lumagrade.operators.heads import FittedHead
 from lumagrade.settings import SEED
 
 
-class FittedHead(NamedTuple):
-    """A linear head in checkpoint form, and the objective before the first and after each iteration."""
-
-    weights: Weights
-    objectives: list[float]
-
-
 def fit_binary_head(rows: DataFrame, penalty: float = 1e-4, max_iterations: int = 30) -> FittedHead:
     """Minimise the mean binary cross-entropy. The head has one logit, that of label 1."""
-    instances = rows.select("label", array_to_vector(F.col("features")).alias("features"))
-    model = LogisticRegression(family="binomial", regParam=2 * penalty, maxIter=max_iterations, tol=1e-4).fit(instances)
+    regression = LogisticRegression(
+        featuresCol="vector", family="binomial", regParam=2 * penalty, maxIter=max_iterations, tol=1e-4
+    )
+    model = regression.fit(_instances(rows))
     weights = {"fc.weight": np.float32([model.coefficients.toArray()]), "fc.bias": np.float32([model.intercept])}
     return FittedHead(weights, model.summary.objectiveHistory)
 
@@ -35,10 +28,16 @@ def fit_dense_network(rows: DataFrame, layers: list[int], max_iterations: int, s
         StandardScaler(inputCol="vector", outputCol="scaled", withMean=True),
         MultilayerPerceptronClassifier(featuresCol="scaled", layers=layers, maxIter=max_iterations, seed=seed),
     ]
-    return Pipeline(stages=stages).fit(rows.select("label", array_to_vector(F.col("features")).alias("vector")))
+    return Pipeline(stages=stages).fit(_instances(rows))
 
 
 def dense_probabilities(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Replace ``features`` by the class ``probabilities`` of a model from ``fit_dense_network``."""
     scored = model.transform(rows.withColumn("vector", array_to_vector(F.col("features"))))
     return scored.select(*rows.drop("features").columns, vector_to_array(F.col("probability")).alias("probabilities"))
+
+
+def _instances(rows: DataFrame) -> DataFrame:
+    if rows.isEmpty():
+        raise ValueError("there are no rows to train on")
+    return rows.select("label", array_to_vector(F.col("features")).alias("vector"))

@@ -19,6 +19,13 @@ _MAX_MOMENTS = 1 << 20
 _MIN_DEVIATION = 1e-3
 
 
+class FittedHead(NamedTuple):
+    """A linear head in checkpoint form, and the objective before the first and after each iteration."""
+
+    weights: Weights
+    objectives: list[float]
+
+
 def head_logits(weights: Weights, features: str = "features") -> Column:
     """The logits that the head ``fc`` gives a column of features."""
     return linear_logits(features, weights["fc.weight"], weights["fc.bias"])

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, takewhile
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ class Source:
     reports: str = ""
 
     def values(self, rows: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
+        """Per row, the arguments for ``read``."""
         return zip(*(rows[name].to_numpy(zero_copy_only=False) for name in self.columns))
 
 
@@ -104,7 +105,7 @@ def tensor_batches(rows: DataFrame, source: Source, steps: Steps, label: str, or
     schema = StructType.fromDDL("batch_no bigint, labels array<int>, shape array<int>, values array<float>")
     arrow_schema = to_arrow_schema(schema)
 
-    def collate(batch):
+    def collate(batch: pa.Table) -> pa.Table:
         batch = batch.sort_by(order)
         tensors = stack_tensors(batch, source, steps).astype(np.float32, copy=False)
         values = [batch["batch_no"][0].as_py(), batch[label].to_pylist(), tensors.shape, tensors.ravel()]
@@ -114,7 +115,10 @@ def tensor_batches(rows: DataFrame, source: Source, steps: Steps, label: str, or
 
 
 class _ImagePass:
-    """The part of ``transform_images`` that runs in the Python workers."""
+    """The part of ``transform_images`` that runs in the Python workers.
+
+    Carried columns stay Arrow arrays. The added ones are gathered in a dictionary per output row.
+    """
 
     def __init__(
         self,
@@ -125,19 +129,22 @@ class _ImagePass:
         batch_size: int,
         copies: str | None,
     ):
-        self.source, self.batch_size, self.copies = source, batch_size, copies
-        self.shared_steps = Compose(list(takewhile(lambda step: not step.draws(), steps.steps)))
-        self.own_steps = Compose(steps.steps[len(self.shared_steps.steps) :])
-        self.outputs = [(StructType.fromDDL(output.columns).names, output.compute) for output in outputs]
-
-        self.kept = [name for name in schema.names if name not in (*source.columns, copies)]
-        carried = [schema[name] for name in self.kept] + (schema[copies].dataType.elementType.fields if copies else [])
-        declarations = filter(None, [source.reports, steps.reports, *(output.columns for output in outputs)])
-        added = StructType.fromDDL(", ".join(declarations))
-        self.added, self.schema = to_arrow_schema(added), StructType(carried + added.fields)
-
-        self.parameters = [draw.name for draw in steps.draws()]
-        if absent := [name for name in self.parameters if name not in self.schema.names]:
+        self._source = source
+        self._batch_size = batch_size
+        self._copies = copies
+        self._shared_steps, self._own_steps = steps.split_at_first_draw()
+        self._outputs = [(StructType.fromDDL(output.columns).names, output.compute) for output in outputs]
+        self._parameters = [draw.name for draw in steps.draws()]
+        self._kept = [name for name in schema.names if name not in (*source.columns, copies)]
+
+        carried = [schema[name] for name in self._kept]
+        if copies:
+            carried += schema[copies].dataType.elementType.fields
+        declarations = [source.reports, steps.reports, *(output.columns for output in outputs)]
+        added = StructType.fromDDL(", ".join(filter(None, declarations)))
+        self._added_schema = to_arrow_schema(added)
+        self.schema = StructType(carried + added.fields)
+        if absent := [name for name in self._parameters if name not in self.schema.names]:
             raise ValueError(f"call with_draws first; there is no column for {', '.join(absent)}")
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,34 +154,40 @@ class _ImagePass:
             start = 0
             for rows in _limit_bytes(self._measured(self._transformed(batch, carried, repeats))):
                 columns = [column.slice(start, len(rows)) for column in carried.values()]
-                yield pa.record_batch(columns + pa.RecordBatch.from_pylist(rows, self.added).columns, self.schema.names)
+                columns += pa.RecordBatch.from_pylist(rows, self._added_schema).columns
+                yield pa.record_batch(columns, self.schema.names)
                 start += len(rows)
 
     def _carried(self, batch: pa.RecordBatch) -> tuple[dict[str, pa.Array], list[int]]:
         """The columns that pass through, one entry per output row, and the output rows per input row."""
-        if not self.copies:
-            return {name: batch[name] for name in self.kept}, [1] * len(batch)
-        repeats = batch[self.copies].value_lengths().fill_null(0).to_pylist()
-        parents, copies = np.repeat(np.arange(len(batch)), repeats), batch[self.copies].flatten()
-        kept = {name: batch[name].take(parents) for name in self.kept}
-        return kept | dict(zip(copies.type.names, copies.flatten())), repeats
-
-    def _transformed(self, batch: pa.RecordBatch, carried: dict[str, pa.Array], repeats: list[int]):
-        parameters = {name: iter(carried[name].to_pylist()) for name in self.parameters}
-        for values, n_copies in zip(self.source.values(batch), repeats):
-            shared: dict = {}
-            image = self.source.read(shared, *values)
+        if not self._copies:
+            return {name: batch[name] for name in self._kept}, [1] * len(batch)
+        repeats = batch[self._copies].value_lengths().fill_null(0).to_pylist()
+        parents = np.repeat(np.arange(len(batch)), repeats)
+        kept = {name: batch[name].take(parents) for name in self._kept}
+        copies = batch[self._copies].flatten()
+        return kept | dict(zip(copies.type.names, copies.flatten(), strict=True)), repeats
+
+    def _transformed(
+        self, batch: pa.RecordBatch, carried: dict[str, pa.Array], repeats: list[int]
+    ) -> Iterator[tuple[dict, np.ndarray | None]]:
+        """Each output row so far, with its image after the steps."""
+        parameters = {name: iter(carried[name].to_pylist()) for name in self._parameters}
+        for values, n_copies in zip(self._source.values(batch), repeats, strict=True):
+            shared = {}
+            image = self._source.read(shared, *values)
             if image is not None:
-                image = self.shared_steps(image, shared)
+                image = self._shared_steps(image, shared)
             for _ in range(n_copies):
                 row = shared | {name: next(drawn) for name, drawn in parameters.items()}
-                yield row, None if image is None else self.own_steps(image, row)
+                yield row, None if image is None else self._own_steps(image, row)
 
     def _measured(self, transformed: Iterator[tuple[dict, np.ndarray | None]]) -> Iterator[dict]:
-        for group in batched(transformed, self.batch_size):
+        """The rows, with the outputs added to those that have an image."""
+        for group in batched(transformed, self._batch_size):
             if readable := [(row, image) for row, image in group if image is not None]:
-                rows, images = zip(*readable)
-                for names, compute in self.outputs:
+                rows, images = zip(*readable, strict=True)
+                for names, compute in self._outputs:
                     for row, values in zip(rows, compute(list(images)), strict=True):
                         row.update(zip(names, values, strict=True))
             yield from (row for row, _ in group)

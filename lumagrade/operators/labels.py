@@ -20,6 +20,7 @@ def valid_grade(column: str = "diagnosis") -> Column:
 
 
 def is_graded(column: str = "diagnosis") -> Column:
+    """Whether the grade is a known one."""
     return F.expr(f"{column} BETWEEN 0 AND {N_GRADES - 1}")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumagrade.operators.descent import feature_matrix
-from lumagrade.operators.estimators import FittedHead
+from lumagrade.operators.heads import FittedHead
 from lumagrade.operators.labels import per_class
 from lumagrade.runtime import ship_package
 from lumagrade.settings import N_GRADES
@@ -50,8 +50,20 @@ def fit_balanced_head(
         (1 / (len(classes) * per_class(sizes, "label"))).alias("share"),
         "features",
     )
+    head, objectives = _minimise(instances, head, ridge, tolerance)
+    matrix = np.zeros((n_classes, n_features), np.float32)
+    matrix[classes] = head[:, :-1]
+    bias = np.full(n_classes, _NEVER, np.float32)
+    bias[classes] = head[:, -1]
+    return FittedHead({"fc.weight": matrix, "fc.bias": bias}, objectives)
 
-    objectives, step = [], np.zeros_like(head)
+
+def _minimise(
+    instances: DataFrame, head: np.ndarray, ridge: np.ndarray, tolerance: float
+) -> tuple[np.ndarray, list[float]]:
+    """Take Newton steps, halving any that does not lower the objective. Each try is one pass over the rows."""
+    objectives = []
+    step = np.zeros_like(head)
     for _ in range(_MAX_PASSES):
         candidate = head - step
         loss, gradient, hessian = _derivatives(instances, candidate)
@@ -59,14 +71,13 @@ def fit_balanced_head(
         if objectives and not objective <= objectives[-1]:
             step /= 2
             continue
-        head, gradient = candidate, gradient + ridge * candidate.ravel()
+        head = candidate
         objectives.append(objective)
+        gradient = gradient + ridge * head.ravel()
         # Adding the same amount to every bias changes nothing, so the Hessian is singular.
         step = np.linalg.lstsq(hessian + np.diag(ridge), gradient, rcond=1e-12)[0].reshape(head.shape)
         if gradient @ step.ravel() / 2 <= tolerance * objective:
-            matrix, bias = np.zeros((n_classes, n_features), np.float32), np.full(n_classes, _NEVER, np.float32)
-            matrix[classes], bias[classes] = head[:, :-1], head[:, -1]
-            return FittedHead({"fc.weight": matrix, "fc.bias": bias}, objectives)
+            return head, objectives
     raise RuntimeError(f"the head has not converged after {_MAX_PASSES} passes")
 
 
@@ -74,22 +85,28 @@ def _derivatives(instances: DataFrame, head: np.ndarray) -> tuple[float, np.ndar
     """The weighted loss with its gradient and Hessian: summed within each task, then by Spark."""
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = sum((_batch_sums(pa.table(batch), head) for batch in batches), np.zeros(1 + head.size + head.size**2))
+        sums = np.zeros(1 + head.size + head.size**2)
+        for batch in batches:
+            sums += _batch_sums(pa.table(batch), head)
         yield pa.record_batch({"entry": np.arange(len(sums)), "value": sums})
 
     ship_package(instances.sparkSession)
-    totals = instances.mapInArrow(task_sums, "entry bigint, value double").groupBy("entry").agg(F.sum("value"))
-    loss, gradient, hessian = np.split(totals.toArrow().sort_by("entry")[1].to_numpy(), [1, 1 + head.size])
+    parts = instances.mapInArrow(task_sums, "entry bigint, value double")
+    totals = parts.groupBy("entry").agg(F.sum("value").alias("value")).toArrow().sort_by("entry")
+    loss, gradient, hessian = np.split(totals["value"].to_numpy(), [1, 1 + head.size])
     return loss[0], gradient, hessian.reshape(head.size, head.size)
 
 
 def _batch_sums(batch: pa.Table, head: np.ndarray) -> np.ndarray:
-    inputs, share = np.c_[feature_matrix(batch), np.ones(len(batch))], batch["share"].to_numpy()
+    """Some rows' part of the loss, the gradient and the Hessian, as one flat array."""
+    inputs = np.c_[feature_matrix(batch), np.ones(len(batch))]
+    share = batch["share"].to_numpy()
     is_target = batch["target"].to_numpy()[:, None] == np.arange(len(head))
     logits = inputs @ head.T
     log_probabilities = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
     probabilities = np.exp(log_probabilities)
     gradient = ((probabilities - is_target).T * share) @ inputs
+    # A row's Hessian is the Kronecker product of diag(p) - p p' and x x'.
     by_class = (probabilities[:, :, None] * inputs[:, None, :]).reshape(len(batch), -1)
     same_class = np.kron(np.eye(len(head)), np.ones((head.shape[1], head.shape[1])))
     weighted = by_class.T * share

@@ -4,7 +4,7 @@ Rows are cut into consecutive ranges of the order. Only the size of each range i
 row's number is its range's offset plus its place within the range.
 """
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -15,21 +15,20 @@ from lumagrade.functions.randomness import seeded_hash
 from lumagrade.runtime import collect_at_most, materialise, task_count
 
 _HASH_BITS = 63
+_RANGES_PER_TASK = 8
 _MAX_RANGE_BITS = 14
 _MAX_RANGES = 1 << 20
+# A range with more rows than this is cut into 2 ** _REFINE_BITS smaller ones rather than sorted.
 _SORTABLE_ROWS = 20_000
 _REFINE_BITS = 12
 # monotonically_increasing_id keeps the row's place in its low bits and the partition above them.
 _PLACE_BITS = 33
 
 
-def _element(values: Sequence[int], index: Column) -> Column:
-    return F.get(F.expr(f"array({', '.join(f'{value}L' for value in values)})"), index.cast("int"))
-
-
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add each row's place, from 0, in ``order``, which must not have ties."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The bounds of the ranges come from a sample, so they must be fixed before anything is counted.
     ranged = materialise(ranged.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _PLACE_BITS)
     sizes = dict(collect_at_most(ranged.groupBy(partition).count(), _MAX_RANGES, "partitions"))
@@ -49,33 +48,40 @@ def first_rows(rows: DataFrame, order: str, n: int, by: Sequence[str] = (), offs
 class RandomOrder:
     """A seeded random order of a table's rows, overall or within each of a few groups, such as classes.
 
-    It depends on the seed, the purpose and the unique ``key`` alone, never on partitioning.
+    Rows are ordered by a hash of the seed, the purpose and their unique ``key``, so the order never
+    depends on partitioning, and the hash's leading bits cut it into ranges of even size.
     ``sizes`` holds the number of rows per group, and ``total`` their sum.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], seed: int, purpose: str, group: str | None = None):
-        self._rows, self._key, self._group = rows, list(key), [group] if group else []
+        self._rows = rows
+        self._key = key
+        self._group = F.col(group) if group else F.lit("all")
         self._hash = F.shiftrightunsigned(seeded_hash(seed, purpose, *key), 64 - _HASH_BITS)
-        self._bits = min(_MAX_RANGE_BITS, (8 * task_count(rows.sparkSession)).bit_length())
-        self._counts = self._count(rows, self._bits)
-        if len(self._counts) << self._bits > _MAX_RANGES or None in self._counts:
+        self._bits = min(_MAX_RANGE_BITS, (_RANGES_PER_TASK * task_count(rows.sparkSession)).bit_length())
+        self._range_sizes = self._count_ranges(rows, self._bits)
+        if len(self._range_sizes) * 2**self._bits > _MAX_RANGES or None in self._range_sizes:
             raise ValueError(f"{group} must have few distinct values and no nulls")
-        self.sizes = {value: sum(self._counts[value].values()) for value in sorted(self._counts)}
+        self.sizes = {value: self._range_sizes[value].total() for value in sorted(self._range_sizes)}
         self.total = sum(self.sizes.values())
 
     def numbered(self, name: str, restart: bool = True) -> DataFrame:
         """Add each row's place from 0. Without ``restart`` the numbers run on from group to group."""
-        offsets, place = [], 0
+        if not self.sizes:
+            return self._rows.withColumn(name, F.lit(0).cast("bigint"))
+        n_ranges = 2**self._bits
+        offsets = []
+        place = 0
         for value in self.sizes:
-            place = 0 if restart else place
-            for index in range(1 << self._bits):
+            if restart:
+                place = 0
+            for index in range(n_ranges):
                 offsets.append(place)
-                place += self._counts[value].get(index, 0)
-        index = self._range(self._bits)
-        if self._group and self.sizes:
-            index += (F.array_position(F.lit(list(self.sizes)), F.col(*self._group)) - 1) * (1 << self._bits)
-        within_range = F.row_number().over(Window.partitionBy(index).orderBy(self._hash, *self._key))
-        return self._rows.withColumn(name, _element(offsets or [0], index) + within_range - 1)
+                place += self._range_sizes[value][index]
+        group_index = F.array_position(F.lit(list(self.sizes)), self._group) - 1
+        range_index = group_index * n_ranges + self._range(self._bits)
+        within_range = F.row_number().over(Window.partitionBy(range_index).orderBy(self._hash, *self._key)) - 1
+        return self._rows.withColumn(name, _element(offsets, range_index) + within_range)
 
     def among_first(self, n: int) -> Column:
         """A filter that holds for exactly the first ``n`` rows of an order without groups.
@@ -84,29 +90,36 @@ class RandomOrder:
         """
         if not 0 < n < self.total:
             return F.lit(n > 0)
-        bits, counts = self._bits, self._counts
-        while True:
-            (ranges,) = counts.values()
-            for index, size in sorted(ranges.items()):
-                if n <= size:
-                    break
-                n -= size
-            candidates = self._rows.where(self._range(bits) == index)
-            if size <= _SORTABLE_ROWS or bits + _REFINE_BITS > _HASH_BITS:
-                break
-            bits += _REFINE_BITS
-            counts = self._count(candidates, bits)
+        candidates, n_within = self._range_around(n, self._bits, self._range_sizes)
         place = F.struct(self._hash, *self._key)
         places = candidates.select(place.alias("place"))
-        last = places.orderBy("place").offset(n - 1).first()[0]
-        return place <= F.struct(*map(F.lit, last)).cast(places.schema[0].dataType)
+        last = places.orderBy("place").offset(n_within - 1).first().place
+        return place <= F.struct(*map(F.lit, last)).cast(places.schema["place"].dataType)
+
+    def _range_around(self, n: int, bits: int, range_sizes: dict[object, Counter]) -> tuple[DataFrame, int]:
+        """A range that holds the n-th row and is small enough to sort, and which of its rows that is."""
+        (sizes,) = range_sizes.values()
+        for index in sorted(sizes):
+            if n <= sizes[index]:
+                break
+            n -= sizes[index]
+        rows = self._rows.where(self._range(bits) == index)
+        finer = bits + _REFINE_BITS
+        if sizes[index] <= _SORTABLE_ROWS or finer > _HASH_BITS:
+            return rows, n
+        return self._range_around(n, finer, self._count_ranges(rows, finer))
 
     def _range(self, bits: int) -> Column:
         return F.shiftright(self._hash, _HASH_BITS - bits)
 
-    def _count(self, rows: DataFrame, bits: int) -> dict[object, dict[int, int]]:
-        counts = defaultdict(dict)
-        counted = rows.groupBy(self._range(bits), *self._group).count()
-        for index, *group, size in collect_at_most(counted, _MAX_RANGES, "ranges of a random order"):
-            counts[group[0] if group else ()][index] = size
-        return counts
+    def _count_ranges(self, rows: DataFrame, bits: int) -> dict[object, Counter]:
+        """Per group, the number of rows in each range."""
+        counted = rows.groupBy(self._group, self._range(bits)).count()
+        sizes = {}
+        for value, index, size in collect_at_most(counted, _MAX_RANGES, "ranges of a random order"):
+            sizes.setdefault(value, Counter())[index] = size
+        return sizes
+
+
+def _element(values: Sequence[int], index: Column) -> Column:
+    return F.get(F.expr(f"array({', '.join(f'{value}L' for value in values)})"), index.cast("int"))

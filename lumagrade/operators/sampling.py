@@ -1,5 +1,6 @@
 """Exact, seeded splits, folds, shuffles and class-balanced draws."""
 
+import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from lumagrade.functions.randomness import seeded_hash
 from lumagrade.operators.labels import per_class
 from lumagrade.operators.ordering import RandomOrder
-from lumagrade.runtime import scatter
+from lumagrade.runtime import task_count
 from lumagrade.settings import BATCH_SIZE, N_FOLDS, SEED
 
 HOLD_OUT_A_FIFTH = {"val": 0.2, "train": 0.8}
@@ -48,15 +49,16 @@ def with_folds(rows: DataFrame, key: str, label: str, n_folds: int = N_FOLDS, se
 
 def fold_views(rows: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
     """The rows to train on and the rows held out."""
-    return rows.where(f"fold != {fold}"), rows.where(f"fold = {fold}")
+    return rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
 
 
 def batch_number(position: str, batch_size: int = BATCH_SIZE) -> Column:
+    """The batch of a row, where both count from 0."""
     return F.expr(f"{position} div {batch_size}")
 
 
 def batch_count(n_rows: str, batch_size: int = BATCH_SIZE) -> Column:
-    """A short last batch counts."""
+    """How many batches that many rows make. A short last batch counts."""
     return F.expr(f"({n_rows} + {batch_size - 1}) div {batch_size}")
 
 
@@ -74,39 +76,61 @@ def shuffled_batches(
     )
 
 
-def balanced_draws(
-    rows: DataFrame, key: str, label: str, epochs: Sequence[int], seed: int = SEED, n_draws: int | None = None
-) -> DataFrame:
-    """Draw rows with replacement, every class equally likely; by default as many per epoch as there are.
+class BalancedSampler:
+    """Draws rows with replacement so that every class is equally likely.
 
-    Each draw picks a class and a place within it, and is joined to the row at that place. Adds
-    ``epoch``, ``draw_no`` and ``expected_copies``, how often the row is drawn on average over
-    all the epochs. Pass narrow rows, and attach photographs with ``attach_draws``.
+    That is the same as weighting each row by the inverse of its class's size. Pass narrow rows
+    with a unique ``key``, and bring in their photographs with ``attach``.
     """
-    members = RandomOrder(rows, [key], seed, "member", group=label)
-    classes = list(members.sizes) or [0]
-    n_draws = members.total if n_draws is None else n_draws
-    numbers = rows.sparkSession.range(n_draws * len(epochs)).selectExpr(
-        f"array({', '.join(map(str, epochs))})[id div {n_draws}] AS epoch", f"id % {n_draws} AS draw_no"
-    )
-    class_pick = F.pmod(seeded_hash(seed, "draw class", "epoch", "draw_no"), len(classes))
-    size = per_class(members.sizes, label)
-    draws = numbers.withColumn(label, F.lit(classes)[class_pick]).withColumns(
-        {
-            "_member": F.pmod(seeded_hash(seed, "draw member", "epoch", "draw_no"), size),
-            "expected_copies": n_draws * len(epochs) / len(classes) / size,
-        }
-    )
-    return draws.join(members.numbered("_member"), [label, "_member"]).drop("_member")
 
-
-def attach_draws(photographs: DataFrame, draws: DataFrame, key: str) -> DataFrame:
-    """Give photographs the list ``copies`` of their balanced draws, for ``transform_images``.
-
-    A photograph then travels and is decoded once for a few dozen draws. One from a rare class,
-    which is drawn far more often, gets as many rows as it needs, spread over all tasks.
-    """
-    part = F.pmod(F.xxhash64("epoch", "draw_no"), F.ceil(F.col("expected_copies") / _COPIES_PER_ROW)).alias("_part")
-    copy = F.struct(*(name for name in draws.columns if name not in (key, "expected_copies")))
-    copies = draws.groupBy(key, part).agg(F.collect_list(copy).alias("copies"))
-    return scatter(photographs.join(copies, key), key, "_part").drop("_part")
+    def __init__(self, rows: DataFrame, key: str, label: str, seed: int = SEED):
+        self._key = key
+        self._label = label
+        self._seed = seed
+        self._members = RandomOrder(rows, [key], seed, "member", group=label)
+
+    def draw(self, epochs: Sequence[int], n_draws: int | None = None) -> DataFrame:
+        """The drawn rows with their ``epoch`` and ``draw_no``; by default as many per epoch as there are rows.
+
+        Each draw picks a class and a place within it, and is joined to the row at that place.
+        """
+        numbered = self._members.numbered("_member")
+        classes = list(self._members.sizes) or [0]
+        n_draws = self._members.total if n_draws is None else n_draws
+        class_size = per_class(self._members.sizes, self._label)
+        draws = (
+            numbered.sparkSession.range(n_draws)
+            .selectExpr(f"explode(array({', '.join(map(str, epochs))})) AS epoch", "id AS draw_no")
+            .withColumn(self._label, F.lit(classes)[self._pick("draw class", len(classes))])
+            .withColumn("_member", self._pick("draw member", class_size))
+        )
+        return draws.join(numbered, [self._label, "_member"]).drop("_member")
+
+    def attach(self, photographs: DataFrame, draws: DataFrame, n_epochs: int = 1) -> DataFrame:
+        """Give labelled photographs the list ``copies`` of their draws in ``n_epochs``, for ``transform_images``.
+
+        A photograph is then shuffled and decoded once for a few dozen draws. One from a rare class,
+        which is drawn far more often, gets as many rows as it needs, spread over all tasks.
+        """
+        sizes = self._members.sizes
+        draws_per_class = n_epochs * self._members.total / max(1, len(sizes))
+        parts = {value: math.ceil(draws_per_class / size / _COPIES_PER_ROW) for value, size in sizes.items()}
+        n_parts = per_class(parts, self._label)
+        key = [self._key, self._label, "_part"]
+        # A fixed number of tasks, because adaptive execution would merge these small but slow rows into a few.
+        n_tasks = task_count(photographs.sparkSession)
+        copies = (
+            draws.withColumn("_part", self._pick("part", n_parts))
+            .repartition(n_tasks, *key)
+            .groupBy(*key)
+            .agg(F.collect_list(F.struct(*(name for name in draws.columns if name not in key))).alias("copies"))
+        )
+        return (
+            photographs.withColumn("_part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+            .repartition(n_tasks, *key)
+            .join(copies.hint("shuffle_hash"), key)
+            .drop("_part")
+        )
+
+    def _pick(self, purpose: str, n_choices: Column | int) -> Column:
+        return F.pmod(seeded_hash(self._seed, purpose, "epoch", "draw_no"), n_choices)

@@ -6,6 +6,7 @@ as ordinary columns, so they can be inspected, filtered on and reproduced.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import takewhile
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -53,6 +54,7 @@ class Step:
     reports = ""
 
     def draws(self) -> list[Uniform | Coin]:
+        """The random parameters that the step reads from ``row``."""
         return []
 
     def __call__(self, image: np.ndarray, row: dict) -> np.ndarray:
@@ -71,6 +73,8 @@ class _Function(Step):
 
 
 class Compose(Step):
+    """Steps one after the other."""
+
     def __init__(self, steps: Steps):
         self.steps = [step if isinstance(step, Step) else _Function(step) for step in steps]
         self.reports = ", ".join(step.reports for step in self.steps if step.reports)
@@ -83,6 +87,11 @@ class Compose(Step):
             image = step(image, row)
         return image
 
+    def split_at_first_draw(self) -> tuple["Compose", "Compose"]:
+        """The leading steps, which are the same for all copies of an image, and the others."""
+        fixed = list(takewhile(lambda step: not step.draws(), self.steps))
+        return Compose(fixed), Compose(self.steps[len(fixed) :])
+
 
 class Sometimes(Compose):
     """Apply a group of steps, all or none, by one draw."""
@@ -169,6 +178,8 @@ class RandomAffine(Step):
 
 @dataclass(frozen=True)
 class RandomFlips(Step):
+    """Mirror left to right and top to bottom, each with its own chance."""
+
     horizontal: float = 0.33
     vertical: float = 0.33
 

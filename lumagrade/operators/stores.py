@@ -14,7 +14,10 @@ from lumagrade.operators.steps import Steps
 from lumagrade.runtime import spread
 from lumagrade.settings import N_GRADES
 
-TRAIN_STORE, TEST_STORE, CLASS_ROOT = "train_images", "test_images", "train"
+# Folders of the input: the flat stores of the two manifests, and the root of the class folders.
+TRAIN_STORE = "train_images"
+TEST_STORE = "test_images"
+CLASS_ROOT = "train"
 
 
 class UnusableFiles(RuntimeError):
@@ -23,7 +26,8 @@ class UnusableFiles(RuntimeError):
 
 def folder_files(files: DataFrame, folder: str, ending: str = "", nested: bool = False) -> DataFrame:
     """The files in ``folder`` ('' is the root), with the ``name`` between the folder and the ending."""
-    prefix, path = f"{folder}/" if folder else "", F.col("file_path")
+    prefix = f"{folder}/" if folder else ""
+    path = F.col("file_path")
     name = F.expr(f"substr(file_path, {len(prefix) + 1}, length(file_path) - {len(prefix) + len(ending)})")
     found = files.where(path.startswith(prefix) & path.endswith(ending)).withColumn("name", name)
     return found if nested else found.where("NOT contains(name, '/')")

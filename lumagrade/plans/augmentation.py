@@ -3,14 +3,15 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lumagrade.functions.pixels import tile, to_rgb
 from lumagrade.functions.png import encode_png
 from lumagrade.operators.image_outputs import ENERGY, PIXELS, SIZE, TENSOR, VALUE_COUNT
 from lumagrade.operators.images import RASTERS, stack_tensors, tensor_batches, transform_images
-from lumagrade.operators.joins import narrow_side, wide_lookup
+from lumagrade.operators.joins import wide_lookup
 from lumagrade.operators.labels import is_graded
-from lumagrade.operators.sampling import attach_draws, balanced_draws, batch_number
+from lumagrade.operators.sampling import BalancedSampler, batch_number
 from lumagrade.operators.steps import (
     TRAINING_AUGMENTATION,
     ColourJitter,
@@ -25,7 +26,7 @@ from lumagrade.operators.steps import (
     with_draws,
 )
 from lumagrade.plans.inputs import TENSOR_BYTES, deliver, sound_rasters
-from lumagrade.runtime import materialise, ship_package, spread
+from lumagrade.runtime import materialise, pack, ship_package, spread
 from lumagrade.settings import BATCH_SIZE, SEED
 from lumagrade.sources.outputs import publish
 
@@ -102,9 +103,13 @@ def full_augmentation(
     return training_transform(spark, tables, out, steps, seed, epoch).drop("top_fraction", "left_fraction")
 
 
-def _epoch_draws(spark: SparkSession, tables: str, seed: int, epoch: int, n_draws: int | None = None) -> DataFrame:
-    labels = materialise(sound_rasters(spark, tables, "diagnosis").where(is_graded()).select("raster_id", "diagnosis"))
-    draws = balanced_draws(labels, "raster_id", "diagnosis", [epoch], seed, n_draws)
+def _graded_rasters(spark: SparkSession, tables: str, seed: int) -> tuple[DataFrame, BalancedSampler]:
+    rasters = sound_rasters(spark, tables, "diagnosis").where(is_graded())
+    labels = materialise(pack(rasters.select("raster_id", "diagnosis")))
+    return rasters, BalancedSampler(labels, "raster_id", "diagnosis", seed)
+
+
+def _in_batches(draws: DataFrame, seed: int, epoch: int) -> DataFrame:
     return with_draws(draws, _TRAINING_STEPS, "draw_no", seed, epoch).withColumn("batch_no", batch_number("draw_no"))
 
 
@@ -115,12 +120,13 @@ def balanced_augmented_epoch(
 
     Given ``out``, the stacked tensors and labels go to ``<out>/batches``, one row per batch.
     """
-    rasters, draws = sound_rasters(spark, tables), _epoch_draws(spark, tables, seed, epoch)
+    rasters, sampler = _graded_rasters(spark, tables, seed)
+    draws = _in_batches(sampler.draw([epoch]), seed, epoch)
     if out:
-        drawn = wide_lookup(draws, rasters, "raster_id", salt_by="draw_no")
+        drawn = wide_lookup(draws, rasters.drop("diagnosis"), "raster_id", salt_by="draw_no")
         batches = tensor_batches(drawn, RASTERS, _TRAINING_STEPS, "diagnosis", "draw_no")
         publish(batches, f"{out}/batches", row_bytes=BATCH_SIZE * TENSOR_BYTES)
-    copies = attach_draws(rasters, draws, "raster_id")
+    copies = sampler.attach(rasters, draws)
     return transform_images(copies, RASTERS, _TRAINING_STEPS, [ENERGY], copies="copies").select(
         "draw_no", "batch_no", "raster_id", "diagnosis", "applied", "angle", "shear", "energy"
     )
@@ -136,6 +142,7 @@ def preview_training_batch(spark: SparkSession, tables: str, seed: int = SEED, e
         return pa.table({"n_images": [len(batch)], "title": [title], "png": [encode_png(grid)]})
 
     ship_package(spark)
-    draws = narrow_side(materialise(_epoch_draws(spark, tables, seed, epoch, n_draws=BATCH_SIZE)))
-    batch = sound_rasters(spark, tables).join(draws, "raster_id").groupBy("batch_no")
+    rasters, sampler = _graded_rasters(spark, tables, seed)
+    one_batch = F.broadcast(_in_batches(sampler.draw([epoch], n_draws=BATCH_SIZE), seed, epoch))
+    batch = rasters.join(one_batch, ["raster_id", "diagnosis"]).groupBy("batch_no")
     return batch.applyInArrow(draw_grid, "n_images bigint, title string, png binary")

@@ -13,8 +13,8 @@ from lumagrade.operators.sequences import WordVectors, token_fault
 from lumagrade.operators.steps import ToTensor
 from lumagrade.operators.stores import TEST_STORE, TRAIN_STORE, image_dataset, measure_listed
 from lumagrade.plans.inputs import TENSOR_BYTES, image_store
-from lumagrade.runtime import materialise, output_folder
-from lumagrade.settings import BATCH_SIZE
+from lumagrade.runtime import collect_at_most, materialise, output_folder
+from lumagrade.settings import BATCH_SIZE, N_GRADES
 from lumagrade.sources.outputs import publish, publish_with_quarantine
 from lumagrade.sources.tables import read_table
 
@@ -31,15 +31,18 @@ def manifest_tensors(spark: SparkSession, tables: str, out: str | None = None) -
     """
     size = measure("height int, width int", lambda tensor: tensor.shape[1], lambda tensor: tensor.shape[2])
     outputs = [size, measure("value_sum double", np.sum), WEIGHTED_SUM, *(TENSOR if out else ())]
+    attach = image_dataset if out else measure_listed
 
     def dataset(manifest: str, folder: str) -> DataFrame:
-        lines, store = read_table(spark, tables, manifest), image_store(spark, tables, folder)
-        return image_dataset(lines, store, [to_rgb, ToTensor("float64")], outputs)
+        lines = read_table(spark, tables, manifest)
+        return attach(lines, image_store(spark, tables, folder), [to_rgb, ToTensor("float64")], outputs)
 
     both = {"train": dataset("train_manifest", TRAIN_STORE), "test": dataset("test_manifest", TEST_STORE)}
     stored = publish_with_quarantine(
-        append_tagged(both, "dataset").drop("faulty_bytes"), f"{output_folder(spark, out)}/tensors",
-        F.expr("status != 'ok'"), row_bytes=TENSOR_BYTES if out else None,
+        append_tagged(both, "dataset").drop("faulty_bytes"),
+        f"{output_folder(spark, out)}/tensors",
+        rejected=F.expr("status != 'ok'"),
+        row_bytes=TENSOR_BYTES if out else None,
     )
     return stored.where("NOT quarantined").select(
         "dataset", "row_no", "id_code", "diagnosis", "height", "width", "value_sum", "weighted_sum"
@@ -53,14 +56,15 @@ def preview_class_images(spark: SparkSession, tables: str, n: int = BATCH_SIZE)
     few of those turn out to be readable.
     """
     candidates = read_table(spark, tables, "train_manifest").where(is_graded())
-    store, depth = image_store(spark, tables, TRAIN_STORE), _PREVIEW_MARGIN * n
+    store = image_store(spark, tables, TRAIN_STORE)
+    depth = _PREVIEW_MARGIN * n
 
     def described(lines: DataFrame) -> DataFrame:
         return measure_listed(lines, store, [to_rgb], [SIZE, CHECKSUM])
 
     checked = materialise(described(first_rows(candidates, "row_no", depth, by=["diagnosis"]).drop("slot")))
     short = checked.groupBy("diagnosis").agg(F.expr(f"count(*) = {depth} AND count_if(status = 'ok') < {n} AS short"))
-    if classes := [row.diagnosis for row in short.where("short").collect()]:
+    if classes := [row.diagnosis for row in collect_at_most(short.where("short"), N_GRADES, "classes")]:
         in_full = F.col("diagnosis").isin(classes)
         checked = checked.where(~in_full).unionByName(described(candidates.where(in_full)))
     first = first_rows(checked.where("status = 'ok'"), "row_no", n, by=["diagnosis"])

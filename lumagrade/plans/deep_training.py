@@ -24,7 +24,7 @@ from lumagrade.operators.trainers import NetworkTrainer
 from lumagrade.plans.training import train_on_samples
 from lumagrade.runtime import output_folder, pack, spread
 from lumagrade.settings import IMAGE_SIZE, SEED
-from lumagrade.sources.checkpoints import load_checkpoint, reload_checkpoint
+from lumagrade.sources.checkpoints import load_checkpoint, reload_checkpoint, saved_networks
 from lumagrade.sources.outputs import RunFolder
 from lumagrade.sources.tables import read_table
 
@@ -110,7 +110,7 @@ def finetune_deep_backbone(
     network = whole_network("full_residual" if full_width else "residual")
     shapes = _backbone(network).shapes()
     blocks = shapes.keys() - STEM.shapes().keys()
-    pretrained = load_checkpoint(read_table(spark, tables, "checkpoints"), checkpoint_name, shapes, optional=blocks)
+    pretrained = load_checkpoint(saved_networks(spark, tables), checkpoint_name, shapes, optional=blocks)
     if untrained := blocks - pretrained.keys():
         log.warning("'%s' lacks %d of the blocks' tensors, which start untrained", checkpoint_name, len(untrained))
     start = initial_weights(network, seed) | pretrained

@@ -138,8 +138,10 @@ def fold_ensemble_submission(
     ``<out>/submission`` gets a CSV per run. Ids that lack a fold are left out of it, and reported
     in the quarantine of ``<out>/ensemble``.
     """
-    out, key = output_folder(spark, out), ["run_id", "qid"]
-    averaged = average_folds(scored_test_rows(read_table(spark, tables, "fold_logits"), n_folds), key, n_folds, cut)
+    out = output_folder(spark, out)
+    lines = scored_test_rows(read_table(spark, tables, "fold_logits"), n_folds)
+    averaged = average_folds(lines, ["run_id", "qid"], n_folds, cut)
     stored = publish_with_quarantine(averaged, f"{out}/ensemble", F.col("n_folds") < n_folds)
-    publish_csv(stored.where("NOT quarantined"), f"{out}/submission", ["qid", "prediction"], ["qid"], ["run_id"])
+    complete = stored.where("NOT quarantined")
+    publish_csv(complete, f"{out}/submission", ["qid", "prediction"], order=["qid"], partition_by=["run_id"])
     return stored.drop("quarantined")

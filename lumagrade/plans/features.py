@@ -13,7 +13,7 @@ from lumagrade.operators.steps import model_input
 from lumagrade.operators.stores import TEST_STORE, folder_files
 from lumagrade.plans.inputs import sound_rasters
 from lumagrade.runtime import output_folder, pack, spread
-from lumagrade.sources.checkpoints import load_checkpoint
+from lumagrade.sources.checkpoints import load_checkpoint, saved_networks
 from lumagrade.sources.outputs import publish, publish_with_quarantine
 from lumagrade.sources.tables import read_table
 
@@ -32,7 +32,7 @@ def frozen_stem_features(
     spark: SparkSession, tables: str, out: str | None = None, checkpoint_name: str = "pretrained"
 ) -> DataFrame:
     """Compute and store the pretrained stem's sixteen features of every photograph."""
-    stem = load_stem(read_table(spark, tables, "checkpoints"), checkpoint_name)
+    stem = load_stem(saved_networks(spark, tables), checkpoint_name)
     stored = publish_raster_features(spark, tables, stem, output_folder(spark, out))
     return stored.selectExpr("raster_id", "posexplode(cast(features AS array<double>)) AS (feature_no, feature_value)")
 
@@ -45,14 +45,16 @@ def convnet_trunk_features(
     Unreadable files are reported in that table's quarantine.
     """
     trunk = convnet_trunk()
-    weights = load_checkpoint(read_table(spark, tables, "checkpoints"), checkpoint_name, trunk.shapes())
+    weights = load_checkpoint(saved_networks(spark, tables), checkpoint_name, trunk.shapes())
     files = folder_files(read_table(spark, tables, "input_files"), TEST_STORE, ".png").select("file_path", "file_bytes")
     network = predictor(trunk, weights)
     steps = [*model_input(), lambda tensor: network(tensor[None])[0].astype(np.float64)]
     summary = measure("n_features int, feature_sum double, feature_max double", np.size, np.sum, np.max)
     stored = publish_with_quarantine(
         transform_images(spread(files), PNG_FILES, steps, [*TENSOR, summary, WEIGHTED_SUM]).drop("faulty_bytes"),
-        f"{output_folder(spark, out)}/features", F.isnotnull("fault"), row_bytes=_TRUNK_FEATURE_BYTES,
+        f"{output_folder(spark, out)}/features",
+        rejected=F.isnotnull("fault"),
+        row_bytes=_TRUNK_FEATURE_BYTES,
     )
     readable = stored.where("NOT quarantined")
     return readable.select("file_path", "n_features", "feature_sum", "feature_max", "weighted_sum")

@@ -10,7 +10,7 @@ from lumagrade.operators.images import PNG_FILES, transform_images
 from lumagrade.operators.joins import append_tagged, lookup
 from lumagrade.operators.ordering import with_position
 from lumagrade.operators.stores import TEST_STORE, TRAIN_STORE, class_files, class_index, flat_store, refuse_unusable
-from lumagrade.runtime import output_folder, spread
+from lumagrade.runtime import output_folder, pack, spread
 from lumagrade.sources.files import read_folder
 from lumagrade.sources.manifests import delivered_lines
 from lumagrade.sources.outputs import publish, publish_with_quarantine
@@ -40,7 +40,7 @@ def list_folder(spark: SparkSession, root: str, target: str, pattern: str = "*")
 
 
 def _take_stock(files: DataFrame, out: str) -> DataFrame:
-    listing = publish(files.select("file_path", "uploader", "n_bytes"), f"{out}/listing")
+    listing = publish(pack(files.select("file_path", "uploader", "n_bytes")), f"{out}/listing")
     return listing.groupBy(
         F.expr("coalesce(uploader, 'unknown') AS uploader"),
         parent_folder("file_path").alias("folder"),

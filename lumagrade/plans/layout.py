@@ -12,7 +12,7 @@ from lumagrade.operators.labels import manifest_ids, manifest_labels
 from lumagrade.operators.steps import CropDark, Resize
 from lumagrade.operators.stores import TRAIN_STORE, flat_store, sort_by_class
 from lumagrade.plans.inputs import image_store, training_labels
-from lumagrade.runtime import materialise, output_folder, spread
+from lumagrade.runtime import materialise, output_folder, pack, spread
 from lumagrade.settings import DARK_TOLERANCE, IMAGE_SIZE
 from lumagrade.sources.files import class_layout, open_files
 from lumagrade.sources.keyed_table import KeyedTable
@@ -29,10 +29,13 @@ def sort_images(spark: SparkSession, manifest: str, source: str, target: str, fo
     The manifest is Parquet or a headed CSV, the source a table of files or a folder on disk. The
     source is only read, and a rerun replaces the layout as a whole.
     """
-    lines, layout = read_manifest(spark, manifest), class_layout(spark, target)
+    lines = read_manifest(spark, manifest)
+    layout = class_layout(spark, target)
     layout.replace(sort_by_class(flat_store(open_files(spark, source), folder), manifest_labels(lines)))
     stored = layout.read().selectExpr(
-        "id_code", "file_path AS target_path", "bigint(octet_length(file_bytes)) AS n_bytes",
+        "id_code",
+        "file_path AS target_path",
+        "bigint(octet_length(file_bytes)) AS n_bytes",
         "sha2(file_bytes, 256) AS sha256",
     )
     status = "CASE WHEN diagnosis IS NULL THEN 'no_label' WHEN sha256 IS NULL THEN 'no_file' ELSE 'sorted' END"
@@ -43,7 +46,8 @@ def sort_images(spark: SparkSession, manifest: str, source: str, target: str, fo
 def sort_images_by_class(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Lay the labelled training photographs out by class in ``<out>/class_folders``."""
     target = f"{output_folder(spark, out)}/class_folders"
-    manifest, source = table_path(tables, "train_manifest"), table_path(tables, "input_files")
+    manifest = table_path(tables, "train_manifest")
+    source = table_path(tables, "input_files")
     return sort_images(spark, manifest, source, target, TRAIN_STORE)
 
 
@@ -59,13 +63,15 @@ def merge_regrades(layout: KeyedTable, store: DataFrame, regrades: DataFrame) ->
     pending = materialise(regrades.join(layout.read(), ["id_code", "diagnosis"], "left_anti"))
     changes = sort_by_class(store, pending)
     if not changes.isEmpty():
-        layout.upsert(changes)
+        layout.upsert(pack(changes))
 
 
 def merge_regrades_into_layout(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Apply the delivered regrades to ``<out>/class_folders``, sorting it from the manifest first if it is new."""
-    files, labels = read_table(spark, tables, "input_files"), training_labels(spark, tables)
-    store, layout = flat_store(files, TRAIN_STORE), class_layout(spark, f"{output_folder(spark, out)}/class_folders")
+    files = read_table(spark, tables, "input_files")
+    labels = training_labels(spark, tables)
+    store = flat_store(files, TRAIN_STORE)
+    layout = class_layout(spark, f"{output_folder(spark, out)}/class_folders")
     if not layout.exists():
         layout.replace(sort_by_class(store, labels))
     merge_regrades(layout, store, latest_regrades(files))
@@ -83,7 +89,8 @@ def crop_resize_dataset(
     channel statistics go to ``<out>/channel_stats``, missing and unreadable files to ``<out>/unusable``.
     """
     out = output_folder(spark, out)
-    store, labels = image_store(spark, tables, TRAIN_STORE), training_labels(spark, tables)
+    store = image_store(spark, tables, TRAIN_STORE)
+    labels = training_labels(spark, tables)
     steps = [to_rgb, CropDark(tolerance), Resize(size, size, antialias=False)]
     prepared = transform_images(spread(sort_by_class(store, labels)), PNG_FILES, steps, [PNG, CHANNEL_SUMS])
     readable = prepared.where("fault IS NULL").drop("fault", "faulty_bytes", "source_channels")

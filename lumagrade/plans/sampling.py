@@ -11,7 +11,7 @@ from lumagrade.operators.log_lines import RUN
 from lumagrade.operators.ordering import with_position
 from lumagrade.operators.sampling import (
     HOLD_OUT_A_FIFTH,
-    balanced_draws,
+    BalancedSampler,
     batch_count,
     batch_number,
     shuffled_batches,
@@ -92,7 +92,7 @@ def balanced_epoch_sample(
 ) -> DataFrame:
     """For each epoch, draw as many labelled ids as exist, every class equally likely, and cut them into batches."""
     labels = materialise(training_labels(spark, tables))
-    draws = balanced_draws(labels, "id_code", "diagnosis", range(1, epochs + 1), seed)
+    draws = BalancedSampler(labels, "id_code", "diagnosis", seed).draw(range(1, epochs + 1))
     batch_no = batch_number("draw_no", batch_size).alias("batch_no")
     return draws.select("epoch", "draw_no", batch_no, "id_code", "diagnosis")
 

@@ -14,7 +14,6 @@ from pathlib import Path
 import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from lumagrade.sources.filesystem import write_bytes
 
@@ -106,26 +105,15 @@ def task_count(spark: SparkSession) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores ahead of heavy per-row work, if the scan alone would leave some idle.
 
-    Spark sizes tasks by bytes, so a small table or a micro-batch arrives in a few tasks however
-    long its rows take. Inputs that fill every core are returned as they are, without a shuffle.
+    Spark sizes tasks by bytes, so a small table arrives in a few tasks however long its rows
+    take. Inputs that fill every core are returned as they are, without a shuffle.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if not rows.isStreaming:
-        scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-        largest = max(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
-        if largest >= cores * byte_setting(spark, "spark.sql.files.maxPartitionBytes"):
-            return rows
-    return rows.repartition(cores)
-
-
-def scatter(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal rows out to all tasks by a unique key, whatever their size.
-
-    The key is hashed first: rows that were just grouped by it would otherwise not be shuffled
-    again, and adaptive execution would merge them into a few tasks.
-    """
-    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*key))
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    largest = max(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
+    fills_cores = largest >= cores * byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    return rows if fills_cores else rows.repartition(cores)
 
 
 def pack(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import math
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from lumagrade.networks.layers import Shapes, Weights
 from lumagrade.sources.filesystem import copy_file, write_bytes
 from lumagrade.sources.outputs import Version, commit, current_version, next_folder, version_at
-from lumagrade.sources.tables import SCHEMAS
+from lumagrade.sources.tables import SCHEMAS, table_path
 
 _FILE = "weights.parquet"
 _PART_VALUES = 1 << 20
@@ -33,6 +34,11 @@ def open_checkpoints(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["checkpoints"]).parquet(version.folder if version else location)
 
 
+def saved_networks(spark: SparkSession, tables: str) -> DataFrame:
+    """The checkpoints among the input tables."""
+    return open_checkpoints(spark, table_path(tables, "checkpoints"))
+
+
 @dataclass(frozen=True)
 class WrittenWeights:
     """Weights in the folder of a new version, which readers pass over until it is committed."""
@@ -97,40 +103,21 @@ def load_checkpoints(
 
     Only values that fit the expected shapes are fetched, so the network bounds what is collected.
     """
-    sizes = {tensor: math.prod(shape) for tensor, shape in shapes.items()}
-    most_rows = len(names) * sum(math.ceil(size / _PART_VALUES) for size in sizes.values())
-    expected = _expected(shapes)
-    fits = (F.col("shape") == expected["shape"]) & (F.size("weights") <= expected["n_values"])
-    fetched = (
-        checkpoints.where(F.col("checkpoint_name").isin(list(names)) & expected.isNotNull())
-        .select("checkpoint_name", "tensor_name", "part", F.when(fits, F.col("weights")).alias("weights"))
-        .limit(most_rows + 1)
-        .toArrow()
-        .sort_by("part")
-    )
-    parts = defaultdict(list)
-    for name, tensor, values in zip(fetched["checkpoint_name"], fetched["tensor_name"], fetched["weights"]):
-        parts[name.as_py(), tensor.as_py()].append(np.asarray(values.values if values.is_valid else []))
-
-    faults = [
-        f"{tensor} of '{name}' is {'misshapen' if parts[name, tensor] else 'missing'}"
-        for name in names
-        for tensor, size in sizes.items()
-        if sum(map(len, parts[name, tensor])) != size and (parts[name, tensor] or tensor not in optional)
-    ]
+    found = _fetch_tensors(checkpoints, names, shapes)
+    faults = []
+    for name, tensor in product(names, shapes):
+        if tensor not in found[name]:
+            if tensor not in optional:
+                faults.append(f"{tensor} of '{name}' is missing")
+        elif found[name][tensor].size != math.prod(shapes[tensor]):
+            faults.append(f"{tensor} of '{name}' is misshapen")
     if faults:
         raise CheckpointError("; ".join(faults))
-    return [
-        {
-            tensor: np.concatenate(parts[name, tensor]).reshape(shape)
-            for tensor, shape in shapes.items()
-            if parts[name, tensor]
-        }
-        for name in names
-    ]
+    return [{tensor: values.reshape(shapes[tensor]) for tensor, values in found[name].items()} for name in names]
 
 
 def load_checkpoint(checkpoints: DataFrame, name: str, shapes: Shapes, optional: Collection[str] = ()) -> Weights:
+    """``load_checkpoints`` for a single name."""
     return load_checkpoints(checkpoints, [name], shapes, optional)[0]
 
 
@@ -149,6 +136,23 @@ def audit_checkpoints(checkpoints: DataFrame, shapes: Shapes) -> DataFrame:
     return audited.withColumn("loadable", F.expr("size(missing) + size(misshapen) + n_unexpected = 0"))
 
 
+def _fetch_tensors(checkpoints: DataFrame, names: Sequence[str], shapes: Shapes) -> dict[str, Weights]:
+    """Per name, the flat values of the wanted tensors that it has. A tensor of another shape comes without values."""
+    most_rows = len(names) * sum(math.ceil(math.prod(shape) / _PART_VALUES) for shape in shapes.values())
+    fitting = "if(shape = expected.shape AND size(weights) <= expected.n_values, weights, array()) AS weights"
+    fetched = (
+        checkpoints.withColumn("expected", _expected(shapes))
+        .where(F.col("checkpoint_name").isin(list(names)) & F.isnotnull("expected"))
+        .selectExpr("checkpoint_name", "tensor_name", fitting, "part")
+        .limit(most_rows + 1)
+        .toArrow()
+    )
+    parts = {name: defaultdict(list) for name in names}
+    for name, tensor, weights, _ in zip(*fetched.sort_by("part").columns, strict=True):
+        parts[name.as_py()][tensor.as_py()].append(np.asarray(weights.values))
+    return {name: {tensor: np.concatenate(pieces) for tensor, pieces in parts[name].items()} for name in names}
+
+
 def _expected(shapes: Shapes) -> Column:
     """The expected shape and number of values of the row's tensor; null for other tensors."""
     entries = (

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from lumagrade.operators.joins import append_tagged, narrow_side
 from lumagrade.sources.outputs import commit, current_version, next_folder, read_parquet, write_parquet
+from lumagrade.sources.tables import no_rows
 
 _MAX_PENDING_CHANGES = 16
 
@@ -26,6 +27,7 @@ class KeyedTable:
         self._path = path
         self._key = list(key)
         self._partition_by = partition_by
+        self._columns = schema
         self._schema = StructType.fromDDL(schema)
         self._change_schema = StructType.fromDDL(f"{schema}, withdrawn boolean")
 
@@ -38,7 +40,7 @@ class KeyedTable:
         if snapshot:
             rows = read_parquet(self._spark, f"{self._path}/{snapshot}", self._schema)
         else:
-            rows = self._spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self._schema))
+            rows = no_rows(self._spark, self._columns)
         if not changes:
             return rows
         changed = self._latest(changes)

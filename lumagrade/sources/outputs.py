@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lumagrade.runtime import task_count
 from lumagrade.sources.filesystem import exists, matching_names, read_bytes, write_bytes
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,8 @@ _ROW_GROUP_BYTES = 32 << 20
 
 @dataclass(frozen=True)
 class Version:
+    """A finished write: its folder, and the facts that were committed with it."""
+
     folder: str
     facts: dict
 
@@ -39,6 +42,7 @@ def version_at(spark: SparkSession, folder: str) -> Version | None:
 
 
 def current_version(spark: SparkSession, path: str) -> Version | None:
+    """The latest finished write at ``path``, if there is one."""
     versions = (version_at(spark, f"{path}/v{number:06d}") for number in reversed(_version_numbers(spark, path)))
     return next(filter(None, versions), None)
 
@@ -91,6 +95,7 @@ def publish_with_quarantine(
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``publish`` last wrote to ``path``."""
     version = current_version(spark, path)
     if version is None:
         raise FileNotFoundError(f"nothing has been published at {path}")
@@ -111,9 +116,15 @@ def publish_csv(
     ``order``. A small result makes one part; ``single_file`` forces that through one task.
     """
     keys = [*partition_by, *order]
-    ordered = rows.repartition(1).sortWithinPartitions(*keys) if single_file else rows.orderBy(*keys)
+    if single_file:
+        parts = rows.repartition(1)
+    elif partition_by:
+        # Many small folders take long to write, however few bytes they hold.
+        parts = rows.repartitionByRange(task_count(rows.sparkSession), *keys)
+    else:
+        parts = rows.repartitionByRange(*keys)
     folder = next_folder(rows.sparkSession, path)
-    ordered.select(*partition_by, *columns).write.partitionBy(*partition_by).csv(
+    parts.sortWithinPartitions(*keys).select(*partition_by, *columns).write.partitionBy(*partition_by).csv(
         folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
     log.info("wrote %s to %s", ",".join(columns), folder)
@@ -124,7 +135,8 @@ class RunFolder:
     """The folder of a job with several stages. Started again, the job skips the finished ones."""
 
     def __init__(self, spark: SparkSession, path: str, settings: dict):
-        self.spark, self.path = spark, path
+        self.spark = spark
+        self.path = path
         stored = self.facts("settings", lambda: settings)
         if json.dumps(stored, sort_keys=True) != json.dumps(settings, sort_keys=True):
             raise ValueError(f"{path} belongs to a run with other settings: {stored}")
@@ -133,6 +145,7 @@ class RunFolder:
         return f"{self.path}/{name}"
 
     def has(self, name: str) -> bool:
+        """Whether the stage is finished."""
         return current_version(self.spark, self / name) is not None
 
     def table(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:

@@ -33,4 +33,10 @@ def table_path(tables: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """One of the input tables in the folder ``tables``."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimiser knows to be empty, so that it costs nothing in a union."""
+    return spark.sql(f"SELECT inline(cast(NULL AS array<struct<{schema}>>)) LIMIT 0")

@@ -11,7 +11,7 @@ from lumagrade.operators.joins import narrow_side
 from lumagrade.operators.labels import manifest_labels
 from lumagrade.operators.scoring import Grader
 from lumagrade.operators.stores import TEST_STORE, TRAIN_STORE, flat_store
-from lumagrade.runtime import materialise, spread
+from lumagrade.runtime import materialise
 from lumagrade.sources.keyed_table import KeyedTable
 from lumagrade.streaming.jobs import StreamJob, appending, upserting
 
@@ -20,7 +20,7 @@ NO_CLASS = -1
 
 def grade_arrivals(files: DataFrame, grader: Grader, target: str, folder: str = TEST_STORE) -> StreamJob:
     """Append each new photograph's grade. Broken files are quarantined, with their bytes, in ``status=unreadable``."""
-    graded = grader.score(spread(flat_store(files, folder, nested=False)), PNG_FILES)
+    graded = grader.score(flat_store(files, folder, nested=False), PNG_FILES)
     status = "if(fault IS NULL, 'scored', 'unreadable') AS status"
     results = graded.selectExpr("id_code", status, "prediction AS diagnosis", "fault", "faulty_bytes")
     return appending(results, target, "status")

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from lumagrade.operators.scoring import load_grader
+from lumagrade.sources.checkpoints import saved_networks
+from lumagrade.sources.files import stream_folder
 from lumagrade.sources.tables import read_table
 from lumagrade.streaming import logs, photographs
 from lumagrade.streaming.jobs import StreamJob, read_arrivals
@@ -20,22 +22,28 @@ def watch(
     target: str,
     files_per_batch: int = 1000,
     every: str | None = None,
+    loose_files: bool = False,
 ) -> DataFrame:
     """Keep ``<target>/results`` up to date with the Parquet files that are delivered to ``arrivals``.
 
     ``job`` is grades, class_folders, channel_stats, epoch_loss, early_stop, fold_ensemble or
     validation_accuracy. The manifest and the checkpoint come from ``tables``. The job stops once
-    it has caught up, unless it is given an interval such as ``every="1 minute"``.
+    it has caught up, unless it is given an interval such as ``every="1 minute"``. With
+    ``loose_files`` the photographs arrive as plain files, in ``train_images`` or ``test_images``.
     """
 
     def stream(table: str) -> DataFrame:
+        if loose_files and table == "input_files":
+            return stream_folder(spark, arrivals, files_per_batch)
         return read_arrivals(spark, arrivals, table, files_per_batch)
 
     def static(table: str) -> DataFrame:
         return read_table(spark, tables, table)
 
     jobs: dict[str, Callable[[], StreamJob]] = {
-        "grades": lambda: photographs.grade_arrivals(stream("input_files"), load_grader(static("checkpoints")), target),
+        "grades": lambda: photographs.grade_arrivals(
+            stream("input_files"), load_grader(saved_networks(spark, tables)), target
+        ),
         "class_folders": lambda: photographs.sort_arrivals(stream("input_files"), static("train_manifest"), target),
         "channel_stats": lambda: photographs.follow_channel_stats(stream("input_files"), target),
         "epoch_loss": lambda: logs.follow_epoch_loss(stream("batch_log"), target),

@@ -16,9 +16,9 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    session = session_builder().master("local[4]").config(map=settings).getOrCreate()
+    # Four cores, and a second attempt for a task that fails.
+    session = session_builder().master("local[4,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

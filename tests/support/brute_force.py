@@ -111,7 +111,8 @@ def normalise(image: np.ndarray, mean=MEAN, std=STD) -> np.ndarray:
 def _windows(values: np.ndarray, size: int, stride: int, padding: int) -> dict[tuple[int, int], np.ndarray]:
     padded = np.pad(values, ((0, 0), (padding, padding), (padding, padding)))
     height, width = (length - size + 1 for length in padded.shape[1:])
-    return {(y, x): padded[:, y : y + height : stride, x : x + width : stride] for y, x in product(range(size), repeat=2)}
+    offsets = product(range(size), repeat=2)
+    return {(y, x): padded[:, y : y + height : stride, x : x + width : stride] for y, x in offsets}
 
 
 def convolve(values: np.ndarray, kernel: np.ndarray, stride: int = 1, padding: int = 0) -> np.ndarray:
@@ -161,7 +162,7 @@ def channel_rows(images: list[np.ndarray]) -> list[dict]:
 def macro_f1(rows: list[dict]) -> float:
     labels, predictions = (np.array([row[name] for row in rows]) for name in ("label", "prediction"))
     scores = [
-        2 * np.sum((labels == value) & (predictions == value)) / (np.sum(labels == value) + np.sum(predictions == value))
+        2 * np.sum(predictions[labels == value] == value) / (np.sum(labels == value) + np.sum(predictions == value))
         for value in {*labels, *predictions}
     ]
     return float(np.mean(scores))

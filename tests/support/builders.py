@@ -98,7 +98,8 @@ def png(
 def random_weights(shapes: dict[str, tuple[int, ...]], seed: int) -> dict[str, np.ndarray]:
     generator = np.random.default_rng(seed)
     weights = {name: generator.normal(0, np.sqrt(2 / np.prod(shape[1:])), shape) for name, shape in shapes.items()}
-    return {name: np.float32(abs(values) + 0.5 if name.endswith("_var") else values) for name, values in weights.items()}
+    variances = {name: abs(values) + 0.5 for name, values in weights.items() if name.endswith("_var")}
+    return {name: np.float32(values) for name, values in (weights | variances).items()}
 
 
 def checkpoint_rows(name: str, weights: dict[str, np.ndarray]) -> list[tuple]:

@@ -34,7 +34,9 @@ def write_odd_tables(folder: Path) -> str:
         "checkpoints": _checkpoints(),
         "train_sequences": train_sequences,
         "test_sequences": test_sequences,
-        "token_vectors": [(token, [chance.gauss(0, token != 5) for _ in range(3)]) for token in (*range(9), 5999, 7000)],
+        "token_vectors": [
+            (token, [chance.gauss(0, token != 5) for _ in range(3)]) for token in (*range(9), 5999, 7000)
+        ],
         **_logs(chance),
     }
     for name, rows in tables.items():
@@ -58,7 +60,8 @@ def _files() -> list[tuple]:
     files |= {f"train/{number % 3}/{number}.png": data for number, data in enumerate(pictures)}
     files |= {f"train/1/{name}.png": data for name, data in BROKEN_FILES.items()}
     strays = ["train/10/a.png", "train/ungraded/a.png", "train/4/retake/a.png", "train/2/b.PNG", "train/a.png"]
-    files |= dict.fromkeys([*strays, "train_images/no file.PNG", "train/4/notes.txt", "README", "v1.2/list"], pictures[0])
+    strays += ["train_images/no file.PNG", "train/4/notes.txt", "README", "v1.2/list"]
+    files |= dict.fromkeys(strays, pictures[0])
     files |= {
         "manifests/a.csv": b'\xef\xbb\xbfid_code,diagnosis\r\nid1,4\r\n"id2","3"\r\nid2,1\r\n\r\nid_code,diagnosis\r\n',
         "manifests/b.csv": b'"id_code","diagnosis"\nid1,2\n"a,""b""",3\nunlisted,0\nnull,1\n,2\n"",2\nid6\nid7,1,\n',
@@ -130,7 +133,8 @@ def _logs(chance: random.Random) -> dict[str, list[tuple]]:
         return loss, metric, number(0.5, 59.5, 62.5, 725.2, -1.0)
 
     def logits() -> tuple:
-        return (chance.choice([None, *([number(0, 1, -2.5, 4000, faulty=0.02) for _ in range(n)] for n in (4, 6, *[5] * 15))]),)
+        lists = [[number(0, 1, -2.5, 4000, faulty=0.02) for _ in range(length)] for length in (4, 6, *[5] * 15)]
+        return (chance.choice([None, *lists]),)
 
     def logit() -> tuple:
         return (number(0, 0.5, -1.25, 3, 4000, -4000, faulty=0.05),)

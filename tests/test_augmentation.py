@@ -20,7 +20,8 @@ N_COPIES = 3000
 @pytest.fixture(scope="module")
 def copies(tmp_path_factory):
     """One picture of 30 by 18 pixels under many ids, to count what is drawn."""
-    return write_table(tmp_path_factory.mktemp("copies"), "rasters", [(n, 0, 30, 18, 1, bytes(540)) for n in range(N_COPIES)])
+    rows = [(n, 0, 30, 18, 1, bytes(540)) for n in range(N_COPIES)]
+    return write_table(tmp_path_factory.mktemp("copies"), "rasters", rows)
 
 
 def with_sources(result, tables):
@@ -96,7 +97,8 @@ def test_own_steps_and_nested_groups(spark, odd_tables, tmp_path):
     for row, image in with_sources(read_published(spark, f"{tmp_path}/images"), odd_tables):
         assert row["inverted"] or not row["dimmed"]
         expected = (255 - image if row["inverted"] else image) // (2 if row["dimmed"] else 1)
-        np.testing.assert_allclose(np.reshape(row["values"], row["shape"]), expected.transpose(2, 0, 1) / 255, atol=1e-7)
+        tensor = np.reshape(row["values"], row["shape"])
+        np.testing.assert_allclose(tensor, expected.transpose(2, 0, 1) / 255, atol=1e-7)
 
 
 def test_random_steps_need_their_own_draws(spark, odd_tables):
@@ -123,7 +125,8 @@ def test_angles_are_uniform_and_independent_for_half_of_the_rows(spark, copies):
 
 
 def test_windows_reach_every_place_equally(spark, copies):
-    places = Counter((row["top_row"], row["left_column"]) for row in rows_of(augmentation.random_crop(spark, copies, 27)))
+    windows = rows_of(augmentation.random_crop(spark, copies, 27))
+    places = Counter((row["top_row"], row["left_column"]) for row in windows)
     assert places.keys() == {(top, left) for top in range(4) for left in range(3)}
     for count in places.values():
         assert_plausible_count(count, N_COPIES, 1 / 12)
@@ -149,7 +152,9 @@ def test_balanced_epoch_is_delivered_in_batches(spark, tables, tmp_path):
         assert (row["batch_no"], row["diagnosis"]) == (draw_no // 16, grades[row["raster_id"]])
         tensor = brute_force.model_input(images[row["raster_id"]], row["angle"], row["shear"])
         assert row["energy"] == energy(tensor)
-        labels, shape, values = (batches[name][draw_no // 16].values.to_numpy() for name in ("labels", "shape", "values"))
+        labels, shape, values = (
+            batches[name][draw_no // 16].values.to_numpy() for name in ("labels", "shape", "values")
+        )
         assert labels[draw_no % 16] == row["diagnosis"]
         np.testing.assert_allclose(values.reshape(shape)[draw_no % 16], tensor, atol=1e-5)
 

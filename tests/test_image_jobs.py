@@ -67,7 +67,8 @@ def test_rgb_images_are_stored_and_unsound_rasters_quarantined(spark, odd_tables
     preparation.rasters_to_rgb(spark, odd_tables, str(tmp_path))
     sound = brute_force.sound_rasters(odd_tables)
     stored = keyed(read_published(spark, f"{tmp_path}/images"), "raster_id")
-    assert {key: list(row["pixels"]) for key, row in stored.items()} == {k: v.ravel().tolist() for k, v in sound.items()}
+    pixels = {key: image.ravel().tolist() for key, image in sound.items()}
+    assert {key: list(row["pixels"]) for key, row in stored.items()} == pixels
     unsound = [row for row in table_rows(odd_tables, "rasters") if row["raster_id"] not in sound]
     assert_same_rows(read_published(spark, f"{tmp_path}/quarantine"), unsound)
 
@@ -115,7 +116,8 @@ def test_preview_takes_the_first_readable_lines_of_each_class(spark, tables, n):
 
 def test_preview_looks_past_any_number_of_missing_files(spark, tmp_path):
     write_table(tmp_path, "train_manifest", [(n, f"id{n}", int(n == 0)) for n in range(300)])
-    write_table(tmp_path, "input_files", [(f"train_images/id{n}.png", None, NOON, png(noise(2, 2))) for n in (0, 1, 299)])
+    files = [(f"train_images/id{n}.png", None, NOON, png(noise(2, 2))) for n in (0, 1, 299)]
+    write_table(tmp_path, "input_files", files)
     slots = keyed(datasets.preview_class_images(spark, str(tmp_path)), "diagnosis", "slot")
     assert {key: row["row_no"] for key, row in slots.items()} == {(0, 0): 1, (0, 1): 299, (1, 0): 0}
 
@@ -140,7 +142,8 @@ def test_cropped_dataset_is_stored_by_class_for_training(spark, tables, tmp_path
     assert_same_rows(stats, brute_force.channel_rows(list(resized.values())))
     paths = {row["file_path"] for row in table_rows(tables, "input_files")}
     assert {row["id_code"]: row["status"] for row in rows_of(read_published(spark, f"{tmp_path}/unusable"))} == {
-        name: "unreadable" if f"train_images/{name}.png" in paths else "missing" for name in labels.keys() - listed.keys()
+        name: "unreadable" if f"train_images/{name}.png" in paths else "missing"
+        for name in labels.keys() - listed.keys()
     }
     assert graded_photographs(open_files(spark, f"{tmp_path}/images")).count() == len(expected)
 
@@ -186,7 +189,8 @@ def test_standardising_with_measured_constants(spark, tables, tmp_path):
     images = {key: brute_force.resize(image, False) for key, image in brute_force.sound_rasters(tables).items()}
     stats = brute_force.channel_rows([images[key] for key in brute_force.raster_grades(tables)])
     expected = [
-        {"raster_id": key, "channel": row["channel"], "used_mean": row["mean_255"] / 255, "used_std": row["std_255"] / 255}
+        {"raster_id": key, "channel": row["channel"]}
+        | {"used_mean": row["mean_255"] / 255, "used_std": row["std_255"] / 255}
         | {"mean_square": np.mean(((image[:, :, index] - row["mean_255"]) / row["std_255"]) ** 2).item()}
         for key, image in images.items()
         for index, row in enumerate(stats)

@@ -11,15 +11,22 @@ from tests.support import brute_force
 from tests.support.builders import noise, png, png_chunk
 
 SIDES = st.integers(1, 12)
+FILTERS = st.lists(st.integers(0, 4), min_size=1)
 
 
 @settings(deadline=None, max_examples=200)
-@given(SIDES, SIDES, st.integers(1, 4), st.lists(st.integers(0, 4), min_size=1), st.booleans(), st.sampled_from([3, 255]))
+@given(SIDES, SIDES, st.integers(1, 4), FILTERS, st.booleans(), st.sampled_from([3, 255]))
 def test_every_filter_and_colour_type_is_restored(height, width, channels, filters, interlaced, top):
     image = noise(height, width, channels, top=top)
     np.testing.assert_array_equal(decode_png(png(image, filters, interlaced=interlaced)), image)
 
 
+@pytest.mark.parametrize("filters", [(4, 3, 0), (2,) * 1024 + (4,) * 1024])
+def test_tall_images_are_restored_across_bands(filters):
+    image = noise(2100, 3)
+    np.testing.assert_array_equal(decode_png(png(image, filters)), image)
+
+
 @pytest.mark.parametrize("depth", [1, 2, 4])
 def test_shallow_grey_is_stretched_to_a_byte(depth):
     image = noise(5, 11, 1, top=2**depth - 1)

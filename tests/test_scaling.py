@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lumagrade.cli import jobs
 from lumagrade.operators.image_outputs import CHECKSUM
 from lumagrade.operators.joins import fits_broadcast, lookup, wide_lookup
-from lumagrade.operators.sampling import attach_draws, balanced_draws
+from lumagrade.operators.sampling import BalancedSampler
+from lumagrade.operators.steps import TRAINING_AUGMENTATION, model_input
 from lumagrade.operators.stores import TEST_STORE, measure_listed
 from lumagrade.plans.inputs import image_store
 from lumagrade.runtime import byte_setting, collect_at_most, materialise, shared_folder, spread
@@ -68,7 +70,8 @@ def test_photographs_are_measured_where_they_lie_when_the_manifest_is_large(spar
 
 def test_a_hot_key_is_split_in_a_lookup_of_a_grouped_table(spark, configure, final_plan):
     configure(NO_BROADCAST)
-    configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.shuffle.partitions": "32"})
+    configure({"spark.sql.shuffle.partitions": "32"})
+    configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k"})
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     table = spark.range(30_000).groupBy(F.expr("id % 20000 AS key")).count()
@@ -88,8 +91,35 @@ def test_a_photograph_that_a_third_of_the_lines_name_is_shared_among_tasks(spark
 
 def test_draws_reach_all_tasks_also_when_the_photographs_are_broadcast(spark):
     rows = spark.range(300).selectExpr("id", "int(id % 2) AS label")
-    attached = attach_draws(F.broadcast(rows.select("id")), balanced_draws(rows, "id", "label", [1]), "id")
-    assert len(task_sizes(attached)) == 4
+    sampler = BalancedSampler(rows, "id", "label")
+    assert len(task_sizes(sampler.attach(F.broadcast(rows), sampler.draw([1])))) == 4
+
+
+def test_tasks_that_are_lost_halfway_change_nothing(spark, odd_tables):
+    seen = []
+
+    def lose_first_attempt(image):
+        seen.append(image)
+        if len(seen) == 2 and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("a made-up loss of the executor")
+        return image
+
+    steps = model_input([TRAINING_AUGMENTATION])
+    retried = jobs()["training_transform"](spark, odd_tables, steps=[lose_first_attempt, *steps])
+    assert sorted(retried.collect()) == sorted(jobs()["training_transform"](spark, odd_tables).collect())
+
+
+def test_drawn_photographs_are_shuffled_once(spark, configure, final_plan):
+    configure(NO_BROADCAST)
+    rows = spark.range(300).selectExpr("id", "int(id % 2) AS label")
+    sampler = BalancedSampler(rows, "id", "label")
+    photographs = spark.range(301).selectExpr("id", "int(id % 2) AS label")
+    above_photographs = final_plan(sampler.attach(photographs, sampler.draw([1]))).split("Range (0, 301")[0]
+    assert above_photographs.count("Exchange") == 1 and "Sort" not in above_photographs
+
+
+def test_reports_that_need_only_predictions_shuffle_no_logits(spark, odd_tables, final_plan):
+    assert "logit_0" not in final_plan(jobs()["confusion_counts"](spark, odd_tables))
 
 
 def test_a_broadcast_is_judged_by_measured_size(spark, configure):

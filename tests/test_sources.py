@@ -38,7 +38,8 @@ def test_a_folder_tree_is_listed_and_decoded(spark, tmp_path):
 def test_rasters_from_the_image_source_are_turned_into_rgb(spark, tmp_path):
     rasters = read_rasters(spark, write_files(tmp_path, {"1/a.png": png(np.uint8([[[1, 2, 3]]])), "1/b.png": b"cut"}))
     assert rasters.count() == 2
-    assert [r.pixels for r in transform_images(rasters.where(is_sound()), RASTERS, [], [PIXELS]).collect()] == [b"\1\2\3"]
+    images = transform_images(rasters.where(is_sound()), RASTERS, [], [PIXELS])
+    assert [row.pixels for row in images.collect()] == [b"\1\2\3"]
 
 
 def test_a_csv_manifest_keeps_its_ids_and_its_order_across_splits(spark, tmp_path, configure):
@@ -147,7 +148,8 @@ def test_a_stop_while_saving_leaves_the_earlier_checkpoint_usable(spark, tmp_pat
 
 
 def test_sorting_from_disk_leaves_the_source_alone_and_survives_a_stop(spark, tmp_path):
-    source = write_files(tmp_path / "flat", {"0012e4.png": b"one", "b.png": b"two", "c.png": b"three", "d.png": b"four"})
+    files = {"0012e4.png": b"one", "b.png": b"two", "c.png": b"three", "d.png": b"four"}
+    source = write_files(tmp_path / "flat", files)
     (tmp_path / "train.csv").write_text("id_code,diagnosis\n0012e4,4\nb,0\nb,2\nc,4\nd,9\ne,1\n")
     before, arguments = files_under(Path(source)), (spark, f"{tmp_path}/train.csv", source, f"{tmp_path}/sorted")
     with stop_at(keyed_table, "commit"), pytest.raises(Stopped):
@@ -155,7 +157,8 @@ def test_sorting_from_disk_leaves_the_source_alone_and_survives_a_stop(spark, tm
     for _ in range(2):
         layout.sort_images(*arguments)
         stored = open_files(spark, f"{tmp_path}/sorted").select("file_path", "file_bytes").collect()
-        assert sorted(stored) == [("train/0/b.png", b"two"), ("train/4/0012e4.png", b"one"), ("train/4/c.png", b"three")]
+        expected = [("train/0/b.png", b"two"), ("train/4/0012e4.png", b"one"), ("train/4/c.png", b"three")]
+        assert sorted(stored) == expected
     one_class = spark.read.parquet(f"{current_version(spark, f'{tmp_path}/sorted').folder}/diagnosis=4")
     assert sorted(row.id_code for row in one_class.collect()) == ["0012e4", "c"]
     assert files_under(Path(source)) == before
@@ -170,7 +173,8 @@ def test_regrades_write_only_what_moves_and_only_once(spark, odd_tables, tmp_pat
     report = keyed(layout.merge_regrades_into_layout(spark, odd_tables, str(tmp_path)), "id_code")
     assert {name: report[name]["old_diagnosis"] for name in before} == {k: v["diagnosis"] for k, v in before.items()}
     after = keyed(stored.read(), "id_code")
-    assert {row["file_path"] for row in after.values()} == {f"train/{v['diagnosis']}/{k}.png" for k, v in report.items()}
+    paths = {f"train/{row['diagnosis']}/{name}.png" for name, row in report.items()}
+    assert {row["file_path"] for row in after.values()} == paths
     assert all(after[name]["file_bytes"] == row["file_bytes"] for name, row in before.items())
     written = keyed(spark.read.parquet(current_version(spark, f"{tmp_path}/class_folders").folder), "id_code")
     assert written and written.keys() == {name for name, row in report.items() if row["action"] != "kept"}

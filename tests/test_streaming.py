@@ -12,7 +12,7 @@ from lumagrade.streaming import logs, photographs
 from lumagrade.streaming.jobs import read_arrivals
 from lumagrade.streaming.watch import watch
 from tests.support import brute_force
-from tests.support.builders import write_table
+from tests.support.builders import noise, png, write_files, write_table
 from tests.support.compare import assert_same_rows, keyed, rows_of, table_rows
 from tests.support.odd_tables import BROKEN_FILES
 from tests.support.stops import stop_at
@@ -72,6 +72,13 @@ def test_each_photograph_is_filed_once(odd_tables, in_deliveries, tmp_path):
     assert (apart["n_files"], apart["first_id"], apart["last_id"]) == (2, "ungraded", "unlisted")
 
 
+def test_photographs_can_arrive_as_plain_files(spark, odd_tables, tmp_path):
+    for name in ("id1", "é %20"):
+        arrivals = write_files(tmp_path / "in", {f"train_images/{name}.png": png(noise(2, 2))})
+        filed = watch(spark, "class_folders", arrivals, odd_tables, f"{tmp_path}/out", loose_files=True)
+    assert sorted(row.id_code for row in filed.where("diagnosis >= 0").collect()) == ["id1", "é %20"]
+
+
 def test_channel_statistics_per_site(odd_tables, in_deliveries):
     sites, images = defaultdict(list), brute_force.readable_files(odd_tables)
     for row in table_rows(odd_tables, "input_files"):
@@ -118,6 +125,13 @@ def test_validation_accuracy_in_small_blocks_without_a_broadcast(spark, odd_tabl
     assert_same_rows(results, rows_of(evaluation.validation_loss_accuracy(spark, odd_tables).drop("accuracy", "loss")))
 
 
+def test_totals_stay_whole_once_the_blocks_are_compacted(deliver, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_MAX_PENDING_CHANGES", 0)
+    deliver("epoch_loss", "batch_log", (1, 7, 0, 1, 0, 16, 1.0), (2, 8, 0, 1, 0, 16, 3.0))
+    totals = deliver("epoch_loss", "batch_log", (3, 8, 0, 1, logs.BLOCK_LINES, 16, 5.0))
+    assert totals == [(7, 0, 1, 1, 0, 16, 1.0), (8, 0, 1, 2, 0, 32, 4.0)]
+
+
 def test_a_huge_loss_that_is_rewritten_leaves_no_trace(deliver):
     deliver("epoch_loss", "batch_log", (1, 7, 0, 1, 0, 16, 1.0), (3, 7, 0, 1, 1, 2, 1e300))
     assert deliver("epoch_loss", "batch_log", (4, 7, 0, 1, 1, 2, 4.0)) == [(7, 0, 1, 2, 0, 18, 24 / 18)]

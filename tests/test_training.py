@@ -149,7 +149,8 @@ def test_the_best_epoch_is_handed_back(spark, learnable_tables, tmp_path):
     held_out = [row for row in rows.values() if row["split"] == "val"]
     metrics = [record["val_metric"] for record in recorded_history(spark, tmp_path)]
     assert (len(held_out), len(metrics)) == (len(rows) // 5, 6)
-    assert {(row["best_epoch"], row["val_accuracy"]) for row in rows.values()} == {(np.argmax(metrics) + 1, max(metrics))}
+    best = (np.argmax(metrics) + 1, max(metrics))
+    assert {(row["best_epoch"], row["val_accuracy"]) for row in rows.values()} == {best}
     assert brute_force.accuracy(held_out) == max(metrics) >= 0.6
 
 
@@ -263,8 +264,9 @@ def test_a_small_convnet_learns_colours_from_scratch(spark, tmp_path):
     rows = [(f"{n}.png", n % 5, png(noise(4, 4, seed=n, top=50) + tints[n % 5])) for n in range(400)]
     photographs = spark.createDataFrame([*rows, ("cut.png", 0, b"")], "file_path string, label int, file_bytes binary")
     network = convnet(16, channels=(3, 8, 8), hidden_units=32)
+    start = initial_weights(network, 0)
     run = deep_training.train_network(
-        photographs, network, initial_weights(network, 0), Schedule(4, 0.005), str(tmp_path), image_size=16, min_shards=2
+        photographs, network, start, Schedule(4, 0.005), str(tmp_path), image_size=16, min_shards=2
     )
     assert run.history[-1]["train_loss"] < run.history[0]["train_loss"]
     assert run.best["val_metric"] > 0.9
