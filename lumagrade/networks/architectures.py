@@ -97,21 +97,27 @@ def _bottleneck(name: str, n_in: int, width: int, stride: int) -> Layer:
     return Residual(branch, Chain() if n_in == 4 * width else projection)
 
 
-def initial_weights(network: Layer, seed: int) -> Weights:
-    """Random kernels scaled for rectifiers, neutral batch norms and a last layer of zeros.
+def initial_weights(network: Chain, seed: int) -> Weights:
+    """Random weights scaled for rectifiers, neutral batch norms and a last layer of zeros.
 
     The last norm of each residual branch also starts at zero, so a block starts as its shortcut
-    and a deep stack trains without batch statistics (Goyal et al., 2017).
+    and a deep stack trains without batch statistics (Goyal et al., 2017). A dense layer on a
+    convolution starts alike at every position, because a lesion means the same wherever it is.
     """
     generator = np.random.default_rng(seed)
-    shapes = network.shapes()
-    last_layer = list(shapes)[-1].rpartition(".")[0]
+    last_layer = network.layers[-1].shapes()
     weights = {}
-    for name, shape in shapes.items():
-        if name.endswith(("bias", "running_mean", "bn3.weight")) or name == f"{last_layer}.weight":
+    n_channels = None
+    for name, shape in network.shapes().items():
+        if name in last_layer or name.endswith(("bias", "running_mean", "bn3.weight")):
             weights[name] = np.zeros(shape, np.float32)
         elif len(shape) == 1:
             weights[name] = np.ones(shape, np.float32)
         else:
-            weights[name] = generator.standard_normal(shape, np.float32) * math.sqrt(2 / math.prod(shape[1:]))
+            n_out, n_in, *window = shape
+            n_positions = n_in // n_channels if n_channels and not window else 1
+            drawn = generator.standard_normal((n_out, n_in // n_positions, *window), np.float32)
+            drawn *= math.sqrt(2 / drawn[0].size) / n_positions
+            weights[name] = drawn.repeat(n_positions, axis=1)
+            n_channels = n_out
     return weights

@@ -1,5 +1,7 @@
 """The loss and the weight update for one mini-batch."""
 
+import math
+
 import numpy as np
 
 from lumagrade.networks.layers import Weights
@@ -21,10 +23,15 @@ def classification_loss(logits: np.ndarray, labels: np.ndarray) -> tuple[float,
 
 
 class Adam:
-    """Gradient steps scaled by running averages of each weight's gradient and its square."""
+    """Gradient steps scaled by running averages of each weight's gradient and its square.
+
+    Every weight moves by about the learning rate, so a unit with very many inputs would jump.
+    Beyond ``max_fan_in`` inputs the rate shrinks in proportion (Yang et al., 2022).
+    """
 
-    def __init__(self, learning_rate: float):
+    def __init__(self, learning_rate: float, max_fan_in: float = math.inf):
         self._learning_rate = learning_rate
+        self._max_fan_in = max_fan_in
         self._n_steps = 0
         self._moments: Weights = {}
 
@@ -36,6 +43,7 @@ class Adam:
         for name, gradient in gradients.items():
             if name not in self._moments:
                 self._moments[name] = np.zeros((2, gradient.size), np.float32)
+            tensor_rate = rate * min(1, self._max_fan_in / math.prod(gradient.shape[1:]))
             values = weights[name].reshape(-1)
             slopes = gradient.reshape(-1)
             for first in range(0, len(values), _CHUNK_VALUES):
@@ -43,4 +51,4 @@ class Adam:
                 mean, square = self._moments[name][:, chunk]
                 mean += (1 - _MEAN_DECAY) * (slopes[chunk] - mean)
                 square += (1 - _SQUARE_DECAY) * (slopes[chunk] ** 2 - square)
-                values[chunk] -= rate * mean / (np.sqrt(square * correction) + _EPSILON)
+                values[chunk] -= tensor_rate * mean / (np.sqrt(square * correction) + _EPSILON)

@@ -17,7 +17,7 @@ from lumagrade.operators.heads import head_logits
 from lumagrade.operators.image_outputs import Output, network_output
 from lumagrade.operators.images import Source, transform_images
 from lumagrade.operators.steps import Steps, model_input
-from lumagrade.settings import IMAGE_SIZE, N_GRADES, TRAINING_MEAN, TRAINING_STD
+from lumagrade.settings import IMAGE_SIZE, N_GRADES, SCORING_BATCH_SIZE, TRAINING_MEAN, TRAINING_STD
 from lumagrade.sources.checkpoints import load_checkpoint, load_checkpoints, open_checkpoints
 from lumagrade.sources.filesystem import read_bytes
 
@@ -35,6 +35,8 @@ class Grader:
     """
 
     weights: Weights
+    # One image at a time stays in the processor's cache.
+    batch_size = 1
 
     @cached_property
     def _stem(self) -> OnnxNetwork:
@@ -81,6 +83,7 @@ class NetworkGrader:
 
     network: Callable[[np.ndarray], np.ndarray]
     image_size: int = IMAGE_SIZE
+    batch_size: int = SCORING_BATCH_SIZE
 
     def input_steps(self, augmentation: Steps = ()) -> Steps:
         return model_input(augmentation, size=self.image_size)

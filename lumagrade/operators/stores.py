@@ -82,9 +82,12 @@ def attach_results(manifest: DataFrame, results: DataFrame) -> DataFrame:
     return lookup(manifest, found, "id_code", "left").fillna({"status": "missing"})
 
 
-def measure_listed(manifest: DataFrame, store: DataFrame, steps: Steps, outputs: Sequence[Output]) -> DataFrame:
+def measure_listed(
+    manifest: DataFrame, store: DataFrame, steps: Steps, outputs: Sequence[Output], batch_size: int = 1
+) -> DataFrame:
     """Every manifest line with small ``outputs`` of its photograph, which is decoded once, where it lies."""
-    return attach_results(manifest, transform_images(spread(skip_unlisted(store, manifest)), PNG_FILES, steps, outputs))
+    files = spread(skip_unlisted(store, manifest))
+    return attach_results(manifest, transform_images(files, PNG_FILES, steps, outputs, batch_size))
 
 
 def image_dataset(manifest: DataFrame, store: DataFrame, steps: Steps, outputs: Sequence[Output]) -> DataFrame:

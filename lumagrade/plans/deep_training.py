@@ -17,14 +17,12 @@ from lumagrade.operators.image_outputs import network_output
 from lumagrade.operators.images import PNG_FILES, transform_images
 from lumagrade.operators.labels import absent_classes, class_sizes
 from lumagrade.operators.sampling import split_exact
-from lumagrade.operators.scoring import Grader
 from lumagrade.operators.steps import model_input
 from lumagrade.operators.stores import graded_photographs
 from lumagrade.operators.trainers import NetworkTrainer
-from lumagrade.plans.training import train_on_samples
 from lumagrade.runtime import output_folder, pack, spread
-from lumagrade.settings import IMAGE_SIZE, SEED
-from lumagrade.sources.checkpoints import load_checkpoint, reload_checkpoint, saved_networks
+from lumagrade.settings import IMAGE_SIZE, SCORING_BATCH_SIZE, SEED
+from lumagrade.sources.checkpoints import load_checkpoint, saved_networks
 from lumagrade.sources.outputs import RunFolder
 from lumagrade.sources.tables import read_table
 
@@ -32,9 +30,6 @@ __all__ = ["train_convnet", "finetune_deep_backbone"]
 
 log = logging.getLogger(__name__)
 
-# How the head alone is trained on the several hundred features of a backbone.
-_HEAD_EPOCHS, _HEAD_LEARNING_RATE = 8, 0.01
-
 
 def train_network(
     photographs: DataFrame,
@@ -48,8 +43,7 @@ def train_network(
 ) -> TrainingRun:
     """Train from the weights ``start`` on rows of ``file_path``, ``label`` and ``file_bytes``, holding a fifth out.
 
-    With ``head_first`` the last layer ``fc`` is trained alone beforehand, so that a new head's
-    large errors do not distort the layers below (Kumar et al., 2022). The best epoch is saved to
+    With ``head_first`` the last layer is trained alone beforehand. The best epoch is saved to
     ``<target>/best``. ``<target>/files`` gives the fault of each unreadable file.
     """
     run = RunFolder(photographs.sparkSession, target, {"image_size": image_size} | schedule.fixed_settings())
@@ -59,16 +53,16 @@ def train_network(
         outputs = [network_output("features", predictor(_backbone(network), start))]
 
     def decode_all() -> DataFrame:
-        return pack(transform_images(spread(photographs), PNG_FILES, steps, outputs).drop("faulty_bytes"))
+        decoded = transform_images(spread(photographs), PNG_FILES, steps, outputs, SCORING_BATCH_SIZE)
+        return pack(decoded.drop("faulty_bytes"))
 
     files = run.table("files", decode_all)
     samples = run.table("split", lambda: split_exact(files.where("fault IS NULL"), "file_path", seed=schedule.seed))
-    if head_first:
-        start = start | _train_head_alone(run, photographs, samples, schedule.seed)
     sizes = class_sizes(samples.where("split = 'train'"), "label")
     absent_classes(sizes)
     contents = photographs.select("file_path", "file_bytes")
-    trainer = NetworkTrainer(network, start, contents, samples, sum(sizes.values()), schedule, image_size, min_shards)
+    n_train = sum(sizes.values())
+    trainer = NetworkTrainer(network, start, contents, samples, n_train, schedule, image_size, min_shards, head_first)
     return run_epochs(run.spark, target, trainer, schedule)
 
 
@@ -77,7 +71,7 @@ def train_convnet(
     tables: str,
     out: str | None = None,
     epochs: int = 1,
-    learning_rate: float = 1e-4,
+    learning_rate: float = 3e-5,
     seed: int = SEED,
     image_size: int = IMAGE_SIZE,
 ) -> DataFrame:
@@ -86,7 +80,8 @@ def train_convnet(
     network = convnet(image_size)
     start = initial_weights(network, seed)
     schedule = Schedule(epochs, learning_rate, seed)
-    return _learning_curve(train_network(photographs, network, start, schedule, output_folder(spark, out), image_size))
+    run = train_network(photographs, network, start, schedule, output_folder(spark, out), image_size, head_first=True)
+    return _learning_curve(run)
 
 
 def finetune_deep_backbone(
@@ -123,13 +118,6 @@ def _backbone(network: Chain) -> Chain:
     return Chain(*network.layers[:-1])
 
 
-def _train_head_alone(run: RunFolder, photographs: DataFrame, samples: DataFrame, seed: int) -> Weights:
-    folder = RunFolder(run.spark, run / "head", {})
-    schedule = Schedule(_HEAD_EPOCHS, _HEAD_LEARNING_RATE, seed)
-    head = train_on_samples(folder, Grader({}), photographs, samples, schedule, augment=False)
-    return reload_checkpoint(run.spark, head.run.best_checkpoint)
-
-
 def _learning_curve(run: TrainingRun) -> DataFrame:
     return run.history_table().selectExpr(
         "epoch", "train_loss", "train_metric AS train_accuracy", "val_loss", "val_metric AS val_accuracy", "saved"

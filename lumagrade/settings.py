@@ -4,6 +4,8 @@ SEED = 42
 N_GRADES = 5
 N_FOLDS = 5
 BATCH_SIZE = 16
+# Enough images to share the cost of reading a large dense layer, and few enough to keep activations small.
+SCORING_BATCH_SIZE = 8
 
 IMAGE_SIZE = 320
 DARK_TOLERANCE = 7
