@@ -28,8 +28,9 @@ def measure(columns: str, *functions: Callable[[np.ndarray], object]) -> Output:
 def network_output(name: str, network: Callable[[np.ndarray], np.ndarray]) -> Output:
     """The flattened output of a function from a batch of tensors to a batch of results."""
 
-    def compute(tensors):
-        return zip(np.asarray(network(np.stack(tensors)), np.float32).reshape(len(tensors), -1))
+    def compute(tensors: list[np.ndarray]) -> list[tuple]:
+        batch = np.stack(tensors) if len(tensors) > 1 else tensors[0][None]
+        return [(result.ravel(),) for result in np.asarray(network(batch), np.float32)]
 
     return Output(f"{name} array<float>", compute)
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from lumagrade.runtime import byte_setting, collect_at_most, task_count
 
-_STREAM_SALTS = 16
 _MIN_HOT_ROWS = 256
 # A hot key is cut finer than one part per task's share, because parts land on tasks by hash.
 _PARTS_PER_SHARE = 4
@@ -49,13 +48,6 @@ def subset(rows: DataFrame, ids: DataFrame, key: str, keep: bool = True) -> Data
     return lookup(rows, ids.select(key).distinct(), key, "left_semi" if keep else "left_anti")
 
 
-def stream_lookup(rows: DataFrame, table: DataFrame, key: str, salt_by: str) -> DataFrame:
-    """An inner ``lookup`` for stateful streams, which have no adaptive execution to split hot keys."""
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key)
-    return _salted_join(rows, table, key, salt_by, F.lit(_STREAM_SALTS), "inner")
-
-
 def wide_lookup(rows: DataFrame, table: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
     """A ``lookup`` in a table of photographs, which cuts keys with more than a task's share of rows into parts.
 
@@ -73,14 +65,15 @@ def wide_lookup(rows: DataFrame, table: DataFrame, key: str, salt_by: str, how:
 
     n_parts = [_PARTS_PER_SHARE * n_rows // share for n_rows in hot.values()]
     parts = F.broadcast(spark.createDataFrame(pa.table({"_hash": list(hot), "_parts": n_parts})))
-    rows, table = (side.withColumn("_hash", key_hash).join(parts, "_hash", "left") for side in (rows, table))
-    return _salted_join(rows, table, key, salt_by, F.expr("coalesce(_parts, 1)"), how).drop("_hash", "_parts")
+    n_salts = F.expr("coalesce(_parts, 1)")
 
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.withColumn("_hash", key_hash).join(parts, "_hash", "left")
+        return sized.withColumn("_salt", salt).drop("_hash", "_parts")
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, salt_by: str, n_salts: Column, how: str) -> DataFrame:
-    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), n_salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    dealt = salted(rows, F.pmod(F.hash(salt_by), n_salts))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def append_tagged(frames: Mapping[str | int, DataFrame], tag: str) -> DataFrame:

@@ -44,11 +44,6 @@ def class_outcomes(label: str, prediction: str = "prediction", n_classes: int =
     return F.expr(f"array({', '.join(outcomes)})")
 
 
-def binary_outcomes() -> Column:
-    """The ``class_outcomes`` of two classes, from the columns ``tp``, ``fp``, ``fn`` and ``tn``."""
-    return F.expr("array(struct(tn AS tp, fn AS fp, fp AS fn), struct(tp, fp, fn))")
-
-
 def binary_counts(label: str = "label", prediction: str = "prediction") -> list[Column]:
     """Aggregates: ``tp``, ``fp``, ``fn`` and ``tn``."""
     cells = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
@@ -74,6 +69,13 @@ def macro_f1(outcomes: Column | str) -> Column:
     return F.try_divide(F.aggregate(scores, F.lit(0.0), lambda total, score: total + score), F.size(scores))
 
 
+def binary_macro_f1() -> Column:
+    """The ``macro_f1`` of two classes, from the columns ``tp``, ``fp``, ``fn`` and ``tn``."""
+    positive = F.expr("try_divide(2 * tp, 2 * tp + fp + fn)")
+    negative = F.expr("try_divide(2 * tn, 2 * tn + fp + fn)")
+    return F.coalesce((negative + positive) / 2, negative, positive)
+
+
 def threshold_rank(probability: Column) -> Column:
     """How many of the thresholds 0.01 to 0.99 the probability is strictly above."""
     nearest = F.rint(probability * 100)
@@ -109,7 +111,7 @@ def sweep_thresholds(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
             true_negatives.alias("tn"),
         )
         .where("threshold_pct < 100")
-        .withColumn("macro_f1", macro_f1(binary_outcomes()))
+        .withColumn("macro_f1", binary_macro_f1())
         .withColumn("is_best", F.row_number().over(best_first) == 1)
     )
 

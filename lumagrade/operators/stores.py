@@ -54,6 +54,17 @@ def class_index(samples: DataFrame) -> DataFrame:
     return numbered.selectExpr("int(class_index) AS class_index", "class_name", "class_size")
 
 
+def labelled_by_folder(files: DataFrame, root: str = CLASS_ROOT) -> DataFrame:
+    """``file_path``, ``class_name``, ``label`` and ``file_bytes`` of class folders with any names.
+
+    The label is the folder's ``class_index``.
+    """
+    samples = class_files(files, root)
+    classes = class_index(samples).selectExpr("class_name", "class_index AS label")
+    labelled = lookup(samples, F.broadcast(classes) if fits_broadcast(classes) else classes, "class_name")
+    return labelled.select("file_path", "class_name", "label", "file_bytes")
+
+
 def graded_photographs(files: DataFrame, root: str = CLASS_ROOT) -> DataFrame:
     """``file_path``, ``label`` and ``file_bytes`` of the PNG files in the folders named after a grade."""
     graded = class_files(files, root).where(F.col("class_name").isin([str(grade) for grade in range(N_GRADES)]))

@@ -1,4 +1,4 @@
-"""Judge earlier runs by the logits that they saved."""
+"""Evaluate earlier runs by the logits that they saved."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from lumagrade.operators.metrics import (
     accuracy,
     average_folds,
     binary_counts,
-    binary_outcomes,
+    binary_macro_f1,
     class_outcomes,
     confusion_cells,
     correct_count,
@@ -102,7 +102,7 @@ def fold_validation_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Compute binary loss, confusion counts and macro-F1 for every fold and epoch of cross-validation runs."""
     lines = _held_out(spark, tables).withColumn("prediction", threshold(sigmoid("logit")))
     epochs = lines.groupBy(*EPOCH).agg(*binary_counts(), F.avg(binary_cross_entropy("logit", "label")).alias("loss"))
-    return epochs.withColumn("macro_f1", macro_f1(binary_outcomes()))
+    return epochs.withColumn("macro_f1", binary_macro_f1())
 
 
 def out_of_fold_predictions(spark: SparkSession, tables: str) -> DataFrame:

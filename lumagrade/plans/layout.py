@@ -31,7 +31,7 @@ def sort_images(spark: SparkSession, manifest: str, source: str, target: str, fo
     """
     lines = read_manifest(spark, manifest)
     layout = class_layout(spark, target)
-    layout.replace(sort_by_class(flat_store(open_files(spark, source), folder), manifest_labels(lines)))
+    layout.replace(sort_by_class(flat_store(open_files(spark, source, folder), folder), manifest_labels(lines)))
     stored = layout.read().selectExpr(
         "id_code",
         "file_path AS target_path",

@@ -1,32 +1,49 @@
 """A published Parquet table that also takes upserts, for clusters without a table format that has ``MERGE``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lumagrade.operators.joins import append_tagged, narrow_side
+from lumagrade.operators.joins import append_tagged, fits_broadcast, lookup, narrow_side
 from lumagrade.sources.outputs import commit, current_version, next_folder, read_parquet, write_parquet
 from lumagrade.sources.tables import no_rows
 
-_MAX_PENDING_CHANGES = 16
+_MERGE_EVERY = 8
+
+
+class _Folders(NamedTuple):
+    """What a commit records: the folders that make up the table, with the oldest changes first."""
+
+    snapshot: str | None = None
+    changes: Sequence[str] = ()
+    n_upserts: int = 0
 
 
 class KeyedTable:
     """A snapshot plus the batches of changes since, merged by key when read.
 
     An upsert writes only the changed rows and shows all of them or none. Repeating one is
-    harmless, which is what lets a stream replay a micro-batch after a stop.
+    harmless, which is what lets a stream replay a micro-batch after a stop. Of several upserted
+    rows with one key the last one counts, or with ``newest_by`` the one that is highest in that column.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+        newest_by: str | None = None,
     ):
         self._spark = spark
         self._path = path
         self._key = list(key)
         self._partition_by = partition_by
+        self._newest_by = newest_by
         self._columns = schema
         self._schema = StructType.fromDDL(schema)
         self._change_schema = StructType.fromDDL(f"{schema}, withdrawn boolean")
@@ -36,63 +53,80 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was written yet."""
-        snapshot, changes = self._parts()
-        if snapshot:
-            rows = read_parquet(self._spark, f"{self._path}/{snapshot}", self._schema)
-        else:
-            rows = no_rows(self._spark, self._columns)
-        if not changes:
-            return rows
-        changed = self._latest(changes)
-        if snapshot:
-            rows = rows.join(narrow_side(changed.select(*self._key)), self._key, "left_anti")
-        return rows.unionByName(changed.where("NOT withdrawn").drop("withdrawn")).select(*self._schema.names)
+        return self._read(self._folders(), lambda rows: rows)
 
     def read_groups(self, groups: DataFrame) -> DataFrame:
         """The current rows that match a row of ``groups``, whose columns are the leading ones of the key.
 
-        Files outside the range of the first column are skipped, so old groups are not read again and again.
+        Once the table has a history, files outside the range of the first column are skipped.
         """
-        rows = self.read()
-        snapshot, _ = self._parts()
-        if snapshot:
+        folders = self._folders()
+        groups = groups.distinct()
+        in_range = F.lit(True)
+        if folders.n_upserts >= _MERGE_EVERY:
             leading = F.col(self._key[0])
-            rows = rows.where(leading.between(*groups.agg(F.min(leading), F.max(leading)).first()))
-        return rows.join(groups, groups.columns, "left_semi")
+            in_range = leading.between(*groups.agg(F.min(leading), F.max(leading)).first())
+            groups = F.broadcast(groups) if fits_broadcast(groups) else groups
+        return self._read(folders, lambda rows: lookup(rows.where(in_range), groups, groups.columns, "left_semi"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         name = self._write(rows.select(*self._schema.names))
-        self._commit(name, snapshot=name, changes=[])
+        self._commit(name, _Folders(snapshot=name))
 
     def upsert(self, rows: DataFrame, withdrawn: Column | None = None) -> DataFrame:
-        """Insert or replace one row per key, remove the keys where ``withdrawn``, and return the changes."""
-        snapshot, changes = self._parts()
+        """Insert or replace rows by key, remove the keys where ``withdrawn``, and return the changes.
+
+        Without ``newest_by`` there must be one row per key.
+        """
+        snapshot, changes, n_upserts = self._folders()
         flag = F.lit(False) if withdrawn is None else withdrawn
         name = self._write(rows.select(*self._schema.names, flag.alias("withdrawn")))
-        self._commit(name, snapshot, [*changes, name])
-        if len(changes) >= _MAX_PENDING_CHANGES:
-            self.compact()
+        changes = self._merge_due([*changes, name], n_upserts + 1)
+        self._commit(changes[-1], _Folders(snapshot, changes, n_upserts + 1))
         return self._read_changes(name)
 
     def compact(self) -> None:
-        """Fold the changes into a new snapshot, which any Parquet reader can take as it is.
+        """Fold the changes into a new snapshot, which any Parquet reader can take as it is."""
+        if self._newest_by:
+            raise ValueError("a table whose rows may arrive out of order has no snapshot")
+        self.replace(self.read())
 
-        A table without partition folders is written in key order, for ``read_groups``.
+    def _merge_due(self, changes: list[str], n_upserts: int) -> list[str]:
+        """Every eight batches become one, every eight of those too, and so on.
+
+        That keeps the folders few without rewriting the whole table again and again.
         """
-        self.replace(self.read() if self._partition_by else self.read().orderBy(*self._key))
+        while n_upserts % _MERGE_EVERY == 0:
+            merged = self._newest(self._versions(changes[-_MERGE_EVERY:])).orderBy(*self._key)
+            changes = [*changes[:-_MERGE_EVERY], self._write(merged)]
+            n_upserts //= _MERGE_EVERY
+        return changes
+
+    def _read(self, folders: _Folders, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = no_rows(self._spark, self._columns)
+        if folders.snapshot:
+            rows = restrict(read_parquet(self._spark, f"{self._path}/{folders.snapshot}", self._schema))
+        if not folders.changes:
+            return rows
+        changed = restrict(self._versions(folders.changes))
+        if folders.snapshot:
+            rows = rows.join(narrow_side(changed.select(*self._key)), self._key, "left_anti")
+        if self._newest_by or len(folders.changes) > 1:
+            changed = self._newest(changed)
+        return changed.where("NOT withdrawn").select(*self._schema.names).unionByName(rows)
 
-    def _parts(self) -> tuple[str | None, list[str]]:
-        version = current_version(self._spark, self._path)
-        return (version.facts["snapshot"], version.facts["changes"]) if version else (None, [])
+    def _versions(self, changes: Sequence[str]) -> DataFrame:
+        return append_tagged(dict(enumerate(map(self._read_changes, changes))), "_batch")
 
-    def _latest(self, changes: list[str]) -> DataFrame:
-        """Per changed key, its row in the last batch that has it."""
-        if len(changes) == 1:
-            return self._read_changes(changes[0])
-        versions = append_tagged(dict(enumerate(map(self._read_changes, changes))), "_batch")
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        order = self._newest_by or "_batch"
         values = [name for name in self._change_schema.names if name not in self._key]
-        return versions.groupBy(*self._key).agg(*(F.expr(f"max_by({name}, _batch) AS {name}") for name in values))
+        return versions.groupBy(*self._key).agg(*(F.expr(f"max_by({name}, {order}) AS {name}") for name in values))
+
+    def _folders(self) -> _Folders:
+        version = current_version(self._spark, self._path)
+        return _Folders(**version.facts) if version else _Folders()
 
     def _read_changes(self, name: str) -> DataFrame:
         return read_parquet(self._spark, f"{self._path}/{name}", self._change_schema)
@@ -102,5 +136,5 @@ class KeyedTable:
         write_parquet(rows, folder, self._partition_by)
         return folder.rpartition("/")[2]
 
-    def _commit(self, name: str, snapshot: str | None, changes: list[str]) -> None:
-        commit(self._spark, f"{self._path}/{name}", {"snapshot": snapshot, "changes": changes})
+    def _commit(self, name: str, folders: _Folders) -> None:
+        commit(self._spark, f"{self._path}/{name}", folders._asdict())

@@ -84,6 +84,8 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = (), row_by
     folder = next_folder(spark, path)
     write_parquet(rows, folder, partition_by, row_bytes)
     commit(spark, folder, {"schema": rows.schema.jsonValue()})
+    if "quarantined" in partition_by and exists(spark, f"{folder}/quarantined=true"):
+        log.warning("some rows could not be used; they are in %s/quarantined=true", folder)
     return read_parquet(spark, folder, rows.schema)
 
 

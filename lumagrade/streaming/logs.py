@@ -1,73 +1,68 @@
 """Follow running training jobs through their logs.
 
-The results are computed by the same operators as the batch reports, so they agree with those
-whatever the order and size of the deliveries.
+A line may arrive twice, late or rewritten, and none is too late. The results are computed by
+the same operators as the batch reports, so they agree with those whatever the order and size of
+the deliveries, and a large run is shared among tasks just as it is there.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumagrade.functions.scores import finite_or_null
 from lumagrade.operators.history import early_stop
-from lumagrade.operators.joins import stream_lookup
+from lumagrade.operators.joins import lookup
 from lumagrade.operators.labels import manifest_labels
-from lumagrade.operators.log_lines import EPOCH, RUN, scored_test_rows, usable_prediction
+from lumagrade.operators.log_lines import EPOCH, IMAGE_LINE, RUN, scored_test_rows, usable_prediction
 from lumagrade.operators.metrics import average_folds, loss_totals, with_mean_loss
 from lumagrade.runtime import materialise
 from lumagrade.settings import N_FOLDS, STOP_LOOKBACK
 from lumagrade.sources.keyed_table import KeyedTable
-from lumagrade.sources.outputs import RunFolder
 from lumagrade.streaming.jobs import StreamJob, upserting
-from lumagrade.streaming.line_state import current_blocks, current_slots
 
-BLOCK_LINES = 4096
 
-
-def _add_up_blocks(subtotals: KeyedTable, changed: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Store the changed blocks' subtotals, and return the new totals of the groups that they belong to."""
-    touched = subtotals.upsert(changed).select(*group)
-    amounts = [F.sum(name).alias(name) for name in changed.columns if name not in (*group, "block")]
-    return subtotals.read_groups(touched).groupBy(*group).agg(*amounts)
-
-
-def follow_epoch_loss(batch_log: DataFrame, target: str, block_lines: int = BLOCK_LINES) -> StreamJob:
+def follow_epoch_loss(batch_log: DataFrame, target: str) -> StreamJob:
     """Keep every epoch's mean training loss per row up to date."""
-    run = RunFolder(batch_log.sparkSession, target, {"block_lines": block_lines})
-    counts = "run_id bigint, fold int, epoch int, n_batches bigint, n_skipped bigint, total_rows bigint"
-    subtotals = KeyedTable(run.spark, run / "blocks", f"{counts}, block bigint, total_loss double", [*EPOCH, "block"])
-    table = KeyedTable(run.spark, run / "results", f"{counts}, loss double", EPOCH)
-    lines = batch_log.fillna({"n_rows": 0}).withColumn("block", F.expr(f"batch_no div {block_lines}"))
 
-    def apply(blocks: DataFrame) -> None:
-        totals = _add_up_blocks(subtotals, loss_totals(blocks, [*EPOCH, "block"]), EPOCH)
-        table.upsert(with_mean_loss(totals))
+    def summarise(batches: DataFrame) -> DataFrame:
+        return with_mean_loss(loss_totals(batches, EPOCH))
 
-    return upserting(current_blocks(lines, [*EPOCH, "block"], "batch_no", ["n_rows", "loss"]), target, table, apply)
+    lines = batch_log.select(*EPOCH, "batch_no", "log_id", "n_rows", "loss")
+    return _follow_groups(lines, EPOCH, "batch_no", summarise, target)
 
 
 def follow_early_stop(epoch_log: DataFrame, target: str, lookback: int = STOP_LOOKBACK) -> StreamJob:
     """Keep each run and fold's best epoch and stop decision up to date. Late or rewritten lines revise them."""
-    run = RunFolder(epoch_log.sparkSession, target, {"lookback": lookback})
-    block_schema = "run_id bigint, fold int, first_line int, values array<double>"
-    schema = "run_id bigint, fold int, n_lines int, stop_epoch int, best_epoch int, best_metric double"
-    scores = KeyedTable(run.spark, run / "blocks", block_schema, [*RUN, "first_line"])
-    table = KeyedTable(run.spark, run / "results", schema, RUN)
 
-    def apply(blocks: DataFrame) -> None:
-        touched = scores.upsert(blocks).select(*RUN)
-        lines = scores.read_groups(touched).select("*", F.posexplode("values").alias("slot", "metric"))
-        history = lines.withColumns({"epoch": F.expr("first_line + slot"), "metric": finite_or_null("metric")})
-        decisions = early_stop(history, RUN, lookback=lookback).withColumn("n_lines", F.expr("n_kept + n_saved"))
-        table.upsert(decisions, withdrawn=F.expr("n_lines = 0"))
+    def summarise(history: DataFrame) -> DataFrame:
+        decisions = early_stop(history, RUN, lookback=lookback)
+        return decisions.selectExpr(*RUN, "n_kept + n_saved AS n_lines", "stop_epoch", "best_epoch", "best_metric")
+
+    lines = epoch_log.where("phase = 'val'").select(*EPOCH, "log_id", finite_or_null("metric").alias("metric"))
+    return _follow_groups(lines, RUN, "epoch", summarise, target, withdrawn=F.col("n_lines") == 0)
+
+
+def follow_validation_accuracy(image_logits: DataFrame, manifest: DataFrame, target: str) -> StreamJob:
+    """Keep every run and epoch's validation accuracy up to date."""
+    group = ["run_id", "epoch"]
 
-    return upserting(current_slots(epoch_log.where("phase = 'val'"), RUN, "epoch", "metric"), target, table, apply)
+    def summarise(images: DataFrame) -> DataFrame:
+        counts = [F.count("correct").alias("n_images"), F.count_if("correct").alias("n_correct")]
+        percentage = F.try_divide(100 * F.col("n_correct"), "n_images")
+        return images.groupBy(*group).agg(*counts).withColumn("accuracy_pct", percentage)
+
+    predicted = image_logits.select(*IMAGE_LINE, "log_id", usable_prediction().alias("prediction"))
+    labelled = lookup(predicted, materialise(manifest_labels(manifest)), "id_code")
+    lines = labelled.selectExpr(*IMAGE_LINE, "log_id", "prediction = diagnosis AS correct")
+    return _follow_groups(lines, group, "id_code", summarise, target, withdrawn=F.col("n_images") == 0)
 
 
 def follow_fold_ensemble(fold_logits: DataFrame, target: str, n_folds: int = N_FOLDS, cut: float = 0.5) -> StreamJob:
-    """Publish a test row's averaged prediction once all folds have scored it; a rewritten line may withdraw it."""
+    """Publish a test row's averaged prediction once all folds have scored it; a rewritten line may withdraw it.
+
+    A test row has one line per fold, so the stream's own state holds all that is needed.
+    """
     key = ["run_id", "qid"]
     schema = "run_id bigint, qid string, probability double, prediction int"
     table = KeyedTable(fold_logits.sparkSession, f"{target}/results", schema, key)
@@ -75,36 +70,25 @@ def follow_fold_ensemble(fold_logits: DataFrame, target: str, n_folds: int = N_F
     return upserting(averaged, target, table, lambda rows: table.upsert(rows, withdrawn=F.isnull("probability")))
 
 
-def follow_validation_accuracy(
-    image_logits: DataFrame, manifest: DataFrame, target: str, block_lines: int = BLOCK_LINES
+def _follow_groups(
+    lines: DataFrame,
+    group: Sequence[str],
+    line: str,
+    summarise: Callable[[DataFrame], DataFrame],
+    target: str,
+    withdrawn: Column | None = None,
 ) -> StreamJob:
-    """Keep every run and epoch's validation accuracy up to date.
+    """Keep the lines in ``<target>/lines``, and summarise anew only the groups that a delivery touches.
 
-    An epoch has at most one line per labelled id, so the manifest's size at the first start
-    tells how many blocks keep the state of each one small.
+    A group can be of any size, so it is not held in stream state, where one task would own it.
+    Summarising anew also means that a rewritten value leaves no rounding trace in a sum.
     """
-    run = RunFolder(image_logits.sparkSession, target, {"block_lines": block_lines})
-    group = ["run_id", "epoch"]
-    labels = materialise(manifest_labels(manifest))
-    n_blocks = run.facts("sizing", lambda: {"n_blocks": max(1, math.ceil(labels.count() / block_lines))})["n_blocks"]
-    counts = "run_id bigint, epoch int, n_images bigint, n_correct bigint"
-    subtotals = KeyedTable(run.spark, run / "blocks", f"{counts}, block bigint", [*group, "block"])
-    table = KeyedTable(run.spark, run / "results", f"{counts}, accuracy_pct double", group)
-
-    predicted = image_logits.select(*group, "id_code", "log_id", usable_prediction().alias("prediction"))
-    lines = stream_lookup(predicted, labels, "id_code", salt_by="log_id").selectExpr(
-        "*",
-        f"pmod(xxhash64(id_code), {n_blocks}) AS block",
-        "prediction IS NOT NULL AS usable",
-        "prediction <=> diagnosis AS correct",
-    )
-
-    def apply(blocks: DataFrame) -> None:
-        changed = blocks.groupBy(*group, "block").agg(
-            F.count_if("usable").alias("n_images"), F.count_if("correct").alias("n_correct")
-        )
-        totals = _add_up_blocks(subtotals, changed, group)
-        scored = totals.withColumn("accuracy_pct", F.expr("try_divide(100 * n_correct, n_images)"))
-        table.upsert(scored, withdrawn=F.expr("n_images = 0"))
-
-    return upserting(current_blocks(lines, [*group, "block"], "id_code", ["usable", "correct"]), target, table, apply)
+    spark = lines.sparkSession
+    stored = KeyedTable(spark, f"{target}/lines", lines.schema.toDDL(), [*group, line], newest_by="log_id")
+    results = KeyedTable(spark, f"{target}/results", summarise(stored.read()).schema.toNullable().toDDL(), group)
+
+    def apply(delivery: DataFrame) -> None:
+        touched = stored.upsert(delivery).select(*group)
+        results.upsert(summarise(stored.read_groups(touched)), withdrawn)
+
+    return upserting(lines, target, results, apply)

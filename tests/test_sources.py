@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException
 from lumagrade.operators.image_outputs import PIXELS
 from lumagrade.operators.images import RASTERS, is_sound, transform_images
 from lumagrade.operators.sequences import WordVectors, token_fault
-from lumagrade.plans import datasets, evaluation, history, inventory, layout
+from lumagrade.operators.stores import labelled_by_folder
+from lumagrade.plans import colour, datasets, evaluation, history, inventory, layout
 from lumagrade.sources import checkpoints, keyed_table
 from lumagrade.sources.checkpoints import load_checkpoint, open_checkpoints, reload_checkpoint, save_checkpoint
 from lumagrade.sources.files import class_layout, open_files, read_rasters
@@ -35,6 +36,21 @@ def test_a_folder_tree_is_listed_and_decoded(spark, tmp_path):
     assert decoded == {"a.png": "ok", "0/b %20é.PNG": "ok", "0/x=1/c.png": "unreadable"}
 
 
+def test_class_folders_of_any_name_give_labels_in_text_order(spark, tmp_path):
+    root = write_files(tmp_path, dict.fromkeys(["mild/a.png", "healthy/b.png", "mild/more/c.PNG", "d.png"], b"1"))
+    labelled = labelled_by_folder(open_files(spark, root), root="").select("file_path", "label")
+    assert sorted(labelled.collect()) == [("healthy/b.png", 0), ("mild/a.png", 1), ("mild/more/c.PNG", 1)]
+
+
+def test_one_class_of_a_folder_tree_is_measured_and_its_broken_files_are_reported(spark, tmp_path, caplog):
+    files = {"train/4/a.png": png(np.uint8([[[9, 9, 9]]])), "train/4/b.png": b"cut", "train/40/a.png": png(noise(1, 1))}
+    root = write_files(tmp_path / "in", files)
+    assert open_files(spark, root, "train/4").count() == 2
+    stats = colour.measure_class_folders(spark, root, f"{tmp_path}/out", "train", class_name="4")
+    assert set(stats.select("class_name", "n_images", "mean_255").collect()) == {("4", 1, 9.0), ("*", 1, 9.0)}
+    assert "image_sums/v000001/quarantined=true" in caplog.text
+
+
 def test_rasters_from_the_image_source_are_turned_into_rgb(spark, tmp_path):
     rasters = read_rasters(spark, write_files(tmp_path, {"1/a.png": png(np.uint8([[[1, 2, 3]]])), "1/b.png": b"cut"}))
     assert rasters.count() == 2
@@ -124,7 +140,7 @@ def test_a_run_folder_is_not_continued_with_other_settings(spark, tmp_path):
 
 
 def test_upserts_replace_insert_and_withdraw_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "_MAX_PENDING_CHANGES", 2)
+    monkeypatch.setattr(keyed_table, "_MERGE_EVERY", 2)
     table, expected = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"]), {}
     assert table.read().count() == 0
     for changes in ({1: 1, 2: 2}, {2: None, 3: 3}, {1: 4}, {2: 5, 3: None}, {2: 5, 3: None}, {3: 6}):
@@ -132,6 +148,9 @@ def test_upserts_replace_insert_and_withdraw_across_compactions(spark, tmp_path,
         table.upsert(rows, withdrawn=rows.value.isNull())
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert sorted(table.read().collect()) == sorted(expected.items())
+    assert len(current_version(spark, str(tmp_path)).facts["changes"]) == 2
+    table.compact()
+    assert dict(spark.read.parquet(current_version(spark, str(tmp_path)).folder).collect()) == expected
 
 
 def test_large_tensors_survive_being_saved_in_parts(spark, tmp_path, monkeypatch):

@@ -102,34 +102,36 @@ def test_fold_averages(spark, odd_tables, in_deliveries):
     assert_same_rows(in_deliveries("fold_ensemble", "fold_logits"), rows_of(batch))
 
 
-def test_epoch_loss_in_small_blocks_with_a_stop_between_its_two_writes(spark, odd_tables, tmp_path):
+def test_epoch_loss_with_a_stop_between_its_two_writes(spark, odd_tables, tmp_path):
     rows = table_rows(odd_tables, "batch_log")
     for part in range(3):
         arrivals = write_table(tmp_path / "in", "batch_log", rows[part::3], f"part{part}")
 
     def job():
-        return logs.follow_epoch_loss(read_arrivals(spark, arrivals, "batch_log", 1), f"{tmp_path}/out", block_lines=4)
+        return logs.follow_epoch_loss(read_arrivals(spark, arrivals, "batch_log", 1), f"{tmp_path}/out")
 
     with stop_at(keyed_table, "commit", call=4), pytest.raises(StreamingQueryException):
         job().catch_up()
     assert_same_rows(job().catch_up(), rows_of(history.epoch_loss_from_batches(spark, odd_tables)))
 
 
-def test_validation_accuracy_in_small_blocks_without_a_broadcast(spark, odd_tables, tmp_path, configure):
+def test_validation_accuracy_without_a_broadcast(spark, odd_tables, tmp_path, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows, manifest = table_rows(odd_tables, "image_logits"), read_table(spark, odd_tables, "train_manifest")
     for part in range(3):
         arrivals = write_table(tmp_path / "in", "image_logits", rows[part::3], f"part{part}")
         stream = read_arrivals(spark, arrivals, "image_logits")
-        results = logs.follow_validation_accuracy(stream, manifest, f"{tmp_path}/out", block_lines=3).catch_up()
+        results = logs.follow_validation_accuracy(stream, manifest, f"{tmp_path}/out").catch_up()
     assert_same_rows(results, rows_of(evaluation.validation_loss_accuracy(spark, odd_tables).drop("accuracy", "loss")))
 
 
-def test_totals_stay_whole_once_the_blocks_are_compacted(deliver, monkeypatch):
-    monkeypatch.setattr(keyed_table, "_MAX_PENDING_CHANGES", 0)
-    deliver("epoch_loss", "batch_log", (1, 7, 0, 1, 0, 16, 1.0), (2, 8, 0, 1, 0, 16, 3.0))
-    totals = deliver("epoch_loss", "batch_log", (3, 8, 0, 1, logs.BLOCK_LINES, 16, 5.0))
+def test_totals_stay_whole_once_deliveries_are_merged(deliver, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_MERGE_EVERY", 2)
+    deliver("epoch_loss", "batch_log", (1, 7, 0, 1, 0, 16, 1.0), (3, 8, 0, 1, 0, 16, 3.0))
+    totals = deliver("epoch_loss", "batch_log", (4, 8, 0, 1, 5000, 16, 5.0))
     assert totals == [(7, 0, 1, 1, 0, 16, 1.0), (8, 0, 1, 2, 0, 32, 4.0)]
+    superseded = (2, 8, 0, 1, 0, 16, 9.0)
+    assert deliver("epoch_loss", "batch_log", superseded) == totals
 
 
 def test_a_huge_loss_that_is_rewritten_leaves_no_trace(deliver):

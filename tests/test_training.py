@@ -54,7 +54,7 @@ def class_images(tables):
 
 
 def recorded_history(spark, folder):
-    return current_version(spark, f"{folder}/state").facts["history"]
+    return rows_of(read_published(spark, f"{folder}/history").orderBy("epoch"))
 
 
 def test_the_loop_and_the_history_rules_stop_and_save_alike(spark, tmp_path):
