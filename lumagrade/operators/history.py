@@ -138,7 +138,7 @@ def epoch_report_line() -> Column:
         "n_epochs",
         "phase",
         fixed_point("loss"),
-        F.expr("if(fold = 0, 'Acc', 'F1')"),
+        _metric_name(),
         fixed_point("metric"),
         minutes_and_seconds("elapsed_s"),
     )
@@ -154,3 +154,17 @@ def batch_report_line(batches_per_epoch: Column) -> Column:
         fixed_point("batch_loss"),
         fixed_point("mean_loss"),
     )
+
+
+def closing_report_line() -> Column:
+    """A fold's ``seconds`` and ``best`` score as ``Training complete in 12m 5s | Best val Acc: 0.850000``."""
+    return F.format_string(
+        "Training complete in %s | Best val %s: %s",
+        minutes_and_seconds("seconds"),
+        _metric_name(),
+        fixed_point("best", decimals=6),
+    )
+
+
+def _metric_name() -> Column:
+    return F.expr("if(fold = 0, 'Acc', 'F1')")

@@ -98,9 +98,11 @@ class BalancedSampler:
         classes = list(self._members.sizes) or [0]
         n_draws = self._members.total if n_draws is None else n_draws
         class_size = per_class(self._members.sizes, self._label)
+        epoch_list = ", ".join(map(str, epochs))
+        # One range for all epochs, so that Spark knows how many draws there are when it plans the join.
         draws = (
-            numbered.sparkSession.range(n_draws)
-            .selectExpr(f"explode(array({', '.join(map(str, epochs))})) AS epoch", "id AS draw_no")
+            numbered.sparkSession.range(n_draws * len(epochs))
+            .selectExpr(f"array({epoch_list})[id div {n_draws}] AS epoch", f"id % {n_draws} AS draw_no")
             .withColumn(self._label, F.lit(classes)[self._pick("draw class", len(classes))])
             .withColumn("_member", self._pick("draw member", class_size))
         )

@@ -1,12 +1,13 @@
 """Report on earlier runs from their epoch and batch logs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumagrade.functions.scores import finite_or_null, is_finite
 from lumagrade.operators.history import (
     batch_report_line,
     best_epoch,
+    closing_report_line,
     early_stop,
     epoch_report_line,
     mark_improvements,
@@ -30,6 +31,7 @@ __all__ = [
     "best_epochs",
     "epoch_report_lines",
     "run_summaries",
+    "closing_report_lines",
     "combined_history",
 ]
 
@@ -42,6 +44,11 @@ def _finite_epoch_lines(spark: SparkSession, tables: str) -> DataFrame:
     return lines.withColumns({name: finite_or_null(name) for name in ("loss", "metric", "elapsed_s")})
 
 
+def _best_and_seconds() -> list[Column]:
+    """Aggregates over a fold's lines: its best validation metric, at least 0, and how long it took."""
+    return [F.expr("greatest(0D, max(if(phase = 'val', metric, NULL))) AS best"), F.max("elapsed_s").alias("seconds")]
+
+
 def epoch_loss_from_batches(spark: SparkSession, tables: str) -> DataFrame:
     """Compute each epoch's mean training loss per row from its batch losses and batch sizes."""
     return with_mean_loss(loss_totals(batch_lines(read_table(spark, tables, "batch_log")), EPOCH))
@@ -99,8 +106,7 @@ def run_summaries(spark: SparkSession, tables: str) -> DataFrame:
     folds = _finite_epoch_lines(spark, tables).groupBy(*RUN).agg(
         F.count_distinct("epoch").alias("n_epochs_seen"),
         F.expr("bool_or(phase = 'val' AND epoch = n_epochs) AS finished"),
-        F.expr("greatest(0D, max(if(phase = 'val', metric, NULL))) AS best"),
-        F.max("elapsed_s").alias("seconds"),
+        *_best_and_seconds(),
     )
     return folds.groupBy("run_id").agg(
         F.expr("int(count(*)) AS n_folds"),
@@ -113,6 +119,12 @@ def run_summaries(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def closing_report_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Render the line that ends a training report: how long each run or fold took, and its best validation score."""
+    folds = _finite_epoch_lines(spark, tables).groupBy(*RUN).agg(*_best_and_seconds())
+    return folds.select(*RUN, closing_report_line().alias("report_line"))
+
+
 def combined_history(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Append both kinds of log into one table of learning curves, ``<out>/history``, tagged by origin."""
     curves = {

@@ -84,11 +84,15 @@ def _follow_groups(
     Summarising anew also means that a rewritten value leaves no rounding trace in a sum.
     """
     spark = lines.sparkSession
-    stored = KeyedTable(spark, f"{target}/lines", lines.schema.toDDL(), [*group, line], newest_by="log_id")
-    results = KeyedTable(spark, f"{target}/results", summarise(stored.read()).schema.toNullable().toDDL(), group)
+    stored = KeyedTable(spark, f"{target}/lines", _columns(lines), [*group, line], newest_by="log_id")
+    results = KeyedTable(spark, f"{target}/results", _columns(summarise(stored.read())), group)
 
     def apply(delivery: DataFrame) -> None:
         touched = stored.upsert(delivery).select(*group)
         results.upsert(summarise(stored.read_groups(touched)), withdrawn)
 
     return upserting(lines, target, results, apply)
+
+
+def _columns(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()
