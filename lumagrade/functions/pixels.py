@@ -81,11 +81,10 @@ def warp(image: np.ndarray, angle: float, shear: float, shift_x: int = 0, shift_
 
 def jitter(image: np.ndarray, brightness: float, contrast: float, saturation: float) -> np.ndarray:
     """Scale each RGB value's distance from black, from the mean grey and from its pixel's grey."""
-    shares = np.float32(LUMA / 1000)
     planes = np.multiply(image.reshape(-1, 3).T, brightness, dtype=np.float32, order="C").clip(0, 255)
     mean = float(planes.mean(axis=1, dtype=np.float64) @ LUMA / 1000)
     planes = (mean + contrast * (planes - mean)).clip(0, 255)
-    grey = shares @ planes
+    grey = (planes * np.float32(LUMA[:, None] / 1000)).sum(axis=0)
     planes = np.rint(grey + saturation * (planes - grey)).clip(0, 255).astype(np.uint8)
     return np.stack(planes, axis=-1).reshape(image.shape)
 

@@ -49,12 +49,16 @@ def _read_image(row: dict, height: int, width: int, channels: int, data: bytes)
     return np.frombuffer(data, np.uint8).reshape(height, width, channels)
 
 
+def _read_raster(row: dict, height: int, width: int, channels: int, data: bytes | None) -> np.ndarray | None:
+    return None if data is None else _read_image(row, height, width, channels, data)[:, :, 2::-1]
+
+
 _IMAGE_COLUMNS = ("height", "width", "channels", "pixels")
 
 # An unreadable file keeps its row, with the reason in ``fault`` and null outputs.
 PNG_FILES = Source(("file_bytes",), _read_png, "fault string, faulty_bytes binary, source_channels int")
 # Sound rasters as image readers hand them over: grey, BGR or BGRA. They are read as grey or RGB.
-RASTERS = Source(_IMAGE_COLUMNS, lambda *values: _read_image(*values)[:, :, 2::-1])
+RASTERS = Source(_IMAGE_COLUMNS, _read_raster)
 # What the outputs IMAGE and TENSOR produce.
 IMAGES = Source(_IMAGE_COLUMNS, _read_image)
 TENSORS = Source(("shape", "values"), lambda row, shape, values: values.reshape(shape))

@@ -5,17 +5,18 @@ hundreds of passes over them and still stops short. A head has so few weights th
 Hessian can be summed over the table instead, and Newton's method then needs about ten passes.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumagrade.operators.descent import feature_matrix
 from lumagrade.operators.heads import FittedHead
-from lumagrade.operators.labels import per_class
-from lumagrade.runtime import ship_package
+from lumagrade.runtime import collect_at_most, ship_package
 from lumagrade.settings import N_GRADES
 
 # The bias of a class without training rows, which makes its probability 0.
@@ -24,91 +25,112 @@ _MAX_WEIGHTS = 1000
 _MAX_PASSES = 100
 
 
-def fit_balanced_head(
-    rows: DataFrame,
-    sizes: Mapping[int, int],
-    n_features: int,
-    penalty: float,
-    tolerance: float = 1e-7,
-    n_classes: int = N_GRADES,
-) -> FittedHead:
+def fit_balanced_head(rows: DataFrame, n_features: int, penalty: float, tolerance: float = 1e-7) -> FittedHead:
     """Minimise the class-balanced mean cross-entropy plus ``penalty`` times the sum of squared weights.
 
-    ``rows`` hold ``label`` and ``features``, and ``sizes`` counts them per class. The fit ends when
-    the next step promises less than ``tolerance`` times the objective.
+    ``rows`` hold ``label`` and ``features``. The fit ends when the next step promises less than
+    ``tolerance`` times the objective.
     """
-    if not sizes:
-        raise ValueError("there are no rows to train on")
-    classes = list(sizes)
-    # One row per class that occurs, with its bias last.
-    head = np.zeros((len(classes), n_features + 1))
-    if head.size > _MAX_WEIGHTS:
-        raise ValueError(f"a head of {head.size} weights is too large for Newton's method")
-    ridge = np.tile([2 * penalty] * n_features + [0], len(classes))
-    instances = rows.select(
-        per_class({value: index for index, value in enumerate(classes)}, "label").alias("target"),
-        (1 / (len(classes) * per_class(sizes, "label"))).alias("share"),
-        "features",
-    )
-    head, objectives = _minimise(instances, head, ridge, tolerance)
-    matrix = np.zeros((n_classes, n_features), np.float32)
-    matrix[classes] = head[:, :-1]
-    bias = np.full(n_classes, _NEVER, np.float32)
-    bias[classes] = head[:, -1]
-    return FittedHead({"fc.weight": matrix, "fc.bias": bias}, objectives)
-
-
-def _minimise(
-    instances: DataFrame, head: np.ndarray, ridge: np.ndarray, tolerance: float
-) -> tuple[np.ndarray, list[float]]:
-    """Take Newton steps, halving any that does not lower the objective. Each try is one pass over the rows."""
-    objectives = []
-    step = np.zeros_like(head)
+    never_held_out = rows.withColumn("fold", F.lit(0))
+    return fit_fold_heads(never_held_out, 1, n_features, penalty, tolerance)[1]
+
+
+def fit_fold_heads(
+    rows: DataFrame, n_folds: int, n_features: int, penalty: float, tolerance: float
+) -> dict[int, FittedHead]:
+    """Like ``fit_balanced_head``, where head k skips the rows whose ``fold`` is k. The heads share every pass."""
+    counted = rows.groupBy("fold", "label").count()
+    counts = collect_at_most(counted, n_folds * N_GRADES, "pairs of fold and class")
+    searches = {}
+    for held_out in range(1, n_folds + 1):
+        sizes = sum((Counter({label: size}) for fold, label, size in counts if fold != held_out), Counter())
+        searches[held_out] = _Search(sizes, n_features, penalty, tolerance)
+
     for _ in range(_MAX_PASSES):
-        candidate = head - step
-        loss, gradient, hessian = _derivatives(instances, candidate)
-        objective = float(loss + ridge @ candidate.ravel() ** 2 / 2)
-        if objectives and not objective <= objectives[-1]:
-            step /= 2
-            continue
-        head = candidate
-        objectives.append(objective)
-        gradient = gradient + ridge * head.ravel()
-        # Adding the same amount to every bias changes nothing, so the Hessian is singular.
-        step = np.linalg.lstsq(hessian + np.diag(ridge), gradient, rcond=1e-12)[0].reshape(head.shape)
-        if gradient @ step.ravel() / 2 <= tolerance * objective:
-            return head, objectives
+        unfinished = {fold: search for fold, search in searches.items() if not search.converged}
+        if not unfinished:
+            return {fold: search.result() for fold, search in searches.items()}
+        for fold, totals in _sum_derivatives(rows.select("fold", "label", "features"), unfinished).items():
+            unfinished[fold].advance(totals)
     raise RuntimeError(f"the head has not converged after {_MAX_PASSES} passes")
 
 
-def _derivatives(instances: DataFrame, head: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The weighted loss with its gradient and Hessian: summed within each task, then by Spark."""
+class _Search:
+    """Newton's method for one head, which has a row per class that occurs, with its bias last."""
+
+    def __init__(self, sizes: Mapping[int, int], n_features: int, penalty: float, tolerance: float):
+        if not sizes:
+            raise ValueError("there are no rows to train on")
+        self._classes = sorted(sizes)
+        self._head = np.zeros((len(sizes), n_features + 1))
+        if self._head.size > _MAX_WEIGHTS:
+            raise ValueError(f"a head of {self._head.size} weights is too large for Newton's method")
+        self._step = np.zeros_like(self._head)
+        self._row_shares = np.array([1 / (len(sizes) * sizes[value]) for value in self._classes])
+        self._ridge = np.tile([2 * penalty] * n_features + [0], len(sizes))
+        self._tolerance = tolerance
+        self._objectives: list[float] = []
+        self.converged = False
+
+    @property
+    def n_sums(self) -> int:
+        return 1 + self._head.size + self._head.size**2
+
+    def derivatives(self, rows: pa.Table) -> np.ndarray:
+        """Inside a task: some rows' part of the loss, the gradient and the Hessian after the next step."""
+        head = self._head - self._step
+        inputs = np.c_[feature_matrix(rows), np.ones(len(rows))]
+        is_target = rows["label"].to_numpy()[:, None] == self._classes
+        share = is_target @ self._row_shares
+        logits = inputs @ head.T
+        log_probabilities = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+        probabilities = np.exp(log_probabilities)
+        gradient = ((probabilities - is_target).T * share) @ inputs
+        # A row's Hessian is the Kronecker product of diag(p) - p p' and x x'.
+        by_class = (probabilities[:, :, None] * inputs[:, None, :]).reshape(len(rows), -1)
+        same_class = np.kron(np.eye(len(head)), np.ones((head.shape[1], head.shape[1])))
+        weighted = by_class.T * share
+        hessian = same_class * np.tile(weighted @ inputs, len(head)) - weighted @ by_class
+        return np.r_[-share @ log_probabilities[is_target], gradient.ravel(), hessian.ravel()]
+
+    def advance(self, totals: np.ndarray) -> None:
+        """Given the ``derivatives`` over all rows, take the step and plan the next, or halve a step that fails."""
+        (loss,), gradient, hessian = np.split(totals, [1, 1 + self._head.size])
+        head = self._head - self._step
+        objective = float(loss + self._ridge @ head.ravel() ** 2 / 2)
+        if self._objectives and not objective <= self._objectives[-1]:
+            self._step /= 2
+            return
+        self._head = head
+        self._objectives.append(objective)
+        gradient = gradient + self._ridge * head.ravel()
+        hessian = hessian.reshape(head.size, head.size) + np.diag(self._ridge)
+        # Adding the same amount to every bias changes nothing, so the Hessian is singular.
+        self._step = np.linalg.lstsq(hessian, gradient, rcond=1e-12)[0].reshape(head.shape)
+        self.converged = gradient @ self._step.ravel() / 2 <= self._tolerance * objective
+
+    def result(self) -> FittedHead:
+        matrix = np.zeros((N_GRADES, self._head.shape[1] - 1), np.float32)
+        matrix[self._classes] = self._head[:, :-1]
+        bias = np.full(N_GRADES, _NEVER, np.float32)
+        bias[self._classes] = self._head[:, -1]
+        return FittedHead({"fc.weight": matrix, "fc.bias": bias}, self._objectives)
+
+
+def _sum_derivatives(rows: DataFrame, searches: Mapping[int, _Search]) -> dict[int, np.ndarray]:
+    """One pass over the rows: summed within each task, then by Spark."""
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(1 + head.size + head.size**2)
+        sums = {fold: np.zeros(search.n_sums) for fold, search in searches.items()}
         for batch in batches:
-            sums += _batch_sums(pa.table(batch), head)
-        yield pa.record_batch({"entry": np.arange(len(sums)), "value": sums})
-
-    ship_package(instances.sparkSession)
-    parts = instances.mapInArrow(task_sums, "entry bigint, value double")
+            for fold, search in searches.items():
+                if own_rows := pa.table(batch).filter(pc.not_equal(batch["fold"], fold)):
+                    sums[fold] += search.derivatives(own_rows)
+        values = np.concatenate(list(sums.values()))
+        yield pa.record_batch({"entry": np.arange(len(values)), "value": values})
+
+    ship_package(rows.sparkSession)
+    parts = rows.mapInArrow(task_sums, "entry bigint, value double")
     totals = parts.groupBy("entry").agg(F.sum("value").alias("value")).toArrow().sort_by("entry")
-    loss, gradient, hessian = np.split(totals["value"].to_numpy(), [1, 1 + head.size])
-    return loss[0], gradient, hessian.reshape(head.size, head.size)
-
-
-def _batch_sums(batch: pa.Table, head: np.ndarray) -> np.ndarray:
-    """Some rows' part of the loss, the gradient and the Hessian, as one flat array."""
-    inputs = np.c_[feature_matrix(batch), np.ones(len(batch))]
-    share = batch["share"].to_numpy()
-    is_target = batch["target"].to_numpy()[:, None] == np.arange(len(head))
-    logits = inputs @ head.T
-    log_probabilities = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
-    probabilities = np.exp(log_probabilities)
-    gradient = ((probabilities - is_target).T * share) @ inputs
-    # A row's Hessian is the Kronecker product of diag(p) - p p' and x x'.
-    by_class = (probabilities[:, :, None] * inputs[:, None, :]).reshape(len(batch), -1)
-    same_class = np.kron(np.eye(len(head)), np.ones((head.shape[1], head.shape[1])))
-    weighted = by_class.T * share
-    hessian = same_class * np.tile(weighted @ inputs, len(head)) - weighted @ by_class
-    return np.r_[-share @ log_probabilities[is_target], gradient.ravel(), hessian.ravel()]
+    ends = np.cumsum([search.n_sums for search in searches.values()])
+    return dict(zip(searches, np.split(totals["value"].to_numpy(), ends[:-1]), strict=True))

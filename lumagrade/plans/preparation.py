@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lumagrade.functions.pixels import to_grey, to_rgb
 from lumagrade.operators.image_outputs import (
@@ -21,12 +22,12 @@ from lumagrade.operators.image_outputs import (
     WEIGHTED_SUM,
     measure,
 )
-from lumagrade.operators.images import is_sound
+from lumagrade.operators.images import RASTERS, is_sound, transform_images
 from lumagrade.operators.steps import CropDark, Denormalise, Normalise, Resize, ToTensor
-from lumagrade.plans.inputs import deliver, sound_rasters
+from lumagrade.plans.inputs import TENSOR_BYTES, deliver, sound_rasters
 from lumagrade.runtime import output_folder, spread
 from lumagrade.settings import DARK_TOLERANCE, IMAGE_SIZE, TRAINING_MEAN, TRAINING_STD
-from lumagrade.sources.outputs import publish
+from lumagrade.sources.outputs import publish_with_quarantine
 from lumagrade.sources.tables import read_table
 
 __all__ = [
@@ -41,13 +42,23 @@ __all__ = [
 
 
 def rasters_to_rgb(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Bring every sound raster to the channels R, G, B. Unsound ones go to ``<out>/quarantine`` as they are."""
-    unsound = read_table(spark, tables, "rasters").where(~is_sound())
-    quarantined = publish(unsound, f"{output_folder(spark, out)}/quarantine")
-    converted = deliver(sound_rasters(spark, tables), [to_rgb], IMAGE, [SIZE, CHECKSUM], out)
-    return converted.selectExpr("raster_id", "true AS sound", "height", "width", "checksum").unionByName(
-        quarantined.selectExpr("raster_id", "false AS sound"), allowMissingColumns=True
+    """Bring every sound raster to the channels R, G, B.
+
+    Unsound ones go to the quarantine of ``<out>/images`` as they are, in the column ``original``.
+    """
+    sound = F.col("sound")
+    rasters = (
+        read_table(spark, tables, "rasters")
+        .withColumn("sound", is_sound())
+        .withColumn("original", F.when(~sound, F.struct("diagnosis", *RASTERS.columns)))
+        .withColumn("pixels", F.when(sound, F.col("pixels")))
+        .fillna(0, ["height", "width", "channels"])
+        .drop("diagnosis")
     )
+    converted = transform_images(rasters, RASTERS, [to_rgb], [*(IMAGE if out else [SIZE]), CHECKSUM])
+    target = f"{output_folder(spark, out)}/images"
+    stored = publish_with_quarantine(converted, target, rejected=~sound, row_bytes=TENSOR_BYTES if out else None)
+    return stored.select("raster_id", "sound", "height", "width", "checksum")
 
 
 def rasters_to_grey(

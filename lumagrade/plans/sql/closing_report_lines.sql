@@ -1,3 +1,4 @@
+-- The closing line of every run and fold.
 WITH lines AS (
     SELECT * FROM epoch_log
     QUALIFY row_number() OVER (PARTITION BY run_id, fold, epoch, phase ORDER BY log_id DESC) = 1

@@ -7,12 +7,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from lumagrade.sources.filesystem import write_bytes
@@ -20,7 +17,6 @@ from lumagrade.sources.filesystem import write_bytes
 log = logging.getLogger(__name__)
 
 _PACKAGE = Path(__file__).parent
-_MAX_CONCURRENT_JOBS = 8
 _HEAP_RESERVE_BYTES = 31 << 20
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
@@ -131,10 +127,3 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     if len(collected) > limit:
         raise ValueError(f"more than {limit} {what}")
     return collected
-
-
-def map_concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Run independent chains of Spark jobs side by side, such as the folds of a cross-validation."""
-    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]

@@ -66,11 +66,12 @@ def test_antialiased_resize_and_its_stored_images(spark, tables, tmp_path, heigh
 def test_rgb_images_are_stored_and_unsound_rasters_quarantined(spark, odd_tables, tmp_path):
     preparation.rasters_to_rgb(spark, odd_tables, str(tmp_path))
     sound = brute_force.sound_rasters(odd_tables)
-    stored = keyed(read_published(spark, f"{tmp_path}/images"), "raster_id")
+    images = read_published(spark, f"{tmp_path}/images")
+    stored = keyed(images.where("NOT quarantined"), "raster_id")
     pixels = {key: image.ravel().tolist() for key, image in sound.items()}
     assert {key: list(row["pixels"]) for key, row in stored.items()} == pixels
     unsound = [row for row in table_rows(odd_tables, "rasters") if row["raster_id"] not in sound]
-    assert_same_rows(read_published(spark, f"{tmp_path}/quarantine"), unsound)
+    assert_same_rows(images.where("quarantined").select("raster_id", "original.*"), unsound)
 
 
 def test_stored_tensors_turn_back_into_their_images(spark, odd_tables, tmp_path):
