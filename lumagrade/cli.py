@@ -68,6 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             _add_argument(command, parameter)
         command.add_argument("--report", help="also publish the whole report as a Parquet table at this path")
+        command.add_argument("--memory", default="4g", help="Spark's heap outside spark-submit; default: %(default)s")
     return parser
 
 
@@ -92,7 +93,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     report_path = options.pop("report")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lumagrade").setLevel(logging.INFO)
-    report = job(session_builder().getOrCreate(), **options)
+    spark = session_builder().config("spark.driver.memory", options.pop("memory")).getOrCreate()
+    report = job(spark, **options)
     if report_path:
         report = publish(report, report_path)
     report.show(truncate=80)

@@ -8,8 +8,9 @@ import numpy as np
 # Weights of red, green and blue in a grey value, in thousandths.
 LUMA = np.array([299, 587, 114])
 
-# A resize is computed in bands of at most this many target and source pixels, to skip the zero weights.
-_BAND_TARGETS, _BAND_SOURCES = 32, 256
+# A resize is computed in bands of about this many target and source pixels, to skip the zero weights.
+_BAND_TARGETS = 32
+_BAND_SOURCES = 256
 
 
 def to_rgb(image: np.ndarray) -> np.ndarray:

@@ -21,6 +21,8 @@ _VARIANCE_FLOOR = 1e-5
 
 
 class Layer:
+    """A part of a network, from a single operator to the whole of it."""
+
     def shapes(self) -> Shapes:
         """Name and shape of every tensor that a checkpoint must hold for this layer."""
         return {}

@@ -7,6 +7,7 @@ import numpy as np
 
 from lumagrade.networks.graph import Graph
 from lumagrade.networks.layers import Layer, Weights
+from lumagrade.settings import MAX_NETWORK_BYTES
 
 # Unless this is set before it loads, ONNX Runtime stores a device id and reports usage to its makers.
 os.environ.setdefault("ORT_DISABLE_TELEMETRY", "1")
@@ -32,6 +33,9 @@ class OnnxNetwork:
     def __init__(self, model: bytes, weights: Weights | None = None):
         self._model = model
         self._weights = weights or {}
+        n_bytes = len(model) + sum(values.nbytes for values in self._weights.values())
+        if n_bytes > MAX_NETWORK_BYTES:
+            raise ValueError(f"a network of {n_bytes} bytes is too large to send to every task")
 
     def __reduce__(self):
         return OnnxNetwork, (self._model, self._weights)

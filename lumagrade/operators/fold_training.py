@@ -33,7 +33,10 @@ def train_binary_folds(folder: RunFolder, rows: DataFrame, n_folds: int, schedul
     Each fold is a run of its own in ``<folder>/fold_<k>``, judged by its held-out macro-F1.
     After a stop, finished folds are skipped and the others continue.
     """
-    runs = {fold: TrainingRun(folder.spark, folder / f"fold_{fold}", schedule) for fold in range(1, n_folds + 1)}
+    runs = {
+        fold: TrainingRun(folder.spark, folder / f"fold_{fold}", schedule, name=f"fold_{fold}")
+        for fold in range(1, n_folds + 1)
+    }
 
     def measure_training_sets() -> dict:
         moments = FeatureMoments(rows, "fold")

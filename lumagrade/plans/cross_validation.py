@@ -19,7 +19,7 @@ from lumagrade.operators.sequences import WordVectors
 from lumagrade.plans.datasets import checked_sequences
 from lumagrade.runtime import output_folder
 from lumagrade.settings import N_FOLDS, SEED
-from lumagrade.sources.checkpoints import reload_checkpoint
+from lumagrade.sources.checkpoints import reload_checkpoints
 from lumagrade.sources.outputs import RunFolder, publish, publish_csv
 from lumagrade.sources.tables import read_table
 
@@ -63,7 +63,7 @@ def cross_validate_submission(
     histories = {fold: fold_run.history_table() for fold, fold_run in fold_runs.items()}
     run.table("history", lambda: append_tagged(histories, "fold").coalesce(1))
 
-    heads = [reload_checkpoint(spark, fold_run.best_checkpoint) for fold_run in fold_runs.values()]
+    heads = reload_checkpoints(spark, [fold_run.best_checkpoint for fold_run in fold_runs.values()])
     score = fmean(fold_run.best["val_metric"] or 0.0 for fold_run in fold_runs.values())
     decided = _predict_together(vectors.embed(test), heads, cut).withColumn("cv_macro_f1", F.lit(score))
     predictions = publish(decided, run / "predictions")

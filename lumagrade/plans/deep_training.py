@@ -9,8 +9,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lumagrade.networks.architectures import STEM, convnet, initial_weights, whole_network
-from lumagrade.networks.layers import Chain, Weights
+from lumagrade.networks.architectures import initial_weights, whole_network
+from lumagrade.networks.layers import Chain, Frozen, Weights
 from lumagrade.networks.onnx import predictor
 from lumagrade.operators.epochs import Schedule, TrainingRun, run_epochs
 from lumagrade.operators.image_outputs import network_output
@@ -18,18 +18,22 @@ from lumagrade.operators.images import PNG_FILES, transform_images
 from lumagrade.operators.labels import absent_classes, class_sizes
 from lumagrade.operators.sampling import split_exact
 from lumagrade.operators.steps import model_input
-from lumagrade.operators.stores import graded_photographs
+from lumagrade.operators.stores import CLASS_ROOT, graded_photographs
 from lumagrade.operators.trainers import NetworkTrainer
 from lumagrade.runtime import output_folder, pack, spread
-from lumagrade.settings import IMAGE_SIZE, SCORING_BATCH_SIZE, SEED
-from lumagrade.sources.checkpoints import load_checkpoint, saved_networks
+from lumagrade.settings import IMAGE_SIZE, SCORING_BATCH_SIZE, SEED, STOP_LOOKBACK
+from lumagrade.sources.checkpoints import load_checkpoint, open_checkpoints
+from lumagrade.sources.files import open_files
 from lumagrade.sources.outputs import RunFolder
-from lumagrade.sources.tables import read_table
+from lumagrade.sources.tables import table_path
 
-__all__ = ["train_convnet", "finetune_deep_backbone"]
+__all__ = ["train_network_from_folders", "train_convnet", "finetune_deep_backbone"]
 
 log = logging.getLogger(__name__)
 
+# Adam's step size when all layers learn.
+NETWORK_LEARNING_RATE = 3e-5
+
 
 def train_network(
     photographs: DataFrame,
@@ -47,12 +51,10 @@ def train_network(
     ``<target>/best``. ``<target>/files`` gives the fault of each unreadable file.
     """
     run = RunFolder(photographs.sparkSession, target, {"image_size": image_size} | schedule.fixed_settings())
-    steps, outputs = [], []
-    if head_first:
-        steps = model_input(size=image_size)
-        outputs = [network_output("features", predictor(_backbone(network), start))]
 
     def decode_all() -> DataFrame:
+        steps = model_input(size=image_size) if head_first else []
+        outputs = [network_output("features", predictor(_backbone(network), start))] if head_first else []
         decoded = transform_images(spread(photographs), PNG_FILES, steps, outputs, SCORING_BATCH_SIZE)
         return pack(decoded.drop("faulty_bytes"))
 
@@ -66,22 +68,50 @@ def train_network(
     return run_epochs(run.spark, target, trainer, schedule)
 
 
+def train_network_from_folders(
+    spark: SparkSession,
+    architecture: str,
+    images: str,
+    target: str,
+    folder: str = "",
+    pretrained: str | None = None,
+    epochs: int = 1,
+    learning_rate: float = NETWORK_LEARNING_RATE,
+    seed: int = SEED,
+    image_size: int = IMAGE_SIZE,
+    early_stopping: bool = False,
+    decay_every: int | None = None,
+) -> DataFrame:
+    """Train a whole network on any store of class folders, and return its learning curve.
+
+    ``architecture`` is convnet, residual or full_residual. A residual network needs ``pretrained``,
+    which holds the checkpoint of that name. With ``decay_every`` the learning rate falls to a
+    tenth after every that many epochs.
+    """
+    network = whole_network(architecture, image_size)
+    start = initial_weights(network, seed) | _pretrained_weights(spark, pretrained, network)
+    photographs = graded_photographs(open_files(spark, images, folder), folder)
+    schedule = Schedule(epochs, learning_rate, seed, STOP_LOOKBACK if early_stopping else None, decay_every)
+    run = train_network(photographs, network, start, schedule, target, image_size, head_first=True)
+    return run.history_table().selectExpr(
+        "epoch", "train_loss", "train_metric AS train_accuracy", "val_loss", "val_metric AS val_accuracy", "saved"
+    )
+
+
 def train_convnet(
     spark: SparkSession,
     tables: str,
     out: str | None = None,
     epochs: int = 1,
-    learning_rate: float = 3e-5,
     seed: int = SEED,
     image_size: int = IMAGE_SIZE,
 ) -> DataFrame:
     """Train the six convolutions and the two dense layers from scratch, and return the learning curve."""
-    photographs = graded_photographs(read_table(spark, tables, "input_files"))
-    network = convnet(image_size)
-    start = initial_weights(network, seed)
-    schedule = Schedule(epochs, learning_rate, seed)
-    run = train_network(photographs, network, start, schedule, output_folder(spark, out), image_size, head_first=True)
-    return _learning_curve(run)
+    images = table_path(tables, "input_files")
+    target = output_folder(spark, out)
+    return train_network_from_folders(
+        spark, "convnet", images, target, CLASS_ROOT, epochs=epochs, seed=seed, image_size=image_size
+    )
 
 
 def finetune_deep_backbone(
@@ -89,36 +119,35 @@ def finetune_deep_backbone(
     tables: str,
     out: str | None = None,
     epochs: int = 1,
-    learning_rate: float = 3e-5,
     seed: int = SEED,
     image_size: int = IMAGE_SIZE,
-    checkpoint_name: str = "pretrained",
-    full_width: bool = False,
 ) -> DataFrame:
     """Fine-tune every block of the 101-layer residual network under a new head, and return the learning curve.
 
-    The stem comes from the checkpoint and stays frozen. It has 16 channels, or with ``full_width``
-    the usual 64. Blocks start from the checkpoint too where it has them, and otherwise as their
-    shortcuts.
+    The 16-channel stem comes from the checkpoint ``pretrained`` and stays frozen. Blocks start
+    from that checkpoint too where it has them, and otherwise as their shortcuts.
     """
-    photographs = graded_photographs(read_table(spark, tables, "input_files"))
-    network = whole_network("full_residual" if full_width else "residual")
+    images = table_path(tables, "input_files")
+    pretrained = table_path(tables, "checkpoints")
+    target = output_folder(spark, out)
+    return train_network_from_folders(
+        spark, "residual", images, target, CLASS_ROOT, pretrained, epochs=epochs, seed=seed, image_size=image_size
+    )
+
+
+def _pretrained_weights(spark: SparkSession, location: str | None, network: Chain) -> Weights:
+    """What the checkpoint has of the layers below the head. It must have the frozen ones."""
+    frozen = Chain(*(layer for layer in network.layers if isinstance(layer, Frozen))).shapes()
+    if location is None:
+        if frozen:
+            raise ValueError("a network with frozen layers needs pretrained weights")
+        return {}
     shapes = _backbone(network).shapes()
-    blocks = shapes.keys() - STEM.shapes().keys()
-    pretrained = load_checkpoint(saved_networks(spark, tables), checkpoint_name, shapes, optional=blocks)
-    if untrained := blocks - pretrained.keys():
-        log.warning("'%s' lacks %d of the blocks' tensors, which start untrained", checkpoint_name, len(untrained))
-    start = initial_weights(network, seed) | pretrained
-    schedule = Schedule(epochs, learning_rate, seed)
-    run = train_network(photographs, network, start, schedule, output_folder(spark, out), image_size, head_first=True)
-    return _learning_curve(run)
+    weights = load_checkpoint(open_checkpoints(spark, location), "pretrained", shapes, shapes.keys() - frozen.keys())
+    if len(weights) < len(shapes):
+        log.warning("the pretrained checkpoint lacks %d tensors, which start untrained", len(shapes) - len(weights))
+    return weights
 
 
 def _backbone(network: Chain) -> Chain:
     return Chain(*network.layers[:-1])
-
-
-def _learning_curve(run: TrainingRun) -> DataFrame:
-    return run.history_table().selectExpr(
-        "epoch", "train_loss", "train_metric AS train_accuracy", "val_loss", "val_metric AS val_accuracy", "saved"
-    )

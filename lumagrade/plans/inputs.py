@@ -22,10 +22,12 @@ def sound_rasters(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
 
 
 def training_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """``id_code`` and ``diagnosis`` of every labelled id in the training manifest."""
     return manifest_labels(read_table(spark, tables, "train_manifest"))
 
 
 def image_store(spark: SparkSession, tables: str, folder: str) -> DataFrame:
+    """``id_code`` and ``file_bytes`` of the photographs in one folder of the input."""
     return flat_store(read_table(spark, tables, "input_files"), folder)
 
 

@@ -52,10 +52,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one."""
+    return f"{shared_folder(spark)}/lumagrade/{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, out: str | None = None) -> str:
-    """``out``, or a new folder in the shared one."""
+    """Where a job's outputs go: ``out``, or else a scratch folder, which is logged."""
     if out is None:
-        out = f"{shared_folder(spark)}/lumagrade/{uuid.uuid4().hex}"
+        out = scratch_folder(spark)
         log.info("writing to %s", out)
     return out.rstrip("/")
 

@@ -18,6 +18,9 @@ TRAINING_STD = (0.249, 0.138, 0.081)
 DISPLAY_MEAN = (0.457, 0.247, 0.082)
 DISPLAY_STD = (0.251, 0.140, 0.083)
 
+# The most weights that may be sent to every task.
+MAX_NETWORK_BYTES = 512 << 20
+
 SEQUENCE_LENGTH = 40
 VOCABULARY_SIZE = 6000
 

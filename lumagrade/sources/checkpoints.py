@@ -87,13 +87,19 @@ def save_checkpoint(
     return write_weights(spark, path, weights, name).commit(facts or {})
 
 
+def reload_checkpoints(spark: SparkSession, folders: Sequence[str]) -> list[Weights]:
+    """Read back, in one job, saved versions of the same network that have different names."""
+    versions = [version_at(spark, folder) for folder in folders]
+    if None in versions:
+        raise CheckpointError(f"no checkpoint was saved in {folders[versions.index(None)]}")
+    rows = spark.read.schema(SCHEMAS["checkpoints"]).parquet(*folders)
+    names = [version.facts["checkpoint_name"] for version in versions]
+    return load_checkpoints(rows, names, versions[0].facts["shapes"])
+
+
 def reload_checkpoint(spark: SparkSession, folder: str) -> Weights:
     """Read back everything that ``save_checkpoint`` wrote to one version's folder."""
-    version = version_at(spark, folder)
-    if version is None:
-        raise CheckpointError(f"no checkpoint was saved in {folder}")
-    rows = spark.read.schema(SCHEMAS["checkpoints"]).parquet(folder)
-    return load_checkpoint(rows, version.facts["checkpoint_name"], version.facts["shapes"])
+    return reload_checkpoints(spark, [folder])[0]
 
 
 def load_checkpoints(

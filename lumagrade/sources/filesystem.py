@@ -19,6 +19,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
@@ -33,6 +34,7 @@ def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The whole content of one file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:

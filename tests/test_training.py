@@ -284,3 +284,8 @@ def test_fine_tuning_changes_every_block_but_not_the_stem(spark, learnable_table
     pretrained = brute_force.checkpoint(learnable_tables, "pretrained")
     assert all((trained[name] == pretrained[name]).all() for name in STEM.shapes())
     assert [values.any() for name, values in trained.items() if name.endswith("bn3.weight")] == [True] * 33
+
+
+def test_a_residual_network_is_not_trained_over_a_random_frozen_stem(spark, odd_tables, tmp_path):
+    with pytest.raises(ValueError, match="pretrained"):
+        deep_training.train_network_from_folders(spark, "residual", f"{odd_tables}/input_files.parquet", str(tmp_path))
