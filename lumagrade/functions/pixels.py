@@ -73,11 +73,11 @@ def warp(image: np.ndarray, angle: float, shear: float, shift_x: int = 0, shift_
     x = np.arange(width) - (width - 1) / 2 - shift_x
     y = np.arange(height)[:, None] - (height - 1) / 2 - shift_y
     # Positions are taken in a copy with a black frame, where everything outside ends up.
-    framed = np.zeros((height + 2, width + 2, channels), np.uint8)
-    framed[1:-1, 1:-1] = image
+    framed = np.zeros((channels, height + 2, width + 2), np.uint8)
+    framed[:, 1:-1, 1:-1] = image.transpose(2, 0, 1)
     row = ((y * cos + height / 2 + 1) - x * sin).astype(np.int32).clip(0, height + 1)
     column = ((y * (sin + cos * tan) + width / 2 + 1) + x * (cos - sin * tan)).astype(np.int32).clip(0, width + 1)
-    return framed.reshape(-1, channels).take(row * (width + 2) + column, axis=0)
+    return framed.reshape(channels, -1).take(row * (width + 2) + column, axis=1, mode="wrap").transpose(1, 2, 0)
 
 
 def jitter(image: np.ndarray, brightness: float, contrast: float, saturation: float) -> np.ndarray:

@@ -48,7 +48,9 @@ def subset(rows: DataFrame, ids: DataFrame, key: str, keep: bool = True) -> Data
     return lookup(rows, ids.select(key).distinct(), key, "left_semi" if keep else "left_anti")
 
 
-def wide_lookup(rows: DataFrame, table: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
+def wide_lookup(
+    rows: DataFrame, table: DataFrame, key: str | Sequence[str], salt_by: str, how: str = "inner"
+) -> DataFrame:
     """A ``lookup`` in a table of photographs, which cuts keys with more than a task's share of rows into parts.
 
     Adaptive execution weighs the narrow rows, not the photograph that each of them is about to
@@ -56,7 +58,8 @@ def wide_lookup(rows: DataFrame, table: DataFrame, key: str, salt_by: str, how:
     list can be broadcast, and only their photographs are repeated.
     """
     spark = rows.sparkSession
-    key_hash = F.xxhash64(key)
+    key = [key] if isinstance(key, str) else list(key)
+    key_hash = F.xxhash64(*key)
     n_tasks = task_count(spark)
     share = max(_MIN_HOT_ROWS, math.ceil(rows.count() / n_tasks))
     hot = dict(collect_at_most(rows.groupBy(key_hash).count().where(F.col("count") > share), n_tasks, "hot keys"))
@@ -73,7 +76,7 @@ def wide_lookup(rows: DataFrame, table: DataFrame, key: str, salt_by: str, how:
 
     dealt = salted(rows, F.pmod(F.hash(salt_by), n_salts))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+    return dealt.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
 def append_tagged(frames: Mapping[str | int, DataFrame], tag: str) -> DataFrame:

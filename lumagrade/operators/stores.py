@@ -1,4 +1,7 @@
-"""Find photographs in a table of files: flat stores named by id, and stores with a folder per class."""
+"""Find photographs in a table of files: flat stores named by id, and stores with a folder per class.
+
+A manifest line finds its photograph by ``id_code``, and also by ``dataset`` if the store has that column.
+"""
 
 from collections.abc import Sequence
 
@@ -83,14 +86,14 @@ def skip_unlisted(store: DataFrame, manifest: DataFrame) -> DataFrame:
     A larger manifest lists most of the store. Decoding the few other files then costs less than
     shuffling every photograph, so the store is returned whole.
     """
-    ids = manifest.select("id_code")
-    return store.join(F.broadcast(ids), "id_code", "left_semi") if fits_broadcast(ids) else store
+    ids = manifest.select(*_key_of(store))
+    return store.join(F.broadcast(ids), ids.columns, "left_semi") if fits_broadcast(ids) else store
 
 
 def attach_results(manifest: DataFrame, results: DataFrame) -> DataFrame:
     """Join per-file results to every manifest line, with a ``status``: ok, missing or unreadable."""
     found = results.withColumn("status", F.expr("if(fault IS NULL, 'ok', 'unreadable')")).drop("faulty_bytes")
-    return lookup(manifest, found, "id_code", "left").fillna({"status": "missing"})
+    return lookup(manifest, found, _key_of(results), "left").fillna({"status": "missing"})
 
 
 def measure_listed(
@@ -106,7 +109,8 @@ def image_dataset(manifest: DataFrame, store: DataFrame, steps: Steps, outputs:
 
     The join comes first here, so that compressed files are shuffled and tensors never are.
     """
-    lines = wide_lookup(manifest, store.withColumn("_found", F.lit(True)), "id_code", salt_by="row_no", how="left")
+    found = store.withColumn("_found", F.lit(True))
+    lines = wide_lookup(manifest, found, _key_of(store), salt_by="row_no", how="left")
     status = F.expr("CASE WHEN _found IS NULL THEN 'missing' WHEN fault IS NULL THEN 'ok' ELSE 'unreadable' END")
     return transform_images(spread(lines), PNG_FILES, steps, outputs).withColumn("status", status).drop("_found")
 
@@ -115,3 +119,7 @@ def refuse_unusable(unusable: DataFrame, name: str) -> None:
     """Raise if there is any row, giving their number and the first few by the column ``name``."""
     if examples := [row[0] for row in unusable.select(name).orderBy(name).take(5)]:
         raise UnusableFiles(f"{unusable.count()} files are missing or unreadable, such as {examples}")
+
+
+def _key_of(store: DataFrame) -> list[str]:
+    return [name for name in ("dataset", "id_code") if name in store.columns]

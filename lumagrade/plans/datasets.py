@@ -11,8 +11,8 @@ from lumagrade.operators.labels import is_graded
 from lumagrade.operators.ordering import first_rows
 from lumagrade.operators.sequences import WordVectors, token_fault
 from lumagrade.operators.steps import ToTensor
-from lumagrade.operators.stores import TEST_STORE, TRAIN_STORE, image_dataset, measure_listed
-from lumagrade.plans.inputs import TENSOR_BYTES, image_store
+from lumagrade.operators.stores import TRAIN_STORE, image_dataset, measure_listed
+from lumagrade.plans.inputs import TENSOR_BYTES, both_manifests, both_stores, image_store
 from lumagrade.runtime import collect_at_most, materialise, output_folder
 from lumagrade.settings import BATCH_SIZE, N_GRADES
 from lumagrade.sources.outputs import publish, publish_with_quarantine
@@ -32,14 +32,9 @@ def manifest_tensors(spark: SparkSession, tables: str, out: str | None = None) -
     size = measure("height int, width int", lambda tensor: tensor.shape[1], lambda tensor: tensor.shape[2])
     outputs = [size, measure("value_sum double", np.sum), WEIGHTED_SUM, *(TENSOR if out else ())]
     attach = image_dataset if out else measure_listed
-
-    def dataset(manifest: str, folder: str) -> DataFrame:
-        lines = read_table(spark, tables, manifest)
-        return attach(lines, image_store(spark, tables, folder), [to_rgb, ToTensor("float64")], outputs)
-
-    both = {"train": dataset("train_manifest", TRAIN_STORE), "test": dataset("test_manifest", TEST_STORE)}
+    lines = attach(both_manifests(spark, tables), both_stores(spark, tables), [to_rgb, ToTensor("float64")], outputs)
     stored = publish_with_quarantine(
-        append_tagged(both, "dataset").drop("faulty_bytes"),
+        lines.drop("faulty_bytes"),
         f"{output_folder(spark, out)}/tensors",
         rejected=F.expr("status != 'ok'"),
         row_bytes=TENSOR_BYTES if out else None,

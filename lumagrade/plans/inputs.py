@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lumagrade.operators.image_outputs import Output
 from lumagrade.operators.images import RASTERS, is_sound, transform_images
+from lumagrade.operators.joins import append_tagged
 from lumagrade.operators.labels import manifest_labels
 from lumagrade.operators.steps import Steps
-from lumagrade.operators.stores import flat_store
+from lumagrade.operators.stores import TEST_STORE, TRAIN_STORE, flat_store
 from lumagrade.settings import IMAGE_SIZE
 from lumagrade.sources.outputs import publish
 from lumagrade.sources.tables import read_table
@@ -31,6 +33,22 @@ def image_store(spark: SparkSession, tables: str, folder: str) -> DataFrame:
     return flat_store(read_table(spark, tables, "input_files"), folder)
 
 
+def both_manifests(spark: SparkSession, tables: str) -> DataFrame:
+    """The lines of the training and the test manifest, tagged by ``dataset``."""
+    return append_tagged({name: read_table(spark, tables, f"{name}_manifest") for name in ("train", "test")}, "dataset")
+
+
+def both_stores(spark: SparkSession, tables: str) -> DataFrame:
+    """The ``image_store`` of both manifests, tagged by ``dataset``, from a single scan of the files."""
+    in_train, in_test = (F.col("file_path").startswith(f"{folder}/") for folder in (TRAIN_STORE, TEST_STORE))
+    photographs = flat_store(read_table(spark, tables, "input_files").where(in_train | in_test), "")
+    return photographs.select(
+        F.when(F.col("id_code").startswith(f"{TRAIN_STORE}/"), "train").otherwise("test").alias("dataset"),
+        F.expr("substr(id_code, instr(id_code, '/') + 1) AS id_code"),
+        "file_bytes",
+    )
+
+
 def deliver(
     rasters: DataFrame, steps: Steps, product: Sequence[Output], summary: Sequence[Output], out: str | None
 ) -> DataFrame:

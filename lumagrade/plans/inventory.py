@@ -7,9 +7,10 @@ from lumagrade.functions.paths import extension, is_png, parent_folder
 from lumagrade.functions.pixels import to_rgb
 from lumagrade.operators.image_outputs import CHECKSUM, IMAGE
 from lumagrade.operators.images import PNG_FILES, transform_images
-from lumagrade.operators.joins import append_tagged, lookup
+from lumagrade.operators.joins import lookup
 from lumagrade.operators.ordering import with_position
-from lumagrade.operators.stores import TEST_STORE, TRAIN_STORE, class_files, class_index, flat_store, refuse_unusable
+from lumagrade.operators.stores import class_files, class_index, refuse_unusable
+from lumagrade.plans.inputs import both_manifests, both_stores
 from lumagrade.runtime import output_folder, pack, spread
 from lumagrade.sources.files import read_folder
 from lumagrade.sources.manifests import delivered_lines
@@ -99,21 +100,16 @@ def index_class_folders(spark: SparkSession, tables: str, out: str | None = None
 
 def manifest_file_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Find ids without a file, files without a manifest line and empty files, without decoding any."""
-    files = read_table(spark, tables, "input_files")
-
-    def mentions(manifest: str, folder: str) -> DataFrame:
-        lines = read_table(spark, tables, manifest).where("id_code IS NOT NULL").selectExpr("id_code", "1 AS line")
-        stored = flat_store(files, folder, nested=False).selectExpr("id_code", _SIZE)
-        return lines.unionByName(stored, allowMissingColumns=True)
-
-    both = {"train": mentions("train_manifest", TRAIN_STORE), "test": mentions("test_manifest", TEST_STORE)}
+    lines = both_manifests(spark, tables).where("id_code IS NOT NULL").select("dataset", "id_code", "row_no")
+    files = both_stores(spark, tables).where("NOT contains(id_code, '/')").selectExpr("dataset", "id_code", _SIZE)
     status = F.expr(
         "CASE WHEN n_lines = 0 THEN 'unlisted' WHEN n_bytes IS NULL THEN 'missing' "
         "WHEN n_bytes = 0 THEN 'empty' ELSE 'ok' END"
     )
+    # A union and an aggregate rather than a full outer join, so that repeated lines collapse before the shuffle.
     return (
-        append_tagged(both, "dataset")
+        lines.unionByName(files, allowMissingColumns=True)
         .groupBy("dataset", "id_code")
-        .agg(F.count("line").alias("n_lines"), F.max("n_bytes").alias("n_bytes"))
+        .agg(F.count("row_no").alias("n_lines"), F.max("n_bytes").alias("n_bytes"))
         .withColumn("status", status)
     )

@@ -61,9 +61,9 @@ def latest_regrades(files: DataFrame) -> DataFrame:
 def merge_regrades(layout: KeyedTable, store: DataFrame, regrades: DataFrame) -> None:
     """Upsert the photographs that are not yet in their regraded class, all at once; the others stay untouched."""
     pending = materialise(regrades.join(layout.read(), ["id_code", "diagnosis"], "left_anti"))
-    changes = sort_by_class(store, pending)
+    changes = materialise(pack(sort_by_class(store, pending)))
     if not changes.isEmpty():
-        layout.upsert(pack(changes))
+        layout.upsert(changes)
 
 
 def merge_regrades_into_layout(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

@@ -94,6 +94,7 @@ def test_manifest_lines_get_their_tensors(spark, tables, tmp_path):
         | {"value_sum": tensor.sum().item(), "weighted_sum": brute_force.checksum(tensor)}
         for (dataset, _), (line, tensor) in listed.items()
     ]
+    assert_same_rows(datasets.manifest_tensors(spark, tables), expected)
     assert_same_rows(datasets.manifest_tensors(spark, tables, str(tmp_path)), expected)
     stored = keyed(read_published(spark, f"{tmp_path}/tensors"), "dataset", "row_no")
     assert len(stored) == len(table_rows(tables, "train_manifest") + table_rows(tables, "test_manifest"))

@@ -68,6 +68,12 @@ def test_photographs_are_measured_where_they_lie_when_the_manifest_is_large(spar
     assert "Exchange" not in before_python and "StringStartsWith(file_path,test_images/)" in before_python
 
 
+def test_both_stores_are_audited_in_one_filtered_scan(spark, odd_tables, final_plan):
+    plan = final_plan(jobs()["manifest_file_audit"](spark, odd_tables))
+    assert plan.count("input_files.parquet") == 1
+    assert "Or(StringStartsWith(file_path,train_images/),StringStartsWith(file_path,test_images/))" in plan
+
+
 def test_a_hot_key_is_split_in_a_lookup_of_a_grouped_table(spark, configure, final_plan):
     configure(NO_BROADCAST)
     configure({"spark.sql.shuffle.partitions": "32"})
