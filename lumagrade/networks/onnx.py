@@ -45,8 +45,11 @@ class OnnxNetwork:
         return _open_session(self._model)
 
     def __call__(self, batch: np.ndarray) -> np.ndarray:
-        (name,) = (entry.name for entry in self._session.get_inputs() if entry.name not in self._weights)
-        return self._session.run(None, {name: np.asarray(batch, np.float32), **self._weights})[0]
+        (entry,) = (entry for entry in self._session.get_inputs() if entry.name not in self._weights)
+        # Exported models often fix the size of a batch, mostly at one image.
+        size = entry.shape[0] if entry.shape and isinstance(entry.shape[0], int) else len(batch)
+        parts = np.split(np.asarray(batch, np.float32), range(size, len(batch), size))
+        return np.concatenate([self._session.run(None, {entry.name: part, **self._weights})[0] for part in parts])
 
 
 def predictor(network: Layer, weights: Weights) -> OnnxNetwork:

@@ -58,6 +58,7 @@ _IMAGE_COLUMNS = ("height", "width", "channels", "pixels")
 # An unreadable file keeps its row, with the reason in ``fault`` and null outputs.
 PNG_FILES = Source(("file_bytes",), _read_png, "fault string, faulty_bytes binary, source_channels int")
 # Sound rasters as image readers hand them over: grey, BGR or BGRA. They are read as grey or RGB.
+# A row whose pixels are null keeps its place, with null outputs.
 RASTERS = Source(_IMAGE_COLUMNS, _read_raster)
 # What the outputs IMAGE and TENSOR produce.
 IMAGES = Source(_IMAGE_COLUMNS, _read_image)

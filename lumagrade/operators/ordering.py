@@ -49,7 +49,9 @@ class RandomOrder:
     """A seeded random order of a table's rows, overall or within each of a few groups, such as classes.
 
     Rows are ordered by a hash of the seed, the purpose and their unique ``key``, so the order never
-    depends on partitioning, and the hash's leading bits cut it into ranges of even size.
+    depends on partitioning, and the hash's leading bits cut it into ranges of even size. It is also
+    the order of the ``uniform`` numbers with the same arguments.
+
     ``sizes`` holds the number of rows per group, and ``total`` their sum.
     """
 

@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from lumagrade.functions.randomness import uniform
 from lumagrade.operators.image_outputs import CHECKSUM, TENSOR
 from lumagrade.operators.images import IMAGES, TENSORS, transform_images
 from lumagrade.operators.steps import Denormalise
@@ -207,3 +208,15 @@ def test_standardising_without_variation_or_without_labels(spark, tmp_path, diag
     write_table(tmp_path, "rasters", [(1, diagnosis, 1, 3, 1, b"\x55" * 3), (2, None, 1, 1, 1, b"\xff")])
     rows = rows_of(colour.standardise_with_measured_stats(spark, str(tmp_path)))
     assert [row["mean_square"] for row in rows] == mean_squares
+
+
+def test_the_sample_is_exact_whether_or_not_the_first_scan_covers_it(spark, tmp_path):
+    write_table(tmp_path, "rasters", [(n, 0, 1, 1, 1, bytes([n])) for n in range(45)])
+    covered = set()
+    for seed in range(5):
+        fractions = spark.range(45).select(uniform(seed, "sample", "id"), "id")
+        chosen = sorted(fractions.collect())[:5]
+        covered.add(chosen[-1][0] < 0.12)
+        row = colour.sampled_channel_stats(spark, str(tmp_path), seed=seed).first()
+        assert (row.n_images, row.n_sampled, row.mean_255) == (45, 5, pytest.approx(np.mean([n for _, n in chosen])))
+    assert covered == {False, True}
