@@ -13,7 +13,6 @@ from lumagrade.plans import (
     colour,
     cross_validation,
     datasets,
-    deep_training,
     end_to_end,
     evaluation,
     features,
@@ -42,7 +41,6 @@ _MODULES = (
     training,
     fitting,
     cross_validation,
-    deep_training,
     scoring,
     end_to_end,
     evaluation,

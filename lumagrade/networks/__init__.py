@@ -1 +1 @@
-"""The networks, declared as ONNX graphs. ONNX Runtime runs them on one mini-batch at a time inside Spark tasks."""
+"""The forward passes of saved networks, declared as ONNX graphs that ONNX Runtime runs inside Spark tasks."""

@@ -1,32 +1,18 @@
 """The networks: a stem with a linear head, a six-layer convolutional network and a deep residual one."""
 
-import math
 from collections.abc import Sequence
 from itertools import pairwise
 
-import numpy as np
-
-from lumagrade.networks.layers import (
-    Chain,
-    Convolution,
-    Dense,
-    Frozen,
-    Layer,
-    MaxPool,
-    MeanPool,
-    Relu,
-    Residual,
-    Weights,
-)
+from lumagrade.networks.layers import Chain, Convolution, Dense, Layer, MaxPool, MeanPool, Relu, Residual
 from lumagrade.settings import IMAGE_SIZE, N_GRADES
 
 STEM_CHANNELS = 16
 # Channels into and out of the six 5 x 5 convolutions, and the width of the dense layer after them.
 CONVNET_CHANNELS = (3, 8, 16, 24, 32, 40, 48)
 CONVNET_HIDDEN_UNITS = 1000
-# Bottleneck blocks per stage of the 101-layer residual network, and its stem's usual width (He et al., 2016).
+# Bottleneck blocks per stage of the 101-layer residual network, and its stem's width (He et al., 2016).
 RESIDUAL_101_BLOCKS = (3, 4, 23, 3)
-FULL_STEM_CHANNELS = 64
+RESIDUAL_STEM_CHANNELS = 64
 
 
 def stem(n_channels: int = STEM_CHANNELS) -> Chain:
@@ -60,12 +46,12 @@ def convnet(
     return Chain(convnet_trunk(channels), *head)
 
 
-def residual_network(blocks: Sequence[int] = RESIDUAL_101_BLOCKS, stem_channels: int = STEM_CHANNELS) -> Chain:
-    """The frozen stem, stages of bottleneck blocks that start at the stem's width, and a five-way head."""
-    layers = [Frozen(stem(stem_channels))]
-    n_in = stem_channels
+def residual_network(blocks: Sequence[int] = RESIDUAL_101_BLOCKS) -> Chain:
+    """A stem, stages of bottleneck blocks that start at the stem's width, and a five-way head."""
+    n_in = RESIDUAL_STEM_CHANNELS
+    layers = [stem(n_in)]
     for stage, n_blocks in enumerate(blocks):
-        width = stem_channels * 2**stage
+        width = RESIDUAL_STEM_CHANNELS * 2**stage
         for block in range(n_blocks):
             stride = 2 if stage > 0 and block == 0 else 1
             layers += [_bottleneck(f"layer{stage + 1}.{block}", n_in, width, stride), Relu()]
@@ -74,12 +60,8 @@ def residual_network(blocks: Sequence[int] = RESIDUAL_101_BLOCKS, stem_channels:
 
 
 def whole_network(architecture: str, image_size: int = IMAGE_SIZE) -> Chain:
-    """A network by name: ``convnet``, ``residual`` on the 16-channel stem, or ``full_residual`` on 64 channels."""
-    networks = {
-        "convnet": convnet(image_size),
-        "residual": residual_network(),
-        "full_residual": residual_network(stem_channels=FULL_STEM_CHANNELS),
-    }
+    """A network by name: ``convnet`` or ``residual``."""
+    networks = {"convnet": convnet(image_size), "residual": residual_network()}
     if architecture not in networks:
         raise ValueError(f"there is no architecture {architecture}; choose from {', '.join(networks)}")
     return networks[architecture]
@@ -95,29 +77,3 @@ def _bottleneck(name: str, n_in: int, width: int, stride: int) -> Layer:
     )
     projection = Convolution(f"{name}.downsample.0", n_in, 4 * width, 1, stride, norm=f"{name}.downsample.1")
     return Residual(branch, Chain() if n_in == 4 * width else projection)
-
-
-def initial_weights(network: Chain, seed: int) -> Weights:
-    """Random weights scaled for rectifiers, neutral batch norms and a last layer of zeros.
-
-    The last norm of each residual branch also starts at zero, so a block starts as its shortcut
-    and a deep stack trains without batch statistics (Goyal et al., 2017). A dense layer on a
-    convolution starts alike at every position, because a lesion means the same wherever it is.
-    """
-    generator = np.random.default_rng(seed)
-    last_layer = network.layers[-1].shapes()
-    weights = {}
-    n_channels = None
-    for name, shape in network.shapes().items():
-        if name in last_layer or name.endswith(("bias", "running_mean", "bn3.weight")):
-            weights[name] = np.zeros(shape, np.float32)
-        elif len(shape) == 1:
-            weights[name] = np.ones(shape, np.float32)
-        else:
-            n_out, n_in, *window = shape
-            n_positions = n_in // n_channels if n_channels and not window else 1
-            drawn = generator.standard_normal((n_out, n_in // n_positions, *window), np.float32)
-            drawn *= math.sqrt(2 / drawn[0].size) / n_positions
-            weights[name] = drawn.repeat(n_positions, axis=1)
-            n_channels = n_out
-    return weights

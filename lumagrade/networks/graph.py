@@ -4,81 +4,52 @@ The numbers in this module are the field numbers and type codes of the public ``
 """
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 import numpy as np
 
-FLOAT = 1
-
+_FLOAT = 1
 _IR_VERSION = 8
 _OPERATOR_SET = 17
-_TENSOR_TYPES = {"float32": FLOAT, "int64": 7}
 # Python type of an attribute -> (field that holds its value, type code).
-_ATTRIBUTE_TYPES = {int: (3, 2), str: (4, 3), list: (8, 7)}
+_ATTRIBUTE_TYPES = {int: (3, 2), list: (8, 7)}
 
 
-class _Node(NamedTuple):
-    operator: str
-    inputs: list[str]
-    outputs: list[str]
-    attributes: dict[str, int | str | list[int]]
+class Graph:
+    """Operators in the order in which they run. Values are referred to by name."""
 
+    def __init__(self):
+        self._nodes: list[dict] = []
 
-class Graph:
-    """Operators in the order in which they run. Values are referred to by name.
-
-    A name that no operator produces is a constant if ``constants`` holds it, and otherwise an
-    input of the model.
-    """
-
-    def __init__(self, constants: Mapping[str, np.ndarray] | None = None):
-        self._constants = dict(constants or {})
-        self._nodes: list[_Node] = []
-
-    def add(self, operator: str, *inputs: str | float | list[int], output: int = 0, **attributes) -> str:
-        """Append an operator and return the name of one of its outputs. Numbers among the inputs become constants."""
-        names = [value if isinstance(value, str) else self._constant(value) for value in inputs]
-        outputs = [f"{operator}_{len(self._nodes)}_{index}" for index in range(output + 1)]
-        self._nodes.append(_Node(operator, names, outputs, attributes))
-        return outputs[output]
-
-    def to_model(self, outputs: Sequence[str]) -> bytes:
-        """Serialise the operators that ``outputs`` depend on."""
-        nodes, needed = [], set(outputs)
-        for node in reversed(self._nodes):
-            if needed.intersection(node.outputs):
-                nodes.append(node)
-                needed.difference_update(node.outputs)
-                needed.update(node.inputs)
+    def add(self, operator: str, *inputs: str, **attributes: int | list[int]) -> str:
+        """Append an operator and return the name of its output."""
+        output = f"{operator}_{len(self._nodes)}"
+        self._nodes.append({1: list(inputs), 2: output, 4: operator, 5: list(map(_attribute, attributes.items()))})
+        return output
+
+    def to_model(self, inputs: Sequence[str], output: str, constants: Mapping[str, np.ndarray]) -> bytes:
+        """Serialise the graph. Every name that no operator produces must be an input or a constant."""
         graph = {
-            1: [_node(node) for node in reversed(nodes)],
+            1: self._nodes,
             2: "network",
-            5: [_tensor(name, values) for name, values in self._constants.items() if name in needed],
-            11: [_float_value(name) for name in sorted(needed - self._constants.keys())],
-            12: [_float_value(name) for name in outputs],
+            5: [_tensor(name, values) for name, values in constants.items()],
+            11: list(map(_float_value, inputs)),
+            12: _float_value(output),
         }
         return _message({1: _IR_VERSION, 7: graph, 8: {2: _OPERATOR_SET}})
 
-    def _constant(self, value: float | list[int]) -> str:
-        name = f"constant_{value}"
-        self._constants[name] = np.array(value, np.float32 if isinstance(value, float) else np.int64)
-        return name
-
 
-def _node(node: _Node) -> dict:
-    attributes = []
-    for name, value in node.attributes.items():
-        field, type_code = _ATTRIBUTE_TYPES[type(value)]
-        attributes.append({1: name, field: value, 20: type_code})
-    return {1: node.inputs, 2: node.outputs, 4: node.operator, 5: attributes}
+def _attribute(named: tuple[str, int | list[int]]) -> dict:
+    name, value = named
+    field, type_code = _ATTRIBUTE_TYPES[type(value)]
+    return {1: name, field: value, 20: type_code}
 
 
 def _tensor(name: str, values: np.ndarray) -> dict:
-    return {1: list(values.shape), 2: _TENSOR_TYPES[values.dtype.name], 8: name, 9: values.tobytes()}
+    return {1: list(values.shape), 2: _FLOAT, 8: name, 9: values.astype("<f4", copy=False).tobytes()}
 
 
 def _float_value(name: str) -> dict:
-    return {1: name, 2: {1: {1: FLOAT}}}
+    return {1: name, 2: {1: {1: _FLOAT}}}
 
 
 def _message(fields: dict) -> bytes:

@@ -4,32 +4,27 @@ A layer holds no weights; it refers to them by their names in a checkpoint. Imag
 ordered by image, channel, row, column.
 """
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 import numpy as np
 
-from lumagrade.networks.graph import FLOAT, Graph
+from lumagrade.networks.graph import Graph
 
 Shapes = dict[str, tuple[int, ...]]
 Weights = dict[str, np.ndarray]
-# Takes the gradient of a layer's output, files the gradients of the layer's weights under their
-# names, and returns the gradient of its input.
-Backward = Callable[[str, dict[str, str]], str | None]
 
-_VARIANCE_FLOOR = 1e-5
 
-
-class Layer:
+class Layer(ABC):
     """A part of a network, from a single operator to the whole of it."""
 
     def shapes(self) -> Shapes:
         """Name and shape of every tensor that a checkpoint must hold for this layer."""
         return {}
 
-    def build(self, graph: Graph, batch: str) -> tuple[str, Backward]:
-        """Add the layer to ``graph``. Returns its output, and a function that adds its gradients."""
-        raise NotImplementedError
+    @abstractmethod
+    def build(self, graph: Graph, batch: str) -> str:
+        """Add the layer to ``graph``, and return its output."""
 
 
 class Chain(Layer):
@@ -42,25 +37,9 @@ class Chain(Layer):
         return {name: shape for layer in self.layers for name, shape in layer.shapes().items()}
 
     def build(self, graph, batch):
-        steps = []
         for layer in self.layers:
-            batch, step = layer.build(graph, batch)
-            steps.append(step)
-
-        def backward(gradient, gradients):
-            for step in reversed(steps):
-                gradient = step(gradient, gradients)
-            return gradient
-
-        return batch, backward
-
-
-class Frozen(Chain):
-    """Leading layers whose weights training leaves alone."""
-
-    def build(self, graph, batch):
-        output, _ = super().build(graph, batch)
-        return output, lambda gradient, gradients: None
+            batch = layer.build(graph, batch)
+        return batch
 
 
 @dataclass(frozen=True)
@@ -74,13 +53,7 @@ class Residual(Layer):
         return self.branch.shapes() | self.shortcut.shapes()
 
     def build(self, graph, batch):
-        branch, through_branch = self.branch.build(graph, batch)
-        shortcut, through_shortcut = self.shortcut.build(graph, batch)
-
-        def backward(gradient, gradients):
-            return graph.add("Add", through_branch(gradient, gradients), through_shortcut(gradient, gradients))
-
-        return graph.add("Add", branch, shortcut), backward
+        return graph.add("Add", self.branch.build(graph, batch), self.shortcut.build(graph, batch))
 
 
 @dataclass(frozen=True)
@@ -95,56 +68,23 @@ class Dense(Layer):
         return {f"{self.name}.weight": (self.n_out, self.n_in), f"{self.name}.bias": (self.n_out,)}
 
     def build(self, graph, batch):
-        weight, bias = self.shapes()
-        rows = graph.add("Flatten", batch)
-
-        def backward(gradient, gradients):
-            gradients[weight] = graph.add("Gemm", gradient, rows, transA=1)
-            gradients[bias] = graph.add("ReduceSum", gradient, [0], keepdims=0)
-            return graph.add("Reshape", graph.add("Gemm", gradient, weight), graph.add("Shape", batch))
-
-        return graph.add("Gemm", rows, weight, bias, transB=1), backward
-
-
-@dataclass(frozen=True)
-class Standardise(Layer):
-    """A first layer that subtracts a fixed mean from each feature and divides by a fixed deviation."""
-
-    name: str
-    n_features: int
-
-    def shapes(self):
-        return {f"{self.name}.mean": (self.n_features,), f"{self.name}.std": (self.n_features,)}
-
-    def build(self, graph, batch):
-        mean, std = self.shapes()
-        return graph.add("Div", graph.add("Sub", batch, mean), std), lambda gradient, gradients: None
+        return graph.add("Gemm", graph.add("Flatten", batch), *self.shapes(), transB=1)
 
 
 class Relu(Layer):
     """Negative values become 0."""
 
     def build(self, graph, batch):
-        output = graph.add("Relu", batch)
-
-        def backward(gradient, gradients):
-            return graph.add("Mul", gradient, graph.add("Cast", graph.add("Greater", output, 0.0), to=FLOAT))
-
-        return output, backward
+        return graph.add("Relu", batch)
 
 
 class MeanPool(Layer):
     """The mean of each channel."""
 
     def build(self, graph, batch):
-        def backward(gradient, gradients):
-            area = graph.add("Cast", graph.add("ReduceProd", graph.add("Shape", batch, start=2)), to=FLOAT)
-            share = graph.add("Unsqueeze", graph.add("Div", gradient, area), [2, 3])
-            return graph.add("Expand", share, graph.add("Shape", batch))
-
         # One axis at a time, because a single long sum loses too many digits in single precision.
         row_means = graph.add("ReduceMean", batch, axes=[3], keepdims=0)
-        return graph.add("ReduceMean", row_means, axes=[2], keepdims=0), backward
+        return graph.add("ReduceMean", row_means, axes=[2], keepdims=0)
 
 
 @dataclass(frozen=True)
@@ -156,19 +96,7 @@ class MaxPool(Layer):
     padding: int = 0
 
     def build(self, graph, batch):
-        window = _window(self.size, self.stride, self.padding)
-
-        def backward(gradient, gradients):
-            winners = graph.add("MaxPool", batch, output=1, **window)
-            shape = graph.add("Shape", batch)
-            if self.size <= self.stride:
-                return graph.add("MaxUnpool", gradient, winners, shape, **window)
-            # Overlapping windows can have the same winner, whose gradients then add up.
-            zeros = graph.add("ConstantOfShape", graph.add("ReduceProd", shape))
-            flat = [graph.add("Reshape", values, [-1]) for values in (winners, gradient)]
-            return graph.add("Reshape", graph.add("ScatterElements", zeros, *flat, reduction="add"), shape)
-
-        return graph.add("MaxPool", batch, **window), backward
+        return graph.add("MaxPool", batch, **_window(self.size, self.stride, self.padding))
 
 
 @dataclass(frozen=True)
@@ -189,60 +117,11 @@ class Convolution(Layer):
         return kernel | {f"{self.norm or self.name}.{part}": (self.n_out,) for part in parts}
 
     def build(self, graph, batch):
-        return (self._convolve_and_norm if self.norm else self._convolve)(graph, batch, *self.shapes())
-
-    def _convolve(self, graph: Graph, batch: str, kernel: str, bias: str) -> tuple[str, Backward]:
+        kernel, *per_channel = self.shapes()
         window = _window(self.size, self.stride, self.padding)
-
-        def backward(gradient, gradients):
-            gradients[kernel] = self._kernel_gradient(graph, batch, gradient)
-            gradients[bias] = graph.add("ReduceSum", gradient, [0, 2, 3], keepdims=0)
-            if self.stride == 1:
-                return graph.add("ConvTranspose", gradient, kernel, **window)
-            # A stride may have skipped the last rows and columns, so restore too many and cut back.
-            margins = {"pads": [self.padding, self.padding, 0, 0], "output_padding": [self.stride - 1] * 2}
-            restored = graph.add("ConvTranspose", gradient, kernel, **(window | margins))
-            return graph.add("Slice", restored, [0, 0, 0, 0], graph.add("Shape", batch))
-
-        return graph.add("Conv", batch, kernel, bias, **window), backward
-
-    def _convolve_and_norm(
-        self, graph: Graph, batch: str, kernel: str, gain: str, bias: str, mean: str, variance: str
-    ) -> tuple[str, Backward]:
-        """The norm is folded into the kernel and a bias, which saves a pass over the output."""
-        deviation = graph.add("Sqrt", graph.add("Add", variance, _VARIANCE_FLOOR))
-        scale = graph.add("Div", gain, deviation)
-        kernel_scale = graph.add("Unsqueeze", scale, [1, 2, 3])
-        folded_kernel = graph.add("Mul", kernel, kernel_scale)
-        folded_bias = graph.add("Sub", bias, graph.add("Mul", mean, scale))
-        output, through_convolution = self._convolve(graph, batch, folded_kernel, folded_bias)
-
-        def backward(gradient, gradients):
-            folded = {}
-            input_gradient = through_convolution(gradient, folded)
-            by_scale = graph.add("ReduceSum", graph.add("Mul", folded[folded_kernel], kernel), [1, 2, 3], keepdims=0)
-            by_scale = graph.add("Sub", by_scale, graph.add("Mul", mean, folded[folded_bias]))
-            gradients[kernel] = graph.add("Mul", folded[folded_kernel], kernel_scale)
-            gradients[gain] = graph.add("Div", by_scale, deviation)
-            gradients[bias] = folded[folded_bias]
-            return input_gradient
-
-        return output, backward
-
-    def _kernel_gradient(self, graph: Graph, batch: str, gradient: str) -> str:
-        """Slide the output's gradient over the input, whose channels are laid side by side in each row."""
-        channels_last = graph.add("Transpose", batch, perm=[0, 2, 3, 1])
-        images = graph.add("Unsqueeze", graph.add("Reshape", channels_last, [0, 0, -1]), [0])
-        sums = graph.add(
-            "Conv",
-            images,
-            graph.add("Transpose", gradient, perm=[1, 0, 2, 3]),
-            dilations=[self.stride, self.stride * self.n_in],
-            pads=[self.padding, self.padding * self.n_in] * 2,
-        )
-        within_kernel = graph.add("Slice", sums, [0, 0], [self.size, self.size * self.n_in], [2, 3])
-        by_position = graph.add("Reshape", within_kernel, [self.n_out, self.size, self.size, self.n_in])
-        return graph.add("Transpose", by_position, perm=[0, 3, 1, 2])
+        if self.norm:
+            return graph.add("BatchNormalization", graph.add("Conv", batch, kernel, **window), *per_channel)
+        return graph.add("Conv", batch, kernel, *per_channel, **window)
 
 
 def _window(size: int, stride: int, padding: int) -> dict[str, list[int]]:

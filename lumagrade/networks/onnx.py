@@ -60,32 +60,7 @@ def predictor(network: Layer, weights: Weights) -> OnnxNetwork:
     """
     used = {name: np.asarray(weights[name], np.float32) for name in network.shapes()}
     matrices = {name: values for name, values in used.items() if values.ndim == 2}
-    graph = Graph({name: values for name, values in used.items() if name not in matrices})
-    output, _ = network.build(graph, "batch")
-    return OnnxNetwork(graph.to_model([output]), matrices)
-
-
-class LossGradient:
-    """Inside a task: a mini-batch's logits, and the gradient of their mean cross-entropy by each trained tensor.
-
-    A single logit per row is that of label 1 against 0, which makes the loss binary cross-entropy.
-    """
-
-    def __init__(self, network: Layer):
-        *_, (n_logits,) = network.shapes().values()
-        self._targets = np.float32([[0], [1]] if n_logits == 1 else np.eye(n_logits))
-        graph = Graph()
-        logits, backward = network.build(graph, "batch")
-        errors = graph.add("Sub", graph.add("Sigmoid" if n_logits == 1 else "Softmax", logits), "targets")
-        self._outputs: dict[str, str] = {}
-        backward(graph.add("Div", errors, "n_rows"), self._outputs)
-        self._session = _open_session(graph.to_model([logits, *self._outputs.values()]))
-
-    def __call__(self, weights: Weights, batch: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, Weights]:
-        inputs = {
-            "batch": np.asarray(batch, np.float32),
-            "targets": self._targets[labels],
-            "n_rows": np.float32([len(batch)]),
-        }
-        logits, *gradients = self._session.run(None, inputs | weights)
-        return logits, dict(zip(self._outputs, gradients, strict=True))
+    graph = Graph()
+    output = network.build(graph, "batch")
+    kernels = {name: values for name, values in used.items() if name not in matrices}
+    return OnnxNetwork(graph.to_model(["batch", *matrices], output, kernels), matrices)

@@ -12,7 +12,7 @@ from lumagrade.operators.heads import FittedHead
 from lumagrade.settings import SEED
 
 
-def fit_binary_head(rows: DataFrame, penalty: float = 1e-4, max_iterations: int = 30) -> FittedHead:
+def fit_binary_head(rows: DataFrame, max_iterations: int, penalty: float = 1e-4) -> FittedHead:
     """Minimise the mean binary cross-entropy. The head has one logit, that of label 1."""
     regression = LogisticRegression(
         featuresCol="vector", family="binomial", regParam=2 * penalty, maxIter=max_iterations, tol=1e-4

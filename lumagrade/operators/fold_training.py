@@ -1,34 +1,37 @@
 """Train a binary head per fold, with one pass over the rows per epoch for all folds together."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumagrade.functions.randomness import seeded_hash
 from lumagrade.functions.scores import binary_cross_entropy, sigmoid, threshold
 from lumagrade.networks.layers import Weights
-from lumagrade.operators.descent import Learner, descend_folds
+from lumagrade.operators.descent import Matrix, TrainedEpoch, descend
 from lumagrade.operators.epochs import Schedule, Scores, TrainingRun
-from lumagrade.operators.heads import FeatureMoments, FeatureScale, head_logits, new_head
+from lumagrade.operators.heads import head_inputs, head_logits, head_matrix, head_weights, new_head, sum_outside_folds
 from lumagrade.operators.metrics import class_outcomes, macro_f1
+from lumagrade.operators.ordering import RandomOrder
 from lumagrade.runtime import collect_at_most
-from lumagrade.settings import BATCH_SIZE
 from lumagrade.sources.outputs import RunFolder
 
-# A step costs about the same for 16 rows as for 512, so batches grow once an epoch has enough steps.
-_MAX_BATCH_SIZE = 512
-_BATCHES_PER_SHARD = 64
-_MIN_SHARDS = 4
-
 
 def own_fold_logits(heads: Mapping[int, Weights]) -> Column:
     """The logits from the head of the row's ``fold``, which is the head that never saw the row."""
     return F.coalesce(*(F.when(F.col("fold") == fold, head_logits(head)) for fold, head in heads.items()))
 
 
-def train_binary_folds(folder: RunFolder, rows: DataFrame, n_folds: int, schedule: Schedule) -> dict[int, TrainingRun]:
-    """Train on rows of ``row_no``, ``label``, ``features`` and ``fold``, shuffled anew in each epoch.
+def train_binary_folds(
+    folder: RunFolder,
+    rows: DataFrame,
+    n_folds: int,
+    schedule: Schedule,
+    train_epoch: Callable[[dict[int, Weights], int], TrainedEpoch],
+) -> dict[int, TrainingRun]:
+    """Train on rows of ``label``, ``features`` and ``fold``. ``train_epoch`` takes the folds' heads and an epoch.
 
     Each fold is a run of its own in ``<folder>/fold_<k>``, judged by its held-out macro-F1.
     After a stop, finished folds are skipped and the others continue.
@@ -37,36 +40,54 @@ def train_binary_folds(folder: RunFolder, rows: DataFrame, n_folds: int, schedul
         fold: TrainingRun(folder.spark, folder / f"fold_{fold}", schedule, name=f"fold_{fold}")
         for fold in range(1, n_folds + 1)
     }
-
-    def measure_training_sets() -> dict:
-        moments = FeatureMoments(rows, "fold")
-        return {"n_rows": sum(moments.sizes.values()), "scales": [moments.scale(without=fold) for fold in runs]}
-
-    facts = folder.facts("training_sets", measure_training_sets)
-    n_rows = facts["n_rows"]
-    scales = {fold: FeatureScale(*scale) for fold, scale in zip(runs, facts["scales"], strict=True)}
-    untrained = new_head(len(scales[1].mean), 1)
-    learner = Learner(
-        scales[1].network(1),
-        batch_size=min(_MAX_BATCH_SIZE, max(BATCH_SIZE, n_rows // (_MIN_SHARDS * _BATCHES_PER_SHARD))),
-        min_shards=_MIN_SHARDS,
-        batches_per_shard=_BATCHES_PER_SHARD,
-    )
-
+    if (first := rows.select("features").first()) is None:
+        raise ValueError("there are no rows to train on")
+    untrained = new_head(len(first.features), 1)
     for epoch in range(1, schedule.epochs + 1):
-        due = [fold for fold, run in runs.items() if run.next_epoch == epoch]
-        if not due:
-            continue
-        starts = {fold: scales[fold].to_standardised(runs[fold].latest_weights() or untrained) for fold in due}
-        position = seeded_hash(schedule.seed, f"shuffle {epoch}", "row_no").alias("position")
-        shuffled = rows.select(position, "fold", "label", "features")
-        trained = descend_folds(shuffled, n_rows, learner, starts, schedule.rate_at(epoch))
-        heads = {fold: scales[fold].to_raw(trained[fold].weights) for fold in due}
-        for fold, validation in _held_out_scores(rows, heads).items():
-            runs[fold].record(heads[fold], Scores(trained[fold].loss, None), validation)
+        if due := {fold: run.latest_weights() or untrained for fold, run in runs.items() if run.next_epoch == epoch}:
+            trained = train_epoch(due, epoch)
+            for fold, validation in _held_out_scores(rows, trained.heads).items():
+                runs[fold].record(trained.heads[fold], trained.scores[fold], validation)
     return runs
 
 
+def newton_epoch(rows: DataFrame, heads: Mapping[int, Weights], penalty: float) -> TrainedEpoch:
+    """One Newton step per fold on the mean loss plus ``penalty`` times the squared weights. No row is shuffled."""
+    starts = {fold: head_matrix(head)[0] for fold, head in heads.items()}
+    trained = TrainedEpoch({}, {})
+    for fold, sums in sum_outside_folds(rows, {k: partial(_derivatives, start) for k, start in starts.items()}).items():
+        start = starts[fold]
+        (_, loss), gradient, hessian = np.split(sums / sums[0], [2, 2 + len(start)])
+        hessian = hessian.reshape(len(start), -1) + 2 * penalty * np.eye(len(start))
+        trained.heads[fold] = head_weights((start - np.linalg.solve(hessian, gradient + 2 * penalty * start))[None])
+        trained.scores[fold] = Scores(float(loss), None)
+    return trained
+
+
+def shuffled_epoch(
+    rows: DataFrame, heads: Mapping[int, Weights], whitenings: Mapping[int, Matrix], schedule: Schedule, epoch: int
+) -> TrainedEpoch:
+    """One logged epoch of mini-batches per fold. ``whitenings`` has every fold, and rows a unique ``row_no``.
+
+    Each fold's rows are shuffled once for all models. A model takes a row from each of its folds in
+    turn, which leaves no gap as long as the folds' sizes differ by at most 1, larger ones first.
+    """
+    shuffled = RandomOrder(rows, ["row_no"], schedule.seed, f"shuffle {epoch}", group="fold").numbered("place")
+    taught = shuffled.withColumn("model", F.explode(F.lit(list(heads)))).where("model != fold")
+    position = F.expr(f"place * {len(whitenings) - 1} + fold - 1 - int(fold > model)")
+    return descend(taught.withColumn("position", position), heads, whitenings, schedule, epoch, log_batches=True)
+
+
+def _derivatives(head: np.ndarray, rows: pa.Table) -> np.ndarray:
+    """Inside a task: the number of some rows, and the sums of their loss, gradient and Hessian."""
+    inputs, labels = head_inputs(rows), rows["label"].to_numpy()
+    logits = inputs @ head
+    probabilities = np.exp(-np.logaddexp(0, -logits))
+    loss = np.sum(np.logaddexp(0, logits) - labels * logits)
+    hessian = inputs.T * (probabilities * (1 - probabilities)) @ inputs
+    return np.r_[len(rows), loss, (probabilities - labels) @ inputs, hessian.ravel()]
+
+
 def _held_out_scores(rows: DataFrame, heads: Mapping[int, Weights]) -> dict[int, Scores]:
     """Each head's mean binary cross-entropy and macro-F1 on its own fold."""
     held_out = rows.where(F.col("fold").isin(list(heads))).withColumn("logit", own_fold_logits(heads)[0])

@@ -1,22 +1,23 @@
-"""Linear heads on frozen ``features``: applying them, judging them and training them for an epoch."""
+"""Linear heads on frozen ``features``: applying them, judging them and measuring what they learn from."""
 
-from collections import defaultdict
-from dataclasses import replace
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumagrade.functions.scores import argmax, cross_entropy, linear_logits
-from lumagrade.networks.layers import Chain, Dense, Layer, Standardise, Weights
-from lumagrade.operators.descent import Learner, TrainedEpoch, descend
+from lumagrade.networks.layers import Weights
 from lumagrade.operators.epochs import Scores
 from lumagrade.operators.metrics import accuracy
-from lumagrade.runtime import collect_at_most
+from lumagrade.runtime import ship_package
 
-_MAX_MOMENTS = 1 << 20
 _MIN_DEVIATION = 1e-3
+# Added to the variance along every axis of the standardised features, so that none is stretched without bound.
+_WHITENING_RIDGE = 0.01
 
 
 class FittedHead(NamedTuple):
@@ -31,74 +32,74 @@ def head_logits(weights: Weights, features: str = "features") -> Column:
     return linear_logits(features, weights["fc.weight"], weights["fc.bias"])
 
 
+def head_matrix(weights: Weights) -> np.ndarray:
+    """The head with a row per logit and its bias last."""
+    return np.c_[weights["fc.weight"], weights["fc.bias"]].astype(np.float64)
+
+
+def head_weights(matrix: np.ndarray) -> Weights:
+    """The reverse of ``head_matrix``."""
+    return {"fc.weight": np.float32(matrix[:, :-1]), "fc.bias": np.float32(matrix[:, -1])}
+
+
 def new_head(n_features: int, n_logits: int) -> Weights:
     """A head that is undecided between the classes."""
-    return {name: np.zeros(shape, np.float32) for name, shape in Dense("fc", n_features, n_logits).shapes().items()}
+    return head_weights(np.zeros((n_logits, n_features + 1)))
 
 
-def grading_scores(rows: DataFrame, logits: Column) -> Scores:
-    """Mean cross-entropy and accuracy against ``label``."""
-    graded = rows.select("label", logits.alias("logits")).withColumn("prediction", argmax("logits"))
-    return Scores(*graded.agg(F.avg(cross_entropy("logits", "label")), accuracy("label")).first())
+def head_inputs(rows: pa.Table) -> np.ndarray:
+    """Inside a task: the ``features`` of some rows as one matrix, with a last column of ones."""
+    features = rows["features"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    return np.c_[features, np.ones(len(rows))]
 
 
-class FeatureScale(NamedTuple):
-    """Each feature's mean and deviation.
+def grading_scores(rows: DataFrame, weights: Weights) -> Scores:
+    """A head's mean cross-entropy and accuracy against ``label``."""
+    graded = rows.select("label", head_logits(weights).alias("logits")).withColumn("prediction", argmax("logits"))
+    loss = cross_entropy("logits", "label", len(weights["fc.bias"]))
+    return Scores(*graded.agg(F.avg(loss), accuracy("label")).first())
 
-    A head learns far faster on standardised features. Outside training it is kept in terms of
-    the raw ones, so that a checkpoint needs nothing else.
-    """
 
-    mean: list[float]
-    std: list[float]
+def sum_outside_folds(rows: DataFrame, terms: Mapping[int, Callable[[pa.Table], np.ndarray]]) -> dict[int, np.ndarray]:
+    """Add up each fold's function over the rows of all other folds: in one pass, within each task, then by Spark."""
 
-    def network(self, n_logits: int) -> Layer:
-        return Chain(Standardise("scale", len(self.mean)), Dense("fc", len(self.mean), n_logits))
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for fold, term in terms.items():
+                if others := pa.table(batch).filter(pc.not_equal(batch["fold"], fold)):
+                    sums[fold] = sums.get(fold, 0) + term(others).ravel()
+        for fold, values in sums.items():
+            yield pa.record_batch({"fold": [fold] * len(values), "entry": np.arange(len(values)), "value": values})
 
-    def to_standardised(self, head: Weights) -> Weights:
-        """The weights with which ``network`` computes what ``head`` computes on raw features."""
-        return {
-            "scale.mean": np.array(self.mean),
-            "scale.std": np.array(self.std),
-            "fc.weight": head["fc.weight"] * self.std,
-            "fc.bias": head["fc.bias"] + head["fc.weight"] @ self.mean,
-        }
+    ship_package(rows.sparkSession)
+    parts = rows.select("fold", "label", "features").mapInArrow(task_sums, "fold bigint, entry bigint, value double")
+    totals = parts.groupBy("fold", "entry").agg(F.sum("value").alias("value")).toArrow().sort_by("entry")
+    if len(totals["fold"].unique()) < len(terms):
+        raise ValueError("there are no rows to train on")
+    return {fold: totals["value"].filter(pc.equal(totals["fold"], fold)).to_numpy() for fold in terms}
 
-    def to_raw(self, weights: Weights) -> Weights:
-        """The reverse of ``to_standardised``."""
-        matrix = np.float32(weights["fc.weight"] / self.std)
-        return {"fc.weight": matrix, "fc.bias": np.float32(weights["fc.bias"] - matrix @ self.mean)}
 
+def whitenings(rows: DataFrame, folds: Iterable[int]) -> list[list[list[float]]]:
+    """Per fold, the matrix that centres the other folds' ``head_inputs`` and makes them nearly uncorrelated.
 
-class FeatureMoments:
-    """One pass over the features, summed per value of ``group``, such as a class or a fold.
-
-    ``sizes`` holds the number of rows per group.
+    Gradient steps on such inputs learn far faster. The matrix is in single precision, so that the
+    order of summation is lost.
     """
 
-    def __init__(self, rows: DataFrame, group: str):
-        values = rows.select(group, F.posexplode(F.col("features").cast("array<double>")).alias("feature", "value"))
-        summed = values.groupBy(group, "feature").agg(F.count("*"), F.sum("value"), F.expr("sum(value * value)"))
-        self._sums = defaultdict(list)
-        for key, _, *sums in sorted(collect_at_most(summed, _MAX_MOMENTS, "features in all groups")):
-            self._sums[key].append(sums)
-        self.sizes = {key: sums[0][0] for key, sums in self._sums.items()}
-
-    def scale(self, without: int | None = None) -> FeatureScale:
-        """The scale over all groups but one, in single precision so that the order of summation is lost."""
-        groups = [sums for key, sums in self._sums.items() if key != without]
-        if not groups:
-            raise ValueError("there are no rows to train on")
-        count, total, squares = np.sum(groups, axis=0).T
-        mean = total / count
-        std = np.sqrt(np.maximum(squares / count - mean**2, _MIN_DEVIATION**2))
-        return FeatureScale(np.float32(mean).tolist(), np.float32(std).tolist())
-
-
-def train_head(
-    rows: DataFrame, n_rows: int, scale: FeatureScale, weights: Weights, learning_rate: float, log_batches: bool = False
-) -> TrainedEpoch:
-    """One epoch of ``descend`` for the head among ``weights``. The other tensors pass through."""
-    learner = Learner(scale.network(len(weights["fc.bias"])))
-    trained = descend(rows, n_rows, learner, scale.to_standardised(weights), learning_rate, log_batches)
-    return replace(trained, weights=weights | scale.to_raw(trained.weights))
+    def products(some: pa.Table) -> np.ndarray:
+        return head_inputs(some).T @ head_inputs(some)
+
+    return [_whitening(sums) for sums in sum_outside_folds(rows, dict.fromkeys(folds, products)).values()]
+
+
+def _whitening(sums: np.ndarray) -> list[list[float]]:
+    moments = sums.reshape(round(len(sums) ** 0.5), -1) / sums[-1]
+    mean = moments[-1, :-1]
+    covariance = moments[:-1, :-1] - np.outer(mean, mean)
+    std = np.sqrt(np.maximum(covariance.diagonal(), _MIN_DEVIATION**2))
+    variances, axes = np.linalg.eigh(covariance / np.outer(std, std))
+    matrix = np.eye(len(moments))
+    matrix[:-1, :-1] = axes / np.sqrt(variances + _WHITENING_RIDGE) @ axes.T / std[:, None]
+    matrix[-1, :-1] = -mean @ matrix[:-1, :-1]
+    return np.float32(matrix).tolist()

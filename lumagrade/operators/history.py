@@ -144,11 +144,15 @@ def epoch_report_line() -> Column:
     )
 
 
-def batch_report_line(batches_per_epoch: Column) -> Column:
-    """A ``running_loss`` row as ``Epoch 001 | Batch: 021/184 | Cost: 0.9000 | Avg Loss: 1.2000``, counting from 1."""
+def batch_report_line(n_epochs: Column, batches_per_epoch: Column) -> Column:
+    """A ``running_loss`` row as ``Epoch 001/025 | Batch: 021/184 | Cost: 0.9000 | Avg Loss: 1.2000``.
+
+    Batches count from 1 here. Where the planned number of epochs is null, it is left out.
+    """
     return F.format_string(
-        "Epoch %03d | Batch: %03d/%03d | Cost: %s | Avg Loss: %s",
+        "Epoch %03d%s | Batch: %03d/%03d | Cost: %s | Avg Loss: %s",
         "epoch",
+        F.when(n_epochs.isNotNull(), F.format_string("/%03d", n_epochs)).otherwise(""),
         F.col("batch_no") + 1,
         batches_per_epoch,
         fixed_point("batch_loss"),

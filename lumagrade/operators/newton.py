@@ -6,17 +6,15 @@ Hessian can be summed over the table instead, and Newton's method then needs abo
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumagrade.operators.descent import feature_matrix
-from lumagrade.operators.heads import FittedHead
-from lumagrade.runtime import collect_at_most, ship_package
+from lumagrade.operators.heads import FittedHead, head_inputs, sum_outside_folds
+from lumagrade.runtime import collect_at_most
 from lumagrade.settings import N_GRADES
 
 # The bias of a class without training rows, which makes its probability 0.
@@ -47,11 +45,11 @@ def fit_fold_heads(
         searches[held_out] = _Search(sizes, n_features, penalty, tolerance)
 
     for _ in range(_MAX_PASSES):
-        unfinished = {fold: search for fold, search in searches.items() if not search.converged}
+        unfinished = {fold: search.derivatives for fold, search in searches.items() if not search.converged}
         if not unfinished:
             return {fold: search.result() for fold, search in searches.items()}
-        for fold, totals in _sum_derivatives(rows.select("fold", "label", "features"), unfinished).items():
-            unfinished[fold].advance(totals)
+        for fold, totals in sum_outside_folds(rows, unfinished).items():
+            searches[fold].advance(totals)
     raise RuntimeError(f"the head has not converged after {_MAX_PASSES} passes")
 
 
@@ -72,14 +70,10 @@ class _Search:
         self._objectives: list[float] = []
         self.converged = False
 
-    @property
-    def n_sums(self) -> int:
-        return 1 + self._head.size + self._head.size**2
-
     def derivatives(self, rows: pa.Table) -> np.ndarray:
         """Inside a task: some rows' part of the loss, the gradient and the Hessian after the next step."""
         head = self._head - self._step
-        inputs = np.c_[feature_matrix(rows), np.ones(len(rows))]
+        inputs = head_inputs(rows)
         is_target = rows["label"].to_numpy()[:, None] == self._classes
         share = is_target @ self._row_shares
         logits = inputs @ head.T
@@ -115,22 +109,3 @@ class _Search:
         bias = np.full(N_GRADES, _NEVER, np.float32)
         bias[self._classes] = self._head[:, -1]
         return FittedHead({"fc.weight": matrix, "fc.bias": bias}, self._objectives)
-
-
-def _sum_derivatives(rows: DataFrame, searches: Mapping[int, _Search]) -> dict[int, np.ndarray]:
-    """One pass over the rows: summed within each task, then by Spark."""
-
-    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {fold: np.zeros(search.n_sums) for fold, search in searches.items()}
-        for batch in batches:
-            for fold, search in searches.items():
-                if own_rows := pa.table(batch).filter(pc.not_equal(batch["fold"], fold)):
-                    sums[fold] += search.derivatives(own_rows)
-        values = np.concatenate(list(sums.values()))
-        yield pa.record_batch({"entry": np.arange(len(values)), "value": values})
-
-    ship_package(rows.sparkSession)
-    parts = rows.mapInArrow(task_sums, "entry bigint, value double")
-    totals = parts.groupBy("entry").agg(F.sum("value").alias("value")).toArrow().sort_by("entry")
-    ends = np.cumsum([search.n_sums for search in searches.values()])
-    return dict(zip(searches, np.split(totals["value"].to_numpy(), ends[:-1]), strict=True))

@@ -1,7 +1,7 @@
 """Load saved graders and run them over tables of images."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -17,9 +17,10 @@ from lumagrade.operators.heads import head_logits
 from lumagrade.operators.image_outputs import Output, network_output
 from lumagrade.operators.images import Source, transform_images
 from lumagrade.operators.steps import Steps, model_input
-from lumagrade.settings import IMAGE_SIZE, N_GRADES, SCORING_BATCH_SIZE, TRAINING_MEAN, TRAINING_STD
-from lumagrade.sources.checkpoints import load_checkpoint, load_checkpoints, open_checkpoints
+from lumagrade.settings import GRADE_NAMES, IMAGE_SIZE, N_GRADES, SCORING_BATCH_SIZE, TRAINING_MEAN, TRAINING_STD
+from lumagrade.sources.checkpoints import load_checkpoint, load_checkpoints, open_checkpoints, reload_checkpoint
 from lumagrade.sources.filesystem import read_bytes
+from lumagrade.sources.outputs import current_version, version_at
 
 GRADER_SHAPES = STEM_FEATURES.shapes() | GRADER_HEAD.shapes()
 # A checkpoint may carry the channel constants it was trained with; otherwise the defaults apply.
@@ -28,13 +29,14 @@ _CONSTANT_SHAPES = {"input.mean": (3,), "input.std": (3,)}
 
 @dataclass(frozen=True)
 class Grader:
-    """The weights of a stem, of its input constants and, once trained, of its head.
+    """The weights of a stem, of its input constants and, once trained, of its head, with a name per logit.
 
     The stem's ``features`` can be stored and graded later, so that a head is trained and
     validated without decoding a photograph again.
     """
 
     weights: Weights
+    class_names: Sequence[str] = GRADE_NAMES
     # One image at a time stays in the processor's cache.
     batch_size = 1
 
@@ -49,7 +51,12 @@ class Grader:
         return ChannelConstants([float(value) for value in mean], [float(value) for value in std])
 
     def with_constants(self, constants: ChannelConstants) -> "Grader":
-        return Grader(self.weights | {"input.mean": np.float32(constants.mean), "input.std": np.float32(constants.std)})
+        tensors = {"input.mean": np.float32(constants.mean), "input.std": np.float32(constants.std)}
+        return replace(self, weights=self.weights | tensors)
+
+    def name_of(self, index: str) -> Column:
+        """The name of the class whose number is in the column ``index``."""
+        return F.get(F.lit(list(self.class_names)), index)
 
     def input_steps(self, augmentation: Steps = ()) -> Steps:
         return model_input(augmentation, *self.constants)
@@ -108,6 +115,13 @@ def load_grader(checkpoints: DataFrame, name: str = "best") -> Grader:
     return load_graders(checkpoints, [name])[0]
 
 
+def reload_grader(spark: SparkSession, path: str) -> Grader:
+    """Load what a training job saved, with any number of classes, from its path or the folder of one version."""
+    version = version_at(spark, path) or current_version(spark, path)
+    weights = reload_checkpoint(spark, version.folder if version else path)
+    return Grader(weights, version.facts.get("class_names", GRADE_NAMES))
+
+
 def open_grader(
     spark: SparkSession, path: str, name: str = "best", architecture: str = "stem", image_size: int = IMAGE_SIZE
 ) -> Grader | NetworkGrader:

@@ -15,7 +15,7 @@ from lumagrade.operators.joins import fits_broadcast, lookup, narrow_side, wide_
 from lumagrade.operators.ordering import with_position
 from lumagrade.operators.steps import Steps
 from lumagrade.runtime import spread
-from lumagrade.settings import N_GRADES
+from lumagrade.settings import GRADE_NAMES
 
 # Folders of the input: the flat stores of the two manifests, and the root of the class folders.
 TRAIN_STORE = "train_images"
@@ -57,21 +57,11 @@ def class_index(samples: DataFrame) -> DataFrame:
     return numbered.selectExpr("int(class_index) AS class_index", "class_name", "class_size")
 
 
-def labelled_by_folder(files: DataFrame, root: str = CLASS_ROOT) -> DataFrame:
-    """``file_path``, ``class_name``, ``label`` and ``file_bytes`` of class folders with any names.
-
-    The label is the folder's ``class_index``.
-    """
-    samples = class_files(files, root)
-    classes = class_index(samples).selectExpr("class_name", "class_index AS label")
-    labelled = lookup(samples, F.broadcast(classes) if fits_broadcast(classes) else classes, "class_name")
-    return labelled.select("file_path", "class_name", "label", "file_bytes")
-
-
-def graded_photographs(files: DataFrame, root: str = CLASS_ROOT) -> DataFrame:
-    """``file_path``, ``label`` and ``file_bytes`` of the PNG files in the folders named after a grade."""
-    graded = class_files(files, root).where(F.col("class_name").isin([str(grade) for grade in range(N_GRADES)]))
-    return graded.selectExpr("file_path", "try_cast(class_name AS int) AS label", "file_bytes")
+def graded_photographs(files: DataFrame, root: str = CLASS_ROOT, class_names: Sequence[str] = GRADE_NAMES) -> DataFrame:
+    """``file_path``, ``label`` and ``file_bytes`` of the PNG files in the named folders, labelled by their place."""
+    label = F.array_position(F.lit(list(class_names)).cast("array<string>"), F.col("class_name")) - 1
+    labelled = class_files(files, root).select("file_path", label.cast("int").alias("label"), "file_bytes")
+    return labelled.where("label >= 0")
 
 
 def sort_by_class(store: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,8 +1,14 @@
-"""Cross-validate a binary classifier on token rows, and predict the test rows with all folds together."""
+"""Cross-validate a logistic classifier on the mean word vectors of token rows.
+
+Each fold keeps its epoch with the best held-out macro-F1 in ``<out>/fold_<k>/best``, and a restart
+skips the finished folds. ``<out>/history`` gets each epoch's loss and score, and ``<out>/set_aside``
+the rows with bad tokens, labels or ids.
+"""
 
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import reduce
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,20 +16,23 @@ from pyspark.sql import functions as F
 
 from lumagrade.functions.scores import mean_in_order, sigmoid, threshold
 from lumagrade.networks.layers import Weights
-from lumagrade.operators.epochs import Schedule
-from lumagrade.operators.fold_training import train_binary_folds
-from lumagrade.operators.heads import head_logits
+from lumagrade.operators.descent import TrainedEpoch
+from lumagrade.operators.epochs import Schedule, TrainingRun
+from lumagrade.operators.fold_training import newton_epoch, shuffled_epoch, train_binary_folds
+from lumagrade.operators.heads import head_logits, whitenings
+from lumagrade.operators.history import batch_report_line, running_loss
 from lumagrade.operators.joins import append_tagged
+from lumagrade.operators.labels import class_sizes, per_class
 from lumagrade.operators.sampling import with_folds
 from lumagrade.operators.sequences import WordVectors
 from lumagrade.plans.datasets import checked_sequences
 from lumagrade.runtime import output_folder
-from lumagrade.settings import N_FOLDS, SEED
+from lumagrade.settings import BATCH_SIZE, FOLD_REPORT_EVERY, LEARNING_RATE, N_FOLDS, SEED, STEPS_PER_AVERAGE
 from lumagrade.sources.checkpoints import reload_checkpoints
-from lumagrade.sources.outputs import RunFolder, publish, publish_csv
+from lumagrade.sources.outputs import RunFolder, publish, publish_csv, read_published
 from lumagrade.sources.tables import read_table
 
-__all__ = ["cross_validate_submission"]
+__all__ = ["cross_validate_submission", "cross_validate_training_log"]
 
 log = logging.getLogger(__name__)
 
@@ -35,36 +44,26 @@ def cross_validate_submission(
     tables: str,
     out: str | None = None,
     n_folds: int = N_FOLDS,
-    epochs: int = 3,
+    epochs: int = 5,
     cut: float = 0.5,
     seed: int = SEED,
-    learning_rate: float = 0.1,
+    penalty: float = 1e-5,
 ) -> DataFrame:
-    """Train a logistic classifier on mean word vectors per stratified fold, and average the test probabilities.
+    """Train a logistic classifier per stratified fold, and average the test probabilities.
 
-    Each fold keeps its epoch with the best held-out macro-F1 in ``<out>/fold_<k>/best``, and a
-    restart skips the finished folds. A test row is predicted 1 above the threshold ``cut``.
-    ``<out>/submission`` gets the CSV, ``<out>/history`` each epoch's loss and score, and
-    ``<out>/set_aside`` the rows with bad tokens, labels or ids.
+    An epoch is one Newton step over all training rows. A test row is predicted 1 above the threshold
+    ``cut``, and ``<out>/submission`` gets the CSV.
     """
-    schedule = Schedule(epochs, learning_rate, seed, decay_every=1, decay=0.5)
-    run = RunFolder(spark, output_folder(spark, out), {"tables": tables, "n_folds": n_folds} | asdict(schedule))
-    checked = checked_sequences(spark, tables)
-    run.table("set_aside", lambda: checked.where("status != 'ok'"))
-    training = checked.where("status = 'ok' AND dataset = 'train'").select("row_no", "label", "tokens")
-    test = checked.where("status = 'ok' AND dataset = 'test'").select("row_no", "qid", "tokens")
-    vectors = WordVectors(read_table(spark, tables, "token_vectors"))
-
-    def embed_in_folds() -> DataFrame:
-        embedded = vectors.embed(with_folds(training, "row_no", "label", n_folds, seed))
-        return embedded.select("row_no", "label", "fold", F.col("features").cast("array<float>"))
+    settings = {"tables": tables, "n_folds": n_folds, "epochs": epochs, "seed": seed, "penalty": penalty}
+    run = RunFolder(spark, output_folder(spark, out), settings)
+    checked, vectors = checked_sequences(spark, tables), WordVectors(read_table(spark, tables, "token_vectors"))
+    rows = _embedded_folds(run, checked, vectors, n_folds, seed)
+    folds = train_binary_folds(run, rows, n_folds, Schedule(epochs), lambda due, _: newton_epoch(rows, due, penalty))
+    _history(run, folds)
 
-    fold_runs = train_binary_folds(run, run.table("folds", embed_in_folds), n_folds, schedule)
-    histories = {fold: fold_run.history_table() for fold, fold_run in fold_runs.items()}
-    run.table("history", lambda: append_tagged(histories, "fold").coalesce(1))
-
-    heads = reload_checkpoints(spark, [fold_run.best_checkpoint for fold_run in fold_runs.values()])
-    score = fmean(fold_run.best["val_metric"] or 0.0 for fold_run in fold_runs.values())
+    heads = reload_checkpoints(spark, [fold.best_checkpoint for fold in folds.values()])
+    score = fmean(fold.best["val_metric"] or 0.0 for fold in folds.values())
+    test = checked.where("status = 'ok' AND dataset = 'test'").select("row_no", "qid", "tokens")
     decided = _predict_together(vectors.embed(test), heads, cut).withColumn("cv_macro_f1", F.lit(score))
     predictions = publish(decided, run / "predictions")
     publish_csv(predictions, run / "submission", ["qid", "prediction"], ["row_no"])
@@ -73,6 +72,64 @@ def cross_validate_submission(
     return predictions
 
 
+def cross_validate_training_log(
+    spark: SparkSession,
+    tables: str,
+    out: str | None = None,
+    n_folds: int = N_FOLDS,
+    epochs: int = 3,
+    batch_size: int = BATCH_SIZE,
+    seed: int = SEED,
+    learning_rate: float = LEARNING_RATE,
+    steps_per_average: int = STEPS_PER_AVERAGE,
+) -> DataFrame:
+    """Train a logistic classifier per fold in shuffled mini-batches, and log each batch's loss and each epoch's score.
+
+    As soon as an epoch is trained, the running loss of every hundredth batch is written, as a
+    progress line, to ``<out>/loss_reports/epoch_<k>``.
+    """
+    schedule = Schedule(epochs, learning_rate, seed, batch_size, steps_per_average)
+    run = RunFolder(spark, output_folder(spark, out), {"tables": tables, "n_folds": n_folds} | asdict(schedule))
+    vectors = WordVectors(read_table(spark, tables, "token_vectors"))
+    rows = _embedded_folds(run, checked_sequences(spark, tables, ["train"]), vectors, n_folds, seed)
+    numbers, sizes = range(1, n_folds + 1), class_sizes(rows, "fold")
+    matrices = dict(zip(numbers, run.facts("whitenings", lambda: {"folds": whitenings(rows, numbers)})["folds"]))
+    n_batches = {fold: -((sizes.get(fold, 0) - sum(sizes.values())) // batch_size) for fold in numbers}
+
+    def train_epoch(heads: dict[int, Weights], epoch: int) -> TrainedEpoch:
+        # The first attempt at an epoch has all folds. A later one repeats some of them, to the bit.
+        trained = shuffled_epoch(rows, heads, matrices, schedule, epoch)
+        lines = trained.batch_log.selectExpr("model AS fold", f"{epoch} AS epoch", "batch_no", "n_rows", "loss")
+        reports = running_loss(run.table(f"batches/epoch_{epoch}", lambda: lines), ["fold", "epoch"], FOLD_REPORT_EVERY)
+        line = batch_report_line(F.lit(epochs), per_class(n_batches, "fold"))
+        run.table(f"loss_reports/epoch_{epoch}", lambda: reports.withColumn("report_line", line))
+        return trained
+
+    def all_epochs(name: str) -> DataFrame:
+        return reduce(DataFrame.union, (read_published(spark, run / f"{name}/epoch_{k + 1}") for k in range(epochs)))
+
+    history = _history(run, train_binary_folds(run, rows, n_folds, schedule, train_epoch))
+    key = ["fold", "epoch", "batch_no"]
+    logged = all_epochs("batches").join(all_epochs("loss_reports"), key, "left").join(history, ["fold", "epoch"])
+    values = ["n_rows", "loss AS batch_loss", "mean_loss AS running_loss", "val_metric AS val_macro_f1"]
+    return logged.selectExpr(*key, *values)
+
+
+def _embedded_folds(run: RunFolder, checked: DataFrame, vectors: WordVectors, n_folds: int, seed: int) -> DataFrame:
+    def embed() -> DataFrame:
+        training = checked.where("status = 'ok' AND dataset = 'train'").select("row_no", "label", "tokens")
+        embedded = vectors.embed(with_folds(training, "row_no", "label", n_folds, seed))
+        return embedded.select("row_no", "label", "fold", F.col("features").cast("array<float>"))
+
+    run.table("set_aside", lambda: checked.where("status != 'ok'"))
+    return run.table("folds", embed)
+
+
+def _history(run: RunFolder, folds: dict[int, TrainingRun]) -> DataFrame:
+    histories = {number: fold.history_table() for number, fold in folds.items()}
+    return run.table("history", lambda: append_tagged(histories, "fold").coalesce(1))
+
+
 def _predict_together(test: DataFrame, heads: Sequence[Weights], cut: float) -> DataFrame:
     probabilities = F.array(*(sigmoid(head_logits(head)[0]) for head in heads))
     return (

@@ -1,5 +1,7 @@
 """Turn manifests and token rows into datasets that a model can take."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from lumagrade.plans.inputs import TENSOR_BYTES, both_manifests, both_stores, im
 from lumagrade.runtime import collect_at_most, materialise, output_folder
 from lumagrade.settings import BATCH_SIZE, N_GRADES
 from lumagrade.sources.outputs import publish, publish_with_quarantine
-from lumagrade.sources.tables import read_table
+from lumagrade.sources.tables import SCHEMAS, no_rows, read_table
 
 __all__ = ["manifest_tensors", "preview_class_images", "sequence_dataset_check", "embed_sequences"]
 
@@ -66,9 +68,10 @@ def preview_class_images(spark: SparkSession, tables: str, n: int = BATCH_SIZE)
     return first.select("diagnosis", "slot", "row_no", "id_code", "height", "width", "checksum")
 
 
-def checked_sequences(spark: SparkSession, tables: str) -> DataFrame:
-    """The training and test token rows, tagged by ``dataset``, with a ``status`` and an integer label."""
-    both = {name: read_table(spark, tables, f"{name}_sequences") for name in ("train", "test")}
+def checked_sequences(spark: SparkSession, tables: str, datasets: Sequence[str] = ("train", "test")) -> DataFrame:
+    """The token rows of the ``datasets``, tagged by ``dataset``, with a ``status`` and an integer label."""
+    both = {name: no_rows(spark, SCHEMAS[f"{name}_sequences"]) for name in ("train", "test")}
+    both |= {name: read_table(spark, tables, f"{name}_sequences") for name in datasets}
     other_fault = F.expr(
         "CASE WHEN dataset = 'test' THEN if(qid IS NULL, 'no_id', 'ok') "
         "WHEN raw_label IN (0, 1) THEN 'ok' ELSE 'bad_label' END"

@@ -61,10 +61,14 @@ def running_loss_reports(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def batch_report_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Render the running-loss reports as progress lines. An epoch's length is taken from its last logged batch."""
+    """Render the running-loss reports as progress lines.
+
+    An epoch's length is taken from its last logged batch, and the planned epochs from the run's epoch log.
+    """
     lengths = read_table(spark, tables, "batch_log").groupBy(*EPOCH).agg(F.expr("max(batch_no) + 1 AS length"))
-    reports = lookup(running_loss_reports(spark, tables), lengths, EPOCH)
-    return reports.select(*EPOCH, "batch_no", batch_report_line(F.col("length")).alias("report_line"))
+    plans = read_table(spark, tables, "epoch_log").groupBy(*RUN).agg(F.max_by("n_epochs", "log_id").alias("planned"))
+    reports = lookup(lookup(running_loss_reports(spark, tables), lengths, EPOCH), plans, RUN, "left")
+    return reports.select(*EPOCH, "batch_no", batch_report_line(F.col("planned"), F.col("length")).alias("report_line"))
 
 
 def approx_loss_quantiles(spark: SparkSession, tables: str) -> DataFrame:

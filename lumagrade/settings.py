@@ -2,8 +2,14 @@
 
 SEED = 42
 N_GRADES = 5
+GRADE_NAMES = tuple(map(str, range(N_GRADES)))
 N_FOLDS = 5
+
 BATCH_SIZE = 16
+# How many batches a task learns from before its weights are averaged with those of the other tasks.
+STEPS_PER_AVERAGE = 256
+# The step size of a linear head on whitened features.
+LEARNING_RATE = 0.3
 # Enough images to share the cost of reading a large dense layer, and few enough to keep activations small.
 SCORING_BATCH_SIZE = 8
 

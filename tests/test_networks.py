@@ -1,15 +1,13 @@
-"""The layers and their gradients, against a double-precision forward pass."""
+"""The layers and whole networks, against a double-precision forward pass."""
 
-import math
 import pickle
 
 import numpy as np
 import pytest
 
-from lumagrade.networks.architectures import STEM, convnet, initial_weights, residual_network
+from lumagrade.networks.architectures import STEM, convnet, residual_network
 from lumagrade.networks.layers import Chain, Convolution, Dense, MaxPool, MeanPool, Relu, Residual
-from lumagrade.networks.onnx import LossGradient, predictor
-from lumagrade.networks.optimiser import Adam, classification_loss
+from lumagrade.networks.onnx import predictor
 from tests.support import brute_force
 from tests.support.builders import random_weights
 
@@ -67,21 +65,10 @@ def test_pooling_matches_its_definition(pooling):
     ],
     ids=["convnet", "convnet of odd size", "residual", "residual of even size", "binary"],
 )
-def test_gradients_match_finite_differences(network, side):
-    generator, weights = np.random.default_rng(2), random_weights(network.shapes(), 3)
-    batch, labels = generator.normal(size=(3, 3, side, side)), np.array([0, 1, 1])
-    _, gradients = LossGradient(network)(weights, batch, labels)
-
-    def loss_after(name, step):
-        nudged = {key: values.astype(float) + (step if key == name else 0) for key, values in weights.items()}
-        return classification_loss(np.array([forward(network, nudged, image) for image in batch]), labels)[0]
-
-    frozen = STEM.shapes() if "bn1.weight" in weights else ()
-    assert set(gradients) == {name for name in weights if "running" not in name and name not in frozen}
-    for name, gradient in gradients.items():
-        nudge = 1e-7 * generator.normal(size=gradient.shape)
-        expected = (loss_after(name, nudge) - loss_after(name, -nudge)) / 2
-        assert (gradient * nudge).sum() == pytest.approx(expected, rel=1e-4, abs=1e-13), name
+def test_a_network_matches_its_definition(network, side):
+    batch, weights = np.random.default_rng(2).normal(size=(3, 3, side, side)), random_weights(network.shapes(), 3)
+    expected = np.array([forward(network, weights, image) for image in batch])
+    np.testing.assert_allclose(predictor(network, weights)(batch), expected, atol=1e-5 * abs(expected).max())
 
 
 def test_a_network_that_has_run_can_still_be_sent_to_tasks():
@@ -98,17 +85,3 @@ def test_the_convnet_has_52272_features_and_1000_hidden_units():
 def test_the_residual_network_has_101_layers():
     shapes = residual_network().shapes()
     assert sum(len(shape) > 1 and "downsample" not in name for name, shape in shapes.items()) == 101
-
-
-def test_a_new_network_is_undecided():
-    network = residual_network()
-    logits = predictor(network, initial_weights(network, 0))(np.ones((1, 3, 32, 32), np.float32))
-    assert classification_loss(logits, np.array([3]))[0] == pytest.approx(math.log(5))
-
-
-def test_adam_starts_with_steps_of_the_learning_rate():
-    weights, optimiser = {"w": np.zeros((3, 50_000), np.float32)}, Adam(0.1)
-    gradient = np.repeat(np.float32([[5], [-0.01], [0]]), 50_000, axis=1)
-    for _ in range(2):
-        optimiser.step(weights, {"w": gradient})
-    np.testing.assert_allclose(weights["w"], -0.2 * np.sign(gradient), rtol=1e-4)

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from lumagrade.operators.image_outputs import PIXELS
 from lumagrade.operators.images import RASTERS, is_sound, transform_images
 from lumagrade.operators.sequences import WordVectors, token_fault
-from lumagrade.operators.stores import labelled_by_folder
+from lumagrade.operators.stores import graded_photographs
 from lumagrade.plans import colour, datasets, evaluation, history, inventory, layout
 from lumagrade.sources import checkpoints, keyed_table
 from lumagrade.sources.checkpoints import load_checkpoint, open_checkpoints, reload_checkpoint, save_checkpoint
@@ -38,7 +38,7 @@ def test_a_folder_tree_is_listed_and_decoded(spark, tmp_path):
 
 def test_class_folders_of_any_name_give_labels_in_text_order(spark, tmp_path):
     root = write_files(tmp_path, dict.fromkeys(["mild/a.png", "healthy/b.png", "mild/more/c.PNG", "d.png"], b"1"))
-    labelled = labelled_by_folder(open_files(spark, root), root="").select("file_path", "label")
+    labelled = graded_photographs(open_files(spark, root), "", ["healthy", "mild"]).select("file_path", "label")
     assert sorted(labelled.collect()) == [("healthy/b.png", 0), ("mild/a.png", 1), ("mild/more/c.PNG", 1)]
 
 

@@ -3,23 +3,22 @@
 import math
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import product
 
 import numpy as np
 import pytest
 
-from lumagrade.networks.architectures import STEM, convnet, initial_weights
-from lumagrade.networks.layers import Dense
-from lumagrade.operators import descent
-from lumagrade.operators.descent import Learner, descend, descend_folds
+from lumagrade.operators.descent import descend
 from lumagrade.operators.epochs import Schedule, Scores, TrainingRun, run_epochs
-from lumagrade.operators.heads import FeatureScale
+from lumagrade.operators.fold_training import newton_epoch, shuffled_epoch
+from lumagrade.operators.heads import head_matrix, new_head, whitenings
 from lumagrade.operators.history import early_stop, mark_improvements
 from lumagrade.operators.images import PNG_FILES
-from lumagrade.operators.scoring import load_grader, load_stem
+from lumagrade.operators.scoring import load_grader, load_stem, reload_grader
 from lumagrade.operators.steps import TRAINING_AUGMENTATION
 from lumagrade.operators.stores import graded_photographs
 from lumagrade.operators.trainers import GraderTrainer
-from lumagrade.plans import cross_validation, deep_training, end_to_end, scoring, training
+from lumagrade.plans import cross_validation, end_to_end, scoring, training
 from lumagrade.sources.checkpoints import open_checkpoints, reload_checkpoint
 from lumagrade.sources.outputs import current_version, read_published
 from lumagrade.sources.tables import read_table
@@ -60,11 +59,11 @@ def recorded_history(spark, folder):
 def test_the_loop_and_the_history_rules_stop_and_save_alike(spark, tmp_path):
     metrics = [0.5, 0.6, 0.7, 0.7, 0.5, 0.65, 0.49, 0.9]
     trainer, schedule = ScriptedTrainer(metrics), Schedule(8, 0.1, lookback=4)
-    run_epochs(spark, str(tmp_path), trainer, schedule, pause_after=2)
+    run_epochs(TrainingRun(spark, str(tmp_path), schedule), trainer, pause_after=2)
     with stop_at(trainer, "validate", call=3), pytest.raises(Stopped):
-        run_epochs(spark, str(tmp_path), trainer, schedule)
+        run_epochs(TrainingRun(spark, str(tmp_path), schedule), trainer)
     for _ in range(2):
-        run = run_epochs(spark, str(tmp_path), trainer, schedule)
+        run = run_epochs(TrainingRun(spark, str(tmp_path), schedule), trainer)
 
     assert trainer.trained == [1, 2, 3, 4, 5, 5, 6, 7]
     assert [record["attempt"] for record in run.history] == [1, 1, 2, 2, 3, 3, 3]
@@ -76,7 +75,7 @@ def test_the_loop_and_the_history_rules_stop_and_save_alike(spark, tmp_path):
 
 
 def test_a_run_that_never_scores_saves_no_best_checkpoint(spark, tmp_path):
-    run = run_epochs(spark, str(tmp_path), ScriptedTrainer([0.0, 0.0]), Schedule(2, 0.1))
+    run = run_epochs(TrainingRun(spark, str(tmp_path), Schedule(2)), ScriptedTrainer([0.0, 0.0]))
     assert current_version(spark, f"{tmp_path}/best") is None
     assert reload_checkpoint(spark, run.best_checkpoint)["epochs"].tolist() == [1]
 
@@ -86,42 +85,52 @@ def test_the_learning_rate_decays_in_steps():
     assert [schedule.rate_at(epoch) for epoch in (1, 7, 8, 15)] == pytest.approx([1, 1, 0.1, 0.01])
 
 
-@pytest.mark.parametrize("in_blocks", [False, True])
-def test_descent_averages_what_each_shard_learns(spark, configure, monkeypatch, in_blocks):
+@pytest.mark.parametrize("n_rows", [5, 70, 5000])
+def test_descent_follows_one_rule_at_every_size(spark, configure, n_rows):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
-    if in_blocks:
-        monkeypatch.setattr(descent, "_MAX_AVERAGED_BYTES", 32)
-    features, labels = np.random.default_rng(0).normal(size=(70, 2)), np.arange(70) % 3
-    shards, losses = [], {}
-    for batches in ((0, 2, 4), (1, 3)):
-        weights = mean = square = np.zeros((3, 3))
-        for step, batch in enumerate(batches, 1):
-            inputs, targets = np.c_[features, np.ones(70)][16 * batch :][:16], np.eye(3)[labels[16 * batch :][:16]]
-            probabilities = brute_force.softmax(inputs @ weights.T)
-            losses[batch] = -np.log(probabilities[targets == 1]).mean()
-            gradient = (probabilities - targets).T @ inputs / len(inputs)
-            mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
-            weights = weights - 0.1 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-        shards.append(weights)
-
-    schema = "position bigint, label int, features array<double>"
-    rows = spark.createDataFrame(zip(range(70), labels.tolist(), features.tolist()), schema).repartition(5)
-    start = {"fc.weight": np.zeros((3, 2)), "fc.bias": np.zeros(3)}
-    trained = descend(rows, 70, Learner(Dense("fc", 2, 3), min_shards=2), start, 0.1, log_batches=True)
-    learned = np.c_[trained.weights["fc.weight"], trained.weights["fc.bias"]]
-    np.testing.assert_allclose(learned, np.average(shards, axis=0, weights=[38, 32]), atol=1e-5)
-    assert dict(trained.batch_log.select("batch_no", "loss").collect()) == pytest.approx(losses, abs=1e-5)
-    assert trained.loss == pytest.approx(np.average([losses[n] for n in range(5)], weights=[16] * 4 + [6]), abs=1e-5)
-
-
-def test_a_fold_never_learns_from_its_own_rows(spark):
+    features, labels = np.random.default_rng(0).normal(size=(n_rows, 2)), np.arange(n_rows) % 3
+    whitening, expected, losses = np.array([[2, 1, 0], [0, 1, 0], [-1, 0, 1]]), np.zeros((3, 3)), {}
+    for run in np.split(np.arange(n_rows), range(48, n_rows, 48)):
+        visited = [np.zeros((3, 3))]
+        for batch in np.split(run, range(16, len(run), 16)):
+            inputs, targets = np.c_[features[batch], np.ones(len(batch))] @ whitening, np.eye(3)[labels[batch]]
+            probabilities = brute_force.softmax(inputs @ visited[-1].T)
+            losses[batch[0] // 16, len(batch)] = -np.log(probabilities[targets == 1]).mean()
+            visited.append(visited[-1] - 0.1 * (probabilities - targets).T @ inputs / 16)
+        expected += np.mean(visited[(len(visited) + 1) // 2 :], axis=0) @ whitening.T * len(run) / n_rows
+
+    schema = "model int, position bigint, label int, features array<double>"
+    rows = spark.createDataFrame(zip([7] * n_rows, range(n_rows), labels.tolist(), features.tolist()), schema)
+    schedule = Schedule(1, 0.1, batch_size=16, steps_per_average=3)
+    trained = descend(rows.repartition(5), {7: new_head(2, 3)}, {7: whitening}, schedule, 1, log_batches=True)
+    np.testing.assert_allclose(head_matrix(trained.heads[7]), expected, atol=1e-7)
+    assert {(row.batch_no, row.n_rows): row.loss for row in trained.batch_log.collect()} == pytest.approx(losses)
+    assert trained.scores[7].loss == pytest.approx(sum(size * loss for (_, size), loss in losses.items()) / n_rows)
+
+
+def test_whitened_features_are_centred_and_uncorrelated(spark):
+    features = np.random.default_rng(0).normal(size=(500, 2)) @ [[30, 1], [0, 1]] + 9
+    schema = "fold int, label int, features array<double>"
+    (matrix,) = whitenings(spark.createDataFrame([(0, 0, [*row, 4.0]) for row in features.tolist()], schema), [1])
+    whitened = np.c_[features, np.full(500, 4), np.ones(500)] @ matrix
+    np.testing.assert_allclose(whitened.T @ whitened / 500, np.diag([1, 1, 0, 1]), atol=0.03)
+
+
+@pytest.mark.parametrize(
+    "train_epoch",
+    [
+        lambda rows, heads: newton_epoch(rows, heads, 1e-3),
+        lambda rows, heads: shuffled_epoch(rows, heads, dict.fromkeys((1, 2), np.eye(2)), Schedule(1), 1),
+    ],
+    ids=["newton", "mini-batches"],
+)
+def test_a_fold_never_learns_from_its_own_rows(spark, train_epoch):
     def trained(label, models):
         rows = spark.range(200).selectExpr(
-            "id AS position", "int(id % 2 + 1) AS fold", f"int({label}) AS label", "array(sin(id)) AS features"
+            "id AS row_no", "int(id % 2 + 1) AS fold", f"int({label}) AS label", "array(sin(id)) AS features"
         )
-        starts = dict.fromkeys(models, {"fc.weight": np.zeros((1, 1)), "fc.bias": np.zeros(1)})
-        epochs = descend_folds(rows, 200, Learner(Dense("fc", 1, 1)), starts, 0.1)
-        return {fold: epoch.weights["fc.bias"].item() for fold, epoch in epochs.items()}
+        heads = train_epoch(rows, dict.fromkeys(models, new_head(1, 1))).heads
+        return {fold: head["fc.bias"].item() for fold, head in heads.items()}
 
     together = trained("id % 2", models=[1, 2])
     assert together[1] > 0 > together[2]
@@ -134,9 +143,7 @@ def test_every_epoch_draws_and_augments_anew(spark, odd_tables):
     photographs = spark.createDataFrame(rows, "file_path string, label int, file_bytes binary")
     samples = stem.features(photographs, PNG_FILES).select("file_path", "label", "features")
     plain = {row["label"]: row["features"] for row in rows_of(samples)}
-    trainer = GraderTrainer(
-        stem, photographs, samples, samples, 2, FeatureScale([], []), Schedule(60, 0.1), TRAINING_AUGMENTATION
-    )
+    trainer = GraderTrainer(stem, photographs, samples, samples, np.eye(17), Schedule(60), TRAINING_AUGMENTATION)
     draws = keyed(trainer.drawn_features(range(1, 61)), "epoch", "position").values()
     augmented = [tuple(row["features"]) for row in draws if row["features"] != plain[row["label"]]]
     assert (len(draws), len(set(augmented))) == (120, len(augmented))
@@ -159,6 +166,23 @@ def test_training_reports_unreadable_files_and_absent_classes(spark, odd_tables,
     assert rows.keys() == class_images(odd_tables).keys()
     assert read_published(spark, f"{tmp_path}/features").where("quarantined").count() == 4
     assert 3 in current_version(spark, f"{tmp_path}/training_set").facts["absent_classes"]
+    assert current_version(spark, f"{tmp_path}/classes").facts["left_out"] == {"10": 1, "ungraded": 1}
+
+
+def test_every_folder_can_be_a_class_whose_name_the_model_keeps(spark, odd_tables, tmp_path):
+    rows = keyed(training.train_named_classes(spark, odd_tables, str(tmp_path), epochs=3), "file_path")
+    names = ["0", "1", "10", "2", "4", "ungraded"]
+    assert rows.keys() == {*class_images(odd_tables), "train/10/a.png", "train/ungraded/a.png"}
+    for path, row in rows.items():
+        assert row["class_name"] == names[row["class_index"]] == path.split("/")[1]
+        assert row["predicted_name"] == names[row["predicted_index"]]
+    hits = [row["predicted_name"] == row["class_name"] for row in rows.values() if row["split"] == "val"]
+    assert len(hits) == len(rows) // 5 and {row["val_accuracy"] for row in rows.values()} == {np.mean(hits)}
+
+    model = reload_grader(spark, TrainingRun(spark, str(tmp_path), Schedule(3)).best_checkpoint)
+    scored = model.score(read_table(spark, odd_tables, "input_files").select("file_path", "file_bytes"), PNG_FILES)
+    predicted = dict(scored.select("file_path", model.name_of("prediction")).collect())
+    assert model.class_names == names and all(predicted[path] == row["predicted_name"] for path, row in rows.items())
 
 
 def test_the_saved_checkpoint_reproduces_the_best_validation_accuracy(spark, learnable_tables, tmp_path):
@@ -196,9 +220,9 @@ def test_an_interrupted_run_ends_like_an_unbroken_one(spark, learnable_tables, t
 def test_the_whole_chain_restarts_and_saves_its_constants(spark, learnable_tables, tmp_path):
     out = tmp_path / "run"
     with stop_at(end_to_end, "grade_manifest"), pytest.raises(Stopped):
-        end_to_end.manifest_to_submission(spark, learnable_tables, str(out))
+        end_to_end.manifest_to_submission(spark, learnable_tables, str(out), epochs=10)
     finished = files_under(out)
-    rows = rows_of(end_to_end.manifest_to_submission(spark, learnable_tables, str(out)))
+    rows = rows_of(end_to_end.manifest_to_submission(spark, learnable_tables, str(out), epochs=10))
     assert finished.items() < files_under(out).items()
     assert not list(out.glob("[cfi]*/v000002"))
 
@@ -227,11 +251,11 @@ def test_the_whole_chain_reports_its_problems(spark, odd_tables, tmp_path):
 
 
 def test_cross_validation_averages_the_best_model_of_each_fold(spark, learnable_tables, tmp_path):
-    # Four folds have finished their three epochs when the job is stopped.
-    with stop_at(TrainingRun, "record", call=15), pytest.raises(Stopped):
+    # Four folds have finished their five epochs when the job is stopped.
+    with stop_at(TrainingRun, "record", call=25), pytest.raises(Stopped):
         cross_validation.cross_validate_submission(spark, learnable_tables, str(tmp_path))
     rows = keyed(cross_validation.cross_validate_submission(spark, learnable_tables, str(tmp_path)), "row_no")
-    assert Counter(path.name for path in tmp_path.glob("fold_?/state/*")) == {f"v00000{n}": 5 for n in (1, 2, 3)}
+    assert Counter(path.name for path in tmp_path.glob("fold_?/state/*")) == {f"v00000{n}": 5 for n in range(1, 6)}
     assert rows == keyed(cross_validation.cross_validate_submission(spark, learnable_tables), "row_no")
 
     best = read_published(spark, f"{tmp_path}/history").groupBy("fold").max("val_metric").collect()
@@ -259,33 +283,26 @@ def test_cross_validation_sets_bad_rows_aside(spark, odd_tables, tmp_path):
     assert reasons == {"no_tokens": 2, "bad_length": 6, "bad_token": 8, "bad_label": 4, "no_id": 1}
 
 
-def test_a_small_convnet_learns_colours_from_scratch(spark, tmp_path):
-    tints = np.uint8([[200, 0, 0], [0, 200, 0], [0, 0, 200], [200, 200, 0], [0, 200, 200]])
-    rows = [(f"{n}.png", n % 5, png(noise(4, 4, seed=n, top=50) + tints[n % 5])) for n in range(400)]
-    photographs = spark.createDataFrame([*rows, ("cut.png", 0, b"")], "file_path string, label int, file_bytes binary")
-    network = convnet(16, channels=(3, 8, 8), hidden_units=32)
-    start = initial_weights(network, 0)
-    run = deep_training.train_network(
-        photographs, network, start, Schedule(4, 0.005), str(tmp_path), image_size=16, min_shards=2
-    )
-    assert run.history[-1]["train_loss"] < run.history[0]["train_loss"]
-    assert run.best["val_metric"] > 0.9
-
-
-def test_the_full_convnet_trains_every_layer(spark, learnable_tables, tmp_path):
-    deep_training.train_convnet(spark, learnable_tables, str(tmp_path), seed=1, image_size=64)
-    trained = reload_checkpoint(spark, current_version(spark, f"{tmp_path}/state").folder)
-    assert all((values != trained[name]).any() for name, values in initial_weights(convnet(64), 1).items())
-
-
-def test_fine_tuning_changes_every_block_but_not_the_stem(spark, learnable_tables, tmp_path):
-    deep_training.finetune_deep_backbone(spark, learnable_tables, str(tmp_path), image_size=32)
-    trained = reload_checkpoint(spark, current_version(spark, f"{tmp_path}/state").folder)
-    pretrained = brute_force.checkpoint(learnable_tables, "pretrained")
-    assert all((trained[name] == pretrained[name]).all() for name in STEM.shapes())
-    assert [values.any() for name, values in trained.items() if name.endswith("bn3.weight")] == [True] * 33
-
-
-def test_a_residual_network_is_not_trained_over_a_random_frozen_stem(spark, odd_tables, tmp_path):
-    with pytest.raises(ValueError, match="pretrained"):
-        deep_training.train_network_from_folders(spark, "residual", f"{odd_tables}/input_files.parquet", str(tmp_path))
+def test_folds_log_every_batch_and_report_while_they_train(spark, learnable_tables, tmp_path):
+    def logged(out=None):
+        log = cross_validation.cross_validate_training_log(spark, learnable_tables, out, batch_size=5)
+        return keyed(log, "fold", "epoch", "batch_no")
+
+    with stop_at(TrainingRun, "record", call=8), pytest.raises(Stopped):
+        logged(str(tmp_path))
+    early = keyed(read_published(spark, f"{tmp_path}/loss_reports/epoch_1"), "fold", "batch_no")
+    rows = logged(str(tmp_path))
+    assert rows == {key: pytest.approx(row) for key, row in logged().items()}
+
+    n_rows, best = read_published(spark, f"{tmp_path}/folds").count(), Counter()
+    for fold, epoch in product(range(1, 6), range(1, 4)):
+        lines = [row for key, row in sorted(rows.items()) if key[:2] == (fold, epoch)]
+        sizes = [min(5, left) for left in range(n_rows - len(range(fold - 1, n_rows, 5)), 0, -5)]
+        assert [(line["batch_no"], line["n_rows"]) for line in lines] == list(enumerate(sizes))
+        losses = [line["batch_loss"] for line in lines]
+        reported = {line["batch_no"]: line["running_loss"] for line in lines if line["running_loss"] is not None}
+        assert reported == pytest.approx({0: losses[0], 100: np.mean(losses[1:101]), 200: np.mean(losses[101:201])})
+        assert early[fold, 100]["report_line"].startswith(f"Epoch 001/003 | Batch: 101/{len(sizes)} |")
+        (score,) = {line["val_macro_f1"] for line in lines}
+        best[fold] = max(best[fold], score)
+    assert rows[1, 1, 0]["batch_loss"] == pytest.approx(math.log(2)) and best.total() / 5 >= 0.7
