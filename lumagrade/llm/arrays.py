@@ -88,6 +88,10 @@ class Texts:
         self.values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
         self.bounds = bounds - bounds[0]
 
+    def lowered(self) -> pa.Array:
+        """The texts with A-Z in lower case."""
+        return binary_array(self.values | (self.values - ord("A") < 26).view(np.uint8) << 5, self.bounds)
+
     def slices(self, starts: np.ndarray, stops: np.ndarray) -> list[bytes]:
         """The bytes from each start to its stop."""
         data = self.values.tobytes()

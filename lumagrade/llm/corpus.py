@@ -16,6 +16,7 @@ from lumagrade.runtime import reserve_heap, scratch_folder, ship_package, spread
 
 Batches = Iterator[pa.RecordBatch]
 
+_BLOCK_SIZE = 1 << 20
 _LAST_ID = 2**63 - 1
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -86,10 +87,11 @@ def map_blocks(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], dict],
     schema: str | StructType,
-    block_size: int = 1 << 20,
+    scale: float = 1,
     sized_by: str = "text",
 ) -> DataFrame:
-    """Apply ``work`` to blocks of whole rows that hold about ``block_size`` bytes or items of one column."""
+    """Apply ``work`` to blocks of whole rows that hold about ``scale`` million bytes or items of one column."""
+    block_size = int(scale * _BLOCK_SIZE)
 
     def run(batches: Batches) -> Iterator[dict]:
         for batch in batches:

@@ -18,12 +18,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumagrade.llm.arrays import Words, bounds_of, mix, owners, ranges, run_bounds, window_hashes
+from lumagrade.llm.arrays import Texts, Words, bounds_of, mix, owners, ranges, run_bounds, window_hashes
 from lumagrade.llm.components import smallest_reachable
 from lumagrade.llm.corpus import (
     Batches,
@@ -197,7 +196,7 @@ def _compare(members: DataFrame, sets: DataFrame, rule: _Rule, tile_size: int) -
 
 def _sets_of(texts: pa.Array, n_words: int) -> list[np.ndarray]:
     """The sorted, distinct shingle hashes of each text."""
-    words = Words(pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string())).view(pa.large_binary()))
+    words = Words(Texts(texts).lowered())
     lengths = np.diff(words.bounds)
     slots = bounds_of(np.maximum(lengths, n_words))
     padded = np.zeros(slots[-1], np.uint64)

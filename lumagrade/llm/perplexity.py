@@ -29,7 +29,6 @@ from lumagrade.runtime import task_count
 # A message holds counts of the order ``level``, a block's n-grams, or the block's other columns.
 _MESSAGES = "shard long, copy long, level long, block long, grams binary, counts binary, roster binary"
 _REQUEST, _ROSTER = 0, -1
-_BLOCK_BYTES = 4 << 20
 _COUNTS_PER_MESSAGE_SET = 500_000
 _REQUESTS_PER_COUNT = 8
 # Costs are whole numbers of such parts of a nat, so their sum does not depend on its order.
@@ -98,7 +97,7 @@ def perplexities(
 
     # Sorted, a partition is cut into the same blocks when a lost task is run again.
     numbered = texts.sortWithinPartitions("row_key").withColumn("place", F.monotonically_increasing_id())
-    requests = map_blocks(numbered, partial(join.requests, n_copies), _MESSAGES, _BLOCK_BYTES)
+    requests = map_blocks(numbered, partial(join.requests, n_copies), _MESSAGES, scale=4)
     counts = (map_batches(rows, partial(join.counts, n_copies, k), _MESSAGES) for k, rows in model.counts.items())
     shards = reduce(DataFrame.union, counts, requests).repartition(task_count(docs.sparkSession), "shard", "copy")
     counts_first = shards.sortWithinPartitions("shard", "copy", F.desc("level"))

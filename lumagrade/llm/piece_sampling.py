@@ -43,7 +43,7 @@ def decode_pieces(rows: DataFrame, pieces: Pieces) -> DataFrame:
     """
     rows = rows.drop("text")
     decode = partial(_decode_block, pa.array([*pieces.spellings, b""]))
-    decoded = map_blocks(rows, decode, StructType(rows.schema.fields[:]).add("text", "binary"), 1 << 18, "piece_ids")
+    decoded = map_blocks(rows, decode, StructType(rows.schema.fields[:]).add("text", "binary"), 0.25, "piece_ids")
     return decoded.withColumn("text", F.col("text").cast("string"))
 
 
