@@ -37,11 +37,11 @@ def mark_improvements(
     )
 
 
-def best_epoch(history: DataFrame, by: Sequence[str], metric: str = "metric") -> DataFrame:
-    """Each run's row with the highest metric, the earliest on ties. Runs that never exceed 0 have none."""
+def best_epoch(history: DataFrame, by: Sequence[str], metric: str = "metric", above: float = 0) -> DataFrame:
+    """Each run's row with the highest metric, the earliest on ties. Runs that are never ``above`` a floor have none."""
     row = F.struct(*(name for name in history.columns if name not in by))
     best = F.min_by(row, F.struct(-F.col(metric), "epoch")).alias("best")
-    return history.where(F.col(metric) > 0).groupBy(*by).agg(best).select(*by, "best.*")
+    return history.where(F.col(metric) > above).groupBy(*by).agg(best).select(*by, "best.*")
 
 
 def early_stop(
@@ -56,11 +56,16 @@ def early_stop(
     ``n_kept`` and ``n_saved`` count the epochs up to and after the stop. Epochs whose metric is
     null are passed over.
     """
-    scores = history.select(*by, "epoch", F.col(metric).alias("metric"), F.isnull(metric).alias("unscored"))
-    in_run = Window.partitionBy(*by).orderBy("unscored", "epoch")
+    block = F.floor(F.col("epoch") / block_epochs).alias("block")
+    scores = history.select(*by, block, "epoch", F.col(metric).alias("metric"))
+    return stop_decisions(deciding_epochs(scores, [*by, "block"], lookback), by, lookback)
+
+
+def stop_decisions(deciding: DataFrame, by: Sequence[str], lookback: int, *aggregates: Column) -> DataFrame:
+    """The result of ``early_stop`` from the ``deciding_epochs`` of each run's blocks, with any further aggregates."""
+    in_run = Window.partitionBy(*by).orderBy(F.isnull("metric"), "epoch")
     return (
-        _deciding_epochs(scores, by, lookback, block_epochs)
-        .withColumn("falls", F.coalesce("falls", _falls(in_run, lookback)))
+        deciding.withColumn("falls", F.coalesce("falls", _falls(in_run, lookback)))
         .withColumn("stop_epoch", F.expr("min(if(falls, epoch, NULL))").over(in_run))
         .withColumn("kept", F.expr("coalesce(epoch <= stop_epoch, true)"))
         .groupBy(*by)
@@ -70,20 +75,21 @@ def early_stop(
             F.expr("int(sum(if(kept, 0, n_epochs))) AS n_saved"),
             F.expr("min_by(epoch, struct(-metric, epoch)) FILTER (WHERE kept AND metric > 0) AS best_epoch"),
             F.expr("max(metric) FILTER (WHERE kept AND metric > 0) AS best_metric"),
+            *aggregates,
         )
     )
 
 
-def _deciding_epochs(scores: DataFrame, by: Sequence[str], lookback: int, block_epochs: int) -> DataFrame:
+def deciding_epochs(scores: DataFrame, block_key: Sequence[str], lookback: int) -> DataFrame:
     """Thin each block out to the epochs that can decide a run's stop and its best epoch.
 
     Those are both ends of the block, the first epoch that ``falls`` within it, and the best one
     before that. ``n_epochs`` counts a remaining epoch and those dropped just before it.
     """
-    block = Window.partitionBy(*by, "block", "unscored")
+    block = Window.partitionBy(*block_key, "unscored")
     in_block = block.orderBy("epoch")
     return (
-        scores.withColumn("block", F.floor(F.col("epoch") / block_epochs))
+        scores.withColumn("unscored", F.isnull("metric"))
         .withColumns(
             {
                 "place": F.row_number().over(in_block),
@@ -95,7 +101,7 @@ def _deciding_epochs(scores: DataFrame, by: Sequence[str], lookback: int, block_
         .withColumn("best", F.expr("min_by(epoch, if(first_fall IS NULL, struct(-metric, epoch), NULL))").over(block))
         .where(f"place <= {lookback} OR near_end OR epoch = first_fall OR epoch = best")
         .withColumn("n_epochs", F.col("place") - F.lag("place", default=0).over(in_block))
-        .selectExpr(*by, "epoch", "metric", "unscored", "falls", "if(unscored, 0, n_epochs) AS n_epochs")
+        .selectExpr(*block_key, "epoch", "metric", "falls", "if(unscored, 0, n_epochs) AS n_epochs")
     )
 
 

@@ -1,14 +1,15 @@
 """Where streams come from, and how they are run."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lumagrade.sources.keyed_table import KeyedTable
+from lumagrade.sources.filesystem import exists
 from lumagrade.sources.outputs import read_parquet
-from lumagrade.sources.tables import SCHEMAS
+from lumagrade.sources.tables import SCHEMAS, no_rows
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -46,11 +47,32 @@ def appending(rows: DataFrame, target: str, partition_by: str) -> StreamJob:
     )
 
 
-def upserting(changes: DataFrame, target: str, table: KeyedTable, apply: Callable[[DataFrame], object]) -> StreamJob:
-    """Hand each micro-batch's changed rows to ``apply``, which brings ``table`` up to date."""
+def upserting(
+    aggregate: DataFrame,
+    target: str,
+    key: Sequence[str],
+    prepare: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+    finish: Callable[[DataFrame], DataFrame] = lambda current: current,
+) -> StreamJob:
+    """Append what ``prepare`` makes of each micro-batch's changed rows to ``<target>/results``, with the ``batch_id``.
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        apply(batch)
+    Readers take each key's row of the highest batch and pass it to ``finish``. A batch that is repeated
+    after a stop therefore does no harm, and none has to read or list what the earlier ones wrote.
+    """
+    spark, folder = aggregate.sparkSession, f"{target}/results"
+
+    def stamped(changed: DataFrame, batch_id: int) -> DataFrame:
+        return prepare(changed).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        stamped(changed, batch_id).write.parquet(folder, mode="append")
+
+    def results() -> DataFrame:
+        versions = stamped(no_rows(spark, aggregate.schema.toNullable().toDDL()), 0)
+        if exists(spark, folder):
+            versions = read_parquet(spark, folder, versions.schema)
+        latest = (F.max_by(name, "batch_id").alias(name) for name in versions.drop(*key, "batch_id").columns)
+        return finish(versions.groupBy(*key).agg(*latest))
 
-    writer = changes.writeStream.outputMode("update").foreachBatch(write_batch)
-    return StreamJob(writer.option("checkpointLocation", f"{target}/progress"), table.read)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(write_batch)
+    return StreamJob(writer.option("checkpointLocation", f"{target}/progress"), results)

@@ -1,98 +1,112 @@
 """Follow running training jobs through their logs.
 
-A line may arrive twice, late or rewritten, and none is too late. The results are computed by
-the same operators as the batch reports, so they agree with those whatever the order and size of
-the deliveries, and a large run is shared among tasks just as it is there.
+A line may arrive twice, late or rewritten, and none is too late. Spark's state keeps the lines of
+each group, such as an epoch, in *blocks* of bounded size. A delivery reads only the blocks that it
+touches, summarises them anew with the operators of the batch reports, and upserts a row for each.
+Most groups are one block; the rows of a larger one are combined when the results are read.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumagrade.functions.scores import finite_or_null
-from lumagrade.operators.history import early_stop
+from lumagrade.operators.history import deciding_epochs, stop_decisions
 from lumagrade.operators.joins import lookup
 from lumagrade.operators.labels import manifest_labels
-from lumagrade.operators.log_lines import EPOCH, IMAGE_LINE, RUN, scored_test_rows, usable_prediction
+from lumagrade.operators.log_lines import EPOCH, IMAGE_LINE, RUN, current_lines, scored_test_rows, usable_prediction
 from lumagrade.operators.metrics import average_folds, loss_totals, with_mean_loss
 from lumagrade.runtime import materialise
 from lumagrade.settings import N_FOLDS, STOP_LOOKBACK
-from lumagrade.sources.keyed_table import KeyedTable
+from lumagrade.sources.outputs import RunFolder
 from lumagrade.streaming.jobs import StreamJob, upserting
 
+BLOCK_LINES = 4096
 
-def follow_epoch_loss(batch_log: DataFrame, target: str) -> StreamJob:
+
+def follow_epoch_loss(batch_log: DataFrame, target: str, block_lines: int = BLOCK_LINES) -> StreamJob:
     """Keep every epoch's mean training loss per row up to date."""
+    RunFolder(batch_log.sparkSession, target, {"block_lines": block_lines})
+    block = F.floor(F.col("batch_no") / block_lines).alias("block")
+    lines = batch_log.select(*EPOCH, block, "batch_no", "log_id", "n_rows", "loss")
 
-    def summarise(batches: DataFrame) -> DataFrame:
-        return with_mean_loss(loss_totals(batches, EPOCH))
+    def combine(blocks: DataFrame) -> DataFrame:
+        return with_mean_loss(_added_up(blocks, EPOCH))
 
-    lines = batch_log.select(*EPOCH, "batch_no", "log_id", "n_rows", "loss")
-    return _follow_groups(lines, EPOCH, "batch_no", summarise, target)
+    return _follow_blocks(lines, EPOCH, "batch_no", loss_totals, combine, target)
 
 
-def follow_early_stop(epoch_log: DataFrame, target: str, lookback: int = STOP_LOOKBACK) -> StreamJob:
+def follow_early_stop(
+    epoch_log: DataFrame, target: str, lookback: int = STOP_LOOKBACK, block_lines: int = BLOCK_LINES
+) -> StreamJob:
     """Keep each run and fold's best epoch and stop decision up to date. Late or rewritten lines revise them."""
+    RunFolder(epoch_log.sparkSession, target, {"block_lines": block_lines, "lookback": lookback})
+    block = F.floor(F.col("epoch") / block_lines).alias("block")
+    lines = epoch_log.where("phase = 'val'").select(*EPOCH, block, "log_id", finite_or_null("metric").alias("metric"))
 
-    def summarise(history: DataFrame) -> DataFrame:
-        decisions = early_stop(history, RUN, lookback=lookback)
-        return decisions.selectExpr(*RUN, "n_kept + n_saved AS n_lines", "stop_epoch", "best_epoch", "best_metric")
-
-    lines = epoch_log.where("phase = 'val'").select(*EPOCH, "log_id", finite_or_null("metric").alias("metric"))
-    return _follow_groups(lines, RUN, "epoch", summarise, target, withdrawn=F.col("n_lines") == 0)
+    def summarise(history: DataFrame, key: Sequence[str]) -> DataFrame:
+        deciding = F.collect_list(F.struct("epoch", "metric", "falls", "n_epochs")).alias("deciding")
+        return stop_decisions(deciding_epochs(history, key, lookback), key, lookback, deciding)
 
+    def combine(blocks: DataFrame) -> DataFrame:
+        counted = blocks.withColumn("n_blocks", F.count("*").over(Window.partitionBy(*RUN)))
+        long_runs = stop_decisions(counted.where("n_blocks > 1").select(*RUN, F.inline("deciding")), RUN, lookback)
+        decisions = counted.where("n_blocks = 1").select(long_runs.columns).union(long_runs)
+        columns = ["n_kept + n_saved AS n_lines", "stop_epoch", "best_epoch", "best_metric"]
+        return decisions.selectExpr(*RUN, *columns).where("n_lines > 0")
 
-def follow_validation_accuracy(image_logits: DataFrame, manifest: DataFrame, target: str) -> StreamJob:
-    """Keep every run and epoch's validation accuracy up to date."""
-    group = ["run_id", "epoch"]
+    return _follow_blocks(lines, RUN, "epoch", summarise, combine, target)
 
-    def summarise(images: DataFrame) -> DataFrame:
-        counts = [F.count("correct").alias("n_images"), F.count_if("correct").alias("n_correct")]
-        percentage = F.try_divide(100 * F.col("n_correct"), "n_images")
-        return images.groupBy(*group).agg(*counts).withColumn("accuracy_pct", percentage)
 
+def follow_validation_accuracy(
+    image_logits: DataFrame, manifest: DataFrame, target: str, block_lines: int = BLOCK_LINES
+) -> StreamJob:
+    """Keep every run and epoch's validation accuracy up to date. The first start fixes how ids are dealt to blocks."""
+    group, labels = ["run_id", "epoch"], materialise(manifest_labels(manifest))
+    folder = RunFolder(manifest.sparkSession, target, {"block_lines": block_lines})
+    n_blocks = folder.facts("blocks", lambda: {"n": max(1, math.ceil(labels.count() / block_lines))})["n"]
     predicted = image_logits.select(*IMAGE_LINE, "log_id", usable_prediction().alias("prediction"))
-    labelled = lookup(predicted, materialise(manifest_labels(manifest)), "id_code")
-    lines = labelled.selectExpr(*IMAGE_LINE, "log_id", "prediction = diagnosis AS correct")
-    return _follow_groups(lines, group, "id_code", summarise, target, withdrawn=F.col("n_images") == 0)
+    lines = lookup(predicted, labels, "id_code").selectExpr(
+        *IMAGE_LINE, f"pmod(hash(id_code), {n_blocks}) AS block", "log_id", "prediction = diagnosis AS correct"
+    )
 
+    def summarise(images: DataFrame, key: Sequence[str]) -> DataFrame:
+        return images.groupBy(*key).agg(F.count("correct").alias("n_images"), F.count_if("correct").alias("n_correct"))
 
-def follow_fold_ensemble(fold_logits: DataFrame, target: str, n_folds: int = N_FOLDS, cut: float = 0.5) -> StreamJob:
-    """Publish a test row's averaged prediction once all folds have scored it; a rewritten line may withdraw it.
+    def combine(blocks: DataFrame) -> DataFrame:
+        epochs = _added_up(blocks, group).where("n_images > 0")
+        return epochs.withColumn("accuracy_pct", F.expr("100 * n_correct / n_images"))
 
-    A test row has one line per fold, so the stream's own state holds all that is needed.
-    """
+    return _follow_blocks(lines, group, "id_code", summarise, combine, target)
+
+
+def follow_fold_ensemble(fold_logits: DataFrame, target: str, n_folds: int = N_FOLDS, cut: float = 0.5) -> StreamJob:
+    """Publish a test row's averaged prediction once all folds have scored it; a rewritten line may withdraw it."""
     key = ["run_id", "qid"]
-    schema = "run_id bigint, qid string, probability double, prediction int"
-    table = KeyedTable(fold_logits.sparkSession, f"{target}/results", schema, key)
-    averaged = average_folds(scored_test_rows(fold_logits, n_folds), key, n_folds, cut)
-    return upserting(averaged, target, table, lambda rows: table.upsert(rows, withdrawn=F.isnull("probability")))
+    averaged = average_folds(scored_test_rows(fold_logits, n_folds), key, n_folds, cut).drop("n_folds")
+    return upserting(averaged, target, key, finish=lambda rows: rows.where("probability IS NOT NULL"))
 
 
-def _follow_groups(
+def _follow_blocks(
     lines: DataFrame,
     group: Sequence[str],
     line: str,
-    summarise: Callable[[DataFrame], DataFrame],
+    summarise: Callable[[DataFrame, Sequence[str]], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
     target: str,
-    withdrawn: Column | None = None,
 ) -> StreamJob:
-    """Keep the lines in ``<target>/lines``, and summarise anew only the groups that a delivery touches.
-
-    A group can be of any size, so it is not held in stream state, where one task would own it.
-    Summarising anew also means that a rewritten value leaves no rounding trace in a sum.
-    """
-    spark = lines.sparkSession
-    stored = KeyedTable(spark, f"{target}/lines", _columns(lines), [*group, line], newest_by="log_id")
-    results = KeyedTable(spark, f"{target}/results", _columns(summarise(stored.read())), group)
+    """Summarising a block anew, rather than adjusting its sums, lets a rewritten value leave no rounding trace."""
+    key = [*group, "block"]
+    values = [name for name in lines.columns if name not in (*key, line, "log_id")]
+    blocks = lines.groupBy(*key).agg(F.collect_set(F.struct(line, "log_id", *values)).alias("versions"))
 
-    def apply(delivery: DataFrame) -> None:
-        touched = stored.upsert(delivery).select(*group)
-        results.upsert(summarise(stored.read_groups(touched)), withdrawn)
+    def summarise_touched(touched: DataFrame) -> DataFrame:
+        return summarise(current_lines(touched.select(*key, F.inline("versions")), [*key, line], values), key)
 
-    return upserting(lines, target, results, apply)
+    return upserting(blocks, target, key, summarise_touched, combine)
 
 
-def _columns(rows: DataFrame) -> str:
-    return rows.schema.toNullable().toDDL()
+def _added_up(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
+    return blocks.groupBy(*group).agg(*(F.sum(name).alias(name) for name in blocks.drop(*group, "block").columns))

@@ -12,7 +12,6 @@ from lumagrade.operators.labels import manifest_labels
 from lumagrade.operators.scoring import Grader
 from lumagrade.operators.stores import TEST_STORE, TRAIN_STORE, flat_store
 from lumagrade.runtime import materialise
-from lumagrade.sources.keyed_table import KeyedTable
 from lumagrade.streaming.jobs import StreamJob, appending, upserting
 
 NO_CLASS = -1
@@ -47,6 +46,5 @@ def follow_channel_stats(files: DataFrame, target: str) -> StreamJob:
     """Keep each sending site's pixel statistics up to date. The state is four sums per site and channel."""
     pngs = files.where(is_png("file_path")).selectExpr("coalesce(uploader, 'unknown') AS uploader", "file_bytes")
     sums = transform_images(pngs, PNG_FILES, [to_rgb], [CHANNEL_SUMS]).where("fault IS NULL")
-    schema = "uploader string, channel string, n_images bigint, n_pixels bigint, mean_255 double, std_255 double"
-    table = KeyedTable(files.sparkSession, f"{target}/results", schema, ["uploader", "channel"])
-    return upserting(channel_stats(sums, ["uploader"]), target, table, table.upsert)
+    stats = channel_stats(sums, ["uploader"]).drop("mean_unit", "std_unit")
+    return upserting(stats, target, ["uploader", "channel"])

@@ -4,9 +4,9 @@ from collections import defaultdict
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from lumagrade.plans import evaluation, history, scoring
-from lumagrade.sources import keyed_table
 from lumagrade.sources.tables import read_table
 from lumagrade.streaming import logs, photographs
 from lumagrade.streaming.jobs import read_arrivals
@@ -15,7 +15,7 @@ from tests.support import brute_force
 from tests.support.builders import noise, png, write_files, write_table
 from tests.support.compare import assert_same_rows, keyed, rows_of, table_rows
 from tests.support.odd_tables import BROKEN_FILES
-from tests.support.stops import stop_at
+from tests.support.stops import Stopped
 
 
 @pytest.fixture
@@ -102,15 +102,20 @@ def test_fold_averages(spark, odd_tables, in_deliveries):
     assert_same_rows(in_deliveries("fold_ensemble", "fold_logits"), rows_of(batch))
 
 
-def test_epoch_loss_with_a_stop_between_its_two_writes(spark, odd_tables, tmp_path):
+def test_epoch_loss_with_a_stop_right_after_a_write(spark, odd_tables, tmp_path, monkeypatch):
     rows = table_rows(odd_tables, "batch_log")
     for part in range(3):
         arrivals = write_table(tmp_path / "in", "batch_log", rows[part::3], f"part{part}")
 
     def job():
-        return logs.follow_epoch_loss(read_arrivals(spark, arrivals, "batch_log", 1), f"{tmp_path}/out")
+        return logs.follow_epoch_loss(read_arrivals(spark, arrivals, "batch_log", 1), f"{tmp_path}/out", 50)
 
-    with stop_at(keyed_table, "commit", call=4), pytest.raises(StreamingQueryException):
+    def write_and_stop(writer, path, mode):
+        writer.save(path, "parquet", mode)
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(DataFrameWriter, "parquet", write_and_stop)
         job().catch_up()
     assert_same_rows(job().catch_up(), rows_of(history.epoch_loss_from_batches(spark, odd_tables)))
 
@@ -121,12 +126,43 @@ def test_validation_accuracy_without_a_broadcast(spark, odd_tables, tmp_path, co
     for part in range(3):
         arrivals = write_table(tmp_path / "in", "image_logits", rows[part::3], f"part{part}")
         stream = read_arrivals(spark, arrivals, "image_logits")
-        results = logs.follow_validation_accuracy(stream, manifest, f"{tmp_path}/out").catch_up()
+        results = logs.follow_validation_accuracy(stream, manifest, f"{tmp_path}/out", block_lines=5).catch_up()
     assert_same_rows(results, rows_of(evaluation.validation_loss_accuracy(spark, odd_tables).drop("accuracy", "loss")))
 
 
-def test_totals_stay_whole_once_deliveries_are_merged(deliver, monkeypatch):
-    monkeypatch.setattr(keyed_table, "_MERGE_EVERY", 2)
+def test_early_stop_decisions_across_blocks(spark, odd_tables, tmp_path):
+    arrivals = write_table(tmp_path / "in", "epoch_log", table_rows(odd_tables, "epoch_log"))
+    job = logs.follow_early_stop(read_arrivals(spark, arrivals, "epoch_log"), f"{tmp_path}/out", 2, block_lines=6)
+    assert job.results().count() == 0
+    batch = history.early_stop_epochs(spark, odd_tables, 2).selectExpr("*", "n_kept + n_saved AS n_lines")
+    assert_same_rows(job.catch_up(), rows_of(batch.drop("n_kept", "n_saved")))
+
+
+def test_a_delivery_costs_what_it_touches_however_long_the_history(spark, tmp_path, configure):
+    # Each delivery brings a new run, the next block of one endless epoch, and a late line of an old run.
+    configure({"spark.sql.shuffle.partitions": "1"})
+    for n in range(1, 37):
+        lines = [(10 * n + k, n, 0, 1, k, 16, 1.0) for k in range(3)]
+        lines += [(1000 * n + k, 0, 0, 1, 10 * n + k, 16, 2.0) for k in range(10)]
+        lines += [(10 * n + 9, (n + 1) // 2, 0, 1, 0, 16, 4.0)]
+        arrivals = write_table(tmp_path / "in", "batch_log", lines, f"part{n:02}")
+    job = logs.follow_epoch_loss(read_arrivals(spark, arrivals, "batch_log", 1), f"{tmp_path}/out", block_lines=10)
+    # Made up to be unreadable: a delivery that read the earlier results would fail on it.
+    write_files(tmp_path / "out/results", {"trap.parquet": b"no Parquet"})
+    query = job.writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    (tmp_path / "out/results/trap.parquet").unlink()
+
+    states = [progress.stateOperators[0] for progress in query.recentProgress]
+    assert len(states) == 36 and states[-1].numRowsTotal == 72
+    assert max(state.numRowsUpdated for state in states) == 3
+    reads = [state.customMetrics["rocksdbGetCount"] for state in states]
+    assert 0 < max(reads[18:]) <= max(reads[:18])
+    expected = {0: 2.0} | dict.fromkeys(range(1, 19), 2.0) | dict.fromkeys(range(19, 37), 1.0)
+    assert dict(job.results().select("run_id", "loss").collect()) == expected
+
+
+def test_an_epoch_of_several_blocks_is_added_up(deliver):
     deliver("epoch_loss", "batch_log", (1, 7, 0, 1, 0, 16, 1.0), (3, 8, 0, 1, 0, 16, 3.0))
     totals = deliver("epoch_loss", "batch_log", (4, 8, 0, 1, 5000, 16, 5.0))
     assert totals == [(7, 0, 1, 1, 0, 16, 1.0), (8, 0, 1, 2, 0, 32, 4.0)]
