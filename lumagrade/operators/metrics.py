@@ -22,6 +22,21 @@ def accuracy(label: str, prediction: str = "prediction", percent: bool = False)
     return F.expr(f"try_divide({100 if percent else 1} * count_if({prediction} = {label}), count(*))")
 
 
+def quadratic_kappa(label: str, prediction: str = "prediction") -> Column:
+    """Aggregate: 1 minus the mean squared error over that of all label-prediction pairings; null if that is 0.
+
+    The pairings follow from a few sums, which are combined as exact decimals.
+    """
+
+    def total(term: str) -> str:
+        return f"cast(sum({term}) AS decimal(18, 0))"
+
+    observed = f"{total('1')} * {total(f'({label} - {prediction}) * ({label} - {prediction})')}"
+    squares = total(f"{label} * {label} + {prediction} * {prediction}")
+    by_chance = f"{total('1')} * {squares} - {total(f'2 * {label}')} * {total(prediction)}"
+    return F.expr(f"1 - try_divide(double({observed}), double({by_chance}))")
+
+
 def confusion_cells(label: str, prediction: str = "prediction", n_classes: int = N_GRADES) -> Column:
     """Aggregate: every pair of true and predicted class with its ``count``, as a list of structs."""
     cells = (

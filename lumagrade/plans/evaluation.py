@@ -1,5 +1,7 @@
 """Evaluate earlier runs by the logits that they saved."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,11 @@ from lumagrade.operators.metrics import (
     f1,
     macro_f1,
     occurring_f1s,
+    quadratic_kappa,
     sweep_thresholds,
     threshold_rank,
 )
+from lumagrade.operators.ordering import with_position
 from lumagrade.operators.sequences import binary_labelled
 from lumagrade.plans.inputs import training_labels
 from lumagrade.runtime import output_folder
@@ -35,6 +39,7 @@ __all__ = [
     "confusion_counts",
     "macro_f1_by_epoch",
     "best_epoch_class_report",
+    "rank_runs_by_kappa",
     "fold_validation_metrics",
     "out_of_fold_predictions",
     "threshold_sweep",
@@ -98,6 +103,16 @@ def best_epoch_class_report(spark: SparkSession, tables: str) -> DataFrame:
     return grades.select("run_id", "diagnosis", "best_epoch", "outcome.*", f1(F.col("outcome")).alias("f1"))
 
 
+def rank_runs_by_kappa(spark: SparkSession, tables: str) -> DataFrame:
+    """Rank runs by their best epoch's quadratic weighted kappa, in which far-off grades cost more than near misses."""
+    kappa = F.round(quadratic_kappa("diagnosis"), SCORE_DECIMALS).alias("kappa")
+    epochs = _graded_lines(spark, tables).groupBy(*_RUN_EPOCH).agg(F.count("*").alias("n_images"), kappa)
+    best = best_epoch(epochs, ["run_id"], "kappa", above=-math.inf).withColumn("shortfall", -F.col("kappa"))
+    placed = with_position(best, ["shortfall", "run_id"], "place")
+    ranks = placed.groupBy("kappa").agg(F.expr("min(place) + 1 AS run_rank"))
+    return lookup(placed, ranks, "kappa").selectExpr("run_id", "epoch AS best_epoch", "n_images", "kappa", "run_rank")
+
+
 def fold_validation_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Compute binary loss, confusion counts and macro-F1 for every fold and epoch of cross-validation runs."""
     lines = _held_out(spark, tables).withColumn("prediction", threshold(sigmoid("logit")))
