@@ -24,23 +24,33 @@ _PASSES = {
 }
 _NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
 _BAND_ROWS = 1024
+# No byte of a deflate stream stands for more bytes than this.
+_MAX_INFLATION = 1032
 
 
 class UnreadableImage(ValueError):
     """The bytes are not a complete PNG."""
 
 
-def decode_png(data: bytes | None) -> np.ndarray:
+class ImageTooLarge(RuntimeError):
+    """An image has more pixels than the caller allows. That says nothing against the file."""
+
+
+def decode_png(data: bytes | None, max_pixels: int = MAX_PIXELS) -> np.ndarray:
     """Return uint8 pixels as (row, column, channel): grey, grey and alpha, RGB or RGBA."""
     chunks = _read_chunks(data)
     width, height, depth, colour, _, _, interlace = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
     samples, depths = _COLOUR_TYPES.get(colour, (0, ()))
-    if depth not in depths or interlace not in _PASSES or not 0 < width * height <= MAX_PIXELS:
+    compressed = chunks.get(b"IDAT", b"")
+    if depth not in depths or interlace not in _PASSES or width * height == 0:
         raise UnreadableImage("invalid header")
+    if width * height * samples * depth > 8 * _MAX_INFLATION * len(compressed):
+        raise UnreadableImage("too little pixel data for the size in the header")
+    if width * height > max_pixels:
+        raise ImageTooLarge(f"an image of {width} x {height} pixels exceeds max_pixels={max_pixels}")
 
     image = np.empty((height, width, samples), np.uint8)
     inflater = zlib.decompressobj()
-    compressed = chunks.get(b"IDAT", b"")
     for top, left, down, across in _PASSES[interlace]:
         target = image[top::down, left::across]
         if target.size == 0:

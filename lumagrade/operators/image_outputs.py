@@ -3,7 +3,7 @@
 A full-size tensor is 1.2 MB. Asking only for what is needed keeps it inside the Python worker.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +35,16 @@ def network_output(name: str, network: Callable[[np.ndarray], np.ndarray]) -> Ou
     return Output(f"{name} array<float>", compute)
 
 
+def tensor_bytes(tensor: np.ndarray) -> bytes:
+    """Little-endian single-precision numbers, which Spark moves and stores many times faster than a list."""
+    return tensor.astype("<f4", copy=False).tobytes()
+
+
+def as_tensor(shape: Sequence[int], values: bytes) -> np.ndarray:
+    """A stored tensor as an array."""
+    return np.frombuffer(values, "<f4").reshape(shape)
+
+
 SIZE = measure("height int, width int", lambda image: image.shape[0], lambda image: image.shape[1])
 CHANNEL_COUNT = measure("channels int", lambda image: image.shape[2])
 PIXELS = measure("pixels binary", np.ndarray.tobytes)
@@ -42,7 +52,7 @@ IMAGE = (SIZE, CHANNEL_COUNT, PIXELS)
 PNG = measure("file_bytes binary", encode_png)
 
 SHAPE = measure("shape array<int>", np.shape)
-VALUES = measure("values array<float>", lambda tensor: tensor.astype(np.float32, copy=False).ravel())
+VALUES = measure("values binary", tensor_bytes)
 TENSOR = (SHAPE, VALUES)
 
 VALUE_COUNT = measure("n_values bigint", np.size)

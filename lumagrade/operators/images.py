@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -9,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from lumagrade.functions.png import UnreadableImage, decode_png
-from lumagrade.operators.image_outputs import Output
+from lumagrade.functions.png import MAX_PIXELS, UnreadableImage, decode_png
+from lumagrade.operators.image_outputs import Output, as_tensor, tensor_bytes
 from lumagrade.operators.steps import Compose, Steps
 from lumagrade.runtime import reserve_heap, ship_package, task_count
 
@@ -35,9 +36,18 @@ class Source:
         return zip(*(rows[name].to_numpy(zero_copy_only=False) for name in self.columns))
 
 
-def _read_png(row: dict, data: bytes | None) -> np.ndarray | None:
+def png_files(max_pixels: int = MAX_PIXELS) -> Source:
+    """PNG files. An unreadable one keeps its row, with the reason in ``fault`` and null outputs.
+
+    One with more than ``max_pixels`` fails the job with ``ImageTooLarge``, before it can exhaust a worker's memory.
+    """
+    reports = "fault string, faulty_bytes binary, source_channels int"
+    return Source(("file_bytes",), partial(_read_png, max_pixels), reports)
+
+
+def _read_png(max_pixels: int, row: dict, data: bytes | None) -> np.ndarray | None:
     try:
-        image = decode_png(data)
+        image = decode_png(data, max_pixels)
     except UnreadableImage as error:
         row.update(fault=str(error), faulty_bytes=data)
         return None
@@ -55,14 +65,13 @@ def _read_raster(row: dict, height: int, width: int, channels: int, data: bytes
 
 _IMAGE_COLUMNS = ("height", "width", "channels", "pixels")
 
-# An unreadable file keeps its row, with the reason in ``fault`` and null outputs.
-PNG_FILES = Source(("file_bytes",), _read_png, "fault string, faulty_bytes binary, source_channels int")
+PNG_FILES = png_files()
 # Sound rasters as image readers hand them over: grey, BGR or BGRA. They are read as grey or RGB.
 # A row whose pixels are null keeps its place, with null outputs.
 RASTERS = Source(_IMAGE_COLUMNS, _read_raster)
 # What the outputs IMAGE and TENSOR produce.
 IMAGES = Source(_IMAGE_COLUMNS, _read_image)
-TENSORS = Source(("shape", "values"), lambda row, shape, values: values.reshape(shape))
+TENSORS = Source(("shape", "values"), lambda row, shape, values: as_tensor(shape, values))
 
 
 def is_sound() -> Column:
@@ -101,19 +110,24 @@ def stack_tensors(rows: pa.Table, source: Source, steps: Steps) -> np.ndarray:
     return np.stack([transform(source.read(row, *values), row) for row, values in zip(parameters, source.values(rows))])
 
 
-def tensor_batches(rows: DataFrame, source: Source, steps: Steps, label: str, order: str) -> DataFrame:
-    """One row per ``batch_no`` with its ``labels`` and the ``shape`` and ``values`` of its stacked tensors.
+def tensor_batches(rows: DataFrame, source: Source, steps: Steps, label: str, order: str, summary: Output) -> DataFrame:
+    """Per ``batch_no``: its ``labels``, the ``shape`` and ``values`` of its stacked tensors, and its ``members``.
 
-    Images are grouped while they are still bytes, so no tensor is shuffled.
+    A member holds its row's other columns and its tensor's ``summary``. Images are grouped while they
+    are still bytes, so no tensor is shuffled.
     """
     ship_package(rows.sparkSession)
-    schema = StructType.fromDDL("batch_no bigint, labels array<int>, shape array<int>, values array<float>")
-    arrow_schema = to_arrow_schema(schema)
+    measured = StructType.fromDDL(summary.columns)
+    member = StructType(rows.drop(*source.columns).schema.fields + measured.fields)
+    schema = StructType.fromDDL("batch_no bigint, labels array<int>, shape array<int>, values binary")
+    arrow_schema = to_arrow_schema(schema.add("members", ArrayType(member.toNullable())))
 
     def collate(batch: pa.Table) -> pa.Table:
         batch = batch.sort_by(order)
-        tensors = stack_tensors(batch, source, steps).astype(np.float32, copy=False)
-        values = [batch["batch_no"][0].as_py(), batch[label].to_pylist(), tensors.shape, tensors.ravel()]
+        tensors = stack_tensors(batch, source, steps)
+        described = zip(batch.drop_columns(list(source.columns)).to_pylist(), summary.compute(list(tensors)))
+        members = [row | dict(zip(measured.names, values)) for row, values in described]
+        values = [batch["batch_no"][0].as_py(), batch[label].to_pylist(), tensors.shape, tensor_bytes(tensors), members]
         return pa.table([[value] for value in values], schema=arrow_schema)
 
     return rows.repartition(task_count(rows.sparkSession), "batch_no").groupBy("batch_no").applyInArrow(collate, schema)

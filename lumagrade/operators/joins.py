@@ -7,12 +7,15 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from lumagrade.runtime import byte_setting, collect_at_most, task_count
 
 _MIN_HOT_ROWS = 256
 # A hot key is cut finer than one part per task's share, because parts land on tasks by hash.
 _PARTS_PER_SHARE = 4
+# Words of 64 bits in a Bloom filter: 32 MB at most, and about 7% false hits at twenty million keys.
+_FILTER_WORDS = 1 << 21
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -20,10 +23,18 @@ def fits_broadcast(table: DataFrame) -> bool:
 
     Spark's own estimate goes by file size, which says little about a few columns beside photographs.
     """
-    measured = table.agg(F.expr("sum(octet_length(to_json(struct(*))))")).first()[0]
+    measured = table.agg(F.sum(sum(map(_value_bytes, table.schema)))).first()[0]
     return (measured or 0) <= byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
+def _value_bytes(field: StructField) -> Column:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return 8 + F.zeroifnull(F.octet_length(field.name))
+    if not isinstance(field.dataType, AtomicType):
+        raise ValueError(f"{field.name} is nested, so its table is not narrow")
+    return F.lit(8)
+
+
 def narrow_side(table: DataFrame) -> DataFrame:
     """Prepare the narrow side of a join with photographs.
 
@@ -48,6 +59,17 @@ def subset(rows: DataFrame, ids: DataFrame, key: str, keep: bool = True) -> Data
     return lookup(rows, ids.select(key).distinct(), key, "left_semi" if keep else "left_anti")
 
 
+def possibly_among(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Drop, where they lie, nearly all rows whose key is not among ``ids``, so that a join need not shuffle them.
+
+    The ids go into a Bloom filter, which is small enough to broadcast however many they are.
+    """
+    word = F.expr(f"pmod(xxhash64({key}), {_FILTER_WORDS})")
+    bits = F.expr(f"shiftleft(1L, int(xxhash64({key}) >>> 58)) | shiftleft(1L, int(xxhash64({key}) >>> 52 & 63))")
+    words = ids.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == words["_word"]) & (bits.bitwiseAND(words["_bits"]) == bits), "semi")
+
+
 def wide_lookup(
     rows: DataFrame, table: DataFrame, key: str | Sequence[str], salt_by: str, how: str = "inner"
 ) -> DataFrame:

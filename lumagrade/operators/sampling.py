@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumagrade.functions.randomness import seeded_hash
+from lumagrade.operators.joins import possibly_among
 from lumagrade.operators.labels import per_class
 from lumagrade.operators.ordering import RandomOrder
 from lumagrade.runtime import task_count
@@ -111,8 +112,9 @@ class BalancedSampler:
     def attach(self, photographs: DataFrame, draws: DataFrame, n_epochs: int = 1) -> DataFrame:
         """Give labelled photographs the list ``copies`` of their draws in ``n_epochs``, for ``transform_images``.
 
-        A photograph is then shuffled and decoded once for a few dozen draws. One from a rare class,
-        which is drawn far more often, gets as many rows as it needs, spread over all tasks.
+        A photograph is then shuffled and decoded once for a few dozen draws, and not at all if it was not
+        drawn. One from a rare class, which is drawn far more often, gets as many rows as it needs,
+        spread over all tasks.
         """
         sizes = self._members.sizes
         draws_per_class = n_epochs * self._members.total / max(1, len(sizes))
@@ -128,7 +130,8 @@ class BalancedSampler:
             .agg(F.collect_list(F.struct(*(name for name in draws.columns if name not in key))).alias("copies"))
         )
         return (
-            photographs.withColumn("_part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+            possibly_among(photographs, draws, self._key)
+            .withColumn("_part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
             .repartition(n_tasks, *key)
             .join(copies.hint("shuffle_hash"), key)
             .drop("_part")

@@ -105,8 +105,9 @@ def image_dataset(manifest: DataFrame, store: DataFrame, steps: Steps, outputs:
     return transform_images(spread(lines), PNG_FILES, steps, outputs).withColumn("status", status).drop("_found")
 
 
-def refuse_unusable(unusable: DataFrame, name: str) -> None:
-    """Raise if there is any row, giving their number and the first few by the column ``name``."""
+def refuse_unusable(rows: DataFrame, name: str) -> None:
+    """Raise if any row is ``quarantined``, giving their number and the first few by the column ``name``."""
+    unusable = rows.where("quarantined")
     if examples := [row[0] for row in unusable.select(name).orderBy(name).take(5)]:
         raise UnusableFiles(f"{unusable.count()} files are missing or unreadable, such as {examples}")
 

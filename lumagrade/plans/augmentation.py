@@ -9,7 +9,7 @@ from lumagrade.functions.pixels import tile, to_rgb
 from lumagrade.functions.png import encode_png
 from lumagrade.operators.image_outputs import ENERGY, PIXELS, SIZE, TENSOR, VALUE_COUNT
 from lumagrade.operators.images import RASTERS, stack_tensors, tensor_batches, transform_images
-from lumagrade.operators.joins import wide_lookup
+from lumagrade.operators.joins import possibly_among, wide_lookup
 from lumagrade.operators.labels import is_graded
 from lumagrade.operators.sampling import BalancedSampler, batch_number
 from lumagrade.operators.steps import (
@@ -26,7 +26,7 @@ from lumagrade.operators.steps import (
     with_draws,
 )
 from lumagrade.plans.inputs import TENSOR_BYTES, deliver, sound_rasters
-from lumagrade.runtime import materialise, pack, ship_package, spread
+from lumagrade.runtime import materialise, output_folder, pack, ship_package, spread
 from lumagrade.settings import BATCH_SIZE, SEED
 from lumagrade.sources.outputs import publish
 
@@ -89,7 +89,7 @@ def training_transform(
 ) -> DataFrame:
     """Apply steps that end in a tensor: by default resize, sometimes rotate and shear, scale and normalise.
 
-    Reports each photograph's random parameters. Given ``out``, the tensors go to ``<out>/images``.
+    The tensors go to ``<out>/images``, and each photograph's random parameters are reported.
     """
     drawn = with_draws(spread(sound_rasters(spark, tables)), steps, "raster_id", seed, epoch)
     return deliver(drawn, steps, TENSOR, [VALUE_COUNT, ENERGY], out).drop("shape", "values")
@@ -118,16 +118,15 @@ def balanced_augmented_epoch(
 ) -> DataFrame:
     """Make one epoch of class-balanced draws, each resized, augmented on its own and normalised.
 
-    Given ``out``, the stacked tensors and labels go to ``<out>/batches``, one row per batch.
+    The stacked tensors and labels go to ``<out>/batches``, one row per batch.
     """
     rasters, sampler = _graded_rasters(spark, tables, seed)
-    draws = _in_batches(sampler.draw([epoch]), seed, epoch)
-    if out:
-        drawn = wide_lookup(draws, rasters.drop("diagnosis"), "raster_id", salt_by="draw_no")
-        batches = tensor_batches(drawn, RASTERS, _TRAINING_STEPS, "diagnosis", "draw_no")
-        publish(batches, f"{out}/batches", row_bytes=BATCH_SIZE * TENSOR_BYTES)
-    copies = sampler.attach(rasters, draws)
-    return transform_images(copies, RASTERS, _TRAINING_STEPS, [ENERGY], copies="copies").select(
+    draws = materialise(_in_batches(sampler.draw([epoch]), seed, epoch))
+    needed = possibly_among(rasters.drop("diagnosis"), draws, "raster_id")
+    drawn = wide_lookup(draws, needed, "raster_id", salt_by="draw_no")
+    batches = tensor_batches(drawn, RASTERS, _TRAINING_STEPS, "diagnosis", "draw_no", ENERGY)
+    stored = publish(batches, f"{output_folder(spark, out)}/batches", row_bytes=BATCH_SIZE * TENSOR_BYTES)
+    return stored.select(F.inline("members")).select(
         "draw_no", "batch_no", "raster_id", "diagnosis", "applied", "angle", "shear", "energy"
     )
 
@@ -143,6 +142,8 @@ def preview_training_batch(spark: SparkSession, tables: str, seed: int = SEED, e
 
     ship_package(spark)
     rasters, sampler = _graded_rasters(spark, tables, seed)
-    one_batch = F.broadcast(_in_batches(sampler.draw([epoch], n_draws=BATCH_SIZE), seed, epoch))
-    batch = rasters.join(one_batch, ["raster_id", "diagnosis"]).groupBy("batch_no")
+    one_batch = materialise(_in_batches(sampler.draw([epoch], n_draws=BATCH_SIZE), seed, epoch))
+    ids = [draw.raster_id for draw in collect_at_most(one_batch, BATCH_SIZE, "draws")]
+    drawn = rasters.where(F.col("raster_id").isin(ids))
+    batch = drawn.join(F.broadcast(one_batch), ["raster_id", "diagnosis"]).groupBy("batch_no")
     return batch.applyInArrow(draw_grid, "n_images bigint, title string, png binary")

@@ -48,11 +48,12 @@ def cross_validate_submission(
     cut: float = 0.5,
     seed: int = SEED,
     penalty: float = 1e-5,
+    single_file: bool = False,
 ) -> DataFrame:
     """Train a logistic classifier per stratified fold, and average the test probabilities.
 
     An epoch is one Newton step over all training rows. A test row is predicted 1 above the threshold
-    ``cut``, and ``<out>/submission`` gets the CSV.
+    ``cut``. The CSV goes to ``<out>/submission``, and with ``single_file`` also to ``<out>/submission.csv``.
     """
     settings = {"tables": tables, "n_folds": n_folds, "epochs": epochs, "seed": seed, "penalty": penalty}
     run = RunFolder(spark, output_folder(spark, out), settings)
@@ -66,7 +67,7 @@ def cross_validate_submission(
     test = checked.where("status = 'ok' AND dataset = 'test'").select("row_no", "qid", "tokens")
     decided = _predict_together(vectors.embed(test), heads, cut).withColumn("cv_macro_f1", F.lit(score))
     predictions = publish(decided, run / "predictions")
-    publish_csv(predictions, run / "submission", ["qid", "prediction"], ["row_no"])
+    publish_csv(predictions, run / "submission", ["qid", "prediction"], ["row_no"], single_file=single_file)
     first = predictions.orderBy("row_no").select("qid", "prediction").take(_PREVIEW_ROWS)
     log.info("the submission starts with:\n%s", "\n".join(f"{qid},{prediction}" for qid, prediction in first))
     return predictions

@@ -1,6 +1,7 @@
 """Turn manifests and token rows into datasets that a model can take."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -28,18 +29,16 @@ _PREVIEW_MARGIN = 4
 def manifest_tensors(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Pair every line of both manifests with its photograph as a channel-first tensor on the 0..1 scale.
 
-    Lines whose file is missing or unreadable are reported in the quarantine of ``<out>/tensors``.
-    The tensors themselves are stored there if ``out`` is given.
+    They are stored in ``<out>/tensors``, whose quarantine has the lines with a missing or unreadable file.
     """
     size = measure("height int, width int", lambda tensor: tensor.shape[1], lambda tensor: tensor.shape[2])
-    outputs = [size, measure("value_sum double", np.sum), WEIGHTED_SUM, *(TENSOR if out else ())]
-    attach = image_dataset if out else measure_listed
-    lines = attach(both_manifests(spark, tables), both_stores(spark, tables), [to_rgb, ToTensor("float64")], outputs)
+    steps, outputs = [to_rgb, ToTensor("float64")], [size, measure("value_sum double", np.sum), WEIGHTED_SUM, *TENSOR]
+    lines = image_dataset(both_manifests(spark, tables), both_stores(spark, tables), steps, outputs)
     stored = publish_with_quarantine(
         lines.drop("faulty_bytes"),
         f"{output_folder(spark, out)}/tensors",
         rejected=F.expr("status != 'ok'"),
-        row_bytes=TENSOR_BYTES if out else None,
+        row_bytes=TENSOR_BYTES,
     )
     return stored.where("NOT quarantined").select(
         "dataset", "row_no", "id_code", "diagnosis", "height", "width", "value_sum", "weighted_sum"
@@ -49,22 +48,23 @@ def manifest_tensors(spark: SparkSession, tables: str, out: str | None = None) -
 def preview_class_images(spark: SparkSession, tables: str, n: int = BATCH_SIZE) -> DataFrame:
     """Describe the first ``n`` readable photographs of each class, in manifest order.
 
-    Only the leading lines of each class are decoded. The rest of a class is decoded only if too
-    few of those turn out to be readable.
+    Only the leading lines of each class are decoded. Where too few of those are readable, a few times
+    as many are tried next, and so on.
     """
     candidates = read_table(spark, tables, "train_manifest").where(is_graded())
     store = image_store(spark, tables, TRAIN_STORE)
-    depth = _PREVIEW_MARGIN * n
-
-    def described(lines: DataFrame) -> DataFrame:
-        return measure_listed(lines, store, [to_rgb], [SIZE, CHECKSUM])
-
-    checked = materialise(described(first_rows(candidates, "row_no", depth, by=["diagnosis"]).drop("slot")))
-    short = checked.groupBy("diagnosis").agg(F.expr(f"count(*) = {depth} AND count_if(status = 'ok') < {n} AS short"))
-    if classes := [row.diagnosis for row in collect_at_most(short.where("short"), N_GRADES, "classes")]:
-        in_full = F.col("diagnosis").isin(classes)
-        checked = checked.where(~in_full).unionByName(described(candidates.where(in_full)))
-    first = first_rows(checked.where("status = 'ok'"), "row_no", n, by=["diagnosis"])
+    lacking, parts, tried, depth = dict.fromkeys(range(N_GRADES), n), [], 0, _PREVIEW_MARGIN * n
+    while lacking:
+        lines = first_rows(candidates.where(F.col("diagnosis").isin(*lacking)), "row_no", depth, ["diagnosis"], tried)
+        parts.append(materialise(measure_listed(lines.drop("slot"), store, [to_rgb], [SIZE, CHECKSUM])))
+        counts = parts[-1].groupBy("diagnosis").agg(F.count("*"), F.expr("count_if(status = 'ok')"))
+        lacking = {
+            grade: lacking[grade] - n_readable
+            for grade, n_lines, n_readable in collect_at_most(counts, N_GRADES, "classes")
+            if n_lines == depth and n_readable < lacking[grade]
+        }
+        tried, depth = tried + depth, _PREVIEW_MARGIN * depth
+    first = first_rows(reduce(DataFrame.union, parts).where("status = 'ok'"), "row_no", n, by=["diagnosis"])
     return first.select("diagnosis", "slot", "row_no", "id_code", "height", "width", "checksum")
 
 

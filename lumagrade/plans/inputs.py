@@ -11,6 +11,7 @@ from lumagrade.operators.joins import append_tagged
 from lumagrade.operators.labels import manifest_labels
 from lumagrade.operators.steps import Steps
 from lumagrade.operators.stores import TEST_STORE, TRAIN_STORE, flat_store
+from lumagrade.runtime import output_folder
 from lumagrade.settings import IMAGE_SIZE
 from lumagrade.sources.outputs import publish
 from lumagrade.sources.tables import read_table
@@ -52,11 +53,6 @@ def both_stores(spark: SparkSession, tables: str) -> DataFrame:
 def deliver(
     rasters: DataFrame, steps: Steps, product: Sequence[Output], summary: Sequence[Output], out: str | None
 ) -> DataFrame:
-    """Transform rasters and return their ``summary``. With ``out``, publish the ``product`` to ``<out>/images``.
-
-    Transformed images are many times larger than their sources, so they are stored only on request.
-    """
-    if out is None:
-        return transform_images(rasters, RASTERS, steps, summary)
-    outputs = list(dict.fromkeys([*product, *summary]))
-    return publish(transform_images(rasters, RASTERS, steps, outputs), f"{out}/images", row_bytes=TENSOR_BYTES)
+    """Transform rasters, and publish the ``product`` with its ``summary`` to ``<out>/images`` in the same pass."""
+    transformed = transform_images(rasters, RASTERS, steps, list(dict.fromkeys([*product, *summary])))
+    return publish(transformed, f"{output_folder(rasters.sparkSession, out)}/images", row_bytes=TENSOR_BYTES)

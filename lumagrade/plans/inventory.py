@@ -1,18 +1,21 @@
 """Take stock of the input: what files there are, what the manifests say, and whether the two agree."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumagrade.functions.paths import extension, is_png, parent_folder
 from lumagrade.functions.pixels import to_rgb
+from lumagrade.functions.png import MAX_PIXELS
 from lumagrade.operators.image_outputs import CHECKSUM, IMAGE
-from lumagrade.operators.images import PNG_FILES, transform_images
+from lumagrade.operators.images import png_files, transform_images
 from lumagrade.operators.joins import lookup
 from lumagrade.operators.ordering import with_position
 from lumagrade.operators.stores import class_files, class_index, refuse_unusable
 from lumagrade.plans.inputs import both_manifests, both_stores
 from lumagrade.runtime import output_folder, pack, spread
-from lumagrade.sources.files import read_folder
+from lumagrade.sources.files import list_tree, read_folder
 from lumagrade.sources.manifests import delivered_lines
 from lumagrade.sources.outputs import publish, publish_with_quarantine
 from lumagrade.sources.tables import read_table
@@ -37,7 +40,7 @@ def list_input_files(spark: SparkSession, tables: str, out: str | None = None) -
 
 def list_folder(spark: SparkSession, root: str, target: str, pattern: str = "*") -> DataFrame:
     """Take stock of a folder tree on disk, or of the files in it whose name matches a pattern."""
-    return _take_stock(read_folder(spark, root, pattern), target)
+    return _take_stock(list_tree(spark, root, pattern), target)
 
 
 def _take_stock(files: DataFrame, out: str) -> DataFrame:
@@ -65,25 +68,29 @@ def read_manifest_csv(spark: SparkSession, tables: str, out: str | None = None)
     return stored.where("status != 'bad_header'").select("file_path", "labelled", "id_code", "diagnosis", "status")
 
 
-def decode_png_files(spark: SparkSession, tables: str, out: str | None = None, strict: bool = False) -> DataFrame:
+def decode_png_files(
+    spark: SparkSession, tables: str, out: str | None = None, strict: bool = False, max_pixels: int = MAX_PIXELS
+) -> DataFrame:
     """Decode every PNG file into the RGB table ``<out>/images``.
 
-    Unreadable files are quarantined with their bytes and the reason; ``strict`` then fails the job.
+    Unreadable files are quarantined with their bytes and the reason; ``strict`` fails the job instead,
+    and leaves the earlier table. So does an image with more than ``max_pixels``.
     """
-    return _decode(read_table(spark, tables, "input_files"), output_folder(spark, out), strict)
+    return _decode(read_table(spark, tables, "input_files"), output_folder(spark, out), strict, max_pixels)
 
 
-def decode_folder(spark: SparkSession, root: str, target: str, strict: bool = False) -> DataFrame:
-    """Decode the PNG files of a folder tree on disk into a table of RGB images."""
-    return _decode(read_folder(spark, root, "*.[pP][nN][gG]"), target, strict)
+def decode_folder(
+    spark: SparkSession, root: str, target: str, strict: bool = False, max_pixels: int = MAX_PIXELS
+) -> DataFrame:
+    """Decode the PNG files of a folder tree on disk into a table of RGB images, as ``decode_png_files`` does."""
+    return _decode(read_folder(spark, root, "*.[pP][nN][gG]"), target, strict, max_pixels)
 
 
-def _decode(files: DataFrame, out: str, strict: bool) -> DataFrame:
+def _decode(files: DataFrame, out: str, strict: bool, max_pixels: int) -> DataFrame:
     pngs = files.where(is_png("file_path")).select("file_path", "file_bytes")
-    decoded = transform_images(spread(pngs), PNG_FILES, [to_rgb], [*IMAGE, CHECKSUM])
-    stored = publish_with_quarantine(decoded, f"{out}/images", F.isnotnull("fault"))
-    if strict:
-        refuse_unusable(stored.where("quarantined"), "file_path")
+    decoded = transform_images(spread(pngs), png_files(max_pixels), [to_rgb], [*IMAGE, CHECKSUM])
+    check = partial(refuse_unusable, name="file_path") if strict else None
+    stored = publish_with_quarantine(decoded, f"{out}/images", F.isnotnull("fault"), check=check)
     return stored.selectExpr(
         "file_path", "if(quarantined, 'unreadable', 'ok') AS status", "height", "width", "source_channels", "checksum"
     )

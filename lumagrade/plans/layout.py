@@ -7,15 +7,15 @@ from lumagrade.functions.pixels import to_rgb
 from lumagrade.operators.channel_stats import CHANNEL_SUMS, channel_stats
 from lumagrade.operators.image_outputs import CHECKSUM, PNG
 from lumagrade.operators.images import PNG_FILES, transform_images
-from lumagrade.operators.joins import subset
-from lumagrade.operators.labels import manifest_ids, manifest_labels
+from lumagrade.operators.joins import narrow_side, subset
+from lumagrade.operators.labels import class_sizes, manifest_ids, manifest_labels
 from lumagrade.operators.steps import CropDark, Resize
 from lumagrade.operators.stores import TRAIN_STORE, flat_store, sort_by_class
 from lumagrade.plans.inputs import image_store, training_labels
 from lumagrade.runtime import materialise, output_folder, pack, spread
 from lumagrade.settings import DARK_TOLERANCE, IMAGE_SIZE
-from lumagrade.sources.files import class_layout, open_files
-from lumagrade.sources.keyed_table import KeyedTable
+from lumagrade.sources.files import open_files
+from lumagrade.sources.layout import ClassLayout
 from lumagrade.sources.manifests import delivered_lines, read_manifest
 from lumagrade.sources.outputs import publish
 from lumagrade.sources.tables import read_table, table_path
@@ -30,7 +30,7 @@ def sort_images(spark: SparkSession, manifest: str, source: str, target: str, fo
     source is only read, and a rerun replaces the layout as a whole.
     """
     lines = read_manifest(spark, manifest)
-    layout = class_layout(spark, target)
+    layout = ClassLayout(spark, target)
     layout.replace(sort_by_class(flat_store(open_files(spark, source, folder), folder), manifest_labels(lines)))
     stored = layout.read().selectExpr(
         "id_code",
@@ -58,12 +58,15 @@ def latest_regrades(files: DataFrame) -> DataFrame:
     return regrades.groupBy("id_code").agg(latest)
 
 
-def merge_regrades(layout: KeyedTable, store: DataFrame, regrades: DataFrame) -> None:
-    """Upsert the photographs that are not yet in their regraded class, all at once; the others stay untouched."""
-    pending = materialise(regrades.join(layout.read(), ["id_code", "diagnosis"], "left_anti"))
-    changes = materialise(pack(sort_by_class(store, pending)))
-    if not changes.isEmpty():
-        layout.upsert(changes)
+def merge_regrades(layout: ClassLayout, store: DataFrame, regrades: DataFrame) -> None:
+    """Rewrite, all at once, the classes that gain or lose a photograph. The other classes stay untouched."""
+    stored = layout.read()
+    placed = regrades.join(stored.selectExpr("id_code", "diagnosis AS old_diagnosis"), "id_code", "left")
+    changes = materialise(pack(sort_by_class(store, materialise(placed.where("NOT diagnosis <=> old_diagnosis")))))
+    if affected := list(class_sizes(changes.selectExpr("explode(array(diagnosis, old_diagnosis)) AS grade"), "grade")):
+        leaving = narrow_side(changes.select("id_code"))
+        staying = stored.where(F.col("diagnosis").isin(affected)).join(leaving, "id_code", "left_anti")
+        layout.replace(staying.unionByName(changes.drop("old_diagnosis")), affected)
 
 
 def merge_regrades_into_layout(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -71,7 +74,7 @@ def merge_regrades_into_layout(spark: SparkSession, tables: str, out: str | None
     files = read_table(spark, tables, "input_files")
     labels = training_labels(spark, tables)
     store = flat_store(files, TRAIN_STORE)
-    layout = class_layout(spark, f"{output_folder(spark, out)}/class_folders")
+    layout = ClassLayout(spark, f"{output_folder(spark, out)}/class_folders")
     if not layout.exists():
         layout.replace(sort_by_class(store, labels))
     merge_regrades(layout, store, latest_regrades(files))

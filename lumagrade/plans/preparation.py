@@ -1,7 +1,6 @@
 """Deterministic transforms of decoded photographs.
 
-Each job reports a few numbers per image. Given ``out``, it also stores the transformed images
-or tensors in ``<out>/images``.
+Each job stores the transformed images or tensors in ``<out>/images``, and reports a few numbers on each.
 """
 
 from collections.abc import Sequence
@@ -55,9 +54,9 @@ def rasters_to_rgb(spark: SparkSession, tables: str, out: str | None = None) ->
         .fillna(0, ["height", "width", "channels"])
         .drop("diagnosis")
     )
-    converted = transform_images(rasters, RASTERS, [to_rgb], [*(IMAGE if out else [SIZE]), CHECKSUM])
+    converted = transform_images(rasters, RASTERS, [to_rgb], [*IMAGE, CHECKSUM])
     target = f"{output_folder(spark, out)}/images"
-    stored = publish_with_quarantine(converted, target, rejected=~sound, row_bytes=TENSOR_BYTES if out else None)
+    stored = publish_with_quarantine(converted, target, rejected=~sound, row_bytes=TENSOR_BYTES)
     return stored.select("raster_id", "sound", "height", "width", "checksum")
 
 

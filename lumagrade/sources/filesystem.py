@@ -1,6 +1,8 @@
 """Small files on whichever file system Spark is configured for. Nothing here deletes."""
 
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _unfinished_beside(spark: SparkSession, path: str):
+    return _locate(spark, f"{path.rpartition('/')[0]}/_unfinished-{uuid.uuid4().hex}")[1]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path`` with its scheme, as Spark's file sources report it."""
     system, location = _locate(spark, path)
@@ -36,27 +42,37 @@ def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The whole content of one file."""
     system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes())
-    finally:
-        stream.close()
 
 
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     """Create a new file, which appears under its name only once it is complete."""
     system, location = _locate(spark, path)
-    _, unfinished = _locate(spark, f"{path.rpartition('/')[0]}/_unfinished-{uuid.uuid4().hex}")
-    stream = system.create(unfinished, False)
-    try:
+    unfinished = _unfinished_beside(spark, path)
+    with closing(system.create(unfinished, False)) as stream:
         for start in range(0, len(data), _CHUNK_BYTES):
             stream.write(data[start : start + _CHUNK_BYTES])
-    finally:
-        stream.close()
     if system.exists(location) or not system.rename(unfinished, location):
         raise FileExistsError(path)
 
 
+def concatenate(spark: SparkSession, parts: Sequence[str], path: str, header: bytes) -> None:
+    """Join files that all start with ``header`` into one that has it once, which takes the name ``path`` when done."""
+    system, location = _locate(spark, path)
+    unfinished = _unfinished_beside(spark, path)
+    with closing(system.create(unfinished, False)) as joined:
+        joined.write(header)
+        for part in parts:
+            with closing(system.open(_locate(spark, part)[1])) as stream:
+                stream.seek(len(header))
+                stream.transferTo(joined)
+    options = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(options, 1)
+    overwrite[0] = options.OVERWRITE
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").rename(system, unfinished, location, overwrite)
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Copy a file to a path that does not exist yet, also on another file system."""
     delete_source = overwrite = False

@@ -14,13 +14,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lumagrade.runtime import task_count
-from lumagrade.sources.filesystem import exists, matching_names, read_bytes, write_bytes
+from lumagrade.sources.filesystem import concatenate, exists, matching_names, read_bytes, write_bytes
 
 log = logging.getLogger(__name__)
 
 _COMMIT = "_commit.json"
 _VERSION_PATTERN = "v[0-9][0-9][0-9][0-9][0-9][0-9]*"
 _ROW_GROUP_BYTES = 32 << 20
+# Pixels and tensors gain nothing from a dictionary or from statistics, and much from a light entropy coder.
+_RAW_VALUES = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": False,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.column.statistics.enabled#pixels": False,
+    "parquet.column.statistics.enabled#values": False,
+}
 
 
 @dataclass(frozen=True)
@@ -68,7 +77,7 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
     options = {"parquet.block.size": _ROW_GROUP_BYTES, "parquet.page.size.row.check.min": 4}
     if row_bytes:
         options["parquet.block.row.count.limit"] = max(1, _ROW_GROUP_BYTES // row_bytes)
-        options["parquet.enable.dictionary"] = False
+        options |= _RAW_VALUES
     rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
 
 
@@ -78,22 +87,31 @@ def read_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = (), row_bytes: int | None = None) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it as read back."""
+def publish(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    row_bytes: int | None = None,
+    check: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Replace the Parquet table at ``path`` and return it as read back. If ``check`` raises, the old one stays."""
     spark = rows.sparkSession
     folder = next_folder(spark, path)
     write_parquet(rows, folder, partition_by, row_bytes)
+    written = read_parquet(spark, folder, rows.schema)
+    if check:
+        check(written)
     commit(spark, folder, {"schema": rows.schema.jsonValue()})
     if "quarantined" in partition_by and exists(spark, f"{folder}/quarantined=true"):
         log.warning("some rows could not be used; they are in %s/quarantined=true", folder)
-    return read_parquet(spark, folder, rows.schema)
+    return written
 
 
 def publish_with_quarantine(
-    rows: DataFrame, path: str, rejected: Column, partition_by: Sequence[str] = (), row_bytes: int | None = None
+    rows: DataFrame, path: str, rejected: Column, partition_by: Sequence[str] = (), **options
 ) -> DataFrame:
-    """Publish in one pass, with the rejected rows apart in the folder ``quarantined=true``."""
-    return publish(rows.withColumn("quarantined", rejected), path, ("quarantined", *partition_by), row_bytes)
+    """``publish`` in one pass, with the rejected rows apart in the folder ``quarantined=true``."""
+    return publish(rows.withColumn("quarantined", rejected), path, ("quarantined", *partition_by), **options)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
@@ -115,12 +133,12 @@ def publish_csv(
     """Replace the CSV at ``path`` and return the folder that holds it.
 
     Text is written unchanged. Each part file has the header, and the parts follow each other in
-    ``order``. A small result makes one part; ``single_file`` forces that through one task.
+    ``order``. With ``single_file`` they are also joined into ``<path>.csv``, which is replaced in one step.
     """
     keys = [*partition_by, *order]
-    if single_file:
-        parts = rows.repartition(1)
-    elif partition_by:
+    if single_file and partition_by:
+        raise ValueError("a CSV with a folder per partition cannot be a single file")
+    if partition_by:
         # Many small folders take long to write, however few bytes they hold.
         parts = rows.repartitionByRange(task_count(rows.sparkSession), *keys)
     else:
@@ -129,6 +147,10 @@ def publish_csv(
     parts.sortWithinPartitions(*keys).select(*partition_by, *columns).write.partitionBy(*partition_by).csv(
         folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+    if single_file:
+        names = sorted(matching_names(rows.sparkSession, folder, "part-*"), key=lambda name: int(name.split("-")[1]))
+        header = f"{','.join(columns)}\n".encode()
+        concatenate(rows.sparkSession, [f"{folder}/{name}" for name in names], f"{path}.csv", header)
     log.info("wrote %s to %s", ",".join(columns), folder)
     return commit(rows.sparkSession, folder, {"columns": list(columns)}).folder
 

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+_TENSORS = "checkpoint_name string, tensor_name string, shape array<int>, weights array<float>, part int"
 SCHEMAS = {
     "input_files": "file_path string, uploader string, modified_at timestamp, file_bytes binary",
     "train_manifest": "row_no bigint, id_code string, diagnosis int",
     "test_manifest": "row_no bigint, id_code string",
     "rasters": "raster_id bigint, diagnosis int, height int, width int, channels int, pixels binary",
-    "checkpoints": "checkpoint_name string, tensor_name string, shape array<int>, weights array<float>, part int",
+    "checkpoints": _TENSORS,
+    "deep_checkpoints": _TENSORS,
     "train_sequences": "row_no bigint, tokens array<bigint>, label double",
     "test_sequences": "row_no bigint, qid string, tokens array<bigint>",
     "token_vectors": "token bigint, embedding array<float>",

@@ -6,6 +6,7 @@ from functools import lru_cache
 from itertools import product
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from tests.support.builders import predictor
 from tests.support.compare import table_rows
@@ -139,6 +140,29 @@ def logits(tensor: np.ndarray, weights: dict[str, np.ndarray]) -> np.ndarray:
     return weights["fc.weight"] @ stem_features(tensor, weights) + weights["fc.bias"]
 
 
+def residual_logits(tensor: np.ndarray, tables: str) -> np.ndarray:
+    """The logits of the saved 101-layer network ``deep_best``."""
+    rows = pq.read_table(f"{tables}/deep_checkpoints.parquet", filters=[("checkpoint_name", "=", "deep_best")])
+    tensors = zip(rows["tensor_name"].to_pylist(), rows["shape"].to_pylist(), rows["weights"])
+    weights = {name: values.values.to_numpy().reshape(shape) for name, shape, values in tensors}
+
+    def unit(values: np.ndarray, convolution: str, norm: str, stride: int = 1) -> np.ndarray:
+        kernel = weights[f"{convolution}.weight"]
+        centred = convolve(values, kernel, stride, kernel.shape[2] // 2).T - weights[f"{norm}.running_mean"]
+        scale = weights[f"{norm}.weight"] / np.sqrt(weights[f"{norm}.running_var"] + 0.00001)
+        return (centred * scale + weights[f"{norm}.bias"]).T
+
+    values = rectify_and_pool(unit(tensor, "conv1", "bn1", 2), 3, 2, 1)
+    for layer, n_blocks in enumerate((3, 4, 23, 3), 1):
+        for block in range(n_blocks):
+            name, stride = f"layer{layer}.{block}", 2 if layer > 1 and block == 0 else 1
+            branch = np.maximum(unit(values, f"{name}.conv1", f"{name}.bn1"), 0)
+            branch = np.maximum(unit(branch, f"{name}.conv2", f"{name}.bn2", stride), 0)
+            shortcut = values if block else unit(values, f"{name}.downsample.0", f"{name}.downsample.1", stride)
+            values = np.maximum(unit(branch, f"{name}.conv3", f"{name}.bn3") + shortcut, 0)
+    return weights["fc.weight"] @ values.mean(axis=(1, 2)) + weights["fc.bias"]
+
+
 def softmax(scores: np.ndarray) -> np.ndarray:
     return np.exp(scores - np.logaddexp.reduce(scores, axis=-1, keepdims=True))
 

@@ -32,6 +32,7 @@ def write_odd_tables(folder: Path) -> str:
         "test_manifest": [(100 - 7 * number, name) for number, name in enumerate([*ids, "id2", "id2", None])],
         "rasters": _rasters(),
         "checkpoints": _checkpoints(),
+        "deep_checkpoints": [],
         "train_sequences": train_sequences,
         "test_sequences": test_sequences,
         "token_vectors": [

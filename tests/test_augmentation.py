@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from lumagrade.functions.pixels import to_rgb
-from lumagrade.operators.image_outputs import SIZE
+from lumagrade.operators.image_outputs import SIZE, as_tensor
 from lumagrade.operators.images import RASTERS, transform_images
 from lumagrade.operators.steps import RandomAffine, RandomFlips, Sometimes, ToTensor, with_draws
 from lumagrade.plans import augmentation
@@ -97,7 +97,7 @@ def test_own_steps_and_nested_groups(spark, odd_tables, tmp_path):
     for row, image in with_sources(read_published(spark, f"{tmp_path}/images"), odd_tables):
         assert row["inverted"] or not row["dimmed"]
         expected = (255 - image if row["inverted"] else image) // (2 if row["dimmed"] else 1)
-        tensor = np.reshape(row["values"], row["shape"])
+        tensor = as_tensor(row["shape"], row["values"])
         np.testing.assert_allclose(tensor, expected.transpose(2, 0, 1) / 255, atol=1e-7)
 
 
@@ -152,11 +152,9 @@ def test_balanced_epoch_is_delivered_in_batches(spark, tables, tmp_path):
         assert (row["batch_no"], row["diagnosis"]) == (draw_no // 16, grades[row["raster_id"]])
         tensor = brute_force.model_input(images[row["raster_id"]], row["angle"], row["shear"])
         assert row["energy"] == energy(tensor)
-        labels, shape, values = (
-            batches[name][draw_no // 16].values.to_numpy() for name in ("labels", "shape", "values")
-        )
+        labels, shape, values = (batches[name][draw_no // 16].as_py() for name in ("labels", "shape", "values"))
         assert labels[draw_no % 16] == row["diagnosis"]
-        np.testing.assert_allclose(values.reshape(shape)[draw_no % 16], tensor, atol=1e-5)
+        np.testing.assert_allclose(as_tensor(shape, values)[draw_no % 16], tensor, atol=1e-5)
 
 
 def test_preview_shows_the_first_batch_of_the_epoch(spark, small_tables):

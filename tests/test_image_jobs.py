@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from lumagrade.functions.randomness import uniform
-from lumagrade.operators.image_outputs import CHECKSUM, TENSOR
+from lumagrade.operators.image_outputs import CHECKSUM, TENSOR, as_tensor
 from lumagrade.operators.images import IMAGES, TENSORS, transform_images
 from lumagrade.operators.steps import Denormalise
 from lumagrade.operators.stores import UnusableFiles, graded_photographs
@@ -81,7 +81,7 @@ def test_stored_tensors_turn_back_into_their_images(spark, odd_tables, tmp_path)
     restored = transform_images(read_published(spark, f"{tmp_path}/images"), TENSORS, [Denormalise(*constants)], TENSOR)
     rows = keyed(restored, "raster_id")
     for key, image in brute_force.sound_rasters(odd_tables).items():
-        np.testing.assert_allclose(np.reshape(rows[key]["values"], rows[key]["shape"]), image / 255, atol=1e-6)
+        np.testing.assert_allclose(as_tensor(rows[key]["shape"], rows[key]["values"]), image / 255, atol=1e-6)
 
 
 def test_manifest_lines_get_their_tensors(spark, tables, tmp_path):
@@ -101,7 +101,7 @@ def test_manifest_lines_get_their_tensors(spark, tables, tmp_path):
     assert len(stored) == len(table_rows(tables, "train_manifest") + table_rows(tables, "test_manifest"))
     for key, row in stored.items():
         if key in listed:
-            np.testing.assert_allclose(np.reshape(row["values"], row["shape"]), listed[key][1], atol=1e-7)
+            np.testing.assert_allclose(as_tensor(row["shape"], row["values"]), listed[key][1], atol=1e-7)
         else:
             assert row["quarantined"] and row["status"] in ("missing", "unreadable")
 

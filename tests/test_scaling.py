@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from lumagrade.cli import jobs
 from lumagrade.operators.image_outputs import CHECKSUM
-from lumagrade.operators.joins import fits_broadcast, lookup, wide_lookup
+from lumagrade.operators.joins import fits_broadcast, lookup, possibly_among, wide_lookup
 from lumagrade.operators.sampling import BalancedSampler
 from lumagrade.operators.steps import TRAINING_AUGMENTATION, model_input
 from lumagrade.operators.stores import TEST_STORE, measure_listed
+from lumagrade.plans import inputs
 from lumagrade.plans.inputs import image_store
 from lumagrade.runtime import byte_setting, collect_at_most, materialise, shared_folder, spread
 from lumagrade.sources.tables import read_table
@@ -51,8 +52,9 @@ def test_relational_jobs_need_no_python_no_cross_join_and_no_single_task(spark,
 
 
 @pytest.mark.parametrize("name", ["full_augmentation", "score_raster_logits"])
-def test_a_large_table_of_images_passes_python_once_without_a_shuffle(spark, odd_tables, configure, final_plan, name):
+def test_many_images_pass_python_once_without_a_shuffle(spark, odd_tables, configure, final_plan, monkeypatch, name):
     configure(TINY_SPLITS)
+    monkeypatch.setattr(inputs, "publish", lambda rows, path, row_bytes: rows)
     plan = final_plan(jobs()[name](spark, odd_tables))
     assert plan.count("MapInArrow") == 1 and "Exchange" not in plan and "diagnosis" not in plan
 
@@ -122,6 +124,14 @@ def test_drawn_photographs_are_shuffled_once(spark, configure, final_plan):
     photographs = spark.range(301).selectExpr("id", "int(id % 2) AS label")
     above_photographs = final_plan(sampler.attach(photographs, sampler.draw([1]))).split("Range (0, 301")[0]
     assert above_photographs.count("Exchange") == 1 and "Sort" not in above_photographs
+    assert re.search("BroadcastHashJoin .*LeftSemi", above_photographs.split("Exchange")[1])
+
+
+def test_the_filter_ahead_of_that_shuffle_keeps_all_drawn_photographs_and_hardly_another(spark):
+    photographs = spark.range(400_000).selectExpr("id", "concat('train/', id) AS file_path")
+    passed = possibly_among(photographs, photographs.where("id % 2 = 0"), "file_path")
+    n_drawn, n_undrawn = passed.selectExpr("count_if(id % 2 = 0)", "count_if(id % 2 = 1)").first()
+    assert n_drawn == 200_000 and n_undrawn < 100
 
 
 def test_reports_that_need_only_predictions_shuffle_no_logits(spark, odd_tables, final_plan):

@@ -9,12 +9,13 @@ from pyspark.errors import PySparkException
 from lumagrade.operators.image_outputs import PIXELS
 from lumagrade.operators.images import RASTERS, is_sound, transform_images
 from lumagrade.operators.sequences import WordVectors, token_fault
-from lumagrade.operators.stores import graded_photographs
-from lumagrade.plans import colour, datasets, evaluation, history, inventory, layout
-from lumagrade.sources import checkpoints, keyed_table
+from lumagrade.operators.stores import UnusableFiles, graded_photographs
+from lumagrade.plans import colour, datasets, evaluation, history, inventory, layout, scoring
+from lumagrade.sources import checkpoints
+from lumagrade.sources import layout as stored_layout
 from lumagrade.sources.checkpoints import load_checkpoint, open_checkpoints, reload_checkpoint, save_checkpoint
-from lumagrade.sources.files import class_layout, open_files, read_rasters
-from lumagrade.sources.keyed_table import KeyedTable
+from lumagrade.sources.files import open_files, read_folder, read_rasters
+from lumagrade.sources.layout import ClassLayout
 from lumagrade.sources.manifests import read_manifest
 from lumagrade.sources.outputs import RunFolder, current_version, publish, publish_csv, read_published
 from lumagrade.sources.tables import read_table
@@ -36,6 +37,35 @@ def test_a_folder_tree_is_listed_and_decoded(spark, tmp_path):
     assert decoded == {"a.png": "ok", "0/b %20é.PNG": "ok", "0/x=1/c.png": "unreadable"}
 
 
+def test_no_file_is_lost_for_its_name_or_for_being_empty(spark, odd_tables, tmp_path):
+    data = png(noise(2, 3))
+    files = dict.fromkeys(["a.png", "_b.png", ".c.png", "_x/.y/d %é.png", "_k=1/e.png"], data) | {"empty.png": b""}
+    root, ids = write_files(tmp_path / "in %20", files), [path.removesuffix(".png") for path in files]
+    (tmp_path / "list.csv").write_text("id_code,diagnosis\n" + "".join(f"{name},1\n" for name in ids), encoding="utf-8")
+    read = read_folder(spark, root, "*.{png,jpg}").select("file_path", "file_bytes")
+    assert sorted(read.collect()) == sorted(files.items())
+
+    stock = keyed(inventory.list_folder(spark, root, f"{tmp_path}/stock"), "folder")
+    assert (len(stock), stock[""]["n_files"], stock[""]["n_empty"]) == (3, 4, 1)
+    decoded = keyed(inventory.decode_folder(spark, root, f"{tmp_path}/rgb"), "file_path")
+    assert [decoded[path]["status"] for path in files] == ["ok"] * 5 + ["unreadable"]
+    with pytest.raises(UnusableFiles, match="1 files .*empty.png"):
+        inventory.decode_folder(spark, root, f"{tmp_path}/rgb", strict=True)
+    assert current_version(spark, f"{tmp_path}/rgb/images").folder.endswith("v000001")
+    report = layout.sort_images(spark, f"{tmp_path}/list.csv", root, f"{tmp_path}/sorted")
+    assert [row.status for row in report.collect()] == ["sorted"] * 6
+    model = f"{odd_tables}/checkpoints.parquet"
+    grades = keyed(scoring.write_submission(spark, f"{tmp_path}/list.csv", root, model, f"{tmp_path}/out"), "id_code")
+    assert [grades[name]["status"] for name in ids] == ["scored"] * 5 + ["unreadable"]
+
+
+def test_an_image_above_the_pixel_limit_fails_the_job_and_is_not_called_broken(spark, tmp_path):
+    root = write_files(tmp_path / "in", {"a.png": png(noise(2, 3))})
+    with pytest.raises(PySparkException, match="ImageTooLarge"):
+        inventory.decode_folder(spark, root, f"{tmp_path}/out", max_pixels=5)
+    assert inventory.decode_folder(spark, root, f"{tmp_path}/out", max_pixels=6).first().status == "ok"
+
+
 def test_class_folders_of_any_name_give_labels_in_text_order(spark, tmp_path):
     root = write_files(tmp_path, dict.fromkeys(["mild/a.png", "healthy/b.png", "mild/more/c.PNG", "d.png"], b"1"))
     labelled = graded_photographs(open_files(spark, root), "", ["healthy", "mild"]).select("file_path", "label")
@@ -139,18 +169,12 @@ def test_a_run_folder_is_not_continued_with_other_settings(spark, tmp_path):
         RunFolder(spark, str(tmp_path), {"seed": 2})
 
 
-def test_upserts_replace_insert_and_withdraw_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "_MERGE_EVERY", 2)
-    table, expected = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"]), {}
-    assert table.read().count() == 0
-    for changes in ({1: 1, 2: 2}, {2: None, 3: 3}, {1: 4}, {2: 5, 3: None}, {2: 5, 3: None}, {3: 6}):
-        rows = spark.createDataFrame(list(changes.items()), "key int, value int")
-        table.upsert(rows, withdrawn=rows.value.isNull())
-        expected = {key: value for key, value in (expected | changes).items() if value is not None}
-        assert sorted(table.read().collect()) == sorted(expected.items())
-    assert len(current_version(spark, str(tmp_path)).facts["changes"]) == 2
-    table.compact()
-    assert dict(spark.read.parquet(current_version(spark, str(tmp_path)).folder).collect()) == expected
+def test_the_parts_of_a_csv_are_joined_into_one_file_that_a_rerun_replaces(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    for n_rows in (50, 3, 0):
+        publish_csv(spark.range(n_rows), f"{tmp_path}/ids", ["id"], ["id"], single_file=True)
+        assert (tmp_path / "ids.csv").read_text().split() == ["id", *map(str, range(n_rows))]
+        assert spark.read.csv(f"{tmp_path}/ids.csv", header=True).count() == n_rows
 
 
 def test_large_tensors_survive_being_saved_in_parts(spark, tmp_path, monkeypatch):
@@ -171,7 +195,7 @@ def test_sorting_from_disk_leaves_the_source_alone_and_survives_a_stop(spark, tm
     source = write_files(tmp_path / "flat", files)
     (tmp_path / "train.csv").write_text("id_code,diagnosis\n0012e4,4\nb,0\nb,2\nc,4\nd,9\ne,1\n")
     before, arguments = files_under(Path(source)), (spark, f"{tmp_path}/train.csv", source, f"{tmp_path}/sorted")
-    with stop_at(keyed_table, "commit"), pytest.raises(Stopped):
+    with stop_at(stored_layout, "commit"), pytest.raises(Stopped):
         layout.sort_images(*arguments)
     for _ in range(2):
         layout.sort_images(*arguments)
@@ -183,9 +207,9 @@ def test_sorting_from_disk_leaves_the_source_alone_and_survives_a_stop(spark, tm
     assert files_under(Path(source)) == before
 
 
-def test_regrades_write_only_what_moves_and_only_once(spark, odd_tables, tmp_path):
-    stored = class_layout(spark, f"{tmp_path}/class_folders")
-    with stop_at(keyed_table, "commit", call=2), pytest.raises(Stopped):
+def test_regrades_leave_true_class_folders_and_are_merged_only_once(spark, odd_tables, tmp_path):
+    stored = ClassLayout(spark, f"{tmp_path}/class_folders")
+    with stop_at(stored_layout, "commit", call=2), pytest.raises(Stopped):
         layout.merge_regrades_into_layout(spark, odd_tables, str(tmp_path))
     before = keyed(stored.read(), "id_code")
 
@@ -195,9 +219,21 @@ def test_regrades_write_only_what_moves_and_only_once(spark, odd_tables, tmp_pat
     paths = {f"train/{row['diagnosis']}/{name}.png" for name, row in report.items()}
     assert {row["file_path"] for row in after.values()} == paths
     assert all(after[name]["file_bytes"] == row["file_bytes"] for name, row in before.items())
-    written = keyed(spark.read.parquet(current_version(spark, f"{tmp_path}/class_folders").folder), "id_code")
-    assert written and written.keys() == {name for name, row in report.items() if row["action"] != "kept"}
+    in_folders = [(row.id_code, k) for k, path in stored.folders().items() for row in spark.read.parquet(path).collect()]
+    assert sorted(in_folders) == sorted((name, row["diagnosis"]) for name, row in report.items())
 
     files = files_under(tmp_path)
     assert keyed(layout.merge_regrades_into_layout(spark, odd_tables, str(tmp_path)), "id_code") == report
     assert files_under(tmp_path) == files
+
+
+def test_a_regrade_rewrites_only_the_classes_that_it_changes(spark, tmp_path):
+    def labels(**grades):
+        return spark.createDataFrame(list(grades.items()), "id_code string, diagnosis int")
+
+    store = spark.createDataFrame([(name, name.encode()) for name in "abc"], "id_code string, file_bytes binary")
+    stored = ClassLayout(spark, str(tmp_path))
+    layout.merge_regrades(stored, store, labels(a=0, b=1, c=2))
+    layout.merge_regrades(stored, store, labels(a=0, b=2, absent=3))
+    assert stored.folders() == {0: f"{tmp_path}/v000001/diagnosis=0", 2: f"{tmp_path}/v000002/diagnosis=2"}
+    assert sorted(stored.read().select("id_code", "diagnosis").collect()) == [("a", 0), ("b", 2), ("c", 2)]
