@@ -26,7 +26,7 @@ from lumagrade.operators.steps import (
     with_draws,
 )
 from lumagrade.plans.inputs import TENSOR_BYTES, deliver, sound_rasters
-from lumagrade.runtime import materialise, output_folder, pack, ship_package, spread
+from lumagrade.runtime import collect_at_most, materialise, output_folder, pack, ship_package, spread
 from lumagrade.settings import BATCH_SIZE, SEED
 from lumagrade.sources.outputs import publish
 

@@ -219,8 +219,8 @@ def test_regrades_leave_true_class_folders_and_are_merged_only_once(spark, odd_t
     paths = {f"train/{row['diagnosis']}/{name}.png" for name, row in report.items()}
     assert {row["file_path"] for row in after.values()} == paths
     assert all(after[name]["file_bytes"] == row["file_bytes"] for name, row in before.items())
-    in_folders = [(row.id_code, k) for k, path in stored.folders().items() for row in spark.read.parquet(path).collect()]
-    assert sorted(in_folders) == sorted((name, row["diagnosis"]) for name, row in report.items())
+    filed = [(row.id_code, k) for k, path in stored.folders().items() for row in spark.read.parquet(path).collect()]
+    assert sorted(filed) == sorted((name, row["diagnosis"]) for name, row in report.items())
 
     files = files_under(tmp_path)
     assert keyed(layout.merge_regrades_into_layout(spark, odd_tables, str(tmp_path)), "id_code") == report

@@ -56,7 +56,7 @@ EXPECTED = {
         ("test", "x", 3, None, "missing"),
         *MISSING,
     ],
-    "row_sampling_weights": [*((name, 0, 4, 1.5, 0.125) for name in "abde"), *((name, 2, 2, 3.0, 0.25) for name in "cf")],
+    "row_sampling_weights": [(id_, 0, 4, 1.5, 0.125) for id_ in "abde"] + [(id_, 2, 2, 3.0, 0.25) for id_ in "cf"],
     "run_training_class_weights WHERE diagnosis < 3": [
         (7, 0, 2, 2, 1.5),
         (7, 1, 0, 0, None),
@@ -137,8 +137,9 @@ def test_estimated_quantiles_lie_within_half_a_percent_of_their_rank(spark, tmp_
     write_table(tmp_path, "batch_log", random.Random(0).sample(rows, len(rows)) + rows[:99])
 
     runs = keyed(jobs()["approx_loss_quantiles"](spark, str(tmp_path)), "run_id")
-    assert {run: (row["n_batches"], row["max_loss"]) for run, row in runs.items()} == {k: (n, n) for k, n in sizes.items()}
+    assert runs.keys() == sizes.keys()
     for run, size in sizes.items():
+        assert runs[run]["n_batches"] == runs[run]["max_loss"] == size
         estimates = [runs[run][name] for name in ("p50", "p90", "p99")]
         assert estimates == pytest.approx([0.5 * size, 0.9 * size, 0.99 * size], abs=0.005 * size + 1)
         assert estimates == sorted(map(round, estimates))
