@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -49,17 +49,19 @@ _MODULES = (
 )
 _PLAIN_TYPES = (str, int, float, bool)
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs() -> Jobs:
     """The jobs by name: what the job modules export."""
     return {name: getattr(module, name) for module in _MODULES for name in module.__all__}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
     """A sub-command per job, described by the job's own docstring."""
     parser = argparse.ArgumentParser(prog="lumagrade", description="Run a job and show the first rows of its report.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(run=job)
@@ -84,9 +86,9 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    """Run the job that the arguments name, among those ``offered`` or else this package's own."""
+    options = vars(build_parser(offered).parse_args(arguments))
     job = options.pop("run")
     report_path = options.pop("report")
     logging.basicConfig(format="%(asctime)s %(message)s")
