@@ -44,6 +44,7 @@ def classify_by_perplexity(
     corpus_quantile: float = 0.8,
     trusted_quantile: float = 0.99,
     margin: float = 2.0,
+    forgiven_nats: float = 25.0,
     held_out_percent: int = 10,
     order: int = 3,
     vocabulary_size: int = 1 << 16,
@@ -52,8 +53,9 @@ def classify_by_perplexity(
 
     A language's threshold is ``margin`` times the higher of two quantiles: ``corpus_quantile`` of all its
     documents, and ``trusted_quantile`` of its trusted texts that were held out of training. So most of
-    every language stays, and a clean corpus loses next to nothing. Per row, the result has
-    ``doc_id``, ``row_key``, ``lang``, ``n_words``, ``perplexity``, ``threshold`` and ``kept``.
+    every language stays, and a clean corpus loses next to nothing. Each document may also cost
+    ``forgiven_nats`` more in all, so that a rare name or two do not sink a short one. Per row, the
+    result has ``doc_id``, ``row_key``, ``lang``, ``n_words``, ``perplexity``, its ``threshold`` and ``kept``.
 
     A text that is null or has no words has no perplexity and is rejected; long texts count whole.
     A null ``lang`` is a language of its own, a tie with the threshold is kept, and repeated rows
@@ -71,11 +73,11 @@ def classify_by_perplexity(
     of_corpus = f"percentile(step, {corpus_quantile}) FILTER (WHERE NOT held_out)"
     of_trusted = f"percentile(step, {trusted_quantile}) FILTER (WHERE held_out)"
     scored = scored.withColumn("language", F.array("lang"))
-    cut = f"ceil(greatest({of_corpus}, {of_trusted}) + ln({margin}) * {_QUANTILE_STEPS}) AS cut"
-    cuts = scored.groupBy("language").agg(F.expr(cut))
-    verdict = [f"exp(cut / {_QUANTILE_STEPS}) AS threshold", "coalesce(step <= cut, false) AS kept"]
-    judged = lookup(scored.where("NOT held_out"), cuts, "language")
-    return judged.selectExpr("doc_id", "row_key", "lang", "n_words", "perplexity", *verdict)
+    cut = f"{margin} * exp(greatest({of_corpus}, {of_trusted}) / {_QUANTILE_STEPS}) AS cut"
+    judged = lookup(scored.where("NOT held_out"), scored.groupBy("language").agg(F.expr(cut)), "language")
+    threshold = F.col("cut") * F.exp(forgiven_nats / (F.col("n_words") + 1))
+    kept = F.coalesce(F.col("perplexity") <= threshold, F.lit(False)).alias("kept")
+    return judged.select("doc_id", "row_key", "lang", "n_words", "perplexity", threshold.alias("threshold"), kept)
 
 
 def perplexities(

@@ -45,7 +45,9 @@ def test_shuffled_text_goes_and_unseen_good_text_stays_in_every_language(spark):
         return " ".join(random.Random(0).sample(text.split(), 80))
 
     docs = documents(range(1000, 1090)).union(documents(range(2000, 2010), shuffled))
-    judged = classify_by_perplexity(docs, documents(range(500))).collect()
+    short_with_a_name = frame(spark, [(0, "ab1 ab8 Quux")], ["plain"])
+    judged = classify_by_perplexity(short_with_a_name.union(docs), documents(range(500))).orderBy("doc_id").collect()
+    assert judged.pop(0).kept
     assert not any(row.kept for row in judged if row.doc_id >= 2000)
     assert sum(row.kept for row in judged) >= 0.93 * 180
     thresholds = {row.lang: row.threshold for row in judged}
