@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lumagrade.llm.arrays import Texts, binary_array, bounds_of, mix, ranges
+from lumagrade.llm.arrays import Texts, binary_array, bounds_of, mix, ranges, run_bounds
 from lumagrade.llm.corpus import columns_of, keyed_texts, map_blocks
 from lumagrade.llm.vocabularies import Pieces
 
 _SPACE = ord(" ")
+_BYTES_AT_ONCE = 2 << 20
+_LONGEST_STRETCH = 1 << 13
 
 
 def sample_pieces(docs: DataFrame, pieces: Pieces, alpha: float = 0.5, seed: int = 0) -> DataFrame:
@@ -29,8 +31,9 @@ def sample_pieces(docs: DataFrame, pieces: Pieces, alpha: float = 0.5, seed: int
     take another seed for each epoch. As SentencePiece does, a space is put before the text. Nothing is
     normalised, and a character without a piece is spelled in bytes, so decoding returns the very text.
 
-    A null text gives null and an empty one no ids; long texts are encoded whole. Repeated rows get
-    equal ids, and a null id is a key like any other. Other columns are ignored, and no rows give no rows.
+    A null text gives null and an empty one no ids. Long texts are encoded whole; where pieces overlap
+    without a break, as in one letter repeated, a piece ends after every 8 kB. Repeated rows get equal
+    ids, and a null id is a key like any other. Other columns are ignored, and no rows give no rows.
     """
     sample = partial(_sample_block, _Sampler(pieces, alpha), seed)
     return map_blocks(keyed_texts(docs), sample, "doc_id long, row_key long, piece_ids array<int>")
@@ -88,24 +91,35 @@ class _Sampler:
 
     def sample(self, data: np.ndarray, bounds: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The drawn ids of the texts between ``bounds``, and the bounds of each text's ids."""
+        cuts = self._cuts(data, bounds)
+        streams = np.repeat(seeds - bounds[:-1], np.diff(np.searchsorted(cuts, bounds)))
+        drawn = np.full(len(data), -1, np.int32)
+        for low, high in pairwise(run_bounds(cuts[:-1] // _BYTES_AT_ONCE)):
+            stretches = binary_array(data, cuts[low : high + 1]).dictionary_encode()
+            lattice = self._filter_forward(Texts(stretches.dictionary))
+            node = lattice.last_node.take(stretches.indices.to_numpy())
+            at, stream = cuts[low + 1 : high + 1] - 1, streams[low:high]
+            while len(node):
+                edge = _choose(lattice, node, (mix(stream + at) >> 11).view(np.int64) * 2.0**-53)
+                drawn[at] = piece = lattice.piece.take(edge)
+                node, at = lattice.source.take(edge), at - self._sizes.take(piece)
+                going = np.flatnonzero(node >= 0)
+                node, at, stream = node.take(going), at.take(going), stream.take(going)
+        ends = np.flatnonzero(drawn >= 0)
+        return drawn.take(ends), np.searchsorted(ends, bounds)
+
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The bounds of the stretches."""
         apart = np.ones(len(data) + 1, bool)
         apart[1:-1] = ~self._spanned.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
         apart[bounds] = True
         cuts = np.flatnonzero(apart)
-        stretches = binary_array(data, cuts).dictionary_encode()
-        lattice = self._filter_forward(Texts(stretches.dictionary))
-
-        drawn = np.full(len(data), -1, np.int32)
-        node, at = lattice.last_node.take(stretches.indices.to_numpy()), cuts[1:] - 1
-        stream = np.repeat(seeds - bounds[:-1], np.diff(np.searchsorted(cuts, bounds)))
-        while len(node):
-            edge = _choose(lattice, node, (mix(stream + at) >> 11).view(np.int64) * 2.0**-53)
-            drawn[at] = piece = lattice.piece.take(edge)
-            node, at = lattice.source.take(edge), at - self._sizes.take(piece)
-            going = np.flatnonzero(node >= 0)
-            node, at, stream = node.take(going), at.take(going), stream.take(going)
-        ends = np.flatnonzero(drawn >= 0)
-        return drawn.take(ends), np.searchsorted(ends, bounds)
+        n_extra = (np.diff(cuts) - 1) // _LONGEST_STRETCH
+        extra = np.repeat(cuts[:-1], n_extra) + _LONGEST_STRETCH * ranges(np.ones_like(n_extra), n_extra)
+        # Back to the start of the character, which is at most three bytes away.
+        for _ in range(3):
+            extra -= data[extra] >> 6 == 0b10
+        return np.insert(cuts, np.searchsorted(cuts, extra), extra)
 
     def _edges(self, stretches: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The last byte and the id of every piece in the stretches, and of the bytes of characters without one."""
