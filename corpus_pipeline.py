@@ -8,6 +8,7 @@ repeated rows are treated as each stage's operator describes, and no rows give n
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumagrade.cli import main
 from lumagrade.llm.corpus import drop_rejected
 from lumagrade.llm.jaccard_join import drop_near_copies
 from lumagrade.llm.perplexity import classify_by_perplexity
@@ -74,3 +75,7 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     for name, stage in STAGES:
         docs = folder.table(name, lambda: stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(offered={"run": run})

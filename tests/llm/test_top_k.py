@@ -35,7 +35,12 @@ def odd_vectors():
 
 @pytest.mark.parametrize(
     ("rows", "number", "every", "k"),
-    [(whole_vectors(), "long", 20, 7), (odd_vectors(), "float", 1, 3), (odd_vectors(), "double", 1, 50), ([], "int", 1, 1)],
+    [
+        (whole_vectors(), "long", 20, 7),
+        (odd_vectors(), "float", 1, 3),
+        (odd_vectors(), "double", 1, 50),
+        ([], "int", 1, 1),
+    ],
 )
 def test_matches_equal_brute_force(spark, rows, number, every, k):
     def table(rows):
