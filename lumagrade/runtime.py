@@ -3,7 +3,6 @@
 import io
 import logging
 import re
-import tempfile
 import threading
 import uuid
 import zipfile
@@ -39,14 +38,14 @@ def session_builder() -> SparkSession.Builder:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every machine can reach. Only a session that is a single process may leave it unset."""
+    """The folder that every machine can reach. A session that is a single process falls back on its warehouse."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="lumagrade-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
