@@ -18,6 +18,7 @@ Batches = Iterator[pa.RecordBatch]
 
 _BLOCK_SIZE = 1 << 20
 _LAST_ID = 2**63 - 1
+_COMPACT_PARQUET = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.writer.version": "v2"}
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -61,7 +62,7 @@ def stored(rows: DataFrame) -> DataFrame:
     before = spark.conf.get(_DROP_SHUFFLE_FILES)
     spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        rows.write.option("parquet.block.size", 16 << 20).parquet(folder, compression="zstd")
+        rows.write.options(**_COMPACT_PARQUET).parquet(folder)
     finally:
         spark.conf.set(_DROP_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(folder)
