@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +31,8 @@ _MESSAGES = "shard long, copy long, level long, block long, grams binary, counts
 _REQUEST, _ROSTER = 0, -1
 _COUNTS_PER_MESSAGE_SET = 500_000
 _REQUESTS_PER_COUNT = 8
+# A small model is cut into no more shards than this, so that messages stay large. Copies fill the other tasks.
+_SHARDS_FOR_PARALLELISM = 256
 # Costs are whole numbers of such parts of a nat, so their sum does not depend on its order.
 _COST_UNITS = 1 << 20
 # Quantiles are exact over so many steps per nat of log perplexity, which bounds their histograms.
@@ -87,10 +89,15 @@ def perplexities(
 
     A task holds about ``shard_size`` counts at a time.
     """
-    n_shards = max(task_count(docs.sparkSession), model.n_counts // shard_size)
+    n_tasks = task_count(docs.sparkSession)
+    n_shards = max(min(n_tasks, _SHARDS_FOR_PARALLELISM), model.n_counts // shard_size)
     join = _CountJoin(model.vocabulary, model.word_chances, model.discounts, n_shards)
     texts = keyed_texts(docs, *carried)
 
+    def in_turn(number: str, salt: str) -> Column:
+        """Consecutive numbers go to consecutive tasks, where a hash would give some tasks several and others none."""
+        return F.expr(f"int(pmod(({number}) + hash({salt}), {n_tasks}))")
+
     loads = np.zeros(n_shards)
     per_block = map_blocks(texts.select("text"), join.load, "shard long, n long")
     for shard, n in per_block.groupBy("shard").sum("n").collect():
@@ -99,13 +106,20 @@ def perplexities(
 
     # Sorted, a partition is cut into the same blocks when a lost task is run again.
     numbered = texts.sortWithinPartitions("row_key").withColumn("place", F.monotonically_increasing_id())
-    requests = map_blocks(numbered, partial(join.requests, n_copies), _MESSAGES, scale=4)
-    counts = (map_batches(rows, partial(join.counts, n_copies, k), _MESSAGES) for k, rows in model.counts.items())
-    shards = reduce(DataFrame.union, counts, requests).repartition(task_count(docs.sparkSession), "shard", "copy")
+    requests = map_blocks(numbered, partial(join.requests, n_copies), _MESSAGES, scale=3)
+    levels = (map_batches(rows, partial(join.counts, n_copies, k), _MESSAGES) for k, rows in model.counts.items())
+    counts = reduce(DataFrame.union, levels)
+    if n_copies.mean() > 2:
+        # The few tasks that read the model would otherwise write all of its copies.
+        counts = counts.repartition(n_tasks, "shard", "grams")
+    copied = counts.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copy") - 1)))
+    shards = requests.union(copied).repartitionById(n_tasks, in_turn("shard", "copy"))
     counts_first = shards.sortWithinPartitions("shard", "copy", F.desc("level"))
     answers = map_batches(counts_first, join.answers, "block long, costs binary, roster binary")
     schema = StructType(texts.drop("text").schema.fields).add("n_words", "long").add("perplexity", "double")
-    return map_batches(answers.repartition("block").sortWithinPartitions("block"), _add_up, schema)
+    # A block is numbered by its partition, in the high bits, and its first row.
+    blocks = answers.repartitionById(n_tasks, in_turn("block >> 33", f"block % {1 << 33}"))
+    return map_batches(blocks.sortWithinPartitions("block"), _add_up, schema)
 
 
 @dataclass
@@ -130,18 +144,19 @@ class _CountJoin:
         own_costs = np.where(asked, 0, self._word_costs[self.vocabulary.word(grams, 0)])
         number = block["place"][0].as_py()
         roster = block.drop_columns(["text", "place"]).append_column("n_words", pa.array(n_grams - 1))
-        costs = _pack(run_sums(own_costs, bounds_of(n_grams)))
+        costs = _pack_per_row(np.arange(len(block)), run_sums(own_costs, bounds_of(n_grams)))
         messages = [(_ROSTER, number, _ROSTER, number, None, costs, _serialise(roster))]
 
         grams, rows = grams[asked], owners(n_grams)[asked]
         copies = (mix(np.array([number])) >> 1).view(np.int64) % n_copies
         for shard, chosen in self._dealt(self._shards(grams)):
-            per_row = np.bincount(rows[chosen], minlength=len(block))
-            messages.append((shard, copies[shard], _REQUEST, number, _pack(grams[chosen]), _pack(per_row), None))
+            bounds = run_bounds(rows[chosen])
+            per_row = _pack_per_row(rows[chosen[bounds[:-1]]], np.diff(bounds))
+            messages.append((shard, copies[shard], _REQUEST, number, _pack(grams[chosen]), per_row, None))
         return dict(zip(("shard", "copy", "level", "block", "grams", "counts", "roster"), zip(*messages)))
 
     def counts(self, n_copies: np.ndarray, level: int, batches: Batches) -> Iterator[dict]:
-        """Send counts to every copy of their shard. Word pairs go to all the shards of their first word."""
+        """Counts by shard, with its number of copies. Word pairs go to all the shards of their first word."""
         for rows in _gathered(batches, _COUNTS_PER_MESSAGE_SET):
             grams, counts = rows["gram"].to_numpy(), rows["n"].to_numpy()
             if level == 2:
@@ -150,10 +165,11 @@ class _CountJoin:
                 grams, counts = np.repeat(grams, self._widths[context]), np.repeat(counts, self._widths[context])
             else:
                 shards = self._shards(grams)
-            for shard, chosen in self._dealt(shards):
-                packed = {"grams": [_pack(np.diff(grams[chosen], prepend=0))], "counts": [_pack(counts[chosen])]}
-                for copy in range(n_copies[shard]):
-                    yield {"shard": [shard], "copy": [copy], "level": [level]} | packed
+            messages = [
+                (shard, n_copies[shard], level, _pack(np.diff(grams[chosen], prepend=0)), _pack(counts[chosen]))
+                for shard, chosen in self._dealt(shards)
+            ]
+            yield dict(zip(("shard", "copy", "level", "grams", "counts"), zip(*messages)))
 
     def answers(self, batches: Batches) -> Iterator[dict]:
         """Join each shard's counts with the requests that follow them, and pass rosters on."""
@@ -166,8 +182,9 @@ class _CountJoin:
                 elif level == _REQUEST:
                     for message in messages:
                         costs = self._costs(_unpack(message["grams"]), tables)
-                        per_row = run_sums(costs, bounds_of(_unpack(message["counts"])))
-                        yield {"block": [message["block"]], "costs": [_pack(per_row)]}
+                        rows, n_grams = _unpack_per_row(message["counts"])
+                        per_row = _pack_per_row(rows, run_sums(costs, bounds_of(n_grams)))
+                        yield {"block": [message["block"]], "costs": [per_row]}
                 else:
                     parts = [(np.cumsum(_unpack(part["grams"])), _unpack(part["counts"])) for part in messages]
                     grams, counts = map(np.concatenate, zip(*parts))
@@ -224,11 +241,12 @@ class _Order:
 
 def _add_up(batches: Batches) -> Iterator[dict]:
     for _, answers in groupby(_rows(batches), itemgetter("block")):
-        costs = 0
+        answered = []
         for answer in answers:
-            costs += _unpack(answer["costs"])
+            answered.append(_unpack_per_row(answer["costs"]))
             if answer["roster"] is not None:
                 roster = pa.ipc.open_stream(answer["roster"]).read_next_batch()
+        costs = np.bincount(*np.concatenate(answered, axis=1))
         n_words = roster["n_words"].to_numpy()
         perplexity = pa.array(np.exp(costs / (n_words + 1) / _COST_UNITS), mask=n_words == 0)
         yield columns_of(roster) | {"perplexity": perplexity}
@@ -247,6 +265,15 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.flatten().view("<i8")
 
 
+def _pack_per_row(rows: np.ndarray, values: np.ndarray) -> bytes:
+    return _pack(np.append(np.diff(rows, prepend=0), values))
+
+
+def _unpack_per_row(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    steps, values = _unpack(packed).reshape(2, -1)
+    return np.cumsum(steps), values
+
+
 def _serialise(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema) as writer:
