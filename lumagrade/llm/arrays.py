@@ -99,13 +99,18 @@ class Texts:
 
 
 class Words:
-    """The runs of bytes between ASCII white space: text ``i`` has the words ``bounds[i]`` to ``bounds[i + 1]``."""
+    """The runs of bytes between ASCII white space: text ``i`` has the words ``bounds[i]`` to ``bounds[i + 1]``.
 
-    def __init__(self, column: pa.Array):
+    One of the bytes in ``marks`` also starts a word where it follows a letter from a to z.
+    """
+
+    def __init__(self, column: pa.Array, marks: bytes = b""):
         self._texts = texts = Texts(column)
         blank = (texts.values == 32) | (texts.values - 9 <= 4)
         apart = np.ones(len(blank) + 1, bool)
         np.logical_or(blank[:-1], blank[1:], out=apart[1:-1])
+        for mark in marks:
+            apart[1:-1] |= (texts.values[1:] == mark) & (texts.values[:-1] - ord("a") < 26)
         apart[texts.bounds] = True
         self._starts = np.flatnonzero(apart[:-1] & ~blank)
         self._ends = np.flatnonzero(apart[1:] & ~blank) + 1

@@ -2,9 +2,9 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import lru_cache, partial
-from itertools import batched, chain
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property, lru_cache, partial
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -16,11 +16,16 @@ from tokenizers import Tokenizer
 
 from lumagrade.llm.arrays import Texts, Words, binary_array, bounds_of, owners, ranges
 from lumagrade.llm.corpus import Batches, columns_of, keyed_texts, map_batches, map_blocks, stored
+from lumagrade.runtime import task_count
+
+Encoded = tuple[np.ndarray, np.ndarray]
 
 _CACHED_WORDS = 1 << 21
 _CACHED_IDS = 1 << 23
-# A tokenizer that gives this text the ids of its words, one by one, is taken to ignore white space.
-_PROBE = "It's  a test,\tisn't it?\n\nÉté 2024 : don 't\r\nstop . "
+_WORDS_PER_CALL = 128
+_SEPARATOR = b" ~ "
+# A tokenizer that gives this text the ids of its words and marks, one by one, is taken to do so always.
+_PROBE = "It's  a test,\tisn't it?\n\nÉté 2024 : don 't\r\nstop . e.g. this... a,b end.'s "
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str | Path, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -33,7 +38,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str | Path, capacity: int = 2048, end
     """
     if capacity < 1:
         raise ValueError("capacity must be 1 or more")
-    cut = partial(_cut_block, Path(tokenizer).read_text(encoding="utf-8"), capacity, end_id)
+    cut = partial(_cut_block, _Encoder(Path(tokenizer).read_text(encoding="utf-8")), capacity, end_id)
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return map_blocks(keyed_texts(docs).drop("row_key"), cut, schema)
 
@@ -42,7 +47,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_size: int = 20_00
     """Add ``sequence_id`` and the gapless ``offset`` there, in place of any columns of these names.
 
     Pieces are dealt by a hash of ``doc_id``, ``piece`` and ``length`` into shards of about ``shard_size``,
-    which are packed side by side; each wastes about one sequence. Ties in length go by id and piece, so
+    which are packed side by side, longest piece first. Ties in length go by id and piece, so
     the result does not depend on partitioning. Repeated rows each get a place. A ``length`` that is
     null or outside 1 to ``capacity`` is an error.
     """
@@ -50,11 +55,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_size: int = 20_00
     n_shards = max(1, math.ceil(pieces.count() / shard_size))
     # Until a piece is placed, its sequence number holds its shard.
     sharded = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_shards)))
-    longest_first = sharded.repartitionById(n_shards, F.col("sequence_id").cast("int")).sortWithinPartitions(
-        "sequence_id", F.desc("length"), "doc_id", "piece"
-    )
+    dealt = sharded.repartitionById(min(n_shards, task_count(pieces.sparkSession)), F.col("sequence_id").cast("int"))
+    longest_first = dealt.sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
     schema = StructType(sharded.schema.fields[:]).add("offset", "long")
-    return map_batches(longest_first, partial(_pack_shard, capacity), schema)
+    return map_batches(longest_first, partial(_pack_shards, capacity), schema)
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:
@@ -98,43 +102,83 @@ class SumOfSquaresPacker:
         return sequence, self._capacity - gap
 
 
-def _pack_shard(capacity: int, batches: Batches) -> Iterator[dict]:
-    packer = SumOfSquaresPacker(capacity)
+def _pack_shards(capacity: int, batches: Batches) -> Iterator[dict]:
+    packer_of = lru_cache(maxsize=1)(lambda shard: SumOfSquaresPacker(capacity))
     for batch in batches:
-        sequences, offsets = np.array(list(map(packer.place, batch["length"].to_pylist()))).reshape(-1, 2).T
-        yield columns_of(batch) | {"sequence_id": batch["sequence_id"].to_numpy() << 32 | sequences, "offset": offsets}
+        shards = batch["sequence_id"].to_numpy()
+        placed = [packer_of(shard).place(length) for shard, length in zip(shards, batch["length"].to_pylist())]
+        sequences, offsets = np.array(placed, np.int64).reshape(-1, 2).T
+        yield columns_of(batch) | {"sequence_id": shards << 32 | sequences, "offset": offsets}
 
 
 class _Encoder:
-    """A tokenizer that, if it ignores white space, is asked only about words that it has not met lately."""
+    """A tokenizer that each task loads for itself. If it ignores white space, it is asked about each word only once.
+
+    Results are the ids of several texts in a row, and the bounds of each text's ids.
+    """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        probe = _PROBE.encode()
-        self._by_word = np.array_equal(self._encode([probe])[0], self._encode(probe.split())[0])
+        self._definition = definition
+
+    def encode(self, column: pa.Array) -> Encoded:
+        if self._known_words is None:
+            texts = Texts(column)
+            return self._encode_each(texts.slices(texts.bounds[:-1], texts.bounds[1:]))
+        return self._known_words.encode(column, self._encode_words)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _known_words(self) -> "_WordCache | None":
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe, cache = " ".join([_PROBE, *added]).encode(), _WordCache()
+        by_word, _ = cache.encode(pa.array([probe]), self._encode_words)
+        return cache if np.array_equal(by_word, self._ids(probe)) else None
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
+
+    def _encode_each(self, texts: Sequence[bytes]) -> Encoded:
+        ids = list(map(self._ids, texts))
+        return np.concatenate(ids), bounds_of(list(map(len, ids)))
+
+    def _encode_words(self, words: Sequence[bytes]) -> Encoded:
+        """One call for all words, which costs half as much, unless the separator between them proves ambiguous."""
+        ids = self._ids(b"".join(word + _SEPARATOR for word in words))
+        ends = np.flatnonzero(ids == ids[-1:])
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
+
+class _WordCache:
+    """The ids of the words that were met lately, in arrays of a fixed size that are indexed by a word's hash."""
+
+    def __init__(self):
         self._hashes = np.zeros(_CACHED_WORDS, np.uint64)
         self._places = np.zeros((_CACHED_WORDS, 2), np.uint32)
         self._ids = np.empty(_CACHED_IDS, "<u4")
         self._n_ids = 0
 
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the bounds of each text's ids."""
-        if not self._by_word:
-            texts = Texts(column)
-            return self._encode(texts.slices(texts.bounds[:-1], texts.bounds[1:]))
+    def encode(self, column: pa.Array, encode_words: Callable[[Sequence[bytes]], Encoded]) -> Encoded:
         if self._n_ids > _CACHED_IDS * 7 // 8:
             self._hashes[:], self._n_ids = 0, 0
-        words = Words(column)
+        words = Words(column, marks=b".,")
         slots = (words.values % _CACHED_WORDS).view(np.int64)
         places = self._places.take(slots, axis=0)
-        missed = np.flatnonzero(self._hashes.take(slots) != words.values)
-        _, first, which = np.unique(words.values[missed], return_index=True, return_inverse=True)
-        new = missed[first]
-        places[missed] = self._keep(*self._encode(words.slices(new, new + 1)))[which]
-        new = new[np.unique(slots[new], return_index=True)[1]]
-        self._hashes[slots[new]], self._places[slots[new]] = words.values[new], places[new]
+        if len(missed := np.flatnonzero(self._hashes.take(slots) != words.values)):
+            _, first, which = np.unique(words.values[missed], return_index=True, return_inverse=True)
+            new = missed[first]
+            calls = map(encode_words, batched(words.slices(new, new + 1), _WORDS_PER_CALL))
+            places[missed] = np.concatenate([self._keep(*encoded) for encoded in calls])[which]
+            new = new[np.unique(slots[new], return_index=True)[1]]
+            self._hashes[slots[new]], self._places[slots[new]] = words.values[new], places[new]
         starts, sizes = places.T.astype(np.int64)
         return self._ids.take(ranges(starts, sizes)), bounds_of(sizes)[words.bounds]
 
@@ -142,25 +186,13 @@ class _Encoder:
         """Store the ids of new words, and return where each word's ids start and how many they are."""
         start, self._n_ids = self._n_ids, self._n_ids + len(ids)
         if self._n_ids > len(self._ids):
-            self._ids = np.resize(self._ids, self._n_ids)
+            self._ids = np.resize(self._ids, 2 * self._n_ids)
         self._ids[start : self._n_ids] = ids
         return np.column_stack([start + bounds[:-1], np.diff(bounds)])
 
-    def _encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        chunks = batched((text.decode(errors="replace") for text in texts), 256)
-        lists = [encoding.ids for chunk in chunks for encoding in encode(list(chunk))]
-        return np.fromiter(chain.from_iterable(lists), "<u4"), bounds_of(list(map(len, lists)))
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    """One per worker process, so that its words serve task after task."""
-    return _Encoder(definition)
-
 
-def _cut_block(definition: str, capacity: int, end_id: int, block: pa.RecordBatch) -> dict:
-    ids, bounds = _encoder(definition).encode(block["text"])
+def _cut_block(encoder: _Encoder, capacity: int, end_id: int, block: pa.RecordBatch) -> dict:
+    ids, bounds = encoder.encode(block["text"])
     ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
     n_pieces = -(-totals // capacity)
     row, piece = owners(n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)

@@ -4,9 +4,11 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from lumagrade.llm import packing
 from lumagrade.llm.packing import SumOfSquaresPacker, cut_pieces, join_sequences, pack_pieces
 from lumagrade.llm.queries import PACKING_TOKENIZER
 from lumagrade.llm.vocabularies import tokenizer_file
@@ -24,8 +26,21 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
             part = ids[start : start + 64]
             expected[doc_id, piece, start, len(part), np.array(part, "<u4").tobytes()] += 1
     pieces = cut_pieces(frame(spark, rows), tokenizer_file(name), 64, end_id=7)
-    for _ in ("with new words", "with remembered words"):
-        assert Counter((*row[:-1], bytes(row.ids)) for row in pieces.collect()) == expected
+    assert Counter((*row[:-1], bytes(row.ids)) for row in pieces.collect()) == expected
+
+
+def test_remembered_words_give_the_same_ids_when_they_collide_or_overflow(monkeypatch):
+    monkeypatch.setattr(packing, "_CACHED_WORDS", 16)
+    monkeypatch.setattr(packing, "_CACHED_IDS", 256)
+    path, draw = tokenizer_file(PACKING_TOKENIZER), random.Random(0)
+    library, encoder = Tokenizer.from_file(str(path)), packing._Encoder(path.read_text(encoding="utf-8"))
+    parts = [*"aAé\u0301Σ1~.,'s \n\x1c\u00a0", " ", " ", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    for size in [200, *list(range(30)) * 20]:
+        texts = ["".join(draw.choices(parts, k=size)) for _ in range(3)]
+        ids, bounds = encoder.encode(pa.array(texts).cast(pa.binary()))
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+    assert encoder._known_words is not None
 
 
 def test_each_piece_goes_where_the_sum_of_squares_is_least():
