@@ -59,7 +59,7 @@ class _Rule:
 
     def extension(self, size: int) -> int:
         """Prefixes that are longer by some shingles share as many more (Wang, Li and Feng, 2012)."""
-        return size // 16
+        return size // 8
 
     def needed_in_extended_prefix(self, size: int) -> int:
         return 1 + self.extension(self.least_overlap(size))
