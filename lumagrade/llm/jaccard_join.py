@@ -35,7 +35,7 @@ from lumagrade.llm.corpus import (
     stored,
     whole_groups,
 )
-from lumagrade.operators.joins import lookup
+from lumagrade.operators.joins import lookup, wide_lookup
 from lumagrade.runtime import task_count
 
 # A side of a tile holds ``tile_size`` sets of up to so many shingles, or fewer longer ones.
@@ -79,10 +79,10 @@ def near_copy_groups(
     text is one shingle. Per row, the result has ``doc_id``, ``row_key``, ``n_shingles``,
     ``component_id`` (the smallest reachable id) and ``kept``, true for the document with that id.
 
-    Members of a block that link to its leader are not compared with each other, because they are
-    connected already. ``count_links`` compares them too and adds ``n_links``, the number of other
-    rows that each one links to; the work then grows with the square of a group of unequal near
-    copies. ``n_orders`` and ``tile_size`` change only the cost.
+    A large block is first compared with about ``tile_size`` of its members. Those that this connects to
+    its leader need not be compared with each other. ``count_links`` compares them too and adds
+    ``n_links``, the number of other rows that each one links to; the work then grows with the square
+    of a group of unequal near copies. ``n_orders`` and ``tile_size`` change only the cost.
 
     A text that is null or has no words links to nothing; long texts count whole. A repeated row is a
     copy and gets the same result. Rows that share an id are separate documents, and of those in one
@@ -98,14 +98,11 @@ def near_copy_groups(
     distinct = copies.agg(F.first("shingles").alias("shingles"), earliest, F.count("*").alias("n_copies"))
     sets = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    members = stored(_block_members(sets, rule))
-    compare = partial(_compare, sets=sets, rule=rule, tile_size=tile_size)
+    members = stored(_in_columns(stored(_block_members(sets, rule)), tile_size))
     if count_links:
-        links = compare(members.withColumn("asks", F.lit(True)))
+        links = _compare(members.withColumn("asks", F.lit(True)), sets, rule)
     else:
-        led = compare(members.withColumns({"asks": F.expr("node = block"), "earlier": F.slice("earlier", 1, 0)}))
-        followers = members.where("node != block").join(led, ["block", "node"], "left")
-        links = led.union(compare(stored(followers.select(*members.columns, F.expr("root IS NULL AS asks")))))
+        links = _connecting_links(members, sets, rule)
 
     rooted = sets.drop("shingles", "n_shingles").join(smallest_reachable(links), "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
@@ -164,20 +161,30 @@ def _block_members(sets: DataFrame, rule: _Rule) -> DataFrame:
     return members.selectExpr("block", "node", "n_shingles", "filter(blocks, other -> other < block) AS earlier")
 
 
-def _compare(members: DataFrame, sets: DataFrame, rule: _Rule, tile_size: int) -> DataFrame:
+def _in_columns(members: DataFrame, tile_size: int) -> DataFrame:
+    """Deal each block's members into ``n_columns`` that fill one side of a tile, of which each takes its ``share``."""
+    weighed = members.withColumn("share", F.expr(f"least(1, greatest(1, n_shingles / {_TYPICAL_SET}) / {tile_size})"))
+    sizes = weighed.groupBy("block").agg(F.expr("int(ceil(sum(share))) AS n_columns"), F.count("*").alias("n"))
+    dealt = lookup(weighed, sizes.where("n > 1").drop("n"), "block")
+    return dealt.withColumn("own_column", F.expr("pmod(hash(node), n_columns)"))
+
+
+def _connecting_links(members: DataFrame, sets: DataFrame, rule: _Rule) -> DataFrame:
+    """Enough links to connect all that is linked: those of each block's first column, then those of the stragglers."""
+    is_pivot = F.expr("node = block OR own_column = 0")
+    first = _compare(members.withColumns({"asks": is_pivot, "earlier": F.slice("earlier", 1, 0)}), sets, rule)
+    others = members.where(~is_pivot).join(first.where("with_leader"), ["block", "node"], "left")
+    return first.union(_compare(stored(others.select(*members.columns, F.isnull("root").alias("asks"))), sets, rule))
+
+
+def _compare(members: DataFrame, sets: DataFrame, rule: _Rule) -> DataFrame:
     """Compare each member that ``asks`` with all members of its block that it shares no ``earlier`` block with.
 
-    Returns, per tile, every ``node`` with a link, the smallest one it reaches as ``root``, and ``n_links``.
+    Returns, per tile, every ``node`` with a link: the smallest one that it reaches there as ``root``,
+    whether it is connected ``with_leader``, and ``n_links``.
     """
-    share = f"least(1, greatest(1, n_shingles / {_TYPICAL_SET}) / {tile_size})"
-    grids = members.groupBy("block").agg(
-        F.expr(f"int(ceil(sum({share}) FILTER (WHERE asks))) AS n_rows"),
-        F.expr(f"int(ceil(sum({share}))) AS n_columns"),
-        F.count("*").alias("n"),
-    )
-    placed = lookup(members, grids.where("n_rows > 0 AND n > 1"), "block").withColumns(
-        {"own_row": F.expr("pmod(hash(node), n_rows)"), "own_column": F.expr("pmod(hash(node), n_columns)")}
-    )
+    heights = members.where("asks").groupBy("block").agg(F.expr("int(greatest(1, rint(sum(share)))) AS n_rows"))
+    placed = lookup(members, heights, "block").withColumn("own_row", F.expr("int(pmod(xxhash64(node), n_rows))"))
     down = "transform(sequence(0, n_rows - 1), i -> array(i, own_column))"
     across = "transform(sequence(0, n_columns - 1), j -> array(own_row, j))"
     others = f"filter({across}, cell -> asks AND cell[1] != own_column)"
@@ -189,9 +196,11 @@ def _compare(members: DataFrame, sets: DataFrame, rule: _Rule, tile_size: int) -
         "asks AND cell[0] = own_row AS asks",
         "cell[1] = own_column AS answers",
     )
-    filled = tiled.join(sets.select("node", "n_copies", "shingles"), "node")
+    # Near copies compress so well that the size of their files is no ground for a broadcast.
+    filled = wide_lookup(tiled, sets.select("node", "n_copies", "shingles").hint("merge"), "node", salt_by="tile")
     tiles = filled.repartition(task_count(sets.sparkSession), "tile").sortWithinPartitions("tile", "node")
-    return stored(map_batches(tiles, partial(_link_tiles, rule), "block long, node long, root long, n_links long"))
+    schema = "block long, node long, root long, with_leader boolean, n_links long"
+    return stored(map_batches(tiles, partial(_link_tiles, rule), schema))
 
 
 def _sets_of(texts: pa.Array, n_words: int) -> list[np.ndarray]:
@@ -235,7 +244,9 @@ def _link_tiles(rule: _Rule, batches: Batches) -> Iterator[dict]:
         n_links = np.bincount(left, tile["n_copies"].to_numpy()[right], len(tile)).astype(np.int64)
         linked = np.flatnonzero(np.bincount(np.concatenate([left, right])))
         nodes, blocks = tile["node"].to_numpy(), tile["block"].to_numpy()
-        yield {"block": blocks[linked], "node": nodes[linked], "root": nodes[roots[linked]], "n_links": n_links[linked]}
+        with_leader = np.isin(roots, roots[nodes == blocks])
+        found = {"block": blocks, "node": nodes, "root": nodes[roots], "with_leader": with_leader, "n_links": n_links}
+        yield {name: column[linked] for name, column in found.items()}
 
 
 def _links_in(tile: pa.RecordBatch, rule: _Rule) -> np.ndarray:
