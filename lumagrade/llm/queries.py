@@ -43,6 +43,8 @@ URL_RULES = (
     ("site", "net/fr/", "block"),
     ("pattern", "^casino^", "block"),
     ("pattern", "^poker^", "block"),
+    ("pattern", "^bets^", "block"),
+    ("pattern", "^ads^", "block"),
     ("pattern", "^cheap^*pills^", "block"),
     ("pattern", "^viagra^", "block"),
     ("pattern", "^spam^", "block"),
