@@ -69,7 +69,8 @@ def with_removed_spans(docs: DataFrame, search: WindowSearch) -> DataFrame:
     texts = keyed_texts(docs).withColumn("doc_id", id_order())
     wanted = stored(_recurring_anchors(texts, search))
     n_crowded = wanted.agg(F.expr("sum(size(filter(anchors.n_shards, n -> n > 1)))")).first()[0] or 0
-    n_buckets = max(task_count(docs.sparkSession), n_crowded * search.length // _REPORTS_PER_BUCKET)
+    n_tasks = task_count(docs.sparkSession)
+    n_buckets = max(n_tasks, n_crowded * search.length // _REPORTS_PER_BUCKET)
 
     schema = "shard long, crowded boolean, doc_id long, row_key long, place long, text binary"
     fragments = map_blocks(texts.join(wanted, "row_key"), partial(_wanted_fragments, search), schema)
@@ -78,7 +79,7 @@ def with_removed_spans(docs: DataFrame, search: WindowSearch) -> DataFrame:
     found = stored(searched)
 
     reports = found.where("reports IS NOT NULL").select("bucket", "reports")
-    buckets = reports.repartition("bucket").sortWithinPartitions("bucket")
+    buckets = reports.repartitionById(n_tasks, F.col("bucket").cast("int")).sortWithinPartitions("bucket")
     across_shards = map_batches(buckets, partial(_compare_reports, search), _SPANS)
     spans = _merged(found.where("reports IS NULL").select(across_shards.columns).union(across_shards))
     return attach(docs, stored(spans)).withColumn("spans", F.coalesce("spans", F.array()))
@@ -106,7 +107,10 @@ def _merged(spans: DataFrame) -> DataFrame:
 
 
 class _Fragments(NamedTuple):
-    """The units ``start`` up to ``stop`` of a block, in text ``row``, in which ``anchor`` was chosen ``n`` times."""
+    """The units ``start`` up to ``stop`` of a block, in text ``row``, that share an ``anchor``.
+
+    ``n`` is their size in ordinary fragments. It is more than 1 exactly if they hold the anchor more than once.
+    """
 
     row: np.ndarray
     anchor: np.ndarray
@@ -146,7 +150,8 @@ def _cut(units: Texts | Words, search: WindowSearch) -> _Fragments:
 
     bounds = run_bounds(row, anchors[run], (start - firsts[row]) // _FRAGMENT_WINDOWS)
     head, tail = bounds[:-1], bounds[1:] - 1
-    return _Fragments(row[head], anchors[run[head]], start[head], limit[tail] + search.length - 1, np.diff(bounds))
+    n = np.minimum(np.diff(bounds), 2 + (limit[tail] - start[head]) // search.length)
+    return _Fragments(row[head], anchors[run[head]], start[head], limit[tail] + search.length - 1, n)
 
 
 def _pair_key(row: np.ndarray, anchor: np.ndarray) -> np.ndarray:
