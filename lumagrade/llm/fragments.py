@@ -5,8 +5,8 @@ have equal anchors. Neighbouring windows mostly share theirs, and travel togethe
 
 1. Only anchors are shuffled and counted. A fragment whose anchor does not recur holds no repeat.
 2. The other fragments go to the shard of their anchor, where a ``WindowSearch`` compares them.
-3. A crowded anchor, as in boilerplate, is dealt over several shards. Each of them reports a 128-bit
-   digest of every distinct window it saw, and the reports meet in buckets by digest.
+3. A crowded anchor, as in boilerplate, is dealt over several shards. Each of them reports a 128-bit digest
+   of every distinct window it saw, and the reports meet first within a task, then in buckets by digest.
 """
 
 from abc import ABC, abstractmethod
@@ -29,7 +29,6 @@ from lumagrade.runtime import task_count
 
 _SPANS = "doc_id long, row_key long, start long, end long"
 _REPORT = np.dtype([("digest", "V16"), ("doc_id", "i8"), ("row_key", "i8"), ("start", "i4"), ("removed", "?")])
-_REPORTS_PER_BUCKET = 500_000
 # Anchors are chosen for so many windows at a time, which keeps the arrays in the processor's cache.
 _STRIDE = 1 << 15
 _PLACE_BITS = 20
@@ -55,6 +54,11 @@ class WindowSearch(ABC):
         if not 1 <= self.anchor_length <= self.length <= _STRIDE:
             raise ValueError(f"a window must be 1 to {_STRIDE} long, and its anchor no longer")
 
+    @property
+    def reports_at_once(self) -> int:
+        """As many as a shard can have windows."""
+        return self.shard_size * _FRAGMENT_WINDOWS
+
     @abstractmethod
     def label(self, fragments: pa.Array, units: Texts | Words, starts: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
         """Give the windows at ``starts`` small numbers, equal for those that count as copies."""
@@ -70,7 +74,7 @@ def with_removed_spans(docs: DataFrame, search: WindowSearch) -> DataFrame:
     wanted = stored(_recurring_anchors(texts, search))
     n_crowded = wanted.agg(F.expr("sum(size(filter(anchors.n_shards, n -> n > 1)))")).first()[0] or 0
     n_tasks = task_count(docs.sparkSession)
-    n_buckets = max(n_tasks, n_crowded * search.length // _REPORTS_PER_BUCKET)
+    n_buckets = max(n_tasks, n_crowded * search.length // search.reports_at_once)
 
     schema = "shard long, crowded boolean, doc_id long, row_key long, place long, text binary"
     fragments = map_blocks(texts.join(wanted, "row_key"), partial(_wanted_fragments, search), schema)
@@ -188,31 +192,59 @@ def _wanted_fragments(search: WindowSearch, block: pa.RecordBatch) -> dict:
 
 
 def _search_shards(search: WindowSearch, n_buckets: int, batches: Batches) -> Iterator[dict]:
-    """Yield the runs of removed windows, and the reports on windows of crowded anchors."""
+    """Yield removed spans, and the reports on windows of crowded anchors that the task's own shards do not settle."""
+    waiting = [np.empty(0, _REPORT)]
     for block in whole_groups(batches, "shard", search.shard_size):
-        units = search.units(block["text"])
-        n_windows = np.diff(units.bounds) - search.length + 1
-        starts, fragment = ranges(units.bounds[:-1], n_windows), owners(n_windows)
-        places = ranges(block["place"].to_numpy(), n_windows)
-        doc_ids, row_keys = (np.repeat(block[name].to_numpy(), n_windows) for name in ("doc_id", "row_key"))
-        labels = search.label(block["text"], units, starts, doc_ids)
-        removed = search.removed(labels, doc_ids)
-
-        bounds = run_bounds(fragment, removed)
-        gone = removed[bounds[:-1]]
-        head, tail = bounds[:-1][gone], bounds[1:][gone] - 1
-        ends = places[tail] + search.length
-        yield {"doc_id": doc_ids[head], "row_key": row_keys[head], "start": places[head], "end": ends}
-
-        crowded = np.flatnonzero(np.repeat(np.asarray(block["crowded"]), n_windows))
-        one_of_each = crowded[np.unique(labels[crowded], return_index=True)[1]]
-        told = np.concatenate([one_of_each[removed[one_of_each]], crowded[~removed[crowded]]])
-        digests = b"".join([xxhash.xxh3_128_digest(units.values[at : at + search.length]) for at in starts[told]])
-        columns = [np.frombuffer(digests, "V16"), doc_ids[told], row_keys[told], places[told], removed[told]]
-        yield _by_bucket(np.rec.fromarrays(columns, _REPORT), np.frombuffer(digests, np.int64)[::2] % n_buckets)
-
-
-def _by_bucket(reports: np.ndarray, buckets: np.ndarray) -> dict:
+        spans, reports = _search_block(search, block)
+        yield spans
+        waiting.append(reports)
+        if sum(map(len, waiting)) > search.reports_at_once:
+            spans, reports = _settle(search, np.concatenate(waiting))
+            passed_on, kept = np.split(reports, [max(0, len(reports) - search.reports_at_once // 2)])
+            yield from (spans, _by_bucket(passed_on, n_buckets))
+            waiting = [kept]
+    spans, reports = _settle(search, np.concatenate(waiting))
+    yield from (spans, _by_bucket(reports, n_buckets))
+
+
+def _search_block(search: WindowSearch, block: pa.RecordBatch) -> tuple[dict, np.ndarray]:
+    """The runs of removed windows in some whole shards, and the reports on their crowded fragments."""
+    units = search.units(block["text"])
+    n_windows = np.diff(units.bounds) - search.length + 1
+    starts, places = ranges(units.bounds[:-1], n_windows), ranges(block["place"].to_numpy(), n_windows)
+    doc_ids, row_keys = (np.repeat(block[name].to_numpy(), n_windows) for name in ("doc_id", "row_key"))
+    labels = search.label(block["text"], units, starts, doc_ids)
+    removed = search.removed(labels, doc_ids)
+
+    bounds = run_bounds(owners(n_windows), removed)
+    gone = removed[bounds[:-1]]
+    head, ends = bounds[:-1][gone], places[bounds[1:][gone] - 1] + search.length
+    spans = {"doc_id": doc_ids[head], "row_key": row_keys[head], "start": places[head], "end": ends}
+
+    crowded = np.flatnonzero(np.repeat(np.asarray(block["crowded"]), n_windows))
+    told = crowded[_worth_reporting(labels[crowded], removed[crowded])]
+    digests = b"".join([xxhash.xxh3_128_digest(units.values[at : at + search.length]) for at in starts[told]])
+    columns = [np.frombuffer(digests, "V16"), doc_ids[told], row_keys[told], places[told], removed[told]]
+    return spans, np.rec.fromarrays(columns, _REPORT)
+
+
+def _worth_reporting(labels: np.ndarray, removed: np.ndarray) -> np.ndarray:
+    """The windows that may still go, and one of each label to tell the others about."""
+    worth = ~removed
+    worth[np.unique(labels, return_index=True)[1]] = True
+    return worth
+
+
+def _settle(search: WindowSearch, reports: np.ndarray) -> tuple[dict, np.ndarray]:
+    """The windows that go because of a copy among these reports, and the reports that are still worth passing on."""
+    labels = np.unique(reports["digest"], return_inverse=True)[1]
+    goes = search.removed(labels, reports["doc_id"]) & ~reports["removed"]
+    spans = {name: reports[name][goes].astype(np.int64) for name in ("doc_id", "row_key", "start")}
+    return spans | {"end": spans["start"] + search.length}, reports[_worth_reporting(labels, goes | reports["removed"])]
+
+
+def _by_bucket(reports: np.ndarray, n_buckets: int) -> dict:
+    buckets = np.frombuffer(reports["digest"].tobytes(), np.int64)[::2] % n_buckets
     order = np.argsort(buckets, kind="stable")
     bounds = run_bounds(buckets[order])
     packed = [reports[order[start:stop]].tobytes() for start, stop in pairwise(bounds)]
@@ -220,10 +252,5 @@ def _by_bucket(reports: np.ndarray, buckets: np.ndarray) -> dict:
 
 
 def _compare_reports(search: WindowSearch, batches: Batches) -> Iterator[dict]:
-    """Yield the windows that go only because of a copy in another shard."""
-    for block in whole_groups(batches, "bucket"):
-        reports = Texts(block["reports"]).values.view(_REPORT)
-        labels = np.unique(reports["digest"], return_inverse=True)[1]
-        late = reports[search.removed(labels, reports["doc_id"]) & ~reports["removed"]]
-        spans = {name: late[name].astype(np.int64) for name in ("doc_id", "row_key", "start")}
-        yield spans | {"end": spans["start"] + search.length}
+    for bucket in whole_groups(batches, "bucket"):
+        yield _settle(search, Texts(bucket["reports"]).values.view(_REPORT))[0]

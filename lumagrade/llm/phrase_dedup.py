@@ -65,7 +65,7 @@ class _RepeatedPhrases(WindowSearch):
         return labels[starts]
 
     def removed(self, labels: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-        earliest = np.full(labels.max() + 1, np.iinfo(np.int64).max)
+        earliest = np.full(labels.max(initial=0) + 1, np.iinfo(np.int64).max)
         np.minimum.at(earliest, labels, doc_ids)
         return doc_ids > earliest[labels]
 
