@@ -21,10 +21,10 @@ log = logging.getLogger(__name__)
 _COMMIT = "_commit.json"
 _VERSION_PATTERN = "v[0-9][0-9][0-9][0-9][0-9][0-9]*"
 _ROW_GROUP_BYTES = 32 << 20
-# Pixels and tensors gain nothing from a dictionary or from statistics, and much from a light entropy coder.
+# Pixels and tensors gain nothing from a dictionary or from statistics, and much from the lightest compression.
 _RAW_VALUES = {
     "compression": "zstd",
-    "parquet.compression.codec.zstd.level": 1,
+    "parquet.compression.codec.zstd.level": -1,
     "parquet.enable.dictionary": False,
     "parquet.page.size.row.check.min": 1,
     "parquet.column.statistics.enabled#pixels": False,
