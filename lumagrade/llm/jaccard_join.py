@@ -7,8 +7,8 @@ each, their *prefixes*. A pair is verified only if it passes this test under eve
 2. by rarity, which sorts the remaining sets into *blocks*, each led by its most typical member;
 3. by further hashes, pair by pair within a block.
 
-No filter loses a link. Equal sets are compared once, large blocks are cut into tiles, and a tile
-reports one edge per member, never its pairs.
+No filter loses a link. Equal sets are compared once. A large block is cut into a grid of *tiles*, whose
+rows ask and whose columns answer, and a tile reports one edge per member, never its pairs.
 """
 
 from collections.abc import Iterator
@@ -40,7 +40,9 @@ from lumagrade.runtime import task_count
 
 # A side of a tile holds ``tile_size`` sets of up to so many shingles, or fewer longer ones.
 _TYPICAL_SET = 512
-_COLUMNS_AT_ONCE = 4096
+_ITEMS_AT_ONCE = 4096
+_WIDENING = 8
+_ALL_COLUMNS = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -79,10 +81,10 @@ def near_copy_groups(
     text is one shingle. Per row, the result has ``doc_id``, ``row_key``, ``n_shingles``,
     ``component_id`` (the smallest reachable id) and ``kept``, true for the document with that id.
 
-    A large block is first compared with about ``tile_size`` of its members. Those that this connects to
-    its leader need not be compared with each other. ``count_links`` compares them too and adds
-    ``n_links``, the number of other rows that each one links to; the work then grows with the square
-    of a group of unequal near copies. ``n_orders`` and ``tile_size`` change only the cost.
+    A member of a large block is compared with more and more of the others, but only until it is connected
+    to the block's main group. ``count_links`` compares all and adds ``n_links``, the number of other
+    rows that each one links to; the work then grows with the square of a group of unequal near
+    copies. ``n_orders`` and ``tile_size`` change only the cost.
 
     A text that is null or has no words links to nothing; long texts count whole. A repeated row is a
     copy and gets the same result. Rows that share an id are separate documents, and of those in one
@@ -98,14 +100,14 @@ def near_copy_groups(
     distinct = copies.agg(F.first("shingles").alias("shingles"), earliest, F.count("*").alias("n_copies"))
     sets = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    members = stored(_in_columns(stored(_block_members(sets, rule)), tile_size))
+    members = stored(_in_columns(stored(_block_members(sets, rule)), tile_size)).withColumn("asks", F.lit(True))
     if count_links:
-        links = _compare(members.withColumn("asks", F.lit(True)), sets, rule)
+        links = _compare(members, range(_ALL_COLUMNS), sets, rule)
+        roots = smallest_reachable(links)
     else:
-        links = _connecting_links(members, sets, rule)
+        roots = _connect(members, sets, rule)
 
-    rooted = sets.drop("shingles", "n_shingles").join(smallest_reachable(links), "node", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    rooted = _with_roots(sets.drop("shingles", "n_shingles"), roots)
     groups = lookup(rooted.drop("earliest"), rooted.groupBy("root").agg(F.min("earliest").alias("earliest")), "root")
     results = [
         "if(earliest IS NULL, doc_id, earliest.doc_id) AS component_id",
@@ -169,28 +171,45 @@ def _in_columns(members: DataFrame, tile_size: int) -> DataFrame:
     return dealt.withColumn("own_column", F.expr("pmod(hash(node), n_columns)"))
 
 
-def _connecting_links(members: DataFrame, sets: DataFrame, rule: _Rule) -> DataFrame:
-    """Enough links to connect all that is linked: those of each block's first column, then those of the stragglers."""
-    is_pivot = F.expr("node = block OR own_column = 0")
-    first = _compare(members.withColumns({"asks": is_pivot, "earlier": F.slice("earlier", 1, 0)}), sets, rule)
-    others = members.where(~is_pivot).join(first.where("with_leader"), ["block", "node"], "left")
-    return first.union(_compare(stored(others.select(*members.columns, F.isnull("root").alias("asks"))), sets, rule))
+def _connect(members: DataFrame, sets: DataFrame, rule: _Rule) -> DataFrame:
+    """The ``smallest_reachable`` nodes. Each round, those outside their block's main group ask more of its columns."""
+    columns = range(1)
+    roots = smallest_reachable(_compare(members, columns, sets, rule))
+    while not members.where(f"n_columns > {columns.stop}").isEmpty():
+        members = stored(_stragglers_ask(members.where(f"n_columns > {columns.stop}"), roots))
+        if members.where("asks").isEmpty():
+            break
+        columns = range(columns.stop, _WIDENING * columns.stop)
+        roots = smallest_reachable(_compare(members, columns, sets, rule).select(roots.columns).union(roots))
+    return roots
 
 
-def _compare(members: DataFrame, sets: DataFrame, rule: _Rule) -> DataFrame:
-    """Compare each member that ``asks`` with all members of its block that it shares no ``earlier`` block with.
+def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
-    Returns, per tile, every ``node`` with a link: the smallest one that it reaches there as ``root``,
-    whether it is connected ``with_leader``, and ``n_links``.
+
+def _stragglers_ask(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """A block's main group is the one whose members have stopped asking, or at first its largest."""
+    rooted = _with_roots(members, roots)
+    groups = rooted.groupBy("block", "root").agg(F.expr("any(NOT asks) AS stopped"), F.count("*").alias("n"))
+    mains = groups.groupBy("block").agg(F.expr("max(struct(stopped, n, root)).root AS main"))
+    return lookup(rooted, mains, "block").withColumn("asks", F.expr("root != main")).select(members.columns)
+
+
+def _compare(members: DataFrame, columns: range, sets: DataFrame, rule: _Rule) -> DataFrame:
+    """Compare each member that ``asks`` with those in some ``columns`` of its block, unless they met ``earlier``.
+
+    Returns, per tile, every ``node`` with a link, the smallest one that it reaches there as ``root``, and ``n_links``.
     """
-    heights = members.where("asks").groupBy("block").agg(F.expr("int(greatest(1, rint(sum(share)))) AS n_rows"))
-    placed = lookup(members, heights, "block").withColumn("own_row", F.expr("int(pmod(xxhash64(node), n_rows))"))
-    down = "transform(sequence(0, n_rows - 1), i -> array(i, own_column))"
-    across = "transform(sequence(0, n_columns - 1), j -> array(own_row, j))"
-    others = f"filter({across}, cell -> asks AND cell[1] != own_column)"
-    tiled = placed.withColumn("cell", F.expr(f"explode(concat({down}, {others}))")).selectExpr(
+    heights = members.where("asks").groupBy("block").agg(F.expr("int(ceil(sum(share))) AS n_rows"))
+    placed = lookup(members, heights, "block").withColumn("own_row", F.expr("pmod(hash(node), n_rows)"))
+    asked = f"sequence({columns.start}, least({columns.stop}, n_columns) - 1)"
+    across = f"if(asks, transform({asked}, j -> array(own_row, j)), array())"
+    is_asked = f"own_column >= {columns.start} AND own_column < {columns.stop}"
+    other_rows = "filter(sequence(0, n_rows - 1), i -> NOT asks OR i != own_row)"
+    down = f"if({is_asked}, transform({other_rows}, i -> array(i, own_column)), array())"
+    tiled = placed.withColumn("cell", F.expr(f"explode(concat({across}, {down}))")).selectExpr(
         "xxhash64(block, cell) AS tile",
-        "block",
         "node",
         "earlier",
         "asks AND cell[0] = own_row AS asks",
@@ -199,8 +218,7 @@ def _compare(members: DataFrame, sets: DataFrame, rule: _Rule) -> DataFrame:
     # Near copies compress so well that the size of their files is no ground for a broadcast.
     filled = wide_lookup(tiled, sets.select("node", "n_copies", "shingles").hint("merge"), "node", salt_by="tile")
     tiles = filled.repartition(task_count(sets.sparkSession), "tile").sortWithinPartitions("tile", "node")
-    schema = "block long, node long, root long, with_leader boolean, n_links long"
-    return stored(map_batches(tiles, partial(_link_tiles, rule), schema))
+    return stored(map_batches(tiles, partial(_link_tiles, rule), "node long, root long, n_links long"))
 
 
 def _sets_of(texts: pa.Array, n_words: int) -> list[np.ndarray]:
@@ -243,10 +261,8 @@ def _link_tiles(rule: _Rule, batches: Batches) -> Iterator[dict]:
             roots = roots[roots]
         n_links = np.bincount(left, tile["n_copies"].to_numpy()[right], len(tile)).astype(np.int64)
         linked = np.flatnonzero(np.bincount(np.concatenate([left, right])))
-        nodes, blocks = tile["node"].to_numpy(), tile["block"].to_numpy()
-        with_leader = np.isin(roots, roots[nodes == blocks])
-        found = {"block": blocks, "node": nodes, "root": nodes[roots], "with_leader": with_leader, "n_links": n_links}
-        yield {name: column[linked] for name, column in found.items()}
+        nodes = tile["node"].to_numpy()
+        yield {"node": nodes[linked], "root": nodes[roots[linked]], "n_links": n_links[linked]}
 
 
 def _links_in(tile: pa.RecordBatch, rule: _Rule) -> np.ndarray:
@@ -280,7 +296,7 @@ def _overlaps(sets: list[np.ndarray], pairs: np.ndarray) -> np.ndarray:
     n_holders = np.diff(run_bounds(items[order]))
     recurring = order[np.repeat(n_holders > 1, n_holders)]
     holder = np.repeat(involved, [len(sets[index]) for index in involved])[recurring]
-    chunk, column = np.divmod(owners(n_holders[n_holders > 1]), _COLUMNS_AT_ONCE)
+    chunk, column = np.divmod(owners(n_holders[n_holders > 1]), _ITEMS_AT_ONCE)
 
     shared = np.zeros((on_left.sum(), on_right.sum()), np.int64)
     for start, stop in pairwise(run_bounds(chunk)):
