@@ -146,13 +146,15 @@ def _fetch_tensors(checkpoints: DataFrame, names: Sequence[str], shapes: Shapes)
     """Per name, the flat values of the wanted tensors that it has. A tensor of another shape comes without values."""
     most_rows = len(names) * sum(math.ceil(math.prod(shape) / _PART_VALUES) for shape in shapes.values())
     fitting = "if(shape = expected.shape AND size(weights) <= expected.n_values, weights, array()) AS weights"
-    fetched = (
+    wanted = (
         checkpoints.withColumn("expected", _expected(shapes))
         .where(F.col("checkpoint_name").isin(list(names)) & F.isnotnull("expected"))
         .selectExpr("checkpoint_name", "tensor_name", fitting, "part")
         .limit(most_rows + 1)
-        .toArrow()
     )
+    # A large network comes back in many small task results, which even Spark's default heap can pass on.
+    n_results = len(names) * sum(map(math.prod, shapes.values())) // (2 * _PART_VALUES)
+    fetched = (wanted.repartition(n_results, "tensor_name", "part") if n_results > 1 else wanted).toArrow()
     parts = {name: defaultdict(list) for name in names}
     for name, tensor, weights, _ in zip(*fetched.sort_by("part").columns, strict=True):
         parts[name.as_py()][tensor.as_py()].append(np.asarray(weights.values))
