@@ -92,7 +92,7 @@ def train_language_model(trusted: DataFrame, order: int = 3, vocabulary_size: in
     grams = map_blocks(texts, partial(_count_grams, vocabulary, order), "gram long, n long")
     counts, discounts, n_counts = {}, {}, 0
     for level in range(order, 0, -1):
-        # In order, neighbours share their first words and take a third of the space.
+        # In order, neighbours share their first words and take less space.
         counts[level] = stored(grams.groupBy("gram").agg(F.sum("n").alias("n")).orderBy("gram"))
         how_often = dict(counts[level].groupBy(F.least("n", F.lit(5))).count().collect())
         discounts[level] = _discounts(*(how_often.get(n, 0) for n in range(1, 5)))

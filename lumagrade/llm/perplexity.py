@@ -104,9 +104,9 @@ def perplexities(
         loads[shard] = n
     n_copies = 1 + (loads // np.clip(2 * loads.mean(), 1, _REQUESTS_PER_COUNT * shard_size)).astype(np.int64)
 
-    # Sorted, a partition is cut into the same blocks when a lost task is run again.
-    numbered = texts.sortWithinPartitions("row_key").withColumn("place", F.monotonically_increasing_id())
-    requests = map_blocks(numbered, partial(join.requests, n_copies), _MESSAGES, scale=3)
+    # Sorted, a partition is cut into the same blocks when a lost task is run again, and a block's texts are alike.
+    numbered = texts.sortWithinPartitions(*carried, "row_key").withColumn("place", F.monotonically_increasing_id())
+    requests = map_blocks(numbered, partial(join.requests, n_copies), _MESSAGES, scale=4)
     levels = (map_batches(rows, partial(join.counts, n_copies, k), _MESSAGES) for k, rows in model.counts.items())
     counts = reduce(DataFrame.union, levels)
     if n_copies.mean() > 2:
