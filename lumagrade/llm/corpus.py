@@ -1,5 +1,7 @@
 """How the operators identify documents, hand them to Python in small blocks and store what lies between steps."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -19,7 +21,10 @@ Batches = Iterator[pa.RecordBatch]
 _BLOCK_SIZE = 1 << 20
 _LAST_ID = 2**63 - 1
 _COMPACT_PARQUET = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.writer.version": "v2"}
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def row_key() -> Column:
@@ -55,16 +60,18 @@ def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor, and read them back.
 
     The shuffle files that led to them are released at once, so a job needs the disk of its largest
-    step rather than of all steps together.
+    step rather than of all steps together. Meanwhile Python gets its rows in small batches.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         rows.write.options(**_COMPACT_PARQUET).parquet(folder)
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -74,16 +81,24 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[dict]], sche
     fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Batches) -> Batches:
+        _release_memory()
         reserve_heap()
         for columns in work(batches):
             if n_rows := len(next(iter(columns.values()))):
                 absent = {field.name: pa.nulls(n_rows, field.type) for field in fields if field.name not in columns}
                 yield pa.RecordBatch.from_pydict(columns | absent, fields)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system, because a worker outlives its task and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_blocks(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], dict],
