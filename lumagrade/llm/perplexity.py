@@ -50,33 +50,38 @@ def classify_by_perplexity(
     held_out_percent: int = 10,
     order: int = 3,
     vocabulary_size: int = 1 << 16,
+    min_held_out: int = 20,
 ) -> DataFrame:
     """Train on the ``trusted`` texts, and keep the documents whose perplexity is usual for their ``lang``.
 
-    A language's threshold is ``margin`` times the higher of two quantiles: ``corpus_quantile`` of all its
-    documents, and ``trusted_quantile`` of its trusted texts that were held out of training. So most of
-    every language stays, and a clean corpus loses next to nothing. Each document may also cost
-    ``forgiven_nats`` more in all, so that a rare name or two do not sink a short one. Per row, the
+    A language's threshold is ``margin`` times the ``trusted_quantile`` of its trusted texts that were held
+    out of training, so no amount of junk moves it. Fewer than ``min_held_out`` such texts say too little:
+    then the ``corpus_quantile`` of the language's own texts is taken, if that is higher. Each document may
+    also cost ``forgiven_nats`` more in all, so that a rare name or two do not sink a short one. Per row, the
     result has ``doc_id``, ``row_key``, ``lang``, ``n_words``, ``perplexity``, its ``threshold`` and ``kept``.
 
     A text that is null or has no words has no perplexity and is rejected; long texts count whole.
-    A null ``lang`` is a language of its own, a tie with the threshold is kept, and repeated rows
-    each count. Ids play no part. Without trusted text all words are equally likely and nothing else
-    is rejected. Other columns are ignored, and no rows give no rows.
+    A null ``lang`` is a language of its own, and a tie with the threshold is kept. Copies of a text are each
+    judged, but count once in a quantile. Ids play no part. Without trusted text all words are equally
+    likely and nothing else is rejected. Other columns are ignored, and no rows give no rows.
     """
     held_out = F.pmod(F.xxhash64(F.col("text").cast("string")), F.lit(100)) < held_out_percent
     model = train_language_model(trusted.where(~held_out), order, vocabulary_size)
     columns = ["bigint(doc_id) AS doc_id", "string(text) AS text", "string(lang) AS lang"]
     yardsticks = trusted.where(held_out).selectExpr(*columns, "true AS held_out")
     both = docs.selectExpr(*columns, "false AS held_out").union(yardsticks)
-    scored = stored(perplexities(both, model, carried=("lang", "held_out")))
+    both = both.withColumn("text_key", F.xxhash64("text"))
+    scored = stored(perplexities(both, model, carried=("lang", "held_out", "text_key")))
 
     scored = scored.withColumn("step", F.ceil(F.log("perplexity") * _QUANTILE_STEPS))
     of_corpus = f"percentile(step, {corpus_quantile}) FILTER (WHERE NOT held_out)"
     of_trusted = f"percentile(step, {trusted_quantile}) FILTER (WHERE held_out)"
+    enough = f"count(step) FILTER (WHERE held_out) >= {max(1, min_held_out)}"
+    usual = f"if({enough}, {of_trusted}, greatest({of_corpus}, {of_trusted}))"
     scored = scored.withColumn("language", F.array("lang"))
-    cut = f"{margin} * exp(greatest({of_corpus}, {of_trusted}) / {_QUANTILE_STEPS}) AS cut"
-    judged = lookup(scored.where("NOT held_out"), scored.groupBy("language").agg(F.expr(cut)), "language")
+    texts = scored.select("language", "held_out", "text_key", "step").distinct()
+    cuts = texts.groupBy("language").agg(F.expr(f"{margin} * exp({usual} / {_QUANTILE_STEPS}) AS cut"))
+    judged = lookup(scored.where("NOT held_out"), cuts, "language")
     threshold = F.col("cut") * F.exp(forgiven_nats / (F.col("n_words") + 1))
     kept = F.coalesce(F.col("perplexity") <= threshold, F.lit(False)).alias("kept")
     return judged.select("doc_id", "row_key", "lang", "n_words", "perplexity", threshold.alias("threshold"), kept)

@@ -54,6 +54,19 @@ def test_shuffled_text_goes_and_unseen_good_text_stays_in_every_language(spark):
     assert thresholds["plain"] < thresholds[None]
 
 
+def test_junk_that_is_a_third_of_a_language_does_not_loosen_its_threshold(spark):
+    # The junk is made up for the test: copies of one text, or as many different ones.
+    junk = {"copied": [0] * 30, "varied": range(30), "scarce": [0] * 30, "untrusted": [0] * 30}
+    clean = [(seed, chatter(seed)) for seed in range(1000, 1060)]
+    rows = [row for seeds in junk.values() for row in clean + [(n, prose(seed, 80)) for n, seed in enumerate(seeds)]]
+    docs = frame(spark, rows, [lang for lang in junk for _ in range(90)])
+    languages = ["copied"] * 400 + ["varied"] * 400 + ["scarce"] * 30
+    trusted = frame(spark, [(seed, chatter(seed)) for seed in range(830)], languages)
+    judged = classify_by_perplexity(docs, trusted).collect()
+    assert Counter(row.lang for row in judged if row.doc_id < 1000 and not row.kept) == dict.fromkeys(junk, 30)
+    assert Counter(row.lang for row in judged if row.doc_id >= 1000 and row.kept) == dict.fromkeys(junk, 60)
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []])
 def test_without_trusted_text_only_documents_without_words_are_rejected(spark, rows):
     judged = classify_by_perplexity(frame(spark, rows), frame(spark, []))
