@@ -1,116 +1,181 @@
-"""Train an interpolated modified Kneser-Ney word model (Chen and Goodman, 1998). Its counts stay in tables."""
+"""Train an interpolated modified Kneser-Ney word model (Chen and Goodman, 1998). Its counts stay in a table.
 
+A word is its number if it is among the commonest, and else its hash, made negative. N-grams are
+the columns of an array that has a row per place, the last word last.
+"""
+
+import struct
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumagrade.llm.arrays import Words, bounds_of, ranges
-from lumagrade.llm.corpus import keyed_texts, map_blocks, stored
+from lumagrade.llm.arrays import Texts, Words, bounds_of, mix, ranges, run_bounds, run_sums
+from lumagrade.llm.corpus import Batches, keyed_texts, map_batches, map_blocks, stored
+from lumagrade.llm.messages import dealt, pack, rows_of, unpack
+from lumagrade.runtime import task_count
 
-UNKNOWN = 0
+_RARE = 0
 _BOUNDARY = 1
 _N_RESERVED = 2
+_SIGN = np.int64(-(1 << 63))
 _MAX_VOCABULARY = 1 << 21
+_GRAMS_PER_ROW = 1 << 14
+# So much text is split into words at a time, which keeps the work in the processor's cache.
+_CACHED_BYTES = 1 << 18
+_SIZES = struct.Struct("<II")
 # For counts of 0, 1, 2 and more, where there is too little text to estimate them.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
+Counted = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass
 class Vocabulary:
-    """The commonest words' hashes and counts, and how many other distinct words the unknown word stands for."""
+    """The commonest words' hashes and counts, how many other distinct words there are, and the sum of all counts."""
 
     hashes: np.ndarray
     counts: np.ndarray
-    n_left_out: int
+    n_rare: int
+    total: int
 
     def __len__(self) -> int:
         return _N_RESERVED + len(self.hashes)
 
-    @property
-    def bits(self) -> int:
-        """An n-gram is one number, with so many bits per word and its last word lowest."""
-        return (len(self) - 1).bit_length()
-
     @property
     def shares(self) -> np.ndarray:
-        """Per word number, its share of the known words in the training text."""
-        return np.append(np.zeros(_N_RESERVED), self.counts / max(1, self.counts.sum()))
-
-    def mask(self, n_words: int) -> int:
-        """The bits of an n-gram's last words."""
-        return (1 << n_words * self.bits) - 1
-
-    def word(self, grams: np.ndarray, back: int) -> np.ndarray:
-        """The word that stands ``back`` places before the last one."""
-        return grams >> back * self.bits & self.mask(1)
-
-    def grams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends at each word and at each text's end, and how many each text has."""
+        """Per word number, its share of the words in the training text."""
+        return np.append(np.zeros(_N_RESERVED), self.counts / max(1, self.total))
+
+    def grams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All windows of the padded texts, which of them end at a word or at a text's end, and how many per text."""
+        slices = pairwise(run_bounds(Texts(texts).bounds[:-1] // _CACHED_BYTES))
+        padded, lengths = map(np.concatenate, zip(*(self._padded(texts[start:stop], order) for start, stop in slices)))
+        return sliding_window_view(padded, order).T, ranges(bounds_of(lengths + order)[:-1], lengths + 1), lengths + 1
+
+    def pack(self, grams: np.ndarray, in_order: bool = True) -> bytes:
+        """A number per n-gram, as the step from the one before if they are ``in_order``, and each rare word once."""
+        codes = np.zeros(grams.shape[1], np.int64)
+        for place, words in enumerate(grams):
+            codes |= np.maximum(words, _RARE) << place * self._bits
+        which, hashes = pd.factorize(grams.take(np.flatnonzero(grams < 0)))
+        parts = pack(np.diff(codes, prepend=0) if in_order else codes), pack(np.diff(which, prepend=0))
+        return b"".join([_SIZES.pack(*map(len, parts)), *parts, hashes.astype("<i8").tobytes()])
+
+    def unpack(self, packed: bytes, order: int, in_order: bool = True) -> np.ndarray:
+        """The n-grams that ``pack`` was given."""
+        first, second, third = _SIZES.size + bounds_of(_SIZES.unpack_from(packed))
+        codes = np.cumsum(unpack(packed[first:second])) if in_order else unpack(packed[first:second])
+        grams = codes >> self._bits * np.arange(order)[:, None] & (1 << self._bits) - 1
+        hashes = np.frombuffer(packed[third:], "<i8")
+        grams.put(np.flatnonzero(grams == _RARE), hashes[np.cumsum(unpack(packed[second:third]))])
+        return grams
+
+    def _padded(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts)
-        lengths = np.diff(words.bounds)
+        lengths, hashes = np.diff(words.bounds), words.values.view(np.int64)
         slots = bounds_of(lengths + order)
         padded = np.full(slots[-1], _BOUNDARY)
-        ranks = self._index.get_indexer(words.values.view(np.int64))
-        padded[ranges(slots[:-1] + order - 1, lengths)] = np.where(ranks < 0, UNKNOWN, ranks + _N_RESERVED)
-        grams = padded
-        for offset in range(1, order):
-            grams = grams[:-1] << self.bits | padded[offset:]
-        return grams[ranges(slots[:-1], lengths + 1)], lengths + 1
+        ranks = self._index.get_indexer(hashes)
+        padded[ranges(slots[:-1] + order - 1, lengths)] = np.where(ranks < 0, hashes | _SIGN, ranks + _N_RESERVED)
+        return padded, lengths
+
+    @property
+    def _bits(self) -> int:
+        return (len(self) - 1).bit_length()
 
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.hashes)
 
 
+@dataclass
+class WordChances:
+    """The lowest order, interpolated with the uniform distribution. It holds the numbered words' counts only."""
+
+    counts: np.ndarray
+    discounts: np.ndarray
+    total: int
+    unseen: float
+
+    def of(self, counts: np.ndarray) -> np.ndarray:
+        """The chances of words that have so many distinct predecessors."""
+        return (counts - self.discounts[np.minimum(counts, 3)]) / max(1, self.total) + self.unseen
+
+
 @dataclass
 class LanguageModel:
-    """``counts[k]`` holds ``gram`` and ``n``: occurrences at the highest order, and distinct predecessors below it."""
+    """A row of ``counts`` holds packed ``grams`` of the highest order and their ``counts``; see ``all_orders``."""
 
     vocabulary: Vocabulary
-    word_chances: np.ndarray
+    word_chances: WordChances
     discounts: dict[int, np.ndarray]
-    counts: dict[int, DataFrame]
+    counts: DataFrame
     n_counts: int
 
 
-def train_language_model(trusted: DataFrame, order: int = 3, vocabulary_size: int = 1 << 16) -> LanguageModel:
+def train_language_model(
+    trusted: DataFrame, order: int = 3, vocabulary_size: int = 1 << 16, shard_size: int = 1_000_000
+) -> LanguageModel:
     """Count the n-grams of all ``trusted`` texts. Words lie between ASCII white space and are taken unchanged.
 
-    A text is one sentence, and one without words is passed over. Words beyond the ``vocabulary_size``
-    commonest share the unknown word's chance evenly. An unknown word is no context: what follows it
-    is predicted by the lowest order. Only the vocabulary and its chances leave the cluster.
+    A text is one sentence, and one without words is passed over. Every word is in the model. Only the
+    ``vocabulary_size`` commonest leave the cluster, to get short numbers; that saves space and changes
+    no chance. A task counts about ``shard_size`` n-grams at a time.
     """
     if order < 2 or not _N_RESERVED <= vocabulary_size <= min(_MAX_VOCABULARY, 1 << 63 // order):
         raise ValueError("order must be 2 or more, and an n-gram of the vocabulary must fit in 63 bits")
     texts = keyed_texts(trusted).select("text")
     vocabulary = _commonest_words(texts, vocabulary_size - _N_RESERVED)
-    grams = map_blocks(texts, partial(_count_grams, vocabulary, order), "gram long, n long")
-    counts, discounts, n_counts = {}, {}, 0
-    for level in range(order, 0, -1):
-        # In order, neighbours share their first words and take less space.
-        counts[level] = stored(grams.groupBy("gram").agg(F.sum("n").alias("n")).orderBy("gram"))
-        how_often = dict(counts[level].groupBy(F.least("n", F.lit(5))).count().collect())
-        discounts[level] = _discounts(*(how_often.get(n, 0) for n in range(1, 5)))
-        n_counts += sum(how_often.values())
-        grams = counts[level].selectExpr(f"gram & {vocabulary.mask(level - 1)} AS gram", "1 AS n")
-    word_chances = _word_chances(counts.pop(1).toArrow(), discounts.pop(1), len(vocabulary))
-    return LanguageModel(vocabulary, word_chances, discounts, counts, n_counts)
+    n_tasks = task_count(trusted.sparkSession)
+    n_shards = max(n_tasks, vocabulary.total // shard_size)
+    schema = "shard int, grams binary, counts binary"
+    parts = map_blocks(texts, partial(_count_grams, vocabulary, order, n_shards), schema, scale=4)
+    shards = parts.repartitionById(n_tasks, F.col("shard") % n_tasks).sortWithinPartitions("shard")
+    schema = "grams binary, counts binary, level long, place array<long>, n array<long>"
+    table = stored(map_batches(shards, partial(_merge_counts, vocabulary, order, shard_size), schema))
+
+    tallies = table.select("level", F.inline(F.arrays_zip("place", "n"))).groupBy("level", "place").sum("n")
+    levels, places, sums = (column.to_numpy() for column in tallies.toArrow().columns)
+    tally = np.zeros((order + 1, max(len(vocabulary), 6)), np.int64)
+    tally[levels, places] = sums
+    discounts = {level: _discounts(*tally[level, 1:5].tolist()) for level in range(2, order + 1)}
+    n_words = len(vocabulary) + vocabulary.n_rare
+    word_chances = _word_chances(tally[0, : len(vocabulary)], tally[1, :6], n_words)
+    counts = table.where("grams IS NOT NULL").select("grams", "counts")
+    return LanguageModel(vocabulary, word_chances, discounts, counts, int(tally[1:, 1:].sum()))
+
+
+def all_orders(grams: np.ndarray, counts: np.ndarray) -> Iterator[Counted]:
+    """The n-grams of whole rows of a model, then their ever shorter endings with the number of distinct predecessors.
+
+    Single words come last, and only the rare ones: a numbered word's predecessors lie in many rows.
+    """
+    while len(grams) > 1:
+        yield grams, counts
+        bounds = run_bounds(*grams[1:])
+        grams, counts = grams[1:].take(bounds[:-1], axis=1), np.diff(bounds)
+    yield grams[:, grams[0] < 0], counts[grams[0] < 0]
 
 
 def _commonest_words(texts: DataFrame, limit: int) -> Vocabulary:
     """The histogram of counts, whose size is about the root of the corpus's, tells which words are worth sorting."""
     totals = stored(map_blocks(texts, _count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    n_distinct, least = 0, 1
+    n_distinct, total, least = 0, 0, 1
     for n, n_words in sorted(totals.groupBy("n").count().collect(), reverse=True):
         least = n if n_distinct < limit else least
         n_distinct += n_words
+        total += n * n_words
     top = totals.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(limit).toArrow()
-    return Vocabulary(top["word"].to_numpy(), top["n"].to_numpy(), n_distinct - len(top))
+    return Vocabulary(top["word"].to_numpy(), top["n"].to_numpy(), n_distinct - len(top), total)
 
 
 def _count_words(block: pa.RecordBatch) -> dict:
@@ -118,10 +183,55 @@ def _count_words(block: pa.RecordBatch) -> dict:
     return {"word": words.view(np.int64), "n": counts}
 
 
-def _count_grams(vocabulary: Vocabulary, order: int, block: pa.RecordBatch) -> dict:
-    grams, n_grams = vocabulary.grams(block["text"], order)
-    counted = (vocabulary.word(grams, 1) != UNKNOWN) & np.repeat(n_grams > 1, n_grams)
-    return dict(zip(("gram", "n"), np.unique(grams[counted], return_counts=True)))
+def _count_grams(vocabulary: Vocabulary, order: int, n_shards: int, block: pa.RecordBatch) -> dict:
+    windows, places, n_grams = vocabulary.grams(block["text"], order)
+    places = places[np.repeat(n_grams > 1, n_grams)]
+    grams, counts = _summed([(windows[:, places], np.ones_like(places))])
+    shards = dict(dealt(_endings(grams) % n_shards))
+    return {
+        "shard": list(shards),
+        "grams": [vocabulary.pack(grams.take(chosen, axis=1)) for chosen in shards.values()],
+        "counts": [pack(counts[chosen]) for chosen in shards.values()],
+    }
+
+
+def _merge_counts(vocabulary: Vocabulary, order: int, shard_size: int, batches: Batches) -> Iterator[dict]:
+    """Per shard: its rows of the model, a tally per order, and as level 0 the numbered words' predecessors."""
+    for _, messages in groupby(rows_of(batches), itemgetter("shard")):
+        parts, n_waiting = [], 0
+        for message in messages:
+            parts.append((vocabulary.unpack(message["grams"], order), unpack(message["counts"])))
+            n_waiting += len(parts[-1][1])
+            if n_waiting > max(2 * shard_size, len(parts[0][1])):
+                parts, n_waiting = [_summed(parts)], 0
+        grams, counts = _summed(parts)
+        groups = run_bounds(_endings(grams))
+        for start, stop in pairwise(groups[run_bounds(groups[:-1] // _GRAMS_PER_ROW)]):
+            yield {"grams": [vocabulary.pack(grams[:, start:stop])], "counts": [pack(counts[start:stop])]}
+        for endings, n in all_orders(grams, counts):
+            yield {"level": [len(endings)], "place": [np.arange(6)], "n": [_tally(n)]}
+            if len(endings) == 2:
+                words, n_predecessors = np.unique(endings[1, endings[1] > 0], return_counts=True)
+                yield {"level": [0], "place": [words], "n": [n_predecessors]}
+
+
+def _summed(parts: list[Counted]) -> Counted:
+    """Each n-gram once, in the order of its last word, then of the word before, and so on."""
+    grams, counts = map(np.hstack, zip(*parts))
+    order = np.lexsort(grams)
+    grams = grams.take(order, axis=1)
+    bounds = run_bounds(*grams)
+    return grams.take(bounds[:-1], axis=1), run_sums(counts[order], bounds)
+
+
+def _endings(grams: np.ndarray) -> np.ndarray:
+    """A hash of the last word if it is rare, and else of the last two. N-grams that share it stay in one row."""
+    return mix(mix(grams[-1]).view(np.int64) + np.where(grams[-1] < 0, 0, grams[-2]))
+
+
+def _tally(counts: np.ndarray) -> np.ndarray:
+    """The sum of the counts, and how many of them are 1, 2, 3, 4 and more."""
+    return np.append(counts.sum(), np.bincount(np.minimum(counts, 5), minlength=6)[1:])
 
 
 def _discounts(once: int, twice: int, thrice: int, four_times: int) -> np.ndarray:
@@ -134,11 +244,8 @@ def _discounts(once: int, twice: int, thrice: int, four_times: int) -> np.ndarra
     return np.array(_FALLBACK_DISCOUNTS)
 
 
-def _word_chances(counted: pa.Table, discounts: np.ndarray, n_words: int) -> np.ndarray:
-    """The lowest order, interpolated with the uniform distribution."""
-    counts = np.zeros(n_words, np.int64)
-    counts[counted["gram"].to_numpy()] = counted["n"].to_numpy()
-    if not counts.any():
-        return np.full(n_words, 1 / n_words)
-    taken = discounts[np.minimum(counts, 3)]
-    return (counts - taken + taken.sum() / n_words) / counts.sum()
+def _word_chances(counts: np.ndarray, of_rare_words: np.ndarray, n_words: int) -> WordChances:
+    total, *how_often = (_tally(counts) + of_rare_words).tolist()
+    discounts = _discounts(*how_often[:4])
+    taken = discounts[[1, 2, 3, 3, 3]] @ how_often
+    return WordChances(counts, discounts, total, (taken / total if total else 1) / n_words)

@@ -4,40 +4,46 @@ Counts are sharded by the last two words of their context, so one shard knows ev
 n-gram. A block of documents sends each shard its n-grams as one compressed row, the shard joins
 them with its counts and answers with a cost per document, and the answers are added up per block.
 The texts themselves never move. A shard that is asked a lot is repeated.
+
+Every task has the lowest-order chances of the commonest words. That of a rare word lies in the shard
+where the word is the context, so the n-gram that follows the word pays for it.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lumagrade.llm.arrays import bounds_of, mix, owners, ranges, run_bounds, run_sums
 from lumagrade.llm.corpus import Batches, columns_of, keyed_texts, map_batches, map_blocks, stored
-from lumagrade.llm.kneser_ney import UNKNOWN, LanguageModel, Vocabulary, train_language_model
+from lumagrade.llm.kneser_ney import LanguageModel, Vocabulary, WordChances, all_orders, train_language_model
+from lumagrade.llm.messages import dealt, pack, rows_of, unpack
 from lumagrade.operators.joins import lookup
 from lumagrade.runtime import task_count
 
 # A message holds counts of the order ``level``, a block's n-grams, or the block's other columns.
 _MESSAGES = "shard long, copy long, level long, block long, grams binary, counts binary, roster binary"
 _REQUEST, _ROSTER = 0, -1
-_COUNTS_PER_MESSAGE_SET = 500_000
+_MODEL_ROWS_PER_MESSAGE_SET = 32
 _REQUESTS_PER_COUNT = 8
+# A large corpus asks the shards in so many passes, so that only a part of its messages is on disk at a time.
+_MAX_PASSES = 4
 # A small model is cut into no more shards than this, so that messages stay large. Copies fill the other tasks.
 _SHARDS_FOR_PARALLELISM = 256
 # Costs are whole numbers of such parts of a nat, so their sum does not depend on its order.
 _COST_UNITS = 1 << 20
 # Quantiles are exact over so many steps per nat of log perplexity, which bounds their histograms.
 _QUANTILE_STEPS = 200
-_COMPRESSION = {"compression_level": 1, "min_match": 7, "window_log": 17, "hash_log": 10}
+# The multiplier of Fibonacci hashing.
+_SCATTER = np.uint32(0x9E3779B1)
 
 
 def classify_by_perplexity(
@@ -111,20 +117,38 @@ def perplexities(
 
     # Sorted, a partition is cut into the same blocks when a lost task is run again, and a block's texts are alike.
     numbered = texts.sortWithinPartitions(*carried, "row_key").withColumn("place", F.monotonically_increasing_id())
-    requests = map_blocks(numbered, partial(join.requests, n_copies), _MESSAGES, scale=4)
-    levels = (map_batches(rows, partial(join.counts, n_copies, k), _MESSAGES) for k, rows in model.counts.items())
-    counts = reduce(DataFrame.union, levels)
-    if n_copies.mean() > 2:
-        # The few tasks that read the model would otherwise write all of its copies.
-        counts = counts.repartition(n_tasks, "shard", "grams")
-    copied = counts.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copy") - 1)))
-    shards = requests.union(copied).repartitionById(n_tasks, in_turn("shard", "copy"))
-    counts_first = shards.sortWithinPartitions("shard", "copy", F.desc("level"))
-    answers = map_batches(counts_first, join.answers, "block long, costs binary, roster binary")
-    schema = StructType(texts.drop("text").schema.fields).add("n_words", "long").add("perplexity", "double")
-    # A block is numbered by its partition, in the high bits, and its first row.
-    blocks = answers.repartitionById(n_tasks, in_turn("block >> 33", f"block % {1 << 33}"))
-    return map_batches(blocks.sortWithinPartitions("block"), _add_up, schema)
+    schema = StructType(texts.drop("text").schema.fields).add("n_words", "long").add("cost", "long")
+
+    def costs_in(asked: range) -> DataFrame:
+        """Every row, with the cost of its n-grams that belong to these shards."""
+        requests = map_blocks(numbered, partial(join.requests, n_copies, asked), _MESSAGES, scale=4)
+        counts = map_batches(model.counts, partial(join.counts, n_copies, asked), _MESSAGES)
+        if n_copies.mean() > 2:
+            # The few tasks that read the model would otherwise write all of its copies.
+            counts = counts.repartition(n_tasks, "shard", "grams")
+        copied = counts.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copy") - 1)))
+        shards = requests.union(copied).repartitionById(n_tasks, in_turn("shard", "copy"))
+        counts_first = shards.sortWithinPartitions("shard", "copy", F.desc("level"))
+        answers = map_batches(counts_first, join.answers, "block long, costs binary, roster binary")
+        # A block is numbered by its partition, in the high bits, and its first row.
+        blocks = answers.repartitionById(n_tasks, in_turn("block >> 33", f"block % {1 << 33}"))
+        return map_batches(blocks.sortWithinPartitions("block"), _add_up, schema)
+
+    n_passes = min(_MAX_PASSES, 1 + int(loads.sum()) // (_REQUESTS_PER_COUNT * shard_size))
+    bounds = run_bounds((loads.cumsum() - loads / 2) * n_passes // (loads.sum() + 1)).tolist()
+    costs = _total_costs([costs_in(range(*shards)) for shards in pairwise(bounds)])
+    perplexity = F.when(F.col("n_words") > 0, F.exp(F.col("cost") / (F.col("n_words") + 1) / _COST_UNITS))
+    return costs.withColumn("perplexity", perplexity).drop("cost")
+
+
+def _total_costs(passes: list[DataFrame]) -> DataFrame:
+    """Run the passes one after the other, and add up what each row costs in them."""
+    if len(passes) == 1:
+        return passes[0]
+    first, *others = (costs.withColumn("document", F.struct("doc_id", "row_key")) for costs in passes)
+    shares = reduce(DataFrame.union, (stored(costs.select("document", "cost")).distinct() for costs in others))
+    joined = lookup(stored(first), shares.groupBy("document").agg(F.sum("cost").alias("other_costs")), "document")
+    return joined.withColumn("cost", F.col("cost") + F.col("other_costs")).drop("document", "other_costs")
 
 
 @dataclass
@@ -132,150 +156,184 @@ class _CountJoin:
     """The steps of the join, with the small part of the model that every task gets."""
 
     vocabulary: Vocabulary
-    word_chances: np.ndarray
+    word_chances: WordChances
     discounts: dict[int, np.ndarray]
     n_shards: int
 
     def load(self, block: pa.RecordBatch) -> dict:
         """How many n-grams a block will ask of each shard."""
-        grams, _ = self.vocabulary.grams(block["text"], max(self.discounts))
-        loads = np.bincount(self._shards(grams[self.vocabulary.word(grams, 1) != UNKNOWN]))
+        windows, places, _ = self.vocabulary.grams(block["text"], self._order)
+        loads = np.bincount(self._shards(windows)[places])
         return {"shard": np.flatnonzero(loads), "n": loads[loads > 0]}
 
-    def requests(self, n_copies: np.ndarray, block: pa.RecordBatch) -> dict:
-        """A block's message to each shard, and its roster, with the cost of the words that need no counts."""
-        grams, n_grams = self.vocabulary.grams(block["text"], max(self.discounts))
-        asked = self.vocabulary.word(grams, 1) != UNKNOWN
-        own_costs = np.where(asked, 0, self._word_costs[self.vocabulary.word(grams, 0)])
+    def requests(self, n_copies: np.ndarray, asked: range, block: pa.RecordBatch) -> dict:
+        """A block's roster, and its message to each of the ``asked`` shards."""
+        windows, places, n_grams = self.vocabulary.grams(block["text"], self._order)
         number = block["place"][0].as_py()
         roster = block.drop_columns(["text", "place"]).append_column("n_words", pa.array(n_grams - 1))
-        costs = _pack_per_row(np.arange(len(block)), run_sums(own_costs, bounds_of(n_grams)))
-        messages = [(_ROSTER, number, _ROSTER, number, None, costs, _serialise(roster))]
+        messages = [(_ROSTER, number, _ROSTER, number, None, None, _serialise(roster))]
 
-        grams, rows = grams[asked], owners(n_grams)[asked]
+        rows = owners(n_grams)
         copies = (mix(np.array([number])) >> 1).view(np.int64) % n_copies
-        for shard, chosen in self._dealt(self._shards(grams)):
+        for shard, chosen in _dealt_among(self._shards(windows)[places], asked):
             bounds = run_bounds(rows[chosen])
             per_row = _pack_per_row(rows[chosen[bounds[:-1]]], np.diff(bounds))
-            messages.append((shard, copies[shard], _REQUEST, number, _pack(grams[chosen]), per_row, None))
+            grams = self.vocabulary.pack(np.stack([words[places[chosen]] for words in windows]), in_order=False)
+            messages.append((shard, copies[shard], _REQUEST, number, grams, per_row, None))
         return dict(zip(("shard", "copy", "level", "block", "grams", "counts", "roster"), zip(*messages)))
 
-    def counts(self, n_copies: np.ndarray, level: int, batches: Batches) -> Iterator[dict]:
-        """Counts by shard, with its number of copies. Word pairs go to all the shards of their first word."""
-        for rows in _gathered(batches, _COUNTS_PER_MESSAGE_SET):
-            grams, counts = rows["gram"].to_numpy(), rows["n"].to_numpy()
-            if level == 2:
-                context = self.vocabulary.word(grams, 1)
-                shards = ranges(self._homes[context], self._widths[context]) % self.n_shards
-                grams, counts = np.repeat(grams, self._widths[context]), np.repeat(counts, self._widths[context])
-            else:
-                shards = self._shards(grams)
-            messages = [
-                (shard, n_copies[shard], level, _pack(np.diff(grams[chosen], prepend=0)), _pack(counts[chosen]))
-                for shard, chosen in self._dealt(shards)
-            ]
-            yield dict(zip(("shard", "copy", "level", "grams", "counts"), zip(*messages)))
+    def counts(self, n_copies: np.ndarray, asked: range, batches: Batches) -> Iterator[dict]:
+        """The counts of each of the ``asked`` shards, with its number of copies."""
+        for rows in batched(rows_of(batches), _MODEL_ROWS_PER_MESSAGE_SET):
+            parts = [(self.vocabulary.unpack(row["grams"], self._order), unpack(row["counts"])) for row in rows]
+            for grams, counts in all_orders(*map(np.hstack, zip(*parts))):
+                shards, places = self._destinations(grams)
+                if len(grams) == 2:
+                    # A pair that ends in a rare word takes that word's count along.
+                    sizes = np.diff(run_bounds(grams[1]))
+                    counts = np.stack([counts, np.repeat(sizes, sizes) * (grams[1] < 0)])
+                messages = []
+                for shard, chosen in _dealt_among(shards, asked):
+                    packed = self.vocabulary.pack(grams.take(places[chosen], axis=1))
+                    numbers = pack(counts.take(places[chosen], axis=-1).ravel())
+                    messages.append((shard, n_copies[shard], len(grams), packed, numbers))
+                if messages:
+                    yield dict(zip(("shard", "copy", "level", "grams", "counts"), zip(*messages)))
 
     def answers(self, batches: Batches) -> Iterator[dict]:
         """Join each shard's counts with the requests that follow them, and pass rosters on."""
-        for _, of_shard in groupby(_rows(batches), itemgetter("shard", "copy")):
-            tables = {}
+        for _, of_shard in groupby(rows_of(batches), itemgetter("shard", "copy")):
+            tables, rare_words = {}, []
             for level, messages in groupby(of_shard, itemgetter("level")):
                 if level == _ROSTER:
-                    for block, costs, roster in map(itemgetter("block", "counts", "roster"), messages):
-                        yield {"block": [block], "costs": [costs], "roster": [roster]}
+                    for message in messages:
+                        yield {"block": [message["block"]], "roster": [message["roster"]]}
                 elif level == _REQUEST:
+                    lowest = _LowestOrder(self.word_chances, rare_words)
                     for message in messages:
-                        costs = self._costs(_unpack(message["grams"]), tables)
+                        grams = self.vocabulary.unpack(message["grams"], self._order, in_order=False)
                         rows, n_grams = _unpack_per_row(message["counts"])
-                        per_row = _pack_per_row(rows, run_sums(costs, bounds_of(n_grams)))
+                        per_row = _pack_per_row(rows, run_sums(_costs(grams, lowest, tables), bounds_of(n_grams)))
                         yield {"block": [message["block"]], "costs": [per_row]}
                 else:
-                    parts = [(np.cumsum(_unpack(part["grams"])), _unpack(part["counts"])) for part in messages]
-                    grams, counts = map(np.concatenate, zip(*parts))
-                    tables[level] = _Order(grams, counts, self.discounts[level], self.vocabulary.bits)
-
-    def _costs(self, grams: np.ndarray, tables: dict[int, "_Order"]) -> np.ndarray:
-        words = self.vocabulary.word(grams, 0)
-        chances = self.word_chances[words]
-        for level in sorted(tables):
-            chances = tables[level].interpolate(grams & self.vocabulary.mask(level), chances)
-        chances[words == UNKNOWN] /= self.vocabulary.n_left_out + 1
-        return np.rint(-np.log(chances) * _COST_UNITS).astype(np.int64)
+                    grams, counts = map(np.hstack, zip(*map(self._counted, messages)))
+                    if level > 1:
+                        tables[level] = _Order(grams, counts[0], self.discounts[level])
+                    if level <= 2:
+                        rare_words.append(np.stack([grams[-1], counts[-1]]).compress(grams[-1] < 0, axis=1))
+
+    def _counted(self, message: dict) -> tuple[np.ndarray, np.ndarray]:
+        grams = self.vocabulary.unpack(message["grams"], message["level"])
+        return grams, unpack(message["counts"]).reshape(-1, grams.shape[1])
+
+    def _destinations(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Shards, and which count goes to each. Words and word pairs go to all the shards of their first word."""
+        if len(grams) > 2:
+            return self._shards(grams), np.arange(grams.shape[1])
+        widths = self._widths.take(grams[0], mode="clip")
+        return ranges(_homes(grams[0]), widths) % self.n_shards, owners(widths)
 
     def _shards(self, grams: np.ndarray) -> np.ndarray:
-        last, before = self.vocabulary.word(grams, 1), self.vocabulary.word(grams, 2)
-        return (self._homes[last] + self._homes[before] % self._widths[last]) % self.n_shards
+        shards = _homes(grams[-2])
+        if len(grams) > 2:
+            shards += _homes(grams[-3]) % self._widths.take(grams[-2], mode="clip")
+        # NumPy divides by one number several times faster than it takes the remainder.
+        return shards - shards // self.n_shards * self.n_shards
 
-    def _dealt(self, shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        order = np.argsort(shards.astype(np.min_scalar_type(self.n_shards)), kind="stable")
-        for start, stop in pairwise(run_bounds(shards[order])):
-            yield int(shards[order[start]]), order[start:stop]
-
-    @cached_property
-    def _homes(self) -> np.ndarray:
-        return (mix(np.arange(len(self.vocabulary))) >> 34).astype(np.int32)
+    @property
+    def _order(self) -> int:
+        return max(self.discounts)
 
     @cached_property
     def _widths(self) -> np.ndarray:
         """Over how many shards the contexts that end in each word are dealt: a quarter of a shard's share to each."""
-        return np.ceil(4 * self.n_shards * self.vocabulary.shares).clip(1, self.n_shards).astype(np.int32)
+        return np.ceil(4 * self.n_shards * self.vocabulary.shares).clip(1, self.n_shards).astype(np.uint32)
 
-    @cached_property
-    def _word_costs(self) -> np.ndarray:
-        return self._costs(np.arange(len(self.vocabulary)), {})
+
+class _LowestOrder:
+    """The chances of the numbered words, and of the rare words that a shard was sent with their counts."""
+
+    def __init__(self, chances: WordChances, rare_words: list[np.ndarray]):
+        words, counts = np.hstack([np.empty((2, 0), np.int64), *rare_words])
+        first = ~pd.Index(words).duplicated()
+        self._rare = pd.Index(words[first])
+        # The last entry answers for words that were never seen.
+        self._of_rare, self._of_numbered = chances.of(np.append(counts[first], 0)), chances.of(chances.counts)
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        chances, rare = self._of_numbered.take(words, mode="clip"), np.flatnonzero(words < 0)
+        chances[rare] = self._of_rare[self._rare.get_indexer(words[rare])]
+        return chances
 
 
 class _Order:
     """A shard's counts of one order, as each n-gram's own chance and each context's weight for the order below."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray, bits: int):
-        context, contexts = pd.factorize(grams >> bits)
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
+        context_keys, keys = _keys(grams)
+        context, contexts = pd.factorize(context_keys)
         taken = discounts[np.minimum(counts, 3)]
         totals = np.bincount(context, counts)
-        self._bits = bits
-        self._grams, self._contexts = pd.Index(grams), pd.Index(contexts)
+        self._grams, self._contexts = pd.Index(keys), pd.Index(contexts)
         # The last entries answer for n-grams and contexts that were never seen.
         self._own = np.append((counts - taken) / totals[context], 0)
         self._weights = np.append(np.bincount(context, taken) / totals, 1)
 
     def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        weights = self._weights[self._contexts.get_indexer(grams >> self._bits)]
-        return self._own[self._grams.get_indexer(grams)] + weights * lower
+        context_keys, keys = _keys(grams)
+        weights = self._weights[self._contexts.get_indexer(context_keys)]
+        return self._own[self._grams.get_indexer(keys)] + weights * lower
 
 
-def _add_up(batches: Batches) -> Iterator[dict]:
-    for _, answers in groupby(_rows(batches), itemgetter("block")):
-        answered = []
-        for answer in answers:
-            answered.append(_unpack_per_row(answer["costs"]))
-            if answer["roster"] is not None:
-                roster = pa.ipc.open_stream(answer["roster"]).read_next_batch()
-        costs = np.bincount(*np.concatenate(answered, axis=1))
-        n_words = roster["n_words"].to_numpy()
-        perplexity = pa.array(np.exp(costs / (n_words + 1) / _COST_UNITS), mask=n_words == 0)
-        yield columns_of(roster) | {"perplexity": perplexity}
+def _costs(grams: np.ndarray, lowest: _LowestOrder, tables: dict[int, _Order]) -> np.ndarray:
+    """A rare word's lowest-order chance is taken out of its own n-gram and put into the next one.
+
+    A shard lacks that chance only if it never saw the word in this context, and then it cancels out.
+    """
+    chances = alone = lowest.of(grams[-1])
+    for level in sorted(tables):
+        chances = tables[level].interpolate(grams[-level:], chances)
+    rare, after_rare = np.flatnonzero(grams[-1] < 0), np.flatnonzero(grams[-2] < 0)
+    chances[rare] /= alone[rare]
+    chances[after_rare] *= lowest.of(grams[-2][after_rare])
+    return np.rint(-np.log(chances) * _COST_UNITS).astype(np.int64)
+
+
+def _keys(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each n-gram's context, and one of all its words."""
+    contexts = reduce(lambda key, words: mix(key).view(np.int64) + words, grams[:-1])
+    return contexts, mix(contexts).view(np.int64) + grams[-1]
+
 
+def _homes(words: np.ndarray) -> np.ndarray:
+    return words.astype(np.uint32) * _SCATTER >> 2
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress all first bytes, all second bytes and so on apart, which takes about the numbers' entropy."""
-    stream = zstandard.ZstdCompressor(compression_params=zstandard.ZstdCompressionParameters(**_COMPRESSION))
-    stream = stream.compressobj(8 * len(numbers))
-    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([*blocks, stream.flush()])
 
+def _dealt_among(shards: np.ndarray, asked: range) -> Iterator[tuple[int, np.ndarray]]:
+    places = np.flatnonzero((shards >= asked.start) & (shards < asked.stop))
+    return ((shard, places[chosen]) for shard, chosen in dealt(shards[places]))
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.flatten().view("<i8")
+
+def _add_up(batches: Batches) -> Iterator[dict]:
+    for _, answers in groupby(rows_of(batches), itemgetter("block")):
+        answered = []
+        for answer in answers:
+            if answer["roster"] is None:
+                answered.append(_unpack_per_row(answer["costs"]))
+            else:
+                roster = pa.ipc.open_stream(answer["roster"]).read_next_batch()
+        totals = np.zeros(len(roster), np.int64)
+        for rows, costs in answered:
+            totals[rows] += costs
+        yield columns_of(roster) | {"cost": totals}
 
 
 def _pack_per_row(rows: np.ndarray, values: np.ndarray) -> bytes:
-    return _pack(np.append(np.diff(rows, prepend=0), values))
+    return pack(np.append(np.diff(rows, prepend=0), values))
 
 
 def _unpack_per_row(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    steps, values = _unpack(packed).reshape(2, -1)
+    steps, values = unpack(packed).reshape(2, -1)
     return np.cumsum(steps), values
 
 
@@ -284,20 +342,3 @@ def _serialise(batch: pa.RecordBatch) -> bytes:
     with pa.ipc.new_stream(sink, batch.schema) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
-
-
-def _rows(batches: Batches) -> Iterator[dict]:
-    for batch in batches:
-        for start in range(0, len(batch), 64):
-            yield from batch[start : start + 64].to_pylist()
-
-
-def _gathered(batches: Batches, n_rows: int) -> Iterator[pa.Table]:
-    waiting = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= n_rows:
-            yield pa.Table.from_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.Table.from_batches(waiting)

@@ -24,17 +24,36 @@ def chatter(seed: int, alphabet: str = "ab") -> str:
 def test_sharded_scores_match_the_textbook_recursion(spark, order, least_count):
     texts = [chatter(seed) for seed in range(20)] + [prose(seed, 150) for seed in range(20)] + [None, ""]
     counts = Counter(word for text in texts for word in brute_force.words_of(text))
-    known = {word for word, count in counts.items() if count >= least_count}
+    known, n_numbered = set(counts), sum(count >= least_count for count in counts.values())
     plain = brute_force.KneserNey(texts, order, known)
     assert sum(plain.chance(("",) * (order - 1), word) for word in [*known, "", None]) == pytest.approx(1)
 
-    model = train_language_model(frame(spark, list(enumerate(texts))), order, len(known) + 2)
+    model = train_language_model(frame(spark, list(enumerate(texts))), order, n_numbered + 2)
     rows = list(enumerate([text for _, text in odd_rows()] + [chatter(99), "ab1 ab8 " * 20_000]))
     scored = perplexities(frame(spark, rows), model, shard_size=300)
     expected = {doc_id: plain.perplexity(text) or -1 for doc_id, text in rows}
     assert {row.doc_id: row.perplexity for row in scored.fillna(-1).collect()} == pytest.approx(expected, rel=1e-5)
 
 
+def test_no_trusted_word_is_too_rare_for_the_model(spark):
+    texts = [" ".join(f"w{n}" for n in range(start, start + 1000)) for start in range(0, 70_000, 1000)]
+    plain = brute_force.KneserNey(texts, 3, {word for text in texts for word in brute_force.words_of(text)})
+    model = train_language_model(frame(spark, list(enumerate(texts))))
+    rows = list(enumerate([texts[0], " ".join(reversed(texts[1].split())), prose(0, 50)]))
+    scored = {row.doc_id: row.perplexity for row in perplexities(frame(spark, rows), model).collect()}
+    assert scored == pytest.approx({doc_id: plain.perplexity(text) for doc_id, text in rows}, rel=1e-5)
+
+
+def test_every_row_keeps_its_score_over_several_passes_without_numbered_words(spark):
+    texts, rows = [chatter(seed) for seed in range(20)] + [prose(seed, 150) for seed in range(20)], odd_rows()
+    plain = brute_force.KneserNey(texts, 3, {word for text in texts for word in brute_force.words_of(text)})
+    model = train_language_model(frame(spark, list(enumerate(texts))), vocabulary_size=2, shard_size=100)
+    docs = frame(spark, rows, [f"{place:03}" for place in range(len(rows))])
+    scored = perplexities(docs, model, carried=("lang",), shard_size=300).orderBy("lang").fillna(-1).collect()
+    expected = [plain.perplexity(text) or -1 for _, text in rows]
+    assert [row.perplexity for row in scored] == pytest.approx(expected, rel=1e-5)
+
+
 def test_shuffled_text_goes_and_unseen_good_text_stays_in_every_language(spark):
     def documents(seeds, change=lambda text: text):
         languages = {"ab": "plain", "xyz": None}
