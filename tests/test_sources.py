@@ -3,8 +3,10 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from lumagrade.operators.image_outputs import PIXELS
 from lumagrade.operators.images import RASTERS, is_sound, transform_images
@@ -14,7 +16,7 @@ from lumagrade.plans import colour, datasets, evaluation, history, inventory, la
 from lumagrade.sources import checkpoints
 from lumagrade.sources import layout as stored_layout
 from lumagrade.sources.checkpoints import load_checkpoint, open_checkpoints, reload_checkpoint, save_checkpoint
-from lumagrade.sources.files import open_files, read_folder, read_rasters
+from lumagrade.sources.files import _list_folders, list_tree, open_files, read_folder, read_rasters
 from lumagrade.sources.layout import ClassLayout
 from lumagrade.sources.manifests import read_manifest
 from lumagrade.sources.outputs import RunFolder, current_version, publish, publish_csv, read_published
@@ -37,6 +39,16 @@ def test_a_folder_tree_is_listed_and_decoded(spark, tmp_path):
     assert decoded == {"a.png": "ok", "0/b %20é.PNG": "ok", "0/x=1/c.png": "unreadable"}
 
 
+def test_a_large_flat_folder_is_listed_in_batches_and_dealt_over_tasks(spark, tmp_path):
+    names = [f"{n:05}.png" for n in range(12_000)]
+    root = write_files(tmp_path, dict.fromkeys(names, b""))
+    listing = list_tree(spark, root).select("file_path", F.spark_partition_id().alias("task")).toArrow()
+    assert sorted(listing["file_path"].to_pylist()) == names
+    batches = _list_folders(f"file://{root}", ["*"], [pa.record_batch({"file_path": [""]})])
+    largest_batch, largest_task = max(map(len, batches)), np.bincount(listing["task"]).max()
+    assert largest_batch <= 10_000 and largest_task < 4_000
+
+
 def test_no_file_is_lost_for_its_name_or_for_being_empty(spark, odd_tables, tmp_path):
     data = png(noise(2, 3))
     files = dict.fromkeys(["a.png", "_b.png", ".c.png", "_x/.y/d %é.png", "_k=1/e.png"], data) | {"empty.png": b""}
