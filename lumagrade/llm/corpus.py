@@ -108,15 +108,16 @@ def map_blocks(
 ) -> DataFrame:
     """Apply ``work`` to blocks of whole rows that hold about ``scale`` million bytes or items of one column."""
     block_size = int(scale * _BLOCK_SIZE)
+    return map_batches(rows, lambda batches: map(work, blocks_of(batches, block_size, sized_by)), schema)
 
-    def run(batches: Batches) -> Iterator[dict]:
-        for batch in batches:
-            measure = pc.list_value_length if pa.types.is_nested(batch[sized_by].type) else pc.binary_length
-            starts = bounds_of(measure(batch[sized_by]).fill_null(0).to_numpy())[:-1]
-            for start, stop in pairwise(run_bounds(starts // block_size)):
-                yield work(batch[start:stop])
 
-    return map_batches(rows, run, schema)
+def blocks_of(batches: Batches, block_size: int, sized_by: str) -> Batches:
+    """Cut batches into blocks of whole rows that hold about ``block_size`` bytes or items of one column."""
+    for batch in batches:
+        measure = pc.list_value_length if pa.types.is_nested(batch[sized_by].type) else pc.binary_length
+        starts = bounds_of(measure(batch[sized_by]).fill_null(0).to_numpy())[:-1]
+        for start, stop in pairwise(run_bounds(starts // block_size)):
+            yield batch[start:stop]
 
 
 def whole_groups(batches: Batches, key: str, block_rows: int = 1) -> Batches:

@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 
 from lumagrade.llm.corpus import row_key, stored
 from lumagrade.llm.jaccard_join import near_copy_groups
+from lumagrade.llm.language_id import identify_languages, train_language_classifier
 from lumagrade.llm.packing import cut_pieces, pack_pieces
 from lumagrade.llm.perplexity import classify_by_perplexity
 from lumagrade.llm.phrase_dedup import remove_repeated_phrases
 from lumagrade.llm.piece_sampling import decode_pieces, sample_pieces
+from lumagrade.llm.prefix_trie import ending_digests, prefix_trie
 from lumagrade.llm.quality_rules import judge_by_rules
 from lumagrade.llm.suffix_dedup import remove_repeated_bytes
+from lumagrade.llm.token_alignment import align_tokens
 from lumagrade.llm.token_counts import PieceAutomaton, count_tokens
+from lumagrade.llm.token_links import link_counts, score_links, with_fingerprints
 from lumagrade.llm.top_k import top_matches, usable_vectors
 from lumagrade.llm.url_filter import judge_urls
-from lumagrade.llm.vocabularies import read_pieces, tokenizer_file
+from lumagrade.llm.vocabularies import read_pieces, read_speller, tokenizer_file
 from lumagrade.sources.tables import table_path
 
 __all__ = [
@@ -28,10 +32,14 @@ __all__ = [
     "near_copy_components",
     "repeated_phrase_report",
     "packed_sequences",
+    "shared_openings",
+    "tokenizer_agreement",
+    "language_predictions",
 ]
 
 SENTENCE_PIECES = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 # Kind, rule and verdict: the sites that were ruled on by hand, then patterns for spam, adult content,
 # pages without prose and downloads.
@@ -84,6 +92,14 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None, capacity: in
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
+def trie_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """The nodes of the ``prefix_trie``, each with a digest of the conversations that end there."""
+    nodes, endings = prefix_trie(turns, conv_ids)
+    counts = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+    digested = nodes.join(ending_digests(endings), "node_id", "left")
+    return digested.selectExpr(*counts, "coalesce(ends_sha256, sha2('', 256)) AS ends_sha256")
+
+
 def word_piece_counts(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count the words and greedy word pieces of every document."""
     automaton = PieceAutomaton.from_sentence_pieces(read_pieces(tokenizer_file(SENTENCE_PIECES, tokenizer_dir)))
@@ -166,3 +182,33 @@ def packed_sequences(
 ) -> DataFrame:
     """Pack all documents into as few training sequences as possible, and report where each piece lies."""
     return packing_plan(read_corpus_table(spark, tables), tokenizer_dir, capacity)
+
+
+def shared_openings(spark: SparkSession, tables: str) -> DataFrame:
+    """Report every opening of the conversations: how many share it, and how many words that saves."""
+    return trie_report(read_corpus_table(spark, tables, "conversations"))
+
+
+def tokenizer_agreement(
+    spark: SparkSession,
+    tables: str,
+    tokenizer_dir: str | None = None,
+    a: str = BYTE_TOKENIZER,
+    b: str = SENTENCE_PIECES,
+) -> DataFrame:
+    """Align the tokenizers ``a`` and ``b`` on every document, and report how usual its links are in the corpus."""
+    spellers = (read_speller(tokenizer_file(name, tokenizer_dir)) for name in (a, b))
+    aligned = stored(align_tokens(read_corpus_table(spark, tables), *spellers).drop("row_key"))
+    scored = score_links(with_fingerprints(aligned), link_counts(aligned))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def language_predictions(spark: SparkSession, tables: str, max_examples: int = 20_000) -> DataFrame:
+    """Predict every document's language, having learned from at most ``max_examples`` that are not held out.
+
+    A third of the documents is held out, by a checksum of their id.
+    """
+    docs = read_corpus_table(spark, tables)
+    held_out = F.expr("crc32(string(doc_id)) % 3 <=> 1")
+    predicted = identify_languages(docs, train_language_classifier(docs.where(~held_out), max_examples))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -1,11 +1,14 @@
 """Read the vocabulary files of tokenizers that were trained elsewhere. Only the submitting machine needs them."""
 
 import os
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import sentencepiece
+from tokenizers import Tokenizer
 
 
 @dataclass(frozen=True)
@@ -42,13 +45,81 @@ def read_pieces(path: str | Path) -> Pieces:
     ids = range(len(model))
     special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
     ordinary = np.array([not any(is_special(id_) for is_special in special) for id_ in ids])
-    spellings = [model.id_to_piece(id_).replace("▁", " ").encode() if ordinary[id_] else b"" for id_ in ids]
-    for byte, id_ in enumerate(byte_ids):
-        spellings[id_] = bytes([byte])
 
     scores = np.array([model.get_score(id_) for id_ in ids])
     if (scores == np.rint(scores)).all():
         ranks = np.arange(1, ordinary.sum() + 1)
         scores[ordinary] = -np.log(ranks * (1 / ranks).sum())
     scores[~ordinary] = scores[ordinary].min()
-    return Pieces(spellings, scores, ordinary, byte_ids)
+    return Pieces(_piece_spellings(model), scores, ordinary, byte_ids)
+
+
+def _piece_spellings(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
+    def spelling(id_: int) -> bytes:
+        if model.is_control(id_) or model.is_unknown(id_) or model.is_unused(id_):
+            return b""
+        piece = model.id_to_piece(id_)
+        return bytes.fromhex(piece[3:5]) if model.is_byte(id_) else piece.replace("▁", " ").encode()
+
+    return list(map(spelling, range(len(model))))
+
+
+class Speller(ABC):
+    """A tokenizer with the bytes that each of its ids stands for. Each task loads it from the file's content."""
+
+    def __init__(self, definition: bytes, spellings: list[bytes]):
+        self._definition = definition
+        self.spellings = spellings
+        self.sizes = np.array(list(map(len, spellings)))
+
+    @abstractmethod
+    def encode(self, text: str) -> list[int]:
+        """The ids of a text that starts with a space, without special tokens."""
+
+    def exact_ids(self, text: bytes) -> np.ndarray:
+        """The ids of a text that starts with a space, or none if they spell something else."""
+        ids = self.encode(text.decode(errors="replace"))
+        return np.array(ids if b"".join(map(self.spellings.__getitem__, ids)) == text else [], "<u4")
+
+
+def read_speller(path: str | Path) -> Speller:
+    """Read a byte-level ``tokenizers`` file that ends in ``.json``, or else a SentencePiece model."""
+    return (_ByteLevelSpeller if Path(path).suffix == ".json" else _PieceSpeller)(Path(path).read_bytes())
+
+
+class _ByteLevelSpeller(Speller):
+    def __init__(self, definition: bytes):
+        # A visible Latin-1 character stands for its own byte. The other bytes take the characters from 256 on.
+        visible = [byte for byte in range(33, 256) if chr(byte).isprintable()]
+        hidden = sorted(set(range(256)) - set(visible))
+        byte_of = {chr(byte): byte for byte in visible} | {chr(256 + n): byte for n, byte in enumerate(hidden)}
+        entries = Tokenizer.from_buffer(definition).get_vocab()
+        spellings = [b""] * (max(entries.values()) + 1)
+        for entry, id_ in entries.items():
+            spellings[id_] = bytes(map(byte_of.get, entry)) if byte_of.keys() >= set(entry) else entry.encode()
+        super().__init__(definition, spellings)
+
+    def encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_buffer(self._definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+
+class _PieceSpeller(Speller):
+    def __init__(self, definition: bytes):
+        model = sentencepiece.SentencePieceProcessor(model_proto=definition)
+        super().__init__(definition, _piece_spellings(model))
+        self._adds_space = self.spellings[model.encode("a")[0]].startswith(b" ")
+
+    def encode(self, text: str) -> list[int]:
+        return self._model.encode(text[1:] if self._adds_space else text)
+
+    @cached_property
+    def _model(self) -> sentencepiece.SentencePieceProcessor:
+        return sentencepiece.SentencePieceProcessor(model_proto=self._definition)

@@ -2,9 +2,11 @@
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import groupby
+from hashlib import sha256
+from itertools import accumulate, groupby, product
 
 from tests.llm.corpora import Rows
 
@@ -150,3 +152,54 @@ class KneserNey:
     def _grams(self, text: str | None) -> list[tuple]:
         words = [word if word in self.known else None for word in words_of(text)]
         return windows_of([""] * (self.order - 1) + words + [""], self.order)
+
+
+def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """Per opening: smallest member, depth, parent's smallest member, members, children, leaves, saved words, digest."""
+    members, children, below = defaultdict(list), Counter(), defaultdict(Counter)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    children.update(opening[:-1] for opening in members if opening)
+    for opening, ids in members.items():
+        saved = (len(ids) - 1) * len(words_of(opening[-1][1])) if opening else 0
+        for depth in range(len(opening) + 1):
+            below[opening[:depth]].update(leaves=int(opening not in children), saved=saved)
+    nodes = []
+    for opening, ids in members.items():
+        ends = ",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(opening))
+        place = ids[0], len(opening), members[opening[:-1]][0] if opening else None
+        totals = len(ids), children[opening], below[opening]["leaves"], below[opening]["saved"]
+        nodes.append((*place, *totals, sha256(ends.encode()).hexdigest()))
+    return nodes
+
+
+def groups_between(a: list[tuple[int, bytes]], b: list[tuple[int, bytes]]) -> list[tuple[list[int], list[int]]]:
+    """The A ids and B ids between the offsets where tokens of both end."""
+    ends = [list(accumulate(len(spelling) for _, spelling in side)) for side in (a, b)]
+    common = sorted(set(ends[0]) & set(ends[1]))
+    groups = [([], []) for _ in common]
+    for side, tokens in enumerate((a, b)):
+        for (id_, _), end in zip(tokens, ends[side]):
+            groups[bisect_left(common, end)][side].append(id_)
+    return groups
+
+
+def link_report(grouped: list[list[tuple[list[int], list[int]]]]) -> list[tuple]:
+    """Per document: tokens of A and B, groups, links, best links, the sum of their counts, and the digest."""
+    links = [Counter(pair for group in groups for pair in product(*group)) for groups in grouped]
+    counts, highest, report = Counter(pair for own in links for pair in own), Counter(), []
+    for (a_id, _), count in counts.items():
+        highest[a_id] = max(highest[a_id], count)
+    for groups, own in zip(grouped, links):
+        sizes = *(sum(len(group[side]) for group in groups) for side in (0, 1)), len(groups), own.total()
+        n_best = sum(n for pair, n in own.items() if counts[pair] == highest[pair[0]])
+        spelled = ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups)
+        count_sum = sum(n * counts[pair] for pair, n in own.items())
+        report.append((*sizes, n_best, count_sum, spelled and sha256(spelled.encode()).hexdigest()))
+    return report
+
+
+def presence_kernel(left: str, right: str, longest: int) -> float:
+    a, b = ({w for n in range(longest) for w in windows_of(text.lower().encode(), n + 1)} for text in (left, right))
+    return len(a & b) / math.sqrt(len(a) * len(b))
