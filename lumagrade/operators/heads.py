@@ -1,6 +1,6 @@
 """Linear heads on frozen ``features``: applying them, judging them and measuring what they learn from."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,8 +13,11 @@ from lumagrade.functions.scores import argmax, cross_entropy, linear_logits
 from lumagrade.networks.layers import Weights
 from lumagrade.operators.epochs import Scores
 from lumagrade.operators.metrics import accuracy
+from lumagrade.operators.sums import sum_over
 from lumagrade.runtime import ship_package
 
+# The bias of a class without training rows, which makes its probability 0.
+_NEVER = -1e30
 _MIN_DEVIATION = 1e-3
 # Added to the variance along every axis of the standardised features, so that none is stretched without bound.
 _WHITENING_RIDGE = 0.01
@@ -42,6 +45,14 @@ def head_weights(matrix: np.ndarray) -> Weights:
     return {"fc.weight": np.float32(matrix[:, :-1]), "fc.bias": np.float32(matrix[:, -1])}
 
 
+def head_of_classes(matrix: np.ndarray, classes: Sequence[int], n_classes: int) -> Weights:
+    """``head_weights`` for a matrix with a row for only some ``classes``. The others are never predicted."""
+    whole = np.zeros((n_classes, matrix.shape[1]))
+    whole[:, -1] = _NEVER
+    whole[classes] = matrix
+    return head_weights(whole)
+
+
 def new_head(n_features: int, n_logits: int) -> Weights:
     """A head that is undecided between the classes."""
     return head_weights(np.zeros((n_logits, n_features + 1)))
@@ -53,6 +64,33 @@ def head_inputs(rows: pa.Table) -> np.ndarray:
     return np.c_[features, np.ones(len(rows))]
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """Inside a task: the rows of a matrix as a column of lists of doubles."""
+    bounds = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(bounds, np.asarray(matrix, np.float64).ravel())
+
+
+def softmax_hessian(probabilities: np.ndarray, inputs: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Inside a task: the Hessian of the cross-entropy of some rows, each of which counts with its ``share``."""
+    n_rows, n_classes = probabilities.shape
+    # A row's Hessian is the Kronecker product of diag(p) - p p' and x x'.
+    by_class = (probabilities[:, :, None] * inputs[:, None, :]).reshape(n_rows, -1)
+    same_class = np.kron(np.eye(n_classes), np.ones((inputs.shape[1], inputs.shape[1])))
+    weighted = by_class.T * share
+    return same_class * np.tile(weighted @ inputs, n_classes) - weighted @ by_class
+
+
+def binary_losses(rows: DataFrame, heads: np.ndarray) -> np.ndarray:
+    """The mean binary cross-entropy against ``label`` for each row of weights, bias last, all in one pass."""
+
+    def totals(some: pa.RecordBatch) -> np.ndarray:
+        logits = head_inputs(pa.table(some)) @ heads.T
+        return np.r_[len(some), np.logaddexp(0, logits).sum(axis=0) - some["label"].to_numpy() @ logits]
+
+    sums = sum_over(rows.select("label", "features"), totals)
+    return sums[1:] / sums[0]
+
+
 def grading_scores(rows: DataFrame, weights: Weights) -> Scores:
     """A head's mean cross-entropy and accuracy against ``label``."""
     graded = rows.select("label", head_logits(weights).alias("logits")).withColumn("prediction", argmax("logits"))

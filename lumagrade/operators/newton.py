@@ -13,12 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumagrade.operators.heads import FittedHead, head_inputs, sum_outside_folds
+from lumagrade.operators.heads import FittedHead, head_inputs, head_of_classes, softmax_hessian, sum_outside_folds
 from lumagrade.runtime import collect_at_most
 from lumagrade.settings import N_GRADES
 
-# The bias of a class without training rows, which makes its probability 0.
-_NEVER = -1e30
 _MAX_WEIGHTS = 1000
 _MAX_PASSES = 100
 
@@ -62,7 +60,7 @@ class _Search:
         self._classes = sorted(sizes)
         self._head = np.zeros((len(sizes), n_features + 1))
         if self._head.size > _MAX_WEIGHTS:
-            raise ValueError(f"a head of {self._head.size} weights is too large for Newton's method")
+            raise ValueError(f"a head of {self._head.size} weights has too large a Hessian; use fit_wide_head")
         self._step = np.zeros_like(self._head)
         self._row_shares = np.array([1 / (len(sizes) * sizes[value]) for value in self._classes])
         self._ridge = np.tile([2 * penalty] * n_features + [0], len(sizes))
@@ -80,11 +78,7 @@ class _Search:
         log_probabilities = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
         probabilities = np.exp(log_probabilities)
         gradient = ((probabilities - is_target).T * share) @ inputs
-        # A row's Hessian is the Kronecker product of diag(p) - p p' and x x'.
-        by_class = (probabilities[:, :, None] * inputs[:, None, :]).reshape(len(rows), -1)
-        same_class = np.kron(np.eye(len(head)), np.ones((head.shape[1], head.shape[1])))
-        weighted = by_class.T * share
-        hessian = same_class * np.tile(weighted @ inputs, len(head)) - weighted @ by_class
+        hessian = softmax_hessian(probabilities, inputs, share)
         return np.r_[-share @ log_probabilities[is_target], gradient.ravel(), hessian.ravel()]
 
     def advance(self, totals: np.ndarray) -> None:
@@ -104,8 +98,4 @@ class _Search:
         self.converged = gradient @ self._step.ravel() / 2 <= self._tolerance * objective
 
     def result(self) -> FittedHead:
-        matrix = np.zeros((N_GRADES, self._head.shape[1] - 1), np.float32)
-        matrix[self._classes] = self._head[:, :-1]
-        bias = np.full(N_GRADES, _NEVER, np.float32)
-        bias[self._classes] = self._head[:, -1]
-        return FittedHead({"fc.weight": matrix, "fc.bias": bias}, self._objectives)
+        return FittedHead(head_of_classes(self._head, self._classes, N_GRADES), self._objectives)

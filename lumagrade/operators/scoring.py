@@ -17,6 +17,7 @@ from lumagrade.operators.heads import head_logits
 from lumagrade.operators.image_outputs import Output, network_output
 from lumagrade.operators.images import Source, transform_images
 from lumagrade.operators.steps import Steps, model_input
+from lumagrade.operators.trunks import open_trunk
 from lumagrade.settings import GRADE_NAMES, IMAGE_SIZE, N_GRADES, SCORING_BATCH_SIZE, TRAINING_MEAN, TRAINING_STD
 from lumagrade.sources.checkpoints import load_checkpoint, load_checkpoints, open_checkpoints, reload_checkpoint
 from lumagrade.sources.filesystem import read_bytes
@@ -125,9 +126,15 @@ def reload_grader(spark: SparkSession, path: str) -> Grader:
 def open_grader(
     spark: SparkSession, path: str, name: str = "best", architecture: str = "stem", image_size: int = IMAGE_SIZE
 ) -> Grader | NetworkGrader:
-    """Load an ``.onnx`` file, or a checkpoint of a ``stem`` with its head or of any ``whole_network``."""
+    """Load an ``.onnx`` file, or a checkpoint of a ``stem`` with its head or of any ``whole_network``.
+
+    For a head that was trained on the ``convnet_trunk`` or on an ``.onnx`` file, name that as the ``architecture``.
+    """
     if path.endswith(".onnx"):
         return NetworkGrader(OnnxNetwork(read_bytes(spark, path)), image_size)
+    if (is_file := architecture.endswith(".onnx")) or architecture == "convnet_trunk":
+        trunk = open_trunk(spark, architecture if is_file else path, name, architecture)
+        return NetworkGrader(trunk.with_head(reload_grader(spark, path).weights), image_size)
     checkpoints = open_checkpoints(spark, path)
     if architecture == "stem":
         return load_grader(checkpoints, name)
