@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lumagrade.functions.scores import binary_cross_entropy, sigmoid, threshold
 from lumagrade.networks.layers import Weights
-from lumagrade.operators.descent import Matrix, TrainedEpoch, descend
+from lumagrade.operators.descent import Matrix, TrainedEpoch, descend, whole_batch_rounds
 from lumagrade.operators.epochs import Schedule, Scores, TrainingRun
 from lumagrade.operators.heads import head_inputs, head_logits, head_matrix, head_weights, new_head, sum_outside_folds
 from lumagrade.operators.metrics import class_outcomes, macro_f1
@@ -72,10 +72,11 @@ def shuffled_epoch(
     Each fold's rows are shuffled once for all models. A model takes a row from each of its folds in
     turn, which leaves no gap as long as the folds' sizes differ by at most 1, larger ones first.
     """
-    shuffled = RandomOrder(rows, ["row_no"], schedule.seed, f"shuffle {epoch}", group="fold").numbered("place")
-    taught = shuffled.withColumn("model", F.explode(F.lit(list(heads)))).where("model != fold")
-    position = F.expr(f"place * {len(whitenings) - 1} + fold - 1 - int(fold > model)")
-    return descend(taught.withColumn("position", position), heads, whitenings, schedule, epoch, log_batches=True)
+    order = RandomOrder(rows, ["row_no"], schedule.seed, f"shuffle {epoch}", group="fold")
+    taught = order.numbered("place").withColumn("model", F.explode(F.lit(list(heads)))).where("model != fold")
+    placed = taught.withColumn("position", F.expr(f"place * {len(whitenings) - 1} + fold - 1 - int(fold > model)"))
+    rounds = {fold: whole_batch_rounds(order.total - order.sizes.get(fold, 0), schedule) for fold in heads}
+    return descend(placed, heads, whitenings, rounds, schedule, epoch, log_batches=True)
 
 
 def _derivatives(head: np.ndarray, rows: pa.Table) -> np.ndarray:

@@ -6,8 +6,10 @@ GRADE_NAMES = tuple(map(str, range(N_GRADES)))
 N_FOLDS = 5
 
 BATCH_SIZE = 16
-# How many batches a task learns from before its weights are averaged with those of the other tasks.
+# An epoch gets a round per so many batches, and a round of up to so many is one task's work.
 STEPS_PER_AVERAGE = 256
+# How often, at most, the tasks' weights are averaged within an epoch.
+ROUNDS_PER_EPOCH = 10
 # The step size of a linear head on whitened features.
 LEARNING_RATE = 0.3
 # Enough images to share the cost of reading a large dense layer, and few enough to keep activations small.

@@ -8,7 +8,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from lumagrade.operators.descent import descend
+from lumagrade.operators.descent import descend, whole_batch_rounds
 from lumagrade.operators.epochs import Schedule, Scores, TrainingRun, run_epochs
 from lumagrade.operators.fold_training import newton_epoch, shuffled_epoch
 from lumagrade.operators.heads import head_matrix, new_head, whitenings
@@ -89,21 +89,26 @@ def test_the_learning_rate_decays_in_steps():
 def test_descent_follows_one_rule_at_every_size(spark, configure, n_rows):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     features, labels = np.random.default_rng(0).normal(size=(n_rows, 2)), np.arange(n_rows) % 3
-    whitening, expected, losses = np.array([[2, 1, 0], [0, 1, 0], [-1, 0, 1]]), np.zeros((3, 3)), {}
-    for run in np.split(np.arange(n_rows), range(48, n_rows, 48)):
-        visited = [np.zeros((3, 3))]
-        for batch in np.split(run, range(16, len(run), 16)):
-            inputs, targets = np.c_[features[batch], np.ones(len(batch))] @ whitening, np.eye(3)[labels[batch]]
-            probabilities = brute_force.softmax(inputs @ visited[-1].T)
-            losses[batch[0] // 16, len(batch)] = -np.log(probabilities[targets == 1]).mean()
-            visited.append(visited[-1] - 0.1 * (probabilities - targets).T @ inputs / 16)
-        expected += np.mean(visited[(len(visited) + 1) // 2 :], axis=0) @ whitening.T * len(run) / n_rows
+    whitening, head, losses = np.array([[2, 1, 0], [0, 1, 0], [-1, 0, 1]]), np.zeros((3, 3)), {}
+    batches = np.split(np.arange(n_rows), range(16, n_rows, 16))
+    for numbers in np.array_split(range(len(batches)), min(4, math.ceil(len(batches) / 3))):
+        length, reached = math.ceil(len(numbers) / math.ceil(math.sqrt(len(numbers) / 3))), []
+        for lane in np.split(numbers, range(length, len(numbers), length)):
+            visited = [head]
+            for batch in (batches[number] for number in lane):
+                inputs, targets = np.c_[features[batch], np.ones(len(batch))] @ whitening, np.eye(3)[labels[batch]]
+                probabilities = brute_force.softmax(inputs @ visited[-1].T)
+                losses[batch[0] // 16, len(batch)] = -np.log(probabilities[targets == 1]).mean()
+                visited.append(visited[-1] - 0.1 * (probabilities - targets).T @ inputs / 16)
+            reached += [np.mean(visited[(len(visited) + 1) // 2 :], axis=0)] * sum(len(batches[k]) for k in lane)
+        head = np.mean(reached, axis=0)
 
     schema = "model int, position bigint, label int, features array<double>"
     rows = spark.createDataFrame(zip([7] * n_rows, range(n_rows), labels.tolist(), features.tolist()), schema)
-    schedule = Schedule(1, 0.1, batch_size=16, steps_per_average=3)
-    trained = descend(rows.repartition(5), {7: new_head(2, 3)}, {7: whitening}, schedule, 1, log_batches=True)
-    np.testing.assert_allclose(head_matrix(trained.heads[7]), expected, atol=1e-7)
+    schedule = Schedule(1, 0.1, batch_size=16, steps_per_average=3, rounds=4)
+    given = {7: new_head(2, 3)}, {7: whitening}, {7: whole_batch_rounds(n_rows, schedule)}
+    trained = descend(rows.repartition(5), *given, schedule, 1, log_batches=True)
+    np.testing.assert_allclose(head_matrix(trained.heads[7]), head @ whitening.T, atol=1e-7)
     assert {(row.batch_no, row.n_rows): row.loss for row in trained.batch_log.collect()} == pytest.approx(losses)
     assert trained.scores[7].loss == pytest.approx(sum(size * loss for (_, size), loss in losses.items()) / n_rows)
 
@@ -285,7 +290,8 @@ def test_cross_validation_sets_bad_rows_aside(spark, odd_tables, tmp_path):
 
 def test_folds_log_every_batch_and_report_while_they_train(spark, learnable_tables, tmp_path):
     def logged(out=None):
-        log = cross_validation.cross_validate_training_log(spark, learnable_tables, out, batch_size=5)
+        options = {"batch_size": 5, "steps_per_average": 128}
+        log = cross_validation.cross_validate_training_log(spark, learnable_tables, out, **options)
         return keyed(log, "fold", "epoch", "batch_no")
 
     with stop_at(TrainingRun, "record", call=8), pytest.raises(Stopped):
@@ -305,4 +311,5 @@ def test_folds_log_every_batch_and_report_while_they_train(spark, learnable_tabl
         assert early[fold, 100]["report_line"].startswith(f"Epoch 001/003 | Batch: 101/{len(sizes)} |")
         (score,) = {line["val_macro_f1"] for line in lines}
         best[fold] = max(best[fold], score)
-    assert rows[1, 1, 0]["batch_loss"] == pytest.approx(math.log(2)) and best.total() / 5 >= 0.7
+    undecided = {key for key, row in rows.items() if row["batch_loss"] == pytest.approx(math.log(2))}
+    assert undecided == {(fold, 1, 0) for fold in range(1, 6)} and best.total() / 5 >= 0.7
