@@ -15,10 +15,10 @@ from lumagrade.operators.ordering import with_position
 from lumagrade.operators.stores import class_files, class_index, refuse_unusable
 from lumagrade.plans.inputs import both_manifests, both_stores
 from lumagrade.runtime import output_folder, pack, spread
-from lumagrade.sources.files import list_tree, read_folder
 from lumagrade.sources.manifests import delivered_lines
 from lumagrade.sources.outputs import publish, publish_with_quarantine
 from lumagrade.sources.tables import read_table
+from lumagrade.sources.trees import list_tree, read_folder
 
 __all__ = [
     "list_input_files",

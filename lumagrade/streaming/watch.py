@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lumagrade.operators.scoring import load_grader
 from lumagrade.sources.checkpoints import saved_networks
-from lumagrade.sources.files import stream_folder
 from lumagrade.sources.tables import read_table
+from lumagrade.sources.trees import FollowedTree
 from lumagrade.streaming import logs, photographs
 from lumagrade.streaming.jobs import StreamJob, read_arrivals
 
@@ -23,18 +23,25 @@ def watch(
     files_per_batch: int = 1000,
     every: str | None = None,
     loose_files: bool = False,
+    list_every_s: float = 60.0,
+    min_age_s: float = 0.0,
 ) -> DataFrame:
     """Keep ``<target>/results`` up to date with the Parquet files that are delivered to ``arrivals``.
 
-    ``job`` is grades, class_folders, channel_stats, epoch_loss, early_stop, fold_ensemble or
+    ``job`` is grades, class_folders, photo_store, channel_stats, epoch_loss, early_stop, fold_ensemble or
     validation_accuracy. The manifest and the checkpoint come from ``tables``. The job stops once
-    it has caught up, unless it is given an interval such as ``every="1 minute"``. With
-    ``loose_files`` the photographs arrive as plain files, in ``train_images`` or ``test_images``.
+    it has caught up, unless it is given an interval such as ``every="1 minute"``.
+
+    With ``loose_files`` the photographs arrive as plain files of any name, in ``train_images`` or
+    ``test_images``. A job that keeps running looks for new ones every ``list_every_s``. If senders write
+    in place, set ``min_age_s`` to the time after which a file is surely complete.
     """
+    tree = FollowedTree(spark, arrivals, f"{target}/listing", files_per_batch)
 
     def stream(table: str) -> DataFrame:
         if loose_files and table == "input_files":
-            return stream_folder(spark, arrivals, files_per_batch)
+            tree.refresh(min_age_s)
+            return tree.stream()
         return read_arrivals(spark, arrivals, table, files_per_batch)
 
     def static(table: str) -> DataFrame:
@@ -45,6 +52,7 @@ def watch(
             stream("input_files"), load_grader(saved_networks(spark, tables)), target
         ),
         "class_folders": lambda: photographs.sort_arrivals(stream("input_files"), static("train_manifest"), target),
+        "photo_store": lambda: photographs.store_arrivals(stream("input_files"), target),
         "channel_stats": lambda: photographs.follow_channel_stats(stream("input_files"), target),
         "epoch_loss": lambda: logs.follow_epoch_loss(stream("batch_log"), target),
         "early_stop": lambda: logs.follow_early_stop(stream("epoch_log"), target),
@@ -58,5 +66,8 @@ def watch(
     chosen = jobs[job]()
     if every is None:
         return chosen.catch_up()
-    chosen.start(every).awaitTermination()
+    query = chosen.start(every)
+    while not query.awaitTermination(list_every_s):
+        if loose_files:
+            tree.refresh(min_age_s)
     return chosen.results()
