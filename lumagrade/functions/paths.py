@@ -28,4 +28,4 @@ def is_png(path: Column | str) -> Column:
 def image_path(root: str, id_code: Column | str, label: Column | str | None = None) -> Column:
     """``<root>/<id>.png``, or ``<root>/<label>/<id>.png`` in a class layout."""
     class_folder = [] if label is None else [label, F.lit("/")]
-    return F.concat(F.lit(f"{root}/"), *class_folder, id_code, F.lit(".png"))
+    return F.concat(F.lit(root and f"{root}/"), *class_folder, id_code, F.lit(".png"))

@@ -70,6 +70,14 @@ def possibly_among(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(words), (word == words["_word"]) & (bits.bitwiseAND(words["_bits"]) == bits), "semi")
 
 
+def hot_keys(rows: DataFrame, key: Column) -> dict[object, int]:
+    """The values of ``key`` with more than a task's share of the rows, each with the number of parts to cut it into."""
+    n_tasks = task_count(rows.sparkSession)
+    share = max(_MIN_HOT_ROWS, math.ceil(rows.count() / n_tasks))
+    hot = collect_at_most(rows.groupBy(key).count().where(F.col("count") > share), n_tasks, "hot keys")
+    return {value: _PARTS_PER_SHARE * n_rows // share for value, n_rows in hot}
+
+
 def wide_lookup(
     rows: DataFrame, table: DataFrame, key: str | Sequence[str], salt_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -82,14 +90,10 @@ def wide_lookup(
     spark = rows.sparkSession
     key = [key] if isinstance(key, str) else list(key)
     key_hash = F.xxhash64(*key)
-    n_tasks = task_count(spark)
-    share = max(_MIN_HOT_ROWS, math.ceil(rows.count() / n_tasks))
-    hot = dict(collect_at_most(rows.groupBy(key_hash).count().where(F.col("count") > share), n_tasks, "hot keys"))
-    if not hot:
+    if not (hot := hot_keys(rows, key_hash)):
         return rows.join(table, key, how)
 
-    n_parts = [_PARTS_PER_SHARE * n_rows // share for n_rows in hot.values()]
-    parts = F.broadcast(spark.createDataFrame(pa.table({"_hash": list(hot), "_parts": n_parts})))
+    parts = F.broadcast(spark.createDataFrame(pa.table({"_hash": list(hot), "_parts": list(hot.values())})))
     n_salts = F.expr("coalesce(_parts, 1)")
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from lumagrade.functions.paths import image_path, is_png
 from lumagrade.operators.image_outputs import Output
 from lumagrade.operators.images import PNG_FILES, transform_images
-from lumagrade.operators.joins import fits_broadcast, lookup, narrow_side, wide_lookup
+from lumagrade.operators.joins import fits_broadcast, hot_keys, lookup, narrow_side, wide_lookup
 from lumagrade.operators.ordering import with_position
 from lumagrade.operators.steps import Steps
 from lumagrade.runtime import spread
 from lumagrade.settings import GRADE_NAMES
+from lumagrade.sources.photo_store import PhotoStore
 
 # Folders of the input: the flat stores of the two manifests, and the root of the class folders.
 TRAIN_STORE = "train_images"
@@ -70,6 +71,31 @@ def sort_by_class(store: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.withColumn("file_path", image_path(CLASS_ROOT, "id_code", "diagnosis"))
 
 
+def attach_stored(lines: DataFrame, store: PhotoStore, salt_by: str = "row_no") -> DataFrame:
+    """Give every line the ``file_bytes`` of its ``file_path``, or null. Only the lines travel, however many they are.
+
+    The exception is a photograph that more than a task's share of the lines name. Its bucket alone is read
+    for it, and it is sent to several tasks, among which its lines are dealt by ``salt_by``.
+    """
+    files = store.read().select("file_path", "file_bytes")
+
+    def in_buckets(some: DataFrame) -> DataFrame:
+        return some.repartition(store.n_buckets, "file_path").hint("shuffle_hash").join(files, "file_path", "left")
+
+    if not (hot := hot_keys(lines, F.col("file_path"))):
+        return in_buckets(lines)
+    is_hot = F.isnull("file_path") | F.col("file_path").isin([path for path in hot if path is not None])
+    crowded = wide_lookup(lines.where(is_hot), files.where(is_hot), "file_path", salt_by, "left")
+    return in_buckets(lines.where(~is_hot)).unionByName(crowded)
+
+
+def sort_stored_by_class(store: PhotoStore, folder: str, labels: DataFrame) -> DataFrame:
+    """``sort_by_class`` for the files ``<folder>/<id_code>.png`` of a photo store, which shuffles none of them."""
+    labelled = attach_stored(labels.withColumn("file_path", image_path(folder, "id_code")), store, "id_code")
+    found = labelled.where("file_bytes IS NOT NULL")
+    return found.withColumn("file_path", image_path(CLASS_ROOT, "id_code", "diagnosis"))
+
+
 def skip_unlisted(store: DataFrame, manifest: DataFrame) -> DataFrame:
     """Drop the files that a manifest does not list, if its ids can be broadcast.
 
@@ -100,7 +126,16 @@ def image_dataset(manifest: DataFrame, store: DataFrame, steps: Steps, outputs:
     The join comes first here, so that compressed files are shuffled and tensors never are.
     """
     found = store.withColumn("_found", F.lit(True))
-    lines = wide_lookup(manifest, found, _key_of(store), salt_by="row_no", how="left")
+    return _decoded_lines(wide_lookup(manifest, found, _key_of(store), salt_by="row_no", how="left"), steps, outputs)
+
+
+def stored_image_dataset(manifest: DataFrame, store: PhotoStore, steps: Steps, outputs: Sequence[Output]) -> DataFrame:
+    """``image_dataset`` for lines with a ``file_path`` in a photo store, whose files are decoded where they lie."""
+    lines = attach_stored(manifest, store).withColumn("_found", F.when(F.isnotnull("file_bytes"), True))
+    return _decoded_lines(lines, steps, outputs)
+
+
+def _decoded_lines(lines: DataFrame, steps: Steps, outputs: Sequence[Output]) -> DataFrame:
     status = F.expr("CASE WHEN _found IS NULL THEN 'missing' WHEN fault IS NULL THEN 'ok' ELSE 'unreadable' END")
     return transform_images(spread(lines), PNG_FILES, steps, outputs).withColumn("status", status).drop("_found")
 

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumagrade.functions.paths import image_path
 from lumagrade.functions.pixels import to_rgb
 from lumagrade.operators.image_outputs import CHECKSUM, SIZE, TENSOR, WEIGHTED_SUM, measure
 from lumagrade.operators.joins import append_tagged
@@ -14,11 +15,12 @@ from lumagrade.operators.labels import is_graded
 from lumagrade.operators.ordering import first_rows
 from lumagrade.operators.sequences import WordVectors, token_fault
 from lumagrade.operators.steps import ToTensor
-from lumagrade.operators.stores import TRAIN_STORE, image_dataset, measure_listed
+from lumagrade.operators.stores import TEST_STORE, TRAIN_STORE, image_dataset, measure_listed, stored_image_dataset
 from lumagrade.plans.inputs import TENSOR_BYTES, both_manifests, both_stores, image_store
 from lumagrade.runtime import collect_at_most, materialise, output_folder
 from lumagrade.settings import BATCH_SIZE, N_GRADES
 from lumagrade.sources.outputs import publish, publish_with_quarantine
+from lumagrade.sources.photo_store import PhotoStore
 from lumagrade.sources.tables import SCHEMAS, no_rows, read_table
 
 __all__ = ["manifest_tensors", "preview_class_images", "sequence_dataset_check", "embed_sequences"]
@@ -26,14 +28,21 @@ __all__ = ["manifest_tensors", "preview_class_images", "sequence_dataset_check",
 _PREVIEW_MARGIN = 4
 
 
-def manifest_tensors(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def manifest_tensors(spark: SparkSession, tables: str, out: str | None = None, store: str | None = None) -> DataFrame:
     """Pair every line of both manifests with its photograph as a channel-first tensor on the 0..1 scale.
 
     They are stored in ``<out>/tensors``, whose quarantine has the lines with a missing or unreadable file.
+    If the input files were packed into a photo ``store``, name it, and the join shuffles none of them.
     """
     size = measure("height int, width int", lambda tensor: tensor.shape[1], lambda tensor: tensor.shape[2])
     steps, outputs = [to_rgb, ToTensor("float64")], [size, measure("value_sum double", np.sum), WEIGHTED_SUM, *TENSOR]
-    lines = image_dataset(both_manifests(spark, tables), both_stores(spark, tables), steps, outputs)
+    manifests = both_manifests(spark, tables)
+    if store:
+        in_train, in_test = (image_path(folder, "id_code") for folder in (TRAIN_STORE, TEST_STORE))
+        named = manifests.withColumn("file_path", F.when(F.col("dataset") == "train", in_train).otherwise(in_test))
+        lines = stored_image_dataset(named, PhotoStore(spark, store), steps, outputs)
+    else:
+        lines = image_dataset(manifests, both_stores(spark, tables), steps, outputs)
     stored = publish_with_quarantine(
         lines.drop("faulty_bytes"),
         f"{output_folder(spark, out)}/tensors",

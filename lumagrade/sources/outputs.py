@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 _COMMIT = "_commit.json"
 _VERSION_PATTERN = "v[0-9][0-9][0-9][0-9][0-9][0-9]*"
 _ROW_GROUP_BYTES = 32 << 20
+# Row groups and pages stay small enough to be read back whole, also when a row is a photograph.
+WIDE_ROWS = {"parquet.block.size": _ROW_GROUP_BYTES, "parquet.page.size.row.check.min": 4}
 # Pixels and tensors gain nothing from a dictionary or from statistics, and much from the lightest compression.
 _RAW_VALUES = {
     "compression": "zstd",
@@ -74,7 +76,7 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
     Parquet measures a row group after compression. For rows that compress well, such as raw
     pixels and tensors, pass their size in memory as ``row_bytes``.
     """
-    options = {"parquet.block.size": _ROW_GROUP_BYTES, "parquet.page.size.row.check.min": 4}
+    options = dict(WIDE_ROWS)
     if row_bytes:
         options["parquet.block.row.count.limit"] = max(1, _ROW_GROUP_BYTES // row_bytes)
         options |= _RAW_VALUES

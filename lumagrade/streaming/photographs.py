@@ -1,4 +1,4 @@
-"""Grade, sort and measure photographs as they arrive. Each job takes a stream of file rows."""
+"""Grade, sort, store and measure photographs as they arrive. Each job takes a stream of file rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from lumagrade.operators.labels import manifest_labels
 from lumagrade.operators.scoring import Grader
 from lumagrade.operators.stores import TEST_STORE, TRAIN_STORE, flat_store
 from lumagrade.runtime import materialise
+from lumagrade.sources.photo_store import PhotoStore
 from lumagrade.streaming.jobs import StreamJob, appending, upserting
 
 NO_CLASS = -1
@@ -32,6 +33,17 @@ def sort_arrivals(files: DataFrame, manifest: DataFrame, target: str, folder: st
     return appending(photographs.join(labels, "id_code", "left").fillna({"diagnosis": NO_CLASS}), target, "diagnosis")
 
 
+def store_arrivals(files: DataFrame, target: str, n_buckets: int | None = None) -> StreamJob:
+    """Pack every new file, unchanged, into the photo store ``<target>/results``, a delivery per micro-batch."""
+    path = f"{target}/results"
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        PhotoStore(batch.sparkSession, path, n_buckets).add(batch)
+
+    writer = files.writeStream.foreachBatch(deliver).option("checkpointLocation", f"{target}/progress")
+    return StreamJob(writer, PhotoStore(files.sparkSession, path).read)
+
+
 def class_folder_sizes(sorted_files: DataFrame) -> DataFrame:
     """What each folder written by ``sort_arrivals`` holds."""
     return sorted_files.groupBy("diagnosis").agg(
