@@ -7,17 +7,18 @@ from lumagrade.functions.pixels import to_rgb
 from lumagrade.operators.channel_stats import CHANNEL_SUMS, channel_stats
 from lumagrade.operators.image_outputs import CHECKSUM, PNG
 from lumagrade.operators.images import PNG_FILES, transform_images
-from lumagrade.operators.joins import narrow_side, subset
-from lumagrade.operators.labels import class_sizes, manifest_ids, manifest_labels
+from lumagrade.operators.joins import subset
+from lumagrade.operators.labels import manifest_ids, manifest_labels
 from lumagrade.operators.steps import CropDark, Resize
-from lumagrade.operators.stores import TRAIN_STORE, flat_store, sort_by_class
+from lumagrade.operators.stores import TRAIN_STORE, flat_store, sort_by_class, sort_stored_by_class
 from lumagrade.plans.inputs import image_store, training_labels
 from lumagrade.runtime import materialise, output_folder, pack, spread
 from lumagrade.settings import DARK_TOLERANCE, IMAGE_SIZE
 from lumagrade.sources.files import open_files
-from lumagrade.sources.layout import ClassLayout
+from lumagrade.sources.layout import PHOTOGRAPHS_PER_PART, ClassLayout
 from lumagrade.sources.manifests import delivered_lines, read_manifest
 from lumagrade.sources.outputs import publish
+from lumagrade.sources.photo_store import PhotoStore
 from lumagrade.sources.tables import read_table, table_path
 
 __all__ = ["sort_images", "sort_images_by_class", "merge_regrades_into_layout", "crop_resize_dataset"]
@@ -26,12 +27,16 @@ __all__ = ["sort_images", "sort_images_by_class", "merge_regrades_into_layout",
 def sort_images(spark: SparkSession, manifest: str, source: str, target: str, folder: str = "") -> DataFrame:
     """Copy the files ``<folder>/<id_code>.png`` of a source into a class layout, and report on every listed id.
 
-    The manifest is Parquet or a headed CSV, the source a table of files or a folder on disk. The
-    source is only read, and a rerun replaces the layout as a whole.
+    The manifest is Parquet or a headed CSV, the source a table of files, a folder on disk or a photo store.
+    Only the last keeps its photographs out of the shuffle once the manifest is too large to broadcast.
+    The source is only read, and a rerun replaces the layout as a whole.
     """
     lines = read_manifest(spark, manifest)
-    layout = ClassLayout(spark, target)
-    layout.replace(sort_by_class(flat_store(open_files(spark, source, folder), folder), manifest_labels(lines)))
+    layout, labels = ClassLayout(spark, target), manifest_labels(lines)
+    if (store := PhotoStore(spark, source)).exists():
+        layout.replace(sort_stored_by_class(store, folder, labels))
+    else:
+        layout.replace(sort_by_class(flat_store(open_files(spark, source, folder), folder), labels))
     stored = layout.read().selectExpr(
         "id_code",
         "file_path AS target_path",
@@ -59,22 +64,20 @@ def latest_regrades(files: DataFrame) -> DataFrame:
 
 
 def merge_regrades(layout: ClassLayout, store: DataFrame, regrades: DataFrame) -> None:
-    """Rewrite, all at once, the classes that gain or lose a photograph. The other classes stay untouched."""
-    stored = layout.read()
-    placed = regrades.join(stored.selectExpr("id_code", "diagnosis AS old_diagnosis"), "id_code", "left")
-    changes = materialise(pack(sort_by_class(store, materialise(placed.where("NOT diagnosis <=> old_diagnosis")))))
-    if affected := list(class_sizes(changes.selectExpr("explode(array(diagnosis, old_diagnosis)) AS grade"), "grade")):
-        leaving = narrow_side(changes.select("id_code"))
-        staying = stored.where(F.col("diagnosis").isin(affected)).join(leaving, "id_code", "left_anti")
-        layout.replace(staying.unionByName(changes.drop("old_diagnosis")), affected)
+    """Move or add, all at once, the photographs whose class changed. Only the parts that they leave are rewritten."""
+    changed = materialise(regrades.join(layout.index(), ["id_code", "diagnosis"], "left_anti"))
+    if not changed.isEmpty() and not (moving := materialise(pack(sort_by_class(store, changed)))).isEmpty():
+        layout.upsert(moving)
 
 
-def merge_regrades_into_layout(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def merge_regrades_into_layout(
+    spark: SparkSession, tables: str, out: str | None = None, photographs_per_part: int = PHOTOGRAPHS_PER_PART
+) -> DataFrame:
     """Apply the delivered regrades to ``<out>/class_folders``, sorting it from the manifest first if it is new."""
     files = read_table(spark, tables, "input_files")
     labels = training_labels(spark, tables)
     store = flat_store(files, TRAIN_STORE)
-    layout = ClassLayout(spark, f"{output_folder(spark, out)}/class_folders")
+    layout = ClassLayout(spark, f"{output_folder(spark, out)}/class_folders", photographs_per_part)
     if not layout.exists():
         layout.replace(sort_by_class(store, labels))
     merge_regrades(layout, store, latest_regrades(files))

@@ -4,10 +4,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lumagrade.operators.image_files import read_rasters
 from lumagrade.operators.image_outputs import PIXELS
 from lumagrade.operators.images import RASTERS, is_sound, transform_images
 from lumagrade.operators.sequences import WordVectors, token_fault
@@ -16,11 +18,12 @@ from lumagrade.plans import colour, datasets, evaluation, history, inventory, la
 from lumagrade.sources import checkpoints
 from lumagrade.sources import layout as stored_layout
 from lumagrade.sources.checkpoints import load_checkpoint, open_checkpoints, reload_checkpoint, save_checkpoint
-from lumagrade.sources.files import _list_folders, list_tree, open_files, read_folder, read_rasters
+from lumagrade.sources.files import open_files
 from lumagrade.sources.layout import ClassLayout
 from lumagrade.sources.manifests import read_manifest
 from lumagrade.sources.outputs import RunFolder, current_version, publish, publish_csv, read_published
 from lumagrade.sources.tables import read_table
+from lumagrade.sources.trees import _list_folders, list_tree, read_folder
 from tests.support.builders import noise, png, write_files
 from tests.support.compare import assert_same_rows, csv_lines, files_under, keyed, rows_of
 from tests.support.stops import Stopped, stop_at
@@ -231,7 +234,7 @@ def test_regrades_leave_true_class_folders_and_are_merged_only_once(spark, odd_t
     paths = {f"train/{row['diagnosis']}/{name}.png" for name, row in report.items()}
     assert {row["file_path"] for row in after.values()} == paths
     assert all(after[name]["file_bytes"] == row["file_bytes"] for name, row in before.items())
-    filed = [(row.id_code, k) for k, path in stored.folders().items() for row in spark.read.parquet(path).collect()]
+    filed = [(row.id_code, k) for k, parts in stored.parts().items() for row in spark.read.parquet(*parts).collect()]
     assert sorted(filed) == sorted((name, row["diagnosis"]) for name, row in report.items())
 
     files = files_under(tmp_path)
@@ -247,5 +250,24 @@ def test_a_regrade_rewrites_only_the_classes_that_it_changes(spark, tmp_path):
     stored = ClassLayout(spark, str(tmp_path))
     layout.merge_regrades(stored, store, labels(a=0, b=1, c=2))
     layout.merge_regrades(stored, store, labels(a=0, b=2, absent=3))
-    assert stored.folders() == {0: f"{tmp_path}/v000001/diagnosis=0", 2: f"{tmp_path}/v000002/diagnosis=2"}
+    versions = {grade: [part.split("/")[-3] for part in parts] for grade, parts in stored.parts().items()}
+    assert versions == {0: ["v000001"], 2: ["v000001", "v000002"]}
     assert sorted(stored.read().select("id_code", "diagnosis").collect()) == [("a", 0), ("b", 2), ("c", 2)]
+
+
+@pytest.mark.parametrize("n_files", [100, 600])
+def test_one_regrade_rewrites_one_part_however_large_its_class_is(spark, tmp_path, n_files):
+    grades = {str(n): n % 2 for n in range(n_files)}
+    store = spark.range(n_files).selectExpr("string(id) AS id_code", "binary(string(id)) AS file_bytes")
+    stored = ClassLayout(spark, f"{tmp_path}/by class", photographs_per_part=10)
+    layout.merge_regrades(stored, store, spark.createDataFrame(list(grades.items()), "id_code string, diagnosis int"))
+    for grade in (1, 4):
+        before = {part for parts in stored.parts().values() for part in parts}
+        layout.merge_regrades(stored, store, spark.createDataFrame([("42", grade)], "id_code string, diagnosis int"))
+        after = (part for parts in stored.parts().values() for part in parts)
+        ids = {part: pq.ParquetFile(part).read()["id_code"].to_pylist() for part in after}
+        assert len(before - ids.keys()) == 1 and sum(len(ids[part]) for part in ids.keys() - before) <= 10
+        filed = [(name, k) for k, parts in stored.parts().items() for part in parts for name in ids[part]]
+        assert sorted(filed) == sorted((grades | {"42": grade}).items())
+    assert all(row.id_code in ids[f"{tmp_path}/by class/{row.part}"] for row in stored.index().collect())
+    assert len(stored.read().where("diagnosis = 4").inputFiles()) == 1 and stored.index().count() == n_files
