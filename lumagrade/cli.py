@@ -15,14 +15,18 @@ from lumagrade.plans import (
     datasets,
     end_to_end,
     evaluation,
+    feature_heads,
     features,
     fitting,
     history,
+    ingestion,
     inventory,
     layout,
     preparation,
     sampling,
     scoring,
+    selection,
+    token_models,
     training,
 )
 from lumagrade.runtime import session_builder
@@ -31,6 +35,7 @@ from lumagrade.streaming import watch
 
 _MODULES = (
     inventory,
+    ingestion,
     layout,
     datasets,
     sampling,
@@ -40,6 +45,9 @@ _MODULES = (
     features,
     training,
     fitting,
+    feature_heads,
+    selection,
+    token_models,
     cross_validation,
     scoring,
     end_to_end,
