@@ -1,30 +1,35 @@
 """Follow running training jobs through their logs.
 
-A line may arrive twice, late or rewritten, and none is too late. Spark's state keeps the lines of
-each group, such as an epoch, in *blocks* of bounded size. A delivery reads only the blocks that it
-touches, summarises them anew with the operators of the batch reports, and upserts a row for each.
+A line may arrive twice, late or rewritten, and none is too late. Spark's state keeps the current version of
+each line, and no other, in *blocks* of bounded size per group, such as an epoch. A delivery reads only the
+blocks that it touches, summarises them anew with the operators of the batch reports, and upserts a row for each.
 Most groups are one block; the rows of a larger one are combined when the results are read.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType, StructType
 
 from lumagrade.functions.scores import finite_or_null
 from lumagrade.operators.history import deciding_epochs, stop_decisions
 from lumagrade.operators.joins import lookup
 from lumagrade.operators.labels import manifest_labels
-from lumagrade.operators.log_lines import EPOCH, IMAGE_LINE, RUN, current_lines, scored_test_rows, usable_prediction
+from lumagrade.operators.log_lines import EPOCH, IMAGE_LINE, RUN, scored_test_rows, usable_prediction
 from lumagrade.operators.metrics import average_folds, loss_totals, with_mean_loss
-from lumagrade.runtime import materialise
+from lumagrade.runtime import materialise, ship_package
 from lumagrade.settings import N_FOLDS, STOP_LOOKBACK
 from lumagrade.sources.outputs import RunFolder
 from lumagrade.streaming.jobs import StreamJob, upserting
 
 BLOCK_LINES = 4096
 
+_BLOCK_STATE = "lines array<string>, log_ids array<bigint>, versions array<string>"
+
 
 def follow_epoch_loss(batch_log: DataFrame, target: str, block_lines: int = BLOCK_LINES) -> StreamJob:
     """Keep every epoch's mean training loss per row up to date."""
@@ -99,13 +104,52 @@ def _follow_blocks(
 ) -> StreamJob:
     """Summarising a block anew, rather than adjusting its sums, lets a rewritten value leave no rounding trace."""
     key = [*group, "block"]
-    values = [name for name in lines.columns if name not in (*key, line, "log_id")]
-    blocks = lines.groupBy(*key).agg(F.collect_set(F.struct(line, "log_id", *values)).alias("versions"))
 
     def summarise_touched(touched: DataFrame) -> DataFrame:
-        return summarise(current_lines(touched.select(*key, F.inline("versions")), [*key, line], values), key)
-
-    return upserting(blocks, target, key, summarise_touched, combine)
+        return summarise(touched.select(*key, F.inline("lines")), key)
+
+    return upserting(current_blocks(lines, key, line), target, key, summarise_touched, combine)
+
+
+def current_blocks(log: DataFrame, key: Sequence[str], line: str) -> DataFrame:
+    """A stream of the blocks that changed: their ``key``, and as ``lines`` each ``line`` with its highest ``log_id``.
+
+    A rewrite takes the place of the line that it supersedes, so it never enlarges the state. Copies and
+    versions of a line already collapse ahead of the shuffle. Values pass through Python as JSON text,
+    because pandas would not keep a null apart from NaN.
+    """
+
+    def latest_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (batch.sort_values("log_id").drop_duplicates([*key, "line"], keep="last") for batch in batches)
+
+    def merge(block: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if current := _merge_into(state, arrivals):
+            yield pd.DataFrame([(*block, f"[{','.join(current)}]")], columns=[*key, "lines"])
+
+    ship_package(log.sparkSession)
+    values = log.drop(*key, "log_id").schema
+    version = F.to_json(F.struct(*values.names)).alias("version")
+    versions = log.select(*key, F.col(line).cast("string").alias("line"), "log_id", version)
+    by_block = versions.mapInPandas(latest_in_batch, versions.schema).groupBy(*key)
+    changed = StructType([log.schema[name] for name in key]).add("lines", "string")
+    blocks = by_block.applyInPandasWithState(merge, changed, _BLOCK_STATE, "update", GroupStateTimeout.NoTimeout)
+    return blocks.withColumn("lines", F.from_json("lines", ArrayType(values), {"mode": "FAILFAST"}))
+
+
+def _merge_into(state: GroupState, arrivals: Iterator[pd.DataFrame]) -> list[str]:
+    """Update a block's state, and return its current versions if any of them changed."""
+    lines, *stored = state.get if state.exists else ([], [], [])
+    before = dict(zip(lines, zip(*stored)))
+    current = dict(before)
+    for rows in arrivals:
+        for line, log_id, version in zip(*(rows[name].tolist() for name in ("line", "log_id", "version"))):
+            if line not in current or log_id > current[line][0]:
+                current[line] = log_id, version
+    if current == before:
+        return []
+    log_ids, versions = map(list, zip(*current.values()))
+    state.update((list(current), log_ids, versions))
+    return versions
 
 
 def _added_up(blocks: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -73,10 +73,12 @@ def test_each_photograph_is_filed_once(odd_tables, in_deliveries, tmp_path):
 
 
 def test_photographs_can_arrive_as_plain_files(spark, odd_tables, tmp_path):
+    write_files(tmp_path / "in/train_images", {"_b.png": b"1", ".c.png": b"2", "e.png": b""})
     for name in ("id1", "é %20"):
         arrivals = write_files(tmp_path / "in", {f"train_images/{name}.png": png(noise(2, 2))})
         filed = watch(spark, "class_folders", arrivals, odd_tables, f"{tmp_path}/out", loose_files=True)
     assert sorted(row.id_code for row in filed.where("diagnosis >= 0").collect()) == ["id1", "é %20"]
+    assert sorted(row.id_code for row in filed.where("diagnosis < 0").collect()) == [".c", "_b", "e"]
 
 
 def test_channel_statistics_per_site(odd_tables, in_deliveries):
@@ -162,6 +164,18 @@ def test_a_delivery_costs_what_it_touches_however_long_the_history(spark, tmp_pa
     assert dict(job.results().select("run_id", "loss").collect()) == expected
 
 
+def test_rewriting_one_line_ten_thousand_times_leaves_the_state_no_larger(spark, deliver, tmp_path):
+    def state_size():
+        return len(str(spark.read.load(f"{tmp_path}/out/progress", "statestore").collect()))
+
+    deliver("epoch_loss", "batch_log", (10_000, 7, 0, 1, 0, 16, 1.0), (10_001, 7, 0, 1, 1, 16, 1.0))
+    at_first = state_size()
+    for start in (30_000, 20_000):
+        rewrites = [(log_id, 7, 0, 1, 1, 16, float(log_id % 7)) for log_id in range(start, start + 5000)]
+        totals = deliver("epoch_loss", "batch_log", *rewrites)
+    assert totals == [(7, 0, 1, 2, 0, 32, (1 + 34_999 % 7) / 2)] and state_size() == at_first
+
+
 def test_an_epoch_of_several_blocks_is_added_up(deliver):
     deliver("epoch_loss", "batch_log", (1, 7, 0, 1, 0, 16, 1.0), (3, 8, 0, 1, 0, 16, 3.0))
     totals = deliver("epoch_loss", "batch_log", (4, 8, 0, 1, 5000, 16, 5.0))
