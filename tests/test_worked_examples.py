@@ -1,7 +1,7 @@
 """Reports on a few made-up rows, against results that were worked out by hand."""
 
 import random
-from math import exp, inf, log1p, nan
+from math import e, exp, inf, log1p, nan
 
 import pytest
 
@@ -31,6 +31,9 @@ def worked_tables(tmp_path_factory):
         "train_manifest": log(("a", 3), ("a", 0), ("b", 0), ("c", 2), ("d", 0), ("e", 0), ("f", 2), ("g", 9)),
         "test_manifest": [(40 - 2 * n, "x" if n in (0, 1, 16) else None) for n in range(17)],
         "train_sequences": log(*(([1] * 40, label) for label in (1, 0, 0, 1, 0, 0.5))),
+        "test_sequences": log(("q", [1, 2, 2, 2] + [0] * 36), ("r", [0] * 40), ("s", [1])),
+        "token_vectors": [(0, [0, 0]), (1, [3, 4]), (2, [-1, 4])],
+        "rasters": log((2, 1, 2, 3, bytes([9, 9, 0, 9, 9, 102])), (2, 2, 1, 1, bytes([0, 102])), (7, 1, 1, 1, b"\xff")),
         "image_logits": log((7, 1, "a", one_hot(4)), *graded, (8, 1, "a", one_hot(2)), (8, 1, "c", one_hot(0))),
         "fold_logits": log(*held_out),
         "epoch_log": log(
@@ -49,6 +52,26 @@ def worked_tables(tmp_path_factory):
 
 MISSING = [("train", name, 1, None, "missing") for name in "cdefg"]
 EXPECTED = {
+    "list_input_files": [
+        ("unknown", "train_images", "png", 2, 1, 3, "train_images/a.png"),
+        ("unknown", "test_images", "png", 1, 0, 1, "test_images/z.png"),
+    ],
+    "embed_sequences WHERE dataset = 'test' OR row_no = 0": [
+        ("train", 0, 40, 5.0, 41.0),
+        ("test", 0, 4, 4.0, 32.0),
+        ("test", 1, 0, 0.0, 0.0),
+    ],
+    "channel_stats_by_class WHERE channel = 'R'": [
+        (2, "R", 2, 4, 51.0, 51.0, 0.2, 0.2),
+        (-1, "R", 1, 1, 255.0, 0.0, 1.0, 0.0),
+    ],
+    "predictions_and_losses WHERE run_id = 7 AND epoch = 1": [
+        (7, 1, "a", 0, 0, True, log1p(4 / e)),
+        (7, 1, "b", 2, 0, False, log1p(3 + e)),
+        (7, 1, "c", 0, 2, False, log1p(3 + e)),
+    ],
+    "macro_f1_by_epoch": [(7, 1, 3, 2, 0.25), (7, 2, 3, 3, 1 / 3), (7, 3, 3, 2, 2 / 3), (8, 1, 2, 2, 0.0)],
+    "checkpoint_epochs": [(5, 0, 1, 0.5, 0.0, True), (5, 0, 2, 0.5, 0.5, False)],
     "manifest_file_audit": [
         ("train", "a", 2, 3, "ok"),
         ("train", "b", 1, 0, "empty"),
