@@ -101,10 +101,12 @@ class Texts:
 class Words:
     """The runs of bytes between ASCII white space: text ``i`` has the words ``bounds[i]`` to ``bounds[i + 1]``.
 
-    One of the bytes in ``marks`` also starts a word where it follows a letter from a to z.
+    One of the bytes in ``marks`` also starts a word where it follows a letter from a to z. Each ``seed``
+    gives the words unrelated hashes.
     """
 
-    def __init__(self, column: pa.Array, marks: bytes = b""):
+    def __init__(self, column: pa.Array, marks: bytes = b"", seed: int = 0):
+        self._key = mix(np.array([seed]))
         self._texts = texts = Texts(column)
         blank = (texts.values == 32) | (texts.values - 9 <= 4)
         apart = np.ones(len(blank) + 1, bool)
@@ -118,11 +120,11 @@ class Words:
 
     @cached_property
     def values(self) -> np.ndarray:
-        """A 64-bit hash of each whole word."""
+        """A 64-bit hash of each whole word, whose bytes are scrambled before their place is added."""
         chunks, sizes = eight_bytes(self._texts.values), self._ends - self._starts
 
         def hashed(at: np.ndarray, left: np.ndarray) -> np.ndarray:
-            return mix((chunks[at] & _LOW_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * _SECOND)
+            return mix(mix(chunks[at] & _LOW_BYTES[np.minimum(left, 8)] ^ self._key) + left.view(np.uint64) * _SECOND)
 
         hashes = hashed(self._starts, sizes)
         longer = np.flatnonzero(sizes > 8)
@@ -131,11 +133,15 @@ class Words:
         np.add.at(hashes, word, hashed(self._starts[word] + skipped, sizes[word] - skipped))
         return hashes
 
-    def numbers(self) -> np.ndarray:
-        """Number the words from 0 by comparing their bytes, equal words alike."""
+    def spelled(self) -> pa.Array:
+        """The bytes of each word."""
         bounds = np.append(np.column_stack([self._starts, self._ends]), len(self._texts.values))
         words_and_gaps = binary_array(self._texts.values, bounds)
-        return words_and_gaps[::2].dictionary_encode().indices.to_numpy()
+        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
+
+    def numbers(self) -> np.ndarray:
+        """Number the words from 0 by comparing their bytes, equal words alike."""
+        return self.spelled().dictionary_encode().indices.to_numpy()
 
     def slices(self, starts: np.ndarray, stops: np.ndarray) -> list[bytes]:
         """The text of the words from each start to its stop."""

@@ -52,6 +52,7 @@ class _Rule:
     n_words: int
     percent: int
     n_orders: int
+    seed: int
 
     def least_overlap(self, size: int) -> int:
         return -(-size * self.percent // 100)
@@ -74,6 +75,7 @@ def near_copy_groups(
     n_orders: int = 4,
     count_links: bool = False,
     tile_size: int = 256,
+    seed: int = 0,
 ) -> DataFrame:
     """Link documents whose shingle sets overlap by ``percent`` of their union or more, and group them by links.
 
@@ -84,7 +86,8 @@ def near_copy_groups(
     A member of a large block is compared with more and more of the others, but only until it is connected
     to the block's main group. ``count_links`` compares all and adds ``n_links``, the number of other
     rows that each one links to; the work then grows with the square of a group of unequal near
-    copies. ``n_orders`` and ``tile_size`` change only the cost.
+    copies. ``n_orders`` and ``tile_size`` change only the cost. So does the hashes' ``seed``, which should be kept
+    secret if someone may have searched for colliding words.
 
     A text that is null or has no words links to nothing; long texts count whole. A repeated row is a
     copy and gets the same result. Rows that share an id are separate documents, and of those in one
@@ -93,7 +96,7 @@ def near_copy_groups(
     """
     if n_words < 1 or not 0 < percent <= 100 or n_orders < 2:
         raise ValueError("n_words must be 1 or more, percent 1 to 100 and n_orders 2 or more")
-    rule = _Rule(n_words, percent, n_orders)
+    rule = _Rule(n_words, percent, n_orders, seed)
     rows = stored(_shingle_sets(keyed_texts(docs), rule))
     earliest = F.min(F.struct(id_order().alias("order"), "row_key", "doc_id")).alias("earliest")
     copies = rows.where("shingles IS NOT NULL").groupBy("digest", "n_shingles")
@@ -221,9 +224,9 @@ def _compare(members: DataFrame, columns: range, sets: DataFrame, rule: _Rule) -
     return stored(map_batches(tiles, partial(_link_tiles, rule), "node long, root long, n_links long"))
 
 
-def _sets_of(texts: pa.Array, n_words: int) -> list[np.ndarray]:
+def _sets_of(texts: pa.Array, rule: _Rule) -> list[np.ndarray]:
     """The sorted, distinct shingle hashes of each text."""
-    words = Words(Texts(texts).lowered())
+    words, n_words = Words(Texts(texts).lowered(), seed=rule.seed), rule.n_words
     lengths = np.diff(words.bounds)
     slots = bounds_of(np.maximum(lengths, n_words))
     padded = np.zeros(slots[-1], np.uint64)
@@ -235,14 +238,14 @@ def _sets_of(texts: pa.Array, n_words: int) -> list[np.ndarray]:
 
 
 def _extended_prefixes(rule: _Rule, block: pa.RecordBatch) -> dict:
-    sets = _sets_of(block["text"], rule.n_words)
+    sets = _sets_of(block["text"], rule)
     prefixes = [shingles[: rule.prefix(len(shingles)) + rule.extension(len(shingles))] for shingles in sets]
     row_keys = np.repeat(block["row_key"].to_numpy(), list(map(len, prefixes)))
     return {"row_key": row_keys, "shingle": np.concatenate(prefixes)}
 
 
 def _describe_sets(rule: _Rule, block: pa.RecordBatch) -> dict:
-    sets = _sets_of(block["text"], rule.n_words)
+    sets = _sets_of(block["text"], rule)
     n_shared = block["n_shared"].fill_null(0).to_pylist()
     return columns_of(block, "doc_id", "row_key") | {
         "n_shingles": list(map(len, sets)),

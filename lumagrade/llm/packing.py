@@ -2,9 +2,8 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property, lru_cache, partial
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -16,13 +15,9 @@ from tokenizers import Tokenizer
 
 from lumagrade.llm.arrays import Texts, Words, binary_array, bounds_of, owners, ranges
 from lumagrade.llm.corpus import Batches, columns_of, keyed_texts, map_batches, map_blocks, stored
+from lumagrade.llm.word_cache import Encoded, WordCache
 from lumagrade.runtime import task_count
 
-Encoded = tuple[np.ndarray, np.ndarray]
-
-_CACHED_WORDS = 1 << 21
-_CACHED_IDS = 1 << 23
-_WORDS_PER_CALL = 128
 _SEPARATOR = b" ~ "
 # A tokenizer that gives this text the ids of its words and marks, one by one, is taken to do so always.
 _PROBE = "It's  a test,\tisn't it?\n\nÉté 2024 : don 't\r\nstop . e.g. this... a,b end.'s "
@@ -62,7 +57,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_size: int = 20_00
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``: its pieces' ``doc_ids`` and ``lengths``, which give the attention mask, and all ``ids``."""
+    """Per ``sequence_id``: its pieces' ``doc_ids`` and ``lengths``, which give the attention mask, and all ``ids``.
+
+    A sequence holds no more than the capacity, so no group is large. Null and repeated document ids keep their
+    places in the lists. Other columns are ignored, and no rows give no rows.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("parts")
     ids = "aggregate(parts.ids, X'', (so_far, more) -> concat(so_far, more)) AS ids"
     sequences = packed.groupBy("sequence_id").agg(parts)
@@ -124,7 +123,7 @@ class _Encoder:
         if self._known_words is None:
             texts = Texts(column)
             return self._encode_each(texts.slices(texts.bounds[:-1], texts.bounds[1:]))
-        return self._known_words.encode(column, self._encode_words)
+        return _by_word(self._known_words, column)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -134,10 +133,10 @@ class _Encoder:
         return tokenizer
 
     @cached_property
-    def _known_words(self) -> "_WordCache | None":
+    def _known_words(self) -> WordCache | None:
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        probe, cache = " ".join([_PROBE, *added]).encode(), _WordCache()
-        by_word, _ = cache.encode(pa.array([probe]), self._encode_words)
+        probe, cache = " ".join([_PROBE, *added]).encode(), WordCache(self._encode_words)
+        by_word, _ = _by_word(cache, pa.array([probe]))
         return cache if np.array_equal(by_word, self._ids(probe)) else None
 
     def _ids(self, text: bytes) -> np.ndarray:
@@ -157,38 +156,10 @@ class _Encoder:
         return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
 
 
-class _WordCache:
-    """The ids of the words that were met lately, in arrays of a fixed size that are indexed by a word's hash."""
-
-    def __init__(self):
-        self._hashes = np.zeros(_CACHED_WORDS, np.uint64)
-        self._places = np.zeros((_CACHED_WORDS, 2), np.uint32)
-        self._ids = np.empty(_CACHED_IDS, "<u4")
-        self._n_ids = 0
-
-    def encode(self, column: pa.Array, encode_words: Callable[[Sequence[bytes]], Encoded]) -> Encoded:
-        if self._n_ids > _CACHED_IDS * 7 // 8:
-            self._hashes[:], self._n_ids = 0, 0
-        words = Words(column, marks=b".,")
-        slots = (words.values % _CACHED_WORDS).view(np.int64)
-        places = self._places.take(slots, axis=0)
-        if len(missed := np.flatnonzero(self._hashes.take(slots) != words.values)):
-            _, first, which = np.unique(words.values[missed], return_index=True, return_inverse=True)
-            new = missed[first]
-            calls = map(encode_words, batched(words.slices(new, new + 1), _WORDS_PER_CALL))
-            places[missed] = np.concatenate([self._keep(*encoded) for encoded in calls])[which]
-            new = new[np.unique(slots[new], return_index=True)[1]]
-            self._hashes[slots[new]], self._places[slots[new]] = words.values[new], places[new]
-        starts, sizes = places.T.astype(np.int64)
-        return self._ids.take(ranges(starts, sizes)), bounds_of(sizes)[words.bounds]
-
-    def _keep(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Store the ids of new words, and return where each word's ids start and how many they are."""
-        start, self._n_ids = self._n_ids, self._n_ids + len(ids)
-        if self._n_ids > len(self._ids):
-            self._ids = np.resize(self._ids, 2 * self._n_ids)
-        self._ids[start : self._n_ids] = ids
-        return np.column_stack([start + bounds[:-1], np.diff(bounds)])
+def _by_word(cache: WordCache, column: pa.Array) -> Encoded:
+    words = Words(column, marks=b".,")
+    ((ids, bounds),) = cache.encode(words.spelled())
+    return ids, bounds[words.bounds]
 
 
 def _cut_block(encoder: _Encoder, capacity: int, end_id: int, block: pa.RecordBatch) -> dict:

@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 
+import pyarrow as pa
 import pytest
 
+from lumagrade.llm.arrays import Words
 from lumagrade.llm.components import smallest_reachable
 from lumagrade.llm.jaccard_join import drop_near_copies, near_copy_groups
 from tests.llm import brute_force
@@ -29,6 +31,7 @@ def borderline_rows():
         (odd_rows() + borderline_rows(), 5, 80, False),
         (borderline_rows(), 3, 90, False),
         (borderline_rows(), 3, 75, True),
+        (list(enumerate(["asat0z1", "va0au0ak", "a b asat0z1 a b va0au0ak"])), 3, 90, False),
         ([], 3, 90, False),
     ],
 )
@@ -46,6 +49,13 @@ def test_one_row_of_each_group_stays_and_a_tie_with_the_threshold_links(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [2, 3, 7, 7, 8, 9]
 
 
+def test_words_that_differ_in_length_padding_or_order_of_parts_get_other_hashes_under_each_seed():
+    parts = ["", "\0", "a", "\0" * 8, "asat0z1", "va0au0ak", "abcdefgh"]
+    words = sorted({"".join(chosen) for chosen in product(parts, repeat=5)} - {""})
+    hashes = [Words(pa.array([" ".join(words).encode()]), seed=seed).values.tolist() for seed in (0, 1)]
+    assert len({*hashes[0], *hashes[1]}) == 2 * len(words)
+
+
 def test_a_long_shuffled_path_is_one_component(spark):
     nodes = random.Random(1).sample(range(100), 100)
     edges = [(max(pair), min(pair)) for pair in pairwise(nodes)] + [(201, 200), (300, 300)]

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from lumagrade.llm import packing
+from lumagrade.llm import packing, word_cache
 from lumagrade.llm.packing import SumOfSquaresPacker, cut_pieces, join_sequences, pack_pieces
 from lumagrade.llm.queries import PACKING_TOKENIZER
 from lumagrade.llm.vocabularies import tokenizer_file
@@ -19,6 +19,7 @@ from tests.llm.corpora import frame, odd_rows, prose
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     rows = [*odd_rows(), (900, "ΟΔΟΣ ΟΔΟΣ. e \u0301 e\u0301 it 's <|endoftext|>x 1 23\u2003İ")]
+    rows.append((901, "asat0z1 va0au0ak"))
     library, expected = Tokenizer.from_file(str(tokenizer_file(name))), Counter()
     for doc_id, text in rows:
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 7]
@@ -29,9 +30,10 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     assert Counter((*row[:-1], bytes(row.ids)) for row in pieces.collect()) == expected
 
 
-def test_remembered_words_give_the_same_ids_when_they_collide_or_overflow(monkeypatch):
-    monkeypatch.setattr(packing, "_CACHED_WORDS", 16)
-    monkeypatch.setattr(packing, "_CACHED_IDS", 256)
+def test_remembered_words_give_the_same_ids_when_all_hashes_collide_and_the_cache_overflows(monkeypatch):
+    monkeypatch.setattr(packing.Words, "values", property(lambda words: np.zeros(words.bounds[-1], np.uint64)))
+    monkeypatch.setattr(word_cache, "_MAX_WORDS", 16)
+    monkeypatch.setattr(word_cache, "_MAX_IDS", 256)
     path, draw = tokenizer_file(PACKING_TOKENIZER), random.Random(0)
     library, encoder = Tokenizer.from_file(str(path)), packing._Encoder(path.read_text(encoding="utf-8"))
     parts = [*"aAé\u0301Σ1~.,'s \n\x1c\u00a0", " ", " ", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
