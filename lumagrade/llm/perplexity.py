@@ -9,6 +9,7 @@ Every task has the lowest-order chances of the commonest words. That of a rare w
 where the word is the context, so the n-gram that follows the word pays for it.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
@@ -42,6 +43,7 @@ _SHARDS_FOR_PARALLELISM = 256
 _COST_UNITS = 1 << 20
 # Quantiles are exact over so many steps per nat of log perplexity, which bounds their histograms.
 _QUANTILE_STEPS = 200
+_SHORT_WORDS = 16
 # The multiplier of Fibonacci hashing.
 _SCATTER = np.uint32(0x9E3779B1)
 
@@ -49,50 +51,71 @@ _SCATTER = np.uint32(0x9E3779B1)
 def classify_by_perplexity(
     docs: DataFrame,
     trusted: DataFrame,
-    corpus_quantile: float = 0.8,
     trusted_quantile: float = 0.99,
     margin: float = 2.0,
-    forgiven_nats: float = 25.0,
+    pooled_weight: float = 2.0,
     held_out_percent: int = 10,
     order: int = 3,
     vocabulary_size: int = 1 << 16,
-    min_held_out: int = 20,
 ) -> DataFrame:
     """Train on the ``trusted`` texts, and keep the documents whose perplexity is usual for their ``lang``.
 
-    A language's threshold is ``margin`` times the ``trusted_quantile`` of its trusted texts that were held
-    out of training, so no amount of junk moves it. Fewer than ``min_held_out`` such texts say too little:
-    then the ``corpus_quantile`` of the language's own texts is taken, if that is higher. Each document may
-    also cost ``forgiven_nats`` more in all, so that a rare name or two do not sink a short one. Per row, the
-    result has ``doc_id``, ``row_key``, ``lang``, ``n_words``, ``perplexity``, its ``threshold`` and ``kept``.
+    Thresholds come only from the trusted texts that were held out of training, so no amount of junk moves
+    them. Those texts give a *cut*, which is ``margin`` times their ``trusted_quantile``. Short texts stray
+    further, so they also give an *allowance*: the same quantile of the nats that their ``short_yardstick``s
+    cost in all beyond the cut. A language's cut and allowance are means of its own, weighted by its number
+    of texts, and those of all texts, weighted by ``pooled_weight``. That is one rule for any number, 0 too.
+
+    Per row, the result has ``doc_id``, ``row_key``, ``lang``, ``n_words``, ``perplexity``, the ``threshold``
+    for its language and length, and ``kept``.
 
     A text that is null or has no words has no perplexity and is rejected; long texts count whole.
     A null ``lang`` is a language of its own, and a tie with the threshold is kept. Copies of a text are each
-    judged, but count once in a quantile. Ids play no part. Without trusted text all words are equally
-    likely and nothing else is rejected. Other columns are ignored, and no rows give no rows.
+    judged, but count once in a quantile. Ids play no part. Without any held-out text the threshold is
+    infinite. Other columns are ignored, and no rows give no rows.
     """
     held_out = F.pmod(F.xxhash64(F.col("text").cast("string")), F.lit(100)) < held_out_percent
     model = train_language_model(trusted.where(~held_out), order, vocabulary_size)
     columns = ["bigint(doc_id) AS doc_id", "string(text) AS text", "string(lang) AS lang"]
-    yardsticks = trusted.where(held_out).selectExpr(*columns, "true AS held_out")
-    both = docs.selectExpr(*columns, "false AS held_out").union(yardsticks)
+    yardsticks = trusted.where(held_out).selectExpr(*columns, "explode(array('whole', 'short')) AS yardstick")
+    text = F.when(F.col("yardstick") == "short", short_yardstick()).otherwise(F.col("text"))
+    both = docs.selectExpr(*columns, "string(NULL) AS yardstick").union(yardsticks.withColumn("text", text))
     both = both.withColumn("text_key", F.xxhash64("text"))
-    scored = stored(perplexities(both, model, carried=("lang", "held_out", "text_key")))
+    scored = stored(perplexities(both, model, carried=("lang", "yardstick", "text_key")))
 
-    scored = scored.withColumn("step", F.ceil(F.log("perplexity") * _QUANTILE_STEPS))
-    of_corpus = f"percentile(step, {corpus_quantile}) FILTER (WHERE NOT held_out)"
-    of_trusted = f"percentile(step, {trusted_quantile}) FILTER (WHERE held_out)"
-    enough = f"count(step) FILTER (WHERE held_out) >= {max(1, min_held_out)}"
-    usual = f"if({enough}, {of_trusted}, greatest({of_corpus}, {of_trusted}))"
     scored = scored.withColumn("language", F.array("lang"))
-    texts = scored.select("language", "held_out", "text_key", "step").distinct()
-    cuts = texts.groupBy("language").agg(F.expr(f"{margin} * exp({usual} / {_QUANTILE_STEPS}) AS cut"))
-    judged = lookup(scored.where("NOT held_out"), cuts, "language")
-    threshold = F.col("cut") * F.exp(forgiven_nats / (F.col("n_words") + 1))
+    measured = stored(_cuts_and_allowances(scored.where("yardstick IS NOT NULL"), trusted_quantile, margin))
+    pooled = measured.where("size(language) = 0").first() or {"log_cut": math.inf, "allowance": 0.0}
+
+    def shrunk(name: str) -> Column:
+        mean = (F.col("n_texts") * F.col(name) + pooled_weight * pooled[name]) / (F.col("n_texts") + pooled_weight)
+        return F.coalesce(mean, F.lit(pooled[name]))
+
+    threshold = F.exp(shrunk("log_cut") + shrunk("allowance") / (F.col("n_words") + 1))
     kept = F.coalesce(F.col("perplexity") <= threshold, F.lit(False)).alias("kept")
+    judged = lookup(scored.where("yardstick IS NULL"), measured, "language", "left")
     return judged.select("doc_id", "row_key", "lang", "n_words", "perplexity", threshold.alias("threshold"), kept)
 
 
+def short_yardstick() -> Column:
+    """What a short good document is like: the last few words of a good ``text``, and a name that no model has seen."""
+    words, key = F.regexp_extract_all("text", F.lit(r"\S+"), 0), F.xxhash64(F.lit("yardstick"), "text")
+    length = F.pmod(key, F.lit(_SHORT_WORDS)).cast("int") + 1
+    return F.concat_ws(" ", F.slice(words, F.greatest(F.size(words) - length, F.lit(0)) + 1, length), F.hex(key))
+
+
+def _cuts_and_allowances(yardsticks: DataFrame, quantile: float, margin: float) -> DataFrame:
+    """``n_texts``, ``log_cut`` and ``allowance`` per ``language``, which is a list of one name, or empty for all."""
+    own_and_pooled = F.explode(F.array("language", F.array())).alias("language")
+    nats = (F.ceil(F.log("perplexity") * _QUANTILE_STEPS) / _QUANTILE_STEPS).alias("nats")
+    texts = yardsticks.where("n_words > 0").select("yardstick", own_and_pooled, "text_key", "n_words", nats).distinct()
+    log_cut = (F.percentile("nats", quantile) + math.log(margin)).alias("log_cut")
+    cuts = texts.where("yardstick = 'whole'").groupBy("language").agg(F.count("*").alias("n_texts"), log_cut)
+    beyond = F.ceil(F.greatest(F.lit(0.0), (F.col("nats") - F.col("log_cut")) * (F.col("n_words") + 1)))
+    short = lookup(texts.where("yardstick = 'short'"), cuts, "language")
+    return short.groupBy(*cuts.columns).agg(F.percentile(beyond, quantile).alias("allowance"))
+
+
 def perplexities(
     docs: DataFrame, model: LanguageModel, carried: tuple[str, ...] = (), shard_size: int = 1_000_000
 ) -> DataFrame:

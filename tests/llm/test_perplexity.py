@@ -3,10 +3,12 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lumagrade.llm.kneser_ney import train_language_model
-from lumagrade.llm.perplexity import classify_by_perplexity, perplexities
+from lumagrade.llm.perplexity import classify_by_perplexity, perplexities, short_yardstick
 from tests.llm import brute_force
 from tests.llm.corpora import frame, odd_rows, prose
 
@@ -86,6 +88,43 @@ def test_junk_that_is_a_third_of_a_language_does_not_loosen_its_threshold(spark)
     assert Counter(row.lang for row in judged if row.doc_id >= 1000 and row.kept) == dict.fromkeys(junk, 60)
 
 
+def test_one_rule_gives_the_thresholds_for_any_number_of_held_out_texts_and_junk_of_any_length_goes(spark):
+    sizes = {"none": 0, "five": 5, "nineteen": 19, "plenty": 200}
+    pool = frame(spark, [(seed, chatter(seed)) for seed in range(3000)]).orderBy("doc_id")
+    pool = pool.select("text", short_yardstick().alias("short"), F.expr("pmod(xxhash64(text), 100) < 10 AS held_out"))
+    held_out = pool.where("held_out").take(sum(sizes.values()))
+    taught, languages = [row.text for row in pool.where("NOT held_out").take(400)], list(Counter(sizes).elements())
+    trusted = frame(spark, list(enumerate([row.text for row in held_out] + taught)), languages + ["plenty"] * 400)
+
+    # A third of each language is made-up junk, all different, of ten words and more.
+    rows = [(n, chatter(5000 + n)) for n in range(60)] + [(-1 - n, prose(n, 10 + n * n // 9)) for n in range(30)]
+    judged = classify_by_perplexity(frame(spark, rows * 4, [lang for lang in sizes for _ in rows]), trusted).collect()
+    assert len(judged) == 360 and all(row.kept == (row.doc_id >= 0) for row in judged)
+
+    plain = brute_force.KneserNey(taught, 3, {word for text in taught for word in text.split()})
+
+    def cut_and_allowance(texts):
+        whole, short = (np.ceil(200 * np.log([plain.perplexity(row[n]) for row in texts])) / 200 for n in (0, 1))
+        cut = np.quantile(whole, 0.99) + np.log(2)
+        beyond = (short - cut) * [len(row.short.split()) + 1 for row in texts]
+        return np.array([cut, np.quantile(np.ceil(beyond.clip(0)), 0.99)])
+
+    pooled = cut_and_allowance(held_out)
+    for lang, size in sizes.items():
+        own = cut_and_allowance([row for row, its in zip(held_out, languages) if its == lang] or held_out)
+        cut, allowance = (size * own + 2 * pooled) / (size + 2)
+        found = {row.n_words: row.threshold for row in judged if row.lang == lang}
+        assert found == pytest.approx({n: np.exp(cut + allowance / (n + 1)) for n in found}, rel=0.01)
+
+
+def test_ten_random_words_are_rejected_in_every_language_of_the_sample(spark, learnable_tables):
+    docs, labels = (spark.read.parquet(f"{learnable_tables}/{name}.parquet") for name in ("documents", "labels"))
+    languages, draw = [row.lang for row in docs.select("lang").distinct().collect()] + ["new"], random.Random(0)
+    junk = [(n, " ".join("".join(draw.choices("bcdfgxyz", k=7)) for _ in range(10))) for n in range(len(languages))]
+    judged = classify_by_perplexity(frame(spark, junk, languages), docs.join(labels.where("quality = 1"), "doc_id"))
+    assert [row for row in judged.collect() if row.kept] == []
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []])
 def test_without_trusted_text_only_documents_without_words_are_rejected(spark, rows):
     judged = classify_by_perplexity(frame(spark, rows), frame(spark, []))
