@@ -2,6 +2,9 @@
 
 Signals, votes and verdicts are Spark expressions. Expectation-maximisation (Dawid and Skene, 1979)
 needs only the number of documents per pattern of votes, however large the corpus is.
+
+The model has a single kind of bad document. A flood of one sort of junk would come to define it, and all
+other junk would pass. So copies count once in the fit, and the heaviest patterns of objections are capped.
 """
 
 import math
@@ -19,10 +22,12 @@ from lumagrade.runtime import collect_at_most, spread
 _WINDOW = 5
 _MAX_PATTERNS = 3**12
 _MAX_ROUNDS = 200
-# Rules overlap, which the model cannot know. These bounds keep any one of them from deciding alone
-# or from being read backwards.
-_ACCURACY_ON_GOOD = (0.9, 0.999)
-_ACCURACY_ON_BAD = (0.1, 0.95)
+# The means of the Beta priors on a rule's accuracy. Rules overlap, which the model cannot know, so a prior
+# keeps a share of its class's weight however large the corpus is, and no accuracy ever becomes certain.
+_PRIOR_ON_GOOD, _PRIOR_ON_BAD = 0.9, 0.5
+_PRIOR_SHARE = 0.01
+# No pattern with an objection weighs more than twice the one at this rank among them.
+_CAPPING_RANK = 4
 
 
 @dataclass(frozen=True)
@@ -82,12 +87,16 @@ def judge_by_rules(
     of them in repeated phrases. The others are kept if their quality is ``min_quality`` or more, so
     breaking a rule or two need not be fatal.
 
-    A null text has no words and fails; long texts count whole. Repeated rows each count in the
-    fit, and ids play no part. Other columns are ignored, and no rows give no rows.
+    The rules' accuracies are fitted on the texts that the vote has to decide, those not ``base_failed``, and
+    copies and near copies with the same ``family`` count once there. Repeated rows are each judged.
+
+    A null text has no words and fails; long texts count whole. A tie with ``min_quality`` is kept, and ids play
+    no part. Other columns are ignored, and no rows give no rows.
     """
     voted = stored(text_signals(docs).withColumn("votes", F.array(*(rule.vote() for rule in rules))))
-    quality = fit_label_model(voted, len(rules)).posterior(F.col("votes"))
     base_failed = F.expr(f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words")
+    undecided = voted.where(~base_failed).select("votes", "family").distinct()
+    quality = fit_label_model(undecided, len(rules)).posterior(F.col("votes"))
     judged = voted.withColumns({"quality": quality, "base_failed": base_failed})
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= min_quality))
 
@@ -100,6 +109,7 @@ def text_signals(docs: DataFrame) -> DataFrame:
     - Characters: ``word_chars``, ``n_symbols`` among ``#*$%&|<>``, ``n_capitals``, and ``n_marks``
       that are neither letters nor digits.
     - Lines with a word: ``n_lines``, and ``n_dup_lines`` that equal an earlier one.
+    - ``family``, the smallest hash of a five-word window, which copies share and near copies mostly do.
     """
 
     def matches(pattern: str) -> Column:
@@ -122,18 +132,20 @@ def text_signals(docs: DataFrame) -> DataFrame:
         "n_marks": matches(r"[\p{P}\p{S}]"),
     }
     counts = (count.cast("long").alias(name) for name, count in signals.items())
-    return _with_repeat_words(split).select("doc_id", "row_key", *counts)
+    return _with_repeat_words(split).select("doc_id", "row_key", *counts, "family")
 
 
 def _with_repeat_words(split: DataFrame) -> DataFrame:
     """Sort a text's windows, so that equal ones are neighbours, unless their hashes show that all differ."""
     window = ", ".join(f"words[i + {offset}]" for offset in range(_WINDOW))
-    all_differ = f"size(array_distinct(transform(starts, i -> xxhash64({window})))) = size(starts)"
+    all_differ = "size(array_distinct(hashes)) = size(starts)"
     spelled = f"transform(starts, i -> struct(concat_ws(' ', {window}) AS phrase, i AS start))"
     like_a_neighbour = "w.phrase IN (get(windows, k - 1).phrase, get(windows, k + 1).phrase)"
     newly_covered = f"transform(repeats, (start, k) -> least(start - get(repeats, k - 1), {_WINDOW}))"
     steps = {
         "starts": f"if(size(words) < {_WINDOW}, array(), sequence(0, size(words) - {_WINDOW}))",
+        "hashes": f"transform(starts, i -> xxhash64({window}))",
+        "family": "coalesce(array_min(hashes), xxhash64(words))",
         "windows": f"if({all_differ}, array(), sort_array({spelled}))",
         "repeats": f"sort_array(filter(windows, (w, k) -> {like_a_neighbour}).start)",
         "n_repeat_words": f"aggregate({newly_covered}, 0, (total, n) -> total + n)",
@@ -149,6 +161,13 @@ def fit_label_model(voted: DataFrame, n_rules: int) -> LabelModel:
     votes = np.array([pattern for pattern, _ in patterns]).reshape(-1, n_rules)
     sizes = np.array([size for _, size in patterns], float)
     approves, objects = (votes > 0).astype(float), (votes < 0).astype(float)
+    contested = objects.any(axis=1)
+    cap = 2 * np.sort(sizes[contested])[-_CAPPING_RANK:].min(initial=np.inf)
+    sizes[contested] = sizes[contested].clip(max=cap)
+
+    def accuracies(members: np.ndarray, right: np.ndarray, prior: float) -> np.ndarray:
+        prior_weight = 2 + _PRIOR_SHARE * members.sum()
+        return (members @ right + prior_weight * prior) / (members @ (approves + objects) + prior_weight)
 
     good_share, on_good, on_bad = 0.8, np.full(n_rules, 0.95), np.full(n_rules, 0.5)
     for _ in range(_MAX_ROUNDS):
@@ -159,8 +178,7 @@ def fit_label_model(voted: DataFrame, n_rules: int) -> LabelModel:
 
         before = np.r_[good_share, on_good, on_bad]
         good_share = (good.sum() + 1) / (sizes.sum() + 2)
-        on_good = np.clip((good @ approves + 1) / (good @ (approves + objects) + 2), *_ACCURACY_ON_GOOD)
-        on_bad = np.clip((bad @ objects + 1) / (bad @ (approves + objects) + 2), *_ACCURACY_ON_BAD)
+        on_good, on_bad = accuracies(good, approves, _PRIOR_ON_GOOD), accuracies(bad, objects, _PRIOR_ON_BAD)
         if np.allclose(before, np.r_[good_share, on_good, on_bad]):
             break
     return LabelModel(float(good_share), tuple(on_good.tolist()), tuple(on_bad.tolist()))

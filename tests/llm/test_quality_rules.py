@@ -1,15 +1,18 @@
 """Signals, the label model and its verdicts."""
 
+import math
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lumagrade.llm.quality_rules import fit_label_model, judge_by_rules
+from lumagrade.llm.quality_rules import RULES, fit_label_model, judge_by_rules
 from tests.llm import brute_force
-from tests.llm.corpora import frame, odd_rows, prose
+from tests.llm.corpora import edited, frame, odd_rows, prose
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 EDGE_CASES = [
@@ -54,3 +57,51 @@ def test_junk_is_outvoted_but_one_broken_rule_is_forgiven(spark):
     judged = judge_by_rules(frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
     assert [row.kept for row in judged] == [True] * 101 + [False] * 12
     assert -1 in judged[100].votes
+
+
+@pytest.fixture(scope="module")
+def sample_verdicts(spark, learnable_tables):
+    documents = pq.read_table(f"{learnable_tables}/documents.parquet")
+    texts = dict(zip(documents["doc_id"].to_pylist(), documents["text"].to_pylist()))
+    return texts, judge_by_rules(frame(spark, list(texts.items()))).toArrow()
+
+
+def test_votes_and_verdicts_match_a_plain_version(sample_verdicts):
+    _, judged = sample_verdicts
+    cases = (f"CASE WHEN {rule.bad} THEN -1 WHEN n_words > 0 AND ({rule.good}) THEN 1 ELSE 0 END" for rule in RULES)
+    votes, rows = duckdb.from_arrow(judged).select(", ".join(cases)).fetchall(), judged.to_pylist()
+    assert [tuple(row["votes"]) for row in rows] == votes
+
+    sizes = Counter(own for own, _ in {(own, row["family"]) for own, row in zip(votes, rows) if not row["base_failed"]})
+    cap = 2 * sorted(size for own, size in sizes.items() if -1 in own)[-4:][0]
+    sizes = {own: min(size, cap) if -1 in own else size for own, size in sizes.items()}
+    shares, accuracies = {1: 0.8, -1: 0.2}, {1: [0.95] * 10, -1: [0.5] * 10}
+
+    def chance(truth, own):
+        def joint(truth):
+            return shares[truth] * math.prod(a if v == truth else 1 - a for v, a in zip(own, accuracies[truth]) if v)
+
+        return joint(truth) / (joint(1) + joint(-1))
+
+    for _ in range(200):
+        members = {truth: {own: size * chance(truth, own) for own, size in sizes.items()} for truth in shares}
+        for truth, prior in ((1, 0.9), (-1, 0.5)):
+            total = sum(members[truth].values())
+            shares[truth], weight = (total + 1) / (sum(sizes.values()) + 2), 2 + total / 100
+            for rule in range(10):
+                right, wrong = (sum(n for own, n in members[truth].items() if own[rule] == v) for v in (truth, -truth))
+                accuracies[truth][rule] = (right + weight * prior) / (right + wrong + weight)
+    assert [row["quality"] for row in rows] == pytest.approx([chance(1, own) for own in votes], abs=1e-3)
+    assert all(row["kept"] == (not row["base_failed"] and chance(1, own) >= 0.5) for own, row in zip(votes, rows))
+
+
+@pytest.mark.parametrize(("base_failed", "n_edits"), [(True, 0), (True, 1), (False, 1), (False, 40)])
+def test_a_flood_of_one_junk_text_hardly_changes_another_verdict(spark, sample_verdicts, base_failed, n_edits):
+    texts, judged = sample_verdicts
+    junk = (row for row in judged.to_pylist() if row["base_failed"] == base_failed and 200 < row["n_words"] < 600)
+    worst = texts[min(junk, key=lambda row: (sum(row["votes"]), row["doc_id"]))["doc_id"]]
+    flood = [(None, edited(worst, seed, n_edits) if n_edits else worst) for seed in range(len(texts) // 2)]
+    flooded = judge_by_rules(frame(spark, [*texts.items(), *flood])).where("doc_id IS NOT NULL")
+    before = set(zip(judged["doc_id"].to_pylist(), judged["kept"].to_pylist()))
+    assert len(before - set(map(tuple, flooded.select("doc_id", "kept").collect()))) < len(texts) / 100
+    assert flooded.where("NOT kept AND NOT base_failed").count() > len(texts) / 20
