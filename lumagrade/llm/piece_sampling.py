@@ -3,8 +3,10 @@
 All ways to cut a text form a lattice. A forward pass sums the weights of the paths to each byte, and
 a backward pass draws the last piece, the one before it and so on. The lattice falls apart wherever
 no piece spans two neighbouring bytes, so the forward pass runs once per distinct *stretch* of a block.
+A long stretch is taken in parts, from each of which the sums carry over into the next.
 """
 
+import math
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -21,7 +23,7 @@ from lumagrade.llm.vocabularies import Pieces
 
 _SPACE = ord(" ")
 _BYTES_AT_ONCE = 2 << 20
-_LONGEST_STRETCH = 1 << 13
+_PART_BYTES = 1 << 13
 
 
 def sample_pieces(docs: DataFrame, pieces: Pieces, alpha: float = 0.5, seed: int = 0) -> DataFrame:
@@ -31,9 +33,9 @@ def sample_pieces(docs: DataFrame, pieces: Pieces, alpha: float = 0.5, seed: int
     take another seed for each epoch. As SentencePiece does, a space is put before the text. Nothing is
     normalised, and a character without a piece is spelled in bytes, so decoding returns the very text.
 
-    A null text gives null and an empty one no ids. Long texts are encoded whole; where pieces overlap
-    without a break, as in one letter repeated, a piece ends after every 8 kB. Repeated rows get equal
-    ids, and a null id is a key like any other. Other columns are ignored, and no rows give no rows.
+    A null text gives null and an empty one no ids. Long texts are drawn whole, and as exactly as short ones.
+    Repeated rows get equal ids, and a null id is a key like any other. Other columns are ignored, and no rows
+    give no rows.
     """
     sample = partial(_sample_block, _Sampler(pieces, alpha), seed)
     return map_blocks(keyed_texts(docs), sample, "doc_id long, row_key long, piece_ids array<int>")
@@ -94,32 +96,68 @@ class _Sampler:
         cuts = self._cuts(data, bounds)
         streams = np.repeat(seeds - bounds[:-1], np.diff(np.searchsorted(cuts, bounds)))
         drawn = np.full(len(data), -1, np.int32)
-        for low, high in pairwise(run_bounds(cuts[:-1] // _BYTES_AT_ONCE)):
-            stretches = binary_array(data, cuts[low : high + 1]).dictionary_encode()
-            lattice = self._filter_forward(Texts(stretches.dictionary))
-            node = lattice.last_node.take(stretches.indices.to_numpy())
-            at, stream = cuts[low + 1 : high + 1] - 1, streams[low:high]
-            while len(node):
-                edge = _choose(lattice, node, (mix(stream + at) >> 11).view(np.int64) * 2.0**-53)
-                drawn[at] = piece = lattice.piece.take(edge)
-                node, at = lattice.source.take(edge), at - self._sizes.take(piece)
-                going = np.flatnonzero(node >= 0)
-                node, at, stream = node.take(going), at.take(going), stream.take(going)
+        is_long = np.diff(cuts) > _PART_BYTES
+        for low, high in pairwise(run_bounds(cuts[:-1] // _BYTES_AT_ONCE, is_long * cuts[1:])):
+            if is_long[low]:
+                stretch = slice(cuts[low], cuts[high])
+                self._draw_long(data[stretch], streams[low : low + 1] + cuts[low], drawn[stretch])
+            else:
+                self._draw_short(data, cuts[low : high + 1], streams[low:high], drawn)
         ends = np.flatnonzero(drawn >= 0)
         return drawn.take(ends), np.searchsorted(ends, bounds)
 
+    def _draw_short(self, data: np.ndarray, cuts: np.ndarray, stream: np.ndarray, drawn: np.ndarray) -> None:
+        """Put each drawn piece at its last byte, for many stretches at once."""
+        stretches = binary_array(data, cuts).dictionary_encode()
+        lattice = self._filter_forward(Texts(stretches.dictionary))
+        node, at = lattice.last_node.take(stretches.indices.to_numpy()), cuts[1:] - 1
+        while len(node):
+            edge = _choose(lattice.chance, lattice.first_edge.take(node), _uniform(stream + at))
+            drawn[at] = piece = lattice.piece.take(edge)
+            node, at = lattice.source.take(edge), at - self._sizes.take(piece)
+            going = np.flatnonzero(node >= 0)
+            node, at, stream = node.take(going), at.take(going), stream.take(going)
+
+    def _draw_long(self, data: np.ndarray, stream: np.ndarray, drawn: np.ndarray) -> None:
+        """The same draw for one stretch, of which only a sum per byte and one part's edges are held at a time."""
+        log_totals, at = self._forward_sums(data), len(data)
+        while at:
+            end, source, piece = self._edges_into(data, max(0, at - _PART_BYTES), at)
+            first_edge = run_bounds(end)
+            chance = _closed(np.exp(self._weights[piece] + log_totals[source] - log_totals[end]), first_edge)
+            edge = _choose(chance, first_edge[:-1], _uniform(stream + end[first_edge[:-1]] - 1))
+            choices = dict(zip(end[edge].tolist(), zip(piece[edge].tolist(), source[edge].tolist())))
+            while at in choices:
+                drawn[at - 1], at = choices[at]
+
+    def _forward_sums(self, data: np.ndarray) -> np.ndarray:
+        """The log weight of all paths through the first so many bytes."""
+        log_totals = np.append(0, np.full(len(data), -np.inf))
+        for start in range(0, len(data), _PART_BYTES):
+            end, source, piece = self._edges_into(data, start, start + _PART_BYTES)
+            part = slice(source.min(initial=start), start + _PART_BYTES + 1)
+            sums, edges = log_totals[part].tolist(), (end - part.start, source - part.start, self._weights[piece])
+            for to, from_, weight in zip(*map(np.ndarray.tolist, edges)):
+                old, new = sums[to], sums[from_] + weight
+                sums[to] = max(old, new) + math.log1p(math.exp(-abs(old - new)))
+            log_totals[part] = sums
+        return log_totals
+
+    def _edges_into(self, data: np.ndarray, start: int, stop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where it ends, where it starts and its id, in that order, for each piece whose last byte is in a range."""
+        first = max(0, start - int(self._sizes.max()))
+        # The last character may go on for three more bytes.
+        last, piece = self._edges(Texts(binary_array(data, np.array([first, min(stop + 3, len(data))]))))
+        edges = np.sort((last << 32 | piece)[(last >= start - first) & (last < stop - first)])
+        end, piece = first + (edges >> 32) + 1, edges.astype(np.int32)
+        return end, end - self._sizes[piece], piece
+
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The bounds of the stretches."""
         apart = np.ones(len(data) + 1, bool)
         apart[1:-1] = ~self._spanned.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
         apart[bounds] = True
-        cuts = np.flatnonzero(apart)
-        n_extra = (np.diff(cuts) - 1) // _LONGEST_STRETCH
-        extra = np.repeat(cuts[:-1], n_extra) + _LONGEST_STRETCH * ranges(np.ones_like(n_extra), n_extra)
-        # Back to the start of the character, which is at most three bytes away.
-        for _ in range(3):
-            extra -= data[extra] >> 6 == 0b10
-        return np.insert(cuts, np.searchsorted(cuts, extra), extra)
+        return np.flatnonzero(apart)
 
     def _edges(self, stretches: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The last byte and the id of every piece in the stretches, and of the bytes of characters without one."""
@@ -168,17 +206,26 @@ class _Sampler:
             sums = np.bincount(target, weights, high - low)
             chance[step] = weights / sums.take(target)
             totals += np.log(np.maximum(sums, 1))
-        # A node's last edge takes whatever rounding has left over.
-        chance[first_edge[1:][np.diff(first_edge) > 0] - 1] = np.inf
-        return _Lattice(node_of.take(stretches.bounds[1:] - 1), first_edge, piece, source, chance)
+        return _Lattice(node_of.take(stretches.bounds[1:] - 1), first_edge, piece, source, _closed(chance, first_edge))
+
+
+def _closed(chance: np.ndarray, first_edge: np.ndarray) -> np.ndarray:
+    """A node's last edge takes whatever rounding has left over."""
+    chance[first_edge[1:][np.diff(first_edge) > 0] - 1] = np.inf
+    return chance
+
+
+def _uniform(places: np.ndarray) -> np.ndarray:
+    """The number from 0 to 1 at these places of the rows' random streams."""
+    return (mix(places) >> 11).view(np.int64) * 2.0**-53
 
 
-def _choose(lattice: _Lattice, nodes: np.ndarray, uniform: np.ndarray) -> np.ndarray:
+def _choose(chance: np.ndarray, first_edges: np.ndarray, uniform: np.ndarray) -> np.ndarray:
     """For each node, the edge at which the chances add up to more than its uniform number."""
-    chosen = lattice.first_edge.take(nodes)
-    open_, edge, left = np.arange(len(nodes)), chosen, uniform
+    chosen = first_edges.copy()
+    open_, edge, left = np.arange(len(chosen)), first_edges, uniform
     while len(open_):
-        left = left - lattice.chance.take(edge)
+        left = left - chance.take(edge)
         passed = np.flatnonzero(left >= 0)
         open_, edge, left = open_.take(passed), edge.take(passed) + 1, left.take(passed)
         chosen[open_] = edge
