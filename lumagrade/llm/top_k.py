@@ -3,9 +3,12 @@
 Queries and candidates are cut into blocks, and one task searches a pair of blocks. It adds up scores
 a few dimensions at a time. What the remaining dimensions can still add is at most the product of
 the two remaining lengths, and a candidate that cannot reach the query's k-th best score is dropped.
+The heaviest dimensions come first, so the bounds shrink fast. So do the longest candidates, so a query is
+finished as soon as the others are too short for it.
 """
 
 import math
+import operator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +32,8 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 20, block_va
     """Each query's ``k`` best candidates with another id: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``. If both hold whole numbers the scores are exact
-    64-bit ones, else doubles. Ties go to the smaller id. A block holds about ``block_values`` numbers.
+    64-bit ones, else doubles. A contender whose score does not fit in 64 bits fails the job with an
+    ``OverflowError``. Ties go to the smaller id. A block holds about ``block_values`` numbers.
 
     Rows without an id or a vector, or with a null or non-finite component, take no part. A shorter
     vector, also an empty one, counts as padded with zeros. A repeated query is answered once, a
@@ -77,17 +81,23 @@ def usable_vectors(vectors: DataFrame, number: str = "double") -> DataFrame:
 
 
 class _Columns:
-    """Vectors in id order, as ``steps[step][vector][dimension]``, with the length that remains after each step."""
+    """Vectors, longest first, as ``steps[step][vector][dimension]``, with the length that remains after each step."""
 
     def __init__(self, rows: pa.Table, width: int):
-        self.rows = rows.sort_by("vec_id")
-        lists = self.rows["embedding"].combine_chunks()
-        lengths, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
-        n_steps = math.ceil(width / _DIMENSIONS_PER_STEP)
-        self.exact = np.zeros((len(rows), n_steps * _DIMENSIONS_PER_STEP), values.dtype)
-        self.exact[owners(lengths), ranges(np.zeros_like(lengths), lengths)] = values
-        by_step = self.exact.reshape(len(rows), n_steps, _DIMENSIONS_PER_STEP).swapaxes(0, 1)
-        self.steps = np.ascontiguousarray(by_step, np.float64)
+        lists = rows["embedding"].combine_chunks()
+        sizes, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+        padded = np.zeros((len(rows), width + -width % _DIMENSIONS_PER_STEP), values.dtype)
+        padded[owners(sizes), ranges(np.zeros_like(sizes), sizes)] = values
+        mass = padded.astype(np.float64) ** 2
+        lengths = np.sqrt((1 + _SLACK) * mass.sum(axis=1))
+        order = np.argsort(-lengths)
+        self.rows, self.exact, self.lengths = rows.take(order), padded[order], lengths[order]
+        self.mass_by_dimension = mass.sum(axis=0)
+
+    def lay_out(self, dimensions: np.ndarray) -> None:
+        """Cut the vectors into steps that take the dimensions in this order."""
+        shape = len(self.rows), len(dimensions) // _DIMENSIONS_PER_STEP, _DIMENSIONS_PER_STEP
+        self.steps = np.ascontiguousarray(self.exact[:, dimensions].reshape(shape).swapaxes(0, 1), np.float64)
         mass = np.cumulative_sum((self.steps[::-1] ** 2).sum(axis=2), axis=0, include_initial=True)[::-1]
         self.remaining = np.sqrt(mass[1:] + _SLACK * mass[0])
 
@@ -95,6 +105,9 @@ class _Columns:
 def _search_tile(tile: pa.Table, k: int, width: int) -> pa.Table:
     queries = _Columns(tile.filter(tile["query_key"].is_valid()), width)
     candidates = _Columns(tile.filter(tile["query_key"].is_null()), width)
+    heaviest_first = np.argsort(-queries.mass_by_dimension * candidates.mass_by_dimension)
+    for side in (queries, candidates):
+        side.lay_out(heaviest_first)
     groups = np.split(np.arange(len(queries.rows)), range(_QUERIES_AT_ONCE, len(queries.rows), _QUERIES_AT_ONCE))
     query, candidate, score = map(np.concatenate, zip(*(_best(queries, group, candidates, k) for group in groups)))
     asked = queries.rows.select(["vec_id", "query_key"]).take(query).rename_columns(["query_id", "query_key"])
@@ -108,16 +121,17 @@ def _best(queries: _Columns, group: np.ndarray, candidates: _Columns, k: int) ->
     bars = np.full(len(query_ids), -np.inf)
     start = 0
     while start < len(candidate_ids):
+        group = group[queries.lengths[group] * candidates.lengths[start] >= bars[group]]
+        if not len(group):
+            break
         stop = start + min(max(start, k + 1), _CANDIDATES_AT_ONCE)
         query, candidate = _survivors(queries, group, candidates, slice(start, stop), bars)
         other = query_ids[query] != candidate_ids[candidate]
         query, candidate = query[other], candidate[other]
-        score = np.zeros(len(query), queries.exact.dtype)
-        for left, right in zip(queries.exact.T, candidates.exact.T):
-            score += left[query] * right[candidate]
+        score = _exact_scores(queries, query, candidates, candidate)
 
         query, candidate, score = map(np.append, best, (query, candidate, score))
-        order = np.lexsort((-candidate, score, query))[::-1]
+        order = np.lexsort((~candidate_ids[candidate], score, query))[::-1]
         sizes = np.diff(run_bounds(query[order]))
         ranks = ranges(np.ones_like(sizes), sizes)
         bars[query[order[ranks == k]]] = score[order[ranks == k]]
@@ -126,6 +140,19 @@ def _best(queries: _Columns, group: np.ndarray, candidates: _Columns, k: int) ->
     return best
 
 
+def _exact_scores(queries: _Columns, query: np.ndarray, candidates: _Columns, candidate: np.ndarray) -> np.ndarray:
+    """Whole numbers wrap around silently, so pairs that are long enough for that are added up again without limit."""
+    scores = np.zeros(len(query), queries.exact.dtype)
+    for left, right in zip(queries.exact.T, candidates.exact.T):
+        scores += left[query] * right[candidate]
+    if scores.dtype.kind == "i":
+        for pair in np.flatnonzero(queries.lengths[query] * candidates.lengths[candidate] >= 2.0**63):
+            left, right = queries.exact[query[pair]].tolist(), candidates.exact[candidate[pair]].tolist()
+            if (score := sum(map(operator.mul, left, right))) != int(scores[pair]):
+                raise OverflowError(f"the inner product {score} does not fit in a long; scale the vectors down")
+    return scores
+
+
 def _survivors(
     queries: _Columns, group: np.ndarray, candidates: _Columns, chunk: slice, bars: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -4,8 +4,11 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
+from lumagrade.llm import top_k
 from lumagrade.llm.top_k import top_matches
 
 
@@ -49,3 +52,35 @@ def test_matches_equal_brute_force(spark, rows, number, every, k):
 
     found = top_matches(table(rows[::every]), table(rows), k, block_values=30_000)
     assert Counter(map(tuple, found.collect())) == by_brute_force(rows[::every], rows, k)
+
+
+def test_a_score_that_does_not_fit_in_a_long_is_an_error_and_one_that_just_fits_is_exact(spark):
+    def best_score(*vectors):
+        table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<long>")
+        return top_matches(table.where("vec_id = 0"), table).first().score
+
+    assert best_score([2**40, 2**40, 1], [2**40, -(2**40), 2**63 - 1]) == 2**63 - 1
+    with pytest.raises(PySparkException, match="OverflowError"):
+        best_score([64 * 10**8], [192 * 10**7])
+
+
+@pytest.mark.parametrize("skewed", ["dimensions", "lengths"])
+def test_the_bounds_skip_most_of_the_work_on_skewed_vectors(monkeypatch, skewed):
+    class Counting(np.ndarray):
+        def __matmul__(self, other):
+            products.append(self.size * other.shape[1])
+            return np.asarray(self) @ np.asarray(other)
+
+    def lay_out(columns, dimensions, plainly=top_k._Columns.lay_out):
+        plainly(columns, dimensions)
+        columns.steps = columns.steps.view(Counting)
+
+    draw, products, einsum = np.random.default_rng(0), [], np.einsum
+    scale = 1.25 ** draw.permutation(64) if skewed == "dimensions" else draw.lognormal(4, 1.5, (6000, 1))
+    vectors = np.int64(draw.normal(size=(6000, 64)) * scale)
+    monkeypatch.setattr(top_k._Columns, "lay_out", lay_out)
+    monkeypatch.setattr(np, "einsum", lambda form, a, b: products.append(a.size) or einsum(form, a, b))
+    tile = pa.table({"vec_id": range(6000), "embedding": list(vectors), "query_key": [0] * 50 + [None] * 5950})
+    found = top_k._search_tile(tile, 5, 64)
+    assert sorted(found["score"].to_pylist()) == sorted(np.sort(vectors[:50] @ vectors[50:].T)[:, -5:].ravel())
+    assert 0 < sum(products) < 0.35 * 50 * 5950 * 64
