@@ -3,12 +3,14 @@
 import ctypes
 import platform
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +27,7 @@ _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+_made_in_step: ContextVar[list[str]] = ContextVar("made_in_step")
 
 
 def row_key() -> Column:
@@ -72,9 +75,23 @@ def stored(rows: DataFrame) -> DataFrame:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+    _made_in_step.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def releasing_stored(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``stored`` makes within the block when it has succeeded. Write its result inside it."""
+    made = []
+    outer = _made_in_step.set(made)
+    try:
+        yield
+    finally:
+        _made_in_step.reset(outer)
+    for folder in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[dict]], schema: str | StructType) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name. Those that it leaves out are null."""
     ship_package(rows.sparkSession)

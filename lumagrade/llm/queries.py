@@ -86,10 +86,13 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return stored(docs.join(ids, "doc_id", "left_semi"))
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 2048) -> DataFrame:
-    """Where each piece of ``docs`` goes, with a checksum in place of its ids."""
+def packing_plan(
+    docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 2048, with_ids: bool = False
+) -> DataFrame:
+    """Where each piece of ``docs`` goes, with a checksum of its ids. Only ``with_ids`` are the ``ids`` moved too."""
     pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), capacity)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(summed if with_ids else summed.drop("ids"), capacity)
 
 
 def trie_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:

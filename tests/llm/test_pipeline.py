@@ -1,16 +1,34 @@
 """The stages, alone and in a row."""
 
+from collections import Counter
+from functools import cache
+from itertools import count
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from lumagrade.llm import corpus
+from lumagrade.llm.queries import PACKING_TOKENIZER
+from lumagrade.llm.vocabularies import tokenizer_file
 from lumagrade.sources.outputs import read_published
 from tests.llm.corpora import edited, frame, odd_rows, prose
 
 NAMES = [name for name, _ in corpus_pipeline.STAGES]
 
 
+@cache
+def tokenizer():
+    return Tokenizer.from_file(str(tokenizer_file(PACKING_TOKENIZER)))
+
+
+def token_bytes(text):
+    return np.array([*tokenizer().encode(text, add_special_tokens=False).ids, 0], "<u4").tobytes()
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=NAMES)
 def test_a_stage_takes_odd_rows_and_no_rows(spark, tmp_path, name, stage):
     pq.write_table(pa.table({"doc_id": [20, 20, 35, None], "quality": [1, 1, None, 1]}), tmp_path / "labels.parquet")
@@ -20,6 +38,22 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, tmp_path, name, stage):
     assert stage(spark, frame(spark, []), str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=NAMES)
+def test_what_each_stage_makes_of_nulls_blanks_and_repeated_rows(spark, tmp_path, name, stage):
+    pq.write_table(pa.table({"doc_id": [4], "quality": [0]}), tmp_path / "labels.parquet")
+    twice, other = prose(1, 80), prose(2, 80)
+    rows = [(1, None), (2, ""), (3, " \n"), (4, "one"), (5, twice), (5, twice), (None, other)]
+    expected = {
+        "quality_classifier": rows[3:],
+        "quality_rules": rows[4:],
+        "near_duplicates": rows[:5] + rows[6:],
+        "suffix_array_dedup": rows[:4] + rows[6:],
+        "packing": [(doc_id, token_bytes(text or "")) for doc_id, text in rows],
+    }
+    result = stage(spark, frame(spark, rows), str(tmp_path)).select("doc_id", "ids" if name == "packing" else "text")
+    assert Counter(map(tuple, result.collect())) == Counter(expected[name])
+
+
 def test_every_stage_takes_effect_and_a_rerun_goes_on_where_it_stopped(spark, tmp_path, monkeypatch):
     # All texts are made up: clean ones, then junk, a loop, a near copy and two that share a passage.
     passage = prose(900, 60)
@@ -31,7 +65,11 @@ def test_every_stage_takes_effect_and_a_rerun_goes_on_where_it_stopped(spark, tm
     pq.write_table(pa.table(columns), tmp_path / "documents.parquet")
     pq.write_table(pa.table({"doc_id": ids, "quality": [int(n != 200) for n in ids]}), tmp_path / "labels.parquet")
 
+    numbers = count()
+    monkeypatch.setattr(corpus, "scratch_folder", lambda _: f"{tmp_path}/scratch/{next(numbers)}")
+    earlier = corpus.stored(spark.range(3))
     packed = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert [path.name for path in tmp_path.glob("scratch/*")] == ["0"] and earlier.count() == 3 < next(numbers)
     kept = [{row.doc_id: row for row in read_published(spark, f"{tmp_path}/out/{name}").collect()} for name in NAMES]
     assert 200 not in kept[0] and len(kept[0]) >= 202
     assert [before.keys() - after.keys() for before, after in zip(kept, kept[1:])] == [{201}, {202}, set(), set()]
@@ -39,5 +77,12 @@ def test_every_stage_takes_effect_and_a_rerun_goes_on_where_it_stopped(spark, tm
     assert changed == {203: f"{prose(301, 100)}.", 204: f"{prose(302, 100)},"}
     assert all(row.n_chars == len(row.text) for row in kept[3].values())
 
+    unpacked = {}
+    for sequence in read_published(spark, f"{tmp_path}/out/sequences").collect():
+        assert len(sequence.ids) == 4 * sum(sequence.lengths) <= 4 * 2048
+        pieces = np.split(np.frombuffer(sequence.ids, "<u4"), np.cumsum(sequence.lengths))
+        unpacked.update(zip(sequence.doc_ids, pieces))
+    assert {n: ids.tobytes() for n, ids in unpacked.items()} == {n: token_bytes(row.text) for n, row in kept[3].items()}
+
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name in NAMES])
     assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect() == packed

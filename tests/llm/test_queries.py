@@ -1,5 +1,6 @@
 """The jobs on the sample tables."""
 
+import re
 import zlib
 from collections import Counter
 from hashlib import sha256
@@ -59,6 +60,18 @@ def test_every_document_is_counted_and_encoded_without_loss(spark, small_tables)
     assert queries.sampled_segmentations(spark, small_tables).where("lossless AND n_pieces > 0").count() == len(texts)
 
 
+def test_every_page_gets_the_longest_site_rule_that_fits(spark, learnable_tables):
+    sites, expected = [rule for kind, rule, _ in queries.URL_RULES if kind == "site"], []
+    for page_id, url in column_pairs(learnable_tables, "pages", "url"):
+        host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+        host = host.encode().lower().decode()
+        on_host = (rule for rule in sites if f".{host}".endswith("." + rule[: rule.index("/")]))
+        fitting = [rule for rule in on_host if path.startswith(rule[rule.index("/") :])]
+        expected.append((page_id, host, path, max(fitting, key=len, default=None)))
+    judged = queries.url_verdicts(spark, learnable_tables).select("page_id", "host", "path", "rule")
+    assert sorted(map(tuple, judged.collect())) == sorted(expected)
+
+
 def test_every_page_is_judged_by_the_built_in_rules_or_by_a_file(spark, small_tables, tmp_path):
     judged = queries.url_verdicts(spark, small_tables).collect()
     verdicts = {rule: verdict for _, rule, verdict in queries.URL_RULES} | {None: "allow"}
