@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumagrade.cli import main
-from lumagrade.llm.corpus import drop_rejected
+from lumagrade.llm.corpus import drop_rejected, releasing_stored
 from lumagrade.llm.jaccard_join import drop_near_copies
+from lumagrade.llm.packing import join_sequences
 from lumagrade.llm.perplexity import classify_by_perplexity
 from lumagrade.llm.quality_rules import judge_by_rules
 from lumagrade.llm.queries import packing_plan, read_corpus_table, trusted_documents
@@ -52,8 +53,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens, and return where each piece lies. A null text is empty."""
-    return packing_plan(docs)
+    """Pack every row into sequences of 2,048 tokens, and return each piece's ids and place. A null text is empty."""
+    return packing_plan(docs, with_ids=True)
 
 
 STAGES = [
@@ -68,12 +69,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, each written to ``<out>/<stage>`` and read again by the next.
 
+    The training sequences go to ``<out>/sequences``, and the result says where each piece lies in them.
     Started again with the same ``out``, a run that was stopped goes on after its last finished stage.
     """
     folder = RunFolder(spark, output_folder(spark, out), {"tables": sf_dir})
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = folder.table(name, lambda: stage(spark, docs, sf_dir))
+        with releasing_stored(spark):
+            docs = folder.table(name, lambda: stage(spark, docs, sf_dir))
+    folder.table("sequences", lambda: join_sequences(docs))
     return docs
 
 
