@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lumagrade.sources.filesystem import exists
-from lumagrade.sources.outputs import read_parquet
+from lumagrade.sources.outputs import commit, current_version, next_folder, read_parquet
 from lumagrade.sources.tables import SCHEMAS, no_rows
 
+_BATCHES_PER_SNAPSHOT = 64
+
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the Parquet files that are delivered to ``folder``, with the schema of the input table ``table``."""
@@ -57,22 +59,32 @@ def upserting(
     """Append what ``prepare`` makes of each micro-batch's changed rows to ``<target>/results``, with the ``batch_id``.
 
     Readers take each key's row of the highest batch and pass it to ``finish``. A batch that is repeated
-    after a stop therefore does no harm, and none has to read or list what the earlier ones wrote.
+    after a stop therefore does no harm, and need not read or list what the earlier ones wrote.
+
+    A few dozen batches make a *generation*, whose last one also publishes the current rows as
+    ``<target>/snapshot``. Readers start from there, so a long history does not slow them down.
     """
-    spark, folder = aggregate.sparkSession, f"{target}/results"
+    spark = aggregate.sparkSession
 
     def stamped(changed: DataFrame, batch_id: int) -> DataFrame:
         return prepare(changed).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        stamped(changed, batch_id).write.parquet(folder, mode="append")
-
-    def results() -> DataFrame:
+    def current_rows() -> DataFrame:
+        snapshot = current_version(spark, f"{target}/snapshot")
+        changes = f"{target}/results/generation={snapshot.facts['generation'] + 1 if snapshot else 0}"
         versions = stamped(no_rows(spark, aggregate.schema.toNullable().toDDL()), 0)
-        if exists(spark, folder):
-            versions = read_parquet(spark, folder, versions.schema)
-        latest = (F.max_by(name, "batch_id").alias(name) for name in versions.drop(*key, "batch_id").columns)
-        return finish(versions.groupBy(*key).agg(*latest))
+        if folders := [path for path in (snapshot and snapshot.folder, changes) if path and exists(spark, path)]:
+            versions = spark.read.schema(versions.schema).parquet(*folders)
+        latest = (F.max_by(name, "batch_id").alias(name) for name in versions.drop(*key).columns)
+        return versions.groupBy(*key).agg(*latest)
+
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        generation, place = divmod(batch_id, _BATCHES_PER_SNAPSHOT)
+        stamped(changed, batch_id).write.parquet(f"{target}/results/generation={generation}", mode="append")
+        if place == _BATCHES_PER_SNAPSHOT - 1:
+            current_rows().write.parquet(folder := next_folder(spark, f"{target}/snapshot"))
+            commit(spark, folder, {"generation": generation})
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(write_batch)
-    return StreamJob(writer.option("checkpointLocation", f"{target}/progress"), results)
+    progress = f"{target}/progress"
+    return StreamJob(writer.option("checkpointLocation", progress), lambda: finish(current_rows().drop("batch_id")))

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrameWriter
 
 from lumagrade.plans import evaluation, history, scoring
 from lumagrade.sources.tables import read_table
-from lumagrade.streaming import logs, photographs
+from lumagrade.streaming import jobs, logs, photographs
 from lumagrade.streaming.jobs import read_arrivals
 from lumagrade.streaming.watch import watch
 from tests.support import brute_force
 from tests.support.builders import noise, png, write_files, write_table
 from tests.support.compare import assert_same_rows, keyed, rows_of, table_rows
 from tests.support.odd_tables import BROKEN_FILES
-from tests.support.stops import Stopped
+from tests.support.stops import Stopped, stop_at
 
 
 @pytest.fixture
@@ -176,6 +176,22 @@ def test_rewriting_one_line_ten_thousand_times_leaves_the_state_no_larger(spark,
     assert totals == [(7, 0, 1, 2, 0, 32, (1 + 34_999 % 7) / 2)] and state_size() == at_first
 
 
+def test_readers_start_from_the_last_snapshot_also_after_a_stop_while_it_is_made(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "_BATCHES_PER_SNAPSHOT", 2)
+    for n in range(1, 6):
+        lines = [(2 * n, 0, 0, 1, 0, 16, float(n)), (2 * n + 1, n, 0, 1, 0, 16, 1.0)]
+        arrivals = write_table(tmp_path / "in", "batch_log", lines, f"part{n}")
+
+    def job():
+        return logs.follow_epoch_loss(read_arrivals(spark, arrivals, "batch_log", 1), f"{tmp_path}/out")
+
+    with stop_at(jobs, "commit", call=2), pytest.raises(StreamingQueryException):
+        job().catch_up()
+    results = job().catch_up()
+    assert dict(results.select("run_id", "loss").collect()) == {0: 5.0} | dict.fromkeys(range(1, 6), 1.0)
+    assert {path.split("/")[-2] for path in results.inputFiles()} == {"v000003", "generation=2"}
+
+
 def test_an_epoch_of_several_blocks_is_added_up(deliver):
     deliver("epoch_loss", "batch_log", (1, 7, 0, 1, 0, 16, 1.0), (3, 8, 0, 1, 0, 16, 3.0))
     totals = deliver("epoch_loss", "batch_log", (4, 8, 0, 1, 5000, 16, 5.0))
