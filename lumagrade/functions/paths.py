@@ -25,6 +25,12 @@ def is_png(path: Column | str) -> Column:
     return F.substring(path, -4, 4).rlike(r"(?i)\.png")
 
 
+def is_storable(path: Column | str) -> Column:
+    """Whether common file systems can hold a file at this path, without it leading out of its folder."""
+    names = F.split(path, "/")
+    return F.forall(names, lambda name: F.octet_length(name).between(1, 255) & ~name.rlike(r"\A\.\.?\z|\x00"))
+
+
 def image_path(root: str, id_code: Column | str, label: Column | str | None = None) -> Column:
     """``<root>/<id>.png``, or ``<root>/<label>/<id>.png`` in a class layout."""
     class_folder = [] if label is None else [label, F.lit("/")]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumagrade.functions.paths import is_storable
 from lumagrade.functions.pixels import to_rgb
 from lumagrade.operators.channel_stats import CHANNEL_SUMS, channel_stats
 from lumagrade.operators.image_outputs import CHECKSUM, PNG
@@ -11,17 +12,25 @@ from lumagrade.operators.joins import subset
 from lumagrade.operators.labels import manifest_ids, manifest_labels
 from lumagrade.operators.steps import CropDark, Resize
 from lumagrade.operators.stores import TRAIN_STORE, flat_store, sort_by_class, sort_stored_by_class
+from lumagrade.plans.ingestion import file_digests
 from lumagrade.plans.inputs import image_store, training_labels
 from lumagrade.runtime import materialise, output_folder, pack, spread
 from lumagrade.settings import DARK_TOLERANCE, IMAGE_SIZE
 from lumagrade.sources.files import open_files
 from lumagrade.sources.layout import PHOTOGRAPHS_PER_PART, ClassLayout
 from lumagrade.sources.manifests import delivered_lines, read_manifest
-from lumagrade.sources.outputs import publish
+from lumagrade.sources.outputs import commit, next_folder, publish
 from lumagrade.sources.photo_store import PhotoStore
 from lumagrade.sources.tables import read_table, table_path
+from lumagrade.sources.trees import read_folder, write_tree
 
-__all__ = ["sort_images", "sort_images_by_class", "merge_regrades_into_layout", "crop_resize_dataset"]
+__all__ = [
+    "sort_images",
+    "sort_images_by_class",
+    "export_class_folders",
+    "merge_regrades_into_layout",
+    "crop_resize_dataset",
+]
 
 
 def sort_images(spark: SparkSession, manifest: str, source: str, target: str, folder: str = "") -> DataFrame:
@@ -56,6 +65,21 @@ def sort_images_by_class(spark: SparkSession, tables: str, out: str | None = Non
     return sort_images(spark, manifest, source, target, TRAIN_STORE)
 
 
+def export_class_folders(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Write the labelled photographs as loose files ``train/<class>/<id>.png``, for trainers that read no Parquet.
+
+    Each run makes a new version of ``<out>/folders``, and reports size and digest of every file as read back
+    from there. An id that is no possible file name gets the status ``bad_name`` instead of a file.
+    """
+    labelled = sort_by_class(image_store(spark, tables, TRAIN_STORE), training_labels(spark, tables))
+    root = next_folder(spark, f"{output_folder(spark, out)}/folders")
+    write_tree(spread(labelled.where(is_storable("file_path"))), root)
+    commit(spark, root, {"loose_files": True})
+    report = labelled.drop("file_bytes").join(file_digests(read_folder(spark, root, "*.png")), "file_path", "left")
+    status = "if(sha256 IS NULL, 'bad_name', 'exported') AS status"
+    return report.selectExpr("id_code", "diagnosis", status, "n_bytes", "sha256")
+
+
 def latest_regrades(files: DataFrame) -> DataFrame:
     """Per regraded id, the smallest grade in the latest delivery that names it."""
     regrades = delivered_lines(files).where("labelled AND status = 'ok'")
