@@ -95,8 +95,8 @@ def judge_by_rules(
     """
     voted = stored(text_signals(docs).withColumn("votes", F.array(*(rule.vote() for rule in rules))))
     base_failed = F.expr(f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words")
-    undecided = voted.where(~base_failed).select("votes", "family").distinct()
-    quality = fit_label_model(undecided, len(rules)).posterior(F.col("votes"))
+    families = voted.groupBy("votes", "family").agg(F.every(base_failed).alias("base_failed"))
+    quality = fit_label_model(families.where("NOT base_failed"), len(rules)).posterior(F.col("votes"))
     judged = voted.withColumns({"quality": quality, "base_failed": base_failed})
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= min_quality))
 
