@@ -96,4 +96,4 @@ def store_usage(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     row_nos = F.sort_array(F.collect_list("row_no")).alias("row_nos")
     served = fetched.where("status = 'ok'").groupBy("file_path").agg(row_nos)
     usage = file_digests(stored).join(served, "file_path", "left")
-    return usage.withColumn("row_nos", F.coalesce("row_nos", F.array()))
+    return usage.withColumn("row_nos", F.coalesce("row_nos", F.array()).cast("array<bigint>"))

@@ -1,7 +1,7 @@
 """Reports on a few made-up rows, against results that were worked out by hand."""
 
 import random
-from math import e, exp, inf, log1p, nan
+from math import exp, inf, log1p, nan
 
 import pytest
 
@@ -66,9 +66,9 @@ EXPECTED = {
         (-1, "R", 1, 1, 255.0, 0.0, 1.0, 0.0),
     ],
     "predictions_and_losses WHERE run_id = 7 AND epoch = 1": [
-        (7, 1, "a", 0, 0, True, log1p(4 / e)),
-        (7, 1, "b", 2, 0, False, log1p(3 + e)),
-        (7, 1, "c", 0, 2, False, log1p(3 + e)),
+        (7, 1, "a", 0, 0, True, 0.904832),
+        (7, 1, "b", 2, 0, False, 1.904832),
+        (7, 1, "c", 0, 2, False, 1.904832),
     ],
     "macro_f1_by_epoch": [(7, 1, 3, 2, 0.25), (7, 2, 3, 3, 1 / 3), (7, 3, 3, 2, 2 / 3), (8, 1, 2, 2, 0.0)],
     "checkpoint_epochs": [(5, 0, 1, 0.5, 0.0, True), (5, 0, 2, 0.5, 0.5, False)],
