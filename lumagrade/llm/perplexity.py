@@ -36,7 +36,7 @@ _REQUEST, _ROSTER = 0, -1
 _MODEL_ROWS_PER_MESSAGE_SET = 32
 _REQUESTS_PER_COUNT = 8
 # A large corpus asks the shards in so many passes, so that only a part of its messages is on disk at a time.
-_MAX_PASSES = 4
+_MAX_PASSES = 5
 # A small model is cut into no more shards than this, so that messages stay large. Copies fill the other tasks.
 _SHARDS_FOR_PARALLELISM = 256
 # Costs are whole numbers of such parts of a nat, so their sum does not depend on its order.
