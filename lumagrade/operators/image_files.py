@@ -2,11 +2,12 @@
 
 A look at both ends of each file tells its real format and whether it was cut off. JPEG, PNG, BMP and TIFF
 are then decoded in the JVM by Spark's ``image`` source. That source passes over names that start with a dot
-or an underscore, so it gets copies of those files under plain names. The few kinds that it cannot read, or
-reads wrongly, are decoded in Python. No decoded pixel is shuffled, unless the tree is too small to fill the cores.
+or an underscore and fails on a colon, so it gets copies of those files under plain names. Netpbm files, and the
+PNGs that it would misread, are decoded in Python. Only a tree too small to fill the cores is shuffled.
 """
 
 import re
+import struct
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
@@ -44,10 +45,12 @@ _PNG_END = b"IEND\xaeB`\x82"
 # Bytes 24 and 25 of a PNG with 16-bit grey samples, of which the JVM would keep the lower byte.
 _DEEP_GREY = (b"\x10\x00", b"\x10\x04")
 _JPEG_SCAN, _JPEG_END = b"\xff\xda", b"\xff\xd9"
+# The TIFF tags for bits per sample and for the colour model, of which 0 and 1 are grey.
+_TIFF_BITS, _TIFF_COLOURS = 258, 262
 _BYTES_PER_END = 32
 
 _ANY_CASE = "*.{%s}" % ",".join("".join(f"[{c}{c.upper()}]" for c in ending) for ending in IMAGE_ENDINGS)
-_HIDDEN = "file_path RLIKE '(^|/)[._]|[.]_COPYING_'"
+_AWKWARD_NAME = "file_path RLIKE '(^|/)[._]|[.]_COPYING_|:'"
 _SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
 _FINDINGS = pa.schema({"format": pa.string(), "in_jvm": pa.bool_(), "fault": pa.string()})
 
@@ -66,15 +69,17 @@ def decode_image_files(files: DataFrame, root: str, steps: Steps, outputs: Seque
     """``file_path`` and the ``outputs`` after ``steps`` of each of the inspected ``files`` that can be decoded."""
     spark = files.sparkSession
 
-    def in_jvm(folder: str, pattern: str) -> DataFrame:
-        return transform_images(spread(read_rasters(spark, folder, pattern).where(is_sound())), RASTERS, steps, outputs)
+    def in_jvm(folder: str, pattern: str, skip_unopenable: bool = False) -> DataFrame:
+        rasters = read_rasters(spark, folder, pattern, skip_unopenable).where(is_sound())
+        return transform_images(spread(rasters), RASTERS, steps, outputs)
 
-    handled_apart = narrow_side(files.where(f"NOT in_jvm OR {_HIDDEN}").select("file_path"))
-    decoded = [in_jvm(root, _ANY_CASE).join(handled_apart, "file_path", "left_anti")]
-    if not (hidden := files.where(f"in_jvm AND {_HIDDEN}")).isEmpty():
+    handled_apart = narrow_side(files.where(f"NOT in_jvm OR {_AWKWARD_NAME}").select("file_path"))
+    has_colons = not files.where("contains(file_path, ':')").isEmpty()
+    decoded = [in_jvm(root, _ANY_CASE, has_colons).join(handled_apart, "file_path", "left_anti")]
+    if not (awkward := files.where(f"in_jvm AND {_AWKWARD_NAME}")).isEmpty():
         copies, plain_name = scratch_folder(spark), F.sha2("file_path", 256)
-        write_tree(read_listed(hidden, root).withColumn("file_path", plain_name), copies)
-        names = narrow_side(hidden.select(plain_name.alias("copy"), "file_path"))
+        write_tree(read_listed(awkward, root).withColumn("file_path", plain_name), copies)
+        names = narrow_side(awkward.select(plain_name.alias("copy"), "file_path"))
         decoded.append(in_jvm(copies, "*").withColumnRenamed("file_path", "copy").join(names, "copy").drop("copy"))
     if not (others := files.where("NOT in_jvm AND fault IS NULL")).isEmpty():
         read = read_listed(others, root).select("file_path", "file_bytes")
@@ -82,9 +87,10 @@ def decode_image_files(files: DataFrame, root: str, steps: Steps, outputs: Seque
     return reduce(DataFrame.unionByName, decoded)
 
 
-def read_rasters(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+def read_rasters(spark: SparkSession, root: str, pattern: str = "*", skip_unopenable: bool = False) -> DataFrame:
     """Decode a tree of ordinary files in the JVM into ``file_path`` and a raster, whose sizes are -1 on failure."""
-    images = spark.read.load(root, format="image", recursiveFileLookup=True, pathGlobFilter=pattern)
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern, ignoreCorruptFiles=skip_unopenable)
+    images = reader.load(root, "image")
     rasters = ["image.height", "image.width", "image.nChannels AS channels", "image.data AS pixels"]
     return images.select(_path_from(qualified(spark, root), "image.origin").alias("file_path"), *map(F.expr, rasters))
 
@@ -112,8 +118,10 @@ def _inspect(file: pa.NativeFile) -> tuple[str | None, bool, str | None]:
         return None, False, "empty"
     head, tail = (file.read_at(min(size, _BYTES_PER_END), at) for at in (0, max(0, size - _BYTES_PER_END)))
     kind = next((name for name, signature in _SIGNATURES.items() if re.match(signature, head)), None)
-    if kind in (None, "webp"):
-        return kind, False, "no decoder for this format" if kind else "not an image"
+    if kind is None:
+        return None, False, "not an image"
+    if kind == "webp" or (kind == "tiff" and _is_deep_grey_tiff(file, head)):
+        return kind, False, "no decoder for this format"
     # The JVM would fill the missing part of a JPEG with grey, and does not look at the end of a PNG.
     if kind == "jpeg" and not tail.endswith(_JPEG_END) and not _jpeg_ends_earlier(file.read_at(size, 0)):
         return kind, False, "cut off"
@@ -121,6 +129,24 @@ def _inspect(file: pa.NativeFile) -> tuple[str | None, bool, str | None]:
     return kind, not unusual_png and kind not in ("ppm", "pgm"), None
 
 
+def _is_deep_grey_tiff(file: pa.NativeFile, head: bytes) -> bool:
+    """Whether the first picture has grey samples of more than a byte, which the JVM would cut to their lowest."""
+
+    def read(layout: str, at: int) -> tuple:
+        layout = ("<" if head.startswith(b"II") else ">") + layout
+        return struct.unpack(layout, file.read_at(struct.calcsize(layout), min(at, file.size())))
+
+    try:
+        (directory,) = read("I", 4)
+        places = range(directory + 2, directory + 2 + 12 * read("H", directory)[0], 12)
+        fields = {read("H", at)[0]: at for at in places}
+        if read("H", fields[_TIFF_COLOURS] + 8)[0] > 1:
+            return False
+        return read("H", fields[_TIFF_BITS] + 8)[0] > 8
+    except (struct.error, KeyError):
+        return False
+
+
 def _jpeg_ends_earlier(data: bytes) -> bool:
     """Whether a complete picture precedes a camera's trailer. Segments are skipped, as one may hold a thumbnail."""
     at = 2
