@@ -8,7 +8,7 @@ from lumagrade.functions.pixels import to_rgb
 from lumagrade.operators.channel_stats import CHANNEL_SUMS, channel_stats
 from lumagrade.operators.image_outputs import CHECKSUM, PNG
 from lumagrade.operators.images import PNG_FILES, transform_images
-from lumagrade.operators.joins import subset
+from lumagrade.operators.joins import narrow_side, subset
 from lumagrade.operators.labels import manifest_ids, manifest_labels
 from lumagrade.operators.steps import CropDark, Resize
 from lumagrade.operators.stores import TRAIN_STORE, flat_store, sort_by_class, sort_stored_by_class
@@ -88,10 +88,18 @@ def latest_regrades(files: DataFrame) -> DataFrame:
 
 
 def merge_regrades(layout: ClassLayout, store: DataFrame, regrades: DataFrame) -> None:
-    """Move or add, all at once, the photographs whose class changed. Only the parts that they leave are rewritten."""
-    changed = materialise(regrades.join(layout.index(), ["id_code", "diagnosis"], "left_anti"))
-    if not changed.isEmpty() and not (moving := materialise(pack(sort_by_class(store, changed)))).isEmpty():
-        layout.upsert(moving)
+    """Move or add, all at once, the photographs whose class changed.
+
+    Only the parts that they leave are read and rewritten. The ``store`` is scanned just for those that are new.
+    """
+    placed = regrades.join(layout.index().selectExpr("id_code", "diagnosis AS old_diagnosis"), "id_code", "left")
+    changed = materialise(placed.where("NOT diagnosis <=> old_diagnosis"))
+    moved, added = (changed.where(f"old_diagnosis IS {test}").drop("old_diagnosis") for test in ("NOT NULL", "NULL"))
+    photographs = sort_by_class(layout.read_around(moved).select("id_code", "file_bytes"), moved)
+    if not store.select("id_code").join(narrow_side(added), "id_code", "left_semi").isEmpty():
+        photographs = photographs.unionByName(sort_by_class(store, added))
+    if not (photographs := materialise(pack(photographs))).isEmpty():
+        layout.upsert(photographs)
 
 
 def merge_regrades_into_layout(

@@ -263,7 +263,8 @@ def test_one_regrade_rewrites_one_part_however_large_its_class_is(spark, tmp_pat
     layout.merge_regrades(stored, store, spark.createDataFrame(list(grades.items()), "id_code string, diagnosis int"))
     for grade in (1, 4):
         before = {part for parts in stored.parts().values() for part in parts}
-        layout.merge_regrades(stored, store, spark.createDataFrame([("42", grade)], "id_code string, diagnosis int"))
+        regrade = spark.createDataFrame([("42", grade)], "id_code string, diagnosis int")
+        layout.merge_regrades(stored, store.withColumn("file_bytes", F.expr("binary(raise_error('read'))")), regrade)
         after = (part for parts in stored.parts().values() for part in parts)
         ids = {part: pq.ParquetFile(part).read()["id_code"].to_pylist() for part in after}
         assert len(before - ids.keys()) == 1 and sum(len(ids[part]) for part in ids.keys() - before) <= 10
