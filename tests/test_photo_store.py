@@ -139,11 +139,12 @@ def test_the_listing_plans_the_scan_and_only_wanted_files_are_opened(spark, tmp_
     assert "Broadcast" not in capsys.readouterr().out
 
 
-def test_a_file_that_may_still_be_written_waits(spark, tmp_path):
+def test_a_file_that_may_still_be_written_waits_and_an_idle_refresh_adds_nothing(spark, tmp_path):
     tree = FollowedTree(spark, write_files(tmp_path / "in", {"a.png": b"1"}), f"{tmp_path}/journal")
     for min_age_s, n_found in ((3600, 0), (0, 1), (0, 1)):
         tree.refresh(min_age_s)
         assert spark.read.parquet(tree.journal).count() == n_found
+    assert len(spark.read.parquet(tree.journal).inputFiles()) == 2
 
 
 def test_files_are_exported_only_into_a_new_folder_and_never_out_of_it(spark, tmp_path):
