@@ -9,12 +9,15 @@ each, their *prefixes*. A pair is verified only if it passes this test under eve
 
 No filter loses a link. Equal sets are compared once. A large block is cut into a grid of *tiles*, whose
 rows ask and whose columns answer, and a tile reports one edge per member, never its pairs.
+
+Texts from one template pass every prefix filter without linking. Their blocks are split by *signatures*
+(Arasu, Ganti and Kaushik, 2006): with more parts than two linked sets have differences, one part is equal.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +45,8 @@ from lumagrade.runtime import task_count
 _TYPICAL_SET = 512
 _ITEMS_AT_ONCE = 4096
 _WIDENING = 8
+# Splitting a block is considered if its tiles would take each member more than so many times.
+_CROWDED = 4
 _ALL_COLUMNS = 2**31 - 1
 
 
@@ -67,6 +72,17 @@ class _Rule:
     def needed_in_extended_prefix(self, size: int) -> int:
         return 1 + self.extension(self.least_overlap(size))
 
+    def part_counts(self, size: int) -> list[int]:
+        """Into how many parts a set is dealt to meet its smaller partners, and last to meet its larger ones.
+
+        A pair takes the first number of a fixed series that exceeds the differences which its smaller set allows.
+        """
+        fewest, most = (n * (100 - self.percent) // self.percent for n in (self.least_overlap(size), size))
+        series = [1]
+        while series[-1] <= most:
+            series.append(series[-1] + max(1, series[-1] // 4))
+        return [n_parts for n_parts in series if n_parts > fewest]
+
 
 def near_copy_groups(
     docs: DataFrame,
@@ -84,10 +100,10 @@ def near_copy_groups(
     ``component_id`` (the smallest reachable id) and ``kept``, true for the document with that id.
 
     A member of a large block is compared with more and more of the others, but only until it is connected
-    to the block's main group. ``count_links`` compares all and adds ``n_links``, the number of other
-    rows that each one links to; the work then grows with the square of a group of unequal near
-    copies. ``n_orders`` and ``tile_size`` change only the cost. So does the hashes' ``seed``, which should be kept
-    secret if someone may have searched for colliding words.
+    to the block's main group. Where many stay outside it, the block is split instead. ``count_links`` compares
+    all and adds ``n_links``, the number of other rows that each one links to; the work then grows with the
+    square of a block. ``n_orders`` and ``tile_size`` change only the cost. So does the hashes' ``seed``, which
+    should be kept secret if someone may have searched for colliding words.
 
     A text that is null or has no words links to nothing; long texts count whole. A repeated row is a
     copy and gets the same result. Rows that share an id are separate documents, and of those in one
@@ -108,7 +124,7 @@ def near_copy_groups(
         links = _compare(members, range(_ALL_COLUMNS), sets, rule)
         roots = smallest_reachable(links)
     else:
-        roots = _connect(members, sets, rule)
+        roots = _connect(members, sets, rule, tile_size)
 
     rooted = _with_roots(sets.drop("shingles", "n_shingles"), roots)
     groups = lookup(rooted.drop("earliest"), rooted.groupBy("root").agg(F.min("earliest").alias("earliest")), "root")
@@ -174,19 +190,79 @@ def _in_columns(members: DataFrame, tile_size: int) -> DataFrame:
     return dealt.withColumn("own_column", F.expr("pmod(hash(node), n_columns)"))
 
 
-def _connect(members: DataFrame, sets: DataFrame, rule: _Rule) -> DataFrame:
-    """The ``smallest_reachable`` nodes. Each round, those outside their block's main group ask more of its columns."""
+def _connect(members: DataFrame, sets: DataFrame, rule: _Rule, tile_size: int) -> DataFrame:
+    """The ``smallest_reachable`` nodes. All ask their block's first column, and then it is split or finished whole."""
+    roots = members.selectExpr("node", "node AS root").limit(0)
+    for depth in count():
+        roots = _with_links(roots, _compare(members, range(1), sets, rule))
+        if (large := members.where("n_columns > 1")).isEmpty():
+            return roots
+        whole, members = _split_crowded(large, roots, sets, rule, depth)
+        roots = _ask_further_columns(whole, roots, sets, rule)
+        if members.isEmpty():
+            return roots
+        members = stored(_in_columns(members, tile_size)).withColumn("asks", F.lit(True))
+
+
+def _ask_further_columns(members: DataFrame, roots: DataFrame, sets: DataFrame, rule: _Rule) -> DataFrame:
+    """Each round, those outside their block's main group ask more of its columns."""
     columns = range(1)
-    roots = smallest_reachable(_compare(members, columns, sets, rule))
     while not members.where(f"n_columns > {columns.stop}").isEmpty():
         members = stored(_stragglers_ask(members.where(f"n_columns > {columns.stop}"), roots))
         if members.where("asks").isEmpty():
             break
         columns = range(columns.stop, _WIDENING * columns.stop)
-        roots = smallest_reachable(_compare(members, columns, sets, rule).select(roots.columns).union(roots))
+        roots = _with_links(roots, _compare(members, columns, sets, rule))
     return roots
 
 
+def _split_crowded(
+    members: DataFrame, roots: DataFrame, sets: DataFrame, rule: _Rule, depth: int
+) -> tuple[DataFrame, DataFrame]:
+    """The members of the blocks that stay whole, and those of the blocks by signature that replace the others.
+
+    A block is replaced only if that moves fewer sets, which ends the splitting. The first blocks overlap
+    widely, so they share one ``scope`` of signatures; after that, each block is split on its own.
+    """
+    crowded = stored(_loads(members, roots).where(f"load > {_CROWDED} * n").select("block", "load"))
+    placed = ["block", "node", "n_shingles", "cast(array() AS array<long>) AS earlier"]
+    if crowded.isEmpty():
+        return members, members.selectExpr(*placed).limit(0)
+    parents = lookup(members, crowded, "block").withColumn("scope", F.col("block") if depth else F.lit(0))
+    nodes = stored(parents.groupBy("scope", "node", "n_shingles", "share").agg(F.count("*").alias("n_parents")))
+    wanted = sets.select("node", "shingles").join(nodes.select("node").distinct(), "node", "left_semi")
+    children = _signature_blocks(nodes, wanted, rule, depth)
+
+    per_node = lookup(children, _loads(children, roots), "block").groupBy("scope", "node")
+    costs = parents.join(per_node.agg(F.expr("sum(load / n / n_parents) AS cost")), ["scope", "node"], "left")
+    totals = costs.groupBy("block", "load").agg(F.expr("coalesce(sum(cost), 0) AS cost"))
+    replaced = stored(totals.where("cost + 1 < load").select("block"))
+    moving = children.join(lookup(parents, replaced, "block", "left_semi"), ["scope", "node"], "left_semi")
+    unsettled = lookup(moving, _loads(moving, roots), "block", "left_semi")
+    return lookup(members, replaced, "block", "left_anti"), stored(unsettled.selectExpr(*placed))
+
+
+def _signature_blocks(nodes: DataFrame, sets: DataFrame, rule: _Rule, depth: int) -> DataFrame:
+    """Put the nodes of a scope into a ``block`` per signature. Only the smaller set of a pair opens one."""
+    schema = "node long, signature long, own boolean"
+    signed = nodes.join(map_blocks(sets, partial(_sign_sets, rule, depth), schema, sized_by="shingles"), "node")
+    placed = stored(signed.withColumn("block", F.xxhash64("scope", "signature")).drop("signature"))
+    opened = placed.groupBy("block").agg(F.expr("any(own) AND count(*) > 1 AS opened")).where("opened")
+    return stored(lookup(placed.drop("own"), opened, "block", "left_semi"))
+
+
+def _loads(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Per ``block`` that is not yet one group: its ``n`` members, and the ``load`` of sets that its tiles may take."""
+    groups = _with_roots(members, roots).groupBy("block", "root")
+    sized = groups.agg(F.count("*").alias("n"), F.sum("share").alias("width")).groupBy("block")
+    load = F.expr("sum(n) + 2 * (sum(n) - max(n)) * double(ceil(sum(width)) - 1) AS load")
+    return sized.agg(F.sum("n").alias("n"), load, F.count("*").alias("n_groups")).where("n_groups > 1")
+
+
+def _with_links(roots: DataFrame, links: DataFrame) -> DataFrame:
+    return smallest_reachable(links.select(roots.columns).union(roots))
+
+
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
@@ -254,6 +330,29 @@ def _describe_sets(rule: _Rule, block: pa.RecordBatch) -> dict:
     }
 
 
+def _sign_sets(rule: _Rule, depth: int, block: pa.RecordBatch) -> dict:
+    """A signature is a set's ``own`` if it meets partners that are no smaller."""
+    signed = [
+        [_signatures(shingles, n_parts, depth) for n_parts in rule.part_counts(len(shingles))]
+        for shingles in _lists(block["shingles"])
+    ]
+    dealings = [signatures for own in signed for signatures in own]
+    sizes = list(map(len, dealings))
+    return {
+        "node": np.repeat(np.repeat(block["node"].to_numpy(), list(map(len, signed))), sizes),
+        "signature": np.concatenate(dealings),
+        "own": np.repeat([signatures is own[-1] for own in signed for signatures in own], sizes),
+    }
+
+
+def _signatures(shingles: np.ndarray, n_parts: int, depth: int) -> np.ndarray:
+    """A hash of each part, empty ones too. Every ``depth`` deals the shingles anew."""
+    dealt = mix(mix(shingles) + np.uint64(depth))
+    sums = mix(np.arange(n_parts) + (n_parts << 32))
+    np.add.at(sums, (dealt % n_parts).astype(np.int64), dealt)
+    return sums.view(np.int64)
+
+
 def _link_tiles(rule: _Rule, batches: Batches) -> Iterator[dict]:
     for tile in whole_groups(batches, "tile"):
         left, right = _links_in(tile, rule)

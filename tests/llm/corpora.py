@@ -50,3 +50,9 @@ def frame(spark: SparkSession, rows: Rows, lang: list[str | None] | None = None)
     columns = {"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())}
     docs = spark.createDataFrame(pa.table(columns | {"lang": pa.array(lang or [None] * len(rows), pa.string())}))
     return docs.withColumns({name: F.lit("extra") for name in [*CLASHING, "with.dot"]})
+
+
+def listing(seed: int) -> str:
+    """A page made up for the tests, from one template of 72 words: every sixth is a slot with four values."""
+    draw = random.Random(seed)
+    return " ".join(f"w{place}" + (draw.choice("abcd") if place % 6 == 3 else "") for place in range(72))

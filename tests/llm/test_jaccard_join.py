@@ -6,10 +6,12 @@ from itertools import pairwise, product
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from lumagrade.llm.arrays import Words
 from lumagrade.llm.components import smallest_reachable
-from lumagrade.llm.jaccard_join import drop_near_copies, near_copy_groups
+from lumagrade.llm.jaccard_join import _Rule, _sign_sets, drop_near_copies, near_copy_groups
 from tests.llm import brute_force
 from tests.llm.corpora import edited, frame, odd_rows, prose
 
@@ -49,6 +51,17 @@ def test_one_row_of_each_group_stays_and_a_tie_with_the_threshold_links(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [2, 3, 7, 7, 8, 9]
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.integers(1, 300), st.integers(30, 100), st.floats(0, 1), st.integers(0, 3))
+def test_sets_that_only_just_link_share_a_signature_that_the_smaller_one_owns(n_shared, percent, lean, depth):
+    n_different = n_shared * (100 - percent) // percent
+    n_mine = round(lean * n_different / 2 - 0.25)
+    sets = [list(range(-n_mine, n_shared)), list(range(n_shared + n_different - n_mine))]
+    signed = _sign_sets(_Rule(3, percent, 4, 0), depth, pa.record_batch({"node": [0, 1], "shingles": sets}))
+    smaller = signed["node"] == 0
+    assert set(signed["signature"][smaller & signed["own"]]) & set(signed["signature"][~smaller])
+
+
 def test_words_that_differ_in_length_padding_or_order_of_parts_get_other_hashes_under_each_seed():
     parts = ["", "\0", "a", "\0" * 8, "asat0z1", "va0au0ak", "abcdefgh"]
     words = sorted({"".join(chosen) for chosen in product(parts, repeat=5)} - {""})

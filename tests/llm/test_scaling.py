@@ -10,7 +10,8 @@ from lumagrade.llm.kneser_ney import train_language_model
 from lumagrade.llm.phrase_dedup import remove_repeated_phrases
 from lumagrade.llm.suffix_dedup import remove_repeated_bytes
 from lumagrade.runtime import shared_folder
-from tests.llm.corpora import edited, frame, prose
+from tests.llm import brute_force
+from tests.llm.corpora import edited, frame, listing, prose
 
 
 @pytest.fixture
@@ -58,6 +59,14 @@ def test_near_copies_of_one_text_are_grouped_with_linear_work(spark, handed_to_p
     assert max(sizes) < 60 and sum(sizes) < 4 * 500
 
 
+def test_pages_from_one_template_are_split_by_signatures_and_lose_no_link(spark, handed_to_python):
+    rows = [(n, listing(n)) for n in range(900)]
+    rows += [(900 + n, edited(listing(n), n, 1) if n % 2 else f"{listing(n)} {prose(n, 7)}") for n in range(100)]
+    groups = jaccard_join.near_copy_groups(frame(spark, rows), 3, 90, tile_size=16).drop("row_key", "kept")
+    assert sorted(map(tuple, groups.collect())) == sorted(row[:3] for row in brute_force.near_copies(rows, 3, 90))
+    assert sum(tiles.count() for tiles in handed_to_python) < 20 * len(rows)
+
+
 def test_the_shard_of_a_very_common_phrase_is_repeated(spark, configure, handed_to_python):
     configure({"spark.sql.shuffle.partitions": "16"})
     docs = with_a_hot_third(spark, lambda n: "ba " * 200)
