@@ -10,7 +10,7 @@ have equal anchors. Neighbouring windows mostly share theirs, and travel togethe
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -19,7 +19,7 @@ from typing import ClassVar, NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumagrade.llm.arrays import Texts, Words, mix, owners, ranges, run_bounds, run_sums, window_hashes
@@ -89,6 +89,21 @@ def with_removed_spans(docs: DataFrame, search: WindowSearch) -> DataFrame:
     return attach(docs, stored(spans)).withColumn("spans", F.coalesce("spans", F.array()))
 
 
+def between_spans(units: Column, part: Callable[[Column, Column, Column], Column]) -> Column:
+    """The list of ``part(units, start, end)`` for the stretches before, between and after a row's ``spans``.
+
+    The last stretch has a null ``end``.
+    """
+    starts = F.array_prepend(F.col("spans.end").cast("array<int>"), 0)
+    ends = F.array_append(F.col("spans.start").cast("array<int>"), F.lit(None))
+
+    def parts(bound: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: part(bound, start, end))
+
+    # As a lambda's variable, the units are worked out once per row and not once per span.
+    return F.transform(F.array(units), parts)[0]
+
+
 def _recurring_anchors(texts: DataFrame, search: WindowSearch) -> DataFrame:
     """Per ``row_key``, its anchors that recur, each with the number of shards that it fills."""
     anchors = map_blocks(texts.drop("doc_id"), partial(_count_anchors, search), "row_key long, anchor long, n long")

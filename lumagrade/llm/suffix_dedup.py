@@ -1,16 +1,14 @@
 """Remove every byte of a long string that occurs twice, found with a suffix array per shard."""
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumagrade.llm.arrays import Texts, bounds_of, eight_bytes, ranges, run_bounds
-from lumagrade.llm.fragments import WindowSearch, with_removed_spans
+from lumagrade.llm.fragments import WindowSearch, between_spans, with_removed_spans
 
 
 def remove_repeated_bytes(
@@ -27,17 +25,22 @@ def remove_repeated_bytes(
     end. A repeated row is a copy like any other, and ids, null or shared, play no part. No rows give no rows.
     """
 
-    @F.udf("binary", useArrow=True)
-    def without(data: bytes, edges: list[int]) -> bytes:
-        kept = [data[start:stop] for start, stop in pairwise([0, *edges, len(data)])][::2]
-        return b"".join(part.decode(errors="ignore").encode() if whole_characters else part for part in kept)
+    def part(data: Column, start: Column, end: Column) -> Column:
+        end = F.coalesce(end, F.length(data))
+        if whole_characters:
+            start, end = _character_edge(data, start, 1), _character_edge(data, end, -1)
+        return F.substring(data, start + 1, end - start).cast("string")
 
     marked = with_removed_spans(docs, _RepeatedBytes(length, max(1, length // 3), shard_size))
     data = F.expr("cast(coalesce(cast(text AS string), '') AS binary)")
-    touched = F.size("spans") > 0
-    edges = F.expr("flatten(transform(spans, span -> array(span.start, span.end)))")
-    cut = without(F.when(touched, data).otherwise(F.lit(b"")), edges)
-    return marked.withColumn("kept_bytes", F.when(touched, cut).otherwise(data))
+    return marked.withColumn("kept_bytes", F.array_join(between_spans(data, part), "").cast("binary"))
+
+
+def _character_edge(data: Column, place: Column, step: int) -> Column:
+    """The nearest place, going by ``step``, whose byte does not continue a UTF-8 character."""
+    places = [place + n_steps * step for n_steps in range(3)]
+    edges = (F.when(~F.substring(data, at + 1, F.lit(1)).between(b"\x80", b"\xbf"), at) for at in places)
+    return F.coalesce(*edges, place + 3 * step)
 
 
 class _RepeatedBytes(WindowSearch):
