@@ -1,19 +1,18 @@
 """Remove the passages that an earlier document already has, located by an Aho-Corasick automaton per shard."""
 
-import re
-from itertools import chain, pairwise
+import string
+from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumagrade.llm.arrays import Words
-from lumagrade.llm.fragments import WindowSearch, with_removed_spans
+from lumagrade.llm.arrays import Words, bounds_of, ranges
+from lumagrade.llm.fragments import WindowSearch, between_spans, with_removed_spans
 
-_WORD_AND_GAP = re.compile(rb"\S+\s*")
 # An automaton searches a state's transitions one by one, so words are spelled in a small alphabet.
 _LETTER_BITS = 6
 
@@ -31,18 +30,15 @@ def remove_repeated_phrases(docs: DataFrame, length: int = 13, shard_size: int =
     comes after all others. No rows give no rows.
     """
 
-    @F.udf("n_words long, kept_text binary", useArrow=True)
-    def without(data: bytes, edges: list[int]) -> tuple[int, bytes | None]:
-        if not len(edges):
-            return len(data.split()), None
-        words = _WORD_AND_GAP.findall(data)
-        kept = [words[start:stop] for start, stop in pairwise([0, *edges, len(words)])][::2]
-        return len(words), b"".join(chain.from_iterable(kept)).rstrip()
+    def part(words: Column, start: Column, end: Column) -> Column:
+        return F.array_join(F.slice(words, start + 1, F.coalesce(end, F.size(words)) - start), "")
 
     marked = with_removed_spans(docs, _RepeatedPhrases(length, max(1, length // 2), shard_size))
     text = F.expr("coalesce(cast(text AS string), '')")
-    cut = without(text.cast("binary"), F.expr("flatten(transform(spans, span -> array(span.start, span.end)))"))
-    return marked.withColumns({"n_words": cut.n_words, "kept_text": F.coalesce(cut.kept_text.cast("string"), text)})
+    words_with_gaps = F.regexp_extract_all(text, F.lit(r"\S+\s*"), 0)
+    cut = F.rtrim(F.array_join(between_spans(words_with_gaps, part), ""), F.lit(string.whitespace))
+    n_words = F.regexp_count(text, F.lit(r"\S+")).cast("long")
+    return marked.withColumns({"n_words": n_words, "kept_text": F.when(F.size("spans") > 0, cut).otherwise(text)})
 
 
 class _RepeatedPhrases(WindowSearch):
@@ -53,7 +49,7 @@ class _RepeatedPhrases(WindowSearch):
         """Compile the shard's confirmed phrases, and label each occurrence that the automaton finds by its phrase."""
         words = units.numbers()
         labels = np.arange(len(words))
-        phrases = self._confirmed(words, starts, doc_ids)
+        phrases = self._confirmed(words, *self._distinct_windows(fragments, units, doc_ids))
         if len(phrases):
             spelled, width = _spell(words)
             automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
@@ -69,7 +65,16 @@ class _RepeatedPhrases(WindowSearch):
         np.minimum.at(earliest, labels, doc_ids)
         return doc_ids > earliest[labels]
 
-    def _confirmed(self, words: np.ndarray, starts: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    def _distinct_windows(self, fragments: pa.Array, units: Words, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per window of one copy of each fragment: its start, its document, and whether another has the fragment."""
+        n_windows = np.diff(units.bounds) - self.length + 1
+        holders, copy_of = doc_ids[bounds_of(n_windows)[:-1]], fragments.dictionary_encode().indices.to_numpy()
+        firsts = np.unique(copy_of, return_index=True)[1]
+        copied = np.bincount(copy_of, holders != holders[firsts][copy_of]) > 0
+        sizes = n_windows[firsts]
+        return ranges(units.bounds[firsts], sizes), np.repeat(holders[firsts], sizes), np.repeat(copied, sizes)
+
+    def _confirmed(self, words: np.ndarray, starts: np.ndarray, doc_ids: np.ndarray, copied: np.ndarray) -> np.ndarray:
         """One start of each phrase that, word for word, is in more than one document."""
         windows = sliding_window_view(words, self.length)[starts]
         kind = pa.binary(self.length * words.itemsize)
@@ -77,7 +82,7 @@ class _RepeatedPhrases(WindowSearch):
         phrases = keys.dictionary_encode().indices.to_numpy()
         sample = np.empty(phrases.max() + 1, np.int64)
         sample[phrases] = np.arange(len(phrases))
-        elsewhere = doc_ids != doc_ids[sample[phrases]]
+        elsewhere = copied | (doc_ids != doc_ids[sample[phrases]])
         return starts[sample[np.flatnonzero(np.bincount(phrases[elsewhere]))]]
 
 
