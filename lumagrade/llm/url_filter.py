@@ -1,7 +1,8 @@
 """Allow or block URLs by any number of rules, running only the few regular expressions that can match.
 
 A *token* is a run of ASCII letters and digits. Every rule is filed under the one of its whole tokens
-that the fewest URLs have, and each URL fetches the rules of its own tokens with an equi-join.
+that the fewest URLs have, and each URL fetches the rules of its own tokens with an equi-join. Tokens that
+no rule has are dropped where they lie, by a Bloom filter of a fixed size.
 """
 
 import string
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumagrade.llm.corpus import stored
-from lumagrade.operators.joins import lookup
+from lumagrade.operators.joins import lookup, possibly_among
 
 # Every URL has this token, for the rules that have no whole token of their own.
 _ANY_TOKEN = ""
@@ -36,7 +37,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     own_tokens = F.regexp_extract_all(_lower("url"), F.lit("[a-z0-9]+"), 0)
     tokens = urls.withColumn("token", F.explode(F.array_union(own_tokens, F.lit([_ANY_TOKEN]))))
 
-    candidates = tokens.join(stored(rule_index(rules, tokens)), "token")
+    index = stored(rule_index(rules, tokens))
+    candidates = possibly_among(tokens, index, "token").join(index, "token")
     subject = F.when(F.col("kind") == "site", F.concat(_host(), _path())).otherwise(_lower("url"))
     strongest = F.expr("max(struct(kind, length(rule), verdict, rule)) AS winner")
     winners = candidates.where(F.regexp_like(subject, "regex")).groupBy("url").agg(strongest)
@@ -58,7 +60,7 @@ def rule_index(rules: DataFrame, tokens: DataFrame) -> DataFrame:
     whole_tokens = F.regexp_extract_all(framed, F.lit(r"(?<![a-z0-9*])[a-z0-9]++(?!\*)"), 0)
     choices = usable.withColumn("token", F.explode_outer(whole_tokens)).fillna({"token": _ANY_TOKEN})
 
-    counted = lookup(choices, tokens.groupBy("token").count(), "token", "left")
+    counted = lookup(choices, possibly_among(tokens, choices, "token").groupBy("token").count(), "token", "left")
     filed = counted.groupBy(*key).agg(F.expr("min(struct(coalesce(count, 0), token)).token AS token"))
     return filed.withColumn("regex", F.when(is_site, _site_regex()).otherwise(_pattern_regex()))
 
