@@ -29,6 +29,7 @@ __all__ = [
     "sort_images_by_class",
     "export_class_folders",
     "merge_regrades_into_layout",
+    "compact_layout",
     "crop_resize_dataset",
 ]
 
@@ -118,6 +119,16 @@ def merge_regrades_into_layout(
     return merged.selectExpr("id_code", "old_diagnosis", "diagnosis", action)
 
 
+def compact_layout(spark: SparkSession, path: str, photographs_per_part: int = PHOTOGRAPHS_PER_PART) -> DataFrame:
+    """Merge the small parts that regrades leave in a class layout, and count each class's photographs and parts."""
+    layout = ClassLayout(spark, path, photographs_per_part)
+    if not layout.exists():
+        raise FileNotFoundError(f"there is no class layout at {path}")
+    layout.compact()
+    sizes = layout.index().groupBy("diagnosis", "part").count().groupBy("diagnosis")
+    return sizes.agg(F.sum("count").alias("n_photographs"), F.count("*").alias("n_parts"))
+
+
 def crop_resize_dataset(
     spark: SparkSession, tables: str, out: str | None = None, size: int = IMAGE_SIZE, tolerance: int = DARK_TOLERANCE
 ) -> DataFrame:
