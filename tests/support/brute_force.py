@@ -196,11 +196,11 @@ def accuracy(rows: list[dict]) -> float:
     return sum(row["label"] == row["prediction"] for row in rows) / len(rows)
 
 
-def exact_minimum(features: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+def exact_minimum(features: np.ndarray, labels: np.ndarray, strength: float = 0.005) -> tuple[float, np.ndarray]:
     """A balanced head's objective and each row's label probability at the minimum, by damped Newton steps."""
     inputs, targets = np.c_[features, np.ones(len(features))], labels[:, None] == np.unique(labels)
     share = targets @ (1 / targets.sum(axis=0)) / targets.shape[1]
-    penalty = np.tile([0.01] * features.shape[1] + [0], targets.shape[1])
+    penalty = np.tile([2 * strength] * features.shape[1] + [0], targets.shape[1])
     flat, squares = np.zeros(len(penalty)), share[:, None, None] * inputs[:, :, None] * inputs[:, None, :]
     for _ in range(300):
         p = softmax(inputs @ flat.reshape(-1, inputs.shape[1]).T)
