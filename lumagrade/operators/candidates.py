@@ -4,6 +4,7 @@ A model says how it starts, how it learns for one epoch and how it scores a batc
 balancing the classes, measuring, saving, stopping and resuming are the same for all.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple, Protocol
@@ -112,17 +113,34 @@ class TrainedModel:
     model: Candidate
     weights: Weights
 
+    def logits(self, features: np.ndarray) -> np.ndarray:
+        """Inside a task: a row of logits for each row of features, as the frozen network gives them."""
+        return self.model.logits(self.weights, _whiten(features, self.weights[WHITENING]))
+
     def grade(self, rows: DataFrame) -> DataFrame:
         """Replace ``features``, as the frozen network gives them, by ``logits`` and the ``prediction``."""
 
         @F.arrow_udf("array<double>")
         def logits(features: pa.Array) -> pa.Array:
-            return as_lists(self.model.logits(self.weights, _whiten(features, self.weights[WHITENING])))
+            return as_lists(self.logits(_matrix(features)))
 
         ship_package(rows.sparkSession)
         return rows.withColumn("logits", logits("features")).withColumn("prediction", argmax("logits")).drop("features")
 
 
+@dataclass(frozen=True)
+class Ensemble:
+    """Trained models of the kind ``name``, such as one per fold, that decide by their mean probabilities."""
+
+    name: str
+    members: Sequence[TrainedModel]
+
+    def logits(self, features: np.ndarray) -> np.ndarray:
+        """Inside a task: the logarithms of the mean probabilities, a row for each row of features."""
+        own = np.stack([member.logits(features) for member in self.members])
+        return np.logaddexp.reduce(own - np.logaddexp.reduce(own, axis=2, keepdims=True)) - np.log(len(own))
+
+
 @dataclass(frozen=True)
 class CandidateTrainer:
     """What ``run_epochs`` needs for a ``Candidate``.
@@ -148,7 +166,7 @@ class CandidateTrainer:
 
         @F.arrow_udf("array<double>")
         def whitened(features: pa.Array) -> pa.Array:
-            return as_lists(_whiten(features, whitening))
+            return as_lists(_whiten(_matrix(features), whitening))
 
         ship_package(self.draws.sparkSession)
         draws = self.draws.where(F.col("epoch") == epoch).select("position", "label", "features")
@@ -164,9 +182,12 @@ class CandidateTrainer:
         return Scores(*graded.agg(F.avg(cross_entropy("logits", "label", self.n_classes)), accuracy("label")).first())
 
 
-def _whiten(features: pa.Array, whitening: np.ndarray) -> np.ndarray:
-    matrix = features.flatten().to_numpy().reshape(len(features), -1).astype(np.float64)
-    return matrix @ whitening[:-1, :-1] + whitening[-1, :-1]
+def _matrix(features: pa.Array) -> np.ndarray:
+    return features.flatten().to_numpy().reshape(len(features), -1)
+
+
+def _whiten(features: np.ndarray, whitening: np.ndarray) -> np.ndarray:
+    return features.astype(np.float64) @ whitening[:-1, :-1] + whitening[-1, :-1]
 
 
 def _as_saved(weights: Weights) -> Weights:

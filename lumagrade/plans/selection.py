@@ -1,29 +1,37 @@
-"""Train several models on one split, and choose among them by their held-out accuracy."""
+"""Train several models on one split or on folds, choose among them by held-out accuracy, and grade with the choice."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from statistics import fmean
 
 import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumagrade.operators.candidates import Candidate, CandidateTrainer, DenseHead, LinearHead, TrainedModel
+from lumagrade.operators.candidates import Candidate, CandidateTrainer, DenseHead, Ensemble, LinearHead, TrainedModel
 from lumagrade.operators.epochs import Schedule, TrainingRun, run_epochs
 from lumagrade.operators.heads import whitenings
 from lumagrade.operators.images import RASTERS
 from lumagrade.operators.joins import append_tagged
 from lumagrade.operators.labels import is_graded
-from lumagrade.operators.sampling import BalancedSampler, split_exact
-from lumagrade.operators.scoring import load_stem
+from lumagrade.operators.metrics import SCORE_DECIMALS
+from lumagrade.operators.sampling import BalancedSampler, split_exact, with_folds
+from lumagrade.operators.scoring import NetworkGrader, load_stem
+from lumagrade.operators.stores import TEST_STORE
+from lumagrade.operators.trunks import open_trunk
 from lumagrade.plans.inputs import sound_rasters
+from lumagrade.plans.scoring import submit_grades
 from lumagrade.runtime import output_folder, pack, spread
-from lumagrade.settings import N_GRADES, SEED, STOP_LOOKBACK
-from lumagrade.sources.checkpoints import reload_checkpoint, save_checkpoint, saved_networks
-from lumagrade.sources.outputs import RunFolder
+from lumagrade.settings import N_FOLDS, N_GRADES, SEED, STOP_LOOKBACK
+from lumagrade.sources.checkpoints import CheckpointError, reload_checkpoint, save_checkpoint, saved_networks
+from lumagrade.sources.outputs import RunFolder, current_version
+from lumagrade.sources.tables import table_path
 
-__all__ = ["train_candidate_models"]
+__all__ = ["train_candidate_models", "cross_validate_candidates", "write_chosen_submission", "submit_chosen_model"]
+
+STANDARD_MODELS = {"linear": LinearHead(), "dense": DenseHead()}
 
 
 @dataclass(frozen=True)
@@ -44,6 +52,24 @@ class Selection:
         return TrainedModel(self.models[name], reload_checkpoint(run.spark, run.best_checkpoint))
 
 
+@dataclass(frozen=True)
+class FoldSelection:
+    """The ``Selection`` of each of some ``folds``, all among the same ``models``."""
+
+    models: Mapping[str, Candidate]
+    folds: dict[int, Selection]
+
+    def accuracy(self, name: str) -> float:
+        """The mean of a model's best held-out accuracy over the folds that hold rows."""
+        scores = (selection.runs[name].best["val_metric"] for selection in self.folds.values())
+        return fmean(score for score in scores if score is not None)
+
+    @property
+    def chosen(self) -> str:
+        """The model with the highest ``accuracy``; on a tie the one that was named first."""
+        return max(self.models, key=lambda name: round(self.accuracy(name), SCORE_DECIMALS))
+
+
 def select_model(
     folder: RunFolder,
     samples: DataFrame,
@@ -75,9 +101,7 @@ def select_model(
         trainer = CandidateTrainer(models[name], draws, facts["n_train"], validation, whitening, schedule, n_classes)
         return run_epochs(TrainingRun(folder.spark, folder / f"models/{name}", schedule, name=name), trainer)
 
-    with ThreadPoolExecutor() as threads:
-        started = {name: threads.submit(inheritable_thread_target(folder.spark)(train), name) for name in models}
-    selection = Selection(models, {name: run.result() for name, run in started.items()})
+    selection = Selection(models, _side_by_side(folder.spark, train, models))
     curves = {name: run.history_table() for name, run in selection.runs.items()}
     folder.table("history", lambda: append_tagged(curves, "model").coalesce(1))
     if not folder.has("best"):
@@ -85,6 +109,46 @@ def select_model(
     return selection
 
 
+def select_over_folds(
+    folder: RunFolder,
+    samples: DataFrame,
+    key: str,
+    models: Mapping[str, Candidate],
+    schedule: Schedule,
+    n_folds: int = N_FOLDS,
+    n_classes: int = N_GRADES,
+) -> FoldSelection:
+    """``select_model`` in ``<folder>/fold_<k>`` with each ``fold`` of the ``samples`` held out.
+
+    A fold's whitening and draws come from its training rows alone. ``<folder>/best`` gets the chosen
+    model's best epoch of every fold, as one checkpoint whose tensors have the fold as their first axis.
+    """
+
+    def select_without(fold: int) -> Selection:
+        split = samples.withColumn("split", F.when(F.col("fold") == fold, "val").otherwise("train")).drop("fold")
+        own = RunFolder(folder.spark, folder / f"fold_{fold}", {"n_folds": n_folds})
+        return select_model(own, split, key, models, schedule, n_classes)
+
+    selection = FoldSelection(models, _side_by_side(folder.spark, select_without, range(1, n_folds + 1)))
+    if not folder.has("best"):
+        members = [fold.best_model(selection.chosen).weights for fold in selection.folds.values()]
+        stacked = {tensor: np.stack([weights[tensor] for weights in members]) for tensor in members[0]}
+        save_checkpoint(folder.spark, folder / "best", stacked, selection.chosen, {"n_folds": n_folds})
+    return selection
+
+
+def load_chosen_model(spark: SparkSession, path: str, models: Mapping[str, Candidate] = STANDARD_MODELS) -> Ensemble:
+    """Load the ``best`` of ``select_model`` or ``select_over_folds``, given the ``models`` that it chose among."""
+    if (version := current_version(spark, path)) is None:
+        raise CheckpointError(f"no model was chosen at {path}")
+    if (name := version.facts["checkpoint_name"]) not in models:
+        raise CheckpointError(f"'{name}' was chosen, which is not among the models {', '.join(models)}")
+    members = [weights := reload_checkpoint(spark, version.folder)]
+    if "n_folds" in version.facts:
+        members = [dict(zip(weights, tensors)) for tensors in zip(*weights.values())]
+    return Ensemble(name, [TrainedModel(models[name], own) for own in members])
+
+
 def train_candidate_models(
     spark: SparkSession,
     tables: str,
@@ -98,15 +162,10 @@ def train_candidate_models(
     They learn from the stem's features of the graded rasters, of which a fifth is held out. Every raster is
     graded by each model's best epoch. See ``select_model`` for what is written to ``out``.
     """
-    models = models or {"linear": LinearHead(), "dense": DenseHead()}
+    models = models or STANDARD_MODELS
     schedule = Schedule(epochs, seed=seed, lookback=STOP_LOOKBACK)
     folder = RunFolder(spark, output_folder(spark, out), {"tables": tables, "models": list(models)} | asdict(schedule))
-
-    def extract_features() -> DataFrame:
-        graded = sound_rasters(spark, tables, "diagnosis").where(is_graded()).withColumnRenamed("diagnosis", "label")
-        return pack(load_stem(saved_networks(spark, tables)).features(spread(graded), RASTERS))
-
-    samples = split_exact(folder.table("features", extract_features), "raster_id", seed=seed)
+    samples = split_exact(_graded_features(folder, tables), "raster_id", seed=seed)
     selection = select_model(folder, samples, "raster_id", models, schedule)
 
     def report(name: str, run: TrainingRun) -> DataFrame:
@@ -116,3 +175,98 @@ def train_candidate_models(
         return graded.withColumns(outcome | {"chosen": F.lit(name == selection.chosen)})
 
     return append_tagged({name: report(name, run) for name, run in selection.runs.items()}, "model")
+
+
+def cross_validate_candidates(
+    spark: SparkSession,
+    tables: str,
+    out: str | None = None,
+    models: Mapping[str, Candidate] | None = None,
+    n_folds: int = N_FOLDS,
+    epochs: int = 5,
+    seed: int = SEED,
+) -> DataFrame:
+    """Cross-validate a linear and a dense head, or any ``models``, and mark the one that is most accurate on average.
+
+    One held-out fifth can favour a model by luck; here every graded raster is held out once. Each model grades
+    it with the best epoch of the stratified fold that never saw it. See ``select_over_folds`` for what is written
+    to ``out``. Started again on the same ``out``, the job repeats no finished epoch.
+    """
+    models = models or STANDARD_MODELS
+    schedule = Schedule(epochs, seed=seed, lookback=STOP_LOOKBACK)
+    settings = {"tables": tables, "models": list(models), "n_folds": n_folds} | asdict(schedule)
+    folder = RunFolder(spark, output_folder(spark, out), settings)
+
+    def deal() -> DataFrame:
+        return with_folds(_graded_features(folder, tables), "raster_id", "label", n_folds, seed)
+
+    samples = folder.table("folds", deal, ["fold"])
+    selection = select_over_folds(folder, samples, "raster_id", models, schedule, n_folds)
+
+    def held_out(name: str, fold: int) -> DataFrame:
+        own = selection.folds[fold]
+        graded = own.best_model(name).grade(samples.where(F.col("fold") == fold))
+        best_epoch = F.lit(own.runs[name].best["epoch"]).alias("best_epoch")
+        return graded.select("raster_id", "label", "prediction", best_epoch)
+
+    def report(name: str) -> DataFrame:
+        outcome = {"cv_accuracy": F.lit(selection.accuracy(name)), "chosen": F.lit(name == selection.chosen)}
+        return append_tagged({fold: held_out(name, fold) for fold in selection.folds}, "fold").withColumns(outcome)
+
+    return folder.table("predictions", lambda: append_tagged(_side_by_side(spark, report, models), "model"))
+
+
+def write_chosen_submission(
+    spark: SparkSession,
+    manifest: str,
+    images: str,
+    network: str,
+    chosen: str,
+    target: str,
+    folder: str = "",
+    models: Mapping[str, Candidate] | None = None,
+    strict: bool = False,
+    single_file: bool = False,
+) -> DataFrame:
+    """Write the submission CSV with the model that a choice among candidates saved, and name that ``model``.
+
+    ``chosen`` is the ``best`` of ``train_candidate_models`` or ``cross_validate_candidates``, whose folds'
+    probabilities are averaged. ``network`` holds the checkpoint ``pretrained`` that they were trained on; it runs
+    once per photograph, however many folds there are. The rest is as for ``write_submission``.
+    """
+    ensemble = load_chosen_model(spark, chosen, models or STANDARD_MODELS)
+    stem = open_trunk(spark, network, "pretrained", "stem").network
+    grader = NetworkGrader(lambda batch: ensemble.logits(stem(batch)))
+    grades = submit_grades(spark, manifest, images, grader, target, folder, strict, single_file)
+    return grades.withColumn("model", F.lit(ensemble.name))
+
+
+def submit_chosen_model(
+    spark: SparkSession, tables: str, out: str | None = None, n_folds: int = N_FOLDS, epochs: int = 5, seed: int = SEED
+) -> DataFrame:
+    """Choose a head by cross-validation, and grade the test manifest with all of its folds together.
+
+    What ``cross_validate_candidates`` has finished in the same ``out`` is not done again.
+    """
+    out = output_folder(spark, out)
+    cross_validate_candidates(spark, tables, out, n_folds=n_folds, epochs=epochs, seed=seed)
+    manifest, images, network = (table_path(tables, name) for name in ("test_manifest", "input_files", "checkpoints"))
+    return write_chosen_submission(spark, manifest, images, network, f"{out}/best", out, TEST_STORE)
+
+
+def _graded_features(folder: RunFolder, tables: str) -> DataFrame:
+    """The stem's features of the graded rasters, which only a first attempt computes."""
+
+    def extract() -> DataFrame:
+        graded = sound_rasters(folder.spark, tables, "diagnosis").where(is_graded())
+        stem = load_stem(saved_networks(folder.spark, tables))
+        return pack(stem.features(spread(graded.withColumnRenamed("diagnosis", "label")), RASTERS))
+
+    return folder.table("features", extract)
+
+
+def _side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> dict:
+    """The result of ``work`` per item, with all their Spark jobs sharing the cluster."""
+    with ThreadPoolExecutor() as threads:
+        started = {item: threads.submit(inheritable_thread_target(spark)(work), item) for item in items}
+    return {item: outcome.result() for item, outcome in started.items()}

@@ -6,13 +6,23 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lumagrade.operators.candidates import DenseHead, LinearHead, TrainedModel
+from lumagrade.operators.candidates import WHITENING, DenseHead, Ensemble, LinearHead, TrainedModel
 from lumagrade.operators.epochs import Schedule
-from lumagrade.plans.selection import select_model, train_candidate_models
-from lumagrade.sources.checkpoints import reload_checkpoint
+from lumagrade.operators.images import PNG_FILES
+from lumagrade.operators.scoring import load_stem
+from lumagrade.plans.inputs import image_store
+from lumagrade.plans.selection import (
+    cross_validate_candidates,
+    load_chosen_model,
+    select_model,
+    select_over_folds,
+    submit_chosen_model,
+    train_candidate_models,
+)
+from lumagrade.sources.checkpoints import CheckpointError, reload_checkpoint, saved_networks
 from lumagrade.sources.outputs import RunFolder, current_version, read_published
 from tests.support import brute_force
-from tests.support.compare import keyed, rows_of
+from tests.support.compare import csv_lines, keyed, rows_of, table_rows
 from tests.support.stops import Stopped, stop_at
 
 
@@ -82,3 +92,58 @@ def test_a_users_own_model_is_trained_and_a_tie_goes_to_the_first(spark, tmp_pat
     first, second = selection.runs["a"].history
     assert selection.chosen == "z" and first["val_metric"] > 0.9 and second["val_loss"] < first["val_loss"]
     assert (first["saved"], second["saved"]) == (True, False)
+
+    (member,) = load_chosen_model(spark, f"{tmp_path}/best", models).members
+    np.testing.assert_equal(member.weights, selection.best_model().weights)
+    with pytest.raises(CheckpointError, match="'z' was chosen"):
+        load_chosen_model(spark, f"{tmp_path}/best")
+    with pytest.raises(CheckpointError, match="no model"):
+        load_chosen_model(spark, f"{tmp_path}/nothing")
+
+
+def test_an_ensemble_averages_probabilities_and_not_logits():
+    def constant(*bias):
+        return TrainedModel(LinearHead(), {"fc.weight": np.zeros((2, 1)), "fc.bias": bias, WHITENING: np.eye(2)})
+
+    ensemble = Ensemble("linear", [constant(5000, 0), constant(0, np.log(9)), constant(7, 7 + np.log(9))])
+    assert np.exp(ensemble.logits(np.ones((1, 1)))[0]) == pytest.approx([0.4, 0.6])
+
+
+def test_no_fold_learns_from_its_own_rows_and_an_empty_one_has_no_say(spark, tmp_path):
+    # The two folds have opposite labels, so a model that saw only the other one is always wrong.
+    columns = ["int(id % 2 + 1) AS fold", "int(id % 4 IN (0, 3)) AS label", "array(double(id % 4 < 2)) AS features"]
+    samples = spark.range(400, numPartitions=1).selectExpr("id", *columns)
+    folder, models = RunFolder(spark, str(tmp_path), {}), {"linear": LinearHead()}
+    selection = select_over_folds(folder, samples, "id", models, Schedule(1), n_folds=3, n_classes=2)
+    epochs = [fold.runs["linear"].best for fold in selection.folds.values()]
+    assert [epoch["val_metric"] for epoch in epochs] == [0, 0, None] and selection.accuracy("linear") == 0
+    members = load_chosen_model(spark, f"{tmp_path}/best").members
+    assert [member.logits(np.ones((1, 1))).argmax() for member in members[:2]] == [0, 1]
+
+
+def test_the_model_that_wins_over_the_folds_writes_the_submission(spark, learnable_tables, tmp_path):
+    given, options = (learnable_tables, str(tmp_path)), {"n_folds": 3, "epochs": 2}
+    rows = rows_of(cross_validate_candidates(spark, *given, **options))
+    grades, means = brute_force.raster_grades(learnable_tables), {}
+    for name in ("linear", "dense"):
+        own = [row for row in rows if row["model"] == name]
+        assert sorted((row["raster_id"], row["label"]) for row in own) == sorted(grades.items())
+        means[name] = np.mean([brute_force.accuracy([row for row in own if row["fold"] == k]) for k in (1, 2, 3)])
+        assert own[0]["cv_accuracy"] == pytest.approx(means[name]) and means[name] >= 0.6
+    (chosen,) = {row["model"] for row in rows if row["chosen"]}
+    assert chosen == max(means, key=means.get)
+
+    with stop_at(DenseHead, "train"), stop_at(LinearHead, "train"):
+        lines = rows_of(submit_chosen_model(spark, *given, **options).orderBy("row_no"))
+    assert len(lines) == len(table_rows(learnable_tables, "test_manifest")) and lines[0]["model"] == chosen
+    stem = load_stem(saved_networks(spark, learnable_tables))
+    features = keyed(stem.features(image_store(spark, learnable_tables, "test_images"), PNG_FILES), "id_code")
+    scored = [line for line in lines if line["status"] == "scored"]
+    inputs = np.array([features[line["id_code"]]["features"] for line in scored])
+    saved = (current_version(spark, f"{tmp_path}/fold_{k}/models/{chosen}/best").folder for k in (1, 2, 3))
+    model = {"linear": LinearHead(), "dense": DenseHead()}[chosen]
+    members = [TrainedModel(model, reload_checkpoint(spark, folder)) for folder in saved]
+    chances = np.mean([brute_force.softmax(member.logits(inputs)) for member in members], axis=0)
+    assert [line["confidence"] for line in scored] == pytest.approx(chances.max(axis=1), abs=1e-3)
+    written = csv_lines(current_version(spark, f"{tmp_path}/submission").folder, ["id_code", "diagnosis"])
+    assert written == [[line["id_code"], str(grade)] for line, grade in zip(scored, chances.argmax(axis=1))]
