@@ -4,21 +4,30 @@ A row's *terms* are its words and its ordered pairs of adjacent words. They are
 so the model has a fixed size however many different pairs there are, and no dictionary is built or joined.
 """
 
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumagrade.functions.scores import threshold
+from lumagrade.functions.scores import sigmoid, threshold
+from lumagrade.operators.heads import as_lists
+from lumagrade.operators.labels import class_sizes
+from lumagrade.runtime import ship_package
 
 # Of the terms that share a weight, nearly all are so rare that the penalty would keep their own near 0.
 N_WEIGHTS = 1 << 20
 
 # A pair is one number, with its first word in the high half. Padding is no word and parts its neighbours.
 _PAIRS = "transform(tokens, (token, i) -> if(get(tokens, i - 1) * token > 0, get(tokens, i - 1) << 32 | token, 0L))"
-_TERMS = f"SELECT *, array_remove(concat(tokens, {_PAIRS}), 0L) AS _terms FROM __THIS__"
+_ROW_TERMS = f"array_remove(concat(tokens, {_PAIRS}), 0L)"
+_TERMS = f"SELECT *, {_ROW_TERMS} AS _terms FROM __THIS__"
+_MAX_BROADCAST_BYTES = 512 << 20
 
 
 def fit_word_order_model(
@@ -52,3 +61,50 @@ def with_word_order_predictions(rows: DataFrame, model: PipelineModel) -> DataFr
     probability = vector_to_array(F.col("_chances"))[1]
     scored = model.transform(rows).select(*rows.drop("tokens").columns, probability.alias("probability"))
     return scored.withColumn("prediction", threshold(F.col("probability")))
+
+
+def probabilities_of_each(spark: SparkSession, models: Sequence[PipelineModel]) -> Column:
+    """For valid ``tokens``, the list of each model's probability of label 1. The models have equally many weights.
+
+    A row is hashed once for all models, and costs a look-up per term. MLlib would walk through all of
+    a sparse model's weights for every row.
+    """
+    regressions = [model.stages[-1] for model in models]
+    n_weights = regressions[0].numFeatures
+    if 8 * n_weights * len(models) > _MAX_BROADCAST_BYTES:
+        raise ValueError(f"{len(models)} models of {n_weights} weights are too large to send to every task")
+    weights = spark.sparkContext.broadcast(np.column_stack([own.coefficients.toArray() for own in regressions]))
+    biases = np.array([own.intercept for own in regressions])
+
+    @F.arrow_udf("array<double>")
+    def logits(places: pa.Array) -> pa.Array:
+        row = np.repeat(np.arange(len(places)), places.value_lengths())
+        per_term = weights.value.take(places.flatten().to_numpy(), axis=0)
+        return as_lists(np.column_stack([np.bincount(row, own, len(places)) for own in per_term.T]) + biases)
+
+    ship_package(spark)
+    # ``hash`` is the function that ``HashingTF`` applies to a number.
+    return F.transform(logits(F.expr(f"transform({_ROW_TERMS}, term -> pmod(hash(term), {n_weights}))")), sigmoid)
+
+
+def term_log_odds(rows: DataFrame) -> DataFrame:
+    """Per ``word`` and ``next_word``, which is null for a word alone: the rows of each label that hold the term.
+
+    ``rows`` hold valid ``tokens`` and a ``label`` of 0 or 1. ``log_odds_ratio`` compares the term's odds
+    among the positive rows with those among the negative ones, with half a row added to every count.
+    """
+
+    def log_odds(holding: str, n_rows: int) -> Column:
+        return F.ln((F.col(holding) + 0.5) / (n_rows - F.col(holding) + 0.5))
+
+    sizes = class_sizes(rows, "label")
+    terms = rows.selectExpr("label", f"explode(array_distinct({_ROW_TERMS})) AS term")
+    counts = terms.groupBy("term").agg(F.sum("label").alias("n_positive"), F.expr("sum(1 - label) AS n_negative"))
+    ratio = log_odds("n_positive", sizes.get(1, 0)) - log_odds("n_negative", sizes.get(0, 0))
+    return counts.select(
+        F.expr("if(term >> 32 = 0, term, term >> 32) AS word"),
+        F.expr(f"if(term >> 32 = 0, NULL, term % {1 << 32}) AS next_word"),
+        "n_positive",
+        "n_negative",
+        ratio.alias("log_odds_ratio"),
+    )

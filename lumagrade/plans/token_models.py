@@ -1,4 +1,4 @@
-"""Train a single yes/no classifier on token rows. Rows with bad tokens or labels go to ``set_aside`` with a reason."""
+"""Train yes/no classifiers on token rows. Rows with bad tokens or labels go to ``set_aside`` with a reason."""
 
 from dataclasses import asdict
 from functools import partial
@@ -10,24 +10,49 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumagrade.functions.scores import mean_in_order, threshold
 from lumagrade.operators.descent import descend, even_rounds
 from lumagrade.operators.epochs import Schedule
 from lumagrade.operators.heads import binary_losses, head_matrix, head_weights, whitenings
-from lumagrade.operators.metrics import class_outcomes, macro_f1
+from lumagrade.operators.metrics import class_outcomes, macro_f1, sweep_thresholds, threshold_rank
 from lumagrade.operators.ordering import RandomOrder
-from lumagrade.operators.sampling import with_folds
+from lumagrade.operators.sampling import fold_views, with_folds
 from lumagrade.operators.sequences import WordVectors, binary_labelled, token_fault
-from lumagrade.operators.word_order import N_WEIGHTS, fit_word_order_model, with_word_order_predictions
+from lumagrade.operators.word_order import (
+    N_WEIGHTS,
+    fit_word_order_model,
+    probabilities_of_each,
+    term_log_odds,
+    with_word_order_predictions,
+)
 from lumagrade.plans.fitting import publish_objectives
 from lumagrade.runtime import output_folder
 from lumagrade.settings import BATCH_SIZE, LEARNING_RATE, N_FOLDS, ROUNDS_PER_EPOCH, SEED, STEPS_PER_AVERAGE
 from lumagrade.sources.checkpoints import save_checkpoint
-from lumagrade.sources.outputs import RunFolder, commit, current_version, next_folder, publish
+from lumagrade.sources.outputs import RunFolder, commit, current_version, next_folder, publish, publish_csv
 from lumagrade.sources.tables import SCHEMAS, read_table, table_path
 
-__all__ = ["train_on_token_rows", "train_word_order_classifier", "score_token_rows", "train_carried_weights"]
+__all__ = [
+    "telling_terms",
+    "train_on_token_rows",
+    "train_word_order_classifier",
+    "score_token_rows",
+    "cross_validate_token_rows",
+    "cross_validate_word_order",
+    "train_carried_weights",
+]
 
 _WORD_ORDER_PENALTY = 5e-5
+# Fewer than a single model has, because every task holds the weights of all folds.
+_WEIGHTS_PER_FOLD = 1 << 18
+
+
+def telling_terms(spark: SparkSession, tables: str) -> DataFrame:
+    """Count the positive and negative rows that hold each word and each pair of adjacent words.
+
+    A term with extreme odds may give the label away, and the number of terms says how many weights a model needs.
+    """
+    return term_log_odds(binary_labelled(read_table(spark, tables, "train_sequences")).where(token_fault().isNull()))
 
 
 def train_on_token_rows(
@@ -77,6 +102,73 @@ def score_token_rows(spark: SparkSession, rows: str, model: str, target: str) ->
     return publish(scored, f"{target}/predictions")
 
 
+def cross_validate_token_rows(
+    spark: SparkSession,
+    rows: str,
+    test: str,
+    target: str,
+    n_folds: int = N_FOLDS,
+    penalty: float = _WORD_ORDER_PENALTY,
+    seed: int = SEED,
+    n_weights: int = _WEIGHTS_PER_FOLD,
+    cut: float | None = None,
+    single_file: bool = False,
+) -> DataFrame:
+    """Fit a word-order classifier per stratified fold of ``rows``, and submit the mean probabilities for ``test``.
+
+    Both are Parquet tables of ``row_no`` and ``tokens``, the first with a ``label`` and the second with a ``qid``.
+    A test row is predicted 1 above ``cut``. By default that is the lowest hundredth with the best macro-F1 over
+    the labelled rows, each scored by the fold that never saw it.
+
+    Under ``target``, ``held_out`` gets those scores, ``thresholds`` the macro-F1 of every hundredth, ``submission``
+    the CSV and ``test_set_aside`` the test rows with bad tokens or no id. Each ``fold_<k>`` is a model for
+    ``score_token_rows``. Started again, also with another ``test`` or ``cut``, the job fits no fold twice.
+    """
+    settings = {"rows": rows, "n_folds": n_folds, "penalty": penalty, "seed": seed, "n_weights": n_weights}
+    run = RunFolder(spark, target, settings)
+
+    def deal() -> DataFrame:
+        usable = _usable(spark.read.schema(SCHEMAS["train_sequences"]).parquet(rows), target)
+        return with_folds(usable, "row_no", "label", n_folds, seed)
+
+    def model_without(fold: int) -> PipelineModel:
+        if not run.has(name := f"fold_{fold}"):
+            model, objectives = fit_word_order_model(fold_views(folded, fold)[0], penalty, n_weights)
+            model.save(folder := next_folder(spark, run / name))
+            commit(spark, folder, {"objectives": objectives})
+        return PipelineModel.load(current_version(spark, run / name).folder)
+
+    def score_held_out() -> DataFrame:
+        return folded.select("row_no", "label", "fold", probabilities[F.col("fold") - 1].alias("probability"))
+
+    folded = run.table("folds", deal, ["fold"])
+    probabilities = probabilities_of_each(spark, [model_without(fold) for fold in range(1, n_folds + 1)])
+    thresholds = run.table("thresholds", lambda: _thresholds(run.table("held_out", score_held_out)))
+    if cut is None:
+        cut = thresholds.where("is_best").first().threshold_pct / 100
+
+    status = F.coalesce(token_fault(), F.when(F.isnull("qid"), "no_id"))
+    checked = spark.read.schema(SCHEMAS["test_sequences"]).parquet(test).withColumn("status", status)
+    publish(checked.where("status IS NOT NULL"), run / "test_set_aside")
+    decided = (
+        checked.where("status IS NULL")
+        .select("row_no", "qid", probabilities.alias("fold_probabilities"))
+        .withColumn("probability", mean_in_order([F.col("fold_probabilities")[k] for k in range(n_folds)]))
+        .withColumns({"cut": F.lit(float(cut)), "prediction": threshold(F.col("probability"), cut)})
+    )
+    predictions = publish(decided, run / "predictions")
+    publish_csv(predictions, run / "submission", ["qid", "prediction"], ["row_no"], single_file=single_file)
+    return predictions
+
+
+def cross_validate_word_order(
+    spark: SparkSession, tables: str, out: str | None = None, n_folds: int = N_FOLDS, seed: int = SEED
+) -> DataFrame:
+    """Cross-validate on the words and word pairs of the labelled token rows, and submit the folds' mean decisions."""
+    rows, test = (table_path(tables, name) for name in ("train_sequences", "test_sequences"))
+    return cross_validate_token_rows(spark, rows, test, output_folder(spark, out), n_folds, seed=seed)
+
+
 def train_carried_weights(
     spark: SparkSession,
     tables: str,
@@ -128,6 +220,13 @@ def train_carried_weights(
     return run.table("path", lambda: spark.createDataFrame(pa.table(columns, names)).coalesce(1))
 
 
+def _thresholds(held_out: DataFrame) -> DataFrame:
+    """``sweep_thresholds`` over all rows of ``label`` and ``probability``."""
+    ranks = held_out.groupBy(F.lit("held_out").alias("split"), threshold_rank(F.col("probability")).alias("rank"))
+    histogram = ranks.agg(F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives"))
+    return sweep_thresholds(histogram, ["split"]).drop("split")
+
+
 def _usable(rows: DataFrame, out: str) -> DataFrame:
     """The rows with valid tokens and a label of 0 or 1."""
     status = F.coalesce(token_fault(), F.expr("if(label IN (0, 1), NULL, 'bad_label')"))
