@@ -59,15 +59,17 @@ def subset(rows: DataFrame, ids: DataFrame, key: str, keep: bool = True) -> Data
     return lookup(rows, ids.select(key).distinct(), key, "left_semi" if keep else "left_anti")
 
 
-def possibly_among(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+def possibly_among(rows: DataFrame, ids: DataFrame, key: str, keep: bool = True) -> DataFrame:
     """Drop, where they lie, nearly all rows whose key is not among ``ids``, so that a join need not shuffle them.
 
-    The ids go into a Bloom filter, which is small enough to broadcast however many they are.
+    The ids go into a Bloom filter, which is small enough to broadcast however many they are. With
+    ``keep=False`` the result is the dropped rows instead, none of which has a key among ``ids``.
     """
     word = F.expr(f"pmod(xxhash64({key}), {_FILTER_WORDS})")
     bits = F.expr(f"shiftleft(1L, int(xxhash64({key}) >>> 58)) | shiftleft(1L, int(xxhash64({key}) >>> 52 & 63))")
     words = ids.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == words["_word"]) & (bits.bitwiseAND(words["_bits"]) == bits), "semi")
+    hit = (word == words["_word"]) & (bits.bitwiseAND(words["_bits"]) == bits)
+    return rows.join(F.broadcast(words), hit, "left_semi" if keep else "left_anti")
 
 
 def hot_keys(rows: DataFrame, key: Column) -> dict[object, int]:
