@@ -9,6 +9,7 @@ A batch's kernels are a product of two presence matrices, and its scores that ti
 Multiplying the last two first leaves one thin product per batch, whatever the number of landmarks.
 """
 
+import io
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -20,15 +21,18 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lumagrade.llm.arrays import Texts, eight_bytes, run_bounds
 from lumagrade.llm.corpus import Batches, map_batches, map_blocks, stored
 from lumagrade.runtime import collect_at_most, spread
+from lumagrade.sources.filesystem import read_bytes, write_bytes
+from lumagrade.sources.outputs import commit, current_version, next_folder
 
 UNDETERMINED = "und"
 
+_MODEL_FILE = "weights.npz"
 _MAX_LANGUAGES = 1000
 _MAX_MODEL_BYTES = 512 << 20
 _MAX_FITTING_TASKS = 32
@@ -94,6 +98,22 @@ def identify_languages(docs: DataFrame, classifier: LanguageClassifier) -> DataF
     return map_blocks(texts, identify, "doc_id long, lang_pred string, score double")
 
 
+def save_language_classifier(spark: SparkSession, path: str, classifier: LanguageClassifier) -> None:
+    """Publish the classifier as the next version at ``path``, so that corpora without labels can be judged later."""
+    np.savez(arrays := io.BytesIO(), strings=classifier.strings, weights=classifier.weights)
+    folder = next_folder(spark, path)
+    write_bytes(spark, f"{folder}/{_MODEL_FILE}", arrays.getvalue())
+    commit(spark, folder, {"languages": classifier.languages, "longest": classifier.longest})
+
+
+def load_language_classifier(spark: SparkSession, path: str) -> LanguageClassifier:
+    """The classifier that was last saved at ``path``. It scores as the original did, to the last bit."""
+    if (saved := current_version(spark, path)) is None or "languages" not in saved.facts:
+        raise FileNotFoundError(f"no language classifier was saved at {path}")
+    arrays = np.load(io.BytesIO(read_bytes(spark, f"{saved.folder}/{_MODEL_FILE}")))
+    return LanguageClassifier(**saved.facts, **arrays)
+
+
 class _Spectra:
     """Which of the distinct ``strings`` is ``present`` in which of a few texts, and the roots of the spectra's sizes.
 

@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumagrade.llm.arrays import bounds_of, run_bounds
@@ -75,6 +75,19 @@ def prefix_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> PrefixTr
     return PrefixTrie(_with_parents(reduce(DataFrame.union, rounds)), endings)
 
 
+def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Give the nodes of the trie of ``turns`` the ``role`` and ``text`` of their last turn; the root's are null.
+
+    With the endings, these nodes hold every conversation, and each shared opening only once. A turn is
+    fetched from the node's smallest member, so a text that a third of the conversations have is no hot key.
+    Odd turns mean what they do in ``prefix_trie``, and the new columns replace any of their name.
+    """
+    said = turns.select(F.col("conv_id").cast("long"), "turn", _step().alias("_step"), *map(_said, ("role", "text")))
+    depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "_step")).alias("depth")
+    placed = nodes.drop("role", "text").join(said.select("conv_id", depth, "_step"), ["conv_id", "depth"], "left")
+    return lookup(placed, said.drop("turn").distinct(), ["conv_id", "_step"], "left").drop("_step")
+
+
 def ending_digests(endings: DataFrame) -> DataFrame:
     """Per ``node_id``, ``ends_sha256``: the SHA-256 of the ids that end there, ascending and joined by commas.
 
@@ -91,12 +104,19 @@ def _digest(value: Column | str) -> Column:
     return F.substring(F.sha2(value, 256), 1, 2 * _DIGEST_BYTES)
 
 
+def _said(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+
+
+def _step() -> Column:
+    """The digest of a turn's role and text."""
+    return _digest(F.concat_ws(":", F.octet_length(_said("role")), _said("role"), _said("text")))
+
+
 def _paths(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
     """Per ``conv_id``: its turns' digests end to end as ``steps``, and their numbers of ``words``."""
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    step = _digest(F.concat_ws(":", F.octet_length(role), role, text)).alias("step")
-    conv_id, n_words = F.col("conv_id").cast("long"), F.regexp_count(text, F.lit(r"\S+")).alias("n_words")
-    steps = turns.select(conv_id, F.struct("turn", step, n_words).alias("turn"))
+    conv_id, n_words = F.col("conv_id").cast("long"), F.regexp_count(_said("text"), F.lit(r"\S+")).alias("n_words")
+    steps = turns.select(conv_id, F.struct("turn", _step().alias("step"), n_words).alias("turn"))
     if conv_ids is not None:
         steps = steps.unionByName(conv_ids.select(conv_id), allowMissingColumns=True)
     in_order = F.sort_array(F.collect_list("turn")).alias("turns")

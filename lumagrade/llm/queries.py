@@ -5,20 +5,26 @@ from pyspark.sql import functions as F
 
 from lumagrade.llm.corpus import row_key, stored
 from lumagrade.llm.jaccard_join import near_copy_groups
-from lumagrade.llm.language_id import identify_languages, train_language_classifier
+from lumagrade.llm.language_id import (
+    identify_languages,
+    load_language_classifier,
+    save_language_classifier,
+    train_language_classifier,
+)
 from lumagrade.llm.packing import cut_pieces, pack_pieces
 from lumagrade.llm.perplexity import classify_by_perplexity
 from lumagrade.llm.phrase_dedup import remove_repeated_phrases
 from lumagrade.llm.piece_sampling import decode_pieces, sample_pieces
-from lumagrade.llm.prefix_trie import ending_digests, prefix_trie
+from lumagrade.llm.prefix_trie import PrefixTrie, ending_digests, prefix_trie, with_last_turns
 from lumagrade.llm.quality_rules import judge_by_rules
 from lumagrade.llm.suffix_dedup import remove_repeated_bytes
 from lumagrade.llm.token_alignment import align_tokens
 from lumagrade.llm.token_counts import PieceAutomaton, count_tokens
-from lumagrade.llm.token_links import link_counts, score_links, with_fingerprints
+from lumagrade.llm.token_links import link_counts, score_links, vocabulary_map, with_fingerprints
 from lumagrade.llm.top_k import top_matches, usable_vectors
 from lumagrade.llm.url_filter import judge_urls
 from lumagrade.llm.vocabularies import read_pieces, read_speller, tokenizer_file
+from lumagrade.sources.outputs import publish
 from lumagrade.sources.tables import table_path
 
 __all__ = [
@@ -35,6 +41,7 @@ __all__ = [
     "shared_openings",
     "tokenizer_agreement",
     "language_predictions",
+    "language_labels",
 ]
 
 SENTENCE_PIECES = "piece_bpe_32k.model"
@@ -97,9 +104,12 @@ def packing_plan(
 
 def trie_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
     """The nodes of the ``prefix_trie``, each with a digest of the conversations that end there."""
-    nodes, endings = prefix_trie(turns, conv_ids)
+    return _node_report(prefix_trie(turns, conv_ids))
+
+
+def _node_report(trie: PrefixTrie) -> DataFrame:
     counts = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
-    digested = nodes.join(ending_digests(endings), "node_id", "left")
+    digested = trie.nodes.join(ending_digests(trie.endings), "node_id", "left")
     return digested.selectExpr(*counts, "coalesce(ends_sha256, sha2('', 256)) AS ends_sha256")
 
 
@@ -187,9 +197,16 @@ def packed_sequences(
     return packing_plan(read_corpus_table(spark, tables), tokenizer_dir, capacity)
 
 
-def shared_openings(spark: SparkSession, tables: str) -> DataFrame:
-    """Report every opening of the conversations: how many share it, and how many words that saves."""
-    return trie_report(read_corpus_table(spark, tables, "conversations"))
+def shared_openings(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Report every opening of the conversations: how many share it, and how many words that saves.
+
+    With ``out``, the trie itself is saved: ``<out>/nodes`` with each node's last turn, and ``<out>/endings``.
+    """
+    trie = prefix_trie(turns := read_corpus_table(spark, tables, "conversations"))
+    if out:
+        publish(with_last_turns(trie.nodes, turns), f"{out}/nodes")
+        publish(trie.endings, f"{out}/endings")
+    return _node_report(trie)
 
 
 def tokenizer_agreement(
@@ -198,20 +215,38 @@ def tokenizer_agreement(
     tokenizer_dir: str | None = None,
     a: str = BYTE_TOKENIZER,
     b: str = SENTENCE_PIECES,
+    out: str | None = None,
 ) -> DataFrame:
-    """Align the tokenizers ``a`` and ``b`` on every document, and report how usual its links are in the corpus."""
-    spellers = (read_speller(tokenizer_file(name, tokenizer_dir)) for name in (a, b))
-    aligned = stored(align_tokens(read_corpus_table(spark, tables), *spellers).drop("row_key"))
-    scored = score_links(with_fingerprints(aligned), link_counts(aligned))
+    """Align the tokenizers ``a`` and ``b`` on every document, and report how usual its links are in the corpus.
+
+    With ``out``, the grouped tokens are saved as ``<out>/aligned``, and the linked ids as ``<out>/vocabulary_map``.
+    """
+    spellers = [read_speller(tokenizer_file(name, tokenizer_dir)) for name in (a, b)]
+    tokens = align_tokens(read_corpus_table(spark, tables), *spellers)
+    aligned = publish(tokens, f"{out}/aligned") if out else stored(tokens.drop("row_key"))
+    counts = link_counts(aligned)
+    if out:
+        publish(vocabulary_map(counts, *spellers), f"{out}/vocabulary_map")
+    scored = score_links(with_fingerprints(aligned), counts)
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
-def language_predictions(spark: SparkSession, tables: str, max_examples: int = 20_000) -> DataFrame:
+def language_predictions(
+    spark: SparkSession, tables: str, max_examples: int = 20_000, out: str | None = None
+) -> DataFrame:
     """Predict every document's language, having learned from at most ``max_examples`` that are not held out.
 
-    A third of the documents is held out, by a checksum of their id.
+    A third of the documents is held out, by a checksum of their id. With ``out``, what was learned is saved
+    as ``<out>/classifier``, for ``language_labels``.
     """
     docs = read_corpus_table(spark, tables)
     held_out = F.expr("crc32(string(doc_id)) % 3 <=> 1")
-    predicted = identify_languages(docs, train_language_classifier(docs.where(~held_out), max_examples))
-    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    classifier = train_language_classifier(docs.where(~held_out), max_examples)
+    if out:
+        save_language_classifier(spark, f"{out}/classifier", classifier)
+    return identify_languages(docs, classifier).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def language_labels(spark: SparkSession, tables: str, classifier: str) -> DataFrame:
+    """Tell the language of every document with a saved ``classifier``. The documents need no ``lang``."""
+    return identify_languages(read_corpus_table(spark, tables), load_language_classifier(spark, classifier))

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from lumagrade.llm.arrays import Texts, bounds_of, owners, ranges, run_bounds, run_sums
 from lumagrade.llm.corpus import Batches, blocks_of, columns_of, map_batches, map_blocks, stored
 from lumagrade.llm.token_alignment import TOKEN_COLUMNS, GroupedTokens
+from lumagrade.llm.vocabularies import Speller
 from lumagrade.operators.joins import lookup
 from lumagrade.runtime import collect_at_most
 
@@ -47,6 +48,22 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     return stored(ranked.selectExpr("a_id", "b_id", "n_docs", "n_docs = highest AS is_best"))
 
 
+def vocabulary_map(counts: DataFrame, a: Speller, b: Speller) -> DataFrame:
+    """The ``link_counts`` with both tokens' bytes, and the ``share`` that each pair has of its A id's counts.
+
+    An A id's shares add up to 1, so they carry a probability or an embedding from one vocabulary to the other.
+    Ids that no text has get no row. Only the two vocabularies are broadcast.
+    """
+
+    def spellings(side: str, speller: Speller) -> DataFrame:
+        columns = [np.arange(len(speller.spellings)), pa.array(speller.spellings, pa.binary())]
+        return F.broadcast(counts.sparkSession.createDataFrame(pa.table(columns, [f"{side}_id", f"{side}_bytes"])))
+
+    totalled = lookup(counts, counts.groupBy("a_id").agg(F.sum("n_docs").alias("total")), "a_id")
+    spelled = totalled.join(spellings("a", a), "a_id").join(spellings("b", b), "b_id")
+    return spelled.selectExpr("a_id", "a_bytes", "b_id", "b_bytes", "n_docs", "is_best", "n_docs / total AS share")
+
+
 def score_links(aligned: DataFrame, counts: DataFrame, max_broadcast_pairs: int = 1 << 21) -> DataFrame:
     """Replace the tokens of each row by numbers about them, given the ``link_counts`` of this or another corpus.
 

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lumagrade.llm.language_id import identify_languages, train_language_classifier
-from lumagrade.llm.queries import language_predictions
+from lumagrade.llm.queries import language_labels, language_predictions
 from tests.llm import brute_force
 from tests.llm.corpora import frame, odd_rows
 from tests.support.compare import keyed, table_rows
@@ -84,3 +84,14 @@ def test_the_job_is_accurate_on_held_out_documents_and_ignores_their_labels(spar
     found = keyed(language_predictions(spark, str(tmp_path)), "doc_id")
     assert len(found) == len(docs) and {doc_id for doc_id, row in found.items() if row["held_out"]} == held_out.keys()
     assert np.mean([found[doc_id]["lang_pred"] == lang for doc_id, lang in held_out.items()]) >= 0.98
+
+
+def test_a_saved_classifier_judges_a_corpus_without_labels_as_the_original_did(spark, tmp_path):
+    docs = labelled(spark, [(lang, sentence(lang, seed)) for lang in SYLLABLES for seed in range(20)] + [(None, None)])
+    docs.write.parquet(f"{tmp_path}/labelled/documents.parquet")
+    docs.drop("lang").write.parquet(f"{tmp_path}/plain/documents.parquet")
+    original = language_predictions(spark, f"{tmp_path}/labelled", out=f"{tmp_path}/out").drop("held_out").collect()
+    again = language_labels(spark, f"{tmp_path}/plain", f"{tmp_path}/out/classifier").collect()
+    assert sorted(again) == sorted(original) and {row.lang_pred for row in again} == {*SYLLABLES, "und"}
+    with pytest.raises(FileNotFoundError, match="no language classifier"):
+        language_labels(spark, f"{tmp_path}/plain", f"{tmp_path}/out")

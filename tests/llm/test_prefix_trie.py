@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from lumagrade.llm import prefix_trie as module
 from lumagrade.llm.corpus import map_batches
-from lumagrade.llm.prefix_trie import prefix_trie
+from lumagrade.llm.prefix_trie import prefix_trie, with_last_turns
 from lumagrade.llm.queries import shared_openings, trie_report
+from lumagrade.sources.outputs import read_published
 from tests.llm import brute_force
 from tests.llm.corpora import prose
 from tests.support.compare import table_rows
@@ -92,3 +93,26 @@ def test_the_job_covers_the_whole_table(spark, small_tables):
     for row in sorted(table_rows(small_tables, "conversations"), key=lambda row: row["turn"]):
         conversations.setdefault(row["conv_id"], []).append((row["role"], row["text"]))
     assert set(map(tuple, shared_openings(spark, small_tables).collect())) == set(brute_force.trie_nodes(conversations))
+
+
+def test_the_saved_trie_gives_every_conversation_back(spark, tmp_path):
+    conversations = bushy_conversations()
+    odd = [(10**6, None, None, None), (10**6, 1, "a", "b"), (10**6, 1, "a", "b"), (None, 0, "a", "b")]
+    turns = turns_of(spark, conversations).union(spark.createDataFrame(odd, TURNS))
+    turns.withColumn("depth", F.lit("extra")).write.parquet(f"{tmp_path}/conversations.parquet")
+    n_nodes = shared_openings(spark, str(tmp_path), f"{tmp_path}/out").count()
+    nodes, endings = (read_published(spark, f"{tmp_path}/out/{name}").collect() for name in ("nodes", "endings"))
+    by_id = {node.node_id: node for node in nodes}
+
+    def opening(node):
+        return [*opening(by_id[node.parent_id]), (node.role, node.text)] if node.depth else []
+
+    restored = {ending.conv_id: opening(by_id[ending.node_id]) for ending in endings}
+    assert restored == conversations | {10**6: [("", ""), ("a", "b"), ("a", "b")]}
+    assert len(nodes) == n_nodes < sum(map(len, conversations.values())) / 10
+
+
+def test_tied_turns_go_to_the_nodes_that_counted_their_words(spark):
+    turns = spark.createDataFrame([(1, 0, "a", "x " * n) for n in range(1, 7)], TURNS)
+    nodes = with_last_turns(prefix_trie(turns).nodes, turns).collect()
+    assert {node.n_words: node.text for node in nodes} == {0: None} | {n: "x " * n for n in range(1, 7)}

@@ -19,6 +19,7 @@ from lumagrade.llm.queries import BYTE_TOKENIZER, SENTENCE_PIECES, tokenizer_agr
 from lumagrade.llm.token_alignment import align_tokens, overlaps, token_groups
 from lumagrade.llm.token_links import link_counts, score_links, with_fingerprints
 from lumagrade.llm.vocabularies import read_speller, tokenizer_file
+from lumagrade.sources.outputs import read_published
 from tests.llm import brute_force
 from tests.llm.corpora import frame, odd_rows
 from tests.support.compare import table_rows
@@ -108,3 +109,19 @@ def test_the_job_covers_the_whole_table(spark, small_tables):
     result = tokenizer_agreement(spark, small_tables)
     rows = [(row["doc_id"], row["text"]) for row in table_rows(small_tables, "documents")]
     assert result.columns == REPORT and Counter(map(tuple, result.collect())) == plain_report(rows)
+
+
+def test_the_saved_map_spells_every_linked_pair_and_shares_out_each_id(spark, tmp_path):
+    rows = odd_rows()
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    report = tokenizer_agreement(spark, str(tmp_path), out=f"{tmp_path}/out")
+    assert Counter(map(tuple, report.collect())) == plain_report(rows)
+    linked = ({(a, b) for a_ids, b_ids in plain_groups(text) for a in a_ids for b in b_ids} for _, text in rows)
+    counts = Counter(pair for pairs in linked for pair in pairs)
+    totals, (_, b, a_bytes) = Counter(a for a, _ in counts.elements()), libraries()
+    mapped = read_published(spark, f"{tmp_path}/out/vocabulary_map").collect()
+    shares = {(row.a_id, row.b_id): row.share for row in mapped}
+    assert shares == {pair: n_docs / totals[pair[0]] for pair, n_docs in counts.items()}
+    assert all(row.a_bytes == a_bytes[row.a_id] for row in mapped)
+    assert {row.b_bytes for row in mapped if b.id_to_piece(row.b_id) == "▁words"} == {b" words"}
+    assert read_published(spark, f"{tmp_path}/out/aligned").count() == len(rows)
