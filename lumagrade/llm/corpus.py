@@ -16,12 +16,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lumagrade.llm.arrays import bounds_of, run_bounds
+from lumagrade.operators.joins import possibly_among
 from lumagrade.runtime import reserve_heap, scratch_folder, ship_package, spread
 
 Batches = Iterator[pa.RecordBatch]
 
 _BLOCK_SIZE = 1 << 20
 _LAST_ID = 2**63 - 1
+# With more keys than this, the Bloom filter would let over half of the other rows through.
+_MAX_FILTERED_KEYS = 80_000_000
 _COMPACT_PARQUET = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.writer.version": "v2"}
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -50,10 +53,23 @@ def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     """Join whole rows to ``results`` by ``doc_id`` and ``row_key``. Its other columns replace those of their name."""
     added = [name for name in results.columns if name not in ("doc_id", "row_key")]
     whole = docs.drop(*added).select(F.struct("*").alias("whole_row"), id_order().alias("doc_id"), row_key())
-    joined = whole.join(results.withColumn("doc_id", id_order()), ["doc_id", "row_key"], how)
+    joined = join_touched(whole, results.withColumn("doc_id", id_order()), ["doc_id", "row_key"], how)
     return joined.select("whole_row.*", *added)
 
 
+def join_touched(rows: DataFrame, results: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """Join rows with texts to stored ``results`` by a ``key`` that includes ``row_key``.
+
+    In an inner or left join, a Bloom filter keeps the rows without a result out of the shuffle.
+    """
+    if how not in ("inner", "left") or results.count() > _MAX_FILTERED_KEYS:
+        return rows.join(results, key, how)
+    joined = possibly_among(rows, results, "row_key").join(results, key, how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(possibly_among(rows, results, "row_key", keep=False), allowMissingColumns=True)
+
+
 def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows, unchanged, that no row of ``verdicts`` marks as not ``kept``."""
     return attach(docs, stored(verdicts.where("NOT kept").select("doc_id", "row_key")), "left_anti")

@@ -23,7 +23,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumagrade.llm.arrays import Texts, Words, mix, owners, ranges, run_bounds, run_sums, window_hashes
-from lumagrade.llm.corpus import Batches, attach, id_order, keyed_texts, map_batches, map_blocks, stored, whole_groups
+from lumagrade.llm.corpus import (
+    Batches,
+    attach,
+    id_order,
+    join_touched,
+    keyed_texts,
+    map_batches,
+    map_blocks,
+    stored,
+    whole_groups,
+)
 from lumagrade.operators.joins import lookup
 from lumagrade.runtime import task_count
 
@@ -77,7 +87,7 @@ def with_removed_spans(docs: DataFrame, search: WindowSearch) -> DataFrame:
     n_buckets = max(n_tasks, n_crowded * search.length // search.reports_at_once)
 
     schema = "shard long, crowded boolean, doc_id long, row_key long, place long, text binary"
-    fragments = map_blocks(texts.join(wanted, "row_key"), partial(_wanted_fragments, search), schema)
+    fragments = map_blocks(join_touched(texts, wanted, ["row_key"]), partial(_wanted_fragments, search), schema)
     shards = fragments.repartition("shard").sortWithinPartitions("shard")
     searched = map_batches(shards, partial(_search_shards, search, n_buckets), f"{_SPANS}, bucket long, reports binary")
     found = stored(searched)

@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from lumagrade.llm import fragments, jaccard_join, perplexity, quality_rules, queries, url_filter
+from lumagrade.llm import corpus, fragments, jaccard_join, perplexity, quality_rules, queries, url_filter
 from lumagrade.llm.corpus import map_batches, stored
 from lumagrade.llm.kneser_ney import train_language_model
 from lumagrade.llm.phrase_dedup import remove_repeated_phrases
@@ -51,6 +52,23 @@ def test_a_passage_in_a_third_of_the_documents_is_dealt_over_shards(spark, hande
     assert max(group_sizes(handed_to_python[0], "shard")) < 80
 
 
+@pytest.mark.parametrize(("max_keys", "n_shuffled"), [(10, 10), (9, 1500)])
+def test_only_documents_with_a_result_are_shuffled_to_it(spark, configure, monkeypatch, max_keys, n_shuffled):
+    def shuffled_rows(node):
+        if node.nodeName() == "Exchange" and ":string" in node.schema().simpleString():
+            return node.metrics().apply("shuffleRecordsWritten").value()
+        return sum(shuffled_rows(node.children().apply(child)) for child in range(node.children().size()))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(corpus, "_MAX_FILTERED_KEYS", max_keys)
+    docs = stored(with_a_hot_third(spark, lambda n: None).select("doc_id", "text"))
+    results = stored(docs.where("doc_id < 10").select("doc_id", corpus.row_key(), F.lit(True).alias("mark")))
+    attached = corpus.attach(docs, results)
+    marks = sorted((row.doc_id, row.mark) for row in attached.collect())
+    assert marks == [(n, True if n < 10 else None) for n in range(1500)]
+    assert shuffled_rows(attached._jdf.queryExecution().executedPlan()) == n_shuffled
+
+
 def test_near_copies_of_one_text_are_grouped_with_linear_work(spark, handed_to_python):
     docs = with_a_hot_third(spark, lambda n: edited(prose(0, 200), n, 1))
     assert jaccard_join.near_copy_groups(docs, tile_size=10).where("component_id = 0").count() == 500
