@@ -26,6 +26,7 @@ _CANDIDATES_AT_ONCE = 2048
 _COMPACT_BELOW = 0.05
 # Bounds are widened by this share of the product of both lengths, so rounding never drops a result.
 _SLACK = 1e-9
+_SMALL_INTEGERS = {"tinyint": np.iinfo(np.int8), "smallint": np.iinfo(np.int16), "int": np.iinfo(np.int32)}
 
 
 def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 20, block_values: int = 1 << 21) -> DataFrame:
@@ -47,13 +48,16 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 20, block_va
     number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
     queries, candidates = usable_vectors(queries, number).distinct(), usable_vectors(candidates, number)
 
-    sizes = [side.agg(F.count("*"), F.max(F.size("embedding"))).first() for side in (queries, candidates)]
-    width = max(1, min(longest or 0 for _, longest in sizes))
+    extremes = F.array_compact(F.array(F.min(F.array_min("embedding")), F.max(F.array_max("embedding"))))
+    measured = (side.agg(F.count("*"), F.max(F.size("embedding")), extremes).first() for side in (queries, candidates))
+    counts, widths, (of_queries, of_candidates) = zip(*measured)
+    width = max(1, min(longest or 0 for longest in widths))
+    shipped = _narrowest(of_queries + of_candidates) if number == "long" else number
     fewest = math.ceil(math.sqrt(task_count(spark)))
-    n_rows, n_columns = (max(fewest, math.ceil(count * width / block_values)) for count, _ in sizes)
+    n_rows, n_columns = (max(fewest, math.ceil(count * width / block_values)) for count in counts)
 
     def placed(side: DataFrame, row: Column, column: Column, query_key: Column) -> DataFrame:
-        cut = F.slice("embedding", 1, width).alias("embedding")
+        cut = F.slice("embedding", 1, width).cast(f"array<{shipped}>").alias("embedding")
         return side.select("vec_id", cut, query_key.alias("query_key"), row.alias("row"), column.alias("column"))
 
     def own(n_blocks: int) -> Column:
@@ -80,13 +84,19 @@ def usable_vectors(vectors: DataFrame, number: str = "double") -> DataFrame:
     return typed.where("vec_id IS NOT NULL AND forall(embedding, x -> abs(double(x)) < double('Infinity'))")
 
 
+def _narrowest(values: list[int]) -> str:
+    """The smallest of Spark's integer types that holds all the values."""
+    fitting = (name for name, kind in _SMALL_INTEGERS.items() if all(kind.min <= value <= kind.max for value in values))
+    return next(fitting, "long")
+
+
 class _Columns:
     """Vectors, longest first, as ``steps[step][vector][dimension]``, with the length that remains after each step."""
 
     def __init__(self, rows: pa.Table, width: int):
         lists = rows["embedding"].combine_chunks()
         sizes, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
-        padded = np.zeros((len(rows), width + -width % _DIMENSIONS_PER_STEP), values.dtype)
+        padded = np.zeros((len(rows), width + -width % _DIMENSIONS_PER_STEP), np.promote_types(values.dtype, np.int64))
         padded[owners(sizes), ranges(np.zeros_like(sizes), sizes)] = values
         mass = padded.astype(np.float64) ** 2
         lengths = np.sqrt((1 + _SLACK) * mass.sum(axis=1))

@@ -64,6 +64,14 @@ def test_a_score_that_does_not_fit_in_a_long_is_an_error_and_one_that_just_fits_
         best_score([64 * 10**8], [192 * 10**7])
 
 
+@pytest.mark.parametrize("edge", [-128, 128, 2**15, -(2**31) - 1])
+def test_components_at_the_edge_of_an_integer_type_keep_their_exact_scores(spark, edge):
+    rows = [(0, [127, -128]), (1, [edge, 127]), (2, [127, edge])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<long>")
+    found = top_matches(table.where("vec_id = 0"), table)
+    assert Counter(map(tuple, found.collect())) == by_brute_force(rows[:1], rows, 20)
+
+
 @pytest.mark.parametrize("skewed", ["dimensions", "lengths"])
 def test_the_bounds_skip_most_of_the_work_on_skewed_vectors(monkeypatch, skewed):
     class Counting(np.ndarray):
