@@ -85,3 +85,10 @@ def test_the_convnet_has_52272_features_and_1000_hidden_units():
 def test_the_residual_network_has_101_layers():
     shapes = residual_network().shapes()
     assert sum(len(shape) > 1 and "downsample" not in name for name, shape in shapes.items()) == 101
+
+
+def test_the_runtime_knows_the_channels_and_still_takes_any_size_of_image():
+    network = predictor(STEM, random_weights(STEM.shapes(), 0))
+    assert network._session.get_inputs()[0].shape == ["images", 3, "rows", "columns"]
+    assert network(np.ones((2, 3, 20, 32))).shape == (2, 16, 5, 8)
+    assert network(np.ones((1, 3, 64, 8))).shape == (1, 16, 16, 2)
