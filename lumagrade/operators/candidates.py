@@ -4,6 +4,7 @@ A model says how it starts, how it learns for one epoch and how it scores a batc
 balancing the classes, measuring, saving, stopping and resuming are the same for all.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -23,12 +24,16 @@ from lumagrade.operators.descent import descend, whole_batch_rounds
 from lumagrade.operators.epochs import Schedule, Scores
 from lumagrade.operators.heads import as_lists, new_head
 from lumagrade.operators.metrics import accuracy
-from lumagrade.runtime import ship_package
+from lumagrade.runtime import ship_package, task_count
 from lumagrade.settings import N_GRADES
 
 # Saved beside a model's own weights, so that a reloaded model takes the features as they are.
 WHITENING = "input.whitening"
 
+# MLlib's perceptron averages over blocks of so many rows, and a task is worth starting for so many blocks.
+_BLOCK_ROWS = 128
+_BLOCKS_PER_TASK = 8
+
 
 class Epoch(NamedTuple):
     """The ``n_draws`` balanced ``draws`` of epoch ``number``: ``position``, ``label`` and whitened ``features``."""
@@ -90,8 +95,10 @@ class DenseHead:
             layers=[weights[names[0]].shape[1], *self.hidden_units, len(weights[names[-1]])],
             initialWeights=Vectors.dense(np.concatenate([weights[name].ravel("F") for name in names], dtype=float)),
             maxIter=self.iterations,
+            blockSize=_BLOCK_ROWS,
         )
-        fitted = perceptron.fit(epoch.draws.select("label", array_to_vector(F.col("features")).alias("features")))
+        vector = array_to_vector(F.col("features")).alias("features")
+        fitted = perceptron.fit(_dealt_in_blocks(epoch).select("label", vector))
         parts = np.split(fitted.weights.toArray(), np.cumsum([weights[name].size for name in names]))
         return {name: part.reshape(weights[name].shape, order="F") for name, part in zip(names, parts)}
 
@@ -182,6 +189,18 @@ class CandidateTrainer:
         return Scores(*graded.agg(F.avg(cross_entropy("logits", "label", self.n_classes)), accuracy("label")).first())
 
 
+def _dealt_in_blocks(epoch: Epoch) -> DataFrame:
+    """Share an epoch's draws among the cores. They are few bytes but much work, so a scan gives them to one task.
+
+    Blocks stay whole, which makes the gradient the same for any number of tasks.
+    """
+    n_tasks = min(task_count(epoch.draws.sparkSession), math.ceil(epoch.n_draws / (_BLOCK_ROWS * _BLOCKS_PER_TASK)))
+    if n_tasks <= 1:
+        return epoch.draws
+    task = F.expr(f"int(position div {_BLOCK_ROWS} % {n_tasks})")
+    return epoch.draws.repartitionById(n_tasks, task).sortWithinPartitions("position")
+
+
 def _matrix(features: pa.Array) -> np.ndarray:
     return features.flatten().to_numpy().reshape(len(features), -1)
 

@@ -4,9 +4,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.sql import functions as F
 
-from lumagrade.operators.candidates import WHITENING, DenseHead, Ensemble, LinearHead, TrainedModel
+from lumagrade.operators.candidates import WHITENING, DenseHead, Ensemble, Epoch, LinearHead, TrainedModel
 from lumagrade.operators.epochs import Schedule
 from lumagrade.operators.images import PNG_FILES
 from lumagrade.operators.scoring import load_stem
@@ -147,3 +148,21 @@ def test_the_model_that_wins_over_the_folds_writes_the_submission(spark, learnab
     assert [line["confidence"] for line in scored] == pytest.approx(chances.max(axis=1), abs=1e-3)
     written = csv_lines(current_version(spark, f"{tmp_path}/submission").folder, ["id_code", "diagnosis"])
     assert written == [[line["id_code"], str(grade)] for line, grade in zip(scored, chances.argmax(axis=1))]
+
+
+def test_a_dense_head_learns_on_all_cores_what_it_would_learn_on_one(spark, monkeypatch):
+    columns = ["id AS position", "int(id % 3) AS label", "array(sin(id) + id % 3, cos(id)) AS features"]
+    epoch = Epoch(1, spark.range(4200, numPartitions=1).selectExpr(*columns), 4200, Schedule(1))
+    head, fit, n_tasks = DenseHead((4,), 3), MultilayerPerceptronClassifier.fit, []
+
+    def counting_fit(perceptron, rows):
+        n_tasks.append(rows.select(F.spark_partition_id()).distinct().count())
+        return fit(perceptron, rows)
+
+    monkeypatch.setattr(MultilayerPerceptronClassifier, "fit", counting_fit)
+    shared = head.train(head.initial_weights(2, 3, 0), epoch)
+    monkeypatch.setattr("lumagrade.operators.candidates.task_count", lambda _: 1)
+    alone = head.train(head.initial_weights(2, 3, 0), epoch)
+    assert n_tasks == [4, 1]
+    for name, values in alone.items():
+        np.testing.assert_allclose(shared[name], values, atol=1e-9)
