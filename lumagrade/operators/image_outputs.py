@@ -50,6 +50,7 @@ CHANNEL_COUNT = measure("channels int", lambda image: image.shape[2])
 PIXELS = measure("pixels binary", np.ndarray.tobytes)
 IMAGE = (SIZE, CHANNEL_COUNT, PIXELS)
 PNG = measure("file_bytes binary", encode_png)
+COMPACT_PNG = measure("file_bytes binary", lambda image: encode_png(image, compact=True))
 
 SHAPE = measure("shape array<int>", np.shape)
 VALUES = measure("values binary", tensor_bytes)

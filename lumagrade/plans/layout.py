@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lumagrade.functions.paths import is_storable
 from lumagrade.functions.pixels import to_rgb
 from lumagrade.operators.channel_stats import CHANNEL_SUMS, channel_stats
-from lumagrade.operators.image_outputs import CHECKSUM, PNG
+from lumagrade.operators.image_outputs import CHECKSUM, COMPACT_PNG
 from lumagrade.operators.images import PNG_FILES, transform_images
 from lumagrade.operators.joins import narrow_side, subset
 from lumagrade.operators.labels import manifest_ids, manifest_labels
@@ -141,9 +141,9 @@ def crop_resize_dataset(
     store = image_store(spark, tables, TRAIN_STORE)
     labels = training_labels(spark, tables)
     steps = [to_rgb, CropDark(tolerance), Resize(size, size, antialias=False)]
-    prepared = transform_images(spread(sort_by_class(store, labels)), PNG_FILES, steps, [PNG, CHANNEL_SUMS])
+    prepared = transform_images(spread(sort_by_class(store, labels)), PNG_FILES, steps, [COMPACT_PNG, CHANNEL_SUMS])
     readable = prepared.where("fault IS NULL").drop("fault", "faulty_bytes", "source_channels")
-    stored = publish(readable, f"{out}/images", ["diagnosis"])
+    stored = publish(readable, f"{out}/images", ["diagnosis"], row_bytes=3 * size * size)
 
     publish(channel_stats(stored), f"{out}/channel_stats")
     present = store.selectExpr("id_code", "'unreadable' AS status")

@@ -7,7 +7,8 @@ half a write, and no job ever has to delete or overwrite a file. One writer at a
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +32,10 @@ _RAW_VALUES = {
     "parquet.page.size.row.check.min": 1,
     "parquet.column.statistics.enabled#pixels": False,
     "parquet.column.statistics.enabled#values": False,
+    "parquet.column.statistics.enabled#file_bytes": False,
 }
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 8
 
 
 @dataclass(frozen=True)
@@ -74,13 +78,28 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
     """Write row groups small enough to be read back whole, also when a row is a photograph.
 
     Parquet measures a row group after compression. For rows that compress well, such as raw
-    pixels and tensors, pass their size in memory as ``row_bytes``.
+    pixels and tensors, pass their size in memory as ``row_bytes``. Such rows go straight to their partitions.
     """
     options = dict(WIDE_ROWS)
     if row_bytes:
         options["parquet.block.row.count.limit"] = max(1, _ROW_GROUP_BYTES // row_bytes)
         options |= _RAW_VALUES
-    rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
+    with _without_sorting(rows.sparkSession) if row_bytes and partition_by else nullcontext():
+        rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
+
+
+@contextmanager
+def _without_sorting(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open per partition. Otherwise Spark sorts its rows first, and spills large ones to disk.
+
+    No option of a single write says this. It changes no row, also not of a write that runs meanwhile.
+    """
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, max(int(before), _OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
 
 
 def read_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
