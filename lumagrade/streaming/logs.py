@@ -27,6 +27,8 @@ from lumagrade.sources.outputs import RunFolder
 from lumagrade.streaming.jobs import StreamJob, upserting
 
 BLOCK_LINES = 4096
+# Validation lines on the same images share a block for so many epochs of a run.
+BLOCK_EPOCHS = 32
 
 _BLOCK_STATE = "lines array<string>, log_ids array<bigint>, versions array<string>"
 
@@ -68,23 +70,33 @@ def follow_early_stop(
 def follow_validation_accuracy(
     image_logits: DataFrame, manifest: DataFrame, target: str, block_lines: int = BLOCK_LINES
 ) -> StreamJob:
-    """Keep every run and epoch's validation accuracy up to date. The first start fixes how ids are dealt to blocks."""
+    """Keep every run and epoch's validation accuracy up to date. The first start fixes how ids are dealt to blocks.
+
+    A block covers about ``block_lines`` ids of the manifest, of which a run may validate on very few. Every block
+    costs a call into Python however empty it is, so it holds a run's lines of up to ``BLOCK_EPOCHS`` epochs.
+    """
     group, labels = ["run_id", "epoch"], materialise(manifest_labels(manifest))
-    folder = RunFolder(manifest.sparkSession, target, {"block_lines": block_lines})
+    folder = RunFolder(manifest.sparkSession, target, {"block_lines": block_lines, "block_epochs": BLOCK_EPOCHS})
     n_blocks = folder.facts("blocks", lambda: {"n": max(1, math.ceil(labels.count() / block_lines))})["n"]
     predicted = image_logits.select(*IMAGE_LINE, "log_id", usable_prediction().alias("prediction"))
     lines = lookup(predicted, labels, "id_code").selectExpr(
-        *IMAGE_LINE, f"pmod(hash(id_code), {n_blocks}) AS block", "log_id", "prediction = diagnosis AS correct"
+        *group,
+        f"epoch div {BLOCK_EPOCHS} * {n_blocks} + pmod(hash(id_code), {n_blocks}) AS block",
+        "concat_ws(' ', string(epoch), id_code) AS line",
+        "log_id",
+        "prediction = diagnosis AS correct",
     )
 
-    def summarise(images: DataFrame, key: Sequence[str]) -> DataFrame:
-        return images.groupBy(*key).agg(F.count("correct").alias("n_images"), F.count_if("correct").alias("n_correct"))
+    def summarise(touched: DataFrame) -> DataFrame:
+        images = touched.select("run_id", "block", F.inline("lines")).groupBy(*group, "block")
+        return images.agg(F.count("correct").alias("n_images"), F.count_if("correct").alias("n_correct"))
 
     def combine(blocks: DataFrame) -> DataFrame:
         epochs = _added_up(blocks, group).where("n_images > 0")
         return epochs.withColumn("accuracy_pct", F.expr("100 * n_correct / n_images"))
 
-    return _follow_blocks(lines, group, "id_code", summarise, combine, target)
+    blocks = current_blocks(lines, ["run_id", "block"], "line", kept=["epoch", "correct"])
+    return upserting(blocks, target, [*group, "block"], summarise, combine)
 
 
 def follow_fold_ensemble(fold_logits: DataFrame, target: str, n_folds: int = N_FOLDS, cut: float = 0.5) -> StreamJob:
@@ -111,12 +123,12 @@ def _follow_blocks(
     return upserting(current_blocks(lines, key, line), target, key, summarise_touched, combine)
 
 
-def current_blocks(log: DataFrame, key: Sequence[str], line: str) -> DataFrame:
+def current_blocks(log: DataFrame, key: Sequence[str], line: str, kept: Sequence[str] = ()) -> DataFrame:
     """A stream of the blocks that changed: their ``key``, and as ``lines`` each ``line`` with its highest ``log_id``.
 
     A rewrite takes the place of the line that it supersedes, so it never enlarges the state. Copies and
     versions of a line already collapse ahead of the shuffle. Values pass through Python as JSON text,
-    because pandas would not keep a null apart from NaN.
+    because pandas would not keep a null apart from NaN. ``kept`` names those that are needed, if not all are.
     """
 
     def latest_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -127,7 +139,7 @@ def current_blocks(log: DataFrame, key: Sequence[str], line: str) -> DataFrame:
             yield pd.DataFrame([(*block, f"[{','.join(current)}]")], columns=[*key, "lines"])
 
     ship_package(log.sparkSession)
-    values = log.drop(*key, "log_id").schema
+    values = (log.select(*kept) if kept else log.drop(*key, "log_id")).schema
     version = F.to_json(F.struct(*values.names)).alias("version")
     versions = log.select(*key, F.col(line).cast("string").alias("line"), "log_id", version)
     by_block = versions.mapInPandas(latest_in_batch, versions.schema).groupBy(*key)

@@ -234,3 +234,11 @@ def test_a_job_can_keep_running(spark, tmp_path):
         assert query.isActive and job.results().count() == 1
     finally:
         query.stop()
+
+
+def test_the_epochs_of_a_run_share_their_blocks_and_keep_their_own_accuracy(spark, deliver, tmp_path):
+    right, wrong = [0, 1, 0, 0, 0], [1, 0, 0, 0, 0]
+    deliver("validation_accuracy", "image_logits", *((epoch, 7, epoch, "id1", right) for epoch in range(1, 41)))
+    accuracies = deliver("validation_accuracy", "image_logits", (41, 7, 2, "id1", wrong))
+    assert accuracies == [(7, epoch, 1, int(epoch != 2), 100.0 * (epoch != 2)) for epoch in range(1, 41)]
+    assert spark.read.load(f"{tmp_path}/out/progress", "statestore").count() == 2
