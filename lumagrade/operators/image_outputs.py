@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from lumagrade.functions.packing import unpack_tensor
 from lumagrade.functions.pixels import position_weighted_sum
 from lumagrade.functions.png import encode_png
 
@@ -41,8 +42,8 @@ def tensor_bytes(tensor: np.ndarray) -> bytes:
 
 
 def as_tensor(shape: Sequence[int], values: bytes) -> np.ndarray:
-    """A stored tensor as an array."""
-    return np.frombuffer(values, "<f4").reshape(shape)
+    """A stored tensor as an array, whether it is packed or not."""
+    return unpack_tensor(shape, values)
 
 
 SIZE = measure("height int, width int", lambda image: image.shape[0], lambda image: image.shape[1])

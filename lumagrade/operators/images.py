@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
+from lumagrade.functions.packing import pack_tensor
 from lumagrade.functions.png import MAX_PIXELS, UnreadableImage, decode_png
-from lumagrade.operators.image_outputs import Output, as_tensor, tensor_bytes
+from lumagrade.operators.image_outputs import Output, as_tensor
 from lumagrade.operators.steps import Compose, Steps
 from lumagrade.runtime import reserve_heap, ship_package, task_count
 
@@ -111,7 +112,7 @@ def stack_tensors(rows: pa.Table, source: Source, steps: Steps) -> np.ndarray:
 
 
 def tensor_batches(rows: DataFrame, source: Source, steps: Steps, label: str, order: str, summary: Output) -> DataFrame:
-    """Per ``batch_no``: its ``labels``, the ``shape`` and ``values`` of its stacked tensors, and its ``members``.
+    """Per ``batch_no``: its ``labels``, the ``shape`` and packed ``values`` of its tensors, and its ``members``.
 
     A member holds its row's other columns and its tensor's ``summary``. Images are grouped while they
     are still bytes, so no tensor is shuffled.
@@ -127,7 +128,7 @@ def tensor_batches(rows: DataFrame, source: Source, steps: Steps, label: str, or
         tensors = stack_tensors(batch, source, steps)
         described = zip(batch.drop_columns(list(source.columns)).to_pylist(), summary.compute(list(tensors)))
         members = [row | dict(zip(measured.names, values)) for row, values in described]
-        values = [batch["batch_no"][0].as_py(), batch[label].to_pylist(), tensors.shape, tensor_bytes(tensors), members]
+        values = [batch["batch_no"][0].as_py(), batch[label].to_pylist(), tensors.shape, pack_tensor(tensors), members]
         return pa.table([[value] for value in values], schema=arrow_schema)
 
     return rows.repartition(task_count(rows.sparkSession), "batch_no").groupBy("batch_no").applyInArrow(collate, schema)

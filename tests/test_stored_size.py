@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from lumagrade.cli import jobs
+from lumagrade.functions.packing import pack_tensor, unpack_tensor
 from tests.support.builders import noise, png, write_table
 
 
@@ -24,3 +25,28 @@ def stored_bytes(spark, tmp_path):
 
 def test_cropped_photographs_are_stored_compactly(stored_bytes):
     assert stored_bytes("crop_resize_dataset") < 86_000
+
+
+@pytest.mark.parametrize(
+    "tensor",
+    [
+        (noise(33, 47).transpose(2, 0, 1) / 255 - 0.4) / 0.08,
+        np.ones((2, 3, 21, 21)),
+        noise(40, 40) / 255,
+        np.random.default_rng(0).normal(size=(3, 30, 30)),
+        np.resize([0.0, -0.0], (30, 30)),
+        np.resize([1, np.nan, -np.nan], (30, 30)),
+        np.resize([1, np.inf], (30, 30)),
+        np.resize([0, 1e-9, 1], (30, 30)),
+        np.arange(5),
+        np.zeros((0, 30, 30)),
+    ],
+)
+def test_any_tensor_comes_back_to_the_bit_and_never_grows(tensor):
+    plain, packed = np.float32(tensor).tobytes(), pack_tensor(tensor)
+    restored = unpack_tensor(tensor.shape, packed)
+    assert restored.shape == tensor.shape and restored.tobytes() == plain and len(packed) <= len(plain)
+
+
+def test_batches_are_stored_packed(stored_bytes):
+    assert stored_bytes("balanced_augmented_epoch", "batches") < 130_000
