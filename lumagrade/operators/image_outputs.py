@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from lumagrade.functions.packing import unpack_tensor
+from lumagrade.functions.packing import pack_tensor, unpack_tensor
 from lumagrade.functions.pixels import position_weighted_sum
 from lumagrade.functions.png import encode_png
 
@@ -56,6 +56,7 @@ COMPACT_PNG = measure("file_bytes binary", lambda image: encode_png(image, compa
 SHAPE = measure("shape array<int>", np.shape)
 VALUES = measure("values binary", tensor_bytes)
 TENSOR = (SHAPE, VALUES)
+PACKED_TENSOR = (SHAPE, measure("values binary", pack_tensor))
 
 VALUE_COUNT = measure("n_values bigint", np.size)
 CHECKSUM = measure("checksum bigint", position_weighted_sum)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lumagrade.functions.pixels import tile, to_rgb
 from lumagrade.functions.png import encode_png
-from lumagrade.operators.image_outputs import ENERGY, PIXELS, SIZE, TENSOR, VALUE_COUNT
+from lumagrade.operators.image_outputs import ENERGY, PACKED_TENSOR, PIXELS, SIZE, VALUE_COUNT
 from lumagrade.operators.images import RASTERS, stack_tensors, tensor_batches, transform_images
 from lumagrade.operators.joins import possibly_among, wide_lookup
 from lumagrade.operators.labels import is_graded
@@ -89,10 +89,10 @@ def training_transform(
 ) -> DataFrame:
     """Apply steps that end in a tensor: by default resize, sometimes rotate and shear, scale and normalise.
 
-    The tensors go to ``<out>/images``, and each photograph's random parameters are reported.
+    The tensors go, packed, to ``<out>/images``, and each photograph's random parameters are reported.
     """
     drawn = with_draws(spread(sound_rasters(spark, tables)), steps, "raster_id", seed, epoch)
-    return deliver(drawn, steps, TENSOR, [VALUE_COUNT, ENERGY], out).drop("shape", "values")
+    return deliver(drawn, steps, PACKED_TENSOR, [VALUE_COUNT, ENERGY], out).drop("shape", "values")
 
 
 def full_augmentation(

@@ -50,3 +50,7 @@ def test_any_tensor_comes_back_to_the_bit_and_never_grows(tensor):
 
 def test_batches_are_stored_packed(stored_bytes):
     assert stored_bytes("balanced_augmented_epoch", "batches") < 130_000
+
+
+def test_training_tensors_are_stored_packed(stored_bytes):
+    assert stored_bytes("training_transform") < 130_000
