@@ -54,3 +54,7 @@ def test_batches_are_stored_packed(stored_bytes):
 
 def test_training_tensors_are_stored_packed(stored_bytes):
     assert stored_bytes("training_transform") < 130_000
+
+
+def test_standardised_tensors_are_stored_packed(stored_bytes):
+    assert stored_bytes("standardise_with_measured_stats") < 100_000
