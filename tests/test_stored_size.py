@@ -1,10 +1,15 @@
 """Images and tensors are stored in little room, and come back to the bit."""
 
+import time
+from pathlib import Path
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lumagrade.cli import jobs
 from lumagrade.functions.packing import pack_tensor, unpack_tensor
+from lumagrade.sources.outputs import write_parquet
 from tests.support.builders import noise, png, write_table
 
 
@@ -27,6 +32,23 @@ def test_cropped_photographs_are_stored_compactly(stored_bytes):
     assert stored_bytes("crop_resize_dataset") < 86_000
 
 
+def test_large_rows_reach_their_partitions_without_waiting_for_a_sort(spark, tmp_path):
+    def watch_files(batches):
+        list(batches)
+        for number in range(4):
+            yield pa.record_batch({"values": [bytes(1 << 20)], "side": [number % 2], "waited": [False]})
+        deadline = time.monotonic() + 30
+        while not (opened := any(Path(tmp_path).rglob("*.parquet"))) and time.monotonic() < deadline:
+            time.sleep(0.1)
+        yield pa.record_batch({"values": [b""], "side": [0], "waited": [not opened]})
+
+    rows = spark.range(1, numPartitions=1).mapInArrow(watch_files, "values binary, side bigint, waited boolean")
+    write_parquet(rows, f"{tmp_path}/rows", ["side"], row_bytes=1 << 20)
+    stored = spark.read.parquet(f"{tmp_path}/rows").select("side", "waited").collect()
+    assert sorted(stored) == [(0, False)] * 3 + [(1, False)] * 2
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 @pytest.mark.parametrize(
     "tensor",
     [
