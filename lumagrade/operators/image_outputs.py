@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from lumagrade.functions.packing import pack_tensor, unpack_tensor
+from lumagrade.functions.packing import pack_pixels, pack_tensor, unpack_tensor
 from lumagrade.functions.pixels import position_weighted_sum
 from lumagrade.functions.png import encode_png
 
@@ -50,6 +50,7 @@ SIZE = measure("height int, width int", lambda image: image.shape[0], lambda ima
 CHANNEL_COUNT = measure("channels int", lambda image: image.shape[2])
 PIXELS = measure("pixels binary", np.ndarray.tobytes)
 IMAGE = (SIZE, CHANNEL_COUNT, PIXELS)
+PACKED_IMAGE = (SIZE, CHANNEL_COUNT, measure("packed_pixels binary", pack_pixels))
 PNG = measure("file_bytes binary", encode_png)
 COMPACT_PNG = measure("file_bytes binary", lambda image: encode_png(image, compact=True))
 

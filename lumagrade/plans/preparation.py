@@ -15,6 +15,7 @@ from lumagrade.operators.image_outputs import (
     CHECKSUM,
     ENERGY,
     IMAGE,
+    PACKED_IMAGE,
     SIZE,
     TENSOR,
     VALUE_COUNT,
@@ -82,7 +83,7 @@ def resize_bilinear(
 ) -> DataFrame:
     """Resize photographs without antialiasing, as is done for channel statistics."""
     steps = [to_rgb, Resize(height, width, antialias=False)]
-    resized = deliver(spread(sound_rasters(spark, tables)), steps, IMAGE, [SIZE, CHECKSUM], out)
+    resized = deliver(spread(sound_rasters(spark, tables)), steps, PACKED_IMAGE, [SIZE, CHECKSUM], out)
     return resized.select("raster_id", "height", "width", "checksum")
 
 
@@ -91,7 +92,7 @@ def resize_antialiased(
 ) -> DataFrame:
     """Resize photographs with antialiasing where they shrink, as is done for training and scoring."""
     rasters = sound_rasters(spark, tables).selectExpr("*", f"height > {height} OR width > {width} AS shrunk")
-    resized = deliver(spread(rasters), [to_rgb, Resize(height, width)], IMAGE, [SIZE, CHECKSUM], out)
+    resized = deliver(spread(rasters), [to_rgb, Resize(height, width)], PACKED_IMAGE, [SIZE, CHECKSUM], out)
     return resized.select("raster_id", "shrunk", "height", "width", "checksum")
 
 

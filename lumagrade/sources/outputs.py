@@ -12,9 +12,11 @@ from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lumagrade.runtime import task_count
+from lumagrade.functions.packing import unpack_pixels
+from lumagrade.runtime import ship_package, task_count
 from lumagrade.sources.filesystem import concatenate, exists, matching_names, read_bytes, write_bytes
 
 log = logging.getLogger(__name__)
@@ -33,6 +35,7 @@ _RAW_VALUES = {
     "parquet.column.statistics.enabled#pixels": False,
     "parquet.column.statistics.enabled#values": False,
     "parquet.column.statistics.enabled#file_bytes": False,
+    "parquet.column.statistics.enabled#packed_pixels": False,
 }
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _OPEN_FILES = 8
@@ -136,11 +139,23 @@ def publish_with_quarantine(
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The table that ``publish`` last wrote to ``path``."""
+    """The table that ``publish`` last wrote to ``path``, with any ``packed_pixels`` as plain ``pixels``."""
     version = current_version(spark, path)
     if version is None:
         raise FileNotFoundError(f"nothing has been published at {path}")
-    return read_parquet(spark, version.folder, StructType.fromJson(version.facts["schema"]))
+    rows = read_parquet(spark, version.folder, StructType.fromJson(version.facts["schema"]))
+    return _with_plain_pixels(rows) if "packed_pixels" in rows.columns else rows
+
+
+def _with_plain_pixels(images: DataFrame) -> DataFrame:
+    # Row by row, because an Arrow batch of packed images can grow to gigabytes.
+    @F.udf("binary", useArrow=False)
+    def plain(height: int, width: int, channels: int, packed: bytes | None) -> bytes | None:
+        return packed and unpack_pixels(height, width, channels, packed).tobytes()
+
+    ship_package(images.sparkSession)
+    unpacked = images.withColumn("packed_pixels", plain("height", "width", "channels", "packed_pixels"))
+    return unpacked.withColumnRenamed("packed_pixels", "pixels")
 
 
 def publish_csv(

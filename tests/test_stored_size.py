@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from lumagrade.cli import jobs
-from lumagrade.functions.packing import pack_tensor, unpack_tensor
+from lumagrade.functions.packing import pack_pixels, pack_tensor, unpack_pixels, unpack_tensor
 from lumagrade.sources.outputs import write_parquet
 from tests.support.builders import noise, png, write_table
 
@@ -80,3 +80,14 @@ def test_training_tensors_are_stored_packed(stored_bytes):
 
 def test_standardised_tensors_are_stored_packed(stored_bytes):
     assert stored_bytes("standardise_with_measured_stats") < 100_000
+
+
+@pytest.mark.parametrize("shape", [(1, 1, 1), (1, 7, 3), (9, 1, 3), (33, 47, 4)])
+def test_any_image_comes_back_to_the_bit(shape):
+    image = np.uint8(noise(*shape))
+    np.testing.assert_array_equal(unpack_pixels(*shape, pack_pixels(image)), image)
+
+
+@pytest.mark.parametrize("job", ["resize_antialiased", "resize_bilinear"])
+def test_resized_images_are_stored_packed(stored_bytes, job):
+    assert stored_bytes(job) < 100_000
