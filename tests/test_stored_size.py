@@ -91,3 +91,7 @@ def test_any_image_comes_back_to_the_bit(shape):
 @pytest.mark.parametrize("job", ["resize_antialiased", "resize_bilinear"])
 def test_resized_images_are_stored_packed(stored_bytes, job):
     assert stored_bytes(job) < 100_000
+
+
+def test_fully_augmented_tensors_are_stored_packed(stored_bytes):
+    assert stored_bytes("full_augmentation") < 140_000
