@@ -4,21 +4,26 @@ A row's *terms* are its words and its ordered pairs of adjacent words. They are
 so the model has a fixed size however many different pairs there are, and no dictionary is built or joined.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, SQLTransformer
-from pyspark.ml.functions import vector_to_array
+from pyspark import Broadcast
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumagrade.functions.scores import sigmoid, threshold
 from lumagrade.operators.heads import as_lists
 from lumagrade.operators.labels import class_sizes
+from lumagrade.operators.quasi_newton import minimise
+from lumagrade.operators.sums import loss_and_gradient
 from lumagrade.runtime import ship_package
+from lumagrade.sources.checkpoints import reload_checkpoint, save_checkpoint
+from lumagrade.sources.outputs import Version
 
 # Of the terms that share a weight, nearly all are so rare that the penalty would keep their own near 0.
 N_WEIGHTS = 1 << 20
@@ -26,55 +31,99 @@ N_WEIGHTS = 1 << 20
 # A pair is one number, with its first word in the high half. Padding is no word and parts its neighbours.
 _PAIRS = "transform(tokens, (token, i) -> if(get(tokens, i - 1) * token > 0, get(tokens, i - 1) << 32 | token, 0L))"
 _ROW_TERMS = f"array_remove(concat(tokens, {_PAIRS}), 0L)"
-_TERMS = f"SELECT *, {_ROW_TERMS} AS _terms FROM __THIS__"
 _MAX_BROADCAST_BYTES = 512 << 20
+# A fit ends when the scaled gradient promises less than this share of the objective.
+_TOLERANCE = 1e-6
+# The share of the loss's first curvature that is expected to be left near the minimum.
+_CURVATURE_LEFT = 0.25
+
+
+@dataclass(frozen=True)
+class WordOrderModel:
+    """A weight per hashed term, and the bias."""
+
+    weights: np.ndarray
+    bias: float
+
+    def save(self, spark: SparkSession, path: str, facts: dict) -> Version:
+        """Publish the model as the next checkpoint at ``path``."""
+        tensors = {"fc.weight": np.float32(self.weights[None]), "fc.bias": np.float32([self.bias])}
+        return save_checkpoint(spark, path, tensors, facts=facts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, version: Version) -> "WordOrderModel":
+        """Read what ``save`` wrote, or the MLlib pipeline that earlier releases saved."""
+        if "checkpoint_name" not in version.facts:
+            regression = PipelineModel.load(version.folder).stages[-1]
+            return cls(regression.coefficients.toArray(), regression.intercept)
+        tensors = reload_checkpoint(spark, version.folder)
+        return cls(tensors["fc.weight"][0], float(tensors["fc.bias"][0]))
 
 
 def fit_word_order_model(
     rows: DataFrame, penalty: float, n_weights: int = N_WEIGHTS, max_iterations: int = 500
-) -> tuple[PipelineModel, list[float]]:
+) -> tuple[WordOrderModel, list[float]]:
     """Minimise the mean binary cross-entropy plus ``penalty`` times the sum of squared weights, bias excepted.
 
     ``rows`` hold valid ``tokens`` and a ``label`` of 0 or 1, and every occurrence of a term counts.
     Returns the model and its objective per iteration.
+
+    Each pass brings the submitting process four bytes per weight. The counts are centred, and a weight is measured
+    against its expected curvature, penalty included, so the number of passes does not grow with the rows.
     """
-    if rows.isEmpty():
+    if not (sizes := class_sizes(rows, "label")):
         raise ValueError("there are no rows to train on")
-    regression = LogisticRegression(
-        featuresCol="_counts",
-        rawPredictionCol="",
-        probabilityCol="_chances",
-        predictionCol="_decision",
-        family="binomial",
-        regParam=2 * penalty,
-        standardization=False,
-        maxIter=max_iterations,
-        tol=3e-4,
-    )
-    hashing = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=n_weights)
-    model = Pipeline(stages=[SQLTransformer(statement=_TERMS), hashing, regression]).fit(rows.select("tokens", "label"))
-    return model, model.stages[-1].summary.objectiveHistory
-
-
-def with_word_order_predictions(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    if len(sizes) == 1:
+        return WordOrderModel(np.zeros(n_weights), math.inf if 1 in sizes else -math.inf), [0.0]
+    n_rows, prior = sum(sizes.values()), math.log(sizes[1] / sizes[0])
+    hashed = rows.select(_places(n_weights).alias("places"), "label").persist()
+
+    def model_at(point: np.ndarray) -> WordOrderModel:
+        unscaled = point * scales
+        return WordOrderModel(unscaled[:-1], float(prior + unscaled[-1] - unscaled[:-1] @ means))
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        model = model_at(point)
+        shared = rows.sparkSession.sparkContext.broadcast(model)
+        try:
+            loss, gradient = loss_and_gradient(hashed, partial(_losses, shared))
+        finally:
+            shared.destroy()
+        gradient /= n_rows
+        gradient[:-1] += 2 * penalty * model.weights - gradient[-1] * means
+        return float(loss / n_rows + penalty * model.weights @ model.weights), gradient * scales
+
+    def is_flat(value: float, gradient: np.ndarray) -> bool:
+        return gradient @ gradient / 2 <= _TOLERANCE * value
+
+    try:
+        means = loss_and_gradient(hashed, partial(_occurrences, n_weights))[1] / n_rows
+        curvature = _CURVATURE_LEFT * sizes[0] * sizes[1] / n_rows**2
+        scales = np.append(curvature * np.maximum(means, 1 / n_rows) + 2 * penalty, curvature) ** -0.5
+        point, objectives = minimise(objective, np.zeros(n_weights + 1), max_iterations, is_flat)
+    finally:
+        hashed.unpersist()
+    return model_at(point), objectives
+
+
+def with_word_order_predictions(rows: DataFrame, model: WordOrderModel) -> DataFrame:
     """Replace valid ``tokens`` by the ``probability`` of label 1, and the ``prediction``, which is 1 above a half."""
-    probability = vector_to_array(F.col("_chances"))[1]
-    scored = model.transform(rows).select(*rows.drop("tokens").columns, probability.alias("probability"))
+    probability = probabilities_of_each(rows.sparkSession, [model])[0]
+    scored = rows.select(*rows.drop("tokens").columns, probability.alias("probability"))
     return scored.withColumn("prediction", threshold(F.col("probability")))
 
 
-def probabilities_of_each(spark: SparkSession, models: Sequence[PipelineModel]) -> Column:
+def probabilities_of_each(spark: SparkSession, models: Sequence[WordOrderModel]) -> Column:
     """For valid ``tokens``, the list of each model's probability of label 1. The models have equally many weights.
 
     A row is hashed once for all models, and costs a look-up per term. MLlib would walk through all of
     a sparse model's weights for every row.
     """
-    regressions = [model.stages[-1] for model in models]
-    n_weights = regressions[0].numFeatures
+    n_weights = len(models[0].weights)
     if 8 * n_weights * len(models) > _MAX_BROADCAST_BYTES:
         raise ValueError(f"{len(models)} models of {n_weights} weights are too large to send to every task")
-    weights = spark.sparkContext.broadcast(np.column_stack([own.coefficients.toArray() for own in regressions]))
-    biases = np.array([own.intercept for own in regressions])
+    weights = spark.sparkContext.broadcast(np.column_stack([model.weights for model in models]))
+    biases = np.array([model.bias for model in models])
 
     @F.arrow_udf("array<double>")
     def logits(places: pa.Array) -> pa.Array:
@@ -83,8 +132,7 @@ def probabilities_of_each(spark: SparkSession, models: Sequence[PipelineModel])
         return as_lists(np.column_stack([np.bincount(row, own, len(places)) for own in per_term.T]) + biases)
 
     ship_package(spark)
-    # ``hash`` is the function that ``HashingTF`` applies to a number.
-    return F.transform(logits(F.expr(f"transform({_ROW_TERMS}, term -> pmod(hash(term), {n_weights}))")), sigmoid)
+    return F.transform(logits(_places(n_weights)), sigmoid)
 
 
 def term_log_odds(rows: DataFrame) -> DataFrame:
@@ -108,3 +156,24 @@ def term_log_odds(rows: DataFrame) -> DataFrame:
         "n_negative",
         ratio.alias("log_odds_ratio"),
     )
+
+
+def _places(n_weights: int) -> Column:
+    """Which weight each of a row's terms has. ``hash`` is the function that ``HashingTF`` applies to a number."""
+    return F.expr(f"transform({_ROW_TERMS}, term -> pmod(hash(term), {n_weights}))")
+
+
+def _occurrences(n_weights: int, rows: pa.RecordBatch) -> np.ndarray:
+    """Inside a task: no loss, followed by how often each weight is used."""
+    return np.bincount(rows["places"].flatten().to_numpy() + 1, minlength=n_weights + 1)
+
+
+def _losses(shared: Broadcast, rows: pa.RecordBatch) -> np.ndarray:
+    """Inside a task: the summed cross-entropy, followed by its gradient with the bias last."""
+    model, labels, lengths = shared.value, rows["label"].to_numpy(), rows["places"].value_lengths().to_numpy()
+    places, row = rows["places"].flatten().to_numpy().astype(np.intp), np.repeat(np.arange(len(rows)), lengths)
+    logits = np.bincount(row, model.weights.take(places), len(rows)) + model.bias
+    errors = (1 + np.tanh(logits / 2)) / 2 - labels
+    totals = np.bincount(places + 1, errors.take(row), len(model.weights) + 2).astype(np.float64, copy=False)
+    totals[0], totals[-1] = np.sum(np.logaddexp(0, logits) - labels * logits), errors.sum()
+    return totals

@@ -6,7 +6,6 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from lumagrade.operators.sampling import fold_views, with_folds
 from lumagrade.operators.sequences import WordVectors, binary_labelled, token_fault
 from lumagrade.operators.word_order import (
     N_WEIGHTS,
+    WordOrderModel,
     fit_word_order_model,
     probabilities_of_each,
     term_log_odds,
@@ -29,7 +29,7 @@ from lumagrade.plans.fitting import publish_objectives
 from lumagrade.runtime import output_folder
 from lumagrade.settings import BATCH_SIZE, LEARNING_RATE, N_FOLDS, ROUNDS_PER_EPOCH, SEED, STEPS_PER_AVERAGE
 from lumagrade.sources.checkpoints import save_checkpoint
-from lumagrade.sources.outputs import RunFolder, commit, current_version, next_folder, publish, publish_csv
+from lumagrade.sources.outputs import RunFolder, current_version, publish, publish_csv
 from lumagrade.sources.tables import SCHEMAS, read_table, table_path
 
 __all__ = [
@@ -74,9 +74,7 @@ def train_on_token_rows(
     samples = publish(folded.selectExpr("row_no", "label", split, "tokens"), f"{target}/split")
     model, objectives = fit_word_order_model(samples.where("split = 'train'"), penalty, n_weights)
     publish_objectives(spark, objectives, target)
-    folder = next_folder(spark, f"{target}/model")
-    model.save(folder)
-    reloaded = PipelineModel.load(commit(spark, folder, {"penalty": penalty}).folder)
+    reloaded = WordOrderModel.load(spark, model.save(spark, f"{target}/model", {"penalty": penalty}))
 
     scored = with_word_order_predictions(samples, reloaded).withColumn("objective", F.lit(objectives[-1]))
     predictions = publish(scored, f"{target}/predictions")
@@ -98,7 +96,7 @@ def score_token_rows(spark: SparkSession, rows: str, model: str, target: str) ->
         raise FileNotFoundError(f"no model was saved at {model}")
     table = spark.read.parquet(rows).withColumn("tokens", F.col("tokens").cast("array<bigint>"))
     publish(table.withColumn("status", token_fault()).where("status IS NOT NULL"), f"{target}/set_aside")
-    scored = with_word_order_predictions(table.where(token_fault().isNull()), PipelineModel.load(saved.folder))
+    scored = with_word_order_predictions(table.where(token_fault().isNull()), WordOrderModel.load(spark, saved))
     return publish(scored, f"{target}/predictions")
 
 
@@ -131,12 +129,11 @@ def cross_validate_token_rows(
         usable = _usable(spark.read.schema(SCHEMAS["train_sequences"]).parquet(rows), target)
         return with_folds(usable, "row_no", "label", n_folds, seed)
 
-    def model_without(fold: int) -> PipelineModel:
+    def model_without(fold: int) -> WordOrderModel:
         if not run.has(name := f"fold_{fold}"):
             model, objectives = fit_word_order_model(fold_views(folded, fold)[0], penalty, n_weights)
-            model.save(folder := next_folder(spark, run / name))
-            commit(spark, folder, {"objectives": objectives})
-        return PipelineModel.load(current_version(spark, run / name).folder)
+            model.save(spark, run / name, {"objectives": objectives})
+        return WordOrderModel.load(spark, current_version(spark, run / name))
 
     def score_held_out() -> DataFrame:
         return folded.select("row_no", "label", "fold", probabilities[F.col("fold") - 1].alias("probability"))
