@@ -7,6 +7,7 @@ balancing the classes, measuring, saving, stopping and resuming are the same for
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple, Protocol
 
@@ -19,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumagrade.functions.scores import argmax, cross_entropy
-from lumagrade.networks.layers import Weights
+from lumagrade.networks.layers import Shapes, Weights
 from lumagrade.operators.descent import descend, whole_batch_rounds
 from lumagrade.operators.epochs import Schedule, Scores
 from lumagrade.operators.heads import as_lists, new_head
 from lumagrade.operators.metrics import accuracy
+from lumagrade.operators.quasi_newton import minimise
+from lumagrade.operators.sums import sum_over
 from lumagrade.runtime import ship_package, task_count
 from lumagrade.settings import N_GRADES
 
@@ -33,6 +36,12 @@ WHITENING = "input.whitening"
 # MLlib's perceptron averages over blocks of so many rows, and a task is worth starting for so many blocks.
 _BLOCK_ROWS = 128
 _BLOCKS_PER_TASK = 8
+# From so many draws times weights on, NumPy's faster arithmetic outweighs the calls into Python.
+_NUMPY_FROM = 100_000_000
+# So many rows pass a dense head at a time, which keeps its hidden units in the processor's cache.
+_CACHED_ROWS = 64
+# MLlib's default.
+_TOLERANCE = 1e-6
 
 
 class Epoch(NamedTuple):
@@ -75,7 +84,10 @@ class LinearHead:
 
 @dataclass(frozen=True)
 class DenseHead:
-    """MLlib's perceptron with layers of sigmoid ``hidden_units``. An epoch is a warm start of some ``iterations``."""
+    """A perceptron with layers of sigmoid ``hidden_units``. An epoch is a warm start of some L-BFGS ``iterations``.
+
+    MLlib fits a small epoch. A large one takes the same steps on gradients that the tasks find with NumPy.
+    """
 
     hidden_units: tuple[int, ...] = (1000,)
     iterations: int = 6
@@ -90,23 +102,80 @@ class DenseHead:
 
     def train(self, weights: Weights, epoch: Epoch) -> Weights:
         # MLlib keeps all layers in one vector: each matrix column by column, followed by its bias.
-        names = [f"{layer}.{part}" for layer in self._layers for part in ("weight", "bias")]
+        shapes = {name: weights[name].shape for name in self._names}
+        start = np.concatenate([weights[name].ravel("F") for name in shapes], dtype=float)
+        fit = self._fit_by_sums if epoch.n_draws * len(start) >= _NUMPY_FROM else self._fit_by_mllib
+        return _split(fit(start, shapes, epoch), shapes)
+
+    def logits(self, weights: Weights, features: np.ndarray) -> np.ndarray:
+        parts = np.split(features, range(_CACHED_ROWS, len(features), _CACHED_ROWS))
+        weights = {name: np.asarray(weights[name], np.result_type(weights[name], features)) for name in self._names}
+        return np.concatenate([self._outputs(weights, part)[-1] for part in parts])
+
+    def _fit_by_mllib(self, start: np.ndarray, shapes: Shapes, epoch: Epoch) -> np.ndarray:
         perceptron = MultilayerPerceptronClassifier(
-            layers=[weights[names[0]].shape[1], *self.hidden_units, len(weights[names[-1]])],
-            initialWeights=Vectors.dense(np.concatenate([weights[name].ravel("F") for name in names], dtype=float)),
+            layers=[shapes[self._names[0]][1], *self.hidden_units, *shapes[self._names[-1]]],
+            initialWeights=Vectors.dense(start),
             maxIter=self.iterations,
             blockSize=_BLOCK_ROWS,
         )
         vector = array_to_vector(F.col("features")).alias("features")
-        fitted = perceptron.fit(_dealt_in_blocks(epoch).select("label", vector))
-        parts = np.split(fitted.weights.toArray(), np.cumsum([weights[name].size for name in names]))
-        return {name: part.reshape(weights[name].shape, order="F") for name, part in zip(names, parts)}
-
-    def logits(self, weights: Weights, features: np.ndarray) -> np.ndarray:
+        return perceptron.fit(_dealt_in_blocks(epoch).select("label", vector)).weights.toArray()
+
+    def _fit_by_sums(self, start: np.ndarray, shapes: Shapes, epoch: Epoch) -> np.ndarray:
+        # Every block weighs the same, as in MLlib, also the last one that is not full.
+        n_blocks = math.ceil(epoch.n_draws / _BLOCK_ROWS)
+        in_block = F.expr(f"least({_BLOCK_ROWS}, {epoch.n_draws} - position div {_BLOCK_ROWS} * {_BLOCK_ROWS})")
+        rows = _dealt_in_blocks(epoch).select("label", "features", (1 / in_block / n_blocks).alias("share")).persist()
+
+        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+            totals = sum_over(rows, partial(self._losses, _split(point, shapes)), most_fetched=1)
+            return totals[0], totals[1:]
+
+        def is_flat(value: float, gradient: np.ndarray) -> bool:
+            return np.linalg.norm(gradient) <= max(_TOLERANCE * value, 1e-8)
+
+        try:
+            return minimise(objective, start, self.iterations, is_flat)[0]
+        finally:
+            rows.unpersist()
+
+    def _losses(self, weights: Weights, rows: pa.RecordBatch) -> np.ndarray:
+        """Inside a task: the rows' ``share`` of the cross-entropy, followed by its gradient in MLlib's order."""
+        features, labels, shares = _matrix(rows["features"]), rows["label"].to_numpy(), rows["share"].to_numpy()
+        loss, gradients = 0.0, {name: np.zeros(values.shape[::-1]) for name, values in weights.items()}
+        for start in range(0, len(rows), _CACHED_ROWS):
+            part = slice(start, start + _CACHED_ROWS)
+            *inputs, logits = features[part], *self._outputs(weights, features[part])
+            log_chances = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+            is_target = labels[part, None] == np.arange(logits.shape[1])
+            loss -= shares[part] @ log_chances[is_target]
+            errors = shares[part, None] * (np.exp(log_chances) - is_target)
+            for layer, own in zip(reversed(self._layers), reversed(inputs)):
+                gradients[f"{layer}.weight"] += own.T @ errors
+                gradients[f"{layer}.bias"] += errors.sum(axis=0)
+                if own is not inputs[0]:
+                    errors = errors @ weights[f"{layer}.weight"]
+                    errors *= own
+                    errors *= np.subtract(1, own, out=own)
+        return np.concatenate([[loss], *(gradient.ravel() for gradient in gradients.values())])
+
+    def _outputs(self, weights: Weights, features: np.ndarray) -> list[np.ndarray]:
+        """Each layer's output: the hidden units, and then the logits."""
+        outputs = []
         for layer in self._layers:
-            sums = features @ weights[f"{layer}.weight"].T + weights[f"{layer}.bias"]
-            features = (1 + np.tanh(sums / 2)) / 2
-        return sums
+            features = features @ weights[f"{layer}.weight"].T
+            features += weights[f"{layer}.bias"]
+            outputs.append(features)
+            if len(outputs) <= len(self.hidden_units):
+                with np.errstate(over="ignore"):
+                    np.exp(np.negative(features, out=features), out=features)
+                np.divide(1, np.add(1, features, out=features), out=features)
+        return outputs
+
+    @property
+    def _names(self) -> list[str]:
+        return [f"{layer}.{part}" for layer in self._layers for part in ("weight", "bias")]
 
     @property
     def _layers(self) -> list[str]:
@@ -201,6 +270,11 @@ def _dealt_in_blocks(epoch: Epoch) -> DataFrame:
     return epoch.draws.repartitionById(n_tasks, task).sortWithinPartitions("position")
 
 
+def _split(vector: np.ndarray, shapes: Shapes) -> Weights:
+    parts = np.split(vector, np.cumsum([math.prod(shape) for shape in shapes.values()]))
+    return {name: part.reshape(shape, order="F") for (name, shape), part in zip(shapes.items(), parts)}
+
+
 def _matrix(features: pa.Array) -> np.ndarray:
     return features.flatten().to_numpy().reshape(len(features), -1)
 

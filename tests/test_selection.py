@@ -166,3 +166,18 @@ def test_a_dense_head_learns_on_all_cores_what_it_would_learn_on_one(spark, monk
     assert n_tasks == [4, 1]
     for name, values in alone.items():
         np.testing.assert_allclose(shared[name], values, atol=1e-9)
+
+
+@pytest.mark.parametrize(("hidden_units", "n_draws", "iterations"), [((1000,), 4700, 6), ((9, 5), 300, 15)])
+def test_a_large_epoch_gives_the_weights_of_mllib_without_it(spark, monkeypatch, hidden_units, n_draws, iterations):
+    features = "transform(sequence(1, 16), k -> sin(id * k) + cos(id % 5 * k) / 2) AS features"
+    draws = spark.range(n_draws, numPartitions=1).selectExpr("id AS position", "int(id % 5) AS label", features)
+    head, epoch = DenseHead(hidden_units, iterations), Epoch(1, draws, n_draws, Schedule(1))
+    start = head.initial_weights(16, 5, 0)
+    if n_draws < 1000:
+        monkeypatch.setattr("lumagrade.operators.candidates._NUMPY_FROM", 0)
+    with stop_at(MultilayerPerceptronClassifier, "fit"):
+        found = head.train(start, epoch)
+    monkeypatch.setattr("lumagrade.operators.candidates._NUMPY_FROM", np.inf)
+    for name, values in head.train(start, epoch).items():
+        np.testing.assert_allclose(found[name], values, atol=1e-8)
