@@ -139,14 +139,18 @@ class CropDark(Step):
 
 @dataclass(frozen=True)
 class Resize(Step):
-    """Bilinear resize that ignores the aspect ratio. ``antialias`` matters only when shrinking."""
+    """Bilinear resize that ignores the aspect ratio. ``antialias`` matters only when shrinking.
+
+    ``by_channel`` gives the same pixels, laid out so that they become a channel-first tensor faster.
+    """
 
     height: int = IMAGE_SIZE
     width: int = IMAGE_SIZE
     antialias: bool = True
+    by_channel: bool = False
 
     def __call__(self, image, row):
-        return pixels.resize(image, self.height, self.width, self.antialias)
+        return pixels.resize(image, self.height, self.width, self.antialias, self.by_channel)
 
 
 @dataclass(frozen=True)
@@ -272,4 +276,4 @@ def model_input(
     size: int = IMAGE_SIZE,
 ) -> Steps:
     """The steps from a decoded photograph to what a network takes."""
-    return [pixels.to_rgb, Resize(size, size), *augmentation, ToTensor(), Normalise(mean, std)]
+    return [pixels.to_rgb, Resize(size, size, by_channel=True), *augmentation, ToTensor(), Normalise(mean, std)]
