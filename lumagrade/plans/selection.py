@@ -18,7 +18,7 @@ from lumagrade.operators.joins import append_tagged
 from lumagrade.operators.labels import is_graded
 from lumagrade.operators.metrics import SCORE_DECIMALS
 from lumagrade.operators.sampling import BalancedSampler, split_exact, with_folds
-from lumagrade.operators.scoring import NetworkGrader, load_stem
+from lumagrade.operators.scoring import Grader, NetworkGrader, load_stem
 from lumagrade.operators.stores import TEST_STORE
 from lumagrade.operators.trunks import open_trunk
 from lumagrade.plans.inputs import sound_rasters
@@ -236,7 +236,7 @@ def write_chosen_submission(
     """
     ensemble = load_chosen_model(spark, chosen, models or STANDARD_MODELS)
     stem = open_trunk(spark, network, "pretrained", "stem").network
-    grader = NetworkGrader(lambda batch: ensemble.logits(stem(batch)))
+    grader = NetworkGrader(lambda batch: ensemble.logits(stem(batch)), batch_size=Grader.batch_size)
     grades = submit_grades(spark, manifest, images, grader, target, folder, strict, single_file)
     return grades.withColumn("model", F.lit(ensemble.name))
 
