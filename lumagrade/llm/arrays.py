@@ -121,10 +121,14 @@ class Words:
     @cached_property
     def values(self) -> np.ndarray:
         """A 64-bit hash of each whole word, whose bytes are scrambled before their place is added."""
-        chunks, sizes = eight_bytes(self._texts.values), self._ends - self._starts
+        data, sizes = self._texts.values, self._ends - self._starts
+        aligned = np.concatenate([data, np.zeros(16 - len(data) % 8, np.uint8)]).view("<u8")
 
         def hashed(at: np.ndarray, left: np.ndarray) -> np.ndarray:
-            return mix(mix(chunks[at] & _LOW_BYTES[np.minimum(left, 8)] ^ self._key) + left.view(np.uint64) * _SECOND)
+            # NumPy joins two aligned numbers several times faster than it fetches one that lies across them.
+            first, shift = at >> 3, (at.view(np.uint64) & 7) << 3
+            chunks = aligned.take(first) >> shift | aligned[1:].take(first) << 64 - shift
+            return mix(mix(chunks & _LOW_BYTES.take(left, mode="clip") ^ self._key) + left.view(np.uint64) * _SECOND)
 
         hashes = hashed(self._starts, sizes)
         longer = np.flatnonzero(sizes > 8)

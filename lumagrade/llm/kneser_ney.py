@@ -31,6 +31,7 @@ _MAX_VOCABULARY = 1 << 21
 _GRAMS_PER_ROW = 1 << 14
 # So much text is split into words at a time, which keeps the work in the processor's cache.
 _CACHED_BYTES = 1 << 18
+_N_SLOTS = 1 << 17
 _SIZES = struct.Struct("<II")
 # For counts of 0, 1, 2 and more, where there is too little text to estimate them.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
@@ -84,10 +85,26 @@ class Vocabulary:
         lengths, hashes = np.diff(words.bounds), words.values.view(np.int64)
         slots = bounds_of(lengths + order)
         padded = np.full(slots[-1], _BOUNDARY)
-        ranks = self._index.get_indexer(hashes)
+        ranks = self._ranks(hashes)
         padded[ranges(slots[:-1] + order - 1, lengths)] = np.where(ranks < 0, hashes | _SIGN, ranks + _N_RESERVED)
         return padded, lengths
 
+    def _ranks(self, hashes: np.ndarray) -> np.ndarray:
+        """Each word's place among the commonest, or -1. Only those that their slot does not hold are searched for."""
+        held, ranks = self._slots
+        slots = hashes & _N_SLOTS - 1
+        found, missed = ranks.take(slots), np.flatnonzero(held.take(slots) != hashes)
+        found[missed] = self._index.get_indexer(hashes.take(missed))
+        return found
+
+    @cached_property
+    def _slots(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per value of a hash's low bits, the commonest word that has them and its rank, or else a rare word."""
+        held, ranks = np.arange(_N_SLOTS), np.full(_N_SLOTS, -1, np.int32)
+        slots, commonest = np.unique(self.hashes & _N_SLOTS - 1, return_index=True)
+        held[slots], ranks[slots] = self.hashes[commonest], commonest
+        return held, ranks
+
     @property
     def _bits(self) -> int:
         return (len(self) - 1).bit_length()

@@ -16,14 +16,19 @@ def pack(numbers: np.ndarray) -> bytes:
     """Compress all first bytes, all second bytes and so on apart, which takes about the numbers' entropy."""
     stream = zstandard.ZstdCompressor(compression_params=zstandard.ZstdCompressionParameters(**_COMPRESSION))
     stream = stream.compressobj(8 * len(numbers))
-    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    planes = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8).T.copy()
+    blocks = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join([*blocks, stream.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The numbers that ``pack`` was given."""
-    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.flatten().view("<i8")
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    numbers = np.empty(planes.shape[::-1], np.uint8)
+    # Plane by plane, because a transposed copy starts a loop for every eight bytes.
+    for place, plane in enumerate(planes):
+        numbers[:, place] = plane
+    return numbers.ravel().view("<i8")
 
 
 def dealt(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

@@ -4,10 +4,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lumagrade.llm.kneser_ney import train_language_model
+from lumagrade.llm.arrays import Words
+from lumagrade.llm.kneser_ney import Vocabulary, train_language_model
 from lumagrade.llm.perplexity import classify_by_perplexity, perplexities, short_yardstick
 from tests.llm import brute_force
 from tests.llm.corpora import frame, odd_rows, prose
@@ -130,3 +133,12 @@ def test_without_trusted_text_only_documents_without_words_are_rejected(spark, r
     judged = classify_by_perplexity(frame(spark, rows), frame(spark, []))
     expected = Counter((doc_id, bool(brute_force.words_of(text))) for doc_id, text in rows)
     assert Counter((row.doc_id, row.kept) for row in judged.collect()) == expected
+
+
+def test_common_words_are_numbered_without_a_search_and_all_others_with_one(monkeypatch):
+    text = pa.array([" ".join(f"word{n}" * (1 + n % 3) for n in range(6000))])
+    hashes, searched, search = Words(text).values.view(np.int64), [], pd.Index.get_indexer
+    monkeypatch.setattr(pd.Index, "get_indexer", lambda index, keys: searched.append(len(keys)) or search(index, keys))
+    windows, places, _ = Vocabulary(hashes[:5000], np.ones(5000, int), 1000, 6000).grams(text, 2)
+    assert windows[-1, places].tolist() == [*range(2, 5002), *(hashes[5000:] | np.int64(-(1 << 63))), 1]
+    assert 1000 < sum(searched) < 1300
