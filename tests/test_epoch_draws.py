@@ -2,10 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lumagrade.functions import pixels
+from lumagrade.operators import descent
+from lumagrade.operators.epochs import Schedule
 from lumagrade.operators.sampling import BalancedSampler
+from lumagrade.operators.scoring import Grader
 from lumagrade.operators.steps import Compose, Normalise, RandomAffine, Resize, Sometimes, ToTensor, model_input
+from lumagrade.operators.trainers import GraderTrainer
 from tests.support import brute_force
 from tests.support.builders import noise
 
@@ -40,3 +45,18 @@ def test_draws_are_dealt_in_whole_waves_that_grow_with_their_number(spark, confi
     copies = sampler.attach(rows, sampler.draw([1]), n_epochs)
     assert copies.rdd.getNumPartitions() == n_tasks
     assert copies.selectExpr("sum(size(copies))").first()[0] == 100
+
+
+def test_an_epoch_learns_the_same_from_its_stored_draws_without_writing_them_again(spark, monkeypatch):
+    rows = spark.range(300).selectExpr("string(id) AS file_path", "int(id % 3) AS label", "array(sin(id)) AS features")
+    schedule = Schedule(2, steps_per_average=2, rounds=4)
+    trainer = GraderTrainer(Grader({}), rows, rows, rows, np.eye(2), schedule, n_classes=3)
+    head, draws = trainer.initial_weights(), trainer.drawn_features([2]).withColumn("model", F.lit(0))
+    given = {0: head}, {0: np.eye(2)}, {0: descent.whole_batch_rounds(300, schedule)}
+    expected = descent.descend(draws, *given, schedule, 2)
+    assert len(expected.paths[0]) == 4
+
+    monkeypatch.setattr(descent, "publish", lambda *arguments: pytest.fail("the draws were written again"))
+    weights, scores = trainer.train(head, 2)
+    np.testing.assert_equal(weights, expected.heads[0])
+    assert scores == expected.scores[0]
