@@ -11,6 +11,7 @@ from lumagrade.operators.sampling import BalancedSampler
 from lumagrade.operators.scoring import Grader
 from lumagrade.operators.steps import Compose, Normalise, RandomAffine, Resize, Sometimes, ToTensor, model_input
 from lumagrade.operators.trainers import GraderTrainer
+from lumagrade.plans import training
 from tests.support import brute_force
 from tests.support.builders import noise
 
@@ -60,3 +61,16 @@ def test_an_epoch_learns_the_same_from_its_stored_draws_without_writing_them_aga
     weights, scores = trainer.train(head, 2)
     np.testing.assert_equal(weights, expected.heads[0])
     assert scores == expected.scores[0]
+
+
+def test_a_paused_run_augments_no_epoch_twice(spark, odd_tables, tmp_path, monkeypatch):
+    drawn, draw = [], GraderTrainer.drawn_features
+
+    def recorded(trainer, epochs):
+        drawn.append(list(epochs))
+        return draw(trainer, epochs)
+
+    monkeypatch.setattr(GraderTrainer, "drawn_features", recorded)
+    rows = training.resume_training_early_stop(spark, odd_tables, str(tmp_path), epochs=4).collect()
+    assert [(row.epoch, row.attempt) for row in sorted(rows)] == [(1, 1), (2, 1), (3, 2), (4, 2)]
+    assert drawn == [[1, 2], [3, 4]]
