@@ -236,7 +236,7 @@ def write_chosen_submission(
     """
     ensemble = load_chosen_model(spark, chosen, models or STANDARD_MODELS)
     stem = open_trunk(spark, network, "pretrained", "stem").network
-    grader = NetworkGrader(lambda batch: ensemble.logits(stem(batch)), batch_size=Grader.batch_size)
+    grader = NetworkGrader(lambda batch: ensemble.logits(stem(batch)), batch_size=Grader.batch_size, heavy=Grader.heavy)
     grades = submit_grades(spark, manifest, images, grader, target, folder, strict, single_file)
     return grades.withColumn("model", F.lit(ensemble.name))
 
